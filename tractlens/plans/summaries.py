@@ -10,7 +10,7 @@ from tractlens.functions import formatting, significance
 from tractlens.functions.exact import mean, wide
 from tractlens.operators.distributions import exact_quantiles
 from tractlens.operators.reshape import stack_labelled
-from tractlens.plans.views import release_cells
+from tractlens.plans.views import monthly_region_rates
 from tractlens.schemas import COUNTY_KEY, INPUT_SCHEMAS
 from tractlens.sources.tables import DataDir, Tables
 
@@ -68,7 +68,7 @@ def underserved_headline(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 def purpose_shares(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The loans for each purpose code, and their share of all loans."""
     shares = distributions.code_shares(_loans(spark, data_dir), ["purpose_ctf"])
-    return shares.selectExpr("code AS purpose_ctf", "loans", "share")
+    return shares.selectExpr("int(code) AS purpose_ctf", "loans", "share")
 
 
 # Loan terms
@@ -178,7 +178,7 @@ def county_gap_verdicts(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 
 def release_coverage(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The months that the headers of each release name, with the regions that report each."""
-    by_month = release_cells(spark, data_dir).groupBy("delinquency_type", "year_month")
+    by_month = monthly_region_rates(spark, data_dir).groupBy("delinquency_type", "year_month")
     return by_month.agg(F.count("delinquency_rate").alias("regions_reported"))
 
 

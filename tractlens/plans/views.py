@@ -193,18 +193,19 @@ def region_counties(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 def regions_with_loans(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The regions that are a county with at least one raw loan."""
     lending = sized(dimensions.distinct_counties(Tables(spark, data_dir)["loan_records"]))
-    return region_counties(spark, data_dir).join(lending, list(COUNTY_KEY), "left_semi")
+    regions = region_counties(spark, data_dir)
+    return regions.join(lending, list(COUNTY_KEY), "left_semi").select(regions.columns)
 
 
-def release_cells(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+def monthly_region_rates(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Every month cell of both releases as a row, empty cells and national rows included."""
     releases = Tables(spark, data_dir).delinquency_releases()
     series = delinquency.region_series(releases)
     return delinquency.monthly_cells(series, releases, ["fips_code", "region_name"]).drop("month_no")
 
 
-def typed_release_cells(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+def typed_region_rates(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Every month cell under the warehouse's types; ``bad_columns`` names what does not fit them."""
-    cells = release_cells(spark, data_dir).withColumnRenamed("region_name", "county_name")
+    cells = monthly_region_rates(spark, data_dir).withColumnRenamed("region_name", "county_name")
     declared = schema_of("county_name", "year_month", "delinquency_rate", "delinquency_type")
     return coerce(cells, declared, keep=["fips_code"], max_lengths=MAX_LENGTHS)
