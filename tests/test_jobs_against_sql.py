@@ -21,6 +21,7 @@ WITHOUT_SQL = {
     "logistic_accuracy",
     "logistic_by_metro",
     "logistic_fit",
+    "reconcile_loan_extracts",
     "reload_loan_extracts",
     "robust_rate_regression",
     "tract_lending_map",

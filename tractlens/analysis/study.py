@@ -14,9 +14,10 @@ from tractlens.analysis.counties import (
 from tractlens.concurrency import run_together
 from tractlens.errors import FitError
 from tractlens.models import high_rate, rate_regression
-from tractlens.models.terms import UNDERSERVED_TERM, complete_cases
+from tractlens.models.terms import UNDERSERVED_TERM, complete_cases, model_inputs
+from tractlens.schemas import COUNTY_KEY, LOAN_KEY
 from tractlens.sources.releases import Release
-from tractlens.sources.workspace import literal_table
+from tractlens.sources.workspace import literal_table, materialize
 
 log = logging.getLogger(__name__)
 
@@ -29,7 +30,11 @@ _FINDINGS = (
 def run_study(
     release: Release, loans: DataFrame, counties: DataFrame, delinquency: DataFrame, seed: int
 ) -> None:
-    """Write the tables of the study's four independent parts, and its main ``findings``."""
+    """Write the tables of the study's four independent parts, and its main ``findings``.
+
+    The area is cut out of the national table once, and all parts read that extract.
+    """
+    loans = materialize(loans.select(*dict.fromkeys([*LOAN_KEY, *COUNTY_KEY, *model_inputs()])))
     counts, rate_gap, regression, county_r, _ = run_together(
         release.spark,
         overview.underserved_counts(loans).first,

@@ -11,6 +11,7 @@ from tractlens.domain import SERIOUS_DELINQUENCY
 from tractlens.functions.codes import parse_fips, split_fips
 from tractlens.functions.dates import strict_date
 from tractlens.operators.reshape import stack_labelled
+from tractlens.operators.sizing import spread
 from tractlens.schemas import COLUMN_TYPES, COUNTY_KEY, DELINQUENCY_COLUMNS, REGION_LABELS
 from tractlens.sources.workspace import literal_table
 
@@ -93,11 +94,11 @@ def delinquency_facts(releases: Releases, county_ids: DataFrame) -> DataFrame:
     Counties are looked up while a region is still one row, so the long rows are never shuffled. A
     rate is rounded to its declared scale and is null if it does not fit.
     """
-    series = (
-        with_county_codes(region_series(releases))
-        .withColumn("series_no", F.monotonically_increasing_id())
-        .join(county_ids.select(*COUNTY_KEY, "county_id"), list(COUNTY_KEY))
+    numbered = region_series(releases).selectExpr(
+        "monotonically_increasing_id() AS series_no", "delinquency_type", "fips_code", "rates"
     )
+    ids = county_ids.select(*COUNTY_KEY, "county_id")
+    series = with_county_codes(spread(numbered)).join(ids, list(COUNTY_KEY))
     longest = max(len(month_columns(wide)) for wide in releases.values())
     rate = F.col("delinquency_rate").try_cast(COLUMN_TYPES["delinquency_rate"])
     return (

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tractlens.etl.loan_files import headers, is_data_line, loan_headers
 from tractlens.functions import csv_text
 from tractlens.operators.joins import join_null_safe
+from tractlens.operators.sizing import spread
 from tractlens.schemas import LOAN_COLUMNS
 
 # The types that a column can be inferred to have. Each holds all values of those before it.
@@ -84,7 +85,7 @@ def inferred_schemas(lines: DataFrame) -> DataFrame:
     END"""
     key = ["file_name", "width", "pos"]
     summaries = (
-        lines.where(is_data_line())
+        spread(lines.where(is_data_line()))
         .selectExpr("file_name", f"explode(array({csv_text.split_fields('line_text')})) AS fields")
         .selectExpr("file_name", "array_size(fields) AS width", "posexplode(fields)")
         .selectExpr(*key, f"{csv_text.present('col')} AS value")
@@ -114,7 +115,8 @@ def copies(lines: DataFrame) -> DataFrame:
         for i in range(_DIGEST_PARTS)
     }
     files = (
-        lines.selectExpr("file_name", "sha2(line_no || ':' || line_text, 256) AS digest")
+        spread(lines)
+        .selectExpr("file_name", "sha2(line_no || ':' || line_text, 256) AS digest")
         .groupBy("file_name")
         .agg(
             F.count("*").alias("line_count"),

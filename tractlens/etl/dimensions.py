@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from tractlens.domain import ENTERPRISE_NAMES
 from tractlens.operators.distributions import most_frequent
 from tractlens.operators.filters import all_present
-from tractlens.operators.joins import sized
 from tractlens.operators.keys import surrogate_keys
 from tractlens.operators.profiling import key_text
+from tractlens.operators.sizing import sized
 from tractlens.schemas import BORROWER_CODES, COUNTY_KEY, MAX_LENGTHS, TRACT_ATTRIBUTES, TRACT_KEY
 from tractlens.sources.workspace import literal_table
 

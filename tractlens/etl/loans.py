@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tractlens.concurrency import run_together
 from tractlens.domain import COHORT_NAMES, ENTERPRISE_NAMES, POVERTY_FLAG
 from tractlens.etl.dimensions import id_directory
 from tractlens.functions.codes import decode, names_where
 from tractlens.functions.exact import exact_sum
-from tractlens.operators.joins import join_null_safe, sized
+from tractlens.operators.joins import join_null_safe
+from tractlens.operators.sizing import sized
 from tractlens.schemas import (
     BORROWER_CODES,
     COUNTY_KEY,
@@ -64,30 +64,29 @@ def enrich(loans: DataFrame, county_list: DataFrame) -> DataFrame:
     )
 
 
-def resolve_ids(
-    loans: DataFrame,
-    borrowers: DataFrame,
-    tracts: DataFrame,
-    counties: DataFrame,
-    metros: DataFrame,
-) -> DataFrame:
-    """Add the four dimension ids, null where there is no match. No loan is lost or multiplied.
+class IdResolver:
+    """Finds the ids of loans in one set of dimensions.
 
     A tract is found by state, county and tract number together, because numbers recur across
-    counties. Tracts get their county codes first, so the loans meet only one large dimension.
+    counties. Tracts get their county codes beforehand, so the loans meet only one large dimension.
     """
-    located_tracts = tracts.join(counties.select("county_id", *COUNTY_KEY), "county_id")
-    tract_ids, metro_ids = run_together(
-        tracts.sparkSession,
-        lambda: sized(id_directory(located_tracts, TRACT_KEY, "tract_id")),
-        lambda: sized(id_directory(metros, ["cbsa_metro_code"], "cbsa_id")),
-    )
-    return (
-        with_borrower_id(loans, borrowers)
-        .join(metro_ids, "cbsa_metro_code", "left")
-        .join(tract_ids, list(TRACT_KEY), "left")
-        .withColumn("enterprise_id", F.when(has_enterprise(), F.col("enterprise")))
-    )
+
+    def __init__(
+        self, borrowers: DataFrame, tracts: DataFrame, counties: DataFrame, metros: DataFrame
+    ):
+        located_tracts = tracts.join(counties.select("county_id", *COUNTY_KEY), "county_id")
+        self._tract_ids = sized(id_directory(located_tracts, TRACT_KEY, "tract_id"))
+        self._metro_ids = sized(id_directory(metros, ["cbsa_metro_code"], "cbsa_id"))
+        self._borrowers = borrowers
+
+    def resolve(self, loans: DataFrame) -> DataFrame:
+        """Add the four ids, null where there is no match. No loan is lost or multiplied."""
+        return (
+            with_borrower_id(loans, self._borrowers)
+            .join(self._metro_ids, "cbsa_metro_code", "left")
+            .join(self._tract_ids, list(TRACT_KEY), "left")
+            .withColumn("enterprise_id", F.when(has_enterprise(), F.col("enterprise")))
+        )
 
 
 def with_borrower_id(loans: DataFrame, borrowers: DataFrame) -> DataFrame:
@@ -97,8 +96,8 @@ def with_borrower_id(loans: DataFrame, borrowers: DataFrame) -> DataFrame:
 
 
 def missing_ids() -> Column:
-    """The names of the ids that :func:`resolve_ids` did not find; null if it found all."""
-    return names_where({name: F.isnull(name) for name in DIMENSION_IDS})
+    """The names of the ids that :class:`IdResolver` did not find; null if it found all."""
+    return names_where({name: f"{name} IS NULL" for name in DIMENSION_IDS})
 
 
 def unresolved_counts(resolved: DataFrame, by: str) -> DataFrame:

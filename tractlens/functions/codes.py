@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 _COUNTIES_PER_STATE = 1000
 
 
-def decode(code: str, labels: Mapping[object, str]) -> Column:
+def decode(code: str, labels: Mapping) -> Column:
     """The label of a code, and null for a code without one."""
     pairs = [F.lit(part) for pair in labels.items() for part in pair]
     return F.try_element_at(F.create_map(*pairs), F.col(code))
@@ -38,7 +38,7 @@ def split_fips(fips: Column) -> dict[str, Column]:
     }
 
 
-def names_where(conditions: Mapping[str, Column]) -> Column:
-    """The names of the conditions that hold, joined by commas; null if none does."""
-    names = [F.when(holds, name) for name, holds in conditions.items()]
-    return F.nullif(F.concat_ws(",", *names), F.lit(""))
+def names_where(conditions: Mapping[str, str]) -> Column:
+    """The names of the SQL conditions that hold, joined by commas; null if none does."""
+    names = ", ".join(f"if({holds}, '{name}', NULL)" for name, holds in conditions.items())
+    return F.expr(f"if({' OR '.join(conditions.values())}, concat_ws(',', {names}), NULL)")

@@ -25,7 +25,7 @@ from tractlens.operators.keys import row_numbers
 from tractlens.operators.least_squares import linear_predictor
 from tractlens.operators.resampling import is_held_out
 from tractlens.schemas import LOAN_KEY
-from tractlens.sources.workspace import literal_table, materialize
+from tractlens.sources.workspace import cached, literal_table, materialize
 
 LABEL = "high_rate"
 TEST_SHARE = 0.2
@@ -79,12 +79,13 @@ def with_label(cases: DataFrame, median: float | Column | None) -> DataFrame:
 
 def train(cases: DataFrame, median: float | None) -> HighRateModel:
     """Fit the model to the cases. Raises ``FitError`` unless they have both labels."""
-    labelled = with_label(cases, median)
-    high, total = labelled.agg(F.sum(LABEL), F.count("*")).first()
-    if not high or high == total:
-        raise FitError("The classifier needs both labels: rates above and not above the median.")
-    base_odds = [math.log(high / (total - high))] + [0.0] * len(FEATURES)
-    optimum = newton.minimise(labelled, _OBJECTIVE, start=base_odds)
+    labelled = with_label(cases, median).select(*FEATURES, LABEL)
+    with cached(labelled):
+        high, total = labelled.agg(F.sum(LABEL), F.count("*")).first()
+        if not high or high == total:
+            raise FitError("The classifier needs both labels: rates above the median, and others.")
+        base_odds = [math.log(high / (total - high))] + [0.0] * len(FEATURES)
+        optimum = newton.minimise(labelled, _OBJECTIVE, start=base_odds)
     return HighRateModel(list(FEATURES), optimum.tolist(), median)
 
 

@@ -21,13 +21,14 @@ from tractlens.models.terms import (
     UNDERSERVED_TERM,
     complete_cases,
     metro_cases,
+    model_inputs,
 )
 from tractlens.operators import least_squares
 from tractlens.operators.filters import all_present
 from tractlens.operators.least_squares import LinearFit, linear_predictor
 from tractlens.operators.newton import Objective, huber_loss, minimise
 from tractlens.schemas import COUNTY_KEY, LOAN_KEY, TRACT_KEY
-from tractlens.sources.workspace import literal_table
+from tractlens.sources.workspace import cached, literal_table
 
 MIN_CASES = 10
 
@@ -37,8 +38,7 @@ HUBER_THRESHOLD = 0.5
 
 def fit_rate_model(loans: DataFrame, features: Sequence[str] = FEATURES) -> LinearFit:
     """Least squares of the rate on an intercept and the features, over the complete cases."""
-    moments = least_squares.measure(complete_cases(loans, features), [*features, TARGET])
-    return moments.fit(features, TARGET, _min_degrees(features))
+    return _fit(complete_cases(loans, features), features)
 
 
 def estimates(spark: SparkSession, fit: LinearFit) -> DataFrame:
@@ -141,7 +141,9 @@ def within_county_slopes(loans: DataFrame) -> DataFrame:
 def robust_coefficients(loans: DataFrame, threshold: float = HUBER_THRESHOLD) -> DataFrame:
     """The coefficients that minimise the Huber loss, searched for from the least-squares fit."""
     objective = Objective(huber_loss(threshold), FEATURES, TARGET)
-    optimum = minimise(complete_cases(loans), objective, start=fit_rate_model(loans).coefficients)
+    cases = complete_cases(loans).select(*FEATURES, TARGET)
+    with cached(cases):
+        optimum = minimise(cases, objective, start=_fit(cases, FEATURES).coefficients)
     rows = zip(MODEL_TERMS, optimum.tolist())
     return literal_table(loans.sparkSession, rows, "term string, coefficient double")
 
@@ -152,7 +154,7 @@ def most_overpriced(loans: DataFrame, top: int, min_cases: int) -> DataFrame:
     The model is linear, so a tract's mean residual is the residual of its exact mean loan.
     """
     fit = fit_rate_model(loans, CREDIT_FEATURES)
-    inputs = ("rate_orig", "income_annual", "ltv", "dti_cat", "enterprise")
+    inputs = model_inputs(CREDIT_FEATURES)
     mean_loans = (
         loans.where(all_present(*TRACT_KEY, *inputs))
         .groupBy(*TRACT_KEY)
@@ -170,5 +172,10 @@ def most_overpriced(loans: DataFrame, top: int, min_cases: int) -> DataFrame:
     )
 
 
+def _fit(cases: DataFrame, features: Sequence[str]) -> LinearFit:
+    moments = least_squares.measure(cases, [*features, TARGET])
+    return moments.fit(features, TARGET, _min_degrees(features))
+
+
 def _min_degrees(features: Sequence[str]) -> int:
     return MIN_CASES - len(features) - 1

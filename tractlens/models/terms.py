@@ -32,15 +32,19 @@ TARGET = "rate"
 UNDERSERVED_TERM = 1 + FEATURES.index(POVERTY_FLAG)
 
 
+def model_inputs(features: Sequence[str] = FEATURES) -> list[str]:
+    """The loan columns from which the rate and the features come."""
+    return ["rate_orig", *("income_annual" if name == "income_k" else name for name in features)]
+
+
 def complete_cases(loans: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """The loans with a rate and all the features, which become doubles, income in thousands.
 
     ``rate_orig`` and ``enterprise``, which also identifies the loan, keep their exact types.
     """
-    inputs = ["income_annual" if name == "income_k" else name for name in features]
     doubles = {name: f"double({name})" for name in features if name != "enterprise"}
     doubles |= {"income_k": "double(income_annual) / 1000", TARGET: "double(rate_orig)"}
-    complete = loans.where(all_present("rate_orig", *inputs))
+    complete = loans.where(all_present(*model_inputs(features)))
     return complete.withColumns({name: F.expr(value) for name, value in doubles.items()})
 
 

@@ -1,4 +1,9 @@
-"""Bringing columns into their declared types."""
+"""Bringing columns into their declared types.
+
+Parsing dozens of text columns in whole-stage code generation gives one method too large for the JVM
+to compile, and takes twice as long. The projections here therefore each contain a lambda, which
+makes Spark generate them on their own, split into small methods.
+"""
 
 from collections.abc import Mapping, Sequence
 
@@ -23,10 +28,10 @@ def conform(rows: DataFrame, schema: StructType, source: str) -> DataFrame:
     def strictly(name: str, kind: DataType) -> str:
         if stored[name] == kind:
             return quoted(name)
-        value = _present(quoted(name), stored[name], kind)
-        complaint = f"raise_error('{name} is not a {kind.simpleString()}: ' || string({value}))"
-        converted = f"coalesce({_converted(value, stored[name], kind)}, {complaint})"
-        return f"if({value} IS NULL, NULL, {converted}) AS {quoted(name)}"
+        complaint = f"raise_error('{name} is not a {kind.simpleString()}: ' || string(given))"
+        converted = f"coalesce({_converted('given', stored[name], kind)}, {complaint})"
+        value = _present(quoted(name), stored[name])
+        return f"transform(array({value}), given -> nvl2(given, {converted}, NULL))[0] AS `{name}`"
 
     return rows.selectExpr(*(strictly(field.name, field.dataType) for field in schema))
 
@@ -44,28 +49,35 @@ def coerce(
     commas. For a good row ``bad_columns`` is null.
     """
     stored = {field.name: field.dataType for field in rows.schema}
-    given, typed = [], []
-    for field in schema:
-        name, kind, raw = field.name, field.dataType, quoted(f"_given_{field.name}")
-        value = _converted(raw, stored[name], kind)
+    names = sorted(schema.names)
+    texts = [name for name in names if StringType() == stored[name] != schema[name].dataType]
+    given = {
+        name: quoted(name) if stored[name] == StringType() else _present(quoted(name), stored[name])
+        for name in names
+    } | {name: f"_texts[{index}]" for index, name in enumerate(texts)}
+
+    def typed(name: str) -> str:
+        value = _converted(given[name], stored[name], schema[name].dataType)
         if max_lengths and name in max_lengths:
             value = f"if(length({value}) <= {max_lengths[name]}, {value}, NULL)"
-        given.append(f"{_present(quoted(name), stored[name], kind)} AS {raw}")
-        typed.append(f"{value} AS {quoted(name)}")
+        return f"{value} AS `{name}`"
+
+    all_texts = f"cast(array({', '.join(map(quoted, texts))}) AS array<string>)"
+    is_missing = ", ".join(f"{given[name]} IS NULL" for name in names)
     lost = ", ".join(
-        f"if(`_given_{name}` IS NOT NULL AND `{name}` IS NULL, '{name}', NULL)"
-        for name in sorted(schema.names)
+        f"if(`{name}` IS NULL AND _given[{index}], '{name}', NULL)"
+        for index, name in enumerate(names)
     )
     return (
-        rows.selectExpr(*keep, *given)
-        .selectExpr("*", *typed)
+        rows.selectExpr("*", f"transform({all_texts}, t -> {csv_text.present('t')}) AS _texts")
+        .selectExpr(
+            *keep, *map(typed, names), f"transform(array({is_missing}), m -> NOT m) AS _given"
+        )
         .selectExpr(*keep, *schema.names, f"nullif(concat_ws(',', {lost}), '') AS bad_columns")
     )
 
 
-def _present(value: str, stored: DataType, declared: DataType) -> str:
-    if stored == declared:
-        return value
+def _present(value: str, stored: DataType) -> str:
     if isinstance(stored, StringType):
         return csv_text.present(value)
     return f"nanvl({value}, NULL)" if isinstance(stored, FloatType | DoubleType) else value

@@ -1,66 +1,19 @@
-"""Joining a large table to a lookup table that may itself be large.
+"""Joins on keys that may be null."""
 
-Counties, tracts and file headers all grow with the data, so none of them is broadcast on trust. A
-lookup table read from files is left to Spark, which knows its size. A derived one goes through
-:func:`sized`. Beyond the broadcast limit the join is a shuffle, in which adaptive execution splits
-the partitions of hot keys across tasks.
-"""
-
-import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, NumericType, StringType, StructField
-
-from tractlens.sources.workspace import materialize
-
-_WORD_BYTES = 8
-
-
-def sized(table: DataFrame) -> DataFrame:
-    """Prepare a derived table to be the lookup side of a join.
-
-    It is measured, and broadcast only if it fits the session's limit; Spark's own estimate for the
-    result of a join or filter is so high that it would shuffle the large side first. A table that
-    does not fit is written out. The join then shuffles it afresh, without which adaptive execution
-    could not split hot keys: it leaves a join alone if one side reuses an aggregate's partitioning.
-    """
-    limit = broadcast_limit(table.sparkSession)
-    if limit > 0 and _measured_bytes(table) <= limit:
-        return F.broadcast(table)
-    return materialize(table)
-
-
-def broadcast_limit(spark: SparkSession) -> int:
-    """The session's broadcast limit in bytes; negative if broadcasts are turned off."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, prefix = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(prefix)
 
 
 def join_null_safe(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """Join on keys for which null equals null. The key columns are those of ``rows``."""
+    """Join on keys for which null equals null. The key columns are those of ``rows``.
+
+    Spark partitions such a join by expressions of its own, never by an earlier aggregate's keys. So
+    it can split hot keys even where ``other`` is an aggregate that is joined back to its rows.
+    """
     renamed = {key: f"_other_{key}" for key in keys}
     same = " AND ".join(f"`{key}` <=> `{twin}`" for key, twin in renamed.items())
     return rows.join(other.withColumnsRenamed(renamed), F.expr(same), how).drop(*renamed.values())
-
-
-def _measured_bytes(table: DataFrame) -> int:
-    row_bytes = " + ".join(_field_bytes(field) for field in table.schema)
-    return table.selectExpr(f"sum({row_bytes})").first()[0] or 0
-
-
-def _field_bytes(field: StructField) -> str:
-    kind = field.dataType
-    if isinstance(kind, StringType | BinaryType):
-        content = f"octet_length(`{field.name}`)"
-    elif isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
-        content = f"array_size(`{field.name}`) * {_WORD_BYTES}L"
-    elif kind.typeName() in ("array", "map", "struct"):
-        content = f"octet_length(to_json(`{field.name}`)) * {_WORD_BYTES}L"
-    else:
-        content = "0"
-    return f"{_WORD_BYTES}L + coalesce({content}, 0)"

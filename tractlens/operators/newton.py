@@ -14,15 +14,15 @@ from dataclasses import asdict, dataclass, fields
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tractlens.errors import FitError
-from tractlens.operators.least_squares import linear_predictor, product_sums, symmetric
+from tractlens.operators.least_squares import product_sums, symmetric
 from tractlens.operators.reshape import stack
-from tractlens.sources.workspace import cached, materialize
+from tractlens.sources.workspace import cached, literal_table, materialize
 
 # Tasks carry the code they need, so the package does not have to be installed on executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -91,12 +91,17 @@ class Objective:
     target: str
     penalty: float = 0.0
 
-    def aggregate(self, cases: DataFrame, prediction: Column, *keys: str) -> DataFrame:
-        """Per group, the summed ``loss`` at a prediction, its ``gradient`` and its ``hessian``."""
+    def aggregate(self, cases: DataFrame, *keys: str) -> DataFrame:
+        """Per group, the summed ``loss``, ``gradient`` and ``hessian`` at the cases' ``coefficients``.
+
+        As a column rather than literals, the coefficients leave the generated code the same from
+        one step to the next, so it is compiled once.
+        """
+        terms = (f"coefficients[{i}] * `{name}`" for i, name in enumerate(self.features, 1))
         derivatives = self.loss(F.col("_prediction"), F.col(self.target), F)
         gradient = ", ".join(f"sum(_slope * `{name}`)" for name in self.features)
         return (
-            cases.withColumn("_prediction", prediction)
+            cases.withColumn("_prediction", F.expr(" + ".join(["coefficients[0]", *terms])))
             .withColumns(dict(zip(("_loss", "_slope", "_curvature"), derivatives)))
             .groupBy(*keys)
             .agg(
@@ -150,14 +155,13 @@ class Objective:
 def minimise(
     cases: DataFrame, objective: Objective, start: Sequence[float] | None = None
 ) -> np.ndarray:
-    """The coefficients that minimise the objective over all cases."""
-    cases = cases.select(*objective.features, objective.target)
+    """The coefficients that minimise the objective. The cases are read once per step: cache them."""
 
     def figures_at(point: Sequence[float]) -> tuple:
-        return objective.aggregate(cases, linear_predictor(objective.features, point)).first()
+        row = literal_table(cases.sparkSession, [(list(point),)], "point array<double>")
+        return objective.aggregate(cases.withColumn("coefficients", row.scalar())).first()
 
-    with cached(cases):
-        return np.asarray(objective.solve(figures_at, start).coefficients)
+    return np.asarray(objective.solve(figures_at, start).coefficients)
 
 
 def minimise_by_group(
@@ -216,8 +220,6 @@ def _search_in_passes(
         for batch in batches:
             yield pa.RecordBatch.from_pylist(list(map(advance, batch.to_pylist())), arrow_schema)
 
-    terms = (f"coefficients[{i}] * `{name}`" for i, name in enumerate(objective.features, 1))
-    prediction = F.expr(" + ".join(["coefficients[0]", *terms]))
     origin = F.array_repeat(F.lit(0.0), len(objective.features) + 1)
 
     finished = []
@@ -228,7 +230,7 @@ def _search_in_passes(
             if len(finished) == MAX_ITERATIONS:
                 raise FitError(f"Some groups did not converge in {MAX_ITERATIONS} iterations.")
             located = cases.join(searching.select(key, "coefficients"), key)
-            figures = objective.aggregate(located, prediction, key).join(searching, key)
+            figures = objective.aggregate(located, key).join(searching, key)
             searches = materialize(figures.mapInArrow(advance_all, schema))
             finished.append(searches.where("done"))
             searching = searches.where("NOT done")

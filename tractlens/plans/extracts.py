@@ -1,7 +1,5 @@
 """Jobs that cut one state's part of a metro area out of the national data and stage it as CSV."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,8 +7,8 @@ from tractlens.concurrency import run_together
 from tractlens.domain import DEFAULT_METRO, DEFAULT_STATE, ENTERPRISE_NAMES
 from tractlens.etl import delinquency
 from tractlens.etl.dimensions import distinct_counties
-from tractlens.etl.loans import control_totals, has_enterprise, in_metro
-from tractlens.operators.joins import sized
+from tractlens.etl.loans import control_totals, in_metro
+from tractlens.functions.codes import decode
 from tractlens.operators.reshape import stack
 from tractlens.schemas import (
     BORROWER_CODES,
@@ -22,6 +20,7 @@ from tractlens.schemas import (
 )
 from tractlens.sources.releases import publishing
 from tractlens.sources.tables import DataDir, Tables
+from tractlens.sources.workspace import materialize
 
 # The name of each enterprise's extract, by enterprise code.
 LOAN_EXTRACTS = {code: f"loans_{name.lower()}" for code, name in ENTERPRISE_NAMES.items()}
@@ -36,19 +35,18 @@ def extract_loans(
 ) -> DataFrame:
     """Stage the area's loans as one extract per enterprise, and return all their rows.
 
-    Loans with any other enterprise code go to ``loans_other``. ``rows_kept`` gives the counts and
-    totals per code.
+    Loans with any other enterprise code go to ``loans_other``. ``rows_kept`` counts them per code.
     """
     loans = _area_loans(spark, data_dir, state, metro).select(*LOAN_EXTRACT_COLUMNS)
-    extracts = {
-        name: loans.where(F.col("enterprise") == code) for code, name in LOAN_EXTRACTS.items()
-    }
-    extracts["loans_other"] = loans.where(~has_enterprise() | F.isnull("enterprise"))
+    extracts = dict.fromkeys([*LOAN_EXTRACTS.values(), "loans_other"], LOAN_EXTRACT_COLUMNS)
+    parts = {code: part for part, code in enumerate(LOAN_EXTRACTS)}
+    part = F.coalesce(decode("enterprise", parts), F.lit(len(parts)))
+    kept = loans.groupBy("enterprise").agg(F.count("*").alias("loans"))
     with publishing(spark, output_dir) as release:
         run_together(
             spark,
-            partial(release.write_all, extracts, "csv"),
-            partial(release.write, "rows_kept", control_totals(loans, "enterprise")),
+            lambda: release.write_split(loans, part, extracts, "csv"),
+            lambda: release.write("rows_kept", kept),
         )
     return stack(map(release.read, extracts))
 
@@ -90,7 +88,7 @@ def scope_delinquency(
 
     Returns each kept row's labels, cleaned code and number of filled months.
     """
-    counties = sized(distinct_counties(_area_loans(spark, data_dir, state, metro)))
+    counties = materialize(distinct_counties(_area_loans(spark, data_dir, state, metro)))
     kept = {
         kind: delinquency.in_counties(wide, counties)
         for kind, wide in Tables(spark, data_dir).delinquency_releases().items()
@@ -117,6 +115,11 @@ def reload_loan_extracts(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return loans.withColumn("source_folder", F.lit(folder.rsplit("/", 1)[-1]))
 
 
+def reconcile_loan_extracts(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Count and total the reloaded extracts per enterprise, to check them against their source."""
+    return control_totals(reload_loan_extracts(spark, data_dir), "enterprise", "source_folder")
+
+
 def export_csv(
     spark: SparkSession,
     data_dir: DataDir,

@@ -1,7 +1,8 @@
 """Jobs that merge a new delivery into a stored table.
 
-The table lives in ``output_dir``. The first run starts it as a copy of the input table; every run
-publishes the merged table as the next release, and leaves the input untouched.
+The input table is never changed. A job maintains its own copy in ``output_dir``: the first run
+writes that copy with the delivery merged in, and every later run merges into the copy. Each run
+publishes the whole table as the next release, so one that stops half way leaves no trace.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,8 +27,7 @@ def dim_tract_upsert(
     and is reported in ``conflicting_tracts``; ``unknown_counties`` counts the loans left out.
     """
     tables = Tables(spark, data_dir)
-    earlier = _stored(tables, "wh_tracts", output_dir)
-    stored = earlier.read("wh_tracts")
+    earlier, stored = _stored(tables, "wh_tracts", output_dir)
     county_ids = dimensions.county_directory(tables["wh_counties"])
     versions = dimensions.tract_versions(tables["loan_records"])
     incoming = dimensions.prevailing_versions(versions.where(all_present(*TRACT_KEY)))
@@ -54,8 +54,7 @@ def dim_borrower_upsert(
 ) -> DataFrame:
     """Add new combinations of borrower codes to ``wh_borrowers``; return each row's outcome."""
     tables = Tables(spark, data_dir)
-    earlier = _stored(tables, "wh_borrowers", output_dir)
-    stored = earlier.read("wh_borrowers")
+    earlier, stored = _stored(tables, "wh_borrowers", output_dir)
     with succeeding(earlier) as release:
         merged = merges.merge_borrowers(stored, tables["loan_records"])
         outcomes = release.write("merge_outcomes", merged)
@@ -72,8 +71,7 @@ def delinquency_release_merge(
     move to ``wh_delinquency_quarantine``.
     """
     tables = Tables(spark, data_dir)
-    earlier = _stored(tables, "wh_delinquency", output_dir)
-    stored = earlier.read("wh_delinquency")
+    earlier, stored = _stored(tables, "wh_delinquency", output_dir)
     county_ids = dimensions.county_directory(tables["wh_counties"])
     incoming = delinquency_facts(tables.delinquency_releases(), county_ids)
     with succeeding(earlier) as release:
@@ -100,7 +98,7 @@ def loan_corrections_merge(
     correction changes nothing. Corrections of unknown kind go to ``correction_quarantine``.
     """
     tables = Tables(spark, data_dir)
-    earlier = _stored(tables, "loan_records", output_dir)
+    earlier, stored = _stored(tables, "loan_records", output_dir)
     feed = tables["loan_corrections"]
     for name in earlier.tables.keys() & {"applied_corrections", "correction_quarantine"}:
         feed = feed.unionByName(earlier.read(name))
@@ -111,15 +109,11 @@ def loan_corrections_merge(
                 "correction_quarantine": feed.where(~merges.is_applicable()).distinct(),
             }
         )
-        loans, winners = earlier.read("loan_records"), release.read("applied_corrections")
-        return release.write("loan_records", merges.apply_corrections(loans, winners))
-
-
-def _stored(tables: Tables, name: str, location: str | None) -> Release:
-    """The release that holds the table, after starting it as a copy of the input if need be."""
-    release = current_release(tables.spark, location or new_folder(tables.spark, "output"))
-    if release.tables:
-        return release
-    with succeeding(release) as first:
-        first.write(name, tables[name])
-    return first
+        winners = release.read("applied_corrections")
+        return release.write("loan_records", merges.apply_corrections(stored, winners))
+
+
+def _stored(tables: Tables, name: str, location: str | None) -> tuple[Release, DataFrame]:
+    """The release to succeed and the table to merge into: its copy, or at first the input."""
+    earlier = current_release(tables.spark, location or new_folder(tables.spark, "output"))
+    return earlier, earlier.read(name) if earlier.tables else tables[name]

@@ -82,7 +82,7 @@ def build_fact_loans(
     The rows are partitioned by enterprise. ``unresolved_ids`` and ``null_counts`` report on them.
     """
     tables = Tables(spark, data_dir)
-    resolved = loans.resolve_ids(tables["loan_records"], *tables.loan_dimensions())
+    resolved = loans.IdResolver(*tables.loan_dimensions()).resolve(tables["loan_records"])
     with publishing(spark, output_dir) as release:
         facts = release.write(
             "loan_load", resolved.select(*loans.FACT_ROW_COLUMNS), partition_by="enterprise_id"

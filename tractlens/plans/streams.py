@@ -7,6 +7,7 @@ Each works through the files not yet seen and returns its table. Run again with
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tractlens.etl.loans import IdResolver
 from tractlens.schemas import LOAN_KEY
 from tractlens.sources.tables import DataDir, Tables
 from tractlens.streaming import corrections, loans
@@ -23,7 +24,7 @@ def stream_fact_loans(
     """Append arriving loans to the fact table, setting aside those whose ids cannot be resolved."""
     tables = Tables(spark, data_dir)
     arriving = tables.stream("loan_records", files_per_batch)
-    load = loans.fact_loader(*tables.loan_dimensions())
+    load = loans.fact_loader(IdResolver(*tables.loan_dimensions()))
     return publish_batches(arriving, output_dir, load, follow_seconds).read("fact_loans")
 
 

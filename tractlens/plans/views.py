@@ -10,9 +10,9 @@ from tractlens.etl import delinquency, dimensions, loans
 from tractlens.functions import codes
 from tractlens.operators.coercion import coerce
 from tractlens.operators.filters import all_present
-from tractlens.operators.joins import sized
 from tractlens.operators.keys import surrogate_keys
 from tractlens.operators.reshape import stack, stack_labelled
+from tractlens.operators.sizing import sized
 from tractlens.schemas import (
     BORROWER_CODES,
     COUNTY_KEY,

@@ -9,6 +9,7 @@ Readers follow the newest manifest. They therefore see all of a run or none of i
 half way changes nothing, and a rerun replaces every table without deleting a file.
 """
 
+import itertools
 import json
 import logging
 import re
@@ -18,9 +19,9 @@ from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from tractlens.concurrency import run_together
 from tractlens.errors import PublishError, SourceError
@@ -63,7 +64,7 @@ class Release:
         """A table as it was written."""
         paths, table = self.paths(name), self.tables[name]
         schema = StructType.fromJson(table.schema)
-        reader = self.spark.read.schema(schema).options(**_options(table.file_format))
+        reader = self.spark.read.schema(schema).options(**_options(table.file_format, schema))
         return reader.load(paths, table.file_format).to(schema)
 
     def write(
@@ -83,6 +84,33 @@ class Release:
         writes = (partial(self.write, name, rows, file_format) for name, rows in tables.items())
         run_together(self.spark, *writes)
 
+    def write_split(
+        self,
+        rows: DataFrame,
+        part: Column,
+        tables: Mapping[str, Sequence[str]],
+        file_format: str = "parquet",
+    ) -> None:
+        """Write several tables, given with their columns, in one pass over the rows.
+
+        ``part`` says which table a row belongs to, counting from 0. CSV tables must all have the
+        same columns.
+        """
+        columns = []
+        for name in dict.fromkeys(itertools.chain(*tables.values())):
+            parts = [str(no) for no, names in enumerate(tables.values()) if name in names]
+            where_needed = f"if(part IN ({', '.join(parts)}), {name}, NULL) AS {name}"
+            columns.append(name if len(parts) == len(tables) else where_needed)
+        parted = rows.withColumn("part", part).selectExpr(*columns, "part")
+        path = self._save(f"{next(iter(tables))}-split", parted, file_format, "part")
+        written = Folder(self.spark, f"{self.location}/{path}")
+        for no, (table, names) in enumerate(tables.items()):
+            no_rows = rows.select(*names).limit(0)
+            if written.has(f"part={no}"):
+                self._register(table, f"{path}/part={no}", file_format, no_rows.schema)
+            else:
+                self.write(table, no_rows, file_format)
+
     def write_screened(
         self,
         name: str,
@@ -91,26 +119,12 @@ class Release:
         accepted_columns: Sequence[str],
         quarantined_columns: Sequence[str],
     ) -> DataFrame:
-        """Write, in one pass, rows with a null ``fault`` as the table and the rest as its quarantine.
+        """Write the rows with a null ``fault`` as the table, and return it as read back.
 
-        Returns the accepted rows as read back. The others are in ``<name>_quarantine``.
+        The other rows go to ``<name>_quarantine``.
         """
-        quarantined = F.col(fault).isNotNull()
-        columns = [
-            F.when(quarantined, rows[column]).alias(column)
-            for column in quarantined_columns
-            if column not in accepted_columns
-        ]
-        both = rows.select(*accepted_columns, *columns, quarantined.alias("quarantined"))
-        path = self._save(name, both, "parquet", "quarantined")
-        for table, side, names in (
-            (name, "quarantined=false", accepted_columns),
-            (f"{name}_quarantine", "quarantined=true", quarantined_columns),
-        ):
-            shape = rows.select(*names).limit(0)
-            if not Folder(self.spark, f"{self.location}/{path}").has(side):
-                shape.write.parquet(f"{self.location}/{path}/{side}")
-            self._register(table, f"{path}/{side}", "parquet", shape.schema)
+        tables = {name: accepted_columns, f"{name}_quarantine": quarantined_columns}
+        self.write_split(rows, F.isnotnull(fault).cast("int"), tables)
         return self.read(name)
 
     def carry_over(self, earlier: "Release", *names: str) -> None:
@@ -129,7 +143,7 @@ class Release:
 
     def _save(self, name: str, rows: DataFrame, file_format: str, partition_by: str | None) -> str:
         path = f"{self._folder}/{name}.{file_format}"
-        writer = rows.write.options(**_options(file_format))
+        writer = rows.write.options(**_options(file_format, rows.schema))
         writer.save(f"{self.location}/{path}", file_format, partitionBy=partition_by)
         return path
 
@@ -167,6 +181,8 @@ def succeeding(earlier: Release) -> Iterator[Release]:
     release.commit()
 
 
-def _options(file_format: str) -> dict:
-    # Written text may hold line breaks. Each part file is one task's output, so none needs splitting.
-    return {**CSV_OPTIONS, "multiLine": True} if file_format == "csv" else {}
+def _options(file_format: str, schema: StructType) -> dict:
+    if file_format != "csv":
+        return {}
+    may_hold_line_breaks = any(isinstance(field.dataType, StringType) for field in schema)
+    return {**CSV_OPTIONS, "multiLine": may_hold_line_breaks}

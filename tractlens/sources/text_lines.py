@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tractlens.operators.joins import sized
+from tractlens.operators.sizing import sized
 from tractlens.sources.workspace import literal_table, materialize
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tractlens.etl.loans import FACT_ROW_COLUMNS, has_cohort, label_loans, missing_ids, resolve_ids
+from tractlens.etl.loans import FACT_ROW_COLUMNS, IdResolver, has_cohort, label_loans, missing_ids
 from tractlens.functions.exact import mean, sample_variance
 from tractlens.operators.filters import all_present
 from tractlens.operators.joins import join_null_safe
@@ -12,16 +12,13 @@ from tractlens.sources.releases import Release
 from tractlens.streaming.batches import BatchWriter, first_sightings
 
 
-def fact_loader(
-    borrowers: DataFrame, tracts: DataFrame, counties: DataFrame, metros: DataFrame
-) -> BatchWriter:
+def fact_loader(resolver: IdResolver) -> BatchWriter:
     """Appends loans to ``fact_loans`` or, with their ``missing_ids``, to its quarantine."""
 
     def load(loans: DataFrame, release: Release, earlier: Release) -> None:
-        resolved = resolve_ids(loans, borrowers, tracts, counties, metros)
         release.write_screened(
             "fact_loans",
-            resolved.withColumn("missing_ids", missing_ids()),
+            resolver.resolve(loans).withColumn("missing_ids", missing_ids()),
             fault="missing_ids",
             accepted_columns=FACT_ROW_COLUMNS,
             quarantined_columns=[*LOAN_COLUMNS, "missing_ids"],

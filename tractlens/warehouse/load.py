@@ -12,8 +12,8 @@ from tractlens.functions.codes import names_where
 from tractlens.functions.csv_text import quoted
 from tractlens.operators.reshape import stack_labelled
 from tractlens.sources.releases import Release
-from tractlens.warehouse.integrity import repeated_ids, require_clean, row_faults
-from tractlens.warehouse.model import TABLES
+from tractlens.warehouse.integrity import require_clean, row_faults
+from tractlens.warehouse.model import TABLES, Table
 
 # The tables of one wave refer only to tables of earlier waves.
 _WAVES = (
@@ -32,8 +32,8 @@ def load_staged(release: Release, staged: Mapping[str, DataFrame]) -> None:
     release.write("dim_enterprise", enterprise_dimension(release.spark))
     for wave in _WAVES:
         run_together(release.spark, *(partial(_load, release, name, staged[name]) for name in wave))
-    written = {name: release.read(name) for name in staged}
-    require_clean({name: repeated_ids(name, written) for name in staged})
+    only_ids = {name: Table(TABLES[name].columns) for name in staged}
+    require_clean({name: release.read(name) for name in staged}, only_ids)
 
 
 def load_totals(release: Release, staged: Mapping[str, DataFrame]) -> DataFrame:
@@ -72,12 +72,12 @@ def register_views(release: Release, database: str | None = None) -> None:
 
 
 def _load(release: Release, name: str, rows: DataFrame) -> None:
-    faults, checked = row_faults(name, rows.columns), rows
+    faults, checked = row_faults(TABLES[name], rows.columns), rows
     for key in TABLES[name].foreign_keys:
         if key.column in rows.columns:
             parent_ids = release.read(key.parent).selectExpr(key.column, f"true AS {key.name}")
             checked = checked.join(parent_ids, key.column, "left")
-            faults[key.name] = F.isnotnull(key.column) & F.isnull(key.name)
+            faults[key.name] = f"{key.column} IS NOT NULL AND {key.name} IS NULL"
     release.write_screened(
         name,
         checked.withColumn("violations", names_where(faults)),
