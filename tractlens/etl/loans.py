@@ -81,10 +81,23 @@ class IdResolver:
 
     def resolve(self, loans: DataFrame) -> DataFrame:
         """Add the four ids, null where there is no match. No loan is lost or multiplied."""
+        return self._with_tract_id(self._with_other_ids(loans))
+
+    def unresolved_by_enterprise(self, loans: DataFrame) -> DataFrame:
+        """:func:`unresolved_counts` per enterprise code. Loans are counted before the tract lookup."""
+        # Only whether an id was found matters here, so every id that was found becomes 0.
+        found = [F.expr(f"{name} * 0 AS {name}") for name in DIMENSION_IDS if name != "tract_id"]
+        by_tract = self._with_other_ids(loans).groupBy("enterprise", *TRACT_KEY, *found)
+        resolved = self._with_tract_id(by_tract.agg(F.count("*").alias("copies")))
+        return unresolved_counts(resolved, by="enterprise", weight="copies")
+
+    def _with_tract_id(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self._tract_ids, list(TRACT_KEY), "left")
+
+    def _with_other_ids(self, loans: DataFrame) -> DataFrame:
         return (
             with_borrower_id(loans, self._borrowers)
             .join(self._metro_ids, "cbsa_metro_code", "left")
-            .join(self._tract_ids, list(TRACT_KEY), "left")
             .withColumn("enterprise_id", F.when(has_enterprise(), F.col("enterprise")))
         )
 
@@ -100,16 +113,12 @@ def missing_ids() -> Column:
     return names_where({name: f"{name} IS NULL" for name in DIMENSION_IDS})
 
 
-def unresolved_counts(resolved: DataFrame, by: str) -> DataFrame:
+def unresolved_counts(resolved: DataFrame, by: str, weight: str = "1") -> DataFrame:
     """Per value of ``by``: the loans, those that lack each id, and those that lack any."""
-    return resolved.groupBy(by).agg(
-        F.count("*").alias("loans"),
-        *(
-            F.count_if(F.isnull(name)).alias(f"no_{name.removesuffix('_id')}")
-            for name in DIMENSION_IDS
-        ),
-        F.count(missing_ids()).alias("any_unresolved"),
-    )
+    lacking = {f"no_{name.removesuffix('_id')}": f"{name} IS NULL" for name in DIMENSION_IDS}
+    conditions = {"loans": "true", **lacking, "any_unresolved": " OR ".join(lacking.values())}
+    counts = (F.expr(f"sum(if({holds}, {weight}, 0)) AS {name}") for name, holds in conditions.items())
+    return resolved.groupBy(by).agg(*counts)
 
 
 def control_totals(loans: DataFrame, *keys: str) -> DataFrame:

@@ -13,17 +13,21 @@ STRICTEST_LEVEL = {0.001: "***"}
 TEST_P_FLOOR = 1e-300
 REGRESSION_P_FLOOR = 1e-10
 
+_MAX_WORKING_DEGREES = 1_000_000
+
 
 def two_sided_p(t_stat: Column, degrees: Column, floor: float = TEST_P_FLOOR) -> Column:
     """The probability of a Student t value at least as far from zero; null for a null input.
 
-    This is the regularised incomplete beta function of Commons Math, which ships with Spark. For a
-    small ``t`` its argument is too close to 1 to be held accurately, so the complement is used.
+    This is the regularised incomplete beta function of Commons Math, which ships with Spark. Its
+    argument can be too close to 1 to be held accurately. For a small ``t`` the complement is used
+    instead, and a huge sample is traded for a smaller one with the same normal deviate (Hill, 1970).
     """
-    squared, half = t_stat * t_stat, F.lit(0.5)
-    centre = _incomplete_beta(F.try_divide(squared, degrees + squared), half, degrees * half)
-    tails = _incomplete_beta(F.try_divide(degrees, degrees + squared), degrees * half, half)
-    return F.when(squared < 1, 1 - centre).when(tails < floor, 0.0).otherwise(tails)
+    half, working = F.lit(0.5), F.least(degrees, F.lit(_MAX_WORKING_DEGREES))
+    log_x = -F.log1p(F.try_divide(t_stat * t_stat, degrees)) * ((degrees - half) / (working - half))
+    centre = _incomplete_beta(-F.expm1(log_x), half, working * half)
+    tails = _incomplete_beta(F.exp(log_x), working * half, half)
+    return F.when(F.abs(t_stat) < 1, 1 - centre).when(tails < floor, 0.0).otherwise(tails)
 
 
 def stars(p_value: Column, otherwise: str | None, levels: Mapping = STAR_LEVELS) -> Column:

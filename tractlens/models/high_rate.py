@@ -21,6 +21,7 @@ from tractlens.models.terms import (
 )
 from tractlens.operators import newton
 from tractlens.operators.distributions import exact_quantiles
+from tractlens.operators.joins import join_null_safe
 from tractlens.operators.keys import row_numbers
 from tractlens.operators.least_squares import linear_predictor
 from tractlens.operators.resampling import is_held_out
@@ -133,7 +134,8 @@ def metro_odds(cases: DataFrame, small_group_cases: int = newton.SMALL_GROUP_CAS
             key, "n_values AS n_cases", "median_rate", "max_value > median_rate AS has_both_labels"
         )
     )
-    labelled = with_label(cases.join(metros.where("has_both_labels"), key), F.col("median_rate"))
+    trainable = join_null_safe(cases, metros.where("has_both_labels"), [key], "inner")
+    labelled = with_label(trainable, F.col("median_rate"))
     fits = newton.minimise_by_group(labelled, key, "n_cases", _OBJECTIVE, small_group_cases)
     return metros.join(fits, key, "left").selectExpr(
         key,

@@ -11,8 +11,9 @@ def join_null_safe(
 ) -> DataFrame:
     """Join on keys for which null equals null. The key columns are those of ``rows``.
 
-    Spark partitions such a join by expressions of its own, never by an earlier aggregate's keys. So
-    it can split hot keys even where ``other`` is an aggregate that is joined back to its rows.
+    Spark partitions such a join by expressions of its own, so it never shares a shuffle with an
+    aggregate on the same keys before or after it. That leaves adaptive execution free to split hot
+    keys, which it does not do in a shared shuffle.
     """
     renamed = {key: f"_other_{key}" for key in keys}
     same = " AND ".join(f"`{key}` <=> `{twin}`" for key, twin in renamed.items())

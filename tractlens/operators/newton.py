@@ -20,6 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tractlens.errors import FitError
+from tractlens.operators.joins import join_null_safe
 from tractlens.operators.least_squares import product_sums, symmetric
 from tractlens.operators.reshape import stack
 from tractlens.sources.workspace import cached, literal_table, materialize
@@ -229,7 +230,7 @@ def _search_in_passes(
         while not searching.isEmpty():
             if len(finished) == MAX_ITERATIONS:
                 raise FitError(f"Some groups did not converge in {MAX_ITERATIONS} iterations.")
-            located = cases.join(searching.select(key, "coefficients"), key)
+            located = join_null_safe(cases, searching.select(key, "coefficients"), [key], "inner")
             figures = objective.aggregate(located, key).join(searching, key)
             searches = materialize(figures.mapInArrow(advance_all, schema))
             finished.append(searches.where("done"))

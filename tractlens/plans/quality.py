@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tractlens.analysis.delinquency import missing_months
 from tractlens.analysis.distributions import code_shares
 from tractlens.etl.dimensions import enterprise_dimension, tract_versions
-from tractlens.etl.loans import IdResolver, unresolved_counts
+from tractlens.etl.loans import IdResolver
 from tractlens.operators import profiling
 from tractlens.operators.filters import all_present
 from tractlens.operators.reshape import stack, stack_labelled
@@ -27,8 +27,7 @@ def null_profile(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 def unresolved_keys(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Count, per enterprise, the raw loans for which each dimension lookup finds nothing."""
     tables = Tables(spark, data_dir)
-    resolved = IdResolver(*tables.loan_dimensions()).resolve(tables["loan_records"])
-    return unresolved_counts(resolved, by="enterprise")
+    return IdResolver(*tables.loan_dimensions()).unresolved_by_enterprise(tables["loan_records"])
 
 
 def check_unique(spark: SparkSession, data_dir: DataDir) -> DataFrame:

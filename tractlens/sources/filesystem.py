@@ -14,7 +14,7 @@ class Folder:
     def __init__(self, spark: SparkSession, location: str):
         self._jvm = spark._jvm
         self._path_class = getattr(self._jvm, "org.apache.hadoop.fs.Path")
-        self._root = self._path_class(location)
+        self._root = self._path_class(str(location))
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def has(self, name: str) -> bool:

@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tractlens.errors import PublishError
+from tractlens.sources.filesystem import Folder
 from tractlens.sources.releases import Release, current_release, succeeding
 from tractlens.sources.workspace import new_folder
 
 # Writes a batch into a new release, given the release before it.
 BatchWriter = Callable[[DataFrame, Release, Release], None]
 
+_PROGRESS = "_progress"
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -31,6 +33,9 @@ def publish_batches(
     """
     spark = stream.sparkSession
     location = location or new_folder(spark, "output")
+    mismatch = f"The releases in {location} do not belong to its saved progress."
+    if current_release(spark, location).number and not Folder(spark, location).has(_PROGRESS):
+        raise PublishError(mismatch)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         earlier = current_release(batch.sparkSession, location)
@@ -41,7 +46,7 @@ def publish_batches(
             # The batch must still be computed, because that is what restores the stream's state.
             batch.write.format("noop").mode("append").save()
         else:
-            raise PublishError(f"The releases in {location} do not belong to its saved progress.")
+            raise PublishError(mismatch)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(publish)
     if follow_seconds is None:
@@ -49,7 +54,7 @@ def publish_batches(
     else:
         writer = writer.trigger(processingTime=f"{follow_seconds} seconds")
     with _state_on_disk(spark):
-        query = writer.start(checkpointLocation=f"{location}/_progress")
+        query = writer.start(checkpointLocation=f"{location}/{_PROGRESS}")
     try:
         query.awaitTermination()
     finally:
