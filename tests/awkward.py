@@ -26,6 +26,7 @@ COUNTIES = [
     (104, 3, "Yew"),
 ]
 TRACT_NUMBERS = (100, 200, 300, 960100)
+MONTHS = [datetime.date(2020 + no // 12, no % 12 + 1, 1) for no in range(26)]
 
 
 def tables() -> dict:
@@ -68,7 +69,7 @@ def tables() -> dict:
             (
                 no,
                 draw.choice([None, 999, *county_ids]),
-                draw.choice([None, *(datetime.date(2020 + m // 12, m % 12 + 1, 1) for m in range(26))]),
+                draw.choice([None, *MONTHS]),
                 draw.choice([None, 0, 1.005, 2.5, round(draw.uniform(0, 5), 3)]),
                 draw.choice([None, "90_PLUS", "t" * 21, *["30_89", "90_plus"] * 6]),
             )
@@ -163,5 +164,6 @@ def _corrections(draw: random.Random) -> list[dict]:
 def _release(draw: random.Random, headers: list[str]):
     cells = [None, math.nan, math.inf, 1000.0, 999.9996, 1.0005, -0.0005, 0.0, 2.5, 2.5, 1.005]
     codes = [f"'{state:02d}{county:03d}'" for state, county, _ in COUNTIES[1:]]
-    codes += ["'17031'", " '17031' ", "17031.0", "17031.5", "'17031*'", "-----", "''", None, "99001"]
+    codes += ["'17031'", " '17031' ", "17031.0", "99001"]
+    codes += ["17031.5", "'17031*'", "-----", "''", None]
     return wide_table(headers, [(code, *draw.choices(cells, k=len(headers))) for code in codes])

@@ -1,4 +1,4 @@
-"""Column expressions, against hand-worked values and Python's own exact arithmetic and CSV reader."""
+"""Column expressions, against hand-worked values and Python's exact arithmetic and CSV writer."""
 
 import csv
 import datetime
@@ -10,9 +10,8 @@ import hypothesis
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
-from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, IntegerType
+from pyspark.sql.types import DateType, DecimalType, IntegerType
 
 from tractlens.functions import codes, csv_text, dates, draws, exact, formatting, significance
 from tractlens.sources.workspace import literal_table
@@ -48,7 +47,8 @@ def test_ratio_rounds_ties_away_from_zero_and_only_once(spark):
 
 def test_equal_fractions_give_the_same_double(spark):
     rows = [(Decimal("0.1") * count, count) for count in (1, 3, 7, 49)]
-    ratios = evaluate(spark, "t decimal(24, 3), n bigint", rows, exact.ratio(F.col("t"), F.col("n")))
+    ratio = exact.ratio(F.col("t"), F.col("n"))
+    ratios = evaluate(spark, "t decimal(24, 3), n bigint", rows, ratio)
     assert set(ratios) == {0.1}
 
 
@@ -79,7 +79,8 @@ def test_integer_text(spark):
 
 
 def test_decimal_text(spark):
-    expected = {"80.005": Decimal("80.01"), "-80.005": Decimal("-80.01"), "9999.994": Decimal("9999.99")}
+    expected = {"80.005": Decimal("80.01"), "-80.005": Decimal("-80.01")}
+    expected["9999.994"] = Decimal("9999.99")
     expected["0" * 50 + "1.004" + "9" * 50] = Decimal("1.00")
     expected |= dict.fromkeys(["9999.995", "1e2", "6.5%", "1.2.3", "1,000", "9" * 60])
     assert_maps(spark, "t string", F.expr(csv_text.parse("t", DecimalType(6, 2))), expected)
@@ -91,18 +92,24 @@ def test_county_codes(spark):
     assert_maps(spark, "code string", codes.parse_fips("code"), expected)
 
 
-def test_malformed_date_text_fails_even_without_ansi_mode(spark, settings):
-    settings({"spark.sql.ansi.enabled": "false"})
-    expected = {"2020-04-01": datetime.date(2020, 4, 1), None: None}
-    assert_maps(spark, "d string", dates.strict_date("d"), expected)
-    with pytest.raises(PySparkException, match="malformed date: 2020-13-01"):
-        evaluate(spark, "d string", ["2020-13-01"], dates.strict_date("d"))
+def test_date_text(spark):
+    april = datetime.date(2020, 4, 1)
+    expected = dict.fromkeys(["2020-04-01", "2020-4", "2020-04-01 00:00:00"], april)
+    expected |= dict.fromkeys(["2020-13-01", "2021-02-29", "2020", "2020-04-01 or so", None])
+    assert_maps(spark, "t string", F.expr(csv_text.parse("t", DateType())), expected)
+
+
+def test_the_utc_date_ignores_the_sessions_zone(spark):
+    midnight = datetime.datetime(2025, 3, 9, tzinfo=datetime.UTC)
+    instants = [midnight, midnight - datetime.timedelta(microseconds=1)]
+    assert_maps(spark, "t timestamp", dates.utc_date("t"), {t: t.date() for t in instants})
 
 
 def test_report_text(spark):
     x = F.col("x")
     assert_maps(spark, "x double", formatting.fixed(x, 3), {-0.0004: "-0.000", 0.0625: "0.063"})
-    assert_maps(spark, "x double", formatting.scientific(x), {0.0: "0.00e+00", 1.234e-204: "1.23e-204"})
+    exponents = {0.0: "0.00e+00", 1.234e-204: "1.23e-204"}
+    assert_maps(spark, "x double", formatting.scientific(x), exponents)
     assert_maps(spark, "x double", formatting.dollars(x), {1234566.5: "$1,234,567", None: None})
 
 

@@ -1,4 +1,4 @@
-"""Every job that SQL can state returns what its SQL returns: on sample, awkward and empty tables."""
+"""Every job that SQL can state returns what its SQL does, on sample, awkward and empty tables."""
 
 import importlib
 from concurrent.futures import ThreadPoolExecutor
@@ -16,11 +16,13 @@ WITHOUT_SQL = {
     "approx_overview_by_metro",
     "approx_term_quantiles",
     "bootstrap_rate_gap",
+    "clustered_rate_inference",
     "feature_importance",
     "high_rate_scores",
     "logistic_accuracy",
     "logistic_by_metro",
     "logistic_fit",
+    "reassemble_extracts",
     "reconcile_loan_extracts",
     "reload_loan_extracts",
     "robust_rate_regression",

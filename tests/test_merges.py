@@ -40,7 +40,8 @@ def test_merging_again_or_after_a_stop_changes_nothing(
         release = current_release(spark, output_dir)
         ids = rows_of(release.read(tables[0]), id_column)
         assert len(set(ids) - {(None,)}) == len(ids)
-        assert set(rows_of(release.read("merge_outcomes"), "outcome")) <= {("kept",), ("unchanged",)}
+        outcomes = {row.outcome for row in release.read("merge_outcomes").collect()}
+        assert outcomes <= {"kept", "unchanged"}
 
 
 def test_tracts_keep_their_ids_and_what_is_left_out_is_reported(spark, tmp_path, output_dir):

@@ -97,8 +97,10 @@ def test_held_out_accuracy_is_near_that_of_the_full_model(spark, data_dir, outpu
 
 def test_a_much_repeated_loan_does_not_unbalance_validation(spark, tmp_path):
     loans = awkward.tables()["loan_records"] + [loan()] * 3000
-    cases = complete_cases(Tables(spark, write_tables(tmp_path, loan_records=loans))["loan_records"])
-    first, second = (high_rate.validate(rows, 42)[1].first() for rows in (cases, cases.repartition(5)))
+    folder = write_tables(tmp_path, loan_records=loans)
+    cases = complete_cases(Tables(spark, folder)["loan_records"])
+    layouts = (cases, cases.repartition(5))
+    first, second = (high_rate.validate(rows, 42)[1].first() for rows in layouts)
     assert first == second
     assert first.n_test / first.n_cases == pytest.approx(0.2, abs=2 / math.sqrt(first.n_cases))
 
@@ -154,6 +156,20 @@ def test_the_huber_gradient_vanishes_at_the_robust_fit(spark, data_dir, threshol
     assert np.abs(pulls @ design / (np.abs(pulls) @ np.abs(design))).max() < 1e-10
 
 
+def test_clustered_errors_equal_the_sandwich_of_the_rows(spark, data_dir):
+    in_tract_order = f"{shared_sql.HAS_TRACT} ORDER BY {shared_sql.TRACT_KEY}"
+    design, rate = matrix(data_dir, in_tract_order)
+    tracts = f"SELECT {shared_sql.TRACT_KEY} FROM {shared_sql.CASES} WHERE {in_tract_order}"
+    _, starts = np.unique(run_sql(tracts, data_dir).to_pandas(), axis=0, return_index=True)
+    solver = np.linalg.pinv(design)
+    influence = np.add.reduceat(solver * (rate - design @ (solver @ rate)), starts, axis=1)
+    factor = len(starts) / (len(starts) - 1) * (len(rate) - 1) / (len(rate) - 8)
+
+    found = models.clustered_rate_inference(spark, data_dir).toPandas()
+    assert list(found.coefficient) == pytest.approx(solver @ rate)
+    assert list(found.std_error) == pytest.approx(np.sqrt(factor * (influence**2).sum(axis=1)))
+
+
 def test_shifting_one_countys_rates_leaves_the_within_slopes(spark, awkward_dir):
     loans = Tables(spark, awkward_dir)["loan_records"]
     shift = F.expr("rate_orig + if(state_fips = 17 AND county_fips = 43, 50, 0)")
@@ -182,12 +198,15 @@ def test_undetermined_models_fail_clearly(spark, tmp_path, job, changes, count,
 
 def test_the_bootstrap_agrees_with_the_cluster_robust_error(spark, sample_dir):
     loans = run_sql(
-        f"""SELECT {shared_sql.TRACT_KEY}, area_concentrated_poverty AS flag, rate_orig::DOUBLE AS rate
-            FROM loan_records WHERE {shared_sql.HAS_TRACT} AND flag IN (0, 1) AND rate IS NOT NULL""",
+        f"""SELECT {shared_sql.TRACT_KEY}, area_concentrated_poverty AS flag,
+                   rate_orig::DOUBLE AS rate
+            FROM loan_records
+            WHERE {shared_sql.HAS_TRACT} AND flag IN (0, 1) AND rate IS NOT NULL""",
         sample_dir,
     ).to_pandas()
     rates = loans.groupby("flag").rate
-    influence = (loans.rate - rates.transform("mean")) / rates.transform("size") * (2 * loans.flag - 1)
+    deviation = loans.rate - rates.transform("mean")
+    influence = deviation / rates.transform("size") * (2 * loans.flag - 1)
     totals = influence.groupby([loans.state_fips, loans.county_fips, loans.tract_2020]).sum()
     gap, error = rates.mean()[1] - rates.mean()[0], math.sqrt((totals**2).sum())
 

@@ -43,7 +43,8 @@ def test_row_numbers_continue_across_partitions(spark, settings):
 
 
 @pytest.mark.parametrize(
-    ("values", "expected"), [([1, 2, 3, 4], 2), ([5, None, 1, 3], 3), ([0] * 9 + [7], 0), ([], None)]
+    ("values", "expected"),
+    [([1, 2, 3, 4], 2), ([5, None, 1, 3], 3), ([0] * 9 + [7], 0), ([], None)],
 )
 def test_lower_median(spark, values, expected):
     rows = literal_table(spark, enumerate(values), "id int, value int")
@@ -88,7 +89,7 @@ def test_pivot_leaves_out_rows_and_columns_without_values(spark):
 
 
 def test_coerce_rounds_and_names_what_does_not_fit(spark):
-    given = [(1, 80.005, "36.0", "NA"), (2, 10000.0, "x", "n" * 101), (3, float("nan"), " NA ", None)]
+    given = [(1, 80.005, "36.0", "NA"), (2, 10000.0, "x", "n" * 101), (3, np.nan, " NA ", None)]
     rows = literal_table(spark, given, "id int, ltv double, dti_cat string, county_name string")
     typed = coerce(rows, schema_of("ltv", "dti_cat", "county_name"), ["id"], MAX_LENGTHS)
     assert rows_of(typed) == [
@@ -98,8 +99,12 @@ def test_coerce_rounds_and_names_what_does_not_fit(spark):
     ]
 
 
-def test_conform_refuses_missing_columns_and_bad_values(spark):
-    rows = literal_table(spark, [("high",)], "ltv string")
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_conform_refuses_missing_columns_and_bad_values(spark, settings, ansi):
+    settings({"spark.sql.ansi.enabled": ansi})
+    rows = literal_table(spark, [("high", "2020-13-01")], "ltv string, year_month string")
+    with pytest.raises(PySparkException, match="year_month is not a date: 2020-13-01"):
+        conform(rows, schema_of("year_month"), "loans").collect()
     with pytest.raises(SourceError, match="loans lacks the columns dti_cat"):
         conform(rows, schema_of("ltv", "dti_cat"), "loans")
     with pytest.raises(PySparkException, match=r"ltv is not a decimal\(6,2\): high"):
@@ -135,7 +140,8 @@ def test_pooled_ttest(spark, ones, zeros, expected):
     ],
 )
 def test_pearson_test(spark, points, expected):
-    test = hypothesis_tests.pearson_test(literal_table(spark, points, "x double, y double"), "x", "y")
+    rows = literal_table(spark, points, "x double, y double")
+    test = hypothesis_tests.pearson_test(rows, "x", "y")
     assert tuple(test.first()) == to_five_digits(expected)
 
 
@@ -148,7 +154,9 @@ def test_least_squares_by_hand(spark):
 
 
 @pytest.mark.parametrize("n_cases", [12, 300_000])
-@pytest.mark.parametrize(("third", "involved"), [("0.1D", "c"), ("0D", "c"), ("a * 0.3 + 0.7", "a, c")])
+@pytest.mark.parametrize(
+    ("third", "involved"), [("0.1D", "c"), ("0D", "c"), ("a * 0.3 + 0.7", "a, c")]
+)
 def test_least_squares_names_dependent_features(spark, n_cases, third, involved):
     rows = spark.range(n_cases, numPartitions=1).selectExpr(
         "id % 3 + 80.1D AS a", "sin(id) AS b", f"{third} AS c", "cos(id * 3) AS y"

@@ -48,7 +48,8 @@ def test_a_folder_of_files_loads_once_and_every_line_is_accounted_for(spark, tmp
     release = current_release(spark, output_dir)
     quarantine = release.read("loan_records_quarantine")
     assert set(rows_of(quarantine, "file_name", "line_no", "line_text")) <= set(lines)
-    assert rows_of(quarantine.where("file_name = 'mixed.csv'"), "line_no", "reason", "bad_columns") == [
+    mixed = quarantine.where("file_name = 'mixed.csv'")
+    assert rows_of(mixed, "line_no", "reason", "bad_columns") == [
         (5, "value", "dti_cat,ltv"),
         (6, "value", "dti_cat,ltv,record_num_sf_ctf"),
         (7, "shape", None),
@@ -120,7 +121,8 @@ def test_loan_facts_are_kept_apart_by_enterprise_and_reported_on(spark, awkward_
 def test_delinquency_facts_report_what_they_leave_out(spark, awkward_dir, output_dir):
     staging.build_fact_delinquency(spark, awkward_dir, output_dir)
     release = current_release(spark, output_dir)
-    assert rows_of(release.read("ignored_columns")) == [("30_89", "m_2020_13"), ("90_plus", "total")]
+    ignored = rows_of(release.read("ignored_columns"))
+    assert ignored == [("30_89", "m_2020_13"), ("90_plus", "total")]
     reasons = dict(rows_of(release.read("dropped_regions"), "fips_code", "reason"))
     bad_codes = dict.fromkeys(["17031.5", "'17031*'", "-----", "''", None], "bad_code")
     assert reasons == bad_codes | {"99001": "unknown_county"}
@@ -133,11 +135,12 @@ def test_delinquency_facts_report_what_they_leave_out(spark, awkward_dir, output
         (dashboard.dashboard_refresh, dashboard_sql),
     ],
 )
-def test_reports_publish_every_table_with_its_values(spark, awkward_dir, output_dir, job, definitions):
+def test_reports_publish_every_table_in_full(spark, awkward_dir, output_dir, job, definitions):
     names = [name for name, _ in job(spark, awkward_dir, output_dir).collect()]
     release = current_release(spark, output_dir)
     for name in names:
-        assert_same_rows(release.read(name), run_sql(getattr(definitions, name.upper()), awkward_dir))
+        sql = getattr(definitions, name.upper())
+        assert_same_rows(release.read(name), run_sql(sql, awkward_dir))
 
 
 def test_a_refresh_with_an_undetermined_regression_publishes_nothing(

@@ -9,6 +9,7 @@ from tests.support import loan, write_tables
 from tractlens.etl.loans import IdResolver
 from tractlens.operators.sizing import broadcast_limit, sized, spread
 from tractlens.plans import dashboard, disparities, intake, models, questions, views
+from tractlens.schemas import TRACT_KEY
 from tractlens.sources.tables import Tables
 from tractlens.streaming.loans import with_version_counts
 
@@ -60,7 +61,7 @@ def test_a_tract_with_a_third_of_the_loans_is_split_across_tasks(spark, tmp_path
 def test_counts_joined_back_to_a_hot_group_are_split_across_tasks(spark, settings):
     settings(LARGE_CLUSTER)
     versions = spark.range(ROWS, numPartitions=16).selectExpr(
-        *(f"if(id % 3 = 0, 0, id) AS {name}" for name in ("state_fips", "county_fips", "tract_2020")),
+        *(f"if(id % 3 = 0, 0, id) AS {name}" for name in TRACT_KEY),
         "sha2(string(id), 256) AS attributes",
     )
     assert largest_task_share(with_version_counts(versions)) < 0.1

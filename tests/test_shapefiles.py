@@ -44,7 +44,8 @@ def write_layer(stem: Path, records: list[tuple], suffix: str = "", deleted=())
 
 
 def test_holes_go_to_the_outline_directly_around_them(spark, tmp_path):
-    land, lake, island, pond, far = (square(*ends) for ends in ((0, 9), (1, 8), (2, 7), (3, 4), (20, 21)))
+    land, lake, island, pond = square(0, 9), square(1, 8), square(2, 7), square(3, 4)
+    far = square(20, 21)
     write_layer(tmp_path / "layer", [(17, 31, 100, [pond[::-1], land, far, lake[::-1], island])])
     record = read_polygons(spark, str(tmp_path)).first()
     assert record.attributes == {"STATEFP": "17", "COUNTYFP": "031", "TRACTCE": "000100"}
@@ -53,13 +54,14 @@ def test_holes_go_to_the_outline_directly_around_them(spark, tmp_path):
     assert sorted(polygons) == [[land[::-1], lake], [island[::-1], pond], [far[::-1]]]
 
 
-def test_the_map_keeps_tracts_without_loans_and_loans_without_a_boundary(spark, tmp_path, output_dir):
+def test_the_map_keeps_tracts_without_loans_or_without_a_boundary(spark, tmp_path, output_dir):
     shapes = tmp_path / "shapes"
     first = [(17, 31, 900, [square(8, 9)]), (17, 31, 100, [square(0, 1)]), (17, 31, 300, [])]
     write_layer(shapes / "a", first, deleted=[900])
     write_layer(shapes / "more" / "a", [(17, 43, 100, [square(2, 3)]), first[1]], suffix="20")
     loans = [loan(), loan(rate_orig=7.5), loan(tract_2020=200), loan(tract_2020=None)]
-    layer = tract_lending_map(spark, write_tables(tmp_path, loan_records=loans), str(shapes), output_dir)
+    folder = write_tables(tmp_path, loan_records=loans)
+    layer = tract_lending_map(spark, folder, str(shapes), output_dir)
 
     found = {(r.county_fips, r.tract_2020): (r.loans, r.avg_rate, r.east) for r in layer.collect()}
     assert found == {
@@ -69,7 +71,8 @@ def test_the_map_keeps_tracts_without_loans_and_loans_without_a_boundary(spark,
         (43, 100): (0, None, 3.0),
     }
     lines = current_release(spark, output_dir).read("tract_features").collect()
-    features = sorted((json.loads(line.value) for line in lines), key=lambda f: f["properties"]["loans"])
+    features = [json.loads(line.value) for line in lines]
+    features.sort(key=lambda feature: feature["properties"]["loans"])
     assert [feature["properties"]["loans"] for feature in features] == [0, 0, 1, 2]
     assert features[2]["geometry"] is None
     assert features[3]["geometry"]["coordinates"] == [[square(0, 1)[::-1]]]

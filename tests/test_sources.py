@@ -10,10 +10,10 @@ from pyspark.errors import PySparkException
 
 from tests.support import assert_same_rows, file_lines, loan, rows_of, run_sql, write_tables
 from tractlens.errors import PublishError, SourceError, TractlensError
-from tractlens.plans import extracts, staging
+from tractlens.plans import dashboard, extracts, staging
 from tractlens.schemas import schema_of
 from tractlens.sources.csv_files import read_csv
-from tractlens.sources.releases import current_release, publishing
+from tractlens.sources.releases import current_release, publishing, superseded_folders
 from tractlens.sources.tables import Tables
 from tractlens.sources.text_lines import read_numbered_lines
 from tractlens.sources.workspace import literal_table, materialize, shared_folder
@@ -49,9 +49,23 @@ def test_the_slower_of_two_overlapping_runs_fails(spark, output_dir):
     assert current_release(spark, output_dir).read("numbers").count() == 2
 
 
+def test_only_folders_that_nothing_current_needs_count_as_superseded(spark, output_dir):
+    publish_range(spark, output_dir, 1)
+    replaced = current_release(spark, output_dir)
+    publish_range(spark, output_dir, 2)
+    with publishing(spark, output_dir) as appended:
+        appended.write("numbers", spark.range(3))
+        appended.carry_over(current_release(spark, output_dir), "numbers")
+    assert appended.read("numbers").count() == 5
+    with publishing(spark, output_dir) as running:
+        running.write("numbers", spark.range(4))
+        (folder,) = superseded_folders(spark, output_dir)
+    assert replaced.paths("numbers") == [f"{folder}/numbers.parquet"]
+
+
 def test_text_survives_a_csv_round_trip(spark, output_dir):
     names = [" padded ", 'a "quote", a comma', "two\nlines", "back\\slash", "#hash", "Ñ", None]
-    rows = literal_table(spark, [(name, no) for no, name in enumerate(names)], "name string, no int")
+    rows = literal_table(spark, zip(names, range(len(names))), "name string, no int")
     with publishing(spark, output_dir) as release:
         assert_same_rows(release.write("names", rows, "csv"), rows)
 
@@ -136,6 +150,18 @@ def test_extracts_reload_as_a_group(spark, awkward_dir, tmp_path):
         extracts.reload_loan_extracts(spark, [main, fallback])
 
 
+def test_reassembled_extracts_feed_the_analysis_without_multiplying_loans(spark, tmp_path):
+    poor = {"county_fips": 43, "area_concentrated_poverty": 1}
+    loans = [loan(), loan(area_concentrated_poverty=None), loan(**poor), loan(**poor, enterprise=2)]
+    raw = write_tables(tmp_path, loan_records=loans)
+    staged, output = [str(tmp_path / "loans"), str(tmp_path / "tracts")], str(tmp_path / "output")
+    extracts.extract_loans(spark, raw, staged[0])
+    extracts.extract_tracts(spark, raw, staged[1])
+    extracts.reassemble_extracts(spark, staged, output)
+    shares = rows_of(dashboard.underserved_share(spark, output))
+    assert shares == [("Non-Underserved", 2, 0.5), ("Underserved", 2, 0.5)]
+
+
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path, settings):
     settings({"spark.sql.files.maxPartitionBytes": "1500", "spark.sql.files.openCostInBytes": "1"})
     files = {

@@ -87,7 +87,7 @@ def test_a_late_resubmission_does_not_revive_a_withdrawn_loan(spark, tmp_path, o
     assert rows_of(quarantine, "correction_id") == [(2,)]
 
 
-def test_a_stream_refuses_a_location_that_something_else_published_to(spark, awkward_dir, output_dir):
+def test_a_stream_refuses_the_location_of_another_job(spark, awkward_dir, output_dir):
     with publishing(spark, output_dir) as release:
         release.write("daily_corrections", spark.range(1))
     with pytest.raises(PublishError, match="do not belong to its saved progress"):

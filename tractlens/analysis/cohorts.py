@@ -7,7 +7,14 @@ is null or unknown. Nulls are skipped term by term, and not-available codes coun
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tractlens.domain import COHORT_NAMES, POVERTY_FLAG, TERM_MEANS, TERM_TITLES, TERMS
+from tractlens.domain import (
+    COHORT_NAMES,
+    NOT_AVAILABLE,
+    POVERTY_FLAG,
+    TERM_MEANS,
+    TERM_TITLES,
+    TERMS,
+)
 from tractlens.etl.loans import has_cohort, has_enterprise, label_loans
 from tractlens.functions.codes import decode
 from tractlens.functions.exact import mean
@@ -84,6 +91,17 @@ def term_test_report(moments: DataFrame) -> DataFrame:
     )
 
 
+def coded_value_effects(loans: DataFrame) -> DataFrame:
+    """For each term with a not-available code, the cohort test with those codes and without."""
+    real = {f"{term}_real": F.nullif(term, F.lit(code)) for term, code in NOT_AVAILABLE.items()}
+    moments = sample_moments(loans.withColumns(real), POVERTY_FLAG, [*NOT_AVAILABLE, *real])
+    return term_tests(moments).selectExpr(
+        "replace(metric, '_real') AS metric",
+        "if(endswith(metric, '_real'), 'excluded', 'counted') AS codes",
+        "* EXCEPT (metric)",
+    )
+
+
 def county_rate_tests(loans: DataFrame) -> DataFrame:
     """The t-test of interest rates within each county that has both cohorts."""
     located = loans.where(all_present(*COUNTY_KEY, "rate_orig"))

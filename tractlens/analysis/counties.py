@@ -82,7 +82,7 @@ def scatter_points(county_profiles: DataFrame) -> DataFrame:
 
 
 def underserved_correlation(county_profiles: DataFrame) -> DataFrame:
-    """The correlation of the underserved share with serious delinquency, counties weighing alike."""
+    """The unweighted correlation of the underserved share with serious delinquency."""
     test = pearson_test(county_profiles, "pct_underserved", OUTCOME)
     return test.withColumnRenamed("n", "n_counties")
 
@@ -126,7 +126,8 @@ def delinquency_by_lending_group(
     underserved, flagged = loans.agg(F.count_if(is_underserved()), F.count_if(has_cohort())).first()
     # The two shares are compared by cross-multiplying, which is exact.
     is_high = (
-        F.col("underserved_loans") * Decimal(flagged) > F.col("flagged_loans") * Decimal(underserved)
+        F.col("underserved_loans") * Decimal(flagged)
+        > F.col("flagged_loans") * Decimal(underserved)
     )
     groups = counties.join(lending_summary(loans.where(has_cohort())), list(COUNTY_KEY)).select(
         "county_id", F.when(is_high, "high").otherwise("low").alias("county_group")

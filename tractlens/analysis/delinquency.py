@@ -14,6 +14,7 @@ from tractlens.functions.exact import mean
 from tractlens.operators.filters import all_present, is_among
 from tractlens.operators.keys import row_numbers
 from tractlens.operators.reshape import pivot_mean
+from tractlens.operators.sizing import sized
 from tractlens.schemas import COUNTY_KEY, DELINQUENCY_COLUMNS
 
 Counties = Sequence[tuple[int, int]]
@@ -22,9 +23,9 @@ Counties = Sequence[tuple[int, int]]
 def chosen_counties(counties: DataFrame, chosen: Counties | None = None) -> DataFrame:
     """Id and name of the chosen counties that have a name. ``None`` chooses all."""
     named = counties.where(all_present("county_name"))
-    if chosen is not None:
-        named = named.where(is_among(COUNTY_KEY, chosen))
-    return named.select("county_id", "county_name")
+    if chosen is None:
+        return named.select("county_id", "county_name")
+    return sized(named.where(is_among(COUNTY_KEY, chosen)).select("county_id", "county_name"))
 
 
 def picker_options(delinquency: DataFrame, counties: DataFrame) -> DataFrame:
@@ -50,11 +51,14 @@ def yearly_cells(
     delinquency: DataFrame, counties: DataFrame, chosen: Counties | None = None
 ) -> DataFrame:
     """Mean serious delinquency per chosen county and calendar year that has a rate."""
+    names = chosen_counties(counties, chosen)
     rates = serious(delinquency).where(all_present("year_month", "delinquency_rate"))
+    if chosen is not None:
+        rates = rates.join(names, "county_id", "left_semi")
     return (
         rates.groupBy("county_id", F.year("year_month").alias("calendar_year"))
         .agg(mean(rates, "delinquency_rate").alias("avg_rate"))
-        .join(chosen_counties(counties, chosen), "county_id")
+        .join(names, "county_id")
         .select("county_id", "county_name", "calendar_year", "avg_rate")
     )
 

@@ -36,7 +36,7 @@ _RANK_ACCURACY = 4000
 
 
 def rates_by_minority_band(loans: DataFrame) -> DataFrame:
-    """Count, mean and quartiles of the rate per ten-point band of minority share, 100 in the top."""
+    """Count, mean and quartiles of the rate per ten-point band of minority share, from 0 to 100."""
     share = F.col("tract_minority_pct")
     band = F.least(F.floor(share.cast("int") / _BAND_WIDTH) * _BAND_WIDTH, F.lit(100 - _BAND_WIDTH))
     banded = loans.where(share.between(0, 100)).withColumn("band_low", band.cast("int"))

@@ -1,4 +1,4 @@
-"""The statistical study of one area: cohort tests, regression, classifier and county correlation."""
+"""The study of one area: cohort tests, regression, classifier and county correlation."""
 
 import logging
 

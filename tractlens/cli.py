@@ -41,6 +41,7 @@ _OPTIONS = {
     "model_dir": {"help": "where an earlier run published the model"},
     "seed": {"type": int, "help": "seed of the random draws"},
     "resamples": {"type": int, "help": "number of bootstrap resamples"},
+    "false_discovery_rate": {"type": float, "help": "accepted share of chance findings"},
     "bins": {"type": int, "help": "number of histogram bins"},
     "length": {"type": int, "help": "number of rows in a preview"},
     "top": {"type": int, "help": "length of the ranking"},
@@ -53,7 +54,7 @@ _OPTIONS = {
 
 def build_parser() -> argparse.ArgumentParser:
     """A parser with one command per job."""
-    parser = argparse.ArgumentParser("tractlens", description="Mortgage lending analytics on Spark.")
+    parser = argparse.ArgumentParser("tractlens", description="Mortgage lending analytics.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
     for name, job in all_jobs().items():
         summary = inspect.getdoc(job).splitlines()[0].replace("%", "%%")

@@ -31,6 +31,9 @@ TERM_TITLES = {
 }
 TERMS = tuple(TERM_TITLES)
 
+# The codes that stand for "not available" among the real values of a loan term.
+NOT_AVAILABLE = {"ltv": 999, "dti_cat": 99, "income_annual": 9999999}
+
 # The columns that hold the means of those terms.
 TERM_MEANS = {
     "rate_orig": "avg_rate",

@@ -9,10 +9,16 @@ from pyspark.sql import functions as F
 
 from tractlens.domain import SERIOUS_DELINQUENCY
 from tractlens.functions.codes import parse_fips, split_fips
-from tractlens.functions.dates import strict_date
+from tractlens.operators.coercion import conform
 from tractlens.operators.reshape import stack_labelled
 from tractlens.operators.sizing import spread
-from tractlens.schemas import COLUMN_TYPES, COUNTY_KEY, DELINQUENCY_COLUMNS, REGION_LABELS
+from tractlens.schemas import (
+    COLUMN_TYPES,
+    COUNTY_KEY,
+    DELINQUENCY_COLUMNS,
+    REGION_LABELS,
+    schema_of,
+)
 from tractlens.sources.workspace import literal_table
 
 # The wide table of each delinquency type.
@@ -123,9 +129,7 @@ def with_county_names(delinquency: DataFrame, counties: DataFrame) -> DataFrame:
 
     ``year_month`` may be the date text of a staging file; malformed text fails the job.
     """
-    dated = delinquency
-    if delinquency.schema["year_month"].dataType != COLUMN_TYPES["year_month"]:
-        dated = delinquency.withColumn("year_month", strict_date("year_month"))
+    dated = conform(delinquency, schema_of(*delinquency.columns), source="The delinquency table")
     labelled = dated.join(counties.select("county_id", "county_name"), "county_id", "left")
     return labelled.select(*delinquency.columns, "county_name")
 

@@ -84,7 +84,7 @@ class IdResolver:
         return self._with_tract_id(self._with_other_ids(loans))
 
     def unresolved_by_enterprise(self, loans: DataFrame) -> DataFrame:
-        """:func:`unresolved_counts` per enterprise code. Loans are counted before the tract lookup."""
+        """:func:`unresolved_counts` per enterprise, counting the loans before the tract lookup."""
         # Only whether an id was found matters here, so every id that was found becomes 0.
         found = [F.expr(f"{name} * 0 AS {name}") for name in DIMENSION_IDS if name != "tract_id"]
         by_tract = self._with_other_ids(loans).groupBy("enterprise", *TRACT_KEY, *found)
@@ -117,7 +117,9 @@ def unresolved_counts(resolved: DataFrame, by: str, weight: str = "1") -> DataFr
     """Per value of ``by``: the loans, those that lack each id, and those that lack any."""
     lacking = {f"no_{name.removesuffix('_id')}": f"{name} IS NULL" for name in DIMENSION_IDS}
     conditions = {"loans": "true", **lacking, "any_unresolved": " OR ".join(lacking.values())}
-    counts = (F.expr(f"sum(if({holds}, {weight}, 0)) AS {name}") for name, holds in conditions.items())
+    counts = (
+        F.expr(f"sum(if({holds}, {weight}, 0)) AS {name}") for name, holds in conditions.items()
+    )
     return resolved.groupBy(by).agg(*counts)
 
 

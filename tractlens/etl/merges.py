@@ -58,7 +58,8 @@ def merge_delinquency(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """One row per county, month and type of either side, with its rate and ``outcome``.
 
     Of several incoming rates the highest counts, and of several stored rows the one loaded last,
-    whose ``delinquency_id`` is kept. One grouping of both sides settles repeats and matches at once.
+    whose ``delinquency_id`` is kept. One grouping of both sides settles repeats and matches at
+    once.
     """
     sides = stack(
         [
@@ -104,7 +105,7 @@ def latest_corrections(corrections: DataFrame) -> DataFrame:
 
 
 def apply_corrections(loans: DataFrame, winners: DataFrame) -> DataFrame:
-    """The loans without a winning correction, and the winning upserts with their ``correction_id``."""
+    """The loans that have no winner, and the winning upserts with their ``correction_id``."""
     untouched = loans.join(winners.select(*LOAN_KEY), list(LOAN_KEY), "left_anti")
     resubmitted = winners.where(F.col("change_kind") == UPSERT)
     return stack([untouched, resubmitted]).select(*LOAN_COLUMNS, "correction_id")

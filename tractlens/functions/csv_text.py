@@ -5,7 +5,7 @@ a line is bad. These functions take and return SQL text: they are applied to doz
 one ``selectExpr`` is far cheaper to build than hundreds of ``Column`` calls.
 """
 
-from pyspark.sql.types import DataType, DecimalType, IntegralType
+from pyspark.sql.types import DataType, DateType, DecimalType, IntegralType
 
 # The spellings of a missing value.
 MISSING_MARKERS = ("", "NA", "N/A", "NaN", "NULL", "null")
@@ -14,6 +14,7 @@ INTEGER = r"[+-]?[0-9]+"
 WHOLE_NUMBER = INTEGER + r"(?:\.0+)?"
 PLAIN_DECIMAL = INTEGER + r"(?:\.[0-9]+)?"
 SCIENTIFIC_DECIMAL = PLAIN_DECIMAL + r"(?:[eE][+-]?[0-9]+)?"
+DATE = r"[0-9]{4}-[0-9]{1,2}(?:-[0-9]{1,2}(?:[ T]00:00:00)?)?"
 
 # Possessive quantifiers keep matching linear and free of recursion on fields of any length.
 _FIELD_AND_COMMA = r'((?:[^,"]++|"[^"]*+")*+),'
@@ -43,11 +44,14 @@ def parse(text: str, kind: DataType) -> str:
     """The text as a value of the type, or null if it is not one.
 
     Decimals round half away from zero and must then fit. Integers accept ``36.0`` but not ``36.5``.
+    A date without a day is the first of its month.
     """
     if isinstance(kind, IntegralType):
         text = f"if({matches(text, WHOLE_NUMBER)}, substring_index({text}, '.', 1), NULL)"
     elif isinstance(kind, DecimalType):
         text = f"if({matches(text, PLAIN_DECIMAL)}, {text}, NULL)"
+    elif isinstance(kind, DateType):
+        text = f"if({matches(text, DATE)}, {text}, NULL)"
     return f"try_cast({text} AS {kind.simpleString()})"
 
 

@@ -1,4 +1,4 @@
-"""Date expressions that depend on neither the session's time zone nor its ANSI mode."""
+"""Date expressions that do not depend on the session's time zone."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -6,14 +6,6 @@ from pyspark.sql import functions as F
 _SECONDS_PER_DAY = 86_400
 
 
-def strict_date(column: str) -> Column:
-    """A date column, or date text as a date. Malformed text fails the job."""
-    value = F.col(column)
-    parsed = value.try_cast("date")
-    complaint = F.concat(F.lit(f"{column} holds a malformed date: "), value.cast("string"))
-    return F.when(value.isNotNull(), F.coalesce(parsed, F.raise_error(complaint)))
-
-
 def utc_date(timestamp: str) -> Column:
     """The date of an instant in UTC."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(timestamp) / _SECONDS_PER_DAY).cast("int"))

@@ -56,7 +56,7 @@ def mean(rows: DataFrame, column: str, places: int | None = None) -> Column:
 
 
 def sample_variance(rows: DataFrame, column: str) -> Column:
-    """The sample variance of a narrow decimal column of ``rows``; null with fewer than two values."""
+    """The sample variance of a narrow decimal column; null with fewer than two values."""
     kind = rows.schema[column].dataType
     units, count = F.expr(_units(column, kind)), wide(F.count(column))
     total, squares = wide(F.sum(units)), F.sum(wide(units * units))

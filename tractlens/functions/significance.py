@@ -21,7 +21,8 @@ def two_sided_p(t_stat: Column, degrees: Column, floor: float = TEST_P_FLOOR) ->
 
     This is the regularised incomplete beta function of Commons Math, which ships with Spark. Its
     argument can be too close to 1 to be held accurately. For a small ``t`` the complement is used
-    instead, and a huge sample is traded for a smaller one with the same normal deviate (Hill, 1970).
+    instead, and a huge sample is traded for a smaller one with the same normal deviate (Hill,
+    1970).
     """
     half, working = F.lit(0.5), F.least(degrees, F.lit(_MAX_WORKING_DEGREES))
     log_x = -F.log1p(F.try_divide(t_stat * t_stat, degrees)) * ((degrees - half) / (working - half))

@@ -50,13 +50,7 @@ def estimates(spark: SparkSession, fit: LinearFit) -> DataFrame:
 
 def inference(spark: SparkSession, fit: LinearFit) -> DataFrame:
     """:func:`estimates` with each term's ``t_stat``, two-sided ``p_value`` and ``stars``."""
-    p_value = two_sided_p(F.col("t_stat"), F.lit(fit.degrees_of_freedom), REGRESSION_P_FLOOR)
-    return (
-        estimates(spark, fit)
-        .withColumn("t_stat", F.try_divide("coefficient", "std_error"))
-        .withColumn("p_value", p_value)
-        .withColumn("stars", stars(F.col("p_value"), otherwise=""))
-    )
+    return _with_tests(estimates(spark, fit), fit.degrees_of_freedom)
 
 
 def report(spark: SparkSession, fit: LinearFit, intercept: bool = False) -> DataFrame:
@@ -117,6 +111,23 @@ def geographic_gain(loans: DataFrame) -> DataFrame:
     )
 
 
+def tract_clustered_inference(loans: DataFrame) -> DataFrame:
+    """The regression over the loans with a known tract, with errors clustered by tract.
+
+    Three features are the same for all loans of a tract, so the classical errors, given beside the
+    clustered ones, overstate how much the loans say about them.
+    """
+    cases = complete_cases(loans.where(all_present(*TRACT_KEY)))
+    fit = _fit(cases, FEATURES)
+    errors, n_tracts = least_squares.clustered_std_errors(cases, fit, TARGET, TRACT_KEY)
+    terms = literal_table(
+        loans.sparkSession,
+        zip(MODEL_TERMS, fit.coefficients, fit.std_errors, errors),
+        "term string, coefficient double, classical_std_error double, std_error double",
+    )
+    return _with_tests(terms, degrees=n_tracts - 1)
+
+
 def metro_effects(loans: DataFrame) -> DataFrame:
     """The underserved coefficient in each metro area; null where the area does not determine it."""
     fits = least_squares.fit_by_group(
@@ -172,6 +183,14 @@ def most_overpriced(loans: DataFrame, top: int, min_cases: int) -> DataFrame:
     )
 
 
+def _with_tests(terms: DataFrame, degrees: int) -> DataFrame:
+    return (
+        terms.withColumn("t_stat", F.try_divide("coefficient", "std_error"))
+        .withColumn("p_value", two_sided_p(F.col("t_stat"), F.lit(degrees), REGRESSION_P_FLOOR))
+        .withColumn("stars", stars(F.col("p_value"), otherwise=""))
+    )
+
+
 def _fit(cases: DataFrame, features: Sequence[str]) -> LinearFit:
     moments = least_squares.measure(cases, [*features, TARGET])
     return moments.fit(features, TARGET, _min_degrees(features))

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from tractlens.functions.exact import exact_sum, ratio, wide
 from tractlens.functions.significance import two_sided_p
 from tractlens.operators.filters import all_present
+from tractlens.operators.keys import row_numbers
+from tractlens.sources.workspace import materialize
 
 # A correlation this close to 1 or -1 differs from it only by rounding.
 _PERFECT = 1 - 1e-14
@@ -73,8 +75,20 @@ def pooled_ttest(moments: DataFrame) -> DataFrame:
     )
 
 
+def discoveries(tests: DataFrame, key: Sequence[str], false_discovery_rate: float) -> DataFrame:
+    """The tests that stay significant when all are judged together (Benjamini and Hochberg, 1995).
+
+    Adds ``p_rank``, the position by ascending ``p_value``. Undefined tests do not take part.
+    """
+    defined = materialize(tests.where(all_present("p_value")))
+    ranked = row_numbers(defined, ["p_value", *key], "p_rank")
+    passes = F.col("p_value") * defined.count() <= F.col("p_rank") * false_discovery_rate
+    last_rank = ranked.where(passes).agg(F.max("p_rank")).first()[0]
+    return ranked.where(F.col("p_rank") <= last_rank)
+
+
 def correlation(x: str, y: str) -> Column:
-    """Pearson's r of two columns without nulls. It is null, where ``corr`` fails, for a constant."""
+    """Pearson's r of two columns without nulls. A constant, on which ``corr`` fails, gives null."""
     r = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
     return F.when(F.abs(r) > _PERFECT, F.signum(r)).otherwise(r)
 

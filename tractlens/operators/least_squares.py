@@ -33,11 +33,14 @@ _NOISE_RANGE = (1e-13, 1e-9)
 
 @dataclass(frozen=True)
 class LinearFit:
-    """A fitted model. The arrays hold the intercept first and then one entry per feature."""
+    """A fitted model. The arrays hold the intercept first and then one entry per feature.
+
+    ``unit_covariance`` is the covariance of the coefficients for errors of unit variance.
+    """
 
     features: tuple[str, ...]
     coefficients: np.ndarray
-    std_errors: np.ndarray
+    unit_covariance: np.ndarray
     n_cases: int
     degrees_of_freedom: int
     residual_squares: float
@@ -48,6 +51,11 @@ class LinearFit:
         """The unbiased estimate of the error variance."""
         return self.residual_squares / self.degrees_of_freedom
 
+    @property
+    def std_errors(self) -> np.ndarray:
+        """The classical standard errors, which take the cases to be independent."""
+        return np.sqrt(self.residual_variance * np.diag(self.unit_covariance))
+
     @property
     def r2(self) -> float | None:
         """The share of variance explained; None for a constant target."""
@@ -100,13 +108,14 @@ class Moments:
         residual = total - slopes @ self.scatter[x, y]
         residual = residual if residual > negligible else 0.0
 
-        variance = residual / degrees if degrees else np.nan
-        intercept = self.means[y] - slopes @ self.means[x]
-        intercept_factor = 1 / self.n_cases + self.means[x] @ inverse @ self.means[x]
+        # The intercept is the mean target less the slopes times the mean features.
+        from_slopes = np.vstack([-self.means[x], np.eye(len(x))])
+        covariance = from_slopes @ inverse @ from_slopes.T
+        covariance[0, 0] += 1 / self.n_cases
         return LinearFit(
             features=tuple(features),
-            coefficients=np.r_[intercept, slopes],
-            std_errors=np.sqrt(variance * np.r_[intercept_factor, np.diag(inverse)]),
+            coefficients=np.r_[self.means[y] - slopes @ self.means[x], slopes],
+            unit_covariance=covariance,
             n_cases=self.n_cases,
             degrees_of_freedom=degrees,
             residual_squares=float(residual),
@@ -163,6 +172,29 @@ def measure_within(cases: DataFrame, variables: Sequence[str], keys: Sequence[st
     )
 
 
+def clustered_std_errors(
+    cases: DataFrame, fit: LinearFit, target: str, cluster: Sequence[str]
+) -> tuple[np.ndarray, int]:
+    """Standard errors that allow for any dependence within clusters, and the number of clusters.
+
+    This is the sandwich estimator of Liang and Zeger (1986) with the usual small-sample factor.
+    """
+    scores = {f"score_{i}": name for i, name in enumerate(("1", *fit.features))}
+    residual = F.col(target) - linear_predictor(fit.features, fit.coefficients)
+    per_cluster = (
+        cases.withColumn("_residual", residual)
+        .groupBy(*cluster)
+        .agg(*(F.expr(f"sum(_residual * {name}) AS {score}") for score, name in scores.items()))
+    )
+    products = symmetric(per_cluster.agg(product_sums(list(scores))).first()[0])
+    n_clusters = round(products[0, 0])
+    if n_clusters < 2:
+        raise FitError("Clustered standard errors need at least two clusters.")
+    factor = n_clusters / (n_clusters - 1) * (fit.n_cases - 1) / fit.degrees_of_freedom
+    sandwich = fit.unit_covariance @ products[1:, 1:] @ fit.unit_covariance
+    return np.sqrt(factor * np.diag(sandwich).clip(min=0)), n_clusters
+
+
 def fit_by_group(
     cases: DataFrame,
     keys: Sequence[str],
@@ -189,7 +221,7 @@ def fit_by_group(
             return group
         if fit.r2 is None:
             return group
-        return group | {"coefficients": fit.coefficients, "std_errors": fit.std_errors, "r2": fit.r2}
+        return dict(group, coefficients=fit.coefficients, std_errors=fit.std_errors, r2=fit.r2)
 
     def solve_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

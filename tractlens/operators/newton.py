@@ -85,7 +85,7 @@ _SEARCH_COLUMNS = (
 
 @dataclass(frozen=True)
 class Objective:
-    """The summed loss plus ``penalty`` times half the squared coefficients, but for the intercept."""
+    """The summed loss plus ``penalty`` times half the squared coefficients of the features."""
 
     loss: Loss
     features: Sequence[str]
@@ -93,7 +93,7 @@ class Objective:
     penalty: float = 0.0
 
     def aggregate(self, cases: DataFrame, *keys: str) -> DataFrame:
-        """Per group, the summed ``loss``, ``gradient`` and ``hessian`` at the cases' ``coefficients``.
+        """Per group, the ``loss``, ``gradient`` and ``hessian`` at the cases' ``coefficients``.
 
         As a column rather than literals, the coefficients leave the generated code the same from
         one step to the next, so it is compiled once.
@@ -156,7 +156,7 @@ class Objective:
 def minimise(
     cases: DataFrame, objective: Objective, start: Sequence[float] | None = None
 ) -> np.ndarray:
-    """The coefficients that minimise the objective. The cases are read once per step: cache them."""
+    """The coefficients that minimise the objective. Every step reads the cases, so cache them."""
 
     def figures_at(point: Sequence[float]) -> tuple:
         row = literal_table(cases.sparkSession, [(list(point),)], "point array<double>")
@@ -172,7 +172,7 @@ def minimise_by_group(
     objective: Objective,
     small_group_cases: int = SMALL_GROUP_CASES,
 ) -> DataFrame:
-    """Per non-null key, the optimal ``coefficients`` and their summed ``loss``, without the penalty.
+    """Per non-null key, the optimal ``coefficients`` and their summed, unpenalised ``loss``.
 
     The column ``group_size`` holds the number of cases in each case's group. Small groups, which
     can need many steps, are each fitted inside a task. Large groups stay spread over the cluster

@@ -20,8 +20,9 @@ def bootstrap_mean_gap(
 ) -> DataFrame:
     """The mean of flag 1 minus that of flag 0, with its uncertainty under resampling of clusters.
 
-    One row: ``n_clusters``, ``gap``, the resampled gaps' standard deviation ``std_error``, and their
-    2.5th and 97.5th percentiles ``ci_low`` and ``ci_high``. Resamples that lack a flag are skipped.
+    One row: ``n_clusters``, ``gap``, the resampled gaps' standard deviation ``std_error``, and
+    their 2.5th and 97.5th percentiles ``ci_low`` and ``ci_high``. Resamples that lack a flag are
+    skipped.
 
     Each cluster enters each resample a Poisson(1) number of times, the form of sampling with
     replacement in which no cluster needs to know about another (Hanley and MacGibbon, 2006). The

@@ -18,7 +18,7 @@ def stack_labelled(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
 
 
 def row_per_entry(label: str, entries: Mapping[object, Mapping[str, Column]]) -> Column:
-    """A generator that turns a row into one row per entry: its key as ``label``, then its columns."""
+    """A generator of one row per entry: its key as ``label``, then its columns."""
     structs = [
         F.struct(F.lit(key).alias(label), *(value.alias(name) for name, value in columns.items()))
         for key, columns in entries.items()

@@ -5,6 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tractlens.analysis import cohorts, counties, distributions, study
 from tractlens.domain import DEFAULT_METRO, DEFAULT_SEED, DEFAULT_STATE
 from tractlens.etl.loans import in_metro
+from tractlens.operators.hypothesis_tests import discoveries
+from tractlens.schemas import COUNTY_KEY
 from tractlens.sources.releases import publishing
 from tractlens.sources.tables import DataDir, Tables
 
@@ -35,6 +37,18 @@ def ttest_by_county(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return cohorts.county_rate_tests(Tables(spark, data_dir)["loan_records"])
 
 
+def significant_county_gaps(
+    spark: SparkSession, data_dir: DataDir, false_discovery_rate: float = 0.05
+) -> DataFrame:
+    """Keep the county rate gaps that are more than the luck of testing so many counties."""
+    return discoveries(ttest_by_county(spark, data_dir), COUNTY_KEY, false_discovery_rate)
+
+
+def not_available_impact(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Show how far codes such as an LTV of 999 distort the comparison of the cohorts."""
+    return cohorts.coded_value_effects(Tables(spark, data_dir)["loan_records"])
+
+
 def bootstrap_rate_gap(
     spark: SparkSession,
     data_dir: DataDir,

@@ -26,7 +26,8 @@ def _quartiles(column: str) -> str:
 DISPARITY_STUDY = f"""
 WITH area AS (FROM loan_records WHERE {IN_AREA}),
 fit AS (FROM {least_squares(f"{CASES} WHERE {IN_AREA}", FEATURES, "rate_orig")} WHERE i = 4)
-SELECT count(*) AS total_loans, count(*) FILTER (area_concentrated_poverty = 1) AS underserved_loans,
+SELECT count(*) AS total_loans,
+       count(*) FILTER (area_concentrated_poverty = 1) AS underserved_loans,
        100 * underserved_loans / total_loans AS underserved_pct,
        avg(rate_orig) FILTER (area_concentrated_poverty = 1)
            - avg(rate_orig) FILTER (area_concentrated_poverty = 0) AS rate_gap,
@@ -36,11 +37,19 @@ SELECT count(*) AS total_loans, count(*) FILTER (area_concentrated_poverty = 1)
 FROM area
 """
 
-TWO_SAMPLE_TTEST = f"""
-SELECT metric, n1 AS n_underserved, n0 AS n_other, sum1 / (10000 * n1) AS mean_underserved,
-       sum0 / (10000 * n0) AS mean_other, difference, t_stat, p_value, {stars("'ns'")} AS stars
-FROM {term_tests("loan_records")}
-"""
+_TEST_COLUMNS = f"""n1 AS n_underserved, n0 AS n_other, sum1 / (10000 * n1) AS mean_underserved,
+    sum0 / (10000 * n0) AS mean_other, difference, t_stat, p_value, {stars("'ns'")} AS stars"""
+
+TWO_SAMPLE_TTEST = f"SELECT metric, {_TEST_COLUMNS} FROM {term_tests('loan_records')}"
+
+NOT_AVAILABLE_IMPACT = " UNION ALL ".join(
+    f"SELECT '{term}' AS metric, '{codes}' AS codes, {_TEST_COLUMNS} FROM {ttest(rows, term)}"
+    for term, code in (("ltv", 999), ("dti_cat", 99), ("income_annual", 9999999))
+    for codes, rows in (
+        ("counted", "loan_records"),
+        ("excluded", f"(FROM loan_records WHERE {term} <> {code})"),
+    )
+)
 
 TTEST_BY_COUNTY = f"""
 SELECT state_fips, county_fips, n1 AS n_underserved, n0 AS n_other, difference AS rate_gap,
@@ -49,6 +58,15 @@ FROM {ttest("loan_records", "rate_orig", "state_fips, county_fips,")}
 WHERE state_fips IS NOT NULL AND county_fips IS NOT NULL AND n1 > 0 AND n0 > 0
 """
 
+SIGNIFICANT_COUNTY_GAPS = f"""
+SELECT * EXCLUDE (tests) FROM (
+    SELECT *, row_number() OVER (ORDER BY p_value, state_fips, county_fips) AS p_rank,
+           count(*) OVER () AS tests
+    FROM ({TTEST_BY_COUNTY}) WHERE p_value IS NOT NULL
+)
+QUALIFY min(p_value * tests / p_rank) OVER (ORDER BY p_rank DESC) <= 0.05
+"""
+
 RATE_BY_MINORITY_BAND = f"""
 SELECT least(floor(tract_minority_pct)::INT // 10 * 10, 90) AS band_low, count(*) AS loans,
        avg(rate_orig) AS avg_rate, {_quartiles("rate_orig")}
@@ -77,7 +95,8 @@ FROM ({COUNTY_PROFILE})
 PEARSON_TEST = f"""
 WITH points AS (SELECT count(*) AS n_counties, {_COUNTY_R} AS r FROM {_PROFILES}),
 tested AS (
-    SELECT *, CASE WHEN abs(r) < 1 THEN r * sqrt((n_counties - 2) / (1 - r * r)) END AS t FROM points
+    SELECT *, CASE WHEN abs(r) < 1 THEN r * sqrt((n_counties - 2) / (1 - r * r)) END AS t
+    FROM points
 )
 SELECT n_counties, r, if(abs(r) >= 1, 0, {two_sided_p("t", "n_counties - 2", 1e-300)}) AS p_value
 FROM tested
@@ -93,7 +112,8 @@ DELINQUENCY_PREDICTORS = f"""
 WITH profiles AS (FROM {_PROFILES})
 SELECT predictor, r, coefficient * spread AS std_coefficient,
        CASE WHEN std_coefficient IS NOT NULL
-            THEN row_number() OVER (ORDER BY abs(std_coefficient) DESC, i)::INT END AS importance_rank
+            THEN row_number() OVER (ORDER BY abs(std_coefficient) DESC, i)::INT
+       END AS importance_rank
 FROM ({_SINGLE_PREDICTORS})
 LEFT JOIN {least_squares("profiles", _PREDICTORS, "avg_90_delinq")} USING (i)
 """

@@ -6,12 +6,14 @@ from pyspark.sql import functions as F
 from tractlens.concurrency import run_together
 from tractlens.domain import DEFAULT_METRO, DEFAULT_STATE, ENTERPRISE_NAMES
 from tractlens.etl import delinquency
-from tractlens.etl.dimensions import distinct_counties
+from tractlens.etl.dimensions import distinct_counties, prevailing_versions, tract_versions
 from tractlens.etl.loans import control_totals, in_metro
 from tractlens.functions.codes import decode
 from tractlens.operators.reshape import stack
+from tractlens.operators.sizing import sized
 from tractlens.schemas import (
     BORROWER_CODES,
+    INPUT_SCHEMAS,
     LOAN_EXTRACT_COLUMNS,
     REGION_LABELS,
     TRACT_ATTRIBUTES,
@@ -120,6 +122,22 @@ def reconcile_loan_extracts(spark: SparkSession, data_dir: DataDir) -> DataFrame
     return control_totals(reload_loan_extracts(spark, data_dir), "enterprise", "source_folder")
 
 
+def reassemble_extracts(
+    spark: SparkSession, data_dir: DataDir, output_dir: str | None = None
+) -> DataFrame:
+    """Join the staged loan and tract extracts back into a table of ``loan_records``.
+
+    The dashboard and the study can then run where only the extracts are at hand. A tract that was
+    staged in several versions multiplies no loan. Extracts carry no borrower codes, so those are
+    null.
+    """
+    tracts = Tables(spark, data_dir).read("tracts", schema_of(*TRACT_KEY, *TRACT_ATTRIBUTES))
+    attributes = sized(prevailing_versions(tract_versions(tracts)))
+    loans = reload_loan_extracts(spark, data_dir).join(attributes, list(TRACT_KEY), "left")
+    with publishing(spark, output_dir) as release:
+        return release.write("loan_records", loans.to(INPUT_SCHEMAS["loan_records"]))
+
+
 def export_csv(
     spark: SparkSession,
     data_dir: DataDir,

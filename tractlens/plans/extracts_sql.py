@@ -11,7 +11,9 @@ from tractlens.plans.shared_sql import (
 
 EXTRACT_LOANS = f"SELECT {LOAN_EXTRACT} FROM loan_records WHERE {IN_AREA}"
 
-EXTRACT_TRACTS = f"SELECT DISTINCT {TRACT_KEY}, {TRACT_ATTRIBUTES} FROM loan_records WHERE {IN_AREA}"
+EXTRACT_TRACTS = f"""
+SELECT DISTINCT {TRACT_KEY}, {TRACT_ATTRIBUTES} FROM loan_records WHERE {IN_AREA}
+"""
 
 EXTRACT_BORROWERS = f"SELECT record_num_sf_ctf, {BORROWER_CODES} FROM loan_records WHERE {IN_AREA}"
 

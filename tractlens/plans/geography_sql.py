@@ -2,7 +2,8 @@
 
 from tractlens.plans.shared_sql import HAS_TRACT, TRACT_KEY
 
-_ACTIVITY = """count(*) AS loans, count(*) FILTER (area_concentrated_poverty = 1) AS underserved_loans,
+_ACTIVITY = """count(*) AS loans,
+    count(*) FILTER (area_concentrated_poverty = 1) AS underserved_loans,
     sum(upb_orig)::DECIMAL(26, 2) AS upb_total"""
 
 LENDING_ACTIVITY_ROLLUP = f"""

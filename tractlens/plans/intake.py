@@ -1,6 +1,7 @@
 """Jobs that take in delivered loan files.
 
-The delivery is the table ``loan_file_lines`` or, given ``csv_folder``, the CSV files in that folder.
+The delivery is the table ``loan_file_lines`` or, given ``csv_folder``, the CSV files in that
+folder.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from tractlens.sources.text_lines import read_numbered_lines
 
 def loan_files_ingest(
     spark: SparkSession,
-    data_dir: DataDir,
+    data_dir: DataDir = (),
     output_dir: str | None = None,
     csv_folder: str | None = None,
 ) -> DataFrame:
@@ -39,7 +40,7 @@ def loan_files_ingest(
 
 
 def loan_files_rejects(
-    spark: SparkSession, data_dir: DataDir, csv_folder: str | None = None
+    spark: SparkSession, data_dir: DataDir = (), csv_folder: str | None = None
 ) -> DataFrame:
     """List for the sender the lines that cannot be loaded, each with the reason."""
     lines = _delivery(spark, data_dir, csv_folder)
@@ -47,21 +48,21 @@ def loan_files_rejects(
 
 
 def source_preview(
-    spark: SparkSession, data_dir: DataDir, csv_folder: str | None = None, length: int = 5
+    spark: SparkSession, data_dir: DataDir = (), csv_folder: str | None = None, length: int = 5
 ) -> DataFrame:
     """Show the first data lines of every file, and which files are empty or unreadable."""
     return deliveries.previews(_delivery(spark, data_dir, csv_folder), length)
 
 
 def source_file_shapes(
-    spark: SparkSession, data_dir: DataDir, csv_folder: str | None = None
+    spark: SparkSession, data_dir: DataDir = (), csv_folder: str | None = None
 ) -> DataFrame:
     """Report each file's size and columns, and how its header departs from the expected one."""
     return deliveries.file_shapes(_delivery(spark, data_dir, csv_folder))
 
 
 def header_names(
-    spark: SparkSession, data_dir: DataDir, csv_folder: str | None = None
+    spark: SparkSession, data_dir: DataDir = (), csv_folder: str | None = None
 ) -> DataFrame:
     """List each file's column names as the loader sees them, without quotes or padding."""
     headers = loan_files.headers(_delivery(spark, data_dir, csv_folder))
@@ -70,14 +71,14 @@ def header_names(
 
 
 def infer_file_schemas(
-    spark: SparkSession, data_dir: DataDir, csv_folder: str | None = None
+    spark: SparkSession, data_dir: DataDir = (), csv_folder: str | None = None
 ) -> DataFrame:
     """Report, for every column of every file, the type that all its values suggest."""
     return deliveries.inferred_schemas(_delivery(spark, data_dir, csv_folder))
 
 
 def copied_files(
-    spark: SparkSession, data_dir: DataDir, csv_folder: str | None = None
+    spark: SparkSession, data_dir: DataDir = (), csv_folder: str | None = None
 ) -> DataFrame:
     """Find the files that were delivered again under another name."""
     return deliveries.copies(_delivery(spark, data_dir, csv_folder))

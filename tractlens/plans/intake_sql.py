@@ -90,7 +90,8 @@ SELECT file_name, h.column_no, column_name, count(cell) AS n_values,
          WHEN bool_and(regexp_full_match(cell, '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?'))
              THEN 'double'
          ELSE 'string' END AS inferred_type
-FROM header_fields h LEFT JOIN (FROM cells WHERE cell NOT IN {_MISSING}) USING (file_name, column_no)
+FROM header_fields h
+LEFT JOIN (FROM cells WHERE cell NOT IN {_MISSING}) USING (file_name, column_no)
 GROUP BY file_name, h.column_no, column_name
 """
 

@@ -34,6 +34,11 @@ def ols_inference(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return rate_regression.inference(spark, rate_regression.fit_rate_model(_loans(spark, data_dir)))
 
 
+def clustered_rate_inference(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Test the regression's terms with errors that allow for the loans of one tract being alike."""
+    return rate_regression.tract_clustered_inference(_loans(spark, data_dir))
+
+
 def ols_residuals(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Give each loan the rate that the regression expects and the part it cannot explain."""
     loans = _loans(spark, data_dir)

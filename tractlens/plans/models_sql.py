@@ -92,7 +92,8 @@ WITH demeaned AS (
 )
 SELECT {TERM} AS term, coefficient,
        sqrt(variance_factor * sse
-            / (n - 7 - (SELECT count(DISTINCT (state_fips, county_fips)) FROM demeaned))) AS std_error
+            / (n - 7 - (SELECT count(DISTINCT (state_fips, county_fips)) FROM demeaned)))
+           AS std_error
 FROM {least_squares("demeaned", _DEVIATIONS[:-1], _DEVIATIONS[-1])} WHERE i > 0
 """
 

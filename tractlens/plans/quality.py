@@ -1,4 +1,4 @@
-"""Checks of the raw loans and the stored warehouse. A check lists violations; clean data gives none."""
+"""Profiles and checks of the raw loans and the stored warehouse. A check lists its violations."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -6,12 +6,14 @@ They favour the literal definition over speed, and methods other than the jobs'
 from collections.abc import Sequence
 
 IN_AREA = "state_fips = 17 AND cbsa_metro_code = 16980"
-COHORT = "CASE area_concentrated_poverty WHEN 1 THEN 'Underserved' WHEN 0 THEN 'Non-Underserved' END"
+COHORT = """CASE area_concentrated_poverty
+    WHEN 1 THEN 'Underserved' WHEN 0 THEN 'Non-Underserved' END"""
 ENTERPRISE_NAME = "CASE enterprise WHEN 1 THEN 'FNMA' WHEN 2 THEN 'FHLMC' END"
 
 TRACT_KEY = "state_fips, county_fips, tract_2020"
 HAS_TRACT = "state_fips IS NOT NULL AND county_fips IS NOT NULL AND tract_2020 IS NOT NULL"
-MEASURES = "income_annual, ltv, dti_cat, rate_orig, upb_orig, property_value, term_orig, purpose_ctf"
+MEASURES = """income_annual, ltv, dti_cat, rate_orig, upb_orig, property_value, term_orig,
+    purpose_ctf"""
 TRACT_ATTRIBUTES = """tract_minority_pct, tract_income_med, tract_income_ratio,
     area_concentrated_poverty, area_high_opp"""
 BORROWER_CODES = "race1_borr, ethnicity_borr, sex_borr, age_borr_cat, fthb"
@@ -115,7 +117,7 @@ def two_sided_p(t_stat: str, degrees: str, floor: float) -> str:
         return f"list_sum([exp(u / 10 + {density}) FOR u IN range(-400, 400)])"
 
     p_value = f"{tail(f'abs({t_stat})')} / {tail('0')}"
-    return f"CASE WHEN {t_stat} IS NULL THEN NULL WHEN {p_value} < {floor} THEN 0 ELSE {p_value} END"
+    return f"if({t_stat} IS NULL, NULL, if({p_value} < {floor}, 0, {p_value}))"
 
 
 def stars(otherwise: str) -> str:

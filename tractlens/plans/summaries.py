@@ -137,7 +137,7 @@ def county_lending_and_delinquency(spark: SparkSession, data_dir: DataDir) -> Da
 
 
 def county_fact_pairs(spark: SparkSession, data_dir: DataDir) -> DataFrame:
-    """Each county's stored loans and serious delinquency rows, and the pairs that they would form."""
+    """Each county's stored loans and serious delinquency rows, and the pairs that they form."""
     both = BusinessQuestions(Tables(spark, data_dir)).county_pairs()
     pairs = wide(F.col("loans")) * F.col("months")
     return both.select("county_id", "loans", "months", pairs.alias("pairs"))

@@ -39,7 +39,8 @@ FROM loan_records GROUP BY ALL
 """
 
 UNDERSERVED_HEADLINE = """
-SELECT count(*) AS total_loans, count(*) FILTER (area_concentrated_poverty = 1) AS underserved_loans,
+SELECT count(*) AS total_loans,
+       count(*) FILTER (area_concentrated_poverty = 1) AS underserved_loans,
        100 * underserved_loans / nullif(total_loans, 0) AS underserved_pct
 FROM loan_records
 """
@@ -73,7 +74,8 @@ FROM loan_records WHERE rate_orig IS NOT NULL GROUP BY ALL
 LTV_DISTRIBUTION = cohort_histogram("ltv")
 
 COUNTY_LENDING = """
-SELECT state_fips, county_fips, count(*) FILTER (area_concentrated_poverty = 1) AS underserved_loans,
+SELECT state_fips, county_fips,
+       count(*) FILTER (area_concentrated_poverty = 1) AS underserved_loans,
        count(*) FILTER (area_concentrated_poverty IN (0, 1)) AS flagged_loans,
        underserved_loans / nullif(flagged_loans, 0) AS pct_underserved, avg(rate_orig) AS avg_rate,
        avg(ltv) AS avg_ltv, avg(dti_cat) AS avg_dti, avg(income_annual) AS avg_income,

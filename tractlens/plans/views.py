@@ -201,11 +201,12 @@ def monthly_region_rates(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Every month cell of both releases as a row, empty cells and national rows included."""
     releases = Tables(spark, data_dir).delinquency_releases()
     series = delinquency.region_series(releases)
-    return delinquency.monthly_cells(series, releases, ["fips_code", "region_name"]).drop("month_no")
+    cells = delinquency.monthly_cells(series, releases, keep=["fips_code", "region_name"])
+    return cells.drop("month_no")
 
 
 def typed_region_rates(spark: SparkSession, data_dir: DataDir) -> DataFrame:
-    """Every month cell under the warehouse's types; ``bad_columns`` names what does not fit them."""
+    """Every month cell under the warehouse's types; ``bad_columns`` names what does not fit."""
     cells = monthly_region_rates(spark, data_dir).withColumnRenamed("region_name", "county_name")
     declared = schema_of("county_name", "year_month", "delinquency_rate", "delinquency_type")
     return coerce(cells, declared, keep=["fips_code"], max_lengths=MAX_LENGTHS)

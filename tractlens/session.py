@@ -9,8 +9,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Keep one sketch per state or metro area in memory instead of sorting a task's whole input.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
-    # Recording the Python call site of every column makes building a wide plan several times slower.
+    # Recording the Python call site of every column makes a wide plan much slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job with many tables generates more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.ui.enabled": "false",
 }
 

@@ -33,6 +33,7 @@ log = logging.getLogger(__name__)
 
 _COMMITS = "_commits"
 _MANIFEST_NAME = re.compile(r"(\d+)\.json")
+_FOLDER_NAME = re.compile(r"(\d{8,})-[0-9a-f]{8}")
 
 
 @dataclass(frozen=True)
@@ -163,6 +164,22 @@ def current_release(spark: SparkSession, location: str) -> Release:
     return release
 
 
+def superseded_folders(spark: SparkSession, location: str) -> list[str]:
+    """The folders of earlier and stopped runs that the current release does not use.
+
+    The package never deletes them. They can be removed once nobody is still reading an old release.
+    Age alone is no guide, because a streamed table goes on using the folders of its first batches.
+    """
+    release = current_release(spark, location)
+    used = {path.split("/")[0] for table in release.tables.values() for path in table.paths}
+    runs = filter(None, map(_FOLDER_NAME.fullmatch, Folder(spark, location).names()))
+    return [
+        f"{release.location}/{run[0]}"
+        for run in runs
+        if run[0] not in used and int(run[1]) <= release.number
+    ]
+
+
 @contextmanager
 def publishing(spark: SparkSession, location: str | None) -> Iterator[Release]:
     """A new release that is committed if the block ends without an error.

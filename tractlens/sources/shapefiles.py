@@ -86,7 +86,7 @@ def _shapes(content: bytes) -> Iterator[dict]:
 
 
 def _multipolygon(rings: list[np.ndarray]) -> str:
-    """Shapefile outlines run clockwise and holes the other way, in any order. GeoJSON reverses both."""
+    """Outlines run clockwise and holes the other way, in any order. GeoJSON reverses both."""
     outlines = sorted((ring for ring in rings if _area(ring) < 0), key=_area, reverse=True)
     polygons = [[outline] for outline in outlines]
     for hole in (ring for ring in rings if _area(ring) > 0):
@@ -126,5 +126,7 @@ def _attributes(content: bytes) -> Iterator[dict]:
         offset = header_bytes + index * record_bytes
         record = content[offset : offset + record_bytes]
         if not record.startswith(b"*"):
-            text = {name: record[at].decode(errors="replace").strip() for name, at in fields.items()}
+            text = {
+                name: record[at].decode(errors="replace").strip() for name, at in fields.items()
+            }
             yield {"record_no": index + 1, "attributes": text}

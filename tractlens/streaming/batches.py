@@ -34,15 +34,17 @@ def publish_batches(
     spark = stream.sparkSession
     location = location or new_folder(spark, "output")
     mismatch = f"The releases in {location} do not belong to its saved progress."
-    if current_release(spark, location).number and not Folder(spark, location).has(_PROGRESS):
+    latest = current_release(spark, location)
+    if latest.number and not Folder(spark, location).has(_PROGRESS):
         raise PublishError(mismatch)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        earlier = current_release(batch.sparkSession, location)
-        if earlier.number == batch_id:
-            with succeeding(earlier) as release:
-                write_batch(batch, release, earlier)
-        elif earlier.number == batch_id + 1:
+        nonlocal latest
+        if latest.number == batch_id:
+            with succeeding(latest) as release:
+                write_batch(batch, release, latest)
+            latest = release
+        elif latest.number == batch_id + 1:
             # The batch must still be computed, because that is what restores the stream's state.
             batch.write.format("noop").mode("append").save()
         else:
@@ -59,14 +61,14 @@ def publish_batches(
         query.awaitTermination()
     finally:
         query.stop()
-    return current_release(spark, location)
+    return latest
 
 
 def first_sightings(stream: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each distinct combination of the columns, in the batch in which it first arrives.
 
-    ``dropDuplicates`` would shuffle every repeat of a combination to one task. As an aggregation the
-    repeats collapse where they are read. There is no watermark, so no repeat comes too late.
+    ``dropDuplicates`` would shuffle every repeat of a combination to one task. As an aggregation
+    the repeats collapse where they are read. There is no watermark, so no repeat comes too late.
     """
     # In a stream the current timestamp is the batch's, and is the same if the batch runs again.
     stamped = stream.withColumn("batch_time", F.current_timestamp())
