@@ -29,9 +29,9 @@ TRACT_NUMBERS = (100, 200, 300, 960100)
 MONTHS = [datetime.date(2020 + no // 12, no % 12 + 1, 1) for no in range(26)]
 
 
-def tables() -> dict:
+def tables(seed: int = 7) -> dict:
     """Every input table by name."""
-    draw = random.Random(7)
+    draw = random.Random(seed)
     loans = _loans(draw)
     county_ids = range(1, len(COUNTIES) + 1)
     borrowers = [{name: row[name] for name in BORROWER_CODES} for row in loans[:200]]

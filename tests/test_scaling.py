@@ -5,10 +5,25 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import loan, write_tables
+from tests.support import assert_same_rows, loan, run_sql, write_tables
 from tractlens.etl.loans import IdResolver
+from tractlens.operators.joins import lookup
 from tractlens.operators.sizing import broadcast_limit, sized, spread
-from tractlens.plans import dashboard, disparities, intake, models, questions, views
+from tractlens.plans import (
+    dashboard,
+    disparities,
+    intake,
+    intake_sql,
+    merges,
+    merges_sql,
+    models,
+    questions,
+    staging,
+    staging_sql,
+    views,
+    warehouse,
+    warehouse_sql,
+)
 from tractlens.schemas import TRACT_KEY
 from tractlens.sources.tables import Tables
 from tractlens.streaming.loans import with_version_counts
@@ -58,6 +73,17 @@ def test_a_tract_with_a_third_of_the_loans_is_split_across_tasks(spark, tmp_path
     assert largest_task_share(resolved) < 0.1
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "left_anti"])
+def test_salting_spreads_identical_rows_and_keeps_the_result_whole(spark, settings, how):
+    settings(LARGE_CLUSTER | {"spark.sql.adaptive.enabled": "false"})
+    key = "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN NULL ELSE id END AS key"
+    rows = spark.range(ROWS, numPartitions=32).selectExpr(key)
+    table = spark.range(0, ROWS, 2).selectExpr("id AS key", "id + 1 AS value")
+    joined, plain = lookup(rows, table, ["key"], how), rows.join(table, "key", how)
+    assert_same_rows(joined, plain)
+    assert largest_task_share(joined) < 0.1 < 0.33 < largest_task_share(plain)
+
+
 def test_counts_joined_back_to_a_hot_group_are_split_across_tasks(spark, settings):
     settings(LARGE_CLUSTER)
     versions = spark.range(ROWS, numPartitions=16).selectExpr(
@@ -67,6 +93,22 @@ def test_counts_joined_back_to_a_hot_group_are_split_across_tasks(spark, setting
     assert largest_task_share(with_version_counts(versions)) < 0.1
 
 
+@pytest.mark.parametrize(
+    ("job", "sql"),
+    [
+        (intake.loan_files_ingest, intake_sql.LOAN_FILES_INGEST),
+        (staging.enrich_loans, staging_sql.ENRICH_LOANS),
+        (merges.loan_corrections_merge, merges_sql.LOAN_CORRECTIONS_MERGE),
+        (warehouse.national_warehouse_build, warehouse_sql.NATIONAL_WAREHOUSE_BUILD),
+        (warehouse.warehouse_publish, warehouse_sql.WAREHOUSE_PUBLISH),
+    ],
+    ids=lambda value: getattr(value, "__name__", "sql"),
+)
+def test_results_are_the_same_when_nothing_fits_a_broadcast(spark, awkward_dir, settings, job, sql):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert_same_rows(job(spark, awkward_dir), run_sql(sql, awkward_dir))
+
+
 def test_a_derived_table_is_broadcast_only_if_its_real_size_allows(spark, settings, plan_of):
     settings({"spark.sql.autoBroadcastJoinThreshold": "20KB"})
     assert broadcast_limit(spark) == 20 * 1024

@@ -12,6 +12,7 @@ from tractlens.domain import DELINQUENCY_TYPES
 from tractlens.etl.delinquency import serious
 from tractlens.functions.exact import mean
 from tractlens.operators.filters import all_present, is_among
+from tractlens.operators.joins import lookup
 from tractlens.operators.keys import row_numbers
 from tractlens.operators.reshape import pivot_mean
 from tractlens.operators.sizing import sized
@@ -37,9 +38,9 @@ def picker_options(delinquency: DataFrame, counties: DataFrame) -> DataFrame:
 
 def monthly_series(delinquency: DataFrame, counties: DataFrame, chosen: Counties) -> DataFrame:
     """Both series of the chosen counties in time order, with nothing averaged or filled in."""
+    known_types = delinquency.where(F.col("delinquency_type").isin(*DELINQUENCY_TYPES))
     return (
-        delinquency.where(F.col("delinquency_type").isin(*DELINQUENCY_TYPES))
-        .join(chosen_counties(counties, chosen), "county_id")
+        lookup(known_types, chosen_counties(counties, chosen), ["county_id"], "inner")
         .select(
             "delinquency_id", "county_name", "delinquency_type", "year_month", "delinquency_rate"
         )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tractlens.domain import SERIOUS_DELINQUENCY
 from tractlens.functions.codes import parse_fips, split_fips
 from tractlens.operators.coercion import conform
+from tractlens.operators.joins import lookup
 from tractlens.operators.reshape import stack_labelled
 from tractlens.operators.sizing import spread
 from tractlens.schemas import (
@@ -130,7 +131,7 @@ def with_county_names(delinquency: DataFrame, counties: DataFrame) -> DataFrame:
     ``year_month`` may be the date text of a staging file; malformed text fails the job.
     """
     dated = conform(delinquency, schema_of(*delinquency.columns), source="The delinquency table")
-    labelled = dated.join(counties.select("county_id", "county_name"), "county_id", "left")
+    labelled = lookup(dated, counties.select("county_id", "county_name"), ["county_id"])
     return labelled.select(*delinquency.columns, "county_name")
 
 

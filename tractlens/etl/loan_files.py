@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tractlens.functions import csv_text
 from tractlens.operators.coercion import coerce
+from tractlens.operators.joins import lookup
 from tractlens.operators.sizing import sized, spread
 from tractlens.schemas import LOAN_COLUMNS, schema_of
 
@@ -49,8 +50,7 @@ def parse_loan_lines(lines: DataFrame) -> DataFrame:
     )
     line = (*LINE_KEY, "line_text")
     texts = (
-        spread(lines.where(is_data_line()))
-        .join(sized(layouts), "file_name", "left")
+        lookup(spread(lines.where(is_data_line())), sized(layouts), ["file_name"])
         .withColumn("fields", F.expr(csv_text.split_fields("line_text")))
         .selectExpr(
             *line,

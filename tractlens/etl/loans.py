@@ -7,7 +7,7 @@ from tractlens.domain import COHORT_NAMES, ENTERPRISE_NAMES, POVERTY_FLAG
 from tractlens.etl.dimensions import id_directory
 from tractlens.functions.codes import decode, names_where
 from tractlens.functions.exact import exact_sum
-from tractlens.operators.joins import join_null_safe
+from tractlens.operators.joins import join_null_safe, lookup
 from tractlens.operators.sizing import sized
 from tractlens.schemas import (
     BORROWER_CODES,
@@ -53,13 +53,14 @@ def label_loans(loans: DataFrame) -> DataFrame:
 
 
 def name_counties(rows: DataFrame, county_list: DataFrame) -> DataFrame:
-    """Add ``county_name``, null for a county that is not listed."""
+    """Add ``county_name`` to totals by place, null for a county that is not listed."""
     return rows.join(county_list.select(*COUNTY_KEY, "county_name"), list(COUNTY_KEY), "left")
 
 
 def enrich(loans: DataFrame, county_list: DataFrame) -> DataFrame:
     """Every loan with the tract attributes of its own row and with all three labels."""
-    return label_loans(name_counties(loans, county_list)).select(
+    named = lookup(loans, county_list.select(*COUNTY_KEY, "county_name"), COUNTY_KEY)
+    return label_loans(named).select(
         *LOAN_EXTRACT_COLUMNS, *TRACT_ATTRIBUTES, "county_name", "enterprise_name", "underserved"
     )
 
@@ -81,19 +82,17 @@ class IdResolver:
 
     def resolve(self, loans: DataFrame) -> DataFrame:
         """Add the four ids, null where there is no match. No loan is lost or multiplied."""
-        return self._with_tract_id(self._with_other_ids(loans))
+        return self._with_other_ids(lookup(loans, self._tract_ids, TRACT_KEY))
 
     def unresolved_by_enterprise(self, loans: DataFrame) -> DataFrame:
         """:func:`unresolved_counts` per enterprise, counting the loans before the tract lookup."""
         # Only whether an id was found matters here, so every id that was found becomes 0.
         found = [F.expr(f"{name} * 0 AS {name}") for name in DIMENSION_IDS if name != "tract_id"]
         by_tract = self._with_other_ids(loans).groupBy("enterprise", *TRACT_KEY, *found)
-        resolved = self._with_tract_id(by_tract.agg(F.count("*").alias("copies")))
+        counted = by_tract.agg(F.count("*").alias("copies"))
+        resolved = counted.join(self._tract_ids, list(TRACT_KEY), "left")
         return unresolved_counts(resolved, by="enterprise", weight="copies")
 
-    def _with_tract_id(self, rows: DataFrame) -> DataFrame:
-        return rows.join(self._tract_ids, list(TRACT_KEY), "left")
-
     def _with_other_ids(self, loans: DataFrame) -> DataFrame:
         return (
             with_borrower_id(loans, self._borrowers)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tractlens.etl.dimensions import TRACT_NATURAL_KEY
 from tractlens.operators.filters import all_present
-from tractlens.operators.joins import join_null_safe
+from tractlens.operators.joins import join_null_safe, lookup
 from tractlens.operators.keys import highest_key, surrogate_keys
 from tractlens.operators.reshape import stack
 from tractlens.schemas import (
@@ -106,7 +106,7 @@ def latest_corrections(corrections: DataFrame) -> DataFrame:
 
 def apply_corrections(loans: DataFrame, winners: DataFrame) -> DataFrame:
     """The loans that have no winner, and the winning upserts with their ``correction_id``."""
-    untouched = loans.join(winners.select(*LOAN_KEY), list(LOAN_KEY), "left_anti")
+    untouched = lookup(loans, winners.select(*LOAN_KEY), LOAN_KEY, "left_anti")
     resubmitted = winners.where(F.col("change_kind") == UPSERT)
     return stack([untouched, resubmitted]).select(*LOAN_COLUMNS, "correction_id")
 

@@ -1,10 +1,43 @@
-"""Joins on keys that may be null."""
+"""Joins that stay balanced when one key holds a large part of the rows."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tractlens.operators.sizing import fits_broadcast
+
+# The keys that are salted. Any other key holds less than a hundredth of the rows.
+_SALTED_KEYS = 100
+
+# The share of the rows that is looked at to find them. A wrong guess costs time, never a row.
+_PROBE_SHARE = 0.01
+
+
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join many rows to a table with one row per key. ``how`` is inner or any of the left joins.
+
+    A table under the broadcast limit is broadcast. Otherwise the most frequent keys are salted:
+    their rows stay spread as widely as they were read, and the table's row is copied to meet them.
+    Adaptive execution alone would not do. It judges partitions by their compressed size, and a
+    group of identical rows compresses to almost nothing.
+
+    Salting reads the keys of ``rows`` one more time, so ``rows`` should be cheap to compute.
+    """
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), list(keys), how)
+
+    key_hash = F.xxhash64(*keys)
+    counts = rows.select(key_hash.alias("key")).sample(_PROBE_SHARE, seed=0).groupBy("key").count()
+    is_hot = key_hash.isin([row.key for row in counts.orderBy(F.desc("count")).take(_SALTED_KEYS)])
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = F.when(is_hot, partitions).otherwise(1)
+
+    # Unlike a random salt, a row's partition is the same when its task has to run again.
+    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
 
 def join_null_safe(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "left"

@@ -1,8 +1,6 @@
 """Choices that depend on how large a table is.
 
-Counties, tracts and file headers all grow with the data, so nothing in this package forces a
-broadcast. Spark broadcasts a table whose size is known to be under the session's limit. Beyond it a
-join is a shuffle, in which adaptive execution splits the partitions of hot keys across tasks.
+Counties, tracts and file headers all grow with the data, so none of them is broadcast on trust.
 """
 
 import re
@@ -20,11 +18,13 @@ def sized(table: DataFrame) -> DataFrame:
 
     Unless it is already known to be small, it is written out. That gives it a real size, where
     Spark's estimate for a join or filter is so high that the large side would be shuffled in vain.
-    If it does prove too large to broadcast, the join shuffles it afresh. Hot keys can only be split
-    that way: adaptive execution leaves a join alone if a side reuses an aggregate's partitioning.
     """
-    is_small = estimated_bytes(table) <= broadcast_limit(table.sparkSession)
-    return table if is_small else materialize(table)
+    return table if fits_broadcast(table) else materialize(table)
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether the table is known to be within the session's broadcast limit."""
+    return estimated_bytes(table) <= broadcast_limit(table.sparkSession)
 
 
 def spread(rows: DataFrame) -> DataFrame:

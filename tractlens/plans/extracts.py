@@ -9,6 +9,7 @@ from tractlens.etl import delinquency
 from tractlens.etl.dimensions import distinct_counties, prevailing_versions, tract_versions
 from tractlens.etl.loans import control_totals, in_metro
 from tractlens.functions.codes import decode
+from tractlens.operators.joins import lookup
 from tractlens.operators.reshape import stack
 from tractlens.operators.sizing import sized
 from tractlens.schemas import (
@@ -133,7 +134,7 @@ def reassemble_extracts(
     """
     tracts = Tables(spark, data_dir).read("tracts", schema_of(*TRACT_KEY, *TRACT_ATTRIBUTES))
     attributes = sized(prevailing_versions(tract_versions(tracts)))
-    loans = reload_loan_extracts(spark, data_dir).join(attributes, list(TRACT_KEY), "left")
+    loans = lookup(reload_loan_extracts(spark, data_dir), attributes, TRACT_KEY)
     with publishing(spark, output_dir) as release:
         return release.write("loan_records", loans.to(INPUT_SCHEMAS["loan_records"]))
 

@@ -10,6 +10,7 @@ from tractlens.etl import delinquency, dimensions, loans
 from tractlens.functions import codes
 from tractlens.operators.coercion import coerce
 from tractlens.operators.filters import all_present
+from tractlens.operators.joins import lookup
 from tractlens.operators.keys import surrogate_keys
 from tractlens.operators.reshape import stack, stack_labelled
 from tractlens.operators.sizing import sized
@@ -94,7 +95,7 @@ def borrower_codes_of_both_years(spark: SparkSession, data_dir: DataDir) -> Data
 def loans_with_tracts(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The stored loans that have a known tract, with its county id, number and poverty flag."""
     tables = Tables(spark, data_dir)
-    matched = tables["wh_loans"].join(tables["wh_tracts"], "tract_id")
+    matched = lookup(tables["wh_loans"], tables["wh_tracts"], ["tract_id"], "inner")
     return matched.select("loan_id", "rate_orig", "ltv", "county_id", "tract_2020", POVERTY_FLAG)
 
 
@@ -103,10 +104,9 @@ def loans_with_dimensions(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     tables = Tables(spark, data_dir)
     places = sized(tables["wh_tracts"].join(tables["wh_counties"], "county_id"))
     return (
-        tables["wh_loans"]
+        lookup(tables["wh_loans"], places, ["tract_id"], "inner")
         .join(tables["wh_borrowers"], "borrower_id")
         .join(tables["wh_metros"], "cbsa_id")
-        .join(places, "tract_id")
         .select("loan_id", *TRACT_KEY, "county_name", "cbsa_metro_code", *BORROWER_CODES, *MEASURES)
     )
 
@@ -128,7 +128,7 @@ def loans_with_enterprise_ids(spark: SparkSession, data_dir: DataDir) -> DataFra
 def loans_with_stored_tract_attributes(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Every raw loan with the attributes that the warehouse holds for its tract, if any."""
     stored = sized(tracts_with_counties(spark, data_dir).select(*TRACT_KEY, *TRACT_ATTRIBUTES))
-    matched = loan_terms(spark, data_dir).join(stored, list(TRACT_KEY), "left")
+    matched = lookup(loan_terms(spark, data_dir), stored, TRACT_KEY)
     return matched.select(*LOAN_KEY, *TRACT_KEY, *TRACT_ATTRIBUTES)
 
 

@@ -10,6 +10,7 @@ from tractlens.concurrency import run_together
 from tractlens.etl.dimensions import enterprise_dimension
 from tractlens.functions.codes import names_where
 from tractlens.functions.csv_text import quoted
+from tractlens.operators.joins import lookup
 from tractlens.operators.reshape import stack_labelled
 from tractlens.sources.releases import Release
 from tractlens.warehouse.integrity import require_clean, row_faults
@@ -76,7 +77,7 @@ def _load(release: Release, name: str, rows: DataFrame) -> None:
     for key in TABLES[name].foreign_keys:
         if key.column in rows.columns:
             parent_ids = release.read(key.parent).selectExpr(key.column, f"true AS {key.name}")
-            checked = checked.join(parent_ids, key.column, "left")
+            checked = lookup(checked, parent_ids, [key.column])
             faults[key.name] = f"{key.column} IS NOT NULL AND {key.name} IS NULL"
     release.write_screened(
         name,
