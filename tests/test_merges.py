@@ -2,19 +2,29 @@
 
 import pytest
 
-from tests.support import assert_same_rows, correction, loan, rows_of, run_sql, write_tables
-from tractlens.plans import merges
+from tests.support import (
+    assert_same_rows,
+    correction,
+    loan,
+    rows_of,
+    run_sql,
+    wide_table,
+    write_tables,
+)
+from tractlens.plans import merges, warehouse
 from tractlens.sources.releases import Release, current_release
+from tractlens.warehouse.integrity import violations
+from tractlens.warehouse.model import TABLES
 
 
 @pytest.mark.parametrize(
     ("job", "tables", "id_column"),
     [
-        (merges.dim_tract_upsert, ["wh_tracts"], "tract_id"),
-        (merges.dim_borrower_upsert, ["wh_borrowers"], "borrower_id"),
+        (merges.dim_tract_upsert, ["dim_tract"], "tract_id"),
+        (merges.dim_borrower_upsert, ["dim_borrower"], "borrower_id"),
         (
             merges.delinquency_release_merge,
-            ["wh_delinquency", "wh_delinquency_quarantine"],
+            ["fact_delinquency", "keyless_delinquency_quarantine"],
             "delinquency_id",
         ),
         (merges.loan_corrections_merge, ["loan_records", "correction_quarantine"], None),
@@ -30,7 +40,7 @@ def test_merging_again_or_after_a_stop_changes_nothing(
     assert not current_release(spark, output_dir).tables
 
     for _ in range(2):
-        job(spark, awkward_dir, output_dir)
+        result = job(spark, awkward_dir, output_dir)
         for name in tables:
             merged = current_release(spark, output_dir).read(name)
             assert not merged.isEmpty()
@@ -40,7 +50,7 @@ def test_merging_again_or_after_a_stop_changes_nothing(
         release = current_release(spark, output_dir)
         ids = rows_of(release.read(tables[0]), id_column)
         assert len(set(ids) - {(None,)}) == len(ids)
-        outcomes = {row.outcome for row in release.read("merge_outcomes").collect()}
+        outcomes = {row.outcome for row in result.collect()}
         assert outcomes <= {"kept", "unchanged"}
 
 
@@ -61,15 +71,37 @@ def test_tracts_keep_their_ids_and_what_is_left_out_is_reported(spark, tmp_path,
     assert known == [(100, 1, 0, "unchanged"), (200, 2, None, "updated"), (300, 3, 0, "kept")]
     assert new[1] > 3 and new[3] == "inserted"
     release = current_release(spark, output_dir)
-    assert rows_of(release.read("conflicting_tracts")) == [(17, 31, 200, 2)]
+    assert rows_of(release.read("tract_conflicts")) == [(17, 31, 200, 2)]
     assert rows_of(release.read("unknown_counties")) == [(17, 99, 3)]
 
 
+def test_merges_update_a_built_warehouse_in_place(spark, awkward_dir, tmp_path, output_dir):
+    warehouse.metro_warehouse_build(spark, awkward_dir, output_dir)
+    built = current_release(spark, output_dir)
+    next_month = wide_table(["m_2030_01"], [("'17031'", 1.5)])
+    delivery = write_tables(
+        tmp_path / "delivery",
+        loan_records=[loan(tract_2020=777, race1_borr=4)],
+        delinquency_30_89=next_month,
+        delinquency_90_plus=next_month,
+    )
+    for job in (merges.dim_tract_upsert, merges.dim_borrower_upsert):
+        job(spark, [delivery, output_dir], output_dir)
+    merges.delinquency_release_merge(spark, [delivery, output_dir], output_dir)
+
+    updated = current_release(spark, output_dir)
+    assert violations({name: updated.read(name) for name in TABLES}) == {}
+    assert updated.paths("fact_loans") == built.paths("fact_loans")
+    for name in ("dim_tract", "dim_borrower"):
+        assert updated.read(name).exceptAll(built.read(name)).count() == 1
+    assert updated.read("fact_delinquency").where("year(year_month) = 2030").count() == 2
+
+
 def test_stored_delinquency_rows_without_a_key_are_quarantined(spark, awkward_dir, output_dir):
     merges.delinquency_release_merge(spark, awkward_dir, output_dir)
     keyless = "county_id IS NULL OR year_month IS NULL OR delinquency_type IS NULL"
     assert_same_rows(
-        current_release(spark, output_dir).read("wh_delinquency_quarantine"),
+        current_release(spark, output_dir).read("keyless_delinquency_quarantine"),
         run_sql(f"FROM wh_delinquency WHERE {keyless}", awkward_dir),
     )
 

@@ -99,6 +99,11 @@ def test_coerce_rounds_and_names_what_does_not_fit(spark):
     ]
 
 
+def test_a_fraction_is_not_cut_to_fit_an_integer_column(spark):
+    rows = literal_table(spark, [(36.0,), (36.5,), (np.inf,)], "dti_cat double")
+    assert rows_of(coerce(rows, schema_of("dti_cat"))) == [(36, None), *[(None, "dti_cat")] * 2]
+
+
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_conform_refuses_missing_columns_and_bad_values(spark, settings, ansi):
     settings({"spark.sql.ansi.enabled": ansi})

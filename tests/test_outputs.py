@@ -104,7 +104,7 @@ def test_the_tract_load_file_reports_what_a_load_would_refuse(spark, tmp_path, o
     folder = write_tables(tmp_path, loan_records=loans, wh_counties=[(7, 17, 31, "Ash")])
     staging.build_dim_tract(spark, folder, output_dir)
     release = current_release(spark, output_dir)
-    assert rows_of(release.read("conflicting_tracts")) == [(17, 31, 100, 2)]
+    assert rows_of(release.read("tract_conflicts")) == [(17, 31, 100, 2)]
     unplaced = rows_of(release.read("unplaced_tracts"), "county_id", "tract_2020")
     assert unplaced == [(7, None), (None, 100)]
 
@@ -115,7 +115,7 @@ def test_loan_facts_are_kept_apart_by_enterprise_and_reported_on(spark, awkward_
     assert (Path(release.paths("loan_load")[0]) / "enterprise_id=2").is_dir()
     without_tract = facts.where("tract_id IS NULL").count()
     assert sum(row.no_tract for row in release.read("unresolved_ids").collect()) == without_tract
-    assert ("tract_id", facts.count(), without_tract) in rows_of(release.read("null_counts"))
+    assert ("tract_id", facts.count(), without_tract) in rows_of(release.read("loan_nulls"))
 
 
 def test_delinquency_facts_report_what_they_leave_out(spark, awkward_dir, output_dir):
@@ -183,8 +183,9 @@ def test_the_study_publishes_all_its_parts(spark, awkward_dir, tmp_path, output_
     folders = [write_tables(tmp_path, loan_records=flat), awkward_dir]
     findings = disparities.disparity_study(spark, folders, output_dir).first()
     assert (findings.rate_gap, findings.r2) == (0, None)
-    replaced = current_release(spark, output_dir).tables
-    assert "classifier_skipped" in replaced and "classifier_terms" not in replaced
+    replaced = current_release(spark, output_dir)
+    assert replaced.read("classifier_terms").isEmpty()
+    assert replaced.read("classifier_accuracy").isEmpty()
 
 
 @pytest.mark.parametrize(

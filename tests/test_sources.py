@@ -49,13 +49,21 @@ def test_the_slower_of_two_overlapping_runs_fails(spark, output_dir):
     assert current_release(spark, output_dir).read("numbers").count() == 2
 
 
+def test_jobs_can_share_a_location_but_not_append_other_columns(spark, output_dir):
+    publish_range(spark, output_dir, 3)
+    with publishing(spark, output_dir) as release:
+        release.write("others", spark.range(1))
+    assert current_release(spark, output_dir).tables.keys() == {"numbers", "others"}
+    with pytest.raises(PublishError, match="other columns"), publishing(spark, output_dir) as bad:
+        bad.append("numbers", spark.range(1).toDF("key"))
+
+
 def test_only_folders_that_nothing_current_needs_count_as_superseded(spark, output_dir):
     publish_range(spark, output_dir, 1)
     replaced = current_release(spark, output_dir)
     publish_range(spark, output_dir, 2)
     with publishing(spark, output_dir) as appended:
-        appended.write("numbers", spark.range(3))
-        appended.carry_over(current_release(spark, output_dir), "numbers")
+        appended.append("numbers", spark.range(3))
     assert appended.read("numbers").count() == 5
     with publishing(spark, output_dir) as running:
         running.write("numbers", spark.range(4))
@@ -154,10 +162,10 @@ def test_reassembled_extracts_feed_the_analysis_without_multiplying_loans(spark,
     poor = {"county_fips": 43, "area_concentrated_poverty": 1}
     loans = [loan(), loan(area_concentrated_poverty=None), loan(**poor), loan(**poor, enterprise=2)]
     raw = write_tables(tmp_path, loan_records=loans)
-    staged, output = [str(tmp_path / "loans"), str(tmp_path / "tracts")], str(tmp_path / "output")
-    extracts.extract_loans(spark, raw, staged[0])
-    extracts.extract_tracts(spark, raw, staged[1])
-    extracts.reassemble_extracts(spark, staged, output)
+    output = str(tmp_path / "staging")
+    extracts.extract_loans(spark, raw, output)
+    extracts.extract_tracts(spark, raw, output)
+    extracts.reassemble_extracts(spark, output, output)
     shares = rows_of(dashboard.underserved_share(spark, output))
     assert shares == [("Non-Underserved", 2, 0.5), ("Underserved", 2, 0.5)]
 

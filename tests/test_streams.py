@@ -87,8 +87,18 @@ def test_a_late_resubmission_does_not_revive_a_withdrawn_loan(spark, tmp_path, o
     assert rows_of(quarantine, "correction_id") == [(2,)]
 
 
-def test_a_stream_refuses_the_location_of_another_job(spark, awkward_dir, output_dir):
+def test_a_stream_shares_its_location_without_skipping_a_batch(spark, tmp_path, output_dir):
+    for correction_id in (1, 2):
+        with publishing(spark, output_dir) as release:
+            release.write("other", spark.range(1))
+        land(tmp_path, "loan_corrections", [correction(correction_id, day=0)])
+        daily = streams.stream_daily_corrections(spark, tmp_path, output_dir)
+    assert rows_of(daily, "corrections") == [(2,)]
+    assert "other" in current_release(spark, output_dir).tables
+
+
+def test_a_stream_refuses_to_start_over_on_top_of_its_own_output(spark, awkward_dir, output_dir):
     with publishing(spark, output_dir) as release:
-        release.write("daily_corrections", spark.range(1))
-    with pytest.raises(PublishError, match="do not belong to its saved progress"):
+        release.last_batches["daily_corrections"] = 3
+    with pytest.raises(PublishError, match="would load everything again"):
         streams.stream_daily_corrections(spark, awkward_dir, output_dir)

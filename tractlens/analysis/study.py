@@ -80,11 +80,9 @@ def _correlate_counties(
 def _classify_rates(release: Release, loans: DataFrame, seed: int) -> None:
     try:
         model, accuracy = high_rate.validate(complete_cases(loans), seed)
+        terms = model.ranked_terms(release.spark)
     except FitError as error:
-        log.warning("The study has no classifier: %s", error)
-        reason = literal_table(release.spark, [(str(error),)], "reason string")
-        release.write("classifier_skipped", reason)
-        return
-    release.write_all(
-        {"classifier_terms": model.ranked_terms(release.spark), "classifier_accuracy": accuracy}
-    )
+        log.warning("The study's classifier tables stay empty: %s", error)
+        terms = literal_table(release.spark, [], high_rate.TERM_COLUMNS)
+        accuracy = literal_table(release.spark, [], high_rate.ACCURACY_COLUMNS)
+    release.write_all({"classifier_terms": terms, "classifier_accuracy": accuracy})

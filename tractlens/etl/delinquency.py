@@ -23,7 +23,7 @@ from tractlens.schemas import (
 from tractlens.sources.workspace import literal_table
 
 # The wide table of each delinquency type.
-Releases = Mapping[str, DataFrame]
+WideTables = Mapping[str, DataFrame]
 
 REGION_COLUMNS = (*REGION_LABELS, "fips_code")
 
@@ -36,14 +36,14 @@ def month_columns(wide: DataFrame) -> dict[str, datetime.date]:
     return {match[0]: datetime.date(int(match[1]), int(match[2]), 1) for match in found}
 
 
-def ignored_columns(releases: Releases) -> DataFrame:
+def ignored_columns(wide_tables: WideTables) -> DataFrame:
     """The columns of each release that describe neither the region nor a month."""
     ignored = [
         (kind, name)
-        for kind, wide in releases.items()
+        for kind, wide in wide_tables.items()
         for name in sorted(set(wide.columns) - {*REGION_COLUMNS, *month_columns(wide)})
     ]
-    spark = next(iter(releases.values())).sparkSession
+    spark = next(iter(wide_tables.values())).sparkSession
     return literal_table(spark, ignored, "delinquency_type string, column_name string")
 
 
@@ -59,7 +59,7 @@ def in_counties(wide: DataFrame, counties: DataFrame) -> DataFrame:
     return kept.withColumn("fips_code", F.col("fips")).drop("fips", *COUNTY_KEY)
 
 
-def region_series(releases: Releases) -> DataFrame:
+def region_series(wide_tables: WideTables) -> DataFrame:
     """One row per wide row: its type, its region columns and its month cells as ``rates``.
 
     Cells that are NaN or no number are null.
@@ -70,18 +70,18 @@ def region_series(releases: Releases) -> DataFrame:
         rates = f"transform(cast(array({cells}) AS array<double>), rate -> nanvl(rate, NULL))"
         return wide.selectExpr(*REGION_COLUMNS, f"{rates} AS rates")
 
-    by_type = {kind: series(wide) for kind, wide in releases.items()}
+    by_type = {kind: series(wide) for kind, wide in wide_tables.items()}
     return stack_labelled(by_type, "delinquency_type")
 
 
-def monthly_cells(series: DataFrame, releases: Releases, keep: Sequence[str]) -> DataFrame:
+def monthly_cells(series: DataFrame, wide_tables: WideTables, keep: Sequence[str]) -> DataFrame:
     """One row per cell of :func:`region_series`, null ones included.
 
     Beside ``keep`` it has ``month_no``, ``year_month``, ``delinquency_rate`` and the type.
     """
     calendars = " ".join(
         f"WHEN '{kind}' THEN cast(array({_date_list(wide)}) AS array<date>)"
-        for kind, wide in releases.items()
+        for kind, wide in wide_tables.items()
     )
     cells = series.selectExpr(
         *keep, "delinquency_type", "posexplode(rates) AS (month_no, delinquency_rate)"
@@ -95,29 +95,29 @@ def monthly_cells(series: DataFrame, releases: Releases, keep: Sequence[str]) ->
     )
 
 
-def delinquency_facts(releases: Releases, county_ids: DataFrame) -> DataFrame:
+def delinquency_facts(wide_tables: WideTables, county_ids: DataFrame) -> DataFrame:
     """A fact row, with a unique ``delinquency_id``, for every cell of the counties that have an id.
 
     Counties are looked up while a region is still one row, so the long rows are never shuffled. A
     rate is rounded to its declared scale and is null if it does not fit.
     """
-    numbered = region_series(releases).selectExpr(
+    numbered = region_series(wide_tables).selectExpr(
         "monotonically_increasing_id() AS series_no", "delinquency_type", "fips_code", "rates"
     )
     ids = county_ids.select(*COUNTY_KEY, "county_id")
     series = with_county_codes(spread(numbered)).join(ids, list(COUNTY_KEY))
-    longest = max(len(month_columns(wide)) for wide in releases.values())
+    longest = max(len(month_columns(wide)) for wide in wide_tables.values())
     rate = F.col("delinquency_rate").try_cast(COLUMN_TYPES["delinquency_rate"])
     return (
-        monthly_cells(series, releases, keep=["series_no", "county_id"])
+        monthly_cells(series, wide_tables, keep=["series_no", "county_id"])
         .withColumn("delinquency_rate", rate)
         .selectExpr(f"series_no * {longest} + month_no + 1 AS delinquency_id", *DELINQUENCY_COLUMNS)
     )
 
 
-def dropped_regions(releases: Releases, county_ids: DataFrame) -> DataFrame:
+def dropped_regions(wide_tables: WideTables, county_ids: DataFrame) -> DataFrame:
     """The wide rows that give no facts, with the ``reason``: ``bad_code`` or ``unknown_county``."""
-    regions = with_county_codes(region_series(releases).drop("rates"))
+    regions = with_county_codes(region_series(wide_tables).drop("rates"))
     return regions.join(county_ids, list(COUNTY_KEY), "left_anti").selectExpr(
         "delinquency_type",
         *REGION_COLUMNS,

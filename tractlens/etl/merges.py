@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tractlens.etl.dimensions import TRACT_NATURAL_KEY
 from tractlens.operators.filters import all_present
 from tractlens.operators.joins import join_null_safe, lookup
-from tractlens.operators.keys import highest_key, surrogate_keys
+from tractlens.operators.keys import fill_keys, highest_key, surrogate_keys
 from tractlens.operators.reshape import stack
 from tractlens.schemas import (
     BORROWER_CODES,
@@ -15,6 +15,7 @@ from tractlens.schemas import (
     LOAN_KEY,
     TRACT_ATTRIBUTES,
 )
+from tractlens.sources.workspace import materialize
 
 # The kinds of correction: a loan's whole new record, and its withdrawal.
 UPSERT, DELETE = "upsert", "delete"
@@ -26,12 +27,12 @@ _PRECEDENCE = ("issued_at", "correction_id")
 def merge_tracts(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """Every tract of either side with its ``outcome``. Incoming attributes replace stored ones.
 
-    ``stored_tract_id`` and ``tract_id`` both hold the stored id, which is null for a new tract.
+    A new tract has a null ``stored_tract_id`` and a ``tract_id`` above all stored ones.
     """
     attributes = F.struct(*TRACT_ATTRIBUTES)
     before = stored.select(*TRACT_NATURAL_KEY, "tract_id", attributes.alias("before"))
     after = incoming.select(*TRACT_NATURAL_KEY, attributes.alias("after"))
-    return (
+    merged = materialize(
         before.join(after, list(TRACT_NATURAL_KEY), "full")
         .withColumn("merged", F.coalesce("after", "before"))
         .select(
@@ -42,6 +43,7 @@ def merge_tracts(stored: DataFrame, incoming: DataFrame) -> DataFrame:
             _outcome("tract_id"),
         )
     )
+    return fill_keys(merged, TRACT_NATURAL_KEY, "tract_id", highest_key(stored, "tract_id"))
 
 
 def merge_borrowers(stored: DataFrame, loans: DataFrame) -> DataFrame:

@@ -31,6 +31,11 @@ from tractlens.sources.workspace import cached, literal_table, materialize
 LABEL = "high_rate"
 TEST_SHARE = 0.2
 
+TERM_COLUMNS = "term string, coefficient double, importance_rank int"
+ACCURACY_COLUMNS = (
+    "n_cases bigint, median_rate double, n_train bigint, n_test bigint, accuracy double"
+)
+
 _OBJECTIVE = newton.Objective(newton.log_loss, FEATURES, LABEL, penalty=1.0)
 
 
@@ -56,7 +61,7 @@ class HighRateModel:
         """Each term's signed coefficient and, for the features, its rank by magnitude."""
         terms = [INTERCEPT, *(FEATURE_TITLES[name] for name in self.features)]
         rows = zip(terms, self.coefficients, [None, *magnitude_ranks(self.coefficients[1:])])
-        return literal_table(spark, rows, "term string, coefficient double, importance_rank int")
+        return literal_table(spark, rows, TERM_COLUMNS)
 
     def score(self, cases: DataFrame) -> DataFrame:
         """Add the true label, the ``probability`` of a high rate and the ``predicted`` label."""
@@ -113,13 +118,9 @@ def validate(cases: DataFrame, seed: int) -> tuple[HighRateModel, DataFrame]:
 
     model = train(split.where("split_name = 'train'"), median)
     scored = model.score(split.where("split_name = 'test'"))
-    return model, scored.agg(
-        F.lit(n_cases).cast("bigint").alias("n_cases"),
-        F.lit(median).alias("median_rate"),
-        F.lit(n_cases - n_test).cast("bigint").alias("n_train"),
-        F.count("*").alias("n_test"),
-        F.expr(f"avg(int(predicted = {LABEL}))").alias("accuracy"),
-    )
+    accuracy = scored.selectExpr(f"avg(int(predicted = {LABEL}))").first()[0]
+    figures = (n_cases, median, n_cases - n_test, n_test, accuracy)
+    return model, literal_table(cases.sparkSession, [figures], ACCURACY_COLUMNS)
 
 
 def metro_odds(cases: DataFrame, small_group_cases: int = newton.SMALL_GROUP_CASES) -> DataFrame:

@@ -8,7 +8,15 @@ makes Spark generate them on their own, split into small methods.
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import DataType, DoubleType, FloatType, StringType, StructType
+from pyspark.sql.types import (
+    DataType,
+    DoubleType,
+    FloatType,
+    FractionalType,
+    IntegralType,
+    StringType,
+    StructType,
+)
 
 from tractlens.errors import SourceError
 from tractlens.functions import csv_text
@@ -50,20 +58,22 @@ def coerce(
     """
     stored = {field.name: field.dataType for field in rows.schema}
     names = sorted(schema.names)
-    texts = [name for name in names if StringType() == stored[name] != schema[name].dataType]
-    given = {
-        name: quoted(name) if stored[name] == StringType() else _present(quoted(name), stored[name])
-        for name in names
-    } | {name: f"_texts[{index}]" for index, name in enumerate(texts)}
+    changing = [name for name in names if stored[name] != schema[name].dataType]
+    texts = [name for name in changing if isinstance(stored[name], StringType)]
+
+    def given(name: str) -> str:
+        if name in texts:
+            return f"_texts[{texts.index(name)}]"
+        return _present(quoted(name), stored[name]) if name in changing else quoted(name)
 
     def typed(name: str) -> str:
-        value = _converted(given[name], stored[name], schema[name].dataType)
+        value = _converted(given(name), stored[name], schema[name].dataType)
         if max_lengths and name in max_lengths:
             value = f"if(length({value}) <= {max_lengths[name]}, {value}, NULL)"
         return f"{value} AS `{name}`"
 
     all_texts = f"cast(array({', '.join(map(quoted, texts))}) AS array<string>)"
-    is_missing = ", ".join(f"{given[name]} IS NULL" for name in names)
+    is_missing = ", ".join(f"{given(name)} IS NULL" for name in names)
     lost = ", ".join(
         f"if(`{name}` IS NULL AND _given[{index}], '{name}', NULL)"
         for index, name in enumerate(names)
@@ -86,4 +96,6 @@ def _present(value: str, stored: DataType) -> str:
 def _converted(value: str, stored: DataType, declared: DataType) -> str:
     if isinstance(stored, StringType):
         return csv_text.parse(value, declared)
+    if isinstance(stored, FractionalType) and isinstance(declared, IntegralType):
+        value = f"if({value} % 1 = 0, {value}, NULL)"
     return f"try_cast({value} AS {declared.simpleString()})"

@@ -94,7 +94,7 @@ def scope_delinquency(
     counties = materialize(distinct_counties(_area_loans(spark, data_dir, state, metro)))
     kept = {
         kind: delinquency.in_counties(wide, counties)
-        for kind, wide in Tables(spark, data_dir).delinquency_releases().items()
+        for kind, wide in Tables(spark, data_dir).wide_delinquency().items()
     }
     with publishing(spark, output_dir) as release:
         release.write_all({f"delinquency_{kind}": wide for kind, wide in kept.items()}, "csv")

@@ -27,7 +27,7 @@ def loan_files_ingest(
     """
     lines = _delivery(spark, data_dir, csv_folder)
     with publishing(spark, output_dir) as release:
-        loans = release.write_screened(
+        release.write_screened(
             "loan_records",
             loan_files.parse_loan_lines(lines),
             fault="reason",
@@ -36,7 +36,7 @@ def loan_files_ingest(
         )
         rejected = release.read("loan_records_quarantine")
         release.write("file_report", deliveries.load_report(lines, rejected))
-    return loans
+    return release.read("loan_records")
 
 
 def loan_files_rejects(

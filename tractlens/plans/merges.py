@@ -1,91 +1,88 @@
 """Jobs that merge a new delivery into a stored table.
 
-The input table is never changed. A job maintains its own copy in ``output_dir``: the first run
-writes that copy with the delivery merged in, and every later run merges into the copy. Each run
-publishes the whole table as the next release, so one that stops half way leaves no trace.
+A job merges into the table that is published in ``output_dir``, which may be a whole warehouse. If
+there is none yet, it starts its own copy there from the input table, which is never changed. The
+merged table becomes visible at once, so a run that stops half way leaves no trace.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tractlens.concurrency import run_together
 from tractlens.etl import dimensions, merges
 from tractlens.etl.delinquency import delinquency_facts
 from tractlens.operators.filters import all_present
 from tractlens.operators.keys import fill_keys, highest_key
-from tractlens.schemas import COUNTY_KEY, DELINQUENCY_KEY, TRACT_KEY
-from tractlens.sources.releases import Release, current_release, succeeding
+from tractlens.operators.reshape import stack
+from tractlens.schemas import COUNTY_KEY, DELINQUENCY_KEY, TRACT_KEY, WAREHOUSE_NAMES
+from tractlens.sources.releases import Release, publishing
 from tractlens.sources.tables import DataDir, Tables
-from tractlens.sources.workspace import cached, new_folder
+from tractlens.sources.workspace import materialize
 
 
 def dim_tract_upsert(
     spark: SparkSession, data_dir: DataDir, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge the tract attributes of the present loans into ``wh_tracts``, keeping existing ids.
+    """Merge the tract attributes of the present loans into ``dim_tract``, keeping existing ids.
 
     Returns every tract with its outcome. A tract whose loans disagree takes the attributes of most
-    and is reported in ``conflicting_tracts``; ``unknown_counties`` counts the loans left out.
+    and is reported in ``tract_conflicts``; ``unknown_counties`` counts the loans left out.
     """
     tables = Tables(spark, data_dir)
-    earlier, stored = _stored(tables, "wh_tracts", output_dir)
     county_ids = dimensions.county_directory(tables["wh_counties"])
-    versions = dimensions.tract_versions(tables["loan_records"])
+    versions = materialize(dimensions.tract_versions(tables["loan_records"]))
     incoming = dimensions.prevailing_versions(versions.where(all_present(*TRACT_KEY)))
-    merged = merges.merge_tracts(stored, incoming.join(county_ids, list(COUNTY_KEY)))
-    keyed = fill_keys(
-        merged, dimensions.TRACT_NATURAL_KEY, "tract_id", highest_key(stored, "tract_id")
-    )
     unplaced = versions.join(county_ids, list(COUNTY_KEY), "left_anti").groupBy(*COUNTY_KEY)
-    with cached(versions, merged), succeeding(earlier) as release:
+    with publishing(spark, output_dir) as release:
+        stored = _stored(release, tables, "wh_tracts")
+        merged = merges.merge_tracts(stored, incoming.join(county_ids, list(COUNTY_KEY)))
         release.write_all(
             {
-                "merge_outcomes": keyed,
-                "conflicting_tracts": dimensions.conflicting_tracts(versions),
+                "tract_outcomes": merged,
+                "tract_conflicts": dimensions.conflicting_tracts(versions),
                 "unknown_counties": unplaced.agg(F.sum("loans").alias("loans")),
             }
         )
-        outcomes = release.read("merge_outcomes")
-        release.write("wh_tracts", outcomes.select(stored.columns))
+        outcomes = release.read("tract_outcomes")
+        release.write("dim_tract", outcomes.select(stored.columns))
     return outcomes
 
 
 def dim_borrower_upsert(
     spark: SparkSession, data_dir: DataDir, output_dir: str | None = None
 ) -> DataFrame:
-    """Add new combinations of borrower codes to ``wh_borrowers``; return each row's outcome."""
+    """Add new combinations of borrower codes to ``dim_borrower``; return each row's outcome."""
     tables = Tables(spark, data_dir)
-    earlier, stored = _stored(tables, "wh_borrowers", output_dir)
-    with succeeding(earlier) as release:
+    with publishing(spark, output_dir) as release:
+        stored = _stored(release, tables, "wh_borrowers")
         merged = merges.merge_borrowers(stored, tables["loan_records"])
-        outcomes = release.write("merge_outcomes", merged)
-        release.write("wh_borrowers", outcomes.select(stored.columns))
+        outcomes = release.write("borrower_outcomes", merged)
+        release.write("dim_borrower", outcomes.select(stored.columns))
     return outcomes
 
 
 def delinquency_release_merge(
     spark: SparkSession, data_dir: DataDir, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge a wide release's new months and revised rates into ``wh_delinquency``.
+    """Merge a wide release's new months and revised rates into ``fact_delinquency``.
 
     Returns every county, month and type with its outcome. Stored rows that lack one of the three
-    move to ``wh_delinquency_quarantine``.
+    move to ``keyless_delinquency_quarantine``.
     """
     tables = Tables(spark, data_dir)
-    earlier, stored = _stored(tables, "wh_delinquency", output_dir)
     county_ids = dimensions.county_directory(tables["wh_counties"])
-    incoming = delinquency_facts(tables.delinquency_releases(), county_ids)
-    with succeeding(earlier) as release:
-        release.write_all(
-            {
-                "merge_outcomes": merges.merge_delinquency(stored, incoming),
-                "wh_delinquency_quarantine": stored.where(~all_present(*DELINQUENCY_KEY)),
-            }
+    incoming = delinquency_facts(tables.wide_delinquency(), county_ids)
+    with publishing(spark, output_dir) as release:
+        stored = _stored(release, tables, "wh_delinquency")
+        keyless = stored.where(~all_present(*DELINQUENCY_KEY))
+        outcomes, last_id, _ = run_together(
+            spark,
+            lambda: release.write("rate_outcomes", merges.merge_delinquency(stored, incoming)),
+            lambda: highest_key(stored, "delinquency_id"),
+            lambda: release.append("keyless_delinquency_quarantine", keyless),
         )
-        release.carry_over(earlier, "wh_delinquency_quarantine")
-        outcomes = release.read("merge_outcomes")
-        last_id = highest_key(stored, "delinquency_id")
-        rows = outcomes.select(stored.columns)
-        release.write("wh_delinquency", fill_keys(rows, DELINQUENCY_KEY, "delinquency_id", last_id))
+        keyed = fill_keys(outcomes, DELINQUENCY_KEY, "delinquency_id", last_id)
+        release.write("fact_delinquency", keyed.select(stored.columns))
     return outcomes.drop("delinquency_id")
 
 
@@ -98,22 +95,21 @@ def loan_corrections_merge(
     correction changes nothing. Corrections of unknown kind go to ``correction_quarantine``.
     """
     tables = Tables(spark, data_dir)
-    earlier, stored = _stored(tables, "loan_records", output_dir)
-    feed = tables["loan_corrections"]
-    for name in earlier.tables.keys() & {"applied_corrections", "correction_quarantine"}:
-        feed = feed.unionByName(earlier.read(name))
-    with succeeding(earlier) as release:
+    with publishing(spark, output_dir) as release:
+        earlier = release.tables.keys() & {"applied_corrections", "correction_quarantine"}
+        feed = stack([tables["loan_corrections"], *map(release.read, earlier)])
         release.write_all(
             {
                 "applied_corrections": merges.latest_corrections(feed),
                 "correction_quarantine": feed.where(~merges.is_applicable()).distinct(),
             }
         )
-        winners = release.read("applied_corrections")
-        return release.write("loan_records", merges.apply_corrections(stored, winners))
+        stored = _stored(release, tables, "loan_records")
+        merged = merges.apply_corrections(stored, release.read("applied_corrections"))
+        return release.write("loan_records", merged)
 
 
-def _stored(tables: Tables, name: str, location: str | None) -> tuple[Release, DataFrame]:
-    """The release to succeed and the table to merge into: its copy, or at first the input."""
-    earlier = current_release(tables.spark, location or new_folder(tables.spark, "output"))
-    return earlier, earlier.read(name) if earlier.tables else tables[name]
+def _stored(release: Release, tables: Tables, name: str) -> DataFrame:
+    """The table to merge into: the published one or, on a first run, the input."""
+    published = WAREHOUSE_NAMES.get(name, name)
+    return release.read(published) if published in release.tables else tables[name]

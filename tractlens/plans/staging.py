@@ -55,7 +55,7 @@ def build_dim_tract(
 ) -> DataFrame:
     """Build the tract load file, with one row per version of a tract and its stored county's id.
 
-    What a load would refuse is reported in ``conflicting_tracts`` and ``unplaced_tracts``.
+    What a load would refuse is reported in ``tract_conflicts`` and ``unplaced_tracts``.
     """
     tables = Tables(spark, data_dir)
     version = [*TRACT_KEY, *TRACT_ATTRIBUTES]
@@ -67,7 +67,7 @@ def build_dim_tract(
         tracts = release.write("tract_load", keyed)
         release.write_all(
             {
-                "conflicting_tracts": dimensions.conflicting_tracts(tracts),
+                "tract_conflicts": dimensions.conflicting_tracts(tracts),
                 "unplaced_tracts": tracts.where("county_id IS NULL OR tract_2020 IS NULL"),
             }
         )
@@ -79,7 +79,7 @@ def build_fact_loans(
 ) -> DataFrame:
     """Turn every raw loan into a fact row with the ids of the stored dimensions.
 
-    The rows are partitioned by enterprise. ``unresolved_ids`` and ``null_counts`` report on them.
+    The rows are partitioned by enterprise. ``unresolved_ids`` and ``loan_nulls`` report on them.
     """
     tables = Tables(spark, data_dir)
     resolved = loans.IdResolver(*tables.loan_dimensions()).resolve(tables["loan_records"])
@@ -90,7 +90,7 @@ def build_fact_loans(
         release.write_all(
             {
                 "unresolved_ids": loans.unresolved_counts(facts, by="enterprise_id"),
-                "null_counts": null_counts(facts),
+                "loan_nulls": null_counts(facts),
             }
         )
     return facts
@@ -101,20 +101,20 @@ def build_fact_delinquency(
 ) -> DataFrame:
     """Reshape both wide releases into one row per stored county, month and type.
 
-    The rows are partitioned by type. ``dropped_regions``, ``ignored_columns`` and ``null_counts``
-    report what did not become a rate.
+    The rows are partitioned by type. ``dropped_regions``, ``ignored_columns`` and
+    ``delinquency_nulls`` report what did not become a rate.
     """
     tables = Tables(spark, data_dir)
-    releases = tables.delinquency_releases()
+    wide_tables = tables.wide_delinquency()
     county_ids = dimensions.county_directory(tables["wh_counties"])
-    rows = delinquency.delinquency_facts(releases, county_ids).select(*DELINQUENCY_COLUMNS)
+    rows = delinquency.delinquency_facts(wide_tables, county_ids).select(*DELINQUENCY_COLUMNS)
     with publishing(spark, output_dir) as release:
         facts = release.write("delinquency_load", rows, partition_by="delinquency_type")
         release.write_all(
             {
-                "dropped_regions": delinquency.dropped_regions(releases, county_ids),
-                "ignored_columns": delinquency.ignored_columns(releases),
-                "null_counts": null_counts(facts),
+                "dropped_regions": delinquency.dropped_regions(wide_tables, county_ids),
+                "ignored_columns": delinquency.ignored_columns(wide_tables),
+                "delinquency_nulls": null_counts(facts),
             }
         )
     return facts

@@ -25,7 +25,8 @@ def stream_fact_loans(
     tables = Tables(spark, data_dir)
     arriving = tables.stream("loan_records", files_per_batch)
     load = loans.fact_loader(IdResolver(*tables.loan_dimensions()))
-    return publish_batches(arriving, output_dir, load, follow_seconds).read("fact_loans")
+    release = publish_batches("fact_loans", arriving, load, output_dir, follow_seconds)
+    return release.read("fact_loans")
 
 
 def stream_cohort_means(
@@ -38,7 +39,9 @@ def stream_cohort_means(
     """Keep each metro area's comparison of underserved and other tracts current."""
     arriving = Tables(spark, data_dir).stream("loan_records", files_per_batch)
     changes = loans.running_cohort_means(arriving)
-    release = publish_batches(changes, output_dir, loans.update_cohort_means, follow_seconds)
+    release = publish_batches(
+        "cohort_means", changes, loans.update_cohort_means, output_dir, follow_seconds
+    )
     return release.read("cohort_means")
 
 
@@ -52,7 +55,9 @@ def stream_tract_versions(
     """Record every version of a tract's attributes once; ``versions`` above 1 marks a conflict."""
     arriving = Tables(spark, data_dir).stream("loan_records", files_per_batch)
     versions = loans.new_tract_versions(arriving)
-    release = publish_batches(versions, output_dir, loans.append_tract_versions, follow_seconds)
+    release = publish_batches(
+        "tract_versions", versions, loans.append_tract_versions, output_dir, follow_seconds
+    )
     return loans.with_version_counts(release.read("tract_versions"))
 
 
@@ -65,7 +70,9 @@ def stream_latest_corrections(
 ) -> DataFrame:
     """Keep the latest state of every corrected loan, withdrawn ones included."""
     feed = Tables(spark, data_dir).stream("loan_corrections", files_per_batch)
-    release = publish_batches(feed, output_dir, corrections.upsert_corrections, follow_seconds)
+    release = publish_batches(
+        "latest_corrections", feed, corrections.upsert_corrections, output_dir, follow_seconds
+    )
     return corrections.current_winners(release).select(
         *LOAN_KEY, "correction_id", "change_kind", "rate_orig", "ltv", "income_annual"
     )
@@ -81,5 +88,7 @@ def stream_daily_corrections(
     """Count corrections, withdrawals and late arrivals per UTC day of issue and enterprise."""
     feed = Tables(spark, data_dir).stream("loan_corrections", files_per_batch)
     deliveries = corrections.first_deliveries(feed)
-    release = publish_batches(deliveries, output_dir, corrections.add_daily_counts, follow_seconds)
+    release = publish_batches(
+        "daily_corrections", deliveries, corrections.add_daily_counts, output_dir, follow_seconds
+    )
     return release.read("daily_corrections")

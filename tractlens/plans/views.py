@@ -169,7 +169,7 @@ def national_county_codes(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 
 def release_regions(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The regions of both releases, each tagged with its delinquency type."""
-    return delinquency.region_series(Tables(spark, data_dir).delinquency_releases()).drop("rates")
+    return delinquency.region_series(Tables(spark, data_dir).wide_delinquency()).drop("rates")
 
 
 def bare_region_codes(spark: SparkSession, data_dir: DataDir) -> DataFrame:
@@ -199,9 +199,9 @@ def regions_with_loans(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 
 def monthly_region_rates(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Every month cell of both releases as a row, empty cells and national rows included."""
-    releases = Tables(spark, data_dir).delinquency_releases()
-    series = delinquency.region_series(releases)
-    cells = delinquency.monthly_cells(series, releases, keep=["fips_code", "region_name"])
+    wide_tables = Tables(spark, data_dir).wide_delinquency()
+    series = delinquency.region_series(wide_tables)
+    cells = delinquency.monthly_cells(series, wide_tables, keep=["fips_code", "region_name"])
     return cells.drop("month_no")
 
 

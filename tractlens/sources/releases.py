@@ -6,7 +6,8 @@ A job writes its tables into a new folder and then commits a small manifest that
     <location>/_commits/00000002.json
 
 Readers follow the newest manifest. They therefore see all of a run or none of it, a run that stops
-half way changes nothing, and a rerun replaces every table without deleting a file.
+half way changes nothing, and a rerun replaces its tables without deleting a file. Tables that a run
+does not write stay as they were, so several jobs can share a location.
 """
 
 import itertools
@@ -16,7 +17,7 @@ import re
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass, field
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -45,15 +46,20 @@ class StoredTable:
     schema: dict
 
 
+@dataclass
 class Release:
-    """One numbered set of tables at a location."""
+    """One numbered state of the tables at a location.
 
-    def __init__(self, spark: SparkSession, location: str, number: int):
-        self.spark = spark
-        self.location = str(location).rstrip("/")
-        self.number = number
-        self.tables: dict[str, StoredTable] = {}
-        self._folder = f"{number:08d}-{uuid.uuid4().hex[:8]}"
+    ``last_batches`` holds, for each stream that feeds the location, the last batch that it
+    includes.
+    """
+
+    spark: SparkSession
+    location: str
+    number: int = 0
+    tables: dict[str, StoredTable] = field(default_factory=dict)
+    last_batches: dict[str, int] = field(default_factory=dict)
+    run_id: str = field(default_factory=lambda: uuid.uuid4().hex[:8])
 
     def paths(self, name: str) -> list[str]:
         """The folders that hold a table."""
@@ -62,7 +68,7 @@ class Release:
         return [f"{self.location}/{path}" for path in self.tables[name].paths]
 
     def read(self, name: str) -> DataFrame:
-        """A table as it was written."""
+        """A table as it stands now. Writing it anew does not affect the DataFrame returned."""
         paths, table = self.paths(name), self.tables[name]
         schema = StructType.fromJson(table.schema)
         reader = self.spark.read.schema(schema).options(**_options(table.file_format, schema))
@@ -75,7 +81,7 @@ class Release:
         file_format: str = "parquet",
         partition_by: str | None = None,
     ) -> DataFrame:
-        """Write a table and return it as read back."""
+        """Write or replace a table, and return it as read back."""
         path = self._save(name, rows, file_format, partition_by)
         self._register(name, path, file_format, rows.schema)
         return self.read(name)
@@ -91,6 +97,7 @@ class Release:
         part: Column,
         tables: Mapping[str, Sequence[str]],
         file_format: str = "parquet",
+        append: bool = False,
     ) -> None:
         """Write several tables, given with their columns, in one pass over the rows.
 
@@ -103,14 +110,14 @@ class Release:
             where_needed = f"if(part IN ({', '.join(parts)}), {name}, NULL) AS {name}"
             columns.append(name if len(parts) == len(tables) else where_needed)
         parted = rows.withColumn("part", part).selectExpr(*columns, "part")
-        path = self._save(f"{next(iter(tables))}-split", parted, file_format, "part")
-        written = Folder(self.spark, f"{self.location}/{path}")
+        root = self._save(f"{next(iter(tables))}-split", parted, file_format, "part")
+
+        written = Folder(self.spark, f"{self.location}/{root}")
         for no, (table, names) in enumerate(tables.items()):
-            no_rows = rows.select(*names).limit(0)
-            if written.has(f"part={no}"):
-                self._register(table, f"{path}/part={no}", file_format, no_rows.schema)
-            else:
-                self.write(table, no_rows, file_format)
+            no_rows = rows.select(*names).where("false")
+            has_rows = written.has(f"part={no}")
+            path = f"{root}/part={no}" if has_rows else self._save(table, no_rows, file_format)
+            self._register(table, path, file_format, no_rows.schema, append)
 
     def write_screened(
         self,
@@ -119,56 +126,78 @@ class Release:
         fault: str,
         accepted_columns: Sequence[str],
         quarantined_columns: Sequence[str],
-    ) -> DataFrame:
-        """Write the rows with a null ``fault`` as the table, and return it as read back.
-
-        The other rows go to ``<name>_quarantine``.
-        """
+        append: bool = False,
+    ) -> None:
+        """Write rows with a null ``fault`` as the table, the others as ``<name>_quarantine``."""
         tables = {name: accepted_columns, f"{name}_quarantine": quarantined_columns}
-        self.write_split(rows, F.isnotnull(fault).cast("int"), tables)
-        return self.read(name)
+        self.write_split(rows, F.isnotnull(fault).cast("int"), tables, append=append)
 
-    def carry_over(self, earlier: "Release", *names: str) -> None:
-        """Let tables written here also hold their rows of the earlier release, without copying."""
-        for name in earlier.tables.keys() & names:
-            table = self.tables[name]
-            self.tables[name] = replace(table, paths=earlier.tables[name].paths + table.paths)
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Add rows to a table, or start it, without reading or copying what it holds."""
+        self._register(name, self._save(name, rows, "parquet"), "parquet", rows.schema, append=True)
+
+    def successor(self) -> "Release":
+        """The next release, not yet committed, which starts with the tables of this one."""
+        return Release(
+            self.spark, self.location, self.number + 1, dict(self.tables), dict(self.last_batches)
+        )
 
     def commit(self) -> None:
         """Make this the current release, unless another run has taken its number."""
-        manifest = json.dumps({name: asdict(table) for name, table in self.tables.items()})
+        tables = {name: asdict(table) for name, table in self.tables.items()}
+        manifest = json.dumps({"tables": tables, "last_batches": self.last_batches})
         commits = Folder(self.spark, f"{self.location}/{_COMMITS}")
         if not commits.create_text(f"{self.number:08d}.json", manifest):
             raise PublishError(f"Another run published to {self.location} first; run again.")
-        log.info("Published %s in %s/%s", sorted(self.tables), self.location, self._folder)
+        log.info("Release %d of %s holds %s", self.number, self.location, ", ".join(sorted(tables)))
 
-    def _save(self, name: str, rows: DataFrame, file_format: str, partition_by: str | None) -> str:
-        path = f"{self._folder}/{name}.{file_format}"
+    def _save(
+        self, name: str, rows: DataFrame, file_format: str, partition_by: str | None = None
+    ) -> str:
+        path = f"{self.number:08d}-{self.run_id}/{name}.{file_format}"
         writer = rows.write.options(**_options(file_format, rows.schema))
         writer.save(f"{self.location}/{path}", file_format, partitionBy=partition_by)
         return path
 
-    def _register(self, name: str, path: str, file_format: str, schema: StructType) -> None:
-        self.tables[name] = StoredTable([path], file_format, schema.toNullable().jsonValue())
+    def _register(
+        self, name: str, path: str, file_format: str, schema: StructType, append: bool = False
+    ) -> None:
+        paths, columns = [path], schema.toNullable().jsonValue()
+        if append and name in self.tables:
+            if self.tables[name].schema != columns:
+                raise PublishError(f"{name} in {self.location} already has other columns.")
+            paths = self.tables[name].paths + paths
+        self.tables[name] = StoredTable(paths, file_format, columns)
 
 
 def current_release(spark: SparkSession, location: str) -> Release:
     """The newest committed release. Where there is none, an empty one numbered 0."""
+    location = str(location).rstrip("/")
     commits = Folder(spark, f"{location}/{_COMMITS}")
-    found = filter(None, map(_MANIFEST_NAME.fullmatch, commits.names()))
-    manifests = {int(match[1]): match[0] for match in found}
-    release = Release(spark, location, max(manifests, default=0))
-    if manifests:
-        tables = json.loads(commits.read_text(manifests[release.number]))
-        release.tables = {name: StoredTable(**table) for name, table in tables.items()}
-    return release
+    numbers = [int(match[1]) for match in map(_MANIFEST_NAME.fullmatch, commits.names()) if match]
+    if not numbers:
+        return Release(spark, location)
+    manifest = json.loads(commits.read_text(f"{max(numbers):08d}.json"))
+    tables = {name: StoredTable(**table) for name, table in manifest["tables"].items()}
+    return Release(spark, location, max(numbers), tables, manifest["last_batches"])
+
+
+@contextmanager
+def publishing(spark: SparkSession, location: str | None) -> Iterator[Release]:
+    """The location's next release, which is committed if the block ends without an error.
+
+    Without a location it goes to a new folder in the cluster's shared folder.
+    """
+    release = current_release(spark, location or new_folder(spark, "output")).successor()
+    yield release
+    release.commit()
 
 
 def superseded_folders(spark: SparkSession, location: str) -> list[str]:
     """The folders of earlier and stopped runs that the current release does not use.
 
     The package never deletes them. They can be removed once nobody is still reading an old release.
-    Age alone is no guide, because a streamed table goes on using the folders of its first batches.
+    Age alone is no guide, because a release goes on using the folders of tables it did not replace.
     """
     release = current_release(spark, location)
     used = {path.split("/")[0] for table in release.tables.values() for path in table.paths}
@@ -180,26 +209,8 @@ def superseded_folders(spark: SparkSession, location: str) -> list[str]:
     ]
 
 
-@contextmanager
-def publishing(spark: SparkSession, location: str | None) -> Iterator[Release]:
-    """A new release that is committed if the block ends without an error.
-
-    Without a location it goes to a new folder in the cluster's shared folder.
-    """
-    with succeeding(current_release(spark, location or new_folder(spark, "output"))) as release:
-        yield release
-
-
-@contextmanager
-def succeeding(earlier: Release) -> Iterator[Release]:
-    """Like :func:`publishing`, but the commit fails if ``earlier`` is no longer current."""
-    release = Release(earlier.spark, earlier.location, earlier.number + 1)
-    yield release
-    release.commit()
-
-
 def _options(file_format: str, schema: StructType) -> dict:
     if file_format != "csv":
         return {}
-    may_hold_line_breaks = any(isinstance(field.dataType, StringType) for field in schema)
+    may_hold_line_breaks = any(isinstance(column.dataType, StringType) for column in schema)
     return {**CSV_OPTIONS, "multiLine": may_hold_line_breaks}

@@ -91,7 +91,7 @@ class Tables:
         """The borrowers, tracts, counties and metro areas against which loans are resolved."""
         return self["wh_borrowers"], self["wh_tracts"], self["wh_counties"], self["wh_metros"]
 
-    def delinquency_releases(self) -> dict[str, DataFrame]:
+    def wide_delinquency(self) -> dict[str, DataFrame]:
         """The wide delinquency tables by type."""
         return {kind: self._wide(f"delinquency_{kind}") for kind in DELINQUENCY_TYPES}
 

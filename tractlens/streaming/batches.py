@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from tractlens.errors import PublishError
 from tractlens.sources.filesystem import Folder
-from tractlens.sources.releases import Release, current_release, succeeding
+from tractlens.sources.releases import Release, current_release
 from tractlens.sources.workspace import new_folder
 
-# Writes a batch into a new release, given the release before it.
-BatchWriter = Callable[[DataFrame, Release, Release], None]
+# Writes a batch into a release that starts with the tables as the batch before left them.
+BatchWriter = Callable[[DataFrame, Release], None]
 
 _PROGRESS = "_progress"
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
@@ -20,35 +20,35 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 
 
 def publish_batches(
+    name: str,
     stream: DataFrame,
-    location: str | None,
     write_batch: BatchWriter,
+    location: str | None,
     follow_seconds: int | None = None,
 ) -> Release:
     """Publish one release per batch and return the last.
 
     The stream works through the files that have landed and ends, or with ``follow_seconds`` looks
-    for more at that interval until it is stopped. Its progress is saved in the location. A batch
-    that Spark delivers again after a stop finds its release already committed and is skipped.
+    for more at that interval until it is stopped. Its progress is saved in the location under its
+    name. Each release records its batch, so one that Spark delivers again after a stop is skipped.
     """
     spark = stream.sparkSession
-    location = location or new_folder(spark, "output")
-    mismatch = f"The releases in {location} do not belong to its saved progress."
-    latest = current_release(spark, location)
-    if latest.number and not Folder(spark, location).has(_PROGRESS):
-        raise PublishError(mismatch)
+    latest = current_release(spark, location or new_folder(spark, "output"))
+    progress = f"{latest.location}/{_PROGRESS}"
+    if name in latest.last_batches and not Folder(spark, progress).has(name):
+        raise PublishError(f"{progress}/{name} is gone, so the stream would load everything again.")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         nonlocal latest
-        if latest.number == batch_id:
-            with succeeding(latest) as release:
-                write_batch(batch, release, latest)
-            latest = release
-        elif latest.number == batch_id + 1:
+        if batch_id <= latest.last_batches.get(name, -1):
             # The batch must still be computed, because that is what restores the stream's state.
             batch.write.format("noop").mode("append").save()
-        else:
-            raise PublishError(mismatch)
+            return
+        release = latest.successor()
+        write_batch(batch, release)
+        release.last_batches[name] = batch_id
+        release.commit()
+        latest = release
 
     writer = stream.writeStream.outputMode("update").foreachBatch(publish)
     if follow_seconds is None:
@@ -56,7 +56,7 @@ def publish_batches(
     else:
         writer = writer.trigger(processingTime=f"{follow_seconds} seconds")
     with _state_on_disk(spark):
-        query = writer.start(checkpointLocation=f"{location}/{_PROGRESS}")
+        query = writer.start(checkpointLocation=f"{progress}/{name}")
     try:
         query.awaitTermination()
     finally:

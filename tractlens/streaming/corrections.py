@@ -20,7 +20,7 @@ _DAILY_KEY = ("issue_date", "enterprise")
 _DAILY_COUNTS = ("corrections", "deletes", "late_corrections")
 
 
-def upsert_corrections(corrections: DataFrame, release: Release, earlier: Release) -> None:
+def upsert_corrections(corrections: DataFrame, release: Release) -> None:
     """Upsert each loan's winning correction, and quarantine corrections of unknown kind.
 
     A batch touches loans all over the table, and rewriting it each time would cost as much as all
@@ -28,17 +28,11 @@ def upsert_corrections(corrections: DataFrame, release: Release, earlier: Releas
     :func:`current_winners` merges on reading. Withdrawals stay in the table, so that an older
     resubmission that arrives later does not bring a loan back.
     """
-    is_due = bool(earlier.tables) and len(earlier.paths(_WINNERS)) >= MAX_LAYERS
-    candidates = corrections.unionByName(earlier.read(_WINNERS)) if is_due else corrections
-    release.write_all(
-        {
-            _WINNERS: latest_corrections(candidates),
-            "correction_quarantine": corrections.where(~is_applicable()),
-        }
-    )
-    release.carry_over(earlier, "correction_quarantine")
-    if not is_due:
-        release.carry_over(earlier, _WINNERS)
+    release.append("correction_quarantine", corrections.where(~is_applicable()))
+    if _WINNERS in release.tables and len(release.paths(_WINNERS)) >= MAX_LAYERS:
+        release.write(_WINNERS, latest_corrections(corrections.unionByName(release.read(_WINNERS))))
+    else:
+        release.append(_WINNERS, latest_corrections(corrections))
 
 
 def current_winners(release: Release) -> DataFrame:
@@ -61,7 +55,7 @@ def first_deliveries(corrections: DataFrame) -> DataFrame:
     return first_sightings(facts, facts.columns)
 
 
-def add_daily_counts(deliveries: DataFrame, release: Release, earlier: Release) -> None:
+def add_daily_counts(deliveries: DataFrame, release: Release) -> None:
     """Add first deliveries to the table ``daily_corrections``, each on its day of issue."""
     counts = deliveries.selectExpr(
         *_DAILY_KEY,
@@ -69,7 +63,7 @@ def add_daily_counts(deliveries: DataFrame, release: Release, earlier: Release)
         "bigint(is_delete) AS deletes",
         "bigint(is_late) AS late_corrections",
     )
-    if earlier.tables:
-        counts = counts.unionByName(earlier.read("daily_corrections"))
+    if "daily_corrections" in release.tables:
+        counts = counts.unionByName(release.read("daily_corrections"))
     totals = [F.sum(name).alias(name) for name in _DAILY_COUNTS]
     release.write("daily_corrections", counts.groupBy(*_DAILY_KEY).agg(*totals))

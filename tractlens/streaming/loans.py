@@ -11,19 +11,21 @@ from tractlens.schemas import LOAN_COLUMNS, TRACT_ATTRIBUTES, TRACT_KEY
 from tractlens.sources.releases import Release
 from tractlens.streaming.batches import BatchWriter, first_sightings
 
+_COHORT_KEY = ("cbsa_metro_code", "underserved")
+
 
 def fact_loader(resolver: IdResolver) -> BatchWriter:
     """Appends loans to ``fact_loans`` or, with their ``missing_ids``, to its quarantine."""
 
-    def load(loans: DataFrame, release: Release, earlier: Release) -> None:
+    def load(loans: DataFrame, release: Release) -> None:
         release.write_screened(
             "fact_loans",
             resolver.resolve(loans).withColumn("missing_ids", missing_ids()),
             fault="missing_ids",
             accepted_columns=FACT_ROW_COLUMNS,
             quarantined_columns=[*LOAN_COLUMNS, "missing_ids"],
+            append=True,
         )
-        release.carry_over(earlier, "fact_loans", "fact_loans_quarantine")
 
     return load
 
@@ -35,7 +37,7 @@ def running_cohort_means(loans: DataFrame) -> DataFrame:
     """
     return (
         label_loans(loans.where(has_cohort()))
-        .groupBy("cbsa_metro_code", "underserved")
+        .groupBy(*_COHORT_KEY)
         .agg(
             F.count("*").alias("loans"),
             mean(loans, "rate_orig").alias("avg_rate"),
@@ -45,15 +47,13 @@ def running_cohort_means(loans: DataFrame) -> DataFrame:
     )
 
 
-def update_cohort_means(changed: DataFrame, release: Release, earlier: Release) -> None:
+def update_cohort_means(changed: DataFrame, release: Release) -> None:
     """Replace the changed groups in the table ``cohort_means``."""
-    if not earlier.tables:
-        release.write("cohort_means", changed)
-        return
-    changed = release.write("changed_cohort_means", changed)
-    key = ["cbsa_metro_code", "underserved"]
-    untouched = join_null_safe(earlier.read("cohort_means"), changed, key, "left_anti")
-    release.write("cohort_means", untouched.unionByName(changed))
+    if "cohort_means" in release.tables:
+        # A group only ever gains loans, so its row with the most loans is the newest.
+        both = changed.unionByName(release.read("cohort_means")).groupBy(*_COHORT_KEY)
+        changed = both.agg(F.max_by(F.struct("*"), "loans").alias("newest")).select("newest.*")
+    release.write("cohort_means", changed)
 
 
 def new_tract_versions(loans: DataFrame) -> DataFrame:
@@ -61,10 +61,9 @@ def new_tract_versions(loans: DataFrame) -> DataFrame:
     return first_sightings(loans.where(all_present(*TRACT_KEY)), [*TRACT_KEY, *TRACT_ATTRIBUTES])
 
 
-def append_tract_versions(versions: DataFrame, release: Release, earlier: Release) -> None:
+def append_tract_versions(versions: DataFrame, release: Release) -> None:
     """Add new versions to the table ``tract_versions``."""
-    release.write("tract_versions", versions)
-    release.carry_over(earlier, "tract_versions")
+    release.append("tract_versions", versions)
 
 
 def with_version_counts(versions: DataFrame) -> DataFrame:
