@@ -32,7 +32,7 @@ _BAND_WIDTH = 10
 _ESTIMATED_METRICS = ("rate_orig", "ltv", "income_annual", "upb_orig")
 
 # An estimated quantile's rank is off by at most one part in this many.
-_RANK_ACCURACY = 4000
+_RANK_ACCURACY = 2000
 
 
 def rates_by_minority_band(loans: DataFrame) -> DataFrame:

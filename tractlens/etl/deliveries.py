@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tractlens.etl.loan_files import headers, is_data_line, loan_headers
+from tractlens.etl.loan_files import headers, is_data_line, loan_headers, split_lines
 from tractlens.functions import csv_text
 from tractlens.operators.joins import join_null_safe
 from tractlens.operators.sizing import spread
@@ -85,8 +85,7 @@ def inferred_schemas(lines: DataFrame) -> DataFrame:
     END"""
     key = ["file_name", "width", "pos"]
     summaries = (
-        spread(lines.where(is_data_line()))
-        .selectExpr("file_name", f"explode(array({csv_text.split_fields('line_text')})) AS fields")
+        split_lines(spread(lines.where(is_data_line())))
         .selectExpr("file_name", "array_size(fields) AS width", "posexplode(fields)")
         .selectExpr(*key, f"{csv_text.present('col')} AS value")
         .groupBy(key)

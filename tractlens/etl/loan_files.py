@@ -24,11 +24,17 @@ def is_data_line() -> Column:
     return F.expr("line_no > 1 AND trim(line_text) != ''")
 
 
+def split_lines(lines: DataFrame) -> DataFrame:
+    """``file_name`` and the ``fields`` of every line that leaves no quote open."""
+    # Later filters cannot be pushed below a generator, where each would split the lines again.
+    fields = f"explode(array({csv_text.split_fields('line_text')})) AS fields"
+    return lines.selectExpr("file_name", fields).where("fields IS NOT NULL")
+
+
 def headers(lines: DataFrame) -> DataFrame:
     """``file_name`` and the trimmed ``names``, for headers that are neither blank nor left open."""
-    names = f"transform({csv_text.split_fields('line_text')}, name -> trim(name)) AS names"
-    first_lines = lines.where("line_no = 1 AND trim(line_text) != ''")
-    return first_lines.selectExpr("file_name", names).where("names IS NOT NULL")
+    first_lines = split_lines(lines.where("line_no = 1 AND trim(line_text) != ''"))
+    return first_lines.selectExpr("file_name", "transform(fields, name -> trim(name)) AS names")
 
 
 def loan_headers(lines: DataFrame) -> DataFrame:
