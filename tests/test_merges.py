@@ -33,11 +33,18 @@ from tractlens.warehouse.model import TABLES
 def test_merging_again_or_after_a_stop_changes_nothing(
     spark, awkward_dir, output_dir, monkeypatch, job, tables, id_column
 ):
-    stopped = []
+    commit, stopped = Release.commit, []
+
+    def commit_only_the_copy(release: Release) -> None:
+        if release.number == 1:
+            commit(release)
+        else:
+            stopped.append(release)
+
     with monkeypatch.context() as patch:
-        patch.setattr(Release, "commit", lambda release: stopped.append(release))
+        patch.setattr(Release, "commit", commit_only_the_copy)
         job(spark, awkward_dir, output_dir)
-    assert not current_release(spark, output_dir).tables
+    assert list(current_release(spark, output_dir).tables) == tables[:1]
 
     for _ in range(2):
         result = job(spark, awkward_dir, output_dir)

@@ -63,8 +63,25 @@ def test_a_folder_of_files_loads_once_and_every_line_is_accounted_for(spark, tmp
     assert report["header only.csv"] == ("empty", 0, 0, 0)
 
 
+def test_binary_and_empty_files_are_reported_and_the_rest_loads(spark, tmp_path, output_dir):
+    delivery = tmp_path / "delivery"
+    delivery.mkdir()
+    (delivery / "good.csv").write_bytes(b"record_num_sf_ctf,note\r\n1,caf\xe9\r\n")
+    # Bytes made up for the test, standing in for a file that was damaged on its way.
+    (delivery / "damaged.csv").write_bytes(bytes(range(256)) * 4)
+    (delivery / "nothing.csv").touch()
+    assert intake.loan_files_ingest(spark, [], output_dir, str(delivery)).count() == 1
+    report = current_release(spark, output_dir).read("file_report")
+    assert rows_of(report, "file_name", "status") == [
+        ("damaged.csv", "unreadable"),
+        ("good.csv", "ok"),
+        ("nothing.csv", "unreadable"),
+    ]
+
+
 def test_loan_extracts_are_plain_csv_per_enterprise(spark, tmp_path, output_dir):
-    loans = [loan(), loan(), loan(enterprise=3, ltv=None), loan(enterprise=2, state_fips=18)]
+    loans = [loan(), loan(), loan(enterprise=3, ltv=None)]
+    loans += [loan(enterprise=code, state_fips=18) for code in (2, 4)]
     folder = write_tables(tmp_path, loan_records=loans)
     extracts.extract_loans(spark, folder, output_dir, state=18)
     extracts.extract_loans(spark, folder, output_dir)
@@ -72,8 +89,9 @@ def test_loan_extracts_are_plain_csv_per_enterprise(spark, tmp_path, output_dir)
     first, second = csv_records(release, "loans_fnma")
     assert first == second and tuple(first) == LOAN_EXTRACT_COLUMNS
     assert csv_records(release, "loans_fhlmc") == []
-    assert [record["ltv"] for record in csv_records(release, "loans_other")] == [""]
+    assert [record["ltv"] for record in csv_records(release, "loans_enterprise_3")] == [""]
     assert rows_of(release.read("rows_kept")) == [(1, 2), (3, 1)]
+    assert "loans_enterprise_4" not in release.tables
 
 
 def test_scoped_delinquency_stays_wide_with_clean_codes(spark, awkward_dir, output_dir):

@@ -23,7 +23,9 @@ def dashboard_refresh(
 ) -> DataFrame:
     """Publish all eleven datasets together; return the number of rows in each.
 
-    ``counties`` are those of the monthly series. The heat map covers all.
+    ``counties`` are those of the monthly series. The heat map covers all. Loans and delinquency
+    rows get their cohort, enterprise and county labels within each dataset, mostly after they have
+    been totalled, so that no labelled copy of either table has to be stored.
     """
     tables = Tables(spark, data_dir)
     loans, county_list = tables["loan_records"], tables["county_list"]

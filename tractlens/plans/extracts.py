@@ -3,12 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tractlens.concurrency import run_together
 from tractlens.domain import DEFAULT_METRO, DEFAULT_STATE, ENTERPRISE_NAMES
 from tractlens.etl import delinquency
 from tractlens.etl.dimensions import distinct_counties, prevailing_versions, tract_versions
 from tractlens.etl.loans import control_totals, in_metro
-from tractlens.functions.codes import decode
 from tractlens.operators.joins import lookup
 from tractlens.operators.reshape import stack
 from tractlens.operators.sizing import sized
@@ -27,6 +25,7 @@ from tractlens.sources.workspace import materialize
 
 # The name of each enterprise's extract, by enterprise code.
 LOAN_EXTRACTS = {code: f"loans_{name.lower()}" for code, name in ENTERPRISE_NAMES.items()}
+_OTHER_EXTRACT = "loans_enterprise_"
 
 
 def extract_loans(
@@ -38,19 +37,18 @@ def extract_loans(
 ) -> DataFrame:
     """Stage the area's loans as one extract per enterprise, and return all their rows.
 
-    Loans with any other enterprise code go to ``loans_other``. ``rows_kept`` counts them per code.
+    The known enterprises always get an extract, and any other code gets one if it has loans.
+    ``rows_kept`` counts the loans per code.
     """
     loans = _area_loans(spark, data_dir, state, metro).select(*LOAN_EXTRACT_COLUMNS)
-    extracts = dict.fromkeys([*LOAN_EXTRACTS.values(), "loans_other"], LOAN_EXTRACT_COLUMNS)
-    parts = {code: part for part, code in enumerate(LOAN_EXTRACTS)}
-    part = F.coalesce(decode("enterprise", parts), F.lit(len(parts)))
-    kept = loans.groupBy("enterprise").agg(F.count("*").alias("loans"))
     with publishing(spark, output_dir) as release:
-        run_together(
-            spark,
-            lambda: release.write_split(loans, part, extracts, "csv"),
-            lambda: release.write("rows_kept", kept),
-        )
+        release.withdraw(name for name in release.tables if name.startswith(_OTHER_EXTRACT))
+        counts = loans.groupBy("enterprise").agg(F.count("*").alias("loans"))
+        found = [row.enterprise for row in release.write("rows_kept", counts).collect()]
+        names = {code: f"{_OTHER_EXTRACT}{code}".lower() for code in found} | LOAN_EXTRACTS
+        parts = (F.when(loans.enterprise.eqNullSafe(code), no) for no, code in enumerate(names))
+        extracts = dict.fromkeys(names.values(), LOAN_EXTRACT_COLUMNS)
+        release.write_split(loans, F.coalesce(*parts), extracts, "csv")
     return stack(map(release.read, extracts))
 
 

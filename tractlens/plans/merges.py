@@ -1,10 +1,13 @@
 """Jobs that merge a new delivery into a stored table.
 
 A job merges into the table that is published in ``output_dir``, which may be a whole warehouse. If
-there is none yet, it starts its own copy there from the input table, which is never changed. The
+there is none yet, it first publishes a copy of the input table, which itself is never changed. The
 merged table becomes visible at once, so a run that stops half way leaves no trace.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,9 +18,9 @@ from tractlens.operators.filters import all_present
 from tractlens.operators.keys import fill_keys, highest_key
 from tractlens.operators.reshape import stack
 from tractlens.schemas import COUNTY_KEY, DELINQUENCY_KEY, TRACT_KEY, WAREHOUSE_NAMES
-from tractlens.sources.releases import Release, publishing
+from tractlens.sources.releases import Release, current_release, publishing
 from tractlens.sources.tables import DataDir, Tables
-from tractlens.sources.workspace import materialize
+from tractlens.sources.workspace import materialize, new_folder
 
 
 def dim_tract_upsert(
@@ -33,8 +36,7 @@ def dim_tract_upsert(
     versions = materialize(dimensions.tract_versions(tables["loan_records"]))
     incoming = dimensions.prevailing_versions(versions.where(all_present(*TRACT_KEY)))
     unplaced = versions.join(county_ids, list(COUNTY_KEY), "left_anti").groupBy(*COUNTY_KEY)
-    with publishing(spark, output_dir) as release:
-        stored = _stored(release, tables, "wh_tracts")
+    with _merging(tables, "wh_tracts", output_dir) as (release, stored):
         merged = merges.merge_tracts(stored, incoming.join(county_ids, list(COUNTY_KEY)))
         release.write_all(
             {
@@ -53,8 +55,7 @@ def dim_borrower_upsert(
 ) -> DataFrame:
     """Add new combinations of borrower codes to ``dim_borrower``; return each row's outcome."""
     tables = Tables(spark, data_dir)
-    with publishing(spark, output_dir) as release:
-        stored = _stored(release, tables, "wh_borrowers")
+    with _merging(tables, "wh_borrowers", output_dir) as (release, stored):
         merged = merges.merge_borrowers(stored, tables["loan_records"])
         outcomes = release.write("borrower_outcomes", merged)
         release.write("dim_borrower", outcomes.select(stored.columns))
@@ -72,8 +73,7 @@ def delinquency_release_merge(
     tables = Tables(spark, data_dir)
     county_ids = dimensions.county_directory(tables["wh_counties"])
     incoming = delinquency_facts(tables.wide_delinquency(), county_ids)
-    with publishing(spark, output_dir) as release:
-        stored = _stored(release, tables, "wh_delinquency")
+    with _merging(tables, "wh_delinquency", output_dir) as (release, stored):
         keyless = stored.where(~all_present(*DELINQUENCY_KEY))
         outcomes, last_id, _ = run_together(
             spark,
@@ -95,7 +95,7 @@ def loan_corrections_merge(
     correction changes nothing. Corrections of unknown kind go to ``correction_quarantine``.
     """
     tables = Tables(spark, data_dir)
-    with publishing(spark, output_dir) as release:
+    with _merging(tables, "loan_records", output_dir) as (release, stored):
         earlier = release.tables.keys() & {"applied_corrections", "correction_quarantine"}
         feed = stack([tables["loan_corrections"], *map(release.read, earlier)])
         release.write_all(
@@ -104,12 +104,19 @@ def loan_corrections_merge(
                 "correction_quarantine": feed.where(~merges.is_applicable()).distinct(),
             }
         )
-        stored = _stored(release, tables, "loan_records")
         merged = merges.apply_corrections(stored, release.read("applied_corrections"))
         return release.write("loan_records", merged)
 
 
-def _stored(release: Release, tables: Tables, name: str) -> DataFrame:
-    """The table to merge into: the published one or, on a first run, the input."""
-    published = WAREHOUSE_NAMES.get(name, name)
-    return release.read(published) if published in release.tables else tables[name]
+@contextmanager
+def _merging(
+    tables: Tables, name: str, location: str | None
+) -> Iterator[tuple[Release, DataFrame]]:
+    """The next release and the table to merge into, which a first run copies from the input."""
+    spark, published = tables.spark, WAREHOUSE_NAMES.get(name, name)
+    location = location or new_folder(spark, "output")
+    if published not in current_release(spark, location).tables:
+        with publishing(spark, location) as first:
+            first.write(published, tables[name])
+    with publishing(spark, location) as release:
+        yield release, release.read(published)

@@ -15,7 +15,7 @@ import json
 import logging
 import re
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from functools import partial
@@ -136,6 +136,11 @@ class Release:
         """Add rows to a table, or start it, without reading or copying what it holds."""
         self._register(name, self._save(name, rows, "parquet"), "parquet", rows.schema, append=True)
 
+    def withdraw(self, names: Iterable[str]) -> None:
+        """Leave tables of earlier runs out of this release. Their files are not touched."""
+        for name in list(names):
+            del self.tables[name]
+
     def successor(self) -> "Release":
         """The next release, not yet committed, which starts with the tables of this one."""
         return Release(
