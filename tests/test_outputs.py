@@ -188,6 +188,7 @@ def test_the_study_publishes_all_its_parts(spark, awkward_dir, tmp_path, output_
         "findings": 1,
         "cohort_tests": 4,
         "regression_terms": 8,
+        "regression_table": 8,
         "regression_fit": 1,
         "classifier_terms": 8,
         "classifier_accuracy": 1,

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from tractlens.analysis import cohorts, overview
 from tractlens.analysis.counties import (
+    OUTCOME,
     county_figures,
     profiles,
     scatter_points,
@@ -15,6 +16,7 @@ from tractlens.concurrency import run_together
 from tractlens.errors import FitError
 from tractlens.models import high_rate, rate_regression
 from tractlens.models.terms import UNDERSERVED_TERM, complete_cases, model_inputs
+from tractlens.operators.hypothesis_tests import correlation
 from tractlens.schemas import COUNTY_KEY, LOAN_KEY
 from tractlens.sources.releases import Release
 from tractlens.sources.workspace import literal_table, materialize
@@ -57,6 +59,7 @@ def _regress_rates(release: Release, loans: DataFrame) -> tuple[int, float, floa
     release.write_all(
         {
             "regression_terms": rate_regression.inference(release.spark, fit),
+            "regression_table": rate_regression.report(release.spark, fit, intercept=True),
             "regression_fit": rate_regression.fit_statistics(release.spark, fit),
         }
     )
@@ -74,7 +77,8 @@ def _correlate_counties(
             "county_correlation": underserved_correlation(written),
         }
     )
-    return release.read("county_correlation").first().r
+    # Two counties have a correlation, although it cannot be tested.
+    return written.agg(correlation("pct_underserved", OUTCOME)).first()[0]
 
 
 def _classify_rates(release: Release, loans: DataFrame, seed: int) -> None:

@@ -16,7 +16,7 @@ from tractlens.plans.shared_sql import (
 
 _PROFILES = county_profiles("loan_records")
 _PREDICTORS = ("pct_underserved", "avg_rate", "avg_ltv", "avg_dti", "avg_income")
-_COUNTY_R = "CASE WHEN count(*) >= 3 THEN nullif(corr(pct_underserved, avg_90_delinq), 'NaN') END"
+_COUNTY_R = "nullif(corr(pct_underserved, avg_90_delinq), 'NaN')"
 
 
 def _quartiles(column: str) -> str:
@@ -93,8 +93,9 @@ FROM ({COUNTY_PROFILE})
 """
 
 PEARSON_TEST = f"""
-WITH points AS (SELECT count(*) AS n_counties, {_COUNTY_R} AS r FROM {_PROFILES}),
-tested AS (
+WITH points AS (
+    SELECT count(*) AS n_counties, if(n_counties >= 3, {_COUNTY_R}, NULL) AS r FROM {_PROFILES}
+), tested AS (
     SELECT *, CASE WHEN abs(r) < 1 THEN r * sqrt((n_counties - 2) / (1 - r * r)) END AS t
     FROM points
 )
