@@ -1,6 +1,7 @@
 """The general operators, on small tables with known answers."""
 
 from decimal import Decimal
+from functools import partial
 
 import numpy as np
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support import rows_of
 from tractlens.errors import FitError, SourceError
-from tractlens.operators import distributions, hypothesis_tests, keys, least_squares
+from tractlens.operators import distributions, hypothesis_tests, keys, least_squares, newton
 from tractlens.operators.coercion import coerce, conform
 from tractlens.operators.reshape import pivot_mean
 from tractlens.schemas import MAX_LENGTHS, schema_of
@@ -170,6 +171,17 @@ def test_least_squares_names_dependent_features(spark, n_cases, third, involved)
         least_squares.measure(rows, rows.columns).fit(["a", "b", "c"], "y")
 
 
+def test_newton_converges_on_tiny_groups_that_an_outlier_separates():
+    draw = np.random.default_rng(0)
+    objective = newton.Objective(newton.log_loss, ["income", "ltv"], "label", penalty=1.0)
+    for size in draw.integers(2, 6, 300):
+        design = np.column_stack([np.ones(size), draw.integers(20, 200, (size, 2))])
+        design[0, 1], label = 9999.999, np.arange(size) == 0
+        figures_at = partial(objective.evaluate, design, label)
+        optimum = objective.solve(figures_at).coefficients
+        assert figures_at(optimum)[1] == pytest.approx([0, *-optimum[1:]], abs=1e-12)
+
+
 def test_least_squares_of_a_constant_and_of_an_exact_line(spark):
     rows = spark.range(1000).selectExpr("id / 7 AS x", "6.1D AS flat", "0.3 * x + 6.1 AS line")
     moments = least_squares.measure(rows, rows.columns)

@@ -143,6 +143,15 @@ def test_loans_and_months_are_reduced_before_any_join(spark, sample_dir, plan_of
         assert "partial_" in next(above)
 
 
+def test_the_generated_parser_is_small_enough_for_the_jvm_to_compile(
+    spark, sample_dir, settings, capsys
+):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    intake.loan_files_rejects(spark, sample_dir).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) < 8000
+
+
 def test_previews_are_cut_before_the_shuffle(spark, sample_dir, plan_of):
     assert re.search("WindowGroupLimit.*Partial", plan_of(intake.source_preview(spark, sample_dir)))
 

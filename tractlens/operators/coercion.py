@@ -1,9 +1,4 @@
-"""Bringing columns into their declared types.
-
-Parsing dozens of text columns in whole-stage code generation gives one method too large for the JVM
-to compile, and takes twice as long. The projections here therefore each contain a lambda, which
-makes Spark generate them on their own, split into small methods.
-"""
+"""Bringing columns into their declared types."""
 
 from collections.abc import Mapping, Sequence
 
@@ -57,36 +52,37 @@ def coerce(
     commas. For a good row ``bad_columns`` is null.
     """
     stored = {field.name: field.dataType for field in rows.schema}
-    names = sorted(schema.names)
-    changing = [name for name in names if stored[name] != schema[name].dataType]
-    texts = [name for name in changing if isinstance(stored[name], StringType)]
-
-    def given(name: str) -> str:
-        if name in texts:
-            return f"_texts[{texts.index(name)}]"
-        return _present(quoted(name), stored[name]) if name in changing else quoted(name)
-
-    def typed(name: str) -> str:
-        value = _converted(given(name), stored[name], schema[name].dataType)
+    given, typed = {}, {}
+    for field in schema:
+        name, kind = field.name, stored[field.name]
+        is_declared = kind == field.dataType
+        given[f"_given_{name}"] = quoted(name) if is_declared else _present(quoted(name), kind)
+        typed[name] = _converted(f"`_given_{name}`", kind, field.dataType)
         if max_lengths and name in max_lengths:
-            value = f"if(length({value}) <= {max_lengths[name]}, {value}, NULL)"
-        return f"{value} AS `{name}`"
-
-    all_texts = f"cast(array({', '.join(map(quoted, texts))}) AS array<string>)"
-    is_missing = ", ".join(f"{given(name)} IS NULL" for name in names)
+            typed[name] = f"if(length({typed[name]}) <= {max_lengths[name]}, {typed[name]}, NULL)"
     lost = ", ".join(
-        f"if(`{name}` IS NULL AND _given[{index}], '{name}', NULL)"
-        for index, name in enumerate(names)
+        f"if(`{name}` IS NULL AND `_given_{name}` IS NOT NULL, '{name}', NULL)"
+        for name in sorted(schema.names)
     )
     return (
-        rows.selectExpr("*", f"transform({all_texts}, t -> {csv_text.present('t')}) AS _texts")
-        .selectExpr(
-            *keep, *map(typed, names), f"transform(array({is_missing}), m -> NOT m) AS _given"
-        )
+        rows.selectExpr(*keep, *_unfused(given))
+        .selectExpr("*", *_unfused(typed))
         .selectExpr(*keep, *schema.names, f"nullif(concat_ws(',', {lost}), '') AS bad_columns")
     )
 
 
+def _unfused(columns: Mapping[str, str]) -> list[str]:
+    """The columns as a projection that stays out of whole-stage code generation.
+
+    Fused, the parsing of dozens of columns is one method too large for the JVM to compile, and
+    takes more than twice as long. Spark generates a projection with a lambda by itself, in small
+    methods.
+    """
+    first, *others = columns.items()
+    wrapped = (first[0], f"transform(array({first[1]}), value -> value)[0]")
+    return [f"{value} AS {quoted(name)}" for name, value in (wrapped, *others)]
+
+
 def _present(value: str, stored: DataType) -> str:
     if isinstance(stored, StringType):
         return csv_text.present(value)

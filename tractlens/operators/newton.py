@@ -44,10 +44,11 @@ Loss = Callable[..., tuple]
 
 def log_loss(margin, label, math) -> tuple:
     """The loss of logistic regression, for a 0 or 1 label and a prediction in log odds."""
-    size = math.abs(margin)
-    softplus = (margin + size) / 2 + math.log1p(math.exp(-size))
-    probability = math.exp(margin - softplus)
-    return softplus - label * margin, probability - label, probability * (1 - probability)
+    # In terms of the odds against the true label, a tiny loss is not a difference of large numbers.
+    direction, size = 1 - 2 * label, math.abs(margin)
+    loss = (direction * margin + size) / 2 + math.log1p(math.exp(-size))
+    chance_of_error = math.exp(direction * margin - loss)
+    return loss, direction * chance_of_error, chance_of_error * (1 - chance_of_error)
 
 
 def huber_loss(threshold: float) -> Loss:
@@ -140,7 +141,7 @@ class Objective:
         units = np.sqrt(np.diag(curvature))
         step = -np.linalg.solve(curvature / np.outer(units, units), gradient / units) / units
         slope = float(gradient @ step)
-        done = bool(-slope <= _CONVERGED * max(value, _CONVERGED))
+        done = bool(-slope <= max(_CONVERGED * value, np.finfo(float).eps))
         return Search(point + step, step, float(value), slope, done)
 
     def solve(self, figures_at: Callable[[Sequence[float]], tuple], start=None) -> Search:
