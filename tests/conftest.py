@@ -55,7 +55,7 @@ def sample_dir() -> str:
 
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory) -> str:
-    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward.tables())
+    return write_tables(tmp_path_factory.mktemp("awkward") / "in put", **awkward.tables())
 
 
 @pytest.fixture(scope="session")
@@ -66,4 +66,4 @@ def empty_dir(tmp_path_factory) -> str:
 
 @pytest.fixture
 def output_dir(tmp_path) -> str:
-    return str(tmp_path / "output")
+    return str(tmp_path / "job output")

@@ -101,7 +101,10 @@ def land(folder: Path, name: str, rows: Iterable[dict]) -> None:
     """Add one more file to a table that is a folder of files."""
     table = folder / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, rows), table / f"{len(list(table.iterdir())):03d}.parquet")
+    # A stream must never see a file that is only half written.
+    draft, number = folder / "_draft", len(list(table.iterdir()))
+    pq.write_table(arrow_table(name, rows), draft)
+    draft.rename(table / f"{number:03d}.parquet")
 
 
 def run_sql(sql: str, data_dir: str | Path) -> pa.Table:

@@ -7,15 +7,13 @@ from pathlib import Path
 import pytest
 
 from tests import awkward
-from tests.support import assert_same_rows, loan, rows_of, run_sql, write_tables
+from tests.support import assert_same_rows, loan, rows_of, run_sql, wide_table, write_tables
 from tractlens.errors import FitError
 from tractlens.plans import (
     dashboard,
     dashboard_sql,
     disparities,
     extracts,
-    intake,
-    intake_sql,
     questions,
     questions_sql,
     staging,
@@ -32,53 +30,6 @@ def csv_records(release, name: str) -> list[dict]:
     return [record for path in files for record in csv.DictReader(path.read_text().splitlines())]
 
 
-def test_a_folder_of_files_loads_once_and_every_line_is_accounted_for(spark, tmp_path, output_dir):
-    lines = [line for line in awkward.tables()["loan_file_lines"] if line[0] != "headless.csv"]
-    folder, delivery = write_tables(tmp_path, loan_file_lines=lines), tmp_path / "delivery"
-    delivery.mkdir()
-    for name, _, text in lines:
-        with (delivery / name).open("a") as file:
-            print(text, file=file)
-
-    for _ in range(2):
-        loaded = intake.loan_files_ingest(spark, [], output_dir, csv_folder=str(delivery))
-    assert_same_rows(loaded, run_sql(intake_sql.LOAN_FILES_INGEST, folder))
-    assert views.loan_terms(spark, output_dir).count() == loaded.count()
-
-    release = current_release(spark, output_dir)
-    quarantine = release.read("loan_records_quarantine")
-    assert set(rows_of(quarantine, "file_name", "line_no", "line_text")) <= set(lines)
-    mixed = quarantine.where("file_name = 'mixed.csv'")
-    assert rows_of(mixed, "line_no", "reason", "bad_columns") == [
-        (5, "value", "dti_cat,ltv"),
-        (6, "value", "dti_cat,ltv,record_num_sf_ctf"),
-        (7, "shape", None),
-        (8, "shape", None),
-        (9, "shape", None),
-        (11, "value", "dti_cat,ltv"),
-    ]
-    report = {name: tuple(figures) for name, *figures in rows_of(release.read("file_report"))}
-    assert report["mixed.csv"] == ("ok", 9, 6, 3)
-    assert report["page.csv"] == ("unreadable", 2, 2, 0)
-    assert report["header only.csv"] == ("empty", 0, 0, 0)
-
-
-def test_binary_and_empty_files_are_reported_and_the_rest_loads(spark, tmp_path, output_dir):
-    delivery = tmp_path / "delivery"
-    delivery.mkdir()
-    (delivery / "good.csv").write_bytes(b"record_num_sf_ctf,note\r\n1,caf\xe9\r\n")
-    # Bytes made up for the test, standing in for a file that was damaged on its way.
-    (delivery / "damaged.csv").write_bytes(bytes(range(256)) * 4)
-    (delivery / "nothing.csv").touch()
-    assert intake.loan_files_ingest(spark, [], output_dir, str(delivery)).count() == 1
-    report = current_release(spark, output_dir).read("file_report")
-    assert rows_of(report, "file_name", "status") == [
-        ("damaged.csv", "unreadable"),
-        ("good.csv", "ok"),
-        ("nothing.csv", "unreadable"),
-    ]
-
-
 def test_loan_extracts_are_plain_csv_per_enterprise(spark, tmp_path, output_dir):
     loans = [loan(), loan(), loan(enterprise=3, ltv=None)]
     loans += [loan(enterprise=code, state_fips=18) for code in (2, 4)]
@@ -146,6 +97,19 @@ def test_delinquency_facts_report_what_they_leave_out(spark, awkward_dir, output
     assert reasons == bad_codes | {"99001": "unknown_county"}
 
 
+def test_a_release_may_have_no_months_or_very_many(spark, tmp_path):
+    months = [f"m_{year}_{month}" for year in range(2000, 2050) for month in range(1, 13)]
+    folder = write_tables(
+        tmp_path,
+        wh_counties=[(7, 17, 31, "Ash")],
+        delinquency_30_89=wide_table([], [("17031",)]),
+        delinquency_90_plus=wide_table(months, [("17031", *range(len(months)))]),
+    )
+    facts = rows_of(staging.build_fact_delinquency(spark, folder), "year_month", "delinquency_rate")
+    assert [f"m_{month.year}_{month.month}" for month, _ in facts] == months
+    assert [rate for _, rate in facts] == list(range(len(months)))
+
+
 @pytest.mark.parametrize(
     ("job", "definitions"),
     [

@@ -1,6 +1,8 @@
 """Streams give the batch answer however rows arrive, and wherever they are stopped."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -87,6 +89,28 @@ def test_a_late_resubmission_does_not_revive_a_withdrawn_loan(spark, tmp_path, o
     assert rows_of(quarantine, "correction_id") == [(2,)]
 
 
+def test_a_following_stream_picks_up_files_until_it_is_stopped(spark, tmp_path, output_dir):
+    def wait_for_release(number: int) -> None:
+        deadline = time.monotonic() + 120
+        while current_release(spark, output_dir).number < number:
+            assert not running.done() and time.monotonic() < deadline
+            time.sleep(0.2)
+
+    land(tmp_path, "loan_corrections", [correction(1, day=1)])
+    with ThreadPoolExecutor(1) as pool:
+        job = streams.stream_latest_corrections
+        running = pool.submit(job, spark, tmp_path, output_dir, follow_seconds=1)
+        try:
+            wait_for_release(1)
+            land(tmp_path, "loan_corrections", [correction(2, day=2)])
+            wait_for_release(2)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert rows_of(running.result(), "correction_id") == [(2,)]
+
+
 def test_a_stream_shares_its_location_without_skipping_a_batch(spark, tmp_path, output_dir):
     for correction_id in (1, 2):
         with publishing(spark, output_dir) as release:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tractlens.functions.exact import ratio, wide
 from tractlens.operators.filters import all_present
 from tractlens.operators.keys import row_numbers
-from tractlens.sources.workspace import literal_table
+from tractlens.sources.workspace import literal_table, materialize
 
 
 def value_counts(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -81,8 +81,8 @@ def histogram(rows: DataFrame, value: str, by: str, groups: Sequence[str], bins:
     to the upper bin, and the highest value to the last. Empty bins are included. If all values are
     equal there is one bin, and without values there is none.
     """
-    kept = rows.where(all_present(value) & F.col(by).isin(list(groups)))
-    low, high = kept.agg(F.min(value), F.max(value)).first()
+    counts = materialize(value_counts(rows.where(F.col(by).isin(list(groups))), [by], value))
+    low, high = counts.agg(F.min(value), F.max(value)).first()
     if low is None or low == high:
         edges = [] if low is None else [float(low)] * 2
         bin_no = F.lit(1)
@@ -90,11 +90,7 @@ def histogram(rows: DataFrame, value: str, by: str, groups: Sequence[str], bins:
         edges = [float(low + (high - low) * step / bins) for step in range(bins + 1)]
         below = F.call_function("div", (F.col(value) - low) * wide(F.lit(bins)), F.lit(high - low))
         bin_no = F.least(below + 1, F.lit(bins)).cast("int")
-    filled = (
-        value_counts(kept, [by], value)
-        .groupBy(by, bin_no.alias("bin_no"))
-        .agg(F.sum("frequency").alias("frequency"))
-    )
+    filled = counts.groupBy(by, bin_no.alias("bin_no")).agg(F.sum("frequency").alias("frequency"))
     grid = literal_table(
         rows.sparkSession,
         [(group, no, edges[no - 1], edges[no]) for group in groups for no in range(1, len(edges))],

@@ -17,6 +17,10 @@ class Folder:
         self._root = self._path_class(str(location))
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def qualified(self) -> str:
+        """The folder's path in full, valid from any working directory."""
+        return self._files.makeQualified(self._root).toString()
+
     def has(self, name: str) -> bool:
         """Whether a file or folder of this name is in the folder."""
         return self._files.exists(self._path(name))

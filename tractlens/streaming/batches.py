@@ -61,7 +61,7 @@ def publish_batches(
         query.awaitTermination()
     finally:
         query.stop()
-    return latest
+    return current_release(spark, latest.location)
 
 
 def first_sightings(stream: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -12,6 +12,7 @@ from tractlens.functions.codes import names_where
 from tractlens.functions.csv_text import quoted
 from tractlens.operators.joins import lookup
 from tractlens.operators.reshape import stack_labelled
+from tractlens.sources.filesystem import Folder
 from tractlens.sources.releases import Release
 from tractlens.warehouse.integrity import require_clean, row_faults
 from tractlens.warehouse.model import TABLES, Table
@@ -63,7 +64,7 @@ def register_views(release: Release, database: str | None = None) -> None:
     for name in TABLES.keys() & release.tables.keys():
         rows = release.read(name)
         if database:
-            (path,) = release.paths(name)
+            (path,) = (Folder(spark, path).qualified() for path in release.paths(name))
             spark.sql(
                 f"CREATE OR REPLACE VIEW {quoted(database)}.{name} "
                 f"AS SELECT {', '.join(rows.columns)} FROM parquet.{quoted(path)}"
