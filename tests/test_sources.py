@@ -49,6 +49,18 @@ def test_the_slower_of_two_overlapping_runs_fails(spark, output_dir):
     assert current_release(spark, output_dir).read("numbers").count() == 2
 
 
+def test_a_job_takes_all_its_inputs_from_the_same_release(spark, output_dir):
+    def publish(size: int) -> None:
+        with publishing(spark, output_dir) as release:
+            release.write_all({"parents": spark.range(size), "children": spark.range(size)})
+
+    publish(1)
+    tables = Tables(spark, output_dir)
+    parents = tables.as_stored("parents")
+    publish(2)
+    assert parents.count() == tables.as_stored("children").count() == 1
+
+
 def test_jobs_can_share_a_location_but_not_append_other_columns(spark, output_dir):
     publish_range(spark, output_dir, 3)
     with publishing(spark, output_dir) as release:

@@ -4,12 +4,22 @@ import random
 import time
 from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import awkward
-from tests.support import assert_same_rows, correction, land, loan, rows_of, run_sql, write_tables
-from tractlens.errors import PublishError
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    correction,
+    land,
+    loan,
+    rows_of,
+    run_sql,
+    write_tables,
+)
+from tractlens.errors import PublishError, SourceError
 from tractlens.plans import streams, streams_sql
 from tractlens.sources.releases import Release, current_release, publishing
 from tractlens.streaming import corrections
@@ -89,6 +99,19 @@ def test_a_late_resubmission_does_not_revive_a_withdrawn_loan(spark, tmp_path, o
     assert rows_of(quarantine, "correction_id") == [(2,)]
 
 
+def test_files_may_land_in_a_folder_per_enterprise(spark, tmp_path):
+    feed = arrow_table("loan_corrections", [correction(no, day=0, enterprise=no) for no in (1, 2)])
+    pq.write_to_dataset(feed, tmp_path / "loan_corrections.parquet", ["enterprise"])
+    daily = streams.stream_daily_corrections(spark, tmp_path)
+    assert rows_of(daily, "enterprise", "corrections") == [(1, 1), (2, 1)]
+
+
+def test_a_stream_does_not_start_on_files_that_lack_a_column(spark, tmp_path):
+    write_tables(tmp_path, loan_records=arrow_table("loan_records", [loan()]).drop_columns("ltv"))
+    with pytest.raises(SourceError, match="lacks the columns ltv"):
+        streams.stream_cohort_means(spark, tmp_path)
+
+
 def test_a_following_stream_picks_up_files_until_it_is_stopped(spark, tmp_path, output_dir):
     def wait_for_release(number: int) -> None:
         deadline = time.monotonic() + 120

@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 from tractlens.domain import POVERTY_FLAG, TERMS
 from tractlens.etl.delinquency import serious
 from tractlens.functions.exact import merged_mean, partial_means
+from tractlens.sources.tables import Tables
 
 
 class BusinessQuestions:
     """The answers for one warehouse, given as its ``wh_`` tables by name."""
 
-    def __init__(self, tables: Mapping[str, DataFrame]):
+    def __init__(self, tables: Tables | Mapping[str, DataFrame]):
         self._tables = tables
 
     @cached_property

@@ -21,6 +21,15 @@ class Folder:
         """The folder's path in full, valid from any working directory."""
         return self._files.makeQualified(self._root).toString()
 
+    def is_file(self) -> bool:
+        """Whether the path names a plain file instead."""
+        return self._files.isFile(self._root)
+
+    def is_empty(self) -> bool:
+        """Whether the existing folder holds nothing but entries that Spark's readers skip."""
+        entries = self._files.listStatus(self._root)
+        return all(entry.getPath().getName().startswith(("_", ".")) for entry in entries)
+
     def has(self, name: str) -> bool:
         """Whether a file or folder of this name is in the folder."""
         return self._files.exists(self._path(name))

@@ -8,6 +8,7 @@ import os
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -48,13 +49,17 @@ class Source:
 
 
 class Tables:
-    """The input tables of a job: ``Tables(spark, data_dir)["loan_records"]``."""
+    """The input tables of a job: ``Tables(spark, data_dir)["loan_records"]``.
+
+    Each folder's release is looked up once, so a job never mixes the tables of two releases.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: DataDir):
         self.spark = spark
         folders = [data_dir] if isinstance(data_dir, str | os.PathLike) else data_dir
         self.folders = [os.fspath(folder).rstrip("/") for folder in folders]
         self._opened: dict[str, DataFrame] = {}
+        self._release_of = cache(partial(current_release, spark))
 
     def __getitem__(self, name: str) -> DataFrame:
         """A table in its declared columns and types."""
@@ -70,22 +75,29 @@ class Tables:
         """A table with whatever columns it has. Those of a plain CSV file are text."""
         source = self.locate(name)
         if source.is_published:
-            return current_release(self.spark, source.folder).read(source.name)
+            return self._release_of(source.folder).read(source.name)
         path = f"{source.folder}/{source.name}{source.suffix}"
         if source.suffix == ".csv":
             return read_csv_text(self.spark, path)
         return self.spark.read.parquet(path)
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """A Parquet table as a stream of the files that land in it, in its declared schema."""
+        """A Parquet table as a stream of the files that land in it, in its declared schema.
+
+        Files that have already landed must have all the declared columns.
+        """
         source = self.locate(name)
         if source.suffix != ".parquet":
             raise SourceError(f"To be read as a stream, {name} must be stored as {name}.parquet.")
+        path = f"{source.folder}/{name}.parquet"
+        landing = Folder(self.spark, path)
+        if not landing.is_empty():
+            conform(self.spark.read.parquet(path), INPUT_SCHEMAS[name], source=name)
         reader = self.spark.readStream.schema(INPUT_SCHEMAS[name])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        # As a pattern, the path may name a single file as well as a folder.
-        return reader.parquet(f"{source.folder}/{{{name}.parquet}}")
+        # Spark streams a single file only if it is named by a pattern.
+        return reader.parquet(f"{source.folder}/{{{name}.parquet}}" if landing.is_file() else path)
 
     def loan_dimensions(self) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
         """The borrowers, tracts, counties and metro areas against which loans are resolved."""
@@ -117,7 +129,7 @@ class Tables:
         for suffix in (".parquet", ".csv"):
             if files.has(name + suffix):
                 return Source(folder, name, suffix)
-        published = current_release(self.spark, folder).tables
+        published = self._release_of(folder).tables
         for candidate in (name, WAREHOUSE_NAMES.get(name)):
             if candidate in published:
                 return Source(folder, candidate, None)

@@ -1,9 +1,8 @@
 """A folder of delivered text files as a table of numbered lines."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tractlens.operators.sizing import sized
 from tractlens.sources.workspace import literal_table, materialize
 
 
@@ -23,14 +22,16 @@ def read_numbered_lines(spark: SparkSession, folder: str, pattern: str = "*.csv*
             F.col("value").alias("line_text"),
         )
     )
-    splits = lines.groupBy("file_name", "split_start").agg(
-        F.count("*").alias("lines"), F.max("position").alias("last_position")
+    splits = materialize(
+        lines.groupBy("file_name", "split_start").agg(
+            F.count("*").alias("lines"), F.max("position").alias("last_position")
+        )
     )
     last_line_no = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split_start"))
     shifts = splits.select(
         "file_name", "split_start", (last_line_no - F.col("last_position")).alias("shift")
     )
-    numbered = lines.join(sized(shifts), ["file_name", "split_start"]).select(
+    numbered = lines.join(shifts, ["file_name", "split_start"]).select(
         "file_name", (F.col("position") + F.col("shift")).alias("line_no"), "line_text"
     )
 
@@ -43,6 +44,6 @@ def read_numbered_lines(spark: SparkSession, folder: str, pattern: str = "*.csv*
     return numbered.union(empty_files.select("file_name", F.lit(1).cast("bigint"), F.lit("")))
 
 
-def _decoded(uri_part: str):
+def _decoded(uri_part: str) -> Column:
     # A plus sign in a file URI is a plus sign, but url_decode would read it as a space.
     return F.url_decode(F.replace(F.col(uri_part), F.lit("+"), F.lit("%2B")))
