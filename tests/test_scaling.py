@@ -127,6 +127,15 @@ def test_the_area_filter_reaches_the_scan(spark, sample_dir, plan_of):
     assert "EqualTo(state_fips,17)" in plan and "EqualTo(cbsa_metro_code,16980)" in plan
 
 
+def test_filters_also_reach_files_with_narrower_codes(spark, awkward_dir, tmp_path, plan_of):
+    loans = Tables(spark, awkward_dir)["loan_records"]
+    narrow = loans.withColumn("cbsa_metro_code", loans.cbsa_metro_code.cast("int"))
+    narrow.write.parquet(str(tmp_path / "loan_records.parquet"), partitionBy="state_fips")
+    area = views.metro_loans(spark, tmp_path)
+    assert re.search(r"PartitionFilters: .*= 17.*EqualTo\(cbsa_metro_code,16980\)", plan_of(area))
+    assert_same_rows(area, views.metro_loans(spark, awkward_dir))
+
+
 def test_a_question_reads_only_its_own_columns(spark, sample_dir, plan_of):
     plan = plan_of(questions.ltv_by_underserved(spark, sample_dir))
     assert sorted(re.findall(r"ReadSchema: struct<(.*)>", plan)) == [

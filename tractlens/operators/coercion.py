@@ -9,6 +9,7 @@ from pyspark.sql.types import (
     FloatType,
     FractionalType,
     IntegralType,
+    LongType,
     StringType,
     StructType,
 )
@@ -31,6 +32,9 @@ def conform(rows: DataFrame, schema: StructType, source: str) -> DataFrame:
     def strictly(name: str, kind: DataType) -> str:
         if stored[name] == kind:
             return quoted(name)
+        if isinstance(stored[name], IntegralType) and isinstance(kind, LongType):
+            # This cannot fail, and filters are pushed through a plain cast down to the files.
+            return f"bigint(`{name}`) AS `{name}`"
         complaint = f"raise_error('{name} is not a {kind.simpleString()}: ' || string(given))"
         converted = f"coalesce({_converted('given', stored[name], kind)}, {complaint})"
         value = _present(quoted(name), stored[name])

@@ -24,7 +24,7 @@ def sized(table: DataFrame) -> DataFrame:
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table is known to be within the session's broadcast limit."""
-    return estimated_bytes(table) <= broadcast_limit(table.sparkSession)
+    return _bytes(_plan(table)) <= broadcast_limit(table.sparkSession)
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -33,17 +33,23 @@ def spread(rows: DataFrame) -> DataFrame:
     A large input already has enough splits, and is not shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    is_small = estimated_bytes(rows) < cores * _SMALL_BYTES_PER_CORE
+    sources = _plan(rows).collectLeaves()
+    stored_bytes = sum(_bytes(sources.apply(index)) for index in range(sources.size()))
+    is_small = stored_bytes < cores * _SMALL_BYTES_PER_CORE
     return rows.repartition(cores) if is_small else rows
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The size that the optimizer derives from the sizes of the input files."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
 def broadcast_limit(spark: SparkSession) -> int:
     """The session's broadcast limit in bytes; negative if broadcasts are turned off."""
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
     number, prefix = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
     return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(prefix)
+
+
+def _plan(rows: DataFrame):
+    return rows._jdf.queryExecution().optimizedPlan()
+
+
+def _bytes(plan) -> int:
+    """The size that the optimizer derives from the sizes of the input files."""
+    return int(str(plan.stats().sizeInBytes()))
