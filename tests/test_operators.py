@@ -171,6 +171,13 @@ def test_least_squares_names_dependent_features(spark, n_cases, third, involved)
         least_squares.measure(rows, rows.columns).fit(["a", "b", "c"], "y")
 
 
+def test_sums_of_a_much_repeated_decimal_do_not_drift(spark):
+    rows = spark.range(3_000_000, numPartitions=1).selectExpr("6.1BD AS rate")
+    cases = rows.select(least_squares.variable(rows, "rate", "y"))
+    sums = cases.agg(least_squares.product_sums(cases, ["y"])).first()[0]
+    assert sums == [3_000_000, 18_300_000, 111_630_000]
+
+
 def test_newton_converges_on_tiny_groups_that_an_outlier_separates():
     draw = np.random.default_rng(0)
     objective = newton.Objective(newton.log_loss, ["income", "ltv"], "label", penalty=1.0)

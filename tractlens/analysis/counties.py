@@ -94,7 +94,8 @@ def predictor_strengths(county_profiles: DataFrame) -> DataFrame:
     """
     variables = [*PREDICTORS, OUTCOME]
     sums, *correlations = county_profiles.agg(
-        product_sums(variables), *(correlation(name, OUTCOME) for name in PREDICTORS)
+        product_sums(county_profiles, variables),
+        *(correlation(name, OUTCOME) for name in PREDICTORS),
     ).first()
     coefficients = _standardised_slopes(Moments.from_sums(variables, sums))
     undefined = [None] * len(PREDICTORS)

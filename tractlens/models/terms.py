@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tractlens.domain import NO_METRO, POVERTY_FLAG
 from tractlens.operators.filters import all_present
+from tractlens.operators.least_squares import variable
 
 # The features in model order, with their titles in reports. Codes enter as plain numbers.
 FEATURE_TITLES = {
@@ -42,10 +43,13 @@ def complete_cases(loans: DataFrame, features: Sequence[str] = FEATURES) -> Data
 
     ``rate_orig`` and ``enterprise``, which also identifies the loan, keep their exact types.
     """
-    doubles = {name: f"double({name})" for name in features if name != "enterprise"}
-    doubles |= {"income_k": "double(income_annual) / 1000", TARGET: "double(rate_orig)"}
-    complete = loans.where(all_present(*model_inputs(features)))
-    return complete.withColumns({name: F.expr(value) for name, value in doubles.items()})
+    converted = [name for name in features if name not in ("income_k", "enterprise")]
+    return loans.where(all_present(*model_inputs(features))).select(
+        *(name for name in loans.columns if name not in converted),
+        *(variable(loans, name, name) for name in converted),
+        variable(loans, "income_annual", "income_k", shift=3),
+        variable(loans, "rate_orig", TARGET),
+    )
 
 
 def metro_cases(loans: DataFrame) -> DataFrame:

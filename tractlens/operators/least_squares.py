@@ -18,7 +18,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DecimalType, StructType
 
 from tractlens import errors
 from tractlens.errors import FitError
@@ -30,6 +30,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # The relative error of a sum grows with its terms, up to the number of rows that one task adds.
 _NOISE_RANGE = (1e-13, 1e-9)
 
+_PLACES = "decimal_places"
+
 
 @dataclass(frozen=True)
 class LinearFit:
@@ -123,10 +125,31 @@ class Moments:
         )
 
 
-def product_sums(variables: Sequence[str], weight: str = "1D") -> Column:
-    """An array of the weighted sums of all products of two among 1 and the variables."""
-    pairs = combinations_with_replacement(["1D", *(f"`{name}`" for name in variables)], 2)
-    return F.expr(f"array({', '.join(f'sum({weight} * {a} * {b})' for a, b in pairs)})")
+def variable(rows: DataFrame, column: str, name: str, shift: int = 0) -> Column:
+    """A column as the double variable ``name``, divided by ``10**shift``.
+
+    A variable made from a decimal remembers its number of places for :func:`product_sums`.
+    """
+    kind = rows.schema[column].dataType
+    metadata = {_PLACES: kind.scale + shift} if isinstance(kind, DecimalType) else {}
+    return F.expr(f"double(`{column}`) / {10**shift}").alias(name, metadata=metadata)
+
+
+def product_sums(rows: DataFrame, variables: Sequence[str], weight: str = "1D") -> Column:
+    """An array of the weighted sums of all products of two among 1 and the variables of ``rows``.
+
+    Variables with known decimal places are added as whole numbers. Rounding errors would otherwise
+    pile up in one direction, because the same few values recur millions of times.
+    """
+    factors = [("1D", 0)]
+    for name in variables:
+        places = rows.schema[name].metadata.get(_PLACES, 0)
+        factors.append((f"rint(`{name}` * 1E{places})" if places else f"`{name}`", places))
+    sums = (
+        f"sum({weight} * {a} * {b}) / 1E{a_places + b_places}"
+        for (a, a_places), (b, b_places) in combinations_with_replacement(factors, 2)
+    )
+    return F.expr(f"array({', '.join(sums)})")
 
 
 def symmetric(upper_triangle: Sequence[float]) -> np.ndarray:
@@ -146,7 +169,7 @@ def linear_predictor(features: Sequence[str], coefficients: Sequence[float]) ->
 
 def measure(cases: DataFrame, variables: Sequence[str]) -> Moments:
     """The moments of all cases."""
-    return Moments.from_sums(variables, cases.agg(product_sums(variables)).first()[0])
+    return Moments.from_sums(variables, cases.agg(product_sums(cases, variables)).first()[0])
 
 
 def measure_within(cases: DataFrame, variables: Sequence[str], keys: Sequence[str]) -> Moments:
@@ -162,7 +185,7 @@ def measure_within(cases: DataFrame, variables: Sequence[str], keys: Sequence[st
         for index, (a, b) in enumerate(pairs)
         if a > 0
     )
-    groups = cases.groupBy(*keys).agg(product_sums(variables).alias("sums"))
+    groups = cases.groupBy(*keys).agg(product_sums(cases, variables).alias("sums"))
     n_groups, sums, scatter = groups.selectExpr(
         "count(*)", f"array({overall})", f"array({within})"
     ).first()
@@ -186,7 +209,7 @@ def clustered_std_errors(
         .groupBy(*cluster)
         .agg(*(F.expr(f"sum(_residual * {name}) AS {score}") for score, name in scores.items()))
     )
-    products = symmetric(per_cluster.agg(product_sums(list(scores))).first()[0])
+    products = symmetric(per_cluster.agg(product_sums(per_cluster, list(scores))).first()[0])
     n_clusters = round(products[0, 0])
     if n_clusters < 2:
         raise FitError("Clustered standard errors need at least two clusters.")
@@ -227,7 +250,7 @@ def fit_by_group(
         for batch in batches:
             yield pa.RecordBatch.from_pylist(list(map(solve, batch.to_pylist())), arrow_schema)
 
-    groups = cases.groupBy(*keys).agg(product_sums(variables).alias("sums"))
+    groups = cases.groupBy(*keys).agg(product_sums(cases, variables).alias("sums"))
     return groups.mapInArrow(solve_all, schema)
 
 

@@ -109,7 +109,7 @@ class Objective:
             .agg(
                 F.sum("_loss").alias("loss"),
                 F.expr(f"array(sum(_slope), {gradient})").alias("gradient"),
-                product_sums(self.features, weight="_curvature").alias("hessian"),
+                product_sums(cases, self.features, weight="_curvature").alias("hessian"),
             )
         )
 
