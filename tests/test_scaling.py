@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, loan, run_sql, write_tables
-from tractlens.etl.loans import IdResolver
+from tractlens.etl.loans import IdResolver, enrich
 from tractlens.operators.joins import lookup
 from tractlens.operators.sizing import broadcast_limit, sized, spread
 from tractlens.plans import (
@@ -144,6 +144,14 @@ def test_a_question_reads_only_its_own_columns(spark, sample_dir, plan_of):
     ]
 
 
+def test_salting_leaves_pruning_and_pushdown_intact(spark, sample_dir, settings, plan_of):
+    settings(LARGE_CLUSTER)
+    counties = Tables(spark, sample_dir)["county_list"]
+    plan = plan_of(enrich(views.metro_loans(spark, sample_dir), counties).select("county_name"))
+    assert "_salt" in plan and "EqualTo(cbsa_metro_code,16980)" in plan
+    assert "struct<state_fips:bigint,county_fips:bigint,cbsa_metro_code:bigint>" in plan
+
+
 def test_loans_and_months_are_reduced_before_any_join(spark, sample_dir, plan_of):
     steps = plan_of(questions.county_terms_vs_delinquency(spark, sample_dir)).splitlines()
     for fact in ("wh_loans", "wh_delinquency"):

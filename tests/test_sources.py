@@ -1,4 +1,7 @@
-"""Finding inputs, publishing outputs and the shared folder."""
+"""Finding inputs, publishing outputs and the shared folder.
+
+All file contents here, downloads and malformed ones included, are made up for the tests.
+"""
 
 import gzip
 from decimal import Decimal
