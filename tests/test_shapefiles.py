@@ -78,10 +78,12 @@ def test_the_map_keeps_tracts_without_loans_or_without_a_boundary(spark, tmp_pat
     assert features[3]["geometry"]["coordinates"] == [[square(0, 1)[::-1]]]
 
 
-@pytest.mark.parametrize("extension", ["shp", "dbf"])
-def test_a_cut_file_is_named_in_the_error(spark, tmp_path, extension):
+@pytest.mark.parametrize(
+    ("extension", "end"), [("shp", -5), ("dbf", -5), pytest.param("shp", 100, id="between-records")]
+)
+def test_a_cut_file_is_named_in_the_error(spark, tmp_path, extension, end):
     write_layer(tmp_path / "layer", [(17, 31, 100, [square(0, 1)])])
     path = tmp_path / f"layer.{extension}"
-    path.write_bytes(path.read_bytes()[:-5])
+    path.write_bytes(path.read_bytes()[:end])
     with pytest.raises(PySparkException, match=f"layer.{extension} cannot be read"):
         read_polygons(spark, str(tmp_path)).collect()

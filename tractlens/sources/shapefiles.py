@@ -66,10 +66,13 @@ def _records(
 
 
 def _shapes(content: bytes) -> Iterator[dict]:
-    if struct.unpack_from(">i", content)[0] != _FILE_CODE:
+    file_code, file_words = struct.unpack_from(">i20xi", content)
+    if file_code != _FILE_CODE:
         raise ValueError("it is not a shapefile")
+    if len(content) < 2 * file_words:
+        raise ValueError("it is cut short")
     offset, record_no = _HEADER_BYTES, 1
-    while offset < len(content):
+    while offset < 2 * file_words:
         (words,), body = struct.unpack_from(">i", content, offset + 4), offset + 8
         (shape_type,) = struct.unpack_from("<i", content, body)
         if shape_type == _NULL_SHAPE:
