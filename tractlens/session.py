@@ -1,6 +1,7 @@
 """A Spark session with the settings that suit these jobs. The jobs also run in any other."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -27,3 +28,16 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings for the block, except those that the session has chosen for itself."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

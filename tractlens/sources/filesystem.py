@@ -49,11 +49,15 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> bool:
+        """Make a small text file appear with its whole content. False if the name is taken."""
+        return self.create_file(name, text.encode())
+
+    def create_file(self, name: str, content: bytes) -> bool:
         """Make a small file appear with its whole content. False if the name is taken."""
         draft = self._path(f".{uuid.uuid4().hex}.draft")
         stream = self._files.create(draft, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         return not self.has(name) and self._files.rename(draft, self._path(name))

@@ -1,12 +1,12 @@
 """Running a stream so that each batch changes its output tables exactly once."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tractlens.errors import PublishError
+from tractlens.session import default_settings
 from tractlens.sources.filesystem import Folder
 from tractlens.sources.releases import Release, current_release
 from tractlens.sources.workspace import new_folder
@@ -15,8 +15,13 @@ from tractlens.sources.workspace import new_folder
 BatchWriter = Callable[[DataFrame, Release], None]
 
 _PROGRESS = "_progress"
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+# State grows with the keys seen, so it is kept off the heap unless the session chose a store.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    )
+}
 
 
 def publish_batches(
@@ -55,7 +60,7 @@ def publish_batches(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{follow_seconds} seconds")
-    with _state_on_disk(spark):
+    with default_settings(spark, _STATE_ON_DISK):
         query = writer.start(checkpointLocation=f"{progress}/{name}")
     try:
         query.awaitTermination()
@@ -74,16 +79,3 @@ def first_sightings(stream: DataFrame, columns: Sequence[str]) -> DataFrame:
     stamped = stream.withColumn("batch_time", F.current_timestamp())
     seen = stamped.groupBy(*columns).agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
     return seen.where("is_new").drop("is_new")
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """State grows with the keys seen, so keep it off the heap unless the session chose a store."""
-    if spark.conf.get(_STATE_STORE_SETTING, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_STORE_SETTING)
