@@ -21,6 +21,10 @@ class Folder:
         """The folder's path in full, valid from any working directory."""
         return self._files.makeQualified(self._root).toString()
 
+    def uri(self) -> str:
+        """The full path as a URI, in which characters such as spaces are escaped."""
+        return self._files.makeQualified(self._root).toUri().toString()
+
     def is_file(self) -> bool:
         """Whether the path names a plain file instead."""
         return self._files.isFile(self._root)
