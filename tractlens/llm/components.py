@@ -1,0 +1,46 @@
+"""Connected components by alternating large and small stars (Kiveris et al., 2014).
+
+The rounds grow with the logarithm of a component's size. Each is an aggregation and a salted
+lookup, so a node with very many neighbours never brings them into one task.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tractlens.llm.runtime import store
+from tractlens.operators.joins import lookup
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """Each ``node`` with the ``root``, the smallest node, of its component. Roots have no row.
+
+    ``links`` has two columns of one type, without nulls. Order and repetition do not matter.
+    """
+    one, other = links.columns
+    downward = links.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
+    edges = store(downward.where("node <> root").distinct())
+    while not _are_stars(edges):
+        edges = store(_small_star(store(_large_star(edges))))
+    return edges
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Move each edge's lower end on to the lowest neighbour of that end."""
+    lowest = edges.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("lowest"))
+    moved = lookup(edges, lowest, ["root"])
+    return moved.select("node", F.coalesce("lowest", "root").alias("root")).distinct()
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Join each node, and all its lower neighbours, to the lowest of them."""
+    lowest = edges.groupBy("node").agg(F.min("root").alias("lowest"))
+    node = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
+    moved = lookup(edges, lowest, ["node"], "inner")
+    return moved.select(node.alias("node"), F.col("lowest").alias("root")).distinct()
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node that has a root has no other edge."""
+    ends = edges.selectExpr("stack(2, node, true, root, false) AS (node, has_root)")
+    tangled = F.bool_or("has_root") & (F.count("*") > 1)
+    return ends.groupBy("node").agg(tangled.alias("tangled")).where("tangled").count() == 0
