@@ -1,6 +1,7 @@
 """Many sequences held as one flat NumPy array and the offsets at which they start and end."""
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -51,3 +52,12 @@ def from_binary(
     offsets = np.frombuffer(offset_buffer, np.int64, len(column) + 1, 8 * column.offset)
     values = np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]].view(dtype)
     return values, (offsets - offsets[0]) // values.itemsize
+
+
+def to_python(column: pa.Array) -> list:
+    """Like ``to_pylist``, but many times faster for lists of texts, or of numbers without nulls."""
+    if not pa.types.is_list(column.type):
+        return column.to_pylist()
+    values = column.flatten().to_numpy(zero_copy_only=False).tolist()
+    offsets = offsets_of(column.value_lengths().to_numpy()).tolist()
+    return [values[start:end] for start, end in pairwise(offsets)]
