@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tractlens.llm.phrase_index import PhraseIndex
-from tractlens.llm.texts import whole_text
+from tractlens.llm.runtime import store
+from tractlens.llm.texts import text_key, whole_text
 from tractlens.llm.words import WORD_PATTERN
+from tractlens.operators.joins import lookup
 
 
 def benchmark_windows(benchmark: DataFrame, window_words: int = 10) -> DataFrame:
@@ -58,3 +60,12 @@ def find_contamination(
             F.coalesce("items", F.array()).alias("items"),
         )
     )
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = 10) -> DataFrame:
+    """The rows whose text holds no benchmark window, with all their columns."""
+    index = PhraseIndex.build(docs.select(text_key(), "text"), key="text_key")
+    verdicts = find_contamination(index, benchmark, window_words)
+    contaminated = store(verdicts.where("n_hit > 0").selectExpr("key AS text_key").distinct())
+    rows = docs.select(text_key(), F.struct("*").alias("row"))
+    return lookup(rows, contaminated, ["text_key"], "left_anti").select("row.*")

@@ -11,8 +11,12 @@ from pyspark.sql import functions as F
 from tractlens.llm import (
     decontamination,
     exact_duplicates,
+    html_templates,
     language_id,
+    licences,
+    near_duplicates,
     packing,
+    personal_data,
     token_records,
     warc,
 )
@@ -22,6 +26,37 @@ from tractlens.sources.tables import DataDir, Tables
 from tractlens.sources.workspace import new_folder
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Each document's class of near duplicates, and whether it is the one that stays."""
+    classes = near_duplicates.near_duplicate_classes(_table(spark, data_dir, "documents"))
+    return classes.drop("text_key")
+
+
+def page_texts(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """The main text of each page, without what its host's template puts around it."""
+    extracted = html_templates.extract_main_text(_table(spark, data_dir, "pages"))
+    return extracted.drop("slots").withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Each document's personal data as ``kind:start:end``, and counts and a digest of the seeds."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        entries = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(entries, ",")
+
+    seed_kinds = list(personal_data.SEED_PATTERNS)
+    return personal_data.find_personal_data(_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in seed_kinds),
+        F.sha2(listed(of_kinds(*seed_kinds)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def exact_duplicate_groups(
     spark: SparkSession, data_dir: DataDir, output_dir: str | None = None
 ) -> DataFrame:
@@ -48,6 +83,16 @@ def archive_pages(
     )
 
 
+def document_licences(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """The licence that each document is the text of, and those that its notices name."""
+    return licences.scan_licences(_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "licence",
+        F.array_join("notices", ",").alias("notices"),
+        F.lower(F.hex("digest")).alias("canonical_sha256"),
+    )
+
+
 def export_token_ids(
     spark: SparkSession,
     data_dir: DataDir,
