@@ -55,6 +55,7 @@ def find_personal_data(
     A pattern is the one or two words before or after an identifier, and whether that is a number. It
     is trusted with ``min_support`` distinct instances and ``min_confidence``, provided that at least
     ``min_specificity`` of all uses of its words in the corpus stand beside such an identifier.
+    An identifier that is known, as a seed or by a pattern, is marked wherever else it stands.
 
     A null or empty text has no spans. Every row is answered, whether its id is null or repeated.
     """
