@@ -105,6 +105,19 @@ def test_a_much_repeated_loan_does_not_unbalance_validation(spark, tmp_path):
     assert first.n_test / first.n_cases == pytest.approx(0.2, abs=2 / math.sqrt(first.n_cases))
 
 
+def test_validation_splits_rows_whatever_their_loan_numbers(spark, sample_dir):
+    cases = complete_cases(Tables(spark, sample_dir)["loan_records"])
+    one_loan = cases.withColumn("record_num_sf_ctf", F.lit(1))
+    assert high_rate.validate(cases, 42)[1].first() == high_rate.validate(one_loan, 42)[1].first()
+
+
+def test_weighted_cases_give_the_fit_of_repeated_ones(spark, awkward_dir):
+    cases = complete_cases(Tables(spark, awkward_dir)["loan_records"])
+    counted = cases.groupBy("rate", *FEATURES).count()
+    expected = high_rate.train(cases, 6.5).coefficients
+    assert high_rate.train(counted, 6.5, "count").coefficients == pytest.approx(expected)
+
+
 def test_the_split_keeps_loans_whole_and_is_even_everywhere(spark, sample_dir):
     cases = complete_cases(Tables(spark, sample_dir)["loan_records"]).repartition(7)
     split = high_rate.split_by_loan(cases, seed=42)

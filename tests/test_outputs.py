@@ -9,6 +9,7 @@ import pytest
 from tests import awkward
 from tests.support import assert_same_rows, loan, rows_of, run_sql, wide_table, write_tables
 from tractlens.errors import FitError
+from tractlens.operators import newton
 from tractlens.plans import (
     dashboard,
     dashboard_sql,
@@ -168,7 +169,18 @@ def test_the_study_publishes_all_its_parts(spark, awkward_dir, tmp_path, output_
     assert (findings.rate_gap, findings.r2) == (0, None)
     replaced = current_release(spark, output_dir)
     assert replaced.read("classifier_terms").isEmpty()
-    assert replaced.read("classifier_accuracy").isEmpty()
+    validation = replaced.read("classifier_accuracy").first()
+    assert (validation.n_cases, validation.accuracy) == (findings.n_cases, None)
+    assert "both labels" in validation.no_model_reason
+
+
+def test_a_classifier_that_does_not_converge_fails_the_study(
+    spark, awkward_dir, output_dir, monkeypatch
+):
+    monkeypatch.setattr(newton, "MAX_ITERATIONS", 1)
+    with pytest.raises(FitError, match="did not converge"):
+        disparities.disparity_study(spark, awkward_dir, output_dir)
+    assert not current_release(spark, output_dir).tables
 
 
 @pytest.mark.parametrize(

@@ -1,7 +1,5 @@
 """The study of one area: cohort tests, regression, classifier and county correlation."""
 
-import logging
-
 from pyspark.sql import DataFrame
 
 from tractlens.analysis import cohorts, overview
@@ -13,7 +11,6 @@ from tractlens.analysis.counties import (
     underserved_correlation,
 )
 from tractlens.concurrency import run_together
-from tractlens.errors import FitError
 from tractlens.models import high_rate, rate_regression
 from tractlens.models.terms import UNDERSERVED_TERM, complete_cases, model_inputs
 from tractlens.operators.hypothesis_tests import correlation
@@ -21,8 +18,6 @@ from tractlens.schemas import COUNTY_KEY, LOAN_KEY
 from tractlens.sources.releases import Release
 from tractlens.sources.workspace import literal_table, materialize
 
-log = logging.getLogger(__name__)
-
 _FINDINGS = (
     "total_loans bigint, underserved_loans bigint, underserved_pct double, rate_gap double,"
     " n_cases bigint, underserved_coef double, r2 double, county_r double"
@@ -82,11 +77,7 @@ def _correlate_counties(
 
 
 def _classify_rates(release: Release, loans: DataFrame, seed: int) -> None:
-    try:
-        model, accuracy = high_rate.validate(complete_cases(loans), seed)
-        terms = model.ranked_terms(release.spark)
-    except FitError as error:
-        log.warning("The study's classifier tables stay empty: %s", error)
-        terms = literal_table(release.spark, [], high_rate.TERM_COLUMNS)
-        accuracy = literal_table(release.spark, [], high_rate.ACCURACY_COLUMNS)
+    model, accuracy = high_rate.validate(complete_cases(loans), seed)
+    no_terms = literal_table(release.spark, [], high_rate.TERM_COLUMNS)
+    terms = model.ranked_terms(release.spark) if model else no_terms
     release.write_all({"classifier_terms": terms, "classifier_accuracy": accuracy})

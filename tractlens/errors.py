@@ -19,3 +19,7 @@ class ConstraintError(TractlensError):
 
 class FitError(TractlensError, ValueError):
     """The cases do not determine a model."""
+
+
+class OneLabelError(FitError):
+    """All cases of a classifier have the same label."""

@@ -5,12 +5,12 @@ intercept is not penalised, so coefficients are in each feature's own units.
 """
 
 import math
-from dataclasses import astuple, dataclass
+from dataclasses import astuple, dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tractlens.errors import FitError
+from tractlens.errors import OneLabelError
 from tractlens.models.terms import (
     FEATURE_TITLES,
     FEATURES,
@@ -22,9 +22,8 @@ from tractlens.models.terms import (
 from tractlens.operators import newton
 from tractlens.operators.distributions import exact_quantiles
 from tractlens.operators.joins import join_null_safe
-from tractlens.operators.keys import row_numbers
 from tractlens.operators.least_squares import linear_predictor
-from tractlens.operators.resampling import is_held_out
+from tractlens.operators.resampling import held_out_copies, is_held_out
 from tractlens.schemas import LOAN_KEY
 from tractlens.sources.workspace import cached, literal_table, materialize
 
@@ -33,7 +32,8 @@ TEST_SHARE = 0.2
 
 TERM_COLUMNS = "term string, coefficient double, importance_rank int"
 ACCURACY_COLUMNS = (
-    "n_cases bigint, median_rate double, n_train bigint, n_test bigint, accuracy double"
+    "n_cases bigint, median_rate double, n_train bigint, n_test bigint, accuracy double,"
+    " no_model_reason string"
 )
 
 _OBJECTIVE = newton.Objective(newton.log_loss, FEATURES, LABEL, penalty=1.0)
@@ -83,15 +83,19 @@ def with_label(cases: DataFrame, median: float | Column | None) -> DataFrame:
     return cases.withColumn(LABEL, (F.col(TARGET) > median).cast("int"))
 
 
-def train(cases: DataFrame, median: float | None) -> HighRateModel:
-    """Fit the model to the cases. Raises ``FitError`` unless they have both labels."""
-    labelled = with_label(cases, median).select(*FEATURES, LABEL)
+def train(cases: DataFrame, median: float | None, weight: str | None = None) -> HighRateModel:
+    """Fit the model to the cases, each counting once or as often as the column ``weight`` says.
+
+    Raises ``OneLabelError`` unless they have both labels.
+    """
+    labelled = with_label(cases, median).select(*FEATURES, LABEL, *filter(None, [weight]))
     with cached(labelled):
-        high, total = labelled.agg(F.sum(LABEL), F.count("*")).first()
+        times = F.col(weight) if weight else F.lit(1)
+        high, total = labelled.agg(F.sum(times * F.col(LABEL)), F.sum(times)).first()
         if not high or high == total:
-            raise FitError("The classifier needs both labels: rates above the median, and others.")
+            raise OneLabelError("The classifier needs both labels: high rates, and others.")
         base_odds = [math.log(high / (total - high))] + [0.0] * len(FEATURES)
-        optimum = newton.minimise(labelled, _OBJECTIVE, start=base_odds)
+        optimum = newton.minimise(labelled, replace(_OBJECTIVE, weight=weight), start=base_odds)
     return HighRateModel(list(FEATURES), optimum.tolist(), median)
 
 
@@ -100,26 +104,33 @@ def split_by_loan(cases: DataFrame, seed: int) -> DataFrame:
 
     All rows of one loan land on the same side, so a repeated row cannot leak into the test.
     """
-    return cases.withColumn("split_name", _split_name(LOAN_KEY, seed))
+    is_test = is_held_out(LOAN_KEY, TEST_SHARE, seed)
+    return cases.withColumn("split_name", F.when(is_test, "test").otherwise("train"))
+
 
+def validate(cases: DataFrame, seed: int) -> tuple[HighRateModel | None, DataFrame]:
+    """Train on four fifths of the rows; returns the model and its accuracy on the other rows.
 
-def validate(cases: DataFrame, seed: int) -> tuple[HighRateModel, DataFrame]:
-    """Train on four fifths of the cases; returns the model and its accuracy on the others.
+    Every row is held out with the same chance, whatever loan it belongs to, so copies of a row can
+    stand on both sides. The median is that of all cases, taken before they are split.
 
-    The median is that of all cases, taken before they are split.
+    If the training rows have only one label there is no model: the accuracy is then null, and
+    ``no_model_reason`` says why. A fit that does not converge raises ``FitError``.
     """
     median = median_rate(cases)
-    split = split_by_loan(cases, seed)
-    n_cases, n_test = _split_sizes(split)
-    if abs(n_test - TEST_SHARE * n_cases) > 2 * math.sqrt(n_cases):
-        # Some loans repeat so often that keeping their rows together unbalances the split.
-        split = _split_by_row(cases, seed)
-        n_cases, n_test = _split_sizes(split)
-
-    model = train(split.where("split_name = 'train'"), median)
-    scored = model.score(split.where("split_name = 'test'"))
-    accuracy = scored.selectExpr(f"avg(int(predicted = {LABEL}))").first()[0]
-    figures = (n_cases, median, n_cases - n_test, n_test, accuracy)
+    split = held_out_copies(cases.select(TARGET, *FEATURES), TEST_SHARE, seed)
+    with cached(split):
+        try:
+            model, reason = train(split.where("n_train > 0"), median, "n_train"), None
+            scored, correct = model.score(split), f"sum(if(predicted = {LABEL}, n_test, 0))"
+        except OneLabelError as error:
+            model, reason, scored, correct = None, str(error), split, "NULL"
+        n_train, n_test, accuracy = scored.selectExpr(
+            "coalesce(sum(n_train), 0)",
+            "coalesce(sum(n_test), 0)",
+            f"try_divide({correct}, sum(n_test))",
+        ).first()
+    figures = (n_train + n_test, median, n_train, n_test, accuracy, reason)
     return model, literal_table(cases.sparkSession, [figures], ACCURACY_COLUMNS)
 
 
@@ -145,19 +156,3 @@ def metro_odds(cases: DataFrame, small_group_cases: int = newton.SMALL_GROUP_CAS
         f"exp(coefficients[{UNDERSERVED_TERM}]) AS underserved_odds_ratio",
         "loss / n_cases AS log_loss",
     )
-
-
-def _split_name(key: tuple[str, ...], seed: int) -> Column:
-    return F.when(is_held_out(key, TEST_SHARE, seed), "test").otherwise("train")
-
-
-def _split_by_row(cases: DataFrame, seed: int) -> DataFrame:
-    # Equal cases are interchangeable, so whichever of them gets a number, the split is the same.
-    order = [TARGET, *FEATURES, "copy"]
-    copies = cases.withColumn("copy", F.monotonically_increasing_id()).select(order)
-    numbered = row_numbers(copies, order, "row_no")
-    return numbered.withColumn("split_name", _split_name(("row_no",), seed))
-
-
-def _split_sizes(split: DataFrame) -> tuple[int, int]:
-    return split.selectExpr("count(*)", "count_if(split_name = 'test')").first()

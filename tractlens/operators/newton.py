@@ -86,12 +86,16 @@ _SEARCH_COLUMNS = (
 
 @dataclass(frozen=True)
 class Objective:
-    """The summed loss plus ``penalty`` times half the squared coefficients of the features."""
+    """The summed loss plus ``penalty`` times half the squared coefficients of the features.
+
+    With ``weight``, each case counts as often as that column says.
+    """
 
     loss: Loss
     features: Sequence[str]
     target: str
     penalty: float = 0.0
+    weight: str | None = None
 
     def aggregate(self, cases: DataFrame, *keys: str) -> DataFrame:
         """Per group, the ``loss``, ``gradient`` and ``hessian`` at the cases' ``coefficients``.
@@ -101,6 +105,8 @@ class Objective:
         """
         terms = (f"coefficients[{i}] * `{name}`" for i, name in enumerate(self.features, 1))
         derivatives = self.loss(F.col("_prediction"), F.col(self.target), F)
+        if self.weight:
+            derivatives = [F.col(self.weight) * derivative for derivative in derivatives]
         gradient = ", ".join(f"sum(_slope * `{name}`)" for name in self.features)
         return (
             cases.withColumn("_prediction", F.expr(" + ".join(["coefficients[0]", *terms])))
@@ -177,7 +183,7 @@ def minimise_by_group(
 
     The column ``group_size`` holds the number of cases in each case's group. Small groups, which
     can need many steps, are each fitted inside a task. Large groups stay spread over the cluster
-    and take their steps together, one pass over their cases per step.
+    and take their steps together, one pass over their cases per step. Cases are not weighted.
     """
     is_small = F.col(group_size) <= small_group_cases
     columns = (key, *objective.features, objective.target)

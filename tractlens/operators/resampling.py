@@ -15,6 +15,17 @@ def is_held_out(key: Sequence[str], test_share: float, seed: int) -> Column:
     return uniform(seed, *key) < test_share
 
 
+def held_out_copies(rows: DataFrame, test_share: float, seed: int) -> DataFrame:
+    """Each distinct row with how many of its copies are for training and for the test.
+
+    ``n_test`` is the share of the copies, rounded up or down at random. Each row is thus held out
+    with that chance, and no row, however often repeated, can tip the balance.
+    """
+    n_test = F.floor(F.count("*") * test_share + uniform(seed, *rows.columns))
+    counts = ((F.count("*") - n_test).alias("n_train"), n_test.alias("n_test"))
+    return rows.groupBy(*rows.columns).agg(*counts)
+
+
 def bootstrap_mean_gap(
     rows: DataFrame, cluster: Sequence[str], flag: str, value: str, resamples: int, seed: int
 ) -> DataFrame:

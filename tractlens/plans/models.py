@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tractlens.domain import DEFAULT_SEED
+from tractlens.errors import OneLabelError
 from tractlens.models import high_rate, rate_regression
 from tractlens.models.high_rate import LABEL, HighRateModel
 from tractlens.models.terms import FEATURES, TARGET, complete_cases, metro_cases
@@ -103,11 +104,13 @@ def logistic_accuracy(
 ) -> DataFrame:
     """Train the classifier on 80% of the cases and measure it on the rest; publish its terms."""
     model, accuracy = high_rate.validate(complete_cases(_loans(spark, data_dir)), seed)
+    if model is None:
+        raise OneLabelError(accuracy.first().no_model_reason)
     with publishing(spark, output_dir) as release:
         release.write_all(
             {"classifier_terms": model.ranked_terms(spark), "classifier_accuracy": accuracy}
         )
-    return release.read("classifier_accuracy")
+    return release.read("classifier_accuracy").drop("no_model_reason")
 
 
 def high_rate_scores(
