@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, loan, run_sql, write_tables
 from tractlens.etl.loans import IdResolver, enrich
+from tractlens.operators import sizing
 from tractlens.operators.joins import lookup
 from tractlens.operators.sizing import broadcast_limit, sized, spread
 from tractlens.plans import (
@@ -117,9 +118,14 @@ def test_a_derived_table_is_broadcast_only_if_its_real_size_allows(spark, settin
     assert "BroadcastHashJoin" not in plan_of(facts.join(sized(source.where("id > 9")), "id"))
 
 
-def test_only_small_inputs_are_shuffled_to_occupy_the_cores(spark, plan_of):
-    assert "Exchange" in plan_of(spread(spark.range(1000, numPartitions=1)))
+def test_only_small_inputs_are_shuffled_to_occupy_the_cores(
+    spark, awkward_dir, plan_of, monkeypatch
+):
+    loans = Tables(spark, awkward_dir)["loan_records"]
+    assert "Exchange" in plan_of(spread(loans))
     assert "Exchange" not in plan_of(spread(spark.range(10**12)))
+    monkeypatch.setattr(sizing, "_SMALL_BYTES_PER_CORE", 10)
+    assert "Exchange" not in plan_of(spread(loans))
 
 
 def test_the_area_filter_reaches_the_scan(spark, sample_dir, plan_of):

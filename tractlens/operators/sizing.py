@@ -1,12 +1,15 @@
-"""Choices that depend on how large a table is.
+"""Choices that depend on how large a table is, judged by the measured size of its files.
 
 Counties, tracts and file headers all grow with the data, so none of them is broadcast on trust.
 """
 
 import re
+from itertools import accumulate
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tractlens.sources.filesystem import Folder
 from tractlens.sources.workspace import materialize
 
 # An input with less than this per core may lie in too few splits to occupy them all.
@@ -23,8 +26,11 @@ def sized(table: DataFrame) -> DataFrame:
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table is known to be within the session's broadcast limit."""
-    return _bytes(_plan(table)) <= broadcast_limit(table.sparkSession)
+    """Whether all files behind the table are together within the session's broadcast limit.
+
+    The table must not multiply their rows, which a table with one row per key does not.
+    """
+    return _is_within(table, broadcast_limit(table.sparkSession))
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -33,10 +39,7 @@ def spread(rows: DataFrame) -> DataFrame:
     A large input already has enough splits, and is not shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    sources = _plan(rows).collectLeaves()
-    stored_bytes = sum(_bytes(sources.apply(index)) for index in range(sources.size()))
-    is_small = stored_bytes < cores * _SMALL_BYTES_PER_CORE
-    return rows.repartition(cores) if is_small else rows
+    return rows.repartition(cores) if _is_within(rows, cores * _SMALL_BYTES_PER_CORE) else rows
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -46,10 +49,8 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(prefix)
 
 
-def _plan(rows: DataFrame):
-    return rows._jdf.queryExecution().optimizedPlan()
-
-
-def _bytes(plan) -> int:
-    """The size that the optimizer derives from the sizes of the input files."""
-    return int(str(plan.stats().sizeInBytes()))
+def _is_within(rows: DataFrame, most_bytes: int) -> bool:
+    """Whether the rows come from files of at most this size. Without files nothing is known."""
+    files = rows.inputFiles()
+    sizes = (Folder(rows.sparkSession, unquote(uri)).size() for uri in files)
+    return bool(files) and all(total <= most_bytes for total in accumulate(sizes))
