@@ -1,13 +1,18 @@
 """Loading delivered files: against a plain Python loader, and from a folder."""
 
+import bz2
 import csv
+import gzip
 import re
 from decimal import ROUND_HALF_UP, Decimal
+from pathlib import Path
 
+import pytest
 from pyspark.sql.types import DataType, DecimalType, LongType
 
 from tests import awkward
 from tests.support import assert_same_rows, rows_of, run_sql, write_tables
+from tractlens.errors import SourceError
 from tractlens.plans import intake, intake_sql, views
 from tractlens.schemas import COLUMN_TYPES, LOAN_COLUMNS
 from tractlens.sources.releases import current_release
@@ -77,7 +82,7 @@ def test_a_folder_of_files_loads_once_and_every_line_is_accounted_for(spark, tmp
         (9, "shape", None),
         (11, "value", "dti_cat,ltv"),
     ]
-    report = {name: tuple(figures) for name, *figures in rows_of(release.read("file_report"))}
+    report = {row[0]: row[1:] for row in rows_of(release.read("file_report").drop("problem"))}
     assert report["mixed.csv"] == ("ok", 9, 6, 3)
     assert report["page.csv"] == ("unreadable", 2, 2, 0)
     assert report["header only.csv"] == ("empty", 0, 0, 0)
@@ -97,3 +102,64 @@ def test_binary_and_empty_files_are_reported_and_the_rest_loads(spark, tmp_path,
         ("good.csv", "ok"),
         ("nothing.csv", "unreadable"),
     ]
+
+
+def test_every_delivered_file_gets_a_status(spark, tmp_path, output_dir):
+    content = b"record_num_sf_ctf\n" + b"".join(b"%d\n" % no for no in range(5000))
+    files = {
+        **dict.fromkeys(["B.CSV", "_d.csv", "c.csv", "sub/c.csv", "a.csv.bak"], content),
+        "e.csv.GZ": gzip.compress(content),
+        "f.csv.bz2": bz2.compress(content),
+        # These three are damaged on purpose.
+        "cut.csv.gz": gzip.compress(content)[:-900],
+        "fake.csv.bz2": content,
+        "fake.csv.gz": content,
+    }
+    delivery = tmp_path / "delivery"
+    (delivery / "sub").mkdir(parents=True)
+    for name, data in files.items():
+        (delivery / name).write_bytes(data)
+
+    good = ["B.CSV", "_d.csv", "c.csv", "e.csv.GZ", "f.csv.bz2", "sub/c.csv"]
+    loaded = intake.loan_files_ingest(spark, [], output_dir, str(delivery))
+    assert rows_of(loaded.groupBy("file_name").count()) == [(name, 5000) for name in good]
+    report = current_release(spark, output_dir).read("file_report")
+    statuses = [(name, "ok" if name in good else "unreadable") for name in sorted(files)]
+    assert rows_of(report, "file_name", "status") == statuses
+    problems = dict(rows_of(report, "file_name", "problem"))
+    assert problems["a.csv.bak"] == "not named as a CSV file" and "damaged" in problems["cut.csv.gz"]
+
+    preview = intake.source_preview(spark, csv_folder=str(delivery), length=1)
+    assert rows_of(preview, "file_name", "status") == statuses
+    copies = intake.copied_files(spark, csv_folder=str(delivery)).where("is_copy")
+    assert rows_of(copies, "file_name") == [(name,) for name in good[1:]]
+
+
+def test_a_preview_makes_no_copy_of_the_delivery(spark, tmp_path):
+    def scratch_bytes() -> int:
+        scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+        return sum(file.stat().st_size for file in scratch.rglob("*.parquet"))
+
+    lines = ["record_num_sf_ctf", *(str(no**5) for no in range(100_000))]
+    (tmp_path / "large.csv").write_text("\n".join(lines))
+    before = scratch_bytes()
+    assert intake.source_preview(spark, csv_folder=str(tmp_path)).count() == 5
+    assert scratch_bytes() - before < 10_000
+
+
+def test_a_file_without_a_schema_comes_back_in_its_own_columns(spark, tmp_path, output_dir):
+    delivery = tmp_path / "delivery"
+    delivery.mkdir()
+    (delivery / "own.csv").write_text('id, share ,zip.code,none\n1,2,007,NA\n2,1e3,"a,""b""",\n3\n')
+    (delivery / "blank.csv").write_text(" \n1\n")
+    assert intake.load_files_without_schema(spark, [], output_dir, str(delivery)).count() == 8
+
+    own = intake.loaded_file(spark, output_dir, "own.csv")
+    assert own.schema.simpleString() == "struct<id:bigint,share:double,zip.code:string,none:string>"
+    assert sorted(map(tuple, own.collect())) == [(1, 2.0, "007", None), (2, 1000.0, 'a,"b"', None)]
+    release = current_release(spark, output_dir)
+    skipped = rows_of(release.read("file_records_quarantine"))
+    assert skipped == [("blank.csv", 2, "1", "header"), ("own.csv", 4, "3", "shape")]
+    assert rows_of(release.read("unloaded_files")) == [("blank.csv", "no header")]
+    with pytest.raises(SourceError, match="blank.csv"):
+        intake.loaded_file(spark, output_dir, "blank.csv")

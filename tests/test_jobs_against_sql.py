@@ -19,6 +19,7 @@ WITHOUT_SQL = {
     "clustered_rate_inference",
     "feature_importance",
     "high_rate_scores",
+    "loaded_file",
     "logistic_accuracy",
     "logistic_by_metro",
     "logistic_fit",

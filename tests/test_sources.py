@@ -185,17 +185,20 @@ def test_reassembled_extracts_feed_the_analysis_without_multiplying_loans(spark,
     assert shares == [("Non-Underserved", 2, 0.5), ("Underserved", 2, 0.5)]
 
 
-def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path, settings):
-    settings({"spark.sql.files.maxPartitionBytes": "1500", "spark.sql.files.openCostInBytes": "1"})
+def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     files = {
         "large + 100% (1).csv": [f"line {no}" if no % 7 else "" for no in range(1, 1500)],
         "windows.csv": ["a", "b"],
         "packed.csv.gz": ["x", "y", "z"],
         "nothing.csv": [""],
+        "notes.txt": [""],
+        "long.csv": ["a" * 1499, "b" * 20_000, "c"],
     }
     (tmp_path / "large + 100% (1).csv").write_text("\n".join(files["large + 100% (1).csv"]))
     (tmp_path / "windows.csv").write_bytes(b"\xef\xbb\xbfa\r\nb\r\n")
     (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(b"x\ny\nz\n"))
     (tmp_path / "nothing.csv").touch()
     (tmp_path / "notes.txt").write_text("not delivered data")
-    assert rows_of(read_numbered_lines(spark, str(tmp_path))) == sorted(file_lines(files))
+    (tmp_path / "long.csv").write_text("\r\n".join(files["long.csv"]))
+    lines = read_numbered_lines(spark, str(tmp_path), split_bytes=1500)
+    assert rows_of(lines.drop("problem")) == sorted(file_lines(files))

@@ -34,7 +34,9 @@ _OPTIONS = {
     "metro": {"type": int, "help": "metro code of the study area"},
     "counties": {"type": _county, "nargs": "*", "metavar": "STATE:COUNTY", "help": "as in 17:31"},
     "types": {"nargs": "*", "help": "delinquency types"},
+    "names": {"nargs": "*", "help": "county names, as county_options lists them"},
     "table": {"help": "name of an input table"},
+    "file_name": {"help": "path of a file within its delivery"},
     "database": {"help": "catalog database for lasting views of the tables"},
     "csv_folder": {"help": "folder of delivered CSV files"},
     "shapes_folder": {"help": "folder of tract shapefiles"},

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tractlens.etl.loan_files import headers, is_data_line, loan_headers, split_lines
+from tractlens.etl.loan_files import LINE_KEY, headers, is_data_line, loan_headers, split_lines
 from tractlens.functions import csv_text
-from tractlens.operators.joins import join_null_safe
-from tractlens.operators.sizing import spread
+from tractlens.operators.joins import join_null_safe, lookup
+from tractlens.operators.sizing import sized
 from tractlens.schemas import LOAN_COLUMNS
 
 # The types that a column can be inferred to have. Each holds all values of those before it.
@@ -17,14 +17,18 @@ _DIGEST_PARTS, _PART_DIGITS = 4, 15
 
 
 def file_statuses(lines: DataFrame) -> DataFrame:
-    """Each file's ``data_lines`` and ``status``: ``ok``, ``empty`` or ``unreadable``."""
+    """Each file's ``data_lines``, its ``status`` and the ``problem`` of an unreadable one.
+
+    The status is ``ok``, ``empty`` or ``unreadable``.
+    """
     status = (
         F.when(F.col("names").isNull(), "unreadable")
         .when(F.col("data_lines") == 0, "empty")
         .otherwise("ok")
     )
     files = _line_counts(lines).join(loan_headers(lines), "file_name", "left")
-    return files.select("file_name", status.alias("status"), "data_lines")
+    problem = F.coalesce("problem", F.when(F.col("names").isNull(), "no loan header"))
+    return files.select("file_name", status.alias("status"), "data_lines", problem.alias("problem"))
 
 
 def load_report(lines: DataFrame, rejected: DataFrame) -> DataFrame:
@@ -85,7 +89,7 @@ def inferred_schemas(lines: DataFrame) -> DataFrame:
     END"""
     key = ["file_name", "width", "pos"]
     summaries = (
-        split_lines(spread(lines.where(is_data_line())))
+        split_lines(lines.where(is_data_line()))
         .selectExpr("file_name", "array_size(fields) AS width", "posexplode(fields)")
         .selectExpr(*key, f"{csv_text.present('col')} AS value")
         .groupBy(key)
@@ -103,19 +107,51 @@ def inferred_schemas(lines: DataFrame) -> DataFrame:
     )
 
 
+def typed_records(lines: DataFrame, columns: DataFrame) -> DataFrame:
+    """Every data line under the ``columns`` that :func:`inferred_schemas` found for its file.
+
+    A line that loads has ``cells``, one for each column with the value in the field of its type. Any
+    other has the ``reason``: ``header`` if its file has none, or else ``shape``.
+    """
+    column = F.struct("column_no", "column_name", "inferred_type")
+    layouts = columns.groupBy("file_name").agg(F.sort_array(F.collect_list(column)).alias("layout"))
+    values = ", ".join(
+        f"if(head.inferred_type = '{kind}', {kind}({csv_text.present('field')}), NULL)"
+        f" AS {kind}_value"
+        for kind in INFERRED_TYPES
+    )
+    cell = f"struct(head.column_no AS column_no, head.column_name AS column_name, {values})"
+    reason = """CASE
+        WHEN layout IS NULL THEN 'header'
+        WHEN NOT array_size(layout) <=> array_size(fields) THEN 'shape'
+    END"""
+    return (
+        lookup(lines.where(is_data_line()), sized(layouts), ["file_name"])
+        .withColumn("fields", F.expr(csv_text.split_fields("line_text")))
+        .withColumn("reason", F.expr(reason))
+        .selectExpr(
+            *LINE_KEY,
+            "line_text",
+            "reason",
+            f"if(reason IS NULL, zip_with(layout, fields, (head, field) -> {cell}), NULL) AS cells",
+        )
+    )
+
+
 def copies(lines: DataFrame) -> DataFrame:
     """Each file's ``original_file``: the one with the shortest name among those of equal content.
 
     Content is compared by 240 bits of the exclusive or of the numbered lines' SHA-256 digests. That
-    can be combined in any order, so only one small row per file and task is shuffled.
+    can be combined in any order, so only one small row per file and task is shuffled. A file that
+    was not read is nobody's copy.
     """
     parts = {
         f"part_{i}": f"bigint(conv(substr(digest, {i * _PART_DIGITS + 1}, {_PART_DIGITS}), 16, 10))"
         for i in range(_DIGEST_PARTS)
     }
     files = (
-        spread(lines)
-        .selectExpr("file_name", "sha2(line_no || ':' || line_text, 256) AS digest")
+        lines.withColumn("content", F.expr("nvl2(problem, '!' || file_name, ':' || line_text)"))
+        .selectExpr("file_name", "sha2(line_no || content, 256) AS digest")
         .groupBy("file_name")
         .agg(
             F.count("*").alias("line_count"),
@@ -131,4 +167,6 @@ def copies(lines: DataFrame) -> DataFrame:
 
 
 def _line_counts(lines: DataFrame) -> DataFrame:
-    return lines.groupBy("file_name").agg(F.count_if(is_data_line()).alias("data_lines"))
+    return lines.groupBy("file_name").agg(
+        F.count_if(is_data_line()).alias("data_lines"), F.max("problem").alias("problem")
+    )

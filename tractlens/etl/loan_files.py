@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tractlens.functions import csv_text
 from tractlens.operators.coercion import coerce
 from tractlens.operators.joins import lookup
-from tractlens.operators.sizing import sized, spread
+from tractlens.operators.sizing import sized
 from tractlens.schemas import LOAN_COLUMNS, schema_of
 
 LINE_KEY = ("file_name", "line_no")
@@ -56,7 +56,7 @@ def parse_loan_lines(lines: DataFrame) -> DataFrame:
     )
     line = (*LINE_KEY, "line_text")
     texts = (
-        lookup(spread(lines.where(is_data_line())), sized(layouts), ["file_name"])
+        lookup(lines.where(is_data_line()), sized(layouts), ["file_name"])
         .withColumn("fields", F.expr(csv_text.split_fields("line_text")))
         .selectExpr(
             *line,

@@ -1,17 +1,18 @@
 """Jobs that take in delivered loan files.
 
-The delivery is the table ``loan_file_lines`` or, given ``csv_folder``, the CSV files in that
+The delivery is the table ``loan_file_lines`` or, given ``csv_folder``, all files in and below that
 folder.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tractlens.errors import SourceError
 from tractlens.etl import deliveries, loan_files
 from tractlens.etl.loan_files import LINE_KEY
 from tractlens.schemas import LOAN_COLUMNS
 from tractlens.sources.releases import publishing
 from tractlens.sources.tables import DataDir, Tables
-from tractlens.sources.text_lines import read_numbered_lines
 
 
 def loan_files_ingest(
@@ -84,7 +85,44 @@ def copied_files(
     return deliveries.copies(_delivery(spark, data_dir, csv_folder))
 
 
+def load_files_without_schema(
+    spark: SparkSession,
+    data_dir: DataDir = (),
+    output_dir: str | None = None,
+    csv_folder: str | None = None,
+) -> DataFrame:
+    """Load any CSV files under the types that their values suggest; return one row per field.
+
+    Publishes ``file_columns``, ``file_records``, the skipped records as ``file_records_quarantine``
+    and ``unloaded_files``, which have no usable header. ``loaded_file`` gives one file as a table.
+    """
+    lines = _delivery(spark, data_dir, csv_folder)
+    with publishing(spark, output_dir) as release:
+        columns = release.write("file_columns", deliveries.inferred_schemas(lines))
+        release.write_screened(
+            "file_records",
+            deliveries.typed_records(lines, columns),
+            fault="reason",
+            accepted_columns=[*LINE_KEY, "cells"],
+            quarantined_columns=[*LINE_KEY, "line_text", "reason"],
+        )
+        files = lines.selectExpr("file_name", "coalesce(problem, 'no header') AS problem")
+        release.write("unloaded_files", files.distinct().join(columns, "file_name", "left_anti"))
+    return release.read("file_records").selectExpr(*LINE_KEY, "inline(cells)")
+
+
+def loaded_file(spark: SparkSession, data_dir: DataDir, file_name: str) -> DataFrame:
+    """One file that ``load_files_without_schema`` published, in its own columns and types."""
+    tables, is_chosen = Tables(spark, data_dir), F.col("file_name") == file_name
+    columns = sorted(tables.as_stored("file_columns").where(is_chosen).collect())
+    if not columns:
+        raise SourceError(f"No file {file_name} was loaded.")
+    values = (
+        F.col("cells")[no][f"{column.inferred_type or 'string'}_value"].alias(column.column_name)
+        for no, column in enumerate(columns)
+    )
+    return tables.as_stored("file_records").where(is_chosen).select(*values)
+
+
 def _delivery(spark: SparkSession, data_dir: DataDir, csv_folder: str | None) -> DataFrame:
-    if csv_folder:
-        return read_numbered_lines(spark, csv_folder)
-    return Tables(spark, data_dir)["loan_file_lines"]
+    return Tables(spark, data_dir).delivered_lines(csv_folder)

@@ -95,6 +95,18 @@ LEFT JOIN (FROM cells WHERE cell NOT IN {_MISSING}) USING (file_name, column_no)
 GROUP BY file_name, h.column_no, column_name
 """
 
+LOAD_FILES_WITHOUT_SCHEMA = f"""{_FILES}, cells AS (
+    SELECT file_name, line_no, generate_subscripts(fields, 1)::INT AS column_no,
+           unnest([if(field IN {_MISSING}, NULL, field) FOR field IN fields]) AS cell
+    FROM records WHERE len(fields) = len(names)
+)
+SELECT file_name, line_no, column_no, column_name,
+       if(inferred_type = 'bigint', TRY_CAST(cell AS BIGINT), NULL) AS bigint_value,
+       if(inferred_type = 'double', TRY_CAST(cell AS DOUBLE), NULL) AS double_value,
+       if(inferred_type = 'string', cell, NULL) AS string_value
+FROM cells JOIN ({INFER_FILE_SCHEMAS}) USING (file_name, column_no)
+"""
+
 COPIED_FILES = """
 SELECT file_name,
        first(file_name) OVER (PARTITION BY content ORDER BY length(file_name), file_name)

@@ -1,12 +1,28 @@
 """The few file operations that DataFrame readers and writers do not offer.
 
-They go through the session's Hadoop configuration, so they reach whatever Spark reaches.
+A :class:`Folder` goes through the session's Hadoop configuration, so it reaches whatever Spark
+reaches. Python tasks use Arrow's file systems instead: local, HDFS, S3, GCS and Azure.
 """
 
+import sys
 import uuid
+from urllib.parse import quote
 
+from pyarrow import fs
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
+# Tasks carry the code they need, so the package does not have to be installed on executors.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def task_file_system(qualified: str) -> tuple[fs.FileSystem, str]:
+    """The file system and the path by which a task reaches a :meth:`Folder.qualified` path."""
+    scheme, _, rest = qualified.partition(":")
+    if scheme == "file":
+        return fs.LocalFileSystem(), rest
+    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, '/:@')}")
+
 
 class Folder:
     """A folder, which need not exist yet."""
@@ -44,6 +60,23 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._root))
 
+    def size(self) -> int:
+        """The number of bytes of the plain file that the path names."""
+        return self._files.getFileStatus(self._root).getLen()
+
+    def file_sizes(self) -> dict[str, int]:
+        """Every file at any depth, hidden ones included, by its path within the folder."""
+        sizes, pending = {}, [("", self._root)]
+        while pending:
+            prefix, folder = pending.pop()
+            for entry in self._files.listStatus(folder):
+                name = prefix + entry.getPath().getName()
+                if entry.isDirectory():
+                    pending.append((f"{name}/", entry.getPath()))
+                else:
+                    sizes[name] = entry.getLen()
+        return dict(sorted(sizes.items()))
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._files.open(self._path(name))

@@ -16,14 +16,18 @@ from pyspark.sql.types import StructType
 from tractlens.domain import DELINQUENCY_TYPES
 from tractlens.errors import SourceError
 from tractlens.operators.coercion import conform
-from tractlens.schemas import INPUT_SCHEMAS, REGION_LABELS, WAREHOUSE_NAMES
+from tractlens.operators.sizing import spread
+from tractlens.schemas import INPUT_SCHEMAS, REGION_LABELS, WAREHOUSE_NAMES, schema_of
 from tractlens.sources.csv_files import read_csv_text
 from tractlens.sources.filesystem import Folder
 from tractlens.sources.releases import current_release
+from tractlens.sources.text_lines import read_numbered_lines
 
 # One folder, or several that are searched in order.
 DataDir = str | os.PathLike | Sequence[str]
 
+_SUFFIXES = (".parquet", ".csv")
+
 # The headers of the public delinquency downloads, and the names that the jobs use for them.
 _DOWNLOAD_HEADERS = {
     "RegionType": "region_type",
@@ -99,6 +103,20 @@ class Tables:
         # Spark streams a single file only if it is named by a pattern.
         return reader.parquet(f"{source.folder}/{{{name}.parquet}}" if landing.is_file() else path)
 
+    def delivered_lines(self, csv_folder: str | None = None) -> DataFrame:
+        """The lines of the files in ``csv_folder`` or, without one, ``loan_file_lines``.
+
+        ``problem`` is null, except on the single line that stands for a file that was not read.
+        """
+        if csv_folder:
+            return read_numbered_lines(self.spark, csv_folder)
+        return spread(self["loan_file_lines"]).selectExpr("*", "string(NULL) AS problem")
+
+    def metro_list(self) -> DataFrame:
+        """The codes and names of ``metro_list`` or else of ``wh_metros``, which needs no ids."""
+        name = "metro_list" if self.has("metro_list") else "wh_metros"
+        return self.read(name, schema_of("cbsa_metro_code", "cbsa_metro_name"))
+
     def loan_dimensions(self) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
         """The borrowers, tracts, counties and metro areas against which loans are resolved."""
         return self["wh_borrowers"], self["wh_tracts"], self["wh_counties"], self["wh_metros"]
@@ -107,6 +125,16 @@ class Tables:
         """The wide delinquency tables by type."""
         return {kind: self._wide(f"delinquency_{kind}") for kind in DELINQUENCY_TYPES}
 
+    def has(self, name: str) -> bool:
+        """Whether any of the folders has the table."""
+        return any(self._find(folder, name) for folder in self.folders)
+
+    def names(self) -> set[str]:
+        """The names of all tables in the folders."""
+        entries = (entry for folder in self.folders for entry in Folder(self.spark, folder).names())
+        plain = {entry.rpartition(".")[0] for entry in entries if entry.endswith(_SUFFIXES)}
+        return plain.union(*(self._release_of(folder).tables for folder in self.folders))
+
     def locate(self, name: str) -> Source:
         """The first place that has the table."""
         for folder in self.folders:
@@ -126,7 +154,7 @@ class Tables:
 
     def _find(self, folder: str, name: str) -> Source | None:
         files = Folder(self.spark, folder)
-        for suffix in (".parquet", ".csv"):
+        for suffix in _SUFFIXES:
             if files.has(name + suffix):
                 return Source(folder, name, suffix)
         published = self._release_of(folder).tables

@@ -1,49 +1,131 @@
-"""A folder of delivered text files as a table of numbered lines."""
+"""A folder of delivered files as a table of numbered lines, in which every file appears.
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+Spark's text reader skips some names without a word, and cannot tell a damaged file from the others.
+Tasks therefore read the files themselves, in splits. A first pass keeps only each split's number of
+lines, from which the lines get their numbers whenever they are read again.
+"""
+
+import bz2
+import gzip
+import io
+import itertools
+import re
+import sys
+import zlib
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from tractlens.schemas import INPUT_SCHEMAS
+from tractlens.sources.filesystem import Folder, task_file_system
 from tractlens.sources.workspace import literal_table, materialize
 
+# Tasks carry the code they need, so the package does not have to be installed on executors.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+SPLIT_BYTES = 32 * 1024**2
 
-def read_numbered_lines(spark: SparkSession, folder: str, pattern: str = "*.csv*") -> DataFrame:
-    """``file_name``, ``line_no`` from 1 and ``line_text`` for the files matching ``pattern``.
+_CSV_NAME = re.compile(r".*\.csv(\.gz|\.bz2)?", re.IGNORECASE | re.DOTALL)
+_DECOMPRESSORS = {"gz": gzip.open, "bz2": bz2.open}
+_SPLIT_COLUMNS = "file_name string, start bigint, end bigint"
+_LINES_PER_BATCH = 10_000
 
-    A large file is read by many tasks. Each numbers its own split, and the line counts of the
-    earlier splits are added afterwards. A file without content gets one blank line, so that reports
-    on the delivery mention it.
+
+def read_numbered_lines(
+    spark: SparkSession, folder: str, split_bytes: int = SPLIT_BYTES
+) -> DataFrame:
+    """``file_name``, ``line_no`` from 1, ``line_text`` and ``problem`` for all files in the folder.
+
+    Files are named by their path within the folder. Those ending in ``.csv``, ``.csv.gz`` or
+    ``.csv.bz2``, in any case, are read. Any other file, an empty one, and one that cannot be
+    unpacked to its end has a single blank line, whose ``problem`` says which it is.
     """
-    text = spark.read.text(folder, pathGlobFilter=pattern)
-    lines = materialize(
-        text.select(
-            _decoded("_metadata.file_name").alias("file_name"),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.monotonically_increasing_id().alias("position"),
-            F.col("value").alias("line_text"),
-        )
-    )
-    splits = materialize(
-        lines.groupBy("file_name", "split_start").agg(
-            F.count("*").alias("lines"), F.max("position").alias("last_position")
-        )
-    )
-    last_line_no = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split_start"))
-    shifts = splits.select(
-        "file_name", "split_start", (last_line_no - F.col("last_position")).alias("shift")
-    )
-    numbered = lines.join(shifts, ["file_name", "split_start"]).select(
-        "file_name", (F.col("position") + F.col("shift")).alias("line_no"), "line_text"
-    )
+    delivery = Folder(spark, folder)
+    root, splits = delivery.qualified(), []
+    for name, size in delivery.file_sizes().items():
+        step = split_bytes if name.lower().endswith(".csv") else size + 1
+        splits += [(name, start, min(start + step, size)) for start in range(0, max(size, 1), step)]
+    tasks = max(len(splits), 1)
+    census = _take_census(root, literal_table(spark, splits, _SPLIT_COLUMNS).repartition(tasks))
 
-    listed = [(path.rsplit("/", 1)[-1],) for path in text.inputFiles()]
-    empty_files = (
-        literal_table(spark, listed, "name string")
-        .select(_decoded("name").alias("file_name"))
-        .join(splits, "file_name", "left_anti")
+    lines_so_far = F.sum("lines").over(Window.partitionBy("file_name").orderBy("start"))
+    placed = census.withColumn("first_no", lines_so_far - F.col("lines") + 1).where("lines > 0")
+    later_lines = _numbered(root, placed.repartition(tasks)).where("line_no > 1")
+    # As first lines come from the census, a job that wants only headers reads no file again.
+    first_lines = census.where("start = 0").selectExpr(
+        "file_name", "1L AS line_no", "first_line AS line_text", "problem"
     )
-    return numbered.union(empty_files.select("file_name", F.lit(1).cast("bigint"), F.lit("")))
+    return first_lines.unionByName(later_lines, allowMissingColumns=True)
+
+
+def _take_census(root: str, splits: DataFrame) -> DataFrame:
+    columns = f"{_SPLIT_COLUMNS}, lines bigint, first_line string, problem string"
+    arrow_schema = to_arrow_schema(StructType.fromDDL(columns))
+
+    def examine_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [split | _examine(root, split) for split in batch.to_pylist()]
+            yield pa.RecordBatch.from_pylist(rows, arrow_schema)
+
+    return materialize(splits.mapInArrow(examine_all, columns))
+
+
+def _examine(root: str, split: dict) -> dict:
+    unread = {"lines": 0, "first_line": ""}
+    if not _CSV_NAME.fullmatch(split["file_name"]):
+        return unread | {"problem": "not named as a CSV file"}
+    try:
+        lines = _lines_of(root, split)
+        if (first_line := next(lines, None)) is None:
+            return unread | {"problem": "no content"}
+        return {"lines": 1 + sum(1 for _ in lines), "first_line": first_line}
+    except (EOFError, gzip.BadGzipFile, zlib.error) as error:
+        return unread | {"problem": f"damaged: {error}"}
+    except OSError as error:
+        # This is all that bz2 says of damage. Any other such error is the store's, not the file's.
+        if "Invalid data stream" not in str(error):
+            raise
+        return unread | {"problem": f"damaged: {error}"}
+
+
+def _numbered(root: str, splits: DataFrame) -> DataFrame:
+    schema = INPUT_SCHEMAS["loan_file_lines"]
+    arrow_schema = to_arrow_schema(schema)
+
+    def number_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for split in (split for batch in batches for split in batch.to_pylist()):
+            firsts = itertools.count(split["first_no"], _LINES_PER_BATCH)
+            for no, texts in zip(firsts, itertools.batched(_lines_of(root, split), _LINES_PER_BATCH)):
+                columns = [[split["file_name"]] * len(texts), range(no, no + len(texts)), texts]
+                yield pa.record_batch([pa.array(column) for column in columns], arrow_schema)
+
+    return splits.select("file_name", "start", "end", "first_no").mapInArrow(number_all, schema)
+
+
+def _lines_of(root: str, split: dict) -> Iterator[str]:
+    """The lines that begin within the split."""
+    files, path = task_file_system(root)
+    with files.open_input_file(f"{path}/{split['file_name']}") as file:
+        if unpack := _DECOMPRESSORS.get(split["file_name"].lower().rpartition(".")[2]):
+            content = unpack(file)
+        else:
+            start, end = _next_line(file, split["start"]), _next_line(file, split["end"])
+            content = file.get_stream(start, end - start)
+        encoding = "utf-8" if split["start"] else "utf-8-sig"
+        for line in io.TextIOWrapper(content, encoding, errors="replace"):
+            yield line.removesuffix("\n")
 
 
-def _decoded(uri_part: str) -> Column:
-    # A plus sign in a file URI is a plus sign, but url_decode would read it as a space.
-    return F.url_decode(F.replace(F.col(uri_part), F.lit("+"), F.lit("%2B")))
+def _next_line(file: pa.NativeFile, offset: int) -> int:
+    """Where the first line begins that does not begin before the offset."""
+    while 0 < offset < file.size():
+        ahead = file.read_at(io.DEFAULT_BUFFER_SIZE, offset - 1)
+        if b"\n" in ahead:
+            return offset + ahead.index(b"\n")
+        offset += len(ahead)
+    return min(offset, file.size())
