@@ -13,6 +13,10 @@ class PublishError(TractlensError):
     """An output could not be made visible."""
 
 
+class ConflictError(PublishError):
+    """Another run published to the same location in the meantime."""
+
+
 class ConstraintError(TractlensError):
     """A warehouse breaks its declared constraints and was not published."""
 

@@ -1,11 +1,13 @@
 """CSV files that have one header layout. Mixed deliveries go through ``etl.loan_files``."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
-from tractlens.operators.coercion import conform
+from tractlens.functions.csv_text import quoted
 
 # A header line, inner quotes doubled, and outer spaces of text kept.
 CSV_OPTIONS = {
@@ -16,26 +18,27 @@ CSV_OPTIONS = {
 }
 
 
-def read_csv(
-    spark: SparkSession, path: str | Sequence[str], schema: StructType | None = None
-) -> DataFrame:
-    """Read the columns of ``schema`` by name, or all columns with inferred types."""
-    if schema is None:
-        return _scan(spark, path, inferSchema=True, nullValue="NA")
-    return conform(read_csv_text(spark, path), schema, source=str(path))
+def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
+    """Read all columns as text."""
+    # Without enforceSchema=False a file with another column order would be read by position.
+    return trim_headers(spark.read.csv(path, **CSV_OPTIONS, enforceSchema=False, mode="FAILFAST"))
 
 
-def read_csv_text(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
-    """Read all columns as text."""
-    return _scan(spark, path)
+def read_own_csv(
+    spark: SparkSession, paths: Sequence[str], schema: StructType, may_break_lines: bool
+) -> DataFrame:
+    """Read files that were written with ``CSV_OPTIONS``: null is no text, and empty text is ``""``.
+
+    Files that may have a line break within a text cannot be read in splits.
+    """
+    # The reader would take empty text for null, so it hands over a marker that no file holds.
+    marker = uuid.uuid4().hex
+    texts = [column.name for column in schema if column.dataType == StringType()]
+    options = {"emptyValue": marker, "multiLine": may_break_lines and bool(texts)}
+    rows = spark.read.csv(list(paths), schema, **CSV_OPTIONS, **options)
+    return rows.withColumns({name: F.replace(rows[quoted(name)], F.lit(marker)) for name in texts})
 
 
 def trim_headers(rows: DataFrame) -> DataFrame:
     """Remove the white space around every column name."""
     return rows.toDF(*(name.strip() for name in rows.columns))
-
-
-def _scan(spark: SparkSession, path: str | Sequence[str], **options) -> DataFrame:
-    # Without enforceSchema=False a file with another column order would be read by position.
-    reader = spark.read.options(**CSV_OPTIONS, enforceSchema=False, mode="FAILFAST", **options)
-    return trim_headers(reader.csv(path if isinstance(path, str) else list(path)))

@@ -15,35 +15,45 @@ import json
 import logging
 import re
 import uuid
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from tractlens.concurrency import run_together
-from tractlens.errors import PublishError, SourceError
-from tractlens.sources.csv_files import CSV_OPTIONS
+from tractlens.errors import ConflictError, PublishError, SourceError
+from tractlens.functions.csv_text import quoted
+from tractlens.sources.csv_files import CSV_OPTIONS, read_own_csv
 from tractlens.sources.filesystem import Folder
 from tractlens.sources.workspace import new_folder
 
 log = logging.getLogger(__name__)
 
+# So many appended folders of one generation are merged into one of the next.
+FOLDERS_PER_MERGE = 8
+
 _COMMITS = "_commits"
 _MANIFEST_NAME = re.compile(r"(\d+)\.json")
 _FOLDER_NAME = re.compile(r"(\d{8,})-[0-9a-f]{8}")
+_PART_NAME = re.compile(r".*(?<!-split)\.parquet/part=(\d+)")
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """Where a table's files are, relative to the location, and how to read them."""
+    """Where a table's files are, relative to the location, and how to read them.
+
+    ``generations`` says of the merged paths how often their rows have been merged.
+    """
 
     paths: list[str]
     file_format: str
     schema: dict
+    generations: dict[str, int] = field(default_factory=dict)
+    may_break_lines: bool = True
 
 
 @dataclass
@@ -67,12 +77,14 @@ class Release:
             raise SourceError(f"{self.location} has no published table {name}.")
         return [f"{self.location}/{path}" for path in self.tables[name].paths]
 
-    def read(self, name: str) -> DataFrame:
-        """A table as it stands now. Writing it anew does not affect the DataFrame returned."""
-        paths, table = self.paths(name), self.tables[name]
+    def read(self, name: str, paths: Sequence[str] | None = None) -> DataFrame:
+        """A table, or some of its :meth:`paths`, as it stands now, whatever is written later."""
+        paths = self.paths(name) if paths is None else list(paths)
+        table = self.tables[name]
         schema = StructType.fromJson(table.schema)
-        reader = self.spark.read.schema(schema).options(**_options(table.file_format, schema))
-        return reader.load(paths, table.file_format).to(schema)
+        if table.file_format == "csv":
+            return read_own_csv(self.spark, paths, schema, table.may_break_lines)
+        return self.spark.read.load(paths, table.file_format, schema).to(schema)
 
     def write(
         self,
@@ -82,8 +94,16 @@ class Release:
         partition_by: str | None = None,
     ) -> DataFrame:
         """Write or replace a table, and return it as read back."""
+        # A CSV file can be read in splits only if it is known that no value holds a line break.
+        texts = [quoted(column.name) for column in rows.schema if column.dataType == StringType()]
+        watch = Observation() if file_format == "csv" and texts else None
+        if watch:
+            breaks = rf"count_if(concat_ws('', {', '.join(texts)}) RLIKE r'[\r\n]') AS breaks"
+            rows = rows.observe(watch, F.expr(breaks))
         path = self._save(name, rows, file_format, partition_by)
-        self._register(name, path, file_format, rows.schema)
+        self._register(name, [path], file_format, rows.schema)
+        if watch:
+            self.tables[name] = replace(self.tables[name], may_break_lines=any(watch.get.values()))
         return self.read(name)
 
     def write_all(self, tables: Mapping[str, DataFrame], file_format: str = "parquet") -> None:
@@ -117,7 +137,7 @@ class Release:
             no_rows = rows.select(*names).where("false")
             has_rows = written.has(f"part={no}")
             path = f"{root}/part={no}" if has_rows else self._save(table, no_rows, file_format)
-            self._register(table, path, file_format, no_rows.schema, append)
+            self._register(table, [path], file_format, no_rows.schema, append)
 
     def write_screened(
         self,
@@ -133,14 +153,61 @@ class Release:
         self.write_split(rows, F.isnotnull(fault).cast("int"), tables, append=append)
 
     def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows to a table, or start it, without reading or copying what it holds."""
-        self._register(name, self._save(name, rows, "parquet"), "parquet", rows.schema, append=True)
+        """Add rows to a table, or start it, without reading or copying what it holds.
+
+        Either side may have further columns, which are null in the rows of the other.
+        """
+        path = self._save(name, rows, "parquet")
+        self._register(name, [path], "parquet", rows.schema, append=True)
+
+    def compact(self, name: str) -> None:
+        """Merge the newest folders of an appended table, like the carry of a counter.
+
+        Called after every append, it keeps both the number of folders and the times that a row is
+        rewritten to the logarithm of the number of appends.
+        """
+        while True:
+            table = self.tables[name]
+            older, newest = table.paths[:-FOLDERS_PER_MERGE], table.paths[-FOLDERS_PER_MERGE:]
+            generations = {table.generations.get(path, 0) + 1 for path in newest}
+            if len(newest) < FOLDERS_PER_MERGE or len(generations) > 1:
+                return
+            rows = self.read(name, self.paths(name)[-FOLDERS_PER_MERGE:])
+            merged = self._save(f"{name}-merge-{max(generations)}", rows, "parquet")
+            kept = {path: no for path, no in table.generations.items() if path in older}
+            kept[merged] = max(generations)
+            self.tables[name] = replace(table, paths=[*older, merged], generations=kept)
+
+    def parts(self, name: str) -> dict[int, str] | None:
+        """The folder of each part of a table; None unless :meth:`write_parts` wrote all of it."""
+        found = [_PART_NAME.fullmatch(path) for path in self.paths(name)]
+        return {int(match[1]): match[0] for match in found} if all(found) else None
+
+    def write_parts(
+        self, name: str, rows: DataFrame, part: Column, replaced: Collection[int] | None = None
+    ) -> None:
+        """Write a table in numbered parts: all of it, or just the ``replaced`` parts anew."""
+        kept = [] if replaced is None else self.parts(name).items()
+        paths = [path.removeprefix(f"{self.location}/") for no, path in kept if no not in replaced]
+        # Unless they are gathered first, every task would write a small file into every part.
+        gathered = rows.withColumn("part", part).hint("rebalance", "part")
+        root = self._save(name, gathered, "parquet", "part")
+        written = Folder(self.spark, f"{self.location}/{root}").names()
+        paths += [f"{root}/{entry}" for entry in written if entry.startswith("part=")]
+        self._register(name, paths, "parquet", rows.schema)
 
     def withdraw(self, names: Iterable[str]) -> None:
         """Leave tables of earlier runs out of this release. Their files are not touched."""
         for name in list(names):
             del self.tables[name]
 
+    def refreshed(self) -> "Release":
+        """The newest committed release, found from this one without listing all before it."""
+        commits, number = Folder(self.spark, f"{self.location}/{_COMMITS}"), self.number
+        while commits.has(f"{number + 1:08d}.json"):
+            number += 1
+        return self if number == self.number else _committed(self.spark, self.location, number)
+
     def successor(self) -> "Release":
         """The next release, not yet committed, which starts with the tables of this one."""
         return Release(
@@ -153,26 +220,28 @@ class Release:
         manifest = json.dumps({"tables": tables, "last_batches": self.last_batches})
         commits = Folder(self.spark, f"{self.location}/{_COMMITS}")
         if not commits.create_text(f"{self.number:08d}.json", manifest):
-            raise PublishError(f"Another run published to {self.location} first; run again.")
+            raise ConflictError(f"Another run published to {self.location} first; run again.")
         log.info("Release %d of %s holds %s", self.number, self.location, ", ".join(sorted(tables)))
 
     def _save(
         self, name: str, rows: DataFrame, file_format: str, partition_by: str | None = None
     ) -> str:
         path = f"{self.number:08d}-{self.run_id}/{name}.{file_format}"
-        writer = rows.write.options(**_options(file_format, rows.schema))
+        writer = rows.write.options(**(CSV_OPTIONS if file_format == "csv" else {}))
         writer.save(f"{self.location}/{path}", file_format, partitionBy=partition_by)
         return path
 
     def _register(
-        self, name: str, path: str, file_format: str, schema: StructType, append: bool = False
+        self, name: str, paths: list[str], file_format: str, schema: StructType, append=False
     ) -> None:
-        paths, columns = [path], schema.toNullable().jsonValue()
+        table = StoredTable(paths, file_format, schema.toNullable().jsonValue())
         if append and name in self.tables:
-            if self.tables[name].schema != columns:
+            stored = self.tables[name]
+            fewer, more = sorted((table.schema, stored.schema), key=lambda s: len(s["fields"]))
+            if any(column not in more["fields"] for column in fewer["fields"]):
                 raise PublishError(f"{name} in {self.location} already has other columns.")
-            paths = self.tables[name].paths + paths
-        self.tables[name] = StoredTable(paths, file_format, columns)
+            table = replace(stored, paths=stored.paths + paths, schema=more)
+        self.tables[name] = table
 
 
 def current_release(spark: SparkSession, location: str) -> Release:
@@ -180,11 +249,7 @@ def current_release(spark: SparkSession, location: str) -> Release:
     location = str(location).rstrip("/")
     commits = Folder(spark, f"{location}/{_COMMITS}")
     numbers = [int(match[1]) for match in map(_MANIFEST_NAME.fullmatch, commits.names()) if match]
-    if not numbers:
-        return Release(spark, location)
-    manifest = json.loads(commits.read_text(f"{max(numbers):08d}.json"))
-    tables = {name: StoredTable(**table) for name, table in manifest["tables"].items()}
-    return Release(spark, location, max(numbers), tables, manifest["last_batches"])
+    return _committed(spark, location, max(numbers)) if numbers else Release(spark, location)
 
 
 @contextmanager
@@ -214,8 +279,7 @@ def superseded_folders(spark: SparkSession, location: str) -> list[str]:
     ]
 
 
-def _options(file_format: str, schema: StructType) -> dict:
-    if file_format != "csv":
-        return {}
-    may_hold_line_breaks = any(isinstance(column.dataType, StringType) for column in schema)
-    return {**CSV_OPTIONS, "multiLine": may_hold_line_breaks}
+def _committed(spark: SparkSession, location: str, number: int) -> Release:
+    manifest = json.loads(Folder(spark, f"{location}/{_COMMITS}").read_text(f"{number:08d}.json"))
+    tables = {name: StoredTable(**table) for name, table in manifest["tables"].items()}
+    return Release(spark, location, number, tables, manifest["last_batches"])
