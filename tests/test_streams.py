@@ -20,14 +20,16 @@ from tests.support import (
     write_tables,
 )
 from tractlens.errors import PublishError, SourceError
-from tractlens.plans import streams, streams_sql
+from tractlens.plans import streams, streams_sql, warehouse
+from tractlens.sources import releases
 from tractlens.sources.releases import Release, current_release, publishing
 from tractlens.streaming import corrections
+from tractlens.warehouse.integrity import violations
+from tractlens.warehouse.model import TABLES
 
 DIMENSIONS = ("wh_borrowers", "wh_tracts", "wh_counties", "wh_metros")
 
-
-@pytest.mark.parametrize(
+every_stream = pytest.mark.parametrize(
     ("job", "source"),
     [
         (streams.stream_fact_loans, "loan_records"),
@@ -37,11 +39,15 @@ DIMENSIONS = ("wh_borrowers", "wh_tracts", "wh_counties", "wh_metros")
         (streams.stream_daily_corrections, "loan_corrections"),
     ],
 )
+
+
+@every_stream
 def test_stops_before_and_after_a_commit_lose_and_double_nothing(
     spark, tmp_path, output_dir, monkeypatch, settings, job, source
 ):
     settings({"spark.sql.shuffle.partitions": "2"})
     monkeypatch.setattr(corrections, "MAX_LAYERS", 2)
+    monkeypatch.setattr(releases, "FOLDERS_PER_MERGE", 2)
     tables = awkward.tables()
     folder = write_tables(tmp_path, **{name: tables[name] for name in DIMENSIONS})
     rows = random.Random(1).sample(tables[source], len(tables[source]))
@@ -66,7 +72,46 @@ def test_stops_before_and_after_a_commit_lose_and_double_nothing(
     expected = run_sql(getattr(streams_sql, job.__name__.upper()), folder)
     for _ in range(2):
         assert_same_rows(job(spark, folder, output_dir, files_per_batch=1), expected)
-        assert current_release(spark, output_dir).number == 4
+        release = current_release(spark, output_dir)
+        assert release.number == 4
+        assert all(len(release.paths(name)) <= 2 for name in release.tables)
+
+
+@every_stream
+def test_an_empty_landing_folder_gives_an_empty_table(
+    spark, awkward_dir, tmp_path, output_dir, job, source
+):
+    (tmp_path / f"{source}.parquet").mkdir()
+    assert job(spark, [tmp_path, awkward_dir], output_dir).isEmpty()
+    land(tmp_path, source, awkward.tables()[source])
+    expected = run_sql(getattr(streams_sql, job.__name__.upper()), awkward_dir)
+    assert_same_rows(job(spark, [tmp_path, awkward_dir], output_dir), expected)
+
+
+def test_streamed_loans_extend_a_built_warehouse(spark, awkward_dir, tmp_path, output_dir):
+    warehouse.metro_warehouse_build(spark, awkward_dir, output_dir)
+    built = current_release(spark, output_dir).read("fact_loans").count()
+    for _ in range(2):
+        land(tmp_path, "loan_records", [loan()] * 3)
+    facts = streams.stream_fact_loans(spark, [tmp_path, output_dir], output_dir, files_per_batch=1)
+    assert facts.count() == built + 6
+    release = current_release(spark, output_dir)
+    assert violations({name: release.read(name) for name in TABLES}) == {}
+
+
+def test_an_overtaken_batch_is_written_again(spark, tmp_path, output_dir, monkeypatch):
+    commit = Release.commit
+
+    def commit_after_a_rival(release: Release) -> None:
+        monkeypatch.setattr(Release, "commit", commit)
+        with publishing(spark, output_dir) as rival:
+            rival.write("other", spark.range(1))
+        commit(release)
+
+    land(tmp_path, "loan_records", [loan(), loan()])
+    monkeypatch.setattr(Release, "commit", commit_after_a_rival)
+    assert streams.stream_tract_versions(spark, tmp_path, output_dir).count() == 1
+    assert "other" in current_release(spark, output_dir).tables
 
 
 def test_unresolved_loans_are_quarantined_with_the_ids_they_lack(spark, tmp_path, output_dir):
@@ -112,7 +157,7 @@ def test_a_stream_does_not_start_on_files_that_lack_a_column(spark, tmp_path):
         streams.stream_cohort_means(spark, tmp_path)
 
 
-def test_a_following_stream_picks_up_files_until_it_is_stopped(spark, tmp_path, output_dir):
+def test_a_following_stream_outlives_the_commit_of_another_job(spark, tmp_path, output_dir):
     def wait_for_release(number: int) -> None:
         deadline = time.monotonic() + 120
         while current_release(spark, output_dir).number < number:
@@ -125,8 +170,10 @@ def test_a_following_stream_picks_up_files_until_it_is_stopped(spark, tmp_path,
         running = pool.submit(job, spark, tmp_path, output_dir, follow_seconds=1)
         try:
             wait_for_release(1)
+            with publishing(spark, output_dir) as release:
+                release.write("other", spark.range(1))
             land(tmp_path, "loan_corrections", [correction(2, day=2)])
-            wait_for_release(2)
+            wait_for_release(3)
         finally:
             for query in spark.streams.active:
                 query.processAllAvailable()

@@ -7,7 +7,7 @@ Each works through the files not yet seen and returns its table. Run again with
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tractlens.etl.loans import IdResolver
+from tractlens.etl.loans import FACT_ROW_COLUMNS, IdResolver
 from tractlens.schemas import LOAN_KEY
 from tractlens.sources.tables import DataDir, Tables
 from tractlens.streaming import corrections, loans
@@ -26,7 +26,7 @@ def stream_fact_loans(
     arriving = tables.stream("loan_records", files_per_batch)
     load = loans.fact_loader(IdResolver(*tables.loan_dimensions()))
     release = publish_batches("fact_loans", arriving, load, output_dir, follow_seconds)
-    return release.read("fact_loans")
+    return release.read("fact_loans").select(*FACT_ROW_COLUMNS)
 
 
 def stream_cohort_means(

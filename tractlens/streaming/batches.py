@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tractlens.errors import PublishError
+from tractlens.errors import ConflictError, PublishError
 from tractlens.session import default_settings
 from tractlens.sources.filesystem import Folder
 from tractlens.sources.releases import Release, current_release
@@ -15,6 +15,10 @@ from tractlens.sources.workspace import new_folder
 BatchWriter = Callable[[DataFrame, Release], None]
 
 _PROGRESS = "_progress"
+_NO_BATCH = -1
+
+# How often a batch is written before the stream gives up on a location that others keep changing.
+_ATTEMPTS = 5
 
 # State grows with the keys seen, so it is kept off the heap unless the session chose a store.
 _STATE_ON_DISK = {
@@ -36,6 +40,9 @@ def publish_batches(
     The stream works through the files that have landed and ends, or with ``follow_seconds`` looks
     for more at that interval until it is stopped. Its progress is saved in the location under its
     name. Each release records its batch, so one that Spark delivers again after a stop is skipped.
+
+    Other jobs may publish to the location meanwhile: each batch builds on the newest release, and is
+    written again if it is overtaken. If nothing has landed yet, the tables are published empty.
     """
     spark = stream.sparkSession
     latest = current_release(spark, location or new_folder(spark, "output"))
@@ -45,15 +52,21 @@ def publish_batches(
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         nonlocal latest
-        if batch_id <= latest.last_batches.get(name, -1):
-            # The batch must still be computed, because that is what restores the stream's state.
-            batch.write.format("noop").mode("append").save()
-            return
-        release = latest.successor()
-        write_batch(batch, release)
-        release.last_batches[name] = batch_id
-        release.commit()
-        latest = release
+        for attempts_left in reversed(range(_ATTEMPTS)):
+            latest = latest.refreshed()
+            if batch_id <= latest.last_batches.get(name, _NO_BATCH - 1):
+                # The batch must still be computed, because that restores the stream's state.
+                batch.write.format("noop").mode("append").save()
+                return
+            release = latest.successor()
+            write_batch(batch, release)
+            release.last_batches[name] = batch_id
+            try:
+                release.commit()
+                return
+            except ConflictError:
+                if not attempts_left:
+                    raise
 
     writer = stream.writeStream.outputMode("update").foreachBatch(publish)
     if follow_seconds is None:
@@ -66,7 +79,9 @@ def publish_batches(
         query.awaitTermination()
     finally:
         query.stop()
-    return current_release(spark, latest.location)
+    if name not in latest.refreshed().last_batches:
+        publish(spark.createDataFrame([], stream.schema), _NO_BATCH)
+    return latest.refreshed()
 
 
 def first_sightings(stream: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -29,6 +29,7 @@ def upsert_corrections(corrections: DataFrame, release: Release) -> None:
     resubmission that arrives later does not bring a loan back.
     """
     release.append("correction_quarantine", corrections.where(~is_applicable()))
+    release.compact("correction_quarantine")
     if _WINNERS in release.tables and len(release.paths(_WINNERS)) >= MAX_LAYERS:
         release.write(_WINNERS, latest_corrections(corrections.unionByName(release.read(_WINNERS))))
     else:

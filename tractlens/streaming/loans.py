@@ -7,6 +7,7 @@ from tractlens.etl.loans import FACT_ROW_COLUMNS, IdResolver, has_cohort, label_
 from tractlens.functions.exact import mean, sample_variance
 from tractlens.operators.filters import all_present
 from tractlens.operators.joins import join_null_safe
+from tractlens.operators.keys import highest_key
 from tractlens.schemas import LOAN_COLUMNS, TRACT_ATTRIBUTES, TRACT_KEY
 from tractlens.sources.releases import Release
 from tractlens.streaming.batches import BatchWriter, first_sightings
@@ -15,17 +16,36 @@ _COHORT_KEY = ("cbsa_metro_code", "underserved")
 
 
 def fact_loader(resolver: IdResolver) -> BatchWriter:
-    """Appends loans to ``fact_loans`` or, with their ``missing_ids``, to its quarantine."""
+    """Appends loans to ``fact_loans`` or, with their ``missing_ids``, to its quarantine.
+
+    The table may be that of a built warehouse. A loan's id is its place in the batch above the
+    highest id stored, so a batch that runs again gives the same ids.
+    """
+    highest_ids: dict[str, int] = {}
+
+    def highest_id(release: Release) -> int:
+        """Folders never change, so each is looked at once."""
+        nonlocal highest_ids
+        paths = release.paths("fact_loans") if "fact_loans" in release.tables else []
+        highest_ids = {
+            path: highest_ids.get(path) or highest_key(release.read("fact_loans", [path]), "loan_id")
+            for path in paths
+        }
+        return max(highest_ids.values(), default=0)
 
     def load(loans: DataFrame, release: Release) -> None:
+        loan_id = F.monotonically_increasing_id() + highest_id(release) + 1
+        resolved = resolver.resolve(loans.withColumn("loan_id", loan_id))
         release.write_screened(
             "fact_loans",
-            resolver.resolve(loans).withColumn("missing_ids", missing_ids()),
+            resolved.withColumn("missing_ids", missing_ids()),
             fault="missing_ids",
-            accepted_columns=FACT_ROW_COLUMNS,
+            accepted_columns=["loan_id", *FACT_ROW_COLUMNS],
             quarantined_columns=[*LOAN_COLUMNS, "missing_ids"],
             append=True,
         )
+        release.compact("fact_loans")
+        release.compact("fact_loans_quarantine")
 
     return load
 
@@ -64,6 +84,7 @@ def new_tract_versions(loans: DataFrame) -> DataFrame:
 def append_tract_versions(versions: DataFrame, release: Release) -> None:
     """Add new versions to the table ``tract_versions``."""
     release.append("tract_versions", versions)
+    release.compact("tract_versions")
 
 
 def with_version_counts(versions: DataFrame) -> DataFrame:
