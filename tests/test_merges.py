@@ -2,6 +2,7 @@
 
 import pytest
 
+from tests import awkward
 from tests.support import (
     assert_same_rows,
     correction,
@@ -11,8 +12,8 @@ from tests.support import (
     wide_table,
     write_tables,
 )
-from tractlens.plans import merges, warehouse
-from tractlens.sources.releases import Release, current_release
+from tractlens.plans import merges, merges_sql, warehouse
+from tractlens.sources.releases import Release, current_release, publishing
 from tractlens.warehouse.integrity import violations
 from tractlens.warehouse.model import TABLES
 
@@ -132,3 +133,30 @@ def test_an_older_correction_in_a_later_feed_changes_nothing(spark, tmp_path, ou
         merged = merges.loan_corrections_merge(spark, folder, output_dir)
     found = rows_of(merged, "record_num_sf_ctf", "rate_orig", "correction_id")
     assert found == [(2, 5, 2), (3, 9, 6), (4, 6, None), (4, 6, None)]
+
+
+def test_a_small_feed_rewrites_one_part_and_equals_a_full_merge(
+    spark, tmp_path, output_dir, monkeypatch
+):
+    monkeypatch.setattr("tractlens.etl.merges.RECORDS_PER_PART", 100)
+    loans, feed = (awkward.tables()[name] for name in ("loan_records", "loan_corrections"))
+    late = [correction(5000, day=50, record_num_sf_ctf=250, rate_orig=1)]
+    paths = []
+    for corrections in (feed, late):
+        folder = write_tables(tmp_path, loan_records=loans, loan_corrections=corrections)
+        merged = merges.loan_corrections_merge(spark, folder, output_dir)
+        paths.append(set(current_release(spark, output_dir).paths("loan_records")))
+    assert len(paths[1]) > 8 and len(paths[1] - paths[0]) == 1
+
+    write_tables(tmp_path, loan_corrections=feed + late)
+    assert_same_rows(merged, run_sql(merges_sql.LOAN_CORRECTIONS_MERGE, folder))
+
+
+def test_earlier_corrections_apply_to_loans_that_were_published_anew(
+    spark, awkward_dir, tmp_path, output_dir
+):
+    expected = merges.loan_corrections_merge(spark, awkward_dir, output_dir)
+    with publishing(spark, output_dir) as release:
+        release.write("loan_records", spark.read.parquet(f"{awkward_dir}/loan_records.parquet"))
+    no_feed = write_tables(tmp_path, loan_corrections=[])
+    assert_same_rows(merges.loan_corrections_merge(spark, no_feed, output_dir), expected)
