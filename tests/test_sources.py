@@ -10,12 +10,12 @@ from types import SimpleNamespace
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, file_lines, loan, rows_of, run_sql, write_tables
 from tractlens.errors import PublishError, SourceError, TractlensError
-from tractlens.plans import dashboard, extracts, staging
+from tractlens.plans import dashboard, extracts, intake, staging
 from tractlens.schemas import schema_of
-from tractlens.sources.csv_files import read_csv
 from tractlens.sources.releases import current_release, publishing, superseded_folders
 from tractlens.sources.tables import Tables
 from tractlens.sources.text_lines import read_numbered_lines
@@ -87,12 +87,34 @@ def test_only_folders_that_nothing_current_needs_count_as_superseded(spark, outp
 
 
 def test_text_survives_a_csv_round_trip(spark, output_dir):
-    names = [" padded ", 'a "quote", a comma', "two\nlines", "back\\slash", "#hash", "Ñ", None]
+    names = [" padded ", 'a "quote", a comma', "two\nlines", "back\\slash", "#hash", "Ñ", "", None]
     rows = literal_table(spark, zip(names, range(len(names))), "name string, no int")
     with publishing(spark, output_dir) as release:
         assert_same_rows(release.write("names", rows, "csv"), rows)
 
 
+def test_an_export_without_line_breaks_reads_back_in_splits(spark, sample_dir, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "20000"})
+    exported = extracts.export_csv(spark, sample_dir)
+    assert exported.select(F.spark_partition_id()).distinct().count() > len(exported.inputFiles())
+
+
+def test_any_published_table_can_be_exported(spark, awkward_dir, output_dir):
+    facts = staging.build_fact_loans(spark, awkward_dir, output_dir)
+    assert_same_rows(extracts.export_csv(spark, output_dir, table="loan_load"), facts)
+
+
+def test_appended_folders_stay_few_and_lose_no_row(spark, output_dir):
+    most_folders = 0
+    for no in range(66):
+        with publishing(spark, output_dir) as release:
+            release.append("numbers", spark.range(no, no + 1, numPartitions=1))
+            release.compact("numbers")
+        most_folders = max(most_folders, len(release.paths("numbers")))
+    assert (most_folders, len(release.paths("numbers"))) == (14, 3)
+    assert rows_of(release.read("numbers")) == [(no,) for no in range(66)]
+
+
 def test_scratch_tables_go_to_the_sessions_shared_folder(spark):
     (path,) = materialize(spark.range(1, numPartitions=1)).inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in path
@@ -107,17 +129,19 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 def test_csv_columns_are_found_by_name(spark, tmp_path):
     path = tmp_path / "loans.csv"
     path.write_text('extra, dti_cat ,ltv\n"a,b",36.0,80.005\nc,NA,\n')
-    typed = read_csv(spark, str(path), schema_of("ltv", "dti_cat"))
+    typed = Tables(spark, tmp_path).read("loans", schema_of("ltv", "dti_cat"))
     assert rows_of(typed) == [(Decimal("80.01"), 36), (None, None)]
-    inferred = read_csv(spark, str(path))
-    assert inferred.dtypes == [("extra", "string"), ("dti_cat", "double"), ("ltv", "double")]
+    inferred = intake.infer_file_schemas(spark, csv_folder=str(tmp_path))
+    kinds = dict(rows_of(inferred, "column_name", "inferred_type"))
+    assert kinds == {"extra": "string", "dti_cat": "double", "ltv": "double"}
 
 
 def test_csv_files_with_different_column_orders_are_not_mixed_up(spark, tmp_path):
-    (tmp_path / "a.csv").write_text("ltv,dti_cat\n80,36\n")
-    (tmp_path / "b.csv").write_text("dti_cat,ltv\n36,80\n")
+    (tmp_path / "loans.csv").mkdir()
+    (tmp_path / "loans.csv" / "a.csv").write_text("ltv,dti_cat\n80,36\n")
+    (tmp_path / "loans.csv" / "b.csv").write_text("dti_cat,ltv\n36,80\n")
     with pytest.raises((PySparkException, Py4JJavaError), match="header does not conform"):
-        read_csv(spark, str(tmp_path), schema_of("ltv", "dti_cat")).collect()
+        Tables(spark, tmp_path).read("loans", schema_of("ltv", "dti_cat")).collect()
 
 
 def test_downloaded_delinquency_files_load_as_they_are(spark, tmp_path):
@@ -185,6 +209,18 @@ def test_reassembled_extracts_feed_the_analysis_without_multiplying_loans(spark,
     assert shares == [("Non-Underserved", 2, 0.5), ("Underserved", 2, 0.5)]
 
 
+def test_reassembly_keeps_every_enterprise_and_the_version_of_most_loans(spark, tmp_path):
+    loans = [loan(area_concentrated_poverty=1)] * 98 + [loan()]
+    raw = write_tables(tmp_path, loan_records=[*loans, loans[0] | {"enterprise": 3}])
+    output = str(tmp_path / "staging")
+    extracts.extract_loans(spark, raw, output)
+    extracts.extract_tracts(spark, raw, output)
+    rebuilt = extracts.reassemble_extracts(spark, output, output)
+    cohorts = rebuilt.groupBy("enterprise", "area_concentrated_poverty").count()
+    assert rows_of(cohorts) == [(1, 1, 99), (3, 1, 1)]
+    assert rows_of(current_release(spark, output).read("tract_conflicts")) == [(17, 31, 100, 2)]
+
+
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     files = {
         "large + 100% (1).csv": [f"line {no}" if no % 7 else "" for no in range(1, 1500)],

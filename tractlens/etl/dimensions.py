@@ -12,7 +12,7 @@ from tractlens.operators.keys import surrogate_keys
 from tractlens.operators.profiling import key_text
 from tractlens.operators.sizing import sized
 from tractlens.schemas import BORROWER_CODES, COUNTY_KEY, MAX_LENGTHS, TRACT_ATTRIBUTES, TRACT_KEY
-from tractlens.sources.workspace import literal_table
+from tractlens.sources.workspace import literal_table, materialize
 
 TRACT_NATURAL_KEY = ("county_id", "tract_2020")
 
@@ -53,7 +53,7 @@ def distinct_counties(rows: DataFrame) -> DataFrame:
 def county_dimension(named_counties: DataFrame, states: DataFrame) -> DataFrame:
     """Distinct counties with their own ids and their states'. Over-long names become null."""
     counties = named_counties.join(states.select("state_fips", "state_id"), "state_fips").select(
-        "state_id", *COUNTY_KEY, _fitting("county_name").alias("county_name")
+        "state_id", *COUNTY_KEY, fitting("county_name").alias("county_name")
     )
     return surrogate_keys(counties, COUNTY_KEY, "county_id")
 
@@ -68,6 +68,25 @@ def tract_versions(loans: DataFrame) -> DataFrame:
     return loans.groupBy(*TRACT_KEY, *TRACT_ATTRIBUTES).agg(F.count("*").alias("loans"))
 
 
+def located_versions(loans: DataFrame, county_ids: DataFrame) -> DataFrame:
+    """Each set of attributes that a tract shows, under its county's id if that has one."""
+    version = [*TRACT_KEY, *TRACT_ATTRIBUTES]
+    located = loans.select(version).distinct().join(county_ids, list(COUNTY_KEY), "left")
+    return located.select("county_id", *version)
+
+
+def versions_and_borrowers(loans: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """:func:`tract_versions` and the distinct borrower codes, from one pass over the loans."""
+    version = [*TRACT_KEY, *TRACT_ATTRIBUTES]
+    both = materialize(
+        loans.groupingSets([version, BORROWER_CODES], *version, *BORROWER_CODES).agg(
+            F.count("*").alias("loans"), (F.grouping("tract_2020") == 0).alias("is_version")
+        )
+    )
+    versions = both.where("is_version").select(*version, "loans")
+    return versions, both.where("NOT is_version").select(*BORROWER_CODES)
+
+
 def prevailing_versions(versions: DataFrame) -> DataFrame:
     """One row per tract: the attributes on most of its loans, and its number of ``versions``."""
     return most_frequent(versions, TRACT_KEY, TRACT_ATTRIBUTES, frequency="loans")
@@ -94,13 +113,14 @@ def over_long_names(rows: DataFrame, key: Sequence[str], name: str) -> DataFrame
     ).distinct()
 
 
-def _fitting(name: str) -> Column:
+def fitting(name: str) -> Column:
+    """A name if the warehouse can hold it, and otherwise null."""
     return F.when(F.length(name) <= MAX_LENGTHS[name], F.col(name))
 
 
 def _named_codes(listed: DataFrame, code: str, name: str, noun: str, only: int | None) -> DataFrame:
     """One row per code. Names are required here, so an unusable one is made from the code."""
-    best_name = F.min(_fitting(name)).alias(name)
+    best_name = F.min(fitting(name)).alias(name)
     if only is None:
         codes = listed.groupBy(code).agg(best_name)
     else:

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tractlens.concurrency import run_together
 from tractlens.domain import DEFAULT_METRO, DEFAULT_STATE, ENTERPRISE_NAMES
-from tractlens.etl import delinquency
-from tractlens.etl.dimensions import distinct_counties, prevailing_versions, tract_versions
-from tractlens.etl.loans import control_totals, in_metro
+from tractlens.errors import SourceError
+from tractlens.etl import delinquency, dimensions, load_files
+from tractlens.etl.loans import IdResolver, control_totals, in_metro
 from tractlens.operators.joins import lookup
 from tractlens.operators.reshape import stack
 from tractlens.operators.sizing import sized
@@ -26,6 +27,7 @@ from tractlens.sources.workspace import materialize
 # The name of each enterprise's extract, by enterprise code.
 LOAN_EXTRACTS = {code: f"loans_{name.lower()}" for code, name in ENTERPRISE_NAMES.items()}
 _OTHER_EXTRACT = "loans_enterprise_"
+MAX_EXTRACTS = 100
 
 
 def extract_loans(
@@ -44,7 +46,9 @@ def extract_loans(
     with publishing(spark, output_dir) as release:
         release.withdraw(name for name in release.tables if name.startswith(_OTHER_EXTRACT))
         counts = loans.groupBy("enterprise").agg(F.count("*").alias("loans"))
-        found = [row.enterprise for row in release.write("rows_kept", counts).collect()]
+        found = [row.enterprise for row in release.write("rows_kept", counts).take(MAX_EXTRACTS + 1)]
+        if len(found) > MAX_EXTRACTS:
+            raise SourceError(f"The loans name over {MAX_EXTRACTS} enterprises, which cannot be right.")
         names = {code: f"{_OTHER_EXTRACT}{code}".lower() for code in found} | LOAN_EXTRACTS
         parts = (F.when(loans.enterprise.eqNullSafe(code), no) for no, code in enumerate(names))
         extracts = dict.fromkeys(names.values(), LOAN_EXTRACT_COLUMNS)
@@ -59,10 +63,14 @@ def extract_tracts(
     state: int = DEFAULT_STATE,
     metro: int = DEFAULT_METRO,
 ) -> DataFrame:
-    """Stage the distinct tract rows that the area's loans carry, one per version of a tract."""
-    tracts = _area_loans(spark, data_dir, state, metro).select(*TRACT_KEY, *TRACT_ATTRIBUTES)
+    """Stage the distinct tract rows that the area's loans carry, one per version of a tract.
+
+    ``tract_loan_counts`` has the same rows with the number of loans that carry each.
+    """
+    versions = dimensions.tract_versions(_area_loans(spark, data_dir, state, metro))
     with publishing(spark, output_dir) as release:
-        return release.write("tracts", tracts.distinct(), "csv")
+        counted = release.write("tract_loan_counts", versions, "csv")
+        return release.write("tracts", counted.drop("loans"), "csv")
 
 
 def extract_borrowers(
@@ -89,7 +97,7 @@ def scope_delinquency(
 
     Returns each kept row's labels, cleaned code and number of filled months.
     """
-    counties = materialize(distinct_counties(_area_loans(spark, data_dir, state, metro)))
+    counties = materialize(dimensions.distinct_counties(_area_loans(spark, data_dir, state, metro)))
     kept = {
         kind: delinquency.in_counties(wide, counties)
         for kind, wide in Tables(spark, data_dir).wide_delinquency().items()
@@ -126,15 +134,26 @@ def reassemble_extracts(
 ) -> DataFrame:
     """Join the staged loan and tract extracts back into a table of ``loan_records``.
 
-    The dashboard and the study can then run where only the extracts are at hand. A tract that was
-    staged in several versions multiplies no loan. Extracts carry no borrower codes, so those are
-    null.
+    The dashboard and the study can then run where only the extracts are at hand. Every loan of every
+    enterprise's extract comes back once. A tract that was staged in several versions takes that of
+    most loans, and is listed in ``tract_conflicts``. Extracts carry no borrower codes.
     """
-    tracts = Tables(spark, data_dir).read("tracts", schema_of(*TRACT_KEY, *TRACT_ATTRIBUTES))
-    attributes = sized(prevailing_versions(tract_versions(tracts)))
-    loans = lookup(reload_loan_extracts(spark, data_dir), attributes, TRACT_KEY)
+    tables = Tables(spark, data_dir)
+    staged = Tables(spark, tables.first_with_all(list(LOAN_EXTRACTS.values())))
+    others = sorted(name for name in staged.names() if name.startswith(_OTHER_EXTRACT))
+    names, schema = [*LOAN_EXTRACTS.values(), *others], schema_of(*LOAN_EXTRACT_COLUMNS)
+    counted = schema_of(*TRACT_KEY, *TRACT_ATTRIBUTES).add("loans", "long")
+    versions = tables.read("tract_loan_counts", counted)
+    attributes = sized(dimensions.prevailing_versions(versions))
+    loans = lookup(stack(staged.read(name, schema) for name in names), attributes, TRACT_KEY)
     with publishing(spark, output_dir) as release:
-        return release.write("loan_records", loans.to(INPUT_SCHEMAS["loan_records"]))
+        release.write_all(
+            {
+                "loan_records": loans.to(INPUT_SCHEMAS["loan_records"]),
+                "tract_conflicts": dimensions.conflicting_tracts(versions),
+            }
+        )
+    return release.read("loan_records")
 
 
 def export_csv(
@@ -143,9 +162,33 @@ def export_csv(
     output_dir: str | None = None,
     table: str = "wh_delinquency",
 ) -> DataFrame:
-    """Export a whole table as CSV with a header, and return it as read back."""
+    """Export any input or published table as CSV with a header, and return it as read back."""
+    tables = Tables(spark, data_dir)
+    rows = tables[table] if table in INPUT_SCHEMAS else tables.as_stored(table)
+    with publishing(spark, output_dir) as release:
+        return release.write(table, rows, "csv")
+
+
+def export_load_files(
+    spark: SparkSession, data_dir: DataDir, output_dir: str | None = None
+) -> DataFrame:
+    """Export tracts, loans and delinquency as six CSV files for a database; return control totals.
+
+    Ids are those of the stored dimensions. The totals come from the files as read back.
+    """
+    tables = Tables(spark, data_dir)
+    loans, county_ids = tables["loan_records"], dimensions.county_directory(tables["wh_counties"])
+    tracts = dimensions.located_versions(loans, county_ids)
+    facts = IdResolver(*tables.loan_dimensions()).resolve(loans)
+    rates = delinquency.delinquency_facts(tables.wide_delinquency(), county_ids)
     with publishing(spark, output_dir) as release:
-        return release.write(table, Tables(spark, data_dir)[table], "csv")
+        run_together(
+            spark,
+            lambda: load_files.write_tracts(release, tracts),
+            lambda: load_files.write_loans(release, facts),
+            lambda: load_files.write_delinquency(release, rates),
+        )
+    return load_files.column_totals(release)
 
 
 def _area_loans(spark: SparkSession, data_dir: DataDir, state: int, metro: int) -> DataFrame:

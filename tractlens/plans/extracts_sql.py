@@ -4,10 +4,12 @@ from tractlens.plans.shared_sql import (
     BORROWER_CODES,
     IN_AREA,
     LOAN_EXTRACT,
+    MEASURES,
     REGIONS,
     TRACT_ATTRIBUTES,
     TRACT_KEY,
 )
+from tractlens.plans.staging_sql import BUILD_DIM_TRACT, BUILD_FACT_DELINQUENCY, BUILD_FACT_LOANS
 
 EXTRACT_LOANS = f"SELECT {LOAN_EXTRACT} FROM loan_records WHERE {IN_AREA}"
 
@@ -24,3 +26,31 @@ FROM {REGIONS} SEMI JOIN (FROM loan_records WHERE {IN_AREA}) USING (state_fips,
 """
 
 EXPORT_CSV = "SELECT * FROM wh_delinquency"
+
+_LOANS = (BUILD_FACT_LOANS, f"borrower_id, tract_id, cbsa_id, enterprise_id, {MEASURES}")
+_RATES = (BUILD_FACT_DELINQUENCY, "county_id, year_month, delinquency_rate, delinquency_type")
+_LOAD_FILES = {
+    "tracts": (BUILD_DIM_TRACT, f"county_id, tract_2020, {TRACT_ATTRIBUTES}", "true"),
+    "loans_fnma": (*_LOANS, "enterprise_id = 1"),
+    "loans_fhlmc": (*_LOANS, "enterprise_id = 2"),
+    "loans_other": (*_LOANS, "enterprise_id IS NULL"),
+    "delinquency_30_89": (*_RATES, "delinquency_type = '30_89'"),
+    "delinquency_90_plus": (*_RATES, "delinquency_type = '90_plus'"),
+}
+_NUMBERS = {"year_month": "year_month - DATE '1970-01-01'", "delinquency_type": "NULL::INT"}
+
+
+def _control_totals(load_file: str, rows: str, columns: str, condition: str) -> str:
+    figures = (
+        f"""struct_pack(column_name := '{name}', column_no := {no}, row_count := count(*),
+            null_count := count(*) - count({name}),
+            control_total := sum({_NUMBERS.get(name, name)})::DECIMAL(38, 4))"""
+        for no, name in enumerate(columns.replace(",", " ").split(), 1)
+    )
+    return f"""SELECT '{load_file}' AS load_file, unnest([{", ".join(figures)}], recursive := true)
+               FROM ({rows}) WHERE {condition}"""
+
+
+EXPORT_LOAD_FILES = " UNION ALL ".join(
+    _control_totals(name, *definition) for name, definition in _LOAD_FILES.items()
+)

@@ -58,11 +58,9 @@ def build_dim_tract(
     What a load would refuse is reported in ``tract_conflicts`` and ``unplaced_tracts``.
     """
     tables = Tables(spark, data_dir)
-    version = [*TRACT_KEY, *TRACT_ATTRIBUTES]
-    versions = tables["loan_records"].select(version).distinct()
     county_ids = dimensions.county_directory(tables["wh_counties"])
-    located = versions.join(county_ids, list(COUNTY_KEY), "left")
-    keyed = surrogate_keys(located.select("county_id", *version), version, "tract_id")
+    located = dimensions.located_versions(tables["loan_records"], county_ids)
+    keyed = surrogate_keys(located, [*TRACT_KEY, *TRACT_ATTRIBUTES], "tract_id")
     with publishing(spark, output_dir) as release:
         tracts = release.write("tract_load", keyed)
         release.write_all(
