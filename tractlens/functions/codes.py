@@ -19,6 +19,13 @@ def strip_apostrophes(text: str) -> Column:
     return F.replace(F.col(text), F.lit("'"), F.lit(""))
 
 
+def to_number_or_null(text: str) -> Column:
+    """The number in a text, apostrophes aside, with any sign, fraction or exponent; else null."""
+    # A cast alone would also take NaN, hexadecimal numbers and suffixes such as the d of 1d.
+    number = r"(?i)\A\s*([+-]?(?:(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:e[+-]?[0-9]+)?|inf(?:inity)?))\s*\z"
+    return F.regexp_extract(strip_apostrophes(text), number, 1).try_cast("double")
+
+
 def parse_fips(text: str) -> Column:
     """The number in a county code such as ``'17031'`` or ``17031.0``; null for any other text."""
     digits = F.regexp_extract(strip_apostrophes(text), r"\A *\+?([0-9]+)(?:\.0*)? *\z", 1)

@@ -180,7 +180,7 @@ def bare_region_codes(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 
 def region_numbers(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each region's code as a number, null where it is none."""
-    number = codes.parse_fips("fips_code").alias("fips")
+    number = codes.to_number_or_null("fips_code").alias("fips")
     return release_regions(spark, data_dir).select("delinquency_type", "fips_code", number)
 
 

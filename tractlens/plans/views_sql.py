@@ -89,7 +89,11 @@ BARE_REGION_CODES = f"""
 SELECT delinquency_type, fips_code, replace(fips_code, chr(39), '') AS bare_code FROM {REGIONS}
 """
 
-REGION_NUMBERS = f"SELECT delinquency_type, fips_code, fips FROM {REGIONS}"
+REGION_NUMBERS = f"""
+SELECT delinquency_type, fips_code,
+       nullif(TRY_CAST(replace(fips_code, chr(39), '') AS DOUBLE), 'NaN') AS fips
+FROM {REGIONS}
+"""
 
 REGION_COUNTIES = f"SELECT delinquency_type, fips_code, state_fips, county_fips FROM {REGIONS}"
 
