@@ -40,6 +40,8 @@ GENERATED_IDS = {
     "dim_tract_upsert": ["tract_id"],
     "seed_dimensions": ["id"],
     "tract_keys": ["tract_id"],
+    "warehouse_annual_load": ["county_id"],
+    "warehouse_from_delivery": ["cbsa_id"],
 }
 
 NEED_CASES = {

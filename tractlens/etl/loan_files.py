@@ -12,6 +12,7 @@ from tractlens.operators.coercion import coerce
 from tractlens.operators.joins import lookup
 from tractlens.operators.sizing import sized
 from tractlens.schemas import LOAN_COLUMNS, schema_of
+from tractlens.sources.releases import Release
 
 LINE_KEY = ("file_name", "line_no")
 
@@ -75,6 +76,18 @@ def parse_loan_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def write_parsed(release: Release, lines: DataFrame) -> DataFrame:
+    """Write ``loan_records`` and the quarantine of rejected lines, and return the loans."""
+    release.write_screened(
+        "loan_records",
+        parse_loan_lines(lines),
+        fault="reason",
+        accepted_columns=[*LINE_KEY, *LOAN_COLUMNS],
+        quarantined_columns=[*LINE_KEY, "line_text", "reason", "bad_columns"],
+    )
+    return release.read("loan_records")
+
+
 def rejections(parsed: DataFrame) -> DataFrame:
     """File, line, ``reason`` and ``bad_columns`` of the rejected lines."""
     # A generator rather than a filter, which would be pushed below the parsing and repeat all of it

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from tractlens.errors import SourceError
 from tractlens.etl import deliveries, loan_files
 from tractlens.etl.loan_files import LINE_KEY
-from tractlens.schemas import LOAN_COLUMNS
 from tractlens.sources.releases import publishing
 from tractlens.sources.tables import DataDir, Tables
 
@@ -28,16 +27,10 @@ def loan_files_ingest(
     """
     lines = _delivery(spark, data_dir, csv_folder)
     with publishing(spark, output_dir) as release:
-        release.write_screened(
-            "loan_records",
-            loan_files.parse_loan_lines(lines),
-            fault="reason",
-            accepted_columns=[*LINE_KEY, *LOAN_COLUMNS],
-            quarantined_columns=[*LINE_KEY, "line_text", "reason", "bad_columns"],
-        )
+        loans = loan_files.write_parsed(release, lines)
         rejected = release.read("loan_records_quarantine")
         release.write("file_report", deliveries.load_report(lines, rejected))
-    return release.read("loan_records")
+    return loans
 
 
 def loan_files_rejects(

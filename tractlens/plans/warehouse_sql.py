@@ -1,6 +1,14 @@
 """What the published warehouses must hold, in DuckDB SQL."""
 
-from tractlens.plans.shared_sql import BORROWER_CODES, HAS_TRACT, IN_AREA, RELEASE_CELLS
+from tractlens.plans.intake_sql import COPIED_FILES, LOAN_FILES_INGEST
+from tractlens.plans.shared_sql import (
+    BORROWER_CODES,
+    HAS_TRACT,
+    IN_AREA,
+    RELEASE_CELLS,
+    RESOLVED_LOANS,
+    TRACT_KEY,
+)
 
 METRO_WAREHOUSE_BUILD = f"""
 WITH loaded AS (FROM loan_records WHERE {IN_AREA} AND {HAS_TRACT} AND enterprise IN (1, 2))
@@ -33,6 +41,50 @@ SELECT state_fips, count(DISTINCT county_fips) AS counties,
 FROM loaded LEFT JOIN months USING (state_fips) GROUP BY state_fips
 """
 
+WAREHOUSE_FROM_DELIVERY = f"""
+WITH loaded AS MATERIALIZED (
+    FROM ({LOAN_FILES_INGEST})
+    WHERE {HAS_TRACT} AND enterprise IN (1, 2)
+      AND state_fips IN (SELECT state_fips FROM county_list)
+      AND file_name IN (SELECT original_file FROM ({COPIED_FILES}))
+), months AS (
+    SELECT cbsa_metro_code, count(*) AS cells
+    FROM (SELECT DISTINCT cbsa_metro_code, state_fips, county_fips FROM loaded)
+    JOIN {RELEASE_CELLS} USING (state_fips, county_fips) GROUP BY ALL
+)
+SELECT cbsa_metro_code, count(line_no) AS loans,
+       count(DISTINCT (state_fips, county_fips)) FILTER (line_no > 0) AS counties,
+       count(DISTINCT ({TRACT_KEY})) FILTER (line_no > 0) AS tracts,
+       count(DISTINCT ({BORROWER_CODES})) FILTER (line_no > 0) AS borrowers,
+       sum(upb_orig)::DECIMAL(26, 2) AS upb_total, coalesce(max(cells), 0) AS delinquency_rows
+FROM (SELECT DISTINCT cbsa_metro_code FROM wh_metros)
+LEFT JOIN loaded USING (cbsa_metro_code) LEFT JOIN months USING (cbsa_metro_code)
+GROUP BY cbsa_metro_code
+"""
+
+WAREHOUSE_ANNUAL_LOAD = f"""
+WITH added AS (
+    SELECT state_fips, county_fips, count(*) AS loans, sum(upb_orig) AS upb,
+           count(DISTINCT tract_2020) FILTER (tract_id IS NULL) AS tracts,
+           count(*) FILTER (borrower_id IS NULL) AS with_new_borrower
+    FROM {RESOLVED_LOANS} WHERE {HAS_TRACT} AND cbsa_id + enterprise_id IS NOT NULL GROUP BY ALL
+), stored AS (
+    SELECT state_fips, county_fips, county_id, county_name, count(DISTINCT tract_id) AS tracts,
+           count(loan_id) AS loans, sum(upb_orig) AS upb
+    FROM wh_counties LEFT JOIN wh_tracts USING (county_id) LEFT JOIN wh_loans USING (tract_id)
+    GROUP BY ALL
+)
+SELECT state_fips, county_fips, county_id AS stored_county_id,
+       CASE WHEN county_id IS NOT NULL THEN stored.county_name
+            WHEN length(listed.county_name) <= 100 THEN listed.county_name END AS county_name,
+       coalesce(stored.tracts, 0) AS tracts_before, coalesce(added.tracts, 0) AS tracts_added,
+       coalesce(stored.loans, 0) AS loans_before, coalesce(added.loans, 0) AS loans_added,
+       coalesce(with_new_borrower, 0) AS new_borrower_loans,
+       coalesce(stored.upb + added.upb, stored.upb, added.upb)::DECIMAL(26, 2) AS upb_total
+FROM stored FULL JOIN added USING (state_fips, county_fips)
+LEFT JOIN county_list listed USING (state_fips, county_fips)
+"""
+
 WAREHOUSE_PUBLISH = """
 WITH metros AS (FROM wh_metros WHERE length(cbsa_metro_name) <= 200),
 counties AS (FROM wh_counties WHERE county_name IS NULL OR length(county_name) <= 100),

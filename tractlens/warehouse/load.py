@@ -15,7 +15,7 @@ from tractlens.operators.reshape import stack_labelled
 from tractlens.sources.filesystem import Folder
 from tractlens.sources.releases import Release
 from tractlens.warehouse.integrity import require_clean, row_faults
-from tractlens.warehouse.model import TABLES, Table
+from tractlens.warehouse.model import LOAD_LOG, TABLES, Table
 
 # The tables of one wave refer only to tables of earlier waves.
 _WAVES = (
@@ -31,6 +31,7 @@ def load_staged(release: Release, staged: Mapping[str, DataFrame]) -> None:
     References are checked against the rows that were accepted, so a quarantined row takes its
     children with it. Repeated ids leave no way to tell which row is meant, and fail the load.
     """
+    release.withdraw(release.tables.keys() & {LOAD_LOG})
     release.write("dim_enterprise", enterprise_dimension(release.spark))
     for wave in _WAVES:
         run_together(release.spark, *(partial(_load, release, name, staged[name]) for name in wave))
