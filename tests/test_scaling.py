@@ -196,3 +196,29 @@ def test_statistics_read_the_loans_once_inside_the_jvm(spark, sample_dir, plan_o
     plan = plan_of(job(spark, sample_dir))
     assert plan.count("loan_records.parquet") == 1
     assert not re.search("Python|InArrow|InPandas|Window|Cartesian|NestedLoop", plan)
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "scans"),
+    [
+        (warehouse.metro_warehouse_build, "loan_records", 2),
+        (warehouse.national_warehouse_build, "loan_records", 2),
+        (dashboard.dashboard_refresh, "loan_records", 3),
+        (dashboard.dashboard_refresh, "wh_delinquency", 2),
+        (disparities.delinquency_by_underserved, "loan_records", 1),
+    ],
+)
+def test_large_tables_are_read_only_so_often(spark, awkward_dir, monkeypatch, job, table, scans):
+    reads, as_stored = spark.sparkContext.accumulator(0), Tables.as_stored
+
+    def count_read(batches):
+        reads.add(1)
+        return batches
+
+    def counting(tables: Tables, name: str):
+        rows = as_stored(tables, name)
+        return rows.mapInArrow(count_read, rows.schema) if name == table else rows
+
+    monkeypatch.setattr(Tables, "as_stored", counting)
+    job(spark, awkward_dir).collect()
+    assert reads.value == scans

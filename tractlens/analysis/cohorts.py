@@ -17,13 +17,14 @@ from tractlens.domain import (
 )
 from tractlens.etl.loans import has_cohort, has_enterprise, label_loans
 from tractlens.functions.codes import decode
-from tractlens.functions.exact import mean
+from tractlens.functions.exact import partial_means, ratio
 from tractlens.functions.formatting import dollars, fixed, scientific
 from tractlens.functions.significance import STRICTEST_LEVEL, stars, verdict
 from tractlens.operators.distributions import histogram
 from tractlens.operators.filters import all_present
 from tractlens.operators.hypothesis_tests import (
     mean_difference,
+    merged_moments,
     pooled_ttest,
     sample_mean,
     sample_moments,
@@ -36,14 +37,23 @@ HISTOGRAM_BINS = 50
 BOOTSTRAP_RESAMPLES = 200
 
 
-def cohort_shares(loans: DataFrame) -> DataFrame:
-    """The loans of each cohort that occurs, and their share of the loans of both."""
-    sizes = {name: F.count_if(F.col(POVERTY_FLAG) == flag) for flag, name in COHORT_NAMES.items()}
-    shares = {
-        name: {"loans": size, "share": F.try_divide(size, F.count("*"))}
-        for name, size in sizes.items()
-    }
-    return loans.where(has_cohort()).select(row_per_entry("underserved", shares)).where("loans > 0")
+def cohort_cells(loans: DataFrame, *figures: Column) -> DataFrame:
+    """Per enterprise and poverty flag: the loans, the totals of their terms, and further figures."""
+    return loans.groupBy("enterprise", POVERTY_FLAG).agg(
+        F.count("*").alias("loans"),
+        *partial_means(loans, *TERMS),
+        *(F.var_pop(term).alias(f"{term}_variance") for term in TERMS),
+        *figures,
+    )
+
+
+def cohort_shares(cells: DataFrame) -> DataFrame:
+    """The loans of each cohort among :func:`cohort_cells`, and their share of the loans of both."""
+    shares = {}
+    for flag, name in COHORT_NAMES.items():
+        size = F.sum(F.when(F.col(POVERTY_FLAG) == flag, F.col("loans")))
+        shares[name] = {"loans": size, "share": size / F.sum("loans")}
+    return cells.where(has_cohort()).select(row_per_entry("underserved", shares)).where("loans > 0")
 
 
 def term_moments(loans: DataFrame) -> DataFrame:
@@ -51,6 +61,11 @@ def term_moments(loans: DataFrame) -> DataFrame:
     return sample_moments(loans, POVERTY_FLAG, TERMS)
 
 
+def merged_term_moments(cells: DataFrame) -> DataFrame:
+    """:func:`term_moments` from :func:`cohort_cells`, without another pass over the loans."""
+    return merged_moments(cells, POVERTY_FLAG, TERMS)
+
+
 def term_means(moments: DataFrame) -> DataFrame:
     """The mean of each term in each cohort, as a number and as chart text."""
 
@@ -128,15 +143,11 @@ def term_histogram(loans: DataFrame, term: str, bins: int = HISTOGRAM_BINS) -> D
     return counts.withColumnRenamed("frequency", "loans")
 
 
-def enterprise_means(loans: DataFrame) -> DataFrame:
-    """Mean terms per enterprise and cohort, and the number of loans that have a rate."""
-    means = (
-        loans.where(has_enterprise() & has_cohort())
-        .groupBy("enterprise", POVERTY_FLAG)
-        .agg(
-            *(mean(loans, term).alias(name) for term, name in TERM_MEANS.items()),
-            F.count("rate_orig").alias("rated_loans"),
-        )
+def enterprise_means(cells: DataFrame) -> DataFrame:
+    """Mean terms of the known :func:`cohort_cells`, and the number of loans that have a rate."""
+    return label_loans(cells.where(has_enterprise() & has_cohort())).select(
+        "enterprise_name",
+        "underserved",
+        *(ratio(F.col(f"{t}_sum"), F.col(f"{t}_count")).alias(n) for t, n in TERM_MEANS.items()),
+        F.col("rate_orig_count").alias("rated_loans"),
     )
-    labels = ("enterprise_name", "underserved")
-    return label_loans(means).select(*labels, *TERM_MEANS.values(), "rated_loans")

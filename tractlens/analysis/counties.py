@@ -124,13 +124,16 @@ def delinquency_by_lending_group(
     loans: DataFrame, counties: DataFrame, delinquency: DataFrame
 ) -> DataFrame:
     """Monthly mean delinquency of the counties above (``high``) and not above the overall share."""
-    underserved, flagged = loans.agg(F.count_if(is_underserved()), F.count_if(has_cohort())).first()
+    lending = lending_summary(loans.where(has_cohort()))
+    lending = materialize(lending.select(*COUNTY_KEY, "underserved_loans", "flagged_loans"))
+    totals = lending.agg(F.sum("underserved_loans"), F.sum("flagged_loans")).first()
+    underserved, flagged = (total or 0 for total in totals)
     # The two shares are compared by cross-multiplying, which is exact.
     is_high = (
         F.col("underserved_loans") * Decimal(flagged)
         > F.col("flagged_loans") * Decimal(underserved)
     )
-    groups = counties.join(lending_summary(loans.where(has_cohort())), list(COUNTY_KEY)).select(
+    groups = counties.join(lending, list(COUNTY_KEY)).select(
         "county_id", F.when(is_high, "high").otherwise("low").alias("county_group")
     )
     rates = delinquency.where(

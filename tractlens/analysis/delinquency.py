@@ -1,6 +1,6 @@
 """Monthly delinquency series: the tables behind the charts, and the holes in them.
 
-Counties are chosen as ``(state, county)`` pairs, and a county without a name cannot be charted.
+Counties are chosen as ``(state, county)`` pairs or by name. One without a name cannot be charted.
 """
 
 from collections.abc import Sequence
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tractlens.domain import DELINQUENCY_TYPES
 from tractlens.etl.delinquency import serious
-from tractlens.functions.exact import mean
+from tractlens.functions.exact import mean, partial_means, ratio
 from tractlens.operators.filters import all_present, is_among
 from tractlens.operators.joins import lookup
 from tractlens.operators.keys import row_numbers
@@ -29,44 +29,66 @@ def chosen_counties(counties: DataFrame, chosen: Counties | None = None) -> Data
     return sized(named.where(is_among(COUNTY_KEY, chosen)).select("county_id", "county_name"))
 
 
-def picker_options(delinquency: DataFrame, counties: DataFrame) -> DataFrame:
-    """The distinct names of counties with a serious delinquency series, numbered in sort order."""
-    reported = serious(delinquency).select("county_id").distinct()
+def counties_named(counties: DataFrame, names: DataFrame) -> DataFrame:
+    """Id and name of every county that bears, exactly, one of the names in ``county_name``."""
+    return sized(counties.join(names, "county_name", "left_semi").select("county_id", "county_name"))
+
+
+def preselected_names(counties: DataFrame, preselected: Counties) -> DataFrame:
+    """The names of the preselected counties, and those that several counties share."""
+    is_chosen = F.bool_or(is_among(COUNTY_KEY, preselected)) | (F.count("*") > 1)
+    names = counties.groupBy("county_name").agg(is_chosen.alias("is_chosen"))
+    return names.where("is_chosen").select("county_name")
+
+
+def yearly_totals(delinquency: DataFrame) -> DataFrame:
+    """The totals of serious delinquency per county id and calendar year, undated rows under null."""
+    rates = serious(delinquency)
+    by_year = rates.groupBy("county_id", F.year("year_month").alias("calendar_year"))
+    return by_year.agg(*partial_means(rates, "delinquency_rate"))
+
+
+def picker_options(years: DataFrame, counties: DataFrame) -> DataFrame:
+    """The distinct names of the counties among :func:`yearly_totals`, numbered in sort order."""
+    reported = years.select("county_id").distinct()
     names = chosen_counties(counties).join(reported, "county_id").select("county_name").distinct()
     return row_numbers(names, ["county_name"], "sort_position")
 
 
-def monthly_series(delinquency: DataFrame, counties: DataFrame, chosen: Counties) -> DataFrame:
-    """Both series of the chosen counties in time order, with nothing averaged or filled in."""
+def monthly_series(delinquency: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Both series of the counties given by id and name, with nothing averaged or filled in."""
     known_types = delinquency.where(F.col("delinquency_type").isin(*DELINQUENCY_TYPES))
-    return (
-        lookup(known_types, chosen_counties(counties, chosen), ["county_id"], "inner")
-        .select(
-            "delinquency_id", "county_name", "delinquency_type", "year_month", "delinquency_rate"
-        )
-        .orderBy(F.asc_nulls_last("year_month"), "delinquency_id")
+    return lookup(known_types, chosen, ["county_id"], "inner").select(
+        "delinquency_id", "county_name", "delinquency_type", "year_month", "delinquency_rate"
     )
 
 
-def yearly_cells(
-    delinquency: DataFrame, counties: DataFrame, chosen: Counties | None = None
-) -> DataFrame:
-    """Mean serious delinquency per chosen county and calendar year that has a rate."""
-    names = chosen_counties(counties, chosen)
-    rates = serious(delinquency).where(all_present("year_month", "delinquency_rate"))
-    if chosen is not None:
-        rates = rates.join(names, "county_id", "left_semi")
+def in_time_order(series: DataFrame) -> DataFrame:
+    """:func:`monthly_series` by month, undated rows last."""
+    return series.orderBy(F.asc_nulls_last("year_month"), "delinquency_id")
+
+
+def yearly_cells(years: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The mean of each dated :func:`yearly_totals` that has a rate, for the counties given."""
+    rate = ratio(F.col("delinquency_rate_sum"), F.col("delinquency_rate_count"))
     return (
-        rates.groupBy("county_id", F.year("year_month").alias("calendar_year"))
-        .agg(mean(rates, "delinquency_rate").alias("avg_rate"))
-        .join(names, "county_id")
-        .select("county_id", "county_name", "calendar_year", "avg_rate")
+        years.where("calendar_year IS NOT NULL AND delinquency_rate_count > 0")
+        .join(chosen, "county_id")
+        .select("county_id", "county_name", "calendar_year", rate.alias("avg_rate"))
     )
 
 
+def yearly_cells_by_name(series: DataFrame) -> DataFrame:
+    """Mean serious delinquency of :func:`monthly_series` per year, pooling counties of one name."""
+    rates = serious(series).where(all_present("year_month", "delinquency_rate"))
+    by_year = rates.groupBy("county_name", F.year("year_month").alias("calendar_year"))
+    return by_year.agg(mean(rates, "delinquency_rate").alias("avg_rate"))
+
+
 def yearly_grid(cells: DataFrame) -> DataFrame:
-    """:func:`yearly_cells` with one row per county and one column per year."""
-    return pivot_mean(cells, ["county_id", "county_name"], "calendar_year", "avg_rate")
+    """Yearly cells with one row per county, or name, and one column per year."""
+    index = [name for name in cells.columns if name not in ("calendar_year", "avg_rate")]
+    return pivot_mean(cells, index, "calendar_year", "avg_rate")
 
 
 def missing_months(delinquency: DataFrame) -> DataFrame:

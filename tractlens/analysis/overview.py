@@ -1,5 +1,7 @@
 """Headline figures and loan volumes."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,11 +14,18 @@ from tractlens.schemas import COUNTY_KEY, LOAN_KEY, TRACT_KEY
 _SKETCH_BITS = 14
 
 
-def headline_figures(loans: DataFrame, county_list: DataFrame) -> DataFrame:
-    """One row of exact counts: loans, tract numbers, named counties and the underserved part."""
-    tracts = loans.groupBy(*TRACT_KEY).agg(
+def place_counts(loans: DataFrame, key: Sequence[str] = TRACT_KEY) -> DataFrame:
+    """The number of ``loans``, and of ``underserved`` ones, in each tract or county."""
+    return loans.groupBy(*key).agg(
         F.count("*").alias("loans"), F.count_if(is_underserved()).alias("underserved")
     )
+
+
+def headline_figures(tracts: DataFrame, county_list: DataFrame) -> DataFrame:
+    """One row of exact counts from the tracts' :func:`place_counts`.
+
+    It has loans, tract numbers, named counties and the underserved part.
+    """
     counts = name_counties(tracts, county_list).selectExpr(
         "coalesce(sum(loans), 0) AS total_loans",
         "count(DISTINCT tract_2020) AS census_tracts",
@@ -38,9 +47,9 @@ def underserved_counts(loans: DataFrame) -> DataFrame:
     )
 
 
-def county_volumes(loans: DataFrame, county_list: DataFrame) -> DataFrame:
-    """The number of loans in each named county, the smallest first."""
-    volumes = loans.groupBy(*COUNTY_KEY).agg(F.count("*").alias("loans"))
+def county_volumes(places: DataFrame, county_list: DataFrame) -> DataFrame:
+    """The loans of :func:`place_counts` in each named county, the smallest first."""
+    volumes = places.groupBy(*COUNTY_KEY).agg(F.sum("loans").alias("loans"))
     return (
         name_counties(volumes, county_list)
         .where(all_present("county_name"))

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from tractlens.domain import POVERTY_FLAG, TERMS
 from tractlens.etl.delinquency import serious
-from tractlens.functions.exact import merged_mean, partial_means
+from tractlens.functions.exact import mean, merged_mean, partial_means
+from tractlens.operators.joins import lookup
 from tractlens.sources.tables import Tables
 
 
@@ -69,11 +70,13 @@ class BusinessQuestions:
 
     def delinquency_trend(self) -> DataFrame:
         """Mean serious delinquency per county name and month, in time order."""
-        monthly = serious(self._rate_totals("county_id", "delinquency_type", "year_month"))
+        # The rates are already one per county and month, so nothing is gained by reducing first.
+        rates = serious(self._tables["wh_delinquency"])
+        names = self._tables["wh_counties"].select("county_id", "county_name")
         return (
-            self._named(monthly)
+            lookup(rates, names, ["county_id"], "inner")
             .groupBy("county_name", "year_month")
-            .agg(merged_mean("delinquency_rate").alias("avg_delinquency"))
+            .agg(mean(rates, "delinquency_rate").alias("avg_delinquency"))
             .orderBy(F.asc_nulls_last("year_month"), "county_name")
         )
 

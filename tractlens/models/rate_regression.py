@@ -5,7 +5,7 @@ Every function raises ``FitError`` if the features are linearly dependent or the
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tractlens.functions.exact import mean
@@ -41,6 +41,29 @@ def fit_rate_model(loans: DataFrame, features: Sequence[str] = FEATURES) -> Line
     return _fit(complete_cases(loans, features), features)
 
 
+def with_regression_sums(loans: DataFrame) -> tuple[DataFrame, Column]:
+    """All loans with the model's variables, and an aggregate of those that are complete cases.
+
+    The regression can so be part of another aggregation, and be finished by :func:`fit_from_sums`.
+    """
+    sources = dict(zip((TARGET, *FEATURES), model_inputs()))
+    variables = [
+        least_squares.variable(loans, sources[name], f"model_{name}", 3 * (name == "income_k"))
+        for name in (*FEATURES, TARGET)
+    ]
+    is_case = all_present(*sources.values()).alias("is_case")
+    rows = loans.select("*", is_case, *variables)
+    names = rows.columns[-len(variables) :]
+    return rows, least_squares.product_sums(rows, names, "if(is_case, 1D, NULL)").alias("sums")
+
+
+def fit_from_sums(groups: DataFrame) -> LinearFit:
+    """:func:`fit_rate_model` from the groups' sums of :func:`with_regression_sums`."""
+    totals = groups.select(F.posexplode("sums")).groupBy("pos").agg(F.sum("col")).collect()
+    moments = least_squares.Moments.from_sums([*FEATURES, TARGET], [s for _, s in sorted(totals)])
+    return moments.fit(FEATURES, TARGET, _min_degrees(FEATURES))
+
+
 def estimates(spark: SparkSession, fit: LinearFit) -> DataFrame:
     """Each ``term`` with its ``coefficient`` and classical ``std_error``."""
     terms = [INTERCEPT, *(FEATURE_TITLES[name] for name in fit.features)]

@@ -1,6 +1,7 @@
 """The two-sample t-test and the Pearson correlation test, each as one aggregation."""
 
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,9 @@ from tractlens.sources.workspace import materialize
 # A correlation this close to 1 or -1 differs from it only by rounding.
 _PERFECT = 1 - 1e-14
 
+# Wide enough for any sum of a measure, and narrow enough to be multiplied by a count exactly.
+_SUM_TYPE = "decimal(28, 4)"
+
 
 def sample_moments(
     rows: DataFrame, flag: str, metrics: Sequence[str], keys: Sequence[str] = ()
@@ -36,15 +40,28 @@ def sample_moments(
         *(exact_sum(split, name).alias(f"sum{name}") for name in samples),
         *(F.var_pop(name).alias(f"variance{name}") for name in samples),
     )
-    figures = [(figure, side) for figure in ("n", "sum", "variance") for side in (1, 0)]
-    per_metric = [
-        F.struct(
-            F.lit(metric).alias("metric"),
-            *(F.expr(f"{name}_{position}_{side} AS {name}_{side}") for name, side in figures),
-        )
-        for position, metric in enumerate(metrics)
-    ]
-    return moments.select(*keys, F.inline(F.array(*per_metric)))
+    return _row_per_metric(moments, metrics, keys)
+
+
+def merged_moments(parts: DataFrame, flag: str, metrics: Sequence[str]) -> DataFrame:
+    """:func:`sample_moments` of rows that have been reduced to a few parts for each flag.
+
+    A part has ``<metric>_count``, ``<metric>_sum`` and the population ``<metric>_variance``.
+    """
+    figures = []
+    for (position, metric), side in product(enumerate(metrics), (1, 0)):
+        count, total = (F.when(F.col(flag) == side, F.col(f"{metric}_{x}")) for x in ("count", "sum"))
+        mean, grand_mean = ratio(total, count), ratio(F.sum(total), F.sum(count))
+        within = F.try_divide(F.sum(count * F.col(f"{metric}_variance")), F.sum(count))
+        between = F.try_divide(F.sum(count * mean * mean), F.sum(count)) - grand_mean * grand_mean
+        # Equal means differ by exactly nothing, where the formula would leave rounding noise.
+        between = F.when(F.min(mean) < F.max(mean), F.greatest(between, F.lit(0.0))).otherwise(0.0)
+        figures += [
+            F.zeroifnull(F.sum(count)).alias(f"n_{position}_{side}"),
+            F.sum(total).cast(_SUM_TYPE).alias(f"sum_{position}_{side}"),
+            (within + between).alias(f"variance_{position}_{side}"),
+        ]
+    return _row_per_metric(parts.agg(*figures), metrics)
 
 
 def sample_mean(side: int, places: int | None = None) -> Column:
@@ -105,3 +122,17 @@ def pearson_test(rows: DataFrame, x: str, y: str) -> DataFrame:
     t_stat = r * F.sqrt(F.try_divide(degrees, 1 - r * r))
     p_value = F.when(F.abs(r) == 1, 0.0).otherwise(two_sided_p(t_stat, degrees))
     return points.withColumn("p_value", p_value)
+
+
+def _row_per_metric(
+    moments: DataFrame, metrics: Sequence[str], keys: Sequence[str] = ()
+) -> DataFrame:
+    figures = [(figure, side) for figure in ("n", "sum", "variance") for side in (1, 0)]
+    per_metric = [
+        F.struct(
+            F.lit(metric).alias("metric"),
+            *(F.expr(f"{name}_{position}_{side} AS {name}_{side}") for name, side in figures),
+        )
+        for position, metric in enumerate(metrics)
+    ]
+    return moments.select(*keys, F.inline(F.array(*per_metric)))

@@ -1,5 +1,6 @@
 """The tables behind the five dashboard tabs, singly and as one refresh."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,10 +10,13 @@ from tractlens.analysis.delinquency import Counties
 from tractlens.concurrency import run_together
 from tractlens.domain import DEFAULT_COUNTIES
 from tractlens.models import rate_regression
+from tractlens.models.rate_regression import fit_from_sums
 from tractlens.operators.profiling import row_counts
+from tractlens.operators.reshape import stack
+from tractlens.schemas import COUNTY_KEY
 from tractlens.sources.releases import publishing
 from tractlens.sources.tables import DataDir, Tables
-from tractlens.sources.workspace import cached
+from tractlens.sources.workspace import cached, literal_table
 
 
 def dashboard_refresh(
@@ -23,28 +27,33 @@ def dashboard_refresh(
 ) -> DataFrame:
     """Publish all eleven datasets together; return the number of rows in each.
 
-    ``counties`` are those of the monthly series. The heat map covers all. Loans and delinquency
-    rows get their cohort, enterprise and county labels within each dataset, mostly after they have
-    been totalled, so that no labelled copy of either table has to be stored.
+    ``counties`` are those of the monthly series. The heat map covers all. The loans are reduced three
+    times: by tract, by enterprise and cohort, and by rate. Labels are attached to those totals, so
+    no labelled copy of either large table has to be stored.
     """
     tables = Tables(spark, data_dir)
     loans, county_list = tables["loan_records"], tables["county_list"]
-    series = tables["wh_delinquency"], tables["wh_counties"]
-    moments = cohorts.term_moments(loans)
+    rates, stored_counties = tables["wh_delinquency"], tables["wh_counties"]
+    tracts = overview.place_counts(loans)
+    cells = cohorts.cohort_cells(*rate_regression.with_regression_sums(loans))
+    moments = cohorts.merged_term_moments(cells)
+    years = delinquency.yearly_totals(rates)
+    series = delinquency.monthly_series(rates, delinquency.chosen_counties(stored_counties, counties))
+    all_counties = delinquency.chosen_counties(stored_counties)
     datasets = {
-        "overview_kpis": lambda: overview.headline_figures(loans, county_list),
-        "loan_volume_by_county": lambda: overview.county_volumes(loans, county_list),
-        "underserved_share": lambda: cohorts.cohort_shares(loans),
+        "overview_kpis": lambda: overview.headline_figures(tracts, county_list),
+        "loan_volume_by_county": lambda: overview.county_volumes(tracts, county_list),
+        "underserved_share": lambda: cohorts.cohort_shares(cells),
         "cohort_means": lambda: cohorts.term_means(moments),
         "rate_distribution": lambda: cohorts.term_histogram(loans, "rate_orig"),
         "ttest_report": lambda: cohorts.term_test_report(moments),
-        "county_options": lambda: delinquency.picker_options(*series),
-        "delinquency_series": lambda: delinquency.monthly_series(*series, counties),
-        "delinquency_heatmap": lambda: delinquency.yearly_cells(*series),
-        "regression_report": lambda: _regression_report(loans),
-        "enterprise_comparison": lambda: cohorts.enterprise_means(loans),
+        "county_options": lambda: delinquency.picker_options(years, stored_counties),
+        "delinquency_series": lambda: delinquency.in_time_order(series),
+        "delinquency_heatmap": lambda: delinquency.yearly_cells(years, all_counties),
+        "regression_report": lambda: rate_regression.report(spark, fit_from_sums(cells)),
+        "enterprise_comparison": lambda: cohorts.enterprise_means(cells),
     }
-    with cached(moments), publishing(spark, output_dir) as release:
+    with cached(tracts, cells, moments, years, series), publishing(spark, output_dir) as release:
 
         def refresh(name: str) -> DataFrame:
             return release.write(name, datasets[name]())
@@ -56,18 +65,20 @@ def dashboard_refresh(
 def overview_kpis(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The headline figures: loans, tracts, counties and the underserved part."""
     tables = Tables(spark, data_dir)
-    return overview.headline_figures(tables["loan_records"], tables["county_list"])
+    tracts = overview.place_counts(tables["loan_records"])
+    return overview.headline_figures(tracts, tables["county_list"])
 
 
 def loan_volume_by_county(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The number of loans in each named county."""
     tables = Tables(spark, data_dir)
-    return overview.county_volumes(tables["loan_records"], tables["county_list"])
+    counties = overview.place_counts(tables["loan_records"], COUNTY_KEY)
+    return overview.county_volumes(counties, tables["county_list"])
 
 
 def underserved_share(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """How the loans split between underserved and other tracts."""
-    return cohorts.cohort_shares(Tables(spark, data_dir)["loan_records"])
+    return cohorts.cohort_shares(cohorts.cohort_cells(Tables(spark, data_dir)["loan_records"]))
 
 
 def cohort_means(spark: SparkSession, data_dir: DataDir) -> DataFrame:
@@ -90,7 +101,8 @@ def ttest_report(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 def county_options(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The sorted county names for the picker of the delinquency tab."""
     tables = Tables(spark, data_dir)
-    return delinquency.picker_options(tables["wh_delinquency"], tables["wh_counties"])
+    years = delinquency.yearly_totals(tables["wh_delinquency"])
+    return delinquency.picker_options(years, tables["wh_counties"])
 
 
 def delinquency_series(
@@ -98,7 +110,8 @@ def delinquency_series(
 ) -> DataFrame:
     """Both monthly delinquency series of the chosen counties."""
     tables = Tables(spark, data_dir)
-    return delinquency.monthly_series(tables["wh_delinquency"], tables["wh_counties"], counties)
+    chosen = delinquency.chosen_counties(tables["wh_counties"], counties)
+    return delinquency.in_time_order(delinquency.monthly_series(tables["wh_delinquency"], chosen))
 
 
 def delinquency_heatmap(
@@ -109,22 +122,52 @@ def delinquency_heatmap(
 ) -> DataFrame:
     """The cells of the county by year heat map. They are also published as a wide grid."""
     tables = Tables(spark, data_dir)
-    yearly = delinquency.yearly_cells(tables["wh_delinquency"], tables["wh_counties"], counties)
+    chosen = delinquency.chosen_counties(tables["wh_counties"], counties)
+    rates = tables["wh_delinquency"]
+    if counties is not None:
+        rates = rates.join(chosen, "county_id", "left_semi")
+    yearly = delinquency.yearly_cells(delinquency.yearly_totals(rates), chosen)
     with publishing(spark, output_dir) as release:
         cells = release.write("heatmap_cells", yearly)
         release.write("heatmap_grid", delinquency.yearly_grid(cells))
     return cells
 
 
+def delinquency_tab_by_names(
+    spark: SparkSession,
+    data_dir: DataDir,
+    output_dir: str | None = None,
+    names: Sequence[str] | None = None,
+) -> DataFrame:
+    """The data of all three delinquency charts for county names as ``county_options`` lists them.
+
+    A name chooses every county that bears it. Without ``names``, those of the preselected counties
+    and all shared ones are taken. Publishes ``chosen_series`` and the wide ``chosen_grid``.
+    """
+    tables = Tables(spark, data_dir)
+    if names is None:
+        picked = delinquency.preselected_names(tables["wh_counties"], DEFAULT_COUNTIES)
+    else:
+        picked = literal_table(spark, zip(names), "county_name string")
+    chosen = delinquency.counties_named(tables["wh_counties"], picked)
+    with publishing(spark, output_dir) as release:
+        rows = delinquency.monthly_series(tables["wh_delinquency"], chosen)
+        series = release.write("chosen_series", rows, partition_by="delinquency_type")
+        cells = delinquency.yearly_cells_by_name(series)
+        release.write("chosen_grid", delinquency.yearly_grid(cells))
+    lines = series.selectExpr("*", "delinquency_type AS chart", "double(delinquency_rate) AS rate")
+    charts = stack([lines, cells.selectExpr("*", "'heatmap' AS chart", "avg_rate AS rate")])
+    return charts.select(
+        "chart", "county_name", "delinquency_id", "year_month", "calendar_year", "rate"
+    )
+
+
 def regression_report(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The formatted table of what predicts the interest rate."""
-    return _regression_report(Tables(spark, data_dir)["loan_records"])
+    fit = rate_regression.fit_rate_model(Tables(spark, data_dir)["loan_records"])
+    return rate_regression.report(spark, fit)
 
 
 def enterprise_comparison(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Mean terms by enterprise and cohort, to see whether both show the same disparity."""
-    return cohorts.enterprise_means(Tables(spark, data_dir)["loan_records"])
-
-
-def _regression_report(loans: DataFrame) -> DataFrame:
-    return rate_regression.report(loans.sparkSession, rate_regression.fit_rate_model(loans))
+    return cohorts.enterprise_means(cohorts.cohort_cells(Tables(spark, data_dir)["loan_records"]))

@@ -77,6 +77,23 @@ FROM {_NAMED_RATES} AND delinquency_type = '90_plus'
 GROUP BY ALL
 """
 
+DELINQUENCY_TAB_BY_NAMES = f"""
+WITH chosen AS (
+    FROM {_NAMED_RATES} AND delinquency_type IN ('30_89', '90_plus') AND county_name IN (
+        SELECT county_name FROM wh_counties
+        QUALIFY state_fips = 17 AND county_fips IN (31, 43, 197)
+             OR count(*) OVER (PARTITION BY county_name) > 1)
+)
+SELECT delinquency_type AS chart, county_name, delinquency_id, year_month,
+       NULL::INT AS calendar_year, delinquency_rate::DOUBLE AS rate
+FROM chosen
+UNION ALL
+SELECT 'heatmap', county_name, NULL, NULL, year(year_month)::INT, avg(delinquency_rate)
+FROM chosen
+WHERE delinquency_type = '90_plus' AND year_month IS NOT NULL AND delinquency_rate IS NOT NULL
+GROUP BY county_name, year(year_month)
+"""
+
 REGRESSION_REPORT = f"""
 SELECT term, round(coefficient, 5) AS coefficient, round(std_error, 5) AS std_error,
        round(t_stat, 3) AS t_stat, printf('%.2e', p_value) AS p_value,
