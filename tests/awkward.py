@@ -7,7 +7,7 @@ import datetime
 import math
 import random
 
-from tests.support import correction, file_lines, loan, wide_table
+from tests.support import correction, file_lines, loan, square, wide_table
 from tractlens.schemas import BORROWER_CODES, LOAN_COLUMNS, LOAN_KEY, MEASURES, TRACT_ATTRIBUTES
 
 # (state, county, name): shared, missing, padded, over-long and astral names, and a recurring code.
@@ -50,6 +50,7 @@ def tables(seed: int = 7) -> dict:
             (state, county, "s" * 51 if state == 104 else f"Land {state}", name)
             for state, county, name in COUNTIES[:-1]
         ],
+        "tract_boundaries": _boundaries(),
         "wh_metros": [(1, 16980, "Lakeside"), (2, 99999, "Rural"), (3, 20000, "m" * 201)],
         "wh_counties": [(no, *county) for no, county in enumerate([*COUNTIES, (77, 1, "Far")], 1)],
         "wh_borrowers": [row | {"borrower_id": 900 - no} for no, row in enumerate(borrowers)],
@@ -113,6 +114,21 @@ def _loans(draw: random.Random) -> list[dict]:
     return rows + rows[:20] + [loan(record_num_sf_ctf=7)] * 310
 
 
+def _boundaries() -> list[tuple]:
+    """A row of squares for each county, some redrawn elsewhere and some damaged."""
+    tracts = [
+        ((state, county, number), square(x, y))
+        for y, (state, county, _) in enumerate(COUNTIES)
+        for x, number in enumerate((*TRACT_NUMBERS, 500))
+    ]
+    far = square(50, 50)
+    damaged = [None, [], [far[:-1]], [far[:2] + far[:1]], [far, [*far[:2], (None, 1), *far[2:]]]]
+    records = [(*codes, [ring]) for codes, ring in tracts[2:]]
+    records += [(*codes, rings) for (codes, _), rings in zip(tracts, damaged)]
+    records += [(*codes, [square(20 + 2 * no, 0)]) for no, (codes, _) in enumerate(tracts[10:30:2])]
+    return [(no, *record) for no, record in enumerate([*records, (17, None, 100, [far])])]
+
+
 def _file_lines(loans: list[dict]) -> list[tuple]:
     full = [",".join(LOAN_COLUMNS)] + [
         ",".join("NA" if row[name] is None else str(row[name]) for name in LOAN_COLUMNS)

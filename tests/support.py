@@ -61,6 +61,11 @@ def correction(correction_id: int, day: float, kind: str = "upsert", delay=0.0,
     }
 
 
+def square(x: float, y: float) -> list[tuple[float, float]]:
+    """The clockwise ring of the unit square north-east of a point."""
+    return [(x, y), (x, y + 1), (x + 1, y + 1), (x + 1, y), (x, y)]
+
+
 def file_lines(files: dict[str, Sequence[str]]) -> list[tuple]:
     """The rows of ``loan_file_lines`` for files given as lists of lines."""
     return [(name, no, line) for name, lines in files.items() for no, line in enumerate(lines, 1)]

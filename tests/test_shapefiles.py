@@ -6,8 +6,10 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
-from tests.support import loan, write_tables
+from tests.support import loan, rows_of, run_sql, write_tables
+from tractlens.errors import SourceError
 from tractlens.plans.geography import tract_lending_map
 from tractlens.sources.releases import current_release
 from tractlens.sources.shapefiles import read_polygons
@@ -49,8 +51,9 @@ def test_holes_go_to_the_outline_directly_around_them(spark, tmp_path):
     write_layer(tmp_path / "layer", [(17, 31, 100, [pond[::-1], land, far, lake[::-1], island])])
     record = read_polygons(spark, str(tmp_path)).first()
     assert record.attributes == {"STATEFP": "17", "COUNTYFP": "031", "TRACTCE": "000100"}
-    assert record.bbox == [0, 0, 21, 21]
-    polygons = json.loads(record.geometry)["coordinates"]
+    tract = tract_lending_map(spark, write_tables(tmp_path, loan_records=[]), str(tmp_path)).first()
+    assert [tract.west, tract.south, tract.east, tract.north] == [0, 0, 21, 21]
+    polygons = json.loads(tract.geometry)["coordinates"]
     assert sorted(polygons) == [[land[::-1], lake], [island[::-1], pond], [far[::-1]]]
 
 
@@ -67,15 +70,16 @@ def test_the_map_keeps_tracts_without_loans_or_without_a_boundary(spark, tmp_pat
     assert found == {
         (31, 100): (2, 7.0, 1.0),
         (31, 200): (1, 6.5, None),
-        (31, 300): (0, None, None),
         (43, 100): (0, None, 3.0),
     }
-    lines = current_release(spark, output_dir).read("tract_features").collect()
+    release = current_release(spark, output_dir)
+    assert rows_of(release.read("unusable_boundaries"), "tract_2020") == [(300,)]
+    lines = release.read("tract_features").collect()
     features = [json.loads(line.value) for line in lines]
     features.sort(key=lambda feature: feature["properties"]["loans"])
-    assert [feature["properties"]["loans"] for feature in features] == [0, 0, 1, 2]
-    assert features[2]["geometry"] is None
-    assert features[3]["geometry"]["coordinates"] == [[square(0, 1)[::-1]]]
+    assert [feature["properties"]["loans"] for feature in features] == [0, 1, 2]
+    assert features[1]["geometry"] is None
+    assert features[2]["geometry"]["coordinates"] == [[square(0, 1)[::-1]]]
 
 
 @pytest.mark.parametrize(
@@ -87,3 +91,31 @@ def test_a_cut_file_is_named_in_the_error(spark, tmp_path, extension, end):
     path.write_bytes(path.read_bytes()[:end])
     with pytest.raises(PySparkException, match=f"layer.{extension} cannot be read"):
         read_polygons(spark, str(tmp_path)).collect()
+
+
+def test_extensions_match_in_any_case_and_an_unpaired_layer_fails_by_name(spark, tmp_path):
+    for name in ("lower", "upper", "_hidden"):
+        write_layer(tmp_path / name, [(17, 31, 100, [square(0, 1)])])
+    (tmp_path / "upper.shp").rename(tmp_path / "upper.SHP")
+    layers = rows_of(read_polygons(spark, str(tmp_path)), "layer")
+    assert layers == [("_hidden",), ("lower",), ("upper",)]
+    (tmp_path / "alone.shp").write_bytes((tmp_path / "lower.shp").read_bytes())
+    with pytest.raises(SourceError, match="unlike alone"):
+        read_polygons(spark, str(tmp_path))
+
+
+def test_a_large_layer_is_decoded_by_several_tasks(spark, tmp_path):
+    write_layer(tmp_path / "layer", [(17, 31, no, [square(no, no + 1)]) for no in range(1, 200)])
+    records = read_polygons(spark, str(tmp_path), range_bytes=5000)
+    found = records.withColumn("task", F.spark_partition_id()).collect()
+    assert len({row.task for row in found}) > 3
+    numbers = [(r.record_no, int(r.attributes["TRACTCE"]), r.rings[0][0].lon) for r in found]
+    assert sorted(numbers) == [(no, no, no) for no in range(1, 200)]
+
+
+def test_the_map_of_the_sample_counts_every_placed_loan_once(spark, sample_dir):
+    layer = tract_lending_map(spark, sample_dir).toPandas()
+    placed = run_sql("SELECT count(state_fips + county_fips + tract_2020) FROM loan_records", sample_dir)
+    assert [(layer.loans.sum(),)] == rows_of(placed)
+    assert layer.geometry.notna().mean() > 0.9
+    assert all(json.loads(geometry)["coordinates"] for geometry in layer.geometry.dropna())

@@ -1,9 +1,10 @@
 """Lending activity by tract, county and state."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tractlens.etl.loans import is_underserved
+from tractlens.functions import polygons
 from tractlens.functions.codes import decode
 from tractlens.functions.exact import mean, merged_mean, partial_means
 from tractlens.operators.filters import all_present
@@ -100,32 +101,41 @@ def year_on_year(
     )
 
 
-def map_layer(loans: DataFrame, polygons: DataFrame) -> DataFrame:
-    """Every tract boundary with the lending inside it, and every tract with loans but no boundary.
+def boundary_records(shapes: DataFrame) -> DataFrame:
+    """Shapefile records with the Census Bureau's fields, in the form of ``tract_boundaries``.
 
-    ``polygons`` are shapefile records with the Census Bureau's fields. A tract without loans has
-    zero counts, and one without a boundary a null ``geometry``, so the layer hides neither.
+    Of two records, that of the later layer by name, or later in its layer, counts as the newer.
     """
     codes = (
         f"try_cast(coalesce(attributes['{field}'], attributes['{field}20']) AS bigint) AS {column}"
         for column, field in _BOUNDARY_FIELDS.items()
     )
-    # A tract that several layers draw keeps one outline, so that its loans are counted once.
-    boundaries = (
-        polygons.selectExpr(*codes, "struct(geometry, bbox) AS shape")
-        .where(all_present(*TRACT_KEY))
-        .groupBy(*TRACT_KEY)
-        .agg(F.max("shape").alias("shape"))
-    )
-    activity = tract_activity(loans.where(all_present(*TRACT_KEY)))
+    return shapes.selectExpr("struct(layer, record_no) AS shape_id", *codes, "rings")
+
+
+def is_usable_boundary() -> Column:
+    """Whether a boundary record names a tract and has only sound rings."""
+    return all_present(*TRACT_KEY) & polygons.are_sound("rings")
+
+
+def tract_outlines(records: DataFrame) -> DataFrame:
+    """Each tract's ``rings``: those of its newest usable boundary record."""
+    usable = records.where(is_usable_boundary())
+    return usable.groupBy(*TRACT_KEY).agg(F.max_by("rings", "shape_id").alias("rings"))
+
+
+def map_layer(loans: DataFrame, outlines: DataFrame) -> DataFrame:
+    """Every tract outline with the lending inside it, and every tract with loans but no outline.
+
+    A tract without loans has zero counts, and one without an outline a null ``geometry``, so the
+    layer hides neither.
+    """
     return (
-        activity.join(boundaries, list(TRACT_KEY), "full")
+        tract_activity(loans.where(all_present(*TRACT_KEY)))
+        .join(outlines, list(TRACT_KEY), "full")
         .fillna(0, ["loans", "underserved_loans"])
-        .selectExpr(
-            *activity.columns,
-            *(f"shape.bbox[{index}] AS {side}" for index, side in enumerate(_BOX_SIDES)),
-            "shape.geometry",
-        )
+        .withColumns(polygons.bounding_box("rings") | {"geometry": polygons.to_geojson("rings")})
+        .drop("rings")
     )
 
 

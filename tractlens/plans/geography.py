@@ -1,8 +1,12 @@
-"""Jobs that summarise lending by place, for maps and drill-downs."""
+"""Jobs that summarise lending by place, for maps and drill-downs.
+
+Boundaries come from the shapefiles under ``shapes_folder`` or, without one, from the table
+``tract_boundaries``. A tract's boundary is its newest record in which every ring is sound.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tractlens.analysis import geography, overview
+from tractlens.analysis import geography, overview, zones
 from tractlens.sources.releases import publishing
 from tractlens.sources.shapefiles import read_polygons
 from tractlens.sources.tables import DataDir, Tables
@@ -27,14 +31,48 @@ def approx_overview_by_metro(spark: SparkSession, data_dir: DataDir) -> DataFram
 
 
 def tract_lending_map(
-    spark: SparkSession, data_dir: DataDir, shapes_folder: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: DataDir,
+    shapes_folder: str | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
-    """Attach lending to the tract boundaries in the shapefiles under ``shapes_folder``.
+    """Attach lending to the tract boundaries, as a layer for heat maps.
 
-    Publishes the layer as the table ``tract_layer`` and as GeoJSON lines in ``tract_features``.
+    Publishes the layer as the table ``tract_layer`` and as GeoJSON lines in ``tract_features``, and
+    the records that were left out as ``unusable_boundaries``.
     """
-    loans, polygons = Tables(spark, data_dir)["loan_records"], read_polygons(spark, shapes_folder)
+    tables = Tables(spark, data_dir)
+    records = _boundary_records(tables, shapes_folder)
+    layer = geography.map_layer(tables["loan_records"], geography.tract_outlines(records))
+    unusable = records.where(~geography.is_usable_boundary())
     with publishing(spark, output_dir) as release:
-        layer = release.write("tract_layer", geography.map_layer(loans, polygons))
+        release.write_all({"tract_layer": layer, "unusable_boundaries": unusable})
+        layer = release.read("tract_layer")
         release.write("tract_features", geography.geojson_features(layer), "text")
     return layer
+
+
+def underserved_zones(
+    spark: SparkSession,
+    data_dir: DataDir,
+    shapes_folder: str | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Join adjoining underserved tracts into zones, and compare each with the tracts around it.
+
+    Publishes the result as ``zone_rates``, and every underserved tract's zone as ``zone_members``.
+    """
+    tables = Tables(spark, data_dir)
+    outlines = geography.tract_outlines(_boundary_records(tables, shapes_folder))
+    tracts = zones.zone_tracts(tables["loan_records"], outlines)
+    with publishing(spark, output_dir) as release:
+        release.write_all(
+            {"zone_members": zones.zone_members(tracts), "zone_rates": zones.zone_rates(tracts)}
+        )
+    return release.read("zone_rates")
+
+
+def _boundary_records(tables: Tables, shapes_folder: str | None) -> DataFrame:
+    if shapes_folder:
+        return geography.boundary_records(read_polygons(tables.spark, shapes_folder))
+    return tables["tract_boundaries"]

@@ -33,3 +33,37 @@ SELECT {TRACT_KEY}, coalesce(n_before, 0) AS loans_before, coalesce(n_now, 0) AS
        loans_now - loans_before AS loans_change, rate_before, rate_now
 FROM present FULL JOIN earlier USING ({TRACT_KEY})
 """
+
+UNDERSERVED_ZONES = f"""
+WITH RECURSIVE outlines AS (
+    SELECT [{TRACT_KEY}] AS tract, rings FROM tract_boundaries
+    WHERE {HAS_TRACT} AND list_bool_and([
+        coalesce(len(ring) >= 4 AND ring[1] = ring[-1]
+                 AND len([p FOR p IN ring IF isfinite(p.lon + p.lat)]) = len(ring), false)
+        FOR ring IN rings])
+    QUALIFY shape_id = max(shape_id) OVER (PARTITION BY {TRACT_KEY})
+), placed AS (
+    SELECT [{TRACT_KEY}] AS tract, * FROM loan_records WHERE {HAS_TRACT}
+), underserved AS (
+    SELECT tract FROM placed SEMI JOIN outlines USING (tract) GROUP BY tract
+    HAVING sum(CASE area_concentrated_poverty WHEN 1 THEN 1 WHEN 0 THEN -1 END) > 0
+), corners AS (
+    SELECT tract, unnest(flatten(rings), recursive := true) FROM outlines
+), adjoining AS MATERIALIZED (
+    SELECT DISTINCT a.tract, b.tract AS other FROM corners a JOIN corners b USING (lon, lat)
+), reach AS (
+    SELECT tract AS origin, tract FROM underserved
+    UNION
+    SELECT origin, other FROM reach JOIN adjoining USING (tract) WHERE other IN (FROM underserved)
+), sides AS (
+    SELECT DISTINCT zone, other AS tract, other IN (FROM underserved) AS inside
+    FROM (SELECT tract, min(origin) AS zone FROM reach GROUP BY tract) JOIN adjoining USING (tract)
+)
+SELECT zone[1] AS state_fips, zone[2] AS county_fips, zone[3] AS tract_2020,
+       count(DISTINCT tract) FILTER (inside) AS tracts, count(enterprise) FILTER (inside) AS loans,
+       avg(rate_orig) FILTER (inside) AS avg_rate,
+       count(DISTINCT tract) FILTER (NOT inside) AS border_tracts,
+       count(enterprise) FILTER (NOT inside) AS border_loans,
+       avg(rate_orig) FILTER (NOT inside) AS border_rate
+FROM sides LEFT JOIN placed USING (tract) GROUP BY zone
+"""

@@ -1,6 +1,7 @@
 """Declared columns. A column name has the same type in every table."""
 
 from pyspark.sql.types import (
+    ArrayType,
     DateType,
     DecimalType,
     IntegerType,
@@ -70,6 +71,9 @@ COLUMN_TYPES = {
     "issued_at": TimestampType(),
     "received_at": TimestampType(),
     "change_kind": StringType(),
+    # Tract boundaries.
+    "shape_id": LongType(),
+    "rings": ArrayType(ArrayType(StructType().add("lon", "double").add("lat", "double"))),
 }
 
 # The most characters that a text column may hold in the warehouse.
@@ -126,6 +130,7 @@ INPUT_SCHEMAS = {
         "correction_id", "issued_at", "received_at", "change_kind", *LOAN_COLUMNS
     ),
     "county_list": schema_of(*COUNTY_KEY, "state_name", "county_name"),
+    "tract_boundaries": schema_of("shape_id", *TRACT_KEY, "rings"),
     "wh_metros": schema_of("cbsa_id", "cbsa_metro_code", "cbsa_metro_name"),
     "wh_borrowers": schema_of("borrower_id", *BORROWER_CODES),
     "wh_counties": schema_of("county_id", *COUNTY_KEY, "county_name"),

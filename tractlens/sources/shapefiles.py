@@ -1,14 +1,17 @@
 """Polygon shapefiles as a table, following the ESRI Shapefile Technical Description (1998).
 
-A layer is a ``.shp`` file of geometries and a ``.dbf`` file of attributes with the same stem. Each
-file is decoded by one task, which the format's 2 GB limit bounds, and Spark pairs their records.
+A layer is a ``.shp`` file of geometries and a ``.dbf`` file of attributes with the same stem. One
+task hops over a layer's record headers and cuts it into ranges; the ranges are then decoded in
+parallel, each from both files, so no file is ever held whole.
 """
 
 import itertools
-import json
 import struct
 import sys
-from collections.abc import Callable, Iterator
+from collections import defaultdict
+from collections.abc import Iterator
+from contextlib import contextmanager
+from io import BufferedReader
 
 import numpy as np
 import pyarrow as pa
@@ -17,119 +20,142 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tractlens.errors import SourceError
+from tractlens.schemas import COLUMN_TYPES
+from tractlens.sources.filesystem import Folder, task_file_system
+from tractlens.sources.workspace import literal_table, materialize
+
 # Tasks carry the code they need, so the package does not have to be installed on executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+RANGE_BYTES = 8 * 1024**2
+
 # Constants of the format: its magic number and header size, and the shape types.
 _FILE_CODE, _HEADER_BYTES = 9994, 100
 _NULL_SHAPE, _POLYGON_SHAPES = 0, (5, 15, 25)
 
-_RECORDS_PER_BATCH = 1000
+_LAYER_COLUMNS = "layer string, shp string, dbf string"
+_RANGE_COLUMNS = f"{_LAYER_COLUMNS}, records_before int, start bigint, end bigint"
 
 
-def read_polygons(spark: SparkSession, folder: str) -> DataFrame:
-    """Every record of every layer under the folder: ``attributes``, ``bbox`` and ``geometry``.
+def read_polygons(spark: SparkSession, folder: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
+    """Every record under the folder: ``layer``, ``record_no``, ``attributes`` and ``rings``.
 
-    Attributes are text by upper-case field name. The geometry is a GeoJSON MultiPolygon in the
-    file's own coordinates, and ``bbox`` is its west, south, east and north; both may be null.
+    Attributes are text by upper-case field name, and rings are in the file's own coordinates.
+    Extensions may be in any case. A layer that lacks one of its files, or is damaged, fails by name.
     """
-    shapes = _records(spark, folder, "shp", _shapes, "bbox array<double>, geometry string")
-    attributes = _records(spark, folder, "dbf", _attributes, "attributes map<string, string>")
-    return attributes.join(shapes, ["layer", "record_no"])
-
-
-def _records(
-    spark: SparkSession,
-    folder: str,
-    extension: str,
-    decode: Callable[[bytes], Iterator[dict]],
-    columns: str,
-) -> DataFrame:
-    schema = StructType.fromDDL(f"layer string, record_no int, {columns}")
-    arrow_schema = to_arrow_schema(schema)
-
-    def decode_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-                layer = path.removesuffix(f".{extension}")
-                records = ({"layer": layer, **record} for record in decode(content.as_py()))
-                try:
-                    while chunk := list(itertools.islice(records, _RECORDS_PER_BATCH)):
-                        yield pa.RecordBatch.from_pylist(chunk, arrow_schema)
-                except (ValueError, IndexError, struct.error) as error:
-                    raise ValueError(f"{path} cannot be read: {error}") from error
-
-    files = spark.read.load(
-        folder, "binaryFile", pathGlobFilter=f"*.{extension}", recursiveFileLookup=True
-    )
-    return files.select("path", "content").mapInArrow(decode_files, schema)
-
-
-def _shapes(content: bytes) -> Iterator[dict]:
-    file_code, file_words = struct.unpack_from(">i20xi", content)
-    if file_code != _FILE_CODE:
-        raise ValueError("it is not a shapefile")
-    if len(content) < 2 * file_words:
+    layers = _layers(Folder(spark, folder))
+    range_schema = to_arrow_schema(StructType.fromDDL(_RANGE_COLUMNS))
+    schema = StructType.fromDDL("layer string, record_no int, attributes map<string, string>")
+    record_schema = to_arrow_schema(schema.add("rings", COLUMN_TYPES["rings"]))
+
+    def cut_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for layer in (layer for batch in batches for layer in batch.to_pylist()):
+            yield pa.RecordBatch.from_pylist(list(_ranges(layer, range_bytes)), range_schema)
+
+    def decode_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (part for batch in batches for part in batch.to_pylist()):
+            records = pa.RecordBatch.from_pydict(_decode(part), record_schema)
+            yield records.filter(records["attributes"].is_valid())
+
+    listed = literal_table(spark, layers, _LAYER_COLUMNS).repartition(len(layers))
+    ranges = materialize(listed.mapInArrow(cut_all, _RANGE_COLUMNS))
+    return ranges.repartition(max(ranges.count(), 1)).mapInArrow(decode_all, schema)
+
+
+def _layers(folder: Folder) -> list[tuple[str, str, str]]:
+    root, files = folder.qualified(), defaultdict(lambda: {"shp": [], "dbf": []})
+    for name in folder.file_sizes():
+        stem, _, extension = name.rpartition(".")
+        if extension.lower() in ("shp", "dbf"):
+            files[stem][extension.lower()].append(f"{root}/{name}")
+    if not files:
+        raise SourceError(f"There are no shapefiles in {root}.")
+    if odd := [stem for stem, own in files.items() if not len(own["shp"]) == len(own["dbf"]) == 1]:
+        raise SourceError(f"Each layer needs one .shp and one .dbf file, unlike {', '.join(odd)}.")
+    return [(stem, *own["shp"], *own["dbf"]) for stem, own in files.items()]
+
+
+@contextmanager
+def _opened(path: str) -> Iterator[BufferedReader]:
+    files, name = task_file_system(path)
+    with BufferedReader(files.open_input_file(name), 1024**2) as file:
+        try:
+            yield file
+        except (ValueError, IndexError, struct.error) as error:
+            raise ValueError(f"{path} cannot be read: {error}") from error
+
+
+def _read(file: BufferedReader, offset: int, size: int) -> bytes:
+    file.seek(offset)
+    if len(content := file.read(size)) < size:
         raise ValueError("it is cut short")
-    offset, record_no = _HEADER_BYTES, 1
-    while offset < 2 * file_words:
-        (words,), body = struct.unpack_from(">i", content, offset + 4), offset + 8
+    return content
+
+
+def _ranges(layer: dict, range_bytes: int) -> Iterator[dict]:
+    with _opened(layer["shp"]) as file:
+        file_code, file_words = struct.unpack(">i20xi", _read(file, 0, 28))
+        if file_code != _FILE_CODE:
+            raise ValueError("it is not a shapefile")
+        start = end = _HEADER_BYTES
+        records_before = records = 0
+        while end < 2 * file_words:
+            (words,) = struct.unpack(">4xI", _read(file, end, 8))
+            end, records = end + 8 + 2 * words, records + 1
+            if end - start >= range_bytes or end >= 2 * file_words:
+                yield layer | {"records_before": records_before, "start": start, "end": end}
+                start, records_before = end, records
+    with _opened(layer["dbf"]) as file:
+        if struct.unpack("<I", _read(file, 4, 4)) != (records,):
+            raise ValueError(f"it does not have one row for each of the {records} shapes")
+
+
+def _decode(part: dict) -> dict:
+    with _opened(part["shp"]) as file:
+        rings = _rings(_read(file, part["start"], part["end"] - part["start"]))
+    with _opened(part["dbf"]) as file:
+        attributes = list(_attributes(file, part["records_before"], len(rings)))
+    return {
+        "layer": [part["layer"]] * len(rings),
+        "record_no": part["records_before"] + 1 + np.arange(len(rings)),
+        "attributes": attributes,
+        "rings": rings,
+    }
+
+
+def _rings(content: bytes) -> pa.Array:
+    """The rings of consecutive records. A null shape has none."""
+    points, ring_sizes, ring_counts, offset = [np.zeros(0)], [0], [0], 0
+    while offset < len(content):
+        (words,), body = struct.unpack_from(">4xI", content, offset), offset + 8
         (shape_type,) = struct.unpack_from("<i", content, body)
         if shape_type == _NULL_SHAPE:
-            yield {"record_no": record_no}
+            ring_counts.append(0)
         elif shape_type in _POLYGON_SHAPES:
-            *bbox, n_rings, n_points = struct.unpack_from("<4d2i", content, body + 4)
+            n_rings, n_points = struct.unpack_from("<2i", content, body + 36)
             starts = np.frombuffer(content, "<i4", n_rings, body + 44)
-            points = np.frombuffer(content, "<f8", 2 * n_points, body + 44 + 4 * n_rings)
-            rings = np.split(points.reshape(-1, 2), starts[1:])
-            yield {"record_no": record_no, "bbox": bbox, "geometry": _multipolygon(rings)}
+            points.append(np.frombuffer(content, "<f8", 2 * n_points, body + 44 + 4 * n_rings))
+            ring_sizes += np.diff(starts, append=n_points).tolist()
+            ring_counts.append(n_rings)
         else:
             raise ValueError(f"shape type {shape_type} is not a polygon")
-        offset, record_no = body + 2 * max(words, 0), record_no + 1
-
-
-def _multipolygon(rings: list[np.ndarray]) -> str:
-    """Outlines run clockwise and holes the other way, in any order. GeoJSON reverses both."""
-    outlines = sorted((ring for ring in rings if _area(ring) < 0), key=_area, reverse=True)
-    polygons = [[outline] for outline in outlines]
-    for hole in (ring for ring in rings if _area(ring) > 0):
-        on_edge = hole[:2].mean(axis=0)
-        smallest_around = next((shape for shape in polygons if _encloses(shape[0], on_edge)), None)
-        if smallest_around is None:
-            polygons.append([hole[::-1]])
-        else:
-            smallest_around.append(hole)
-    coordinates = [[ring[::-1].tolist() for ring in polygon] for polygon in polygons]
-    return json.dumps({"type": "MultiPolygon", "coordinates": coordinates}, separators=(",", ":"))
-
-
-def _area(ring: np.ndarray) -> float:
-    """Negative for a clockwise ring."""
-    x, y = (ring - ring[:1]).T
-    return (x[:-1] @ y[1:] - x[1:] @ y[:-1]) / 2
-
-
-def _encloses(ring: np.ndarray, point: np.ndarray) -> bool:
-    start, end = ring[:-1] - point, ring[1:] - point
-    spans_level = (start[:, 1] > 0) != (end[:, 1] > 0)
-    lies_east = (start[:, 0] * end[:, 1] > end[:, 0] * start[:, 1]) == (end[:, 1] > start[:, 1])
-    return np.count_nonzero(spans_level & lies_east) % 2 == 1
-
-
-def _attributes(content: bytes) -> Iterator[dict]:
-    n_records, header_bytes, record_bytes = struct.unpack_from("<IHH", content, 4)
-    if len(content) < header_bytes + n_records * record_bytes:
-        raise ValueError("it is cut short")
-    fields, start = {}, 1
-    for offset in itertools.takewhile(lambda at: content[at] != 0x0D, range(32, header_bytes, 32)):
-        name, width = content[offset : offset + 11].split(b"\0")[0], content[offset + 16]
+        offset = body + 2 * words
+    lon, lat = np.concatenate(points).reshape(-1, 2).T
+    corners = pa.StructArray.from_arrays([lon, lat], ["lon", "lat"])
+    rings = pa.ListArray.from_arrays(np.cumsum(ring_sizes), corners)
+    return pa.ListArray.from_arrays(np.cumsum(ring_counts), rings)
+
+
+def _attributes(file: BufferedReader, skipped: int, count: int) -> Iterator[dict | None]:
+    """The fields of consecutive rows; None for a row that is marked as deleted."""
+    header_bytes, row_bytes = struct.unpack("<HH", _read(file, 8, 4))
+    header, fields, start = _read(file, 0, header_bytes), {}, 1
+    for offset in itertools.takewhile(lambda at: header[at] != 0x0D, range(32, header_bytes, 32)):
+        name, width = header[offset : offset + 11].split(b"\0")[0], header[offset + 16]
         fields[name.decode().upper()] = slice(start, start + width)
         start += width
-    for index in range(n_records):
-        offset = header_bytes + index * record_bytes
-        record = content[offset : offset + record_bytes]
-        if not record.startswith(b"*"):
-            text = {
-                name: record[at].decode(errors="replace").strip() for name, at in fields.items()
-            }
-            yield {"record_no": index + 1, "attributes": text}
+    for index in range(skipped, skipped + count):
+        row = _read(file, header_bytes + index * row_bytes, row_bytes)
+        text = {name: row[at].decode(errors="replace").strip() for name, at in fields.items()}
+        yield None if row.startswith(b"*") else text
