@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tractlens.analysis import cohorts, counties, distributions, study
+from tractlens.analysis import cohorts, counties, distributions, fair_lending, study
 from tractlens.domain import DEFAULT_METRO, DEFAULT_SEED, DEFAULT_STATE
 from tractlens.etl.loans import in_metro
 from tractlens.operators.hypothesis_tests import discoveries
@@ -74,6 +74,21 @@ def approx_term_quantiles(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return distributions.estimated_term_tails(Tables(spark, data_dir)["loan_records"])
 
 
+def matched_loan_rates(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Set each underserved loan's rate beside that of the most similar other loans of its county."""
+    return fair_lending.matched_rates(Tables(spark, data_dir)["loan_records"])
+
+
+def lifetime_interest_gap(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """The extra interest, in dollars, that each county's underserved borrowers pay in all."""
+    return fair_lending.lifetime_interest_gaps(Tables(spark, data_dir)["loan_records"])
+
+
+def borrower_segregation(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """How segregated the borrowers of each race are across the tracts of each metro area."""
+    return fair_lending.segregation_indices(Tables(spark, data_dir)["loan_records"])
+
+
 def county_profile(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Profile each county by underserved lending, loan terms and serious delinquency."""
     return counties.profiles(counties.county_figures(*_county_inputs(spark, data_dir)))

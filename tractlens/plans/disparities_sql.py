@@ -140,3 +140,58 @@ WHERE delinquency_type IN ('30_89', '90_plus')
   AND year_month IS NOT NULL AND delinquency_rate IS NOT NULL
 GROUP BY ALL
 """
+
+MATCHED_LOAN_RATES = """
+WITH cases AS MATERIALIZED (
+    SELECT *, row_number() OVER () AS case_no FROM loan_records
+    WHERE state_fips + county_fips IS NOT NULL
+      AND rate_orig + income_annual + ltv + dti_cat IS NOT NULL
+), nearest AS (
+    SELECT a.case_no, b.rate_orig AS rate,
+           abs(a.income_annual::DECIMAL(20, 2) - b.income_annual) * 0.001
+               + abs(a.ltv - b.ltv) + abs(a.dti_cat::BIGINT - b.dti_cat) AS distance
+    FROM cases a JOIN cases b USING (state_fips, county_fips, enterprise)
+    WHERE a.area_concentrated_poverty = 1 AND b.area_concentrated_poverty = 0
+    QUALIFY distance = min(distance) OVER (PARTITION BY a.case_no)
+)
+SELECT enterprise, record_num_sf_ctf, state_fips, county_fips, rate_orig, count(rate) AS n_matches,
+       min(distance)::DECIMAL(20, 5) AS match_distance, avg(rate) AS matched_rate
+FROM cases LEFT JOIN nearest USING (case_no) WHERE area_concentrated_poverty = 1
+GROUP BY case_no, enterprise, record_num_sf_ctf, state_fips, county_fips, rate_orig
+"""
+
+_INTEREST = "term_orig * upb_orig::DOUBLE * {0} / (1 - (1 + {0}) ** (-term_orig)) - upb_orig"
+
+LIFETIME_INTEREST_GAP = f"""
+WITH cases AS (
+    SELECT *, avg(rate_orig) FILTER (area_concentrated_poverty = 0)
+                  OVER (PARTITION BY state_fips, county_fips, term_orig) AS benchmark
+    FROM loan_records
+    WHERE state_fips + county_fips IS NOT NULL AND upb_orig > 0 AND rate_orig > 0 AND term_orig > 0
+)
+SELECT state_fips, county_fips, count(*) AS underserved_loans, count(benchmark) AS compared_loans,
+       sum({_INTEREST.format("rate_orig / 1200")}) FILTER (benchmark > 0) AS interest_total,
+       sum({_INTEREST.format("benchmark / 1200")}) AS benchmark_total,
+       if(abs(interest_total - benchmark_total) < 1e-6, 0, interest_total - benchmark_total)
+           AS extra_interest
+FROM cases WHERE area_concentrated_poverty = 1 GROUP BY state_fips, county_fips
+"""
+
+BORROWER_SEGREGATION = """
+WITH placed AS (
+    SELECT cbsa_metro_code, race1_borr, [state_fips, county_fips, tract_2020] AS tract
+    FROM loan_records
+    WHERE cbsa_metro_code <> 99999
+      AND state_fips + county_fips + tract_2020 + race1_borr IS NOT NULL
+), cells AS (
+    SELECT cbsa_metro_code, race, count(*) FILTER (race1_borr = race) AS g, count(*) - g AS o,
+           (sum(g) OVER area)::BIGINT AS loans, (sum(o) OVER area)::BIGINT AS other_loans
+    FROM placed
+    JOIN (SELECT DISTINCT cbsa_metro_code, race1_borr AS race FROM placed) USING (cbsa_metro_code)
+    GROUP BY cbsa_metro_code, race, tract WINDOW area AS (PARTITION BY cbsa_metro_code, race)
+)
+SELECT cbsa_metro_code, race AS race1_borr, loans, other_loans, count(*) AS tracts,
+       sum(abs(g / loans - o / nullif(other_loans, 0))) / 2 AS dissimilarity,
+       sum(g / loans * g / (g + o)) AS isolation
+FROM cells GROUP BY ALL
+"""
