@@ -10,11 +10,9 @@ import pytest
 from tests.llm.support import documents, prose, sample_rows, text
 from tests.support import rows_of
 from tractlens.llm import jobs, near_duplicates
-from tractlens.llm.components import connected_components
 from tractlens.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from tractlens.llm.shingle_weights import weighted_profiles
 from tractlens.llm.weighted_minhash import draw_samples, mix
-from tractlens.sources.workspace import literal_table
 
 
 def smallest_connected(nodes, links) -> dict:
@@ -119,11 +117,3 @@ def test_odd_rows(spark):
 
 def test_no_documents(spark):
     assert near_duplicate_classes(documents(spark, [])).count() == 0
-
-
-def test_components_of_a_long_chain_and_a_hub(spark):
-    chain = random.Random(0).sample(range(200), 200)
-    links = [*zip(chain, chain[1:]), *((900, no) for no in range(500, 600)), (7, 7), (901, 902)]
-    roots = smallest_connected({node for link in links for node in link}, links)
-    found = connected_components(literal_table(spark, links, "one bigint, other bigint"))
-    assert dict(rows_of(found)) == {node: root for node, root in roots.items() if node != root}

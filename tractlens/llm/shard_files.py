@@ -9,14 +9,13 @@ import hashlib
 import json
 import uuid
 from collections.abc import Iterable
-from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 from tractlens.errors import PublishError, SourceError
-from tractlens.sources.filesystem import Folder
+from tractlens.sources.filesystem import Folder, task_file_system
 
 MANIFEST = "manifest.jsonl"
 
@@ -31,19 +30,13 @@ class ShardFolder:
 
     def draft(self) -> "DraftFile":
         """Begin a new file."""
-        return DraftFile(*self._connect())
+        return DraftFile(*task_file_system(self.location))
 
     def open(self, name: str) -> pa.NativeFile:
         """Open a file for reading at any offset."""
-        files, path = self._connect()
+        files, path = task_file_system(self.location)
         return files.open_input_file(f"{path}/{name}")
 
-    def _connect(self) -> tuple[fs.FileSystem, str]:
-        scheme, _, rest = self.location.partition(":")
-        if scheme == "file":
-            return fs.LocalFileSystem(), rest
-        return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, '/:@')}")
-
 
 class DraftFile:
     """A file under a temporary name. ``size`` is the number of bytes written so far."""
