@@ -7,7 +7,7 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from tractlens.catalog import Job, all_jobs
 from tractlens.errors import TractlensError
@@ -51,22 +51,26 @@ _OPTIONS = {
     "threshold": {"type": float, "help": "residual beyond which a rate is an outlier"},
     "files_per_batch": {"type": int, "help": "most files in one batch"},
     "follow_seconds": {"type": int, "help": "keep running, and look for files at this interval"},
+    "tokenizer_dir": {"help": "folder of tokenizer files; by default TOKENIZER_DIR"},
+    "tokenizer": {"help": "name of a tokenizer file"},
+    "end_id": {"type": int, "help": "token id that ends every document"},
+    "capacity": {"type": int, "help": "most tokens in one sequence"},
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with one command per job."""
-    parser = argparse.ArgumentParser("tractlens", description="Mortgage lending analytics.")
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
+    """A parser with one command per job, by default for the lending jobs."""
+    parser = argparse.ArgumentParser("tractlens", description="Analytics jobs on Spark.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         summary = inspect.getdoc(job).splitlines()[0].replace("%", "%%")
         _add_options(commands.add_parser(name, help=summary, description=inspect.getdoc(job)), job)
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> int:
     """Run one job and return the exit status."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, settings, result_dir = options.pop("job"), options.pop("conf"), options.pop("result_dir")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tractlens").setLevel(logging.INFO)

@@ -1,6 +1,6 @@
 """Connected components by alternating large and small stars (Kiveris et al., 2014).
 
-The rounds grow with the logarithm of a component's size. Each is an aggregation and a salted
+The passes grow with the logarithm of a component's size. Each is an aggregation and a salted
 lookup, so a node with very many neighbours never brings them into one task.
 """
 
