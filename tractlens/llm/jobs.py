@@ -25,6 +25,8 @@ from tractlens.llm.tokenization import TOKEN_ID, tokenizer_file
 from tractlens.sources.tables import DataDir, Tables
 from tractlens.sources.workspace import new_folder
 
+SEQUENCE_TOKENS = 4096
+
 
 def near_duplicate_groups(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each document's class of near duplicates, and whether it is the one that stays."""
@@ -114,7 +116,8 @@ def export_token_ids(
 def document_languages(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each document's predicted language. A quarter is held out, to measure accuracy on."""
     judged = with_languages(_table(spark, data_dir, "documents").select("doc_id", "text", "lang"))
-    return judged.select("doc_id", _is_held_out().alias("held_out"), *judged.columns[-3:])
+    held_out = _is_held_out().alias("held_out")
+    return judged.select("doc_id", held_out, "lang_pred", "score", "rejected")
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: DataDir) -> DataFrame:
@@ -130,9 +133,28 @@ def benchmark_overlap(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     )
 
 
-def packed_sequences(spark: SparkSession, data_dir: DataDir) -> DataFrame:
-    """The place of each document, or piece of a long one, in sequences of 4096 tokens."""
-    return packing_layout(_table(spark, data_dir, "documents"))
+def packed_sequences(
+    spark: SparkSession,
+    data_dir: DataDir,
+    capacity: int = SEQUENCE_TOKENS,
+    tokenizer_dir: str | None = None,
+) -> DataFrame:
+    """The place of each document, or piece of a long one, in as few sequences as can be found."""
+    return packing_layout(_table(spark, data_dir, "documents"), capacity, tokenizer_dir)
+
+
+JOBS = (
+    near_duplicate_groups,
+    page_texts,
+    personal_data_spans,
+    exact_duplicate_groups,
+    archive_pages,
+    document_licences,
+    export_token_ids,
+    document_languages,
+    benchmark_overlap,
+    packed_sequences,
+)
 
 
 def with_languages(docs: DataFrame) -> DataFrame:
@@ -143,7 +165,7 @@ def with_languages(docs: DataFrame) -> DataFrame:
 
 def packing_layout(
     docs: DataFrame,
-    capacity: int = 4096,
+    capacity: int = SEQUENCE_TOKENS,
     tokenizer_dir: str | None = None,
     tokenizer: str = "word_bpe_49k.json",
     end_id: int = 1,
