@@ -100,7 +100,7 @@ def test_a_pattern_of_mixed_kinds_is_not_trusted(spark):
         literal_table(spark, seeds, "instance string, kind string"),
         min_support=3,
         min_confidence=0.65,
-        max_rounds=3,
+        generations=3,
     )
     assert rows_of(labels.where("generation > 0")) == [("y", "a", round(9 / 10.1, 9), 1)]
 

@@ -31,7 +31,7 @@ def score_patterns(edges: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def bootstrap(
-    edges: DataFrame, seeds: DataFrame, min_support: int, min_confidence: float, max_rounds: int
+    edges: DataFrame, seeds: DataFrame, min_support: int, min_confidence: float, generations: int
 ) -> DataFrame:
     """The seeds and all found from them: ``instance``, ``kind``, ``confidence`` and ``generation``.
 
@@ -40,7 +40,7 @@ def bootstrap(
     pattern's own instances, so labels fade with their distance from the seeds instead of drifting.
     """
     labels = store(seeds.selectExpr("instance", "kind", "1D AS confidence", "0 AS generation"))
-    for generation in range(1, max_rounds + 1):
+    for generation in range(1, generations + 1):
         trusted = score_patterns(edges, labels).where(
             (F.col("support") >= min_support) & (F.col("confidence") >= min_confidence)
         )
