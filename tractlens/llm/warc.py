@@ -12,7 +12,7 @@ import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import batched, groupby
+from itertools import groupby
 from typing import BinaryIO, NamedTuple
 from urllib.parse import quote
 
@@ -43,7 +43,6 @@ _URL_PUNCTUATION = "!#$%&'()*+,/:;=?@[]"
 _HEADER_BYTES = 500
 _GZIP_FORMAT = 16 + zlib.MAX_WBITS
 _SLICE_BYTES = 4 * 1024**2
-_RECORDS_PER_BATCH = 256
 
 
 def write_archives(
@@ -226,13 +225,25 @@ def _read_files(folder: ShardFolder, batches: Iterator[pa.RecordBatch]) -> Itera
     for entry in (entry for batch in batches for entry in batch.to_pylist()):
         count = 0
         with folder.open(entry["file"]) as raw, gzip.GzipFile(fileobj=raw, mode="rb") as stream:
-            for pages in batched(_read_pages(stream, entry["file"]), _RECORDS_PER_BATCH):
+            for pages in _batched_by_size(_read_pages(stream, entry["file"])):
                 count += len(pages)
                 yield {name: [page[name] for page in pages] for name in pages[0]}
         if count != entry["records"]:
             raise SourceError(f"{entry['file']} holds {count} of its {entry['records']} records.")
 
 
+def _batched_by_size(pages: Iterator[dict]) -> Iterator[list[dict]]:
+    batch, size = [], 0
+    for page in pages:
+        batch.append(page)
+        size += len(page["payload"] or b"") + _HEADER_BYTES
+        if size >= _SLICE_BYTES:
+            yield batch
+            batch, size = [], 0
+    if batch:
+        yield batch
+
+
 def _read_pages(stream: BinaryIO, file: str) -> Iterator[dict]:
     while version := stream.readline():
         fields = {}
