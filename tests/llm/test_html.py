@@ -58,13 +58,14 @@ def test_the_sample_gives_its_articles(spark, sample_dir):
     assert rows_of(jobs.page_texts(spark, sample_dir)) == sorted(expected)
 
 
-def test_the_template_alone_finds_the_article_in_meaningless_markup(spark, settings):
+@pytest.mark.parametrize("reply_words", [15, 100])
+def test_the_template_alone_finds_the_article_in_meaningless_markup(spark, settings, reply_words):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     sources, expected = [], []
     for no in range(12):
         # On the first page the readers have written far more than the author.
         body = [text(100 * no + part, 60 if no else 2) for part in range(2 + no % 3)]
-        replies = [text(5000 + 10 * no + part, 15) for part in range(4 - no % 4)]
+        replies = [text(5000 + 10 * no + part, reply_words) for part in range(4 - no % 4)]
         sources.append(
             f"<div class=q>Welcome to our site, {'all of you ' * 40}</div><h1>Story {no}</h1>"
             f"<div class=r><p>{'<p>'.join(body)}<h4>Thanks for reading</h4></div>"

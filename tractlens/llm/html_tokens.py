@@ -36,8 +36,8 @@ CONTAINER_ROLES = frozenset({Role.CONTAINER, Role.MAIN, Role.ARTICLE})
 class Page(NamedTuple):
     """A page's tokens in order. The first and the last enclose all others.
 
-    ``sizes`` has for a text its characters outside links, and for a start tag the number of tokens
-    up to its end tag. ``texts`` is null for tags.
+    ``sizes`` has for a text its weight as prose, which is its characters outside links, and for a
+    start tag the number of tokens up to its end tag. ``texts`` is null for tags.
     """
 
     tokens: list[int]
@@ -80,6 +80,9 @@ _FURNITURE_WORDS = frozenset(
     "social sponsor sponsored subscribe widget".split()
 )
 
+# Prose in containers that repeat, as those of replies and teasers do, weighs so many times less.
+_RECORD_DISCOUNT = 4
+
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
     | <(script|style|textarea|title)(?=[\s/>]).*?(?:</\1[^>]*+>?|\Z)
@@ -178,6 +181,7 @@ class _Reader:
         while self._open:
             self._pop()
         self._mark_furniture()
+        self._discount_records()
         return self._page
 
     def _push(self, tag: _Tag) -> None:
@@ -226,3 +230,14 @@ class _Reader:
                 for place in range(first, last):
                     if texts[place]:
                         roles[place] = Role.FURNITURE
+
+    def _discount_records(self) -> None:
+        tokens, roles, sizes, texts = self._page
+        containers = [at for at, role in enumerate(roles) if role in CONTAINER_ROLES]
+        counts, done_to = Counter(tokens[at] for at in containers), 0
+        for first in containers:
+            if first >= done_to and counts[tokens[first]] > 1:
+                done_to = first + sizes[first]
+                for place in range(first, done_to):
+                    if texts[place]:
+                        sizes[place] //= _RECORD_DISCOUNT
