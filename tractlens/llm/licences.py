@@ -21,7 +21,6 @@ EQUIVALENT_SPELLINGS = {
     "authoris": "authoriz",
     "catalogue": "catalog",
     "centre": "center",
-    "copyrightowner": "copyrightholder",
     "favour": "favor",
     "fulfill": "fulfil",
     "https": "http",
@@ -105,7 +104,8 @@ def scan_licences(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
 def _digest(lines: Column) -> Column:
     """The digest of canonical lines, wherever they were broken.
 
-    "All rights reserved" ahead of other text is the tail of a claim of copyright, and left out.
+    Phrases are settled only here, because they may span lines: a copyright's owner is its holder, and
+    "all rights reserved" ahead of other text is the tail of a claim of copyright, and left out.
     """
     joined = F.replace(lines, F.lit("\n"))
     joined = F.replace(joined, F.lit("copyrightowner"), F.lit("copyrightholder"))
