@@ -138,7 +138,7 @@ def test_an_older_correction_in_a_later_feed_changes_nothing(spark, tmp_path, ou
 def test_a_small_feed_rewrites_one_part_and_equals_a_full_merge(
     spark, tmp_path, output_dir, monkeypatch
 ):
-    monkeypatch.setattr("tractlens.etl.merges.RECORDS_PER_PART", 100)
+    monkeypatch.setattr("tractlens.etl.loan_store.RECORDS_PER_PART", 100)
     loans, feed = (awkward.tables()[name] for name in ("loan_records", "loan_corrections"))
     late = [correction(5000, day=50, record_num_sf_ctf=250, rate_orig=1)]
     paths = []

@@ -1,0 +1,56 @@
+"""The stored loans and the corrections applied to them, in parts that are rewritten singly."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tractlens.concurrency import run_together
+from tractlens.etl.merges import apply_corrections, is_applicable, latest_corrections
+from tractlens.operators.reshape import stack
+from tractlens.schemas import LOAN_COLUMNS
+from tractlens.sources.releases import Release
+
+# A part holds a range of one enterprise's record numbers. The ranges wrap around, which bounds the
+# number of parts however sparse the record numbers are.
+RECORDS_PER_PART = 5_000_000
+MAX_PARTS = 4096
+
+_LOANS, _APPLIED, _QUARANTINE = "loan_records", "applied_corrections", "correction_quarantine"
+
+
+def adopt_loans(release: Release, loans: DataFrame) -> None:
+    """Store the loans in parts, with any corrections that the location has applied before."""
+    if _APPLIED in release.tables:
+        loans = apply_corrections(loans, release.read(_APPLIED))
+    else:
+        loans = loans.selectExpr(*LOAN_COLUMNS, "bigint(NULL) AS correction_id")
+    release.write_parts(_LOANS, loans, _part())
+
+
+def apply_feed(release: Release, feed: DataFrame) -> None:
+    """Rewrite the parts that the corrections touch, and quarantine those of unknown kind."""
+    run_together(release.spark, lambda: _merge(release, feed), lambda: _quarantine(release, feed))
+
+
+def _part() -> Column:
+    part = f"bigint(enterprise) * {MAX_PARTS // 3} + record_num_sf_ctf div {RECORDS_PER_PART}"
+    return F.expr(f"int(pmod({part}, {MAX_PARTS}))")
+
+
+def _merge(release: Release, feed: DataFrame) -> None:
+    touched = {no for (no,) in feed.where(is_applicable()).select(_part()).distinct().collect()}
+
+    def touched_rows(name: str) -> DataFrame:
+        return release.read(name, [at for no, at in release.parts(name).items() if no in touched])
+
+    if _APPLIED in release.tables:
+        winners = latest_corrections(stack([feed, touched_rows(_APPLIED)]))
+        release.write_parts(_APPLIED, winners, _part(), touched)
+    else:
+        release.write_parts(_APPLIED, latest_corrections(feed), _part())
+    merged = apply_corrections(touched_rows(_LOANS), touched_rows(_APPLIED))
+    release.write_parts(_LOANS, merged, _part(), touched)
+
+
+def _quarantine(release: Release, feed: DataFrame) -> None:
+    earlier = [release.read(_QUARANTINE)] if _QUARANTINE in release.tables else []
+    release.write(_QUARANTINE, stack([feed.where(~is_applicable()), *earlier]).distinct())

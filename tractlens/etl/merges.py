@@ -23,11 +23,6 @@ UPSERT, DELETE = "upsert", "delete"
 # Of two corrections to a loan, the one that is greater in these columns counts.
 _PRECEDENCE = ("issued_at", "correction_id")
 
-# A stored part holds a range of one enterprise's record numbers. The ranges wrap around, which
-# bounds the number of parts however sparse the record numbers are.
-RECORDS_PER_PART = 5_000_000
-MAX_PARTS = 4096
-
 
 def merge_tracts(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """Every tract of either side with its ``outcome``. Incoming attributes replace stored ones.
@@ -91,12 +86,6 @@ def merge_delinquency(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     )
 
 
-def loan_part() -> Column:
-    """The number of the stored part that a loan, or a correction to it, belongs to."""
-    first_part = f"bigint(enterprise) * {MAX_PARTS // 3}"
-    return F.expr(f"int(pmod({first_part} + record_num_sf_ctf div {RECORDS_PER_PART}, {MAX_PARTS}))")
-
-
 def is_applicable() -> Column:
     """Whether a correction is of a known kind."""
     return F.col("change_kind").isin(UPSERT, DELETE)

@@ -12,18 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tractlens.concurrency import run_together
-from tractlens.etl import dimensions, merges
+from tractlens.etl import dimensions, loan_store, merges
 from tractlens.etl.delinquency import delinquency_facts
 from tractlens.operators.filters import all_present
 from tractlens.operators.keys import fill_keys, highest_key
-from tractlens.operators.reshape import stack
-from tractlens.schemas import COUNTY_KEY, DELINQUENCY_KEY, LOAN_COLUMNS, TRACT_KEY, WAREHOUSE_NAMES
+from tractlens.schemas import COUNTY_KEY, DELINQUENCY_KEY, TRACT_KEY, WAREHOUSE_NAMES
 from tractlens.sources.releases import Release, current_release, publishing
 from tractlens.sources.tables import DataDir, Tables
 from tractlens.sources.workspace import materialize, new_folder
 
-_APPLIED = "applied_corrections"
-
 
 def dim_tract_upsert(
     spark: SparkSession, data_dir: DataDir, output_dir: str | None = None
@@ -96,52 +93,21 @@ def loan_corrections_merge(
     The winners are kept in ``applied_corrections`` and compete with later feeds, so a late, older
     correction changes nothing. Corrections of unknown kind go to ``correction_quarantine``.
 
-    Loans and winners are stored in parts by enterprise and range of record numbers. A feed reads and
-    rewrites only the parts that hold its loans.
+    Loans and winners are stored in parts by enterprise and range of record numbers. A feed reads
+    and rewrites only the parts that hold its loans.
     """
-    tables, part = Tables(spark, data_dir), merges.loan_part()
-    feed, location = tables["loan_corrections"], output_dir or new_folder(spark, "output")
-    _store_loans_in_parts(tables, location)
+    tables, location = Tables(spark, data_dir), output_dir or new_folder(spark, "output")
+    current = current_release(spark, location)
+    is_published = "loan_records" in current.tables
+    if not is_published or current.parts("loan_records") is None:
+        loans = current.read("loan_records") if is_published else tables["loan_records"]
+        with publishing(spark, location) as first:
+            loan_store.adopt_loans(first, loans)
     with publishing(spark, location) as release:
-
-        def stored(name: str, parts: set[int] | None = None) -> DataFrame:
-            if name not in release.tables:
-                return feed.where("false")
-            if parts is None:
-                return release.read(name)
-            return release.read(name, [p for no, p in release.parts(name).items() if no in parts])
-
-        # There are at most MAX_PARTS of these.
-        applicable = feed.where(merges.is_applicable())
-        touched = {no for (no,) in applicable.select(part).distinct().collect()}
-        winners = merges.latest_corrections(stack([feed, stored(_APPLIED, touched)]))
-        release.write_parts(_APPLIED, winners, part, touched if _APPLIED in release.tables else None)
-
-        merged = merges.apply_corrections(stored("loan_records", touched), stored(_APPLIED, touched))
-        unknown = stack([feed.where(~merges.is_applicable()), stored("correction_quarantine")])
-        run_together(
-            spark,
-            lambda: release.write_parts("loan_records", merged, part, touched),
-            lambda: release.write("correction_quarantine", unknown.distinct()),
-        )
+        loan_store.apply_feed(release, tables["loan_corrections"])
     return release.read("loan_records")
 
 
-def _store_loans_in_parts(tables: Tables, location: str) -> None:
-    """Copy the input's loans, or take over those that another job published, with earlier winners."""
-    current = current_release(tables.spark, location)
-    is_published = "loan_records" in current.tables
-    if is_published and current.parts("loan_records") is not None:
-        return
-    loans = current.read("loan_records") if is_published else tables["loan_records"]
-    if _APPLIED in current.tables:
-        loans = merges.apply_corrections(loans, current.read(_APPLIED))
-    else:
-        loans = loans.selectExpr(*LOAN_COLUMNS, "bigint(NULL) AS correction_id")
-    with publishing(tables.spark, location) as first:
-        first.write_parts("loan_records", loans, merges.loan_part())
-
-
 @contextmanager
 def _merging(
     tables: Tables, name: str, location: str | None
