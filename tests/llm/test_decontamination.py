@@ -64,7 +64,9 @@ def test_odd_rows(spark):
     item = prose(1, 14)
     leak, almost = " ".join(item[2:12]).upper(), " ".join(item[:9])
     clean = [(1, None), (2, ""), (3, almost), (3, almost), (None, "?")]
-    leaky = [(3, leak), (None, f"{text(2, 100_000)} {leak}"), (4, "la " * 200_000), (5, "a b short")]
+    leaky = [
+        (3, leak), (None, f"{text(2, 100_000)} {leak}"), (4, "la " * 200_000), (5, "a b short")
+    ]
     items = [(1, " ".join(item)), (1, "la " * 30), (None, "Short!"), (2, None), (3, "...")]
     docs = documents(spark, clean + leaky)
     kept = drop_contaminated(docs, benchmark(spark, items))
@@ -74,4 +76,5 @@ def test_odd_rows(spark):
 
 def test_no_documents_or_no_benchmark(spark):
     assert drop_contaminated(documents(spark, []), benchmark(spark, [(1, "a")])).count() == 0
-    assert drop_contaminated(documents(spark, [(1, "a"), (2, "")]), benchmark(spark, [])).count() == 2
+    docs = documents(spark, [(1, "a"), (2, "")])
+    assert drop_contaminated(docs, benchmark(spark, [])).count() == 2

@@ -45,7 +45,9 @@ def test_state_outlives_the_stream_and_a_failed_batch(spark, landing, output_dir
     ledger = track_duplicates(spark, str(landing), output_dir)
 
     assert rows_of(ledger, "doc_id", "first_id") == [(0, 2), (1, 5), (2, 2), (3, 3), (5, 5), (9, 5)]
-    assert rows_of(copy_groups(ledger).where("kept"), *VERDICT[:3]) == [(2, 2, 2), (3, 3, 1), (9, 9, 3)]
+    assert rows_of(copy_groups(ledger).where("kept"), *VERDICT[:3]) == [
+        (2, 2, 2), (3, 3, 1), (9, 9, 3)
+    ]
     state = spark.read.format("state-metadata").load(f"{output_dir}/_progress/{LEDGER}")
     assert rows_of(state, "operatorName") == [("stateStoreSave",)]
 

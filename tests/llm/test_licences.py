@@ -73,15 +73,20 @@ def test_the_notices_of_the_sample(spark, sample_dir):
 def test_a_catalogue_too_large_to_broadcast(spark, tmp_path, settings, monkeypatch):
     monkeypatch.setattr(licences, "_BROADCAST_WORDINGS", 0)
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    for name, content in {"Own_long": "Do as\nyou like.", "Alias": "do as you like", "No": ""}.items():
+    wordings = {"Own_long": "Do as\nyou like.", "Alias": "do as you like", "No": ""}
+    for name, content in wordings.items():
         (tmp_path / f"{name}.txt").write_text(content)
     catalogue = read_licence_folder(spark, str(tmp_path))
-    assert scan(spark, ["DO AS YOU LIKE", ""], catalogue) == [("Alias", ["Alias", "Own"]), (None, [])]
+    assert scan(spark, ["DO AS YOU LIKE", ""], catalogue) == [
+        ("Alias", ["Alias", "Own"]), (None, [])
+    ]
 
 
 def test_odd_rows(spark):
     long = "\n".join(text(no, 5) for no in range(40_000)) + "\n" + " -" * 100_000
     rows = [(1, None), (2, ""), (3, "© 2020 Nobody"), (4, MIT), (4, MIT), (None, MIT), (5, long)]
     found = rows_of(scan_licences(documents(spark, rows)), "doc_id", "licence")
-    assert found == [(1, None), (2, None), (3, None), (4, "MIT"), (4, "MIT"), (5, None), (None, "MIT")]
+    assert found == [
+        (1, None), (2, None), (3, None), (4, "MIT"), (4, "MIT"), (5, None), (None, "MIT")
+    ]
     assert scan(spark, []) == []

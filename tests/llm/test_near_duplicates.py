@@ -53,7 +53,9 @@ def brute_force_classes(texts: dict[int, str]) -> dict[int, int]:
 
 def edited(words: list[str], seed: int, edits: int) -> str:
     changed = list(words)
-    for place, word in zip(random.Random(seed).sample(range(len(words)), edits), prose(seed, edits)):
+    for place, word in zip(
+        random.Random(seed).sample(range(len(words)), edits), prose(seed, edits)
+    ):
         changed[place] = word
     return " ".join(changed)
 
@@ -81,7 +83,9 @@ def test_weights_are_tf_idf_over_distinct_texts(spark):
 
 
 def test_the_sample_has_the_classes_of_brute_force(spark, sample_dir):
-    expected = brute_force_classes({r["doc_id"]: r["text"] for r in sample_rows(sample_dir, "documents")})
+    expected = brute_force_classes(
+        {r["doc_id"]: r["text"] for r in sample_rows(sample_dir, "documents")}
+    )
     sizes = Counter(expected.values())
     assert rows_of(jobs.near_duplicate_groups(spark, sample_dir)) == [
         (doc_id, root, sizes[root], doc_id == root) for doc_id, root in sorted(expected.items())

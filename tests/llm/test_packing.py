@@ -93,7 +93,9 @@ def test_the_sample_takes_the_fewest_possible_sequences(spark, sample_dir):
 
 
 def test_odd_rows_assemble_into_their_ids(spark):
-    rows = [(1, None), (2, ""), (None, "a"), (3, "a b"), (3, "a b"), (4, "a " * 15), (5, text(1, 900))]
+    rows = [
+        (1, None), (2, ""), (None, "a"), (3, "a b"), (3, "a b"), (4, "a " * 15), (5, text(1, 900))
+    ]
     pieces = cut_pieces(documents(spark, rows), tokenizer_file(TOKENIZER), 1, 16)
     short = rows_of(pieces.where("doc_id IS DISTINCT FROM 5"), "doc_id", "length")
     assert short == [(1, 1), (2, 1), (3, 3), (3, 3), (4, 16), (None, 2)]

@@ -50,7 +50,9 @@ def test_the_sample_has_its_seeds_and_nothing_else(spark, sample_dir):
         spans = plain_seeds(row["text"])
         listed = ",".join(":".join(map(str, span)) for span in spans)
         counts = [sum(span[0] == kind for span in spans) for kind in RULES]
-        expected.append((row["doc_id"], *counts, hashlib.sha256(listed.encode()).hexdigest(), listed))
+        expected.append(
+            (row["doc_id"], *counts, hashlib.sha256(listed.encode()).hexdigest(), listed)
+        )
     report = jobs.personal_data_spans(spark, sample_dir)
     assert rows_of(report) == sorted(expected)
     assert not runs_python(report)
@@ -58,8 +60,8 @@ def test_the_sample_has_its_seeds_and_nothing_else(spark, sample_dir):
 
 def test_seeds_equal_plain_regular_expressions_on_tangled_text(spark):
     parts = [
-        *["a@b.c", "@x.y", "_", "%", ".", "-", " ", "+1", "(", ")", "255", "256", "0007", "1.2.3.4"],
-        *["4111 1111 1111 1111", "555", "123456", "é", "😀", "\n", "z"],
+        *["a@b.c", "@x.y", "_", "%", ".", "-", " ", "+1", "(", ")", "255", "256", "0007"],
+        *["1.2.3.4", "4111 1111 1111 1111", "555", "123456", "é", "😀", "\n", "z"],
     ]
     draw = random.Random(0)
     texts = ["".join(draw.choices(parts, k=draw.randint(1, 25))) for _ in range(1500)]
@@ -108,7 +110,9 @@ def test_a_pattern_of_mixed_kinds_is_not_trusted(spark):
 def test_odd_rows(spark):
     endless = "7" * 300_000 + " " + "a" * 300_000 + " " + "1 " * 100_000 + "x" + ".y" * 100_000
     many = "10.0.0.1, " * 30_000
-    rows = [(1, None), (2, ""), (None, "a@b.c"), (3, "a@b.c"), (3, "a@b.c"), (4, endless), (5, many)]
+    rows = [
+        (1, None), (2, ""), (None, "a@b.c"), (3, "a@b.c"), (3, "a@b.c"), (4, endless), (5, many)
+    ]
     found = find_personal_data(documents(spark, rows)).selectExpr("doc_id", "size(spans)")
     assert rows_of(found) == [(1, 0), (2, 0), (3, 1), (3, 1), (4, 0), (5, 30_000), (None, 1)]
     assert find_personal_data(documents(spark, [])).count() == 0

@@ -13,7 +13,9 @@ def planted_dir(sample_dir, tmp_path_factory):
     """The sample and, from id 5000 on, a case for each stage and some odd rows."""
     docs = pq.read_table(f"{sample_dir}/documents.parquet")
     items = pq.read_table(f"{sample_dir}/benchmark.parquet")
-    english = [row["text"].split() for row in sample_rows(sample_dir, "documents") if row["lang"] == "en"]
+    english = [
+        row["text"].split() for row in sample_rows(sample_dir, "documents") if row["lang"] == "en"
+    ]
     one, two, three, four = [" ".join(words[::-1]) for words in english if len(words) > 300][:4]
     planted = [
         *[(5000, None), (5001, ""), (5002, "1234 5678")],

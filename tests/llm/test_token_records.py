@@ -92,10 +92,13 @@ def test_a_frame_has_the_published_layout():
 
 
 def test_the_sample_reads_back(spark, sample_dir):
-    docs = sorted((row["doc_id"], plain_ids(row["text"])) for row in sample_rows(sample_dir, "documents"))
+    docs = sorted(
+        (row["doc_id"], plain_ids(row["text"])) for row in sample_rows(sample_dir, "documents")
+    )
     starts = accumulate((len(ids) // 4 for _, ids in docs), initial=0)
     assert rows_of(jobs.export_token_ids(spark, sample_dir)) == [
-        (doc_id, start, len(ids) // 4, zlib.crc32(ids)) for (doc_id, ids), start in zip(docs, starts)
+        (doc_id, start, len(ids) // 4, zlib.crc32(ids))
+        for (doc_id, ids), start in zip(docs, starts)
     ]
 
 
@@ -111,7 +114,9 @@ def test_odd_rows_in_many_files_read_back_in_order_and_shuffled(spark, output_di
     expected = [(start, row[0], each) for start, row, each in zip(starts, rows, ids)]
     assert rows_of(read_token_records(spark, output_dir), "start", "doc_id", "ids") == expected
 
-    one, again, other = (read_token_records(spark, output_dir, seed).toArrow() for seed in (1, 1, 2))
+    one, again, other = (
+        read_token_records(spark, output_dir, seed).toArrow() for seed in (1, 1, 2)
+    )
     assert rows_of(one, "start", "doc_id", "ids") == expected
     assert one["start"].to_pylist() == again["start"].to_pylist() != other["start"].to_pylist()
 

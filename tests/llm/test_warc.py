@@ -70,11 +70,14 @@ def test_revisits_and_odd_rows(spark, output_dir):
     long, tricky = text(1, 200_000), "é\r\n\r\nWARC/1.1\r\n\r\n"
     rows = [
         *[(1, "u", "same"), (3, "v", "same"), (2, None, "same"), (None, "w", "same")],
-        *[(4, "u", None), (5, "u", ""), (6, "u", tricky), (6, "u", tricky), (7, "a b\r\nX: y", long)],
+        *[(4, "u", None), (5, "u", ""), (6, "u", tricky), (6, "u", tricky)],
+        (7, "a b\r\nX: y", long),
     ]
     write_archives(pages(spark, rows), output_dir, revisit_from_bytes=1, file_bytes=2000)
     records = read_archives(spark, output_dir)
-    found = rows_of(resolve_revisits(records), "page_id", "record_type", "refers_to", "payload_bytes")
+    found = rows_of(
+        resolve_revisits(records), "page_id", "record_type", "refers_to", "payload_bytes"
+    )
     assert found == [
         *[(1, "revisit", 3, 4), (2, "revisit", 3, 4), (3, "response", None, 4)],
         *[(4, "response", None, 0), (5, "response", None, 0)],

@@ -31,8 +31,8 @@ def find_contamination(
     """For each indexed document its ``key``, ``n_words``, ``n_hit`` and ``items``.
 
     ``n_hit`` counts the words that lie in any occurrence of a benchmark window, and ``items`` lists
-    the ids of the items with such a window, sorted as strings. With ``slop``, an occurrence may have
-    so many foreign words in it, which then count as hit.
+    the ids of the items with such a window, sorted as strings. With ``slop``, an occurrence may
+    have so many foreign words in it, which then count as hit.
 
     Items that share an id count as one. An item with a null id hits words but is not listed. An
     empty benchmark hits nothing.

@@ -1,7 +1,7 @@
 """Reading a page, however malformed, as the sequence of tokens that templates are made of.
 
-A token is the start or end of a block element, or a block of text. Its id is a hash of its path from
-the root, so the same tag or text in another part of the page is another token.
+A token is the start or end of a block element, or a block of text. Its id is a hash of its path
+from the root, so the same tag or text in another part of the page is another token.
 """
 
 import re

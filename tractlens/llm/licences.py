@@ -1,8 +1,8 @@
 """Licence scans by canonical digest.
 
-Documents and known wordings are normalised alike, much as the SPDX matching guidelines describe, and
-joined on the SHA-256 digest of the result. A match is therefore exact up to presentation: a licence
-with a single word changed is not that licence.
+Documents and known wordings are normalised alike, much as the SPDX matching guidelines describe,
+and joined on the SHA-256 digest of the result. A match is therefore exact up to presentation: a
+licence with a single word changed is not that licence.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -64,9 +64,9 @@ def canonical_lines(text: Column) -> Column:
 def scan_licences(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:
     """Each row's ``doc_id`` with ``licence``, ``notices`` and the ``digest`` of its canonical text.
 
-    ``licence`` is the one whose wording the entire text has, or null. ``notices`` lists, sorted, the
-    licences whose wording is the entire text, or an entire paragraph or line of it. The catalogue has
-    the columns ``licence`` and ``text``, and is the bundled one by default.
+    ``licence`` is the one whose wording the entire text has, or null. ``notices`` lists, sorted,
+    the licences whose wording is the entire text, or an entire paragraph or line of it. The
+    catalogue has the columns ``licence`` and ``text``, and is the bundled one by default.
 
     A text that is null, empty or only a claim of copyright matches nothing. Of licences with the
     same wording, ``licence`` names the first. Every row is answered, whatever its id.
@@ -104,8 +104,8 @@ def scan_licences(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
 def _digest(lines: Column) -> Column:
     """The digest of canonical lines, wherever they were broken.
 
-    Phrases are settled only here, because they may span lines: a copyright's owner is its holder, and
-    "all rights reserved" ahead of other text is the tail of a claim of copyright, and left out.
+    Phrases are settled only here, because they may span lines: a copyright's owner is its holder,
+    and "all rights reserved" ahead of other text is the tail of a claim of copyright, and left out.
     """
     joined = F.replace(lines, F.lit("\n"))
     joined = F.replace(joined, F.lit("copyrightowner"), F.lit("copyrightholder"))

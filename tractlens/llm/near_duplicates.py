@@ -115,8 +115,8 @@ def _with_roots(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
 def _verified_links(members: DataFrame, profiles: DataFrame, threshold: float) -> DataFrame:
     """Links between the ``root`` of each probe and those of the similar texts in its ``hood``.
 
-    A neighbourhood's probes fill its first cells and the other texts the later ones. There is a tile
-    for every two cells of which one holds probes.
+    A neighbourhood's probes fill its first cells and the other texts the later ones. There is a
+    tile for every two cells of which one holds probes.
     """
 
     def cells_for(chosen: str):

@@ -10,14 +10,16 @@ from pyspark.sql import functions as F
 from tractlens.llm.runtime import store
 from tractlens.operators.joins import lookup
 
-# An instance without a label is only weak evidence against a pattern, since finding such is the aim.
+# An instance without a label is only weak evidence against a pattern, since finding such is the
+# aim.
 _UNLABELLED_WEIGHT = 0.1
 
 
 def score_patterns(edges: DataFrame, labels: DataFrame) -> DataFrame:
     """Each ``pattern`` with its ``support`` and ``confidence`` for every ``kind`` that it matches.
 
-    The confidence is that of its instances of the kind, as a share of all its instances and one more.
+    The confidence is that of its instances of the kind, as a share of all its instances and one
+    more.
     """
     votes = (
         lookup(edges, labels, ["instance"])
@@ -36,8 +38,9 @@ def bootstrap(
     """The seeds and all found from them: ``instance``, ``kind``, ``confidence`` and ``generation``.
 
     ``edges`` has distinct rows of ``pattern`` and ``instance``, and ``seeds`` one ``kind`` for each
-    ``instance``. An instance inherits the confidence of its best pattern, which is below that of the
-    pattern's own instances, so labels fade with their distance from the seeds instead of drifting.
+    ``instance``. An instance inherits the confidence of its best pattern, which is below that of
+    the pattern's own instances, so labels fade with their distance from the seeds instead of
+    drifting.
     """
     labels = store(seeds.selectExpr("instance", "kind", "1D AS confidence", "0 AS generation"))
     for generation in range(1, generations + 1):

@@ -48,14 +48,15 @@ def find_personal_data(
 ) -> DataFrame:
     """Each row's ``doc_id`` with the ``spans`` of its ``text``, as ``kind``, ``start`` and ``end``.
 
-    Positions count code points from 0, the end is exclusive, and spans are ordered by start and then
-    by kind as in ``SEED_PATTERNS``. Seeds always stay. Learned spans never overlap them, and have the
-    kind of their seeds with ``learned_`` in front.
+    Positions count code points from 0, the end is exclusive, and spans are ordered by start and
+    then by kind as in ``SEED_PATTERNS``. Seeds always stay. Learned spans never overlap them, and
+    have the kind of their seeds with ``learned_`` in front.
 
-    A pattern is the one or two words before or after an identifier, and whether that is a number. It
-    is trusted with ``min_support`` distinct instances and ``min_confidence``, provided that at least
-    ``min_specificity`` of all uses of its words in the corpus stand beside such an identifier.
-    An identifier that is known, as a seed or by a pattern, is marked wherever else it stands.
+    A pattern is the one or two words before or after an identifier, and whether that is a number.
+    It is trusted with ``min_support`` distinct instances and ``min_confidence``, provided that at
+    least ``min_specificity`` of all uses of its words in the corpus stand beside such an
+    identifier. An identifier that is known, as a seed or by a pattern, is marked wherever else it
+    stands.
 
     A null or empty text has no spans. Every row is answered, whether its id is null or repeated.
     """
@@ -78,7 +79,7 @@ def find_personal_data(
 
 
 def _mentions(texts: DataFrame) -> DataFrame:
-    """The valid seeds and the candidates beside them, once per distinct text, with their context."""
+    """The valid seeds and the candidates beside them, once per distinct text, in context."""
     patterns = SEED_PATTERNS | {_CANDIDATE: _CANDIDATE_PATTERN}
     matches = [
         F.struct(F.lit(kind).alias("kind"), F.regexp_extract_all("text", F.lit(p), 0).alias("all"))
@@ -174,9 +175,9 @@ def _edges(
 
 def _phrase_counts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     """How often at least the wanted words and pairs of words occur in the whole corpus."""
-    words = texts.select(_words(F.col("text")).alias("words")).select("words", F.posexplode("words"))
-    pair = F.concat("col", F.lit(" "), F.get("words", F.col("pos") + 1))
-    phrases = words.select(F.explode(F.array("col", pair)).alias("phrase"))
+    worded = texts.select(_words(F.col("text")).alias("words"))
+    words = worded.selectExpr("words", "posexplode(words) AS (no, word)")
+    phrases = words.selectExpr("explode(array(word, word || ' ' || get(words, no + 1))) AS phrase")
     if fits_broadcast(wanted):
         phrases = phrases.join(F.broadcast(wanted), "phrase", "left_semi")
     return phrases.groupBy("phrase").count()

@@ -1,8 +1,8 @@
 """A positional inverted index of a corpus, and phrase and proximity search in it.
 
-The index is partitioned by document: a few megabytes of text form a segment, with a posting list for
-each of its terms. However frequent a term is, no list outgrows its segment, and building takes no
-shuffle. A search brings together only the lists of the terms that its phrases use.
+The index is partitioned by document: a few megabytes of text form a segment, with a posting list
+for each of its terms. However frequent a term is, no list outgrows its segment, and building takes
+no shuffle. A search brings together only the lists of the terms that its phrases use.
 """
 
 import math

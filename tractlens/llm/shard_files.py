@@ -1,8 +1,8 @@
 """Binary files that tasks write, and the manifest that makes a set of them visible.
 
 A task writes under a temporary name of its own and renames the file when it is whole. The final
-name holds a digest of the content, so a repeated or speculative attempt finds its file already there
-and nothing is ever overwritten. The manifest comes last, and readers open only what it lists.
+name holds a digest of the content, so a repeated or speculative attempt finds its file already
+there and nothing is ever overwritten. The manifest comes last, and readers open only what it lists.
 """
 
 import hashlib

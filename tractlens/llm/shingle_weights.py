@@ -41,9 +41,9 @@ _PRINT_BYTES = 5
 def weighted_profiles(docs: DataFrame, shingle_words: int, min_shared: float) -> DataFrame:
     """The weighted shingles of each distinct text that shares ``min_shared`` of its weight.
 
-    A shingle weighs ``tf * (1 + ln((1 + N) / (1 + df)))``. ``N`` and ``df`` count distinct texts, so
-    the weights are the same with exact copies as without. ``shingles`` lists those that another text
-    has too. The others can match nothing, and only their sum, ``own_weight``, is kept.
+    A shingle weighs ``tf * (1 + ln((1 + N) / (1 + df)))``. ``N`` and ``df`` count distinct texts,
+    so the weights are the same with exact copies as without. ``shingles`` lists those that another
+    text has too. The others can match nothing, and only their sum, ``own_weight``, is kept.
 
     Words are compared in lower case and without ASCII punctuation. A text with fewer words than a
     shingle is a single shingle, and a text without words has no profile.
@@ -78,7 +78,7 @@ def weighted_profiles(docs: DataFrame, shingle_words: int, min_shared: float) ->
 
 
 class _Shingled(NamedTuple):
-    """A block's sorted distinct ``hashes``, and ``tf`` for each pair of ``text`` and ``shingle``."""
+    """A block's sorted distinct ``hashes``, and ``tf`` for each ``text`` and ``shingle``."""
 
     hashes: np.ndarray
     text: np.ndarray

@@ -4,9 +4,9 @@ A ``.tfrecord`` file holds one record per document, framed as TFRecord readers e
 
     length u64 | masked CRC-32C of the length u32 | body | masked CRC-32C of the body u32
 
-A body is ``doc_id i64 | has_id u8 | bytes per id u8 | ids``. The ``.index`` file beside it has three
-u64 per record: its offset, its size with the frame, and the ids before it in the file. All numbers
-are little-endian.
+A body is ``doc_id i64 | has_id u8 | bytes per id u8 | ids``. The ``.index`` file beside it has
+three u64 per record: its offset, its size with the frame, and the ids before it in the file. All
+numbers are little-endian.
 """
 
 import os
@@ -57,8 +57,9 @@ def write_token_records(
 ) -> DataFrame:
     """Encode each ``text``, append ``end_id``, and write by ascending ``doc_id``.
 
-    A file holds about ``shard_bytes`` of text, or more where that would make too many. The manifest,
-    which is returned, lists the files in order. The same documents always give the same bytes.
+    A file holds about ``shard_bytes`` of text, or more where that would make too many. The
+    manifest, which is returned, lists the files in order. The same documents always give the same
+    bytes.
 
     A null or empty text is the end id alone. Null ids come first. Every row gets a record, and rows
     with one id are ordered by their text. No documents give an empty manifest.

@@ -61,8 +61,8 @@ def write_archives(
     the largest id is stored as a response and the others are revisits of it.
 
     Null html is an empty payload, and null ids come first. A repeated row gets a record of its own,
-    which revisits the first. A record larger than ``file_bytes`` gets a file to itself. No pages give
-    an empty manifest. A location that already has a manifest is refused.
+    which revisits the first. A record larger than ``file_bytes`` gets a file to itself. No pages
+    give an empty manifest. A location that already has a manifest is refused.
     """
     spark = pages.sparkSession
     writer = _ShardWriter(shard_files.folder_to_write(spark, location), captured_at, file_bytes)
@@ -175,7 +175,8 @@ class _ShardWriter:
         file = self.folder.draft()
         fields = {"Content-Type": "application/warc-fields"}
         about = b"software: tractlens\r\nformat: WARC File Format 1.1\r\n"
-        file.write(self._record("warcinfo", _record_id(f"{stem} {self.captured_at}"), fields, about))
+        record_id = _record_id(f"{stem} {self.captured_at}")
+        file.write(self._record("warcinfo", record_id, fields, about))
         return file
 
     def _page_record(self, capture: _Capture, original: _Capture | None, payload: bytes) -> bytes:
