@@ -1,10 +1,10 @@
 """From raw documents to packed training sequences.
 
-Each stage takes ``(spark, docs, data_dir)`` and works on all that the stage before it kept. The four
-filters return the columns of their input; the last stage returns the layout of the sequences.
+Each stage takes ``(spark, docs, data_dir)`` and works on all that the stage before it kept. The
+four filters return the columns of their input; the last stage returns the layout of the sequences.
 
-In every stage a null text counts as empty, further columns pass through whatever their names, and no
-documents give no rows. A null or repeated ``doc_id`` decides nothing but which copy stays.
+In every stage a null text counts as empty, further columns pass through whatever their names, and
+no documents give no rows. A null or repeated ``doc_id`` decides nothing but which copy stays.
 """
 
 from pyspark.sql import DataFrame, SparkSession
