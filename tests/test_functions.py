@@ -148,4 +148,6 @@ def test_poisson_draws_have_unit_mean_and_variance(spark):
 def test_any_number_parses_and_only_bad_text_is_null(spark):
     numbers = {"17031.5": 17031.5, "-3": -3, "1e3": 1000, " '01001' ": 1001, ".5": 0.5, "+2.": 2}
     cases = numbers | dict.fromkeys(["-----", "", "NaN", "1d", "0x1p3", "1,000", "17031*", None])
-    assert evaluate(spark, "text string", cases, codes.to_number_or_null("text")) == [*cases.values()]
+    assert evaluate(spark, "text string", cases, codes.to_number_or_null("text")) == [
+        *cases.values()
+    ]

@@ -127,7 +127,8 @@ def test_every_delivered_file_gets_a_status(spark, tmp_path, output_dir):
     statuses = [(name, "ok" if name in good else "unreadable") for name in sorted(files)]
     assert rows_of(report, "file_name", "status") == statuses
     problems = dict(rows_of(report, "file_name", "problem"))
-    assert problems["a.csv.bak"] == "not named as a CSV file" and "damaged" in problems["cut.csv.gz"]
+    assert problems["a.csv.bak"] == "not named as a CSV file"
+    assert "damaged" in problems["cut.csv.gz"]
 
     preview = intake.source_preview(spark, csv_folder=str(delivery), length=1)
     assert rows_of(preview, "file_name", "status") == statuses

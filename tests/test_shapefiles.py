@@ -115,7 +115,9 @@ def test_a_large_layer_is_decoded_by_several_tasks(spark, tmp_path):
 
 def test_the_map_of_the_sample_counts_every_placed_loan_once(spark, sample_dir):
     layer = tract_lending_map(spark, sample_dir).toPandas()
-    placed = run_sql("SELECT count(state_fips + county_fips + tract_2020) FROM loan_records", sample_dir)
+    placed = run_sql(
+        "SELECT count(state_fips + county_fips + tract_2020) FROM loan_records", sample_dir
+    )
     assert [(layer.loans.sum(),)] == rows_of(placed)
     assert layer.geometry.notna().mean() > 0.9
     assert all(json.loads(geometry)["coordinates"] for geometry in layer.geometry.dropna())

@@ -135,10 +135,12 @@ def test_the_t_test_of_rates(run):
 
 
 def test_the_regression_of_a_factorial_design(spark, tmp_path):
-    # Each feature takes two values a unit apart, and the residuals of ±0.1 are orthogonal to all. So
-    # every slope has the error sqrt(128 * 0.01 / 120 / 32) = 0.018257.
+    # Each feature takes two values a unit apart, and the residuals of ±0.1 are orthogonal to all.
+    # So every slope has the error sqrt(128 * 0.01 / 120 / 32) = 0.018257.
     loans = [
-        loan(income_annual=1000 * a, ltv=b, dti_cat=c, area_concentrated_poverty=d, enterprise=1 + g)
+        loan(
+            income_annual=1000 * a, ltv=b, dti_cat=c, area_concentrated_poverty=d, enterprise=1 + g
+        )
         | {"tract_minority_pct": e, "tract_income_ratio": f}
         | {"rate_orig": round(6 - a / 100 + d / 2 + (0.1 if b == c else -0.1), 3)}
         for a, b, c, d, e, f, g in product((0, 1), repeat=7)

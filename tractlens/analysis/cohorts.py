@@ -38,7 +38,7 @@ BOOTSTRAP_RESAMPLES = 200
 
 
 def cohort_cells(loans: DataFrame, *figures: Column) -> DataFrame:
-    """Per enterprise and poverty flag: the loans, the totals of their terms, and further figures."""
+    """Per enterprise and poverty flag: the loans, the totals of their terms and any figures."""
     return loans.groupBy("enterprise", POVERTY_FLAG).agg(
         F.count("*").alias("loans"),
         *partial_means(loans, *TERMS),

@@ -31,7 +31,9 @@ def chosen_counties(counties: DataFrame, chosen: Counties | None = None) -> Data
 
 def counties_named(counties: DataFrame, names: DataFrame) -> DataFrame:
     """Id and name of every county that bears, exactly, one of the names in ``county_name``."""
-    return sized(counties.join(names, "county_name", "left_semi").select("county_id", "county_name"))
+    return sized(
+        counties.join(names, "county_name", "left_semi").select("county_id", "county_name")
+    )
 
 
 def preselected_names(counties: DataFrame, preselected: Counties) -> DataFrame:
@@ -42,7 +44,7 @@ def preselected_names(counties: DataFrame, preselected: Counties) -> DataFrame:
 
 
 def yearly_totals(delinquency: DataFrame) -> DataFrame:
-    """The totals of serious delinquency per county id and calendar year, undated rows under null."""
+    """Totals of serious delinquency per county id and calendar year, undated rows under null."""
     rates = serious(delinquency)
     by_year = rates.groupBy("county_id", F.year("year_month").alias("calendar_year"))
     return by_year.agg(*partial_means(rates, "delinquency_rate"))

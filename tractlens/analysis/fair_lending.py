@@ -32,7 +32,9 @@ def matched_rates(loans: DataFrame) -> DataFrame:
     cases = loans.where(has_cohort() & all_present(*COUNTY_KEY, *TERMS)).withColumns(
         {axis: F.expr(f"bigint({value})") for axis, value in _AXES.items()}
     )
-    points = materialize(cases.groupBy(POVERTY_FLAG, *point).agg(*partial_means(loans, "rate_orig")))
+    points = materialize(
+        cases.groupBy(POVERTY_FLAG, *point).agg(*partial_means(loans, "rate_orig"))
+    )
     underserved, others = points.where(is_underserved()), points.where(~is_underserved())
     matches = (
         nearest_neighbours(underserved, others, group, list(_AXES), _USUAL_SPREAD)
@@ -86,8 +88,8 @@ def lifetime_interest_gaps(loans: DataFrame) -> DataFrame:
 def segregation_indices(loans: DataFrame) -> DataFrame:
     """The indices of dissimilarity and isolation of each race across the tracts of each metro area.
 
-    The shares of a group and of the rest both add up to 1. Half the sum of their differences is thus
-    the sum of the positive ones, which only tracts with members of the group can have.
+    The shares of a group and of the rest both add up to 1. Half the sum of their differences is
+    thus the sum of the positive ones, which only tracts with members of the group can have.
     """
     metro, group = ["cbsa_metro_code"], ["cbsa_metro_code", "race1_borr"]
     placed = loans.where(all_present(*TRACT_KEY, *group) & (F.col("cbsa_metro_code") != NO_METRO))

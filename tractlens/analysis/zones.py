@@ -20,8 +20,8 @@ from tractlens.sources.workspace import materialize
 def zone_tracts(loans: DataFrame, outlines: DataFrame) -> DataFrame:
     """Each ``zone`` with every ``tract`` that ``is_member`` of it or adjoins it, and its lending.
 
-    A tract is underserved if more of its loans carry the flag 1 than 0. A zone is named by its lowest
-    tract; both are structs of the three codes.
+    A tract is underserved if more of its loans carry the flag 1 than 0. A zone is named by its
+    lowest tract; both are structs of the three codes.
     """
     tract = F.struct(*TRACT_KEY).alias("tract")
     is_member = F.count_if(is_underserved()) > F.count_if(F.col(POVERTY_FLAG) == 0)
@@ -37,8 +37,8 @@ def zone_tracts(loans: DataFrame, outlines: DataFrame) -> DataFrame:
         .drop(*TRACT_KEY)
     )
     # Adding zero turns -0.0 into the 0.0 that it equals.
-    points = "array_distinct(transform(flatten(rings), p -> struct(p.lon + 0 AS x, p.lat + 0 AS y)))"
-    corners = materialize(outlines.select(tract, F.inline(F.expr(points))))
+    points = F.expr("transform(flatten(rings), p -> struct(p.lon + 0 AS x, p.lat + 0 AS y))")
+    corners = materialize(outlines.select(tract, F.inline(F.array_distinct(points))))
     inner = corners.join(lending.where("is_member"), "tract", "left_semi")
     lowest = materialize(inner.groupBy("x", "y").agg(F.min("tract").alias("node")))
 
@@ -56,7 +56,7 @@ def zone_members(tracts: DataFrame) -> DataFrame:
 
 
 def zone_rates(tracts: DataFrame) -> DataFrame:
-    """Per zone of :func:`zone_tracts`: tracts, loans and mean rate, inside it and along its border."""
+    """Per zone of :func:`zone_tracts`: tracts, loans and mean rate, inside it and around it."""
     sides = tracts.groupBy("zone", "is_member").agg(
         F.count("*").alias("tracts"),
         F.sum("loans").alias("loans"),

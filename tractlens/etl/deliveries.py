@@ -110,8 +110,8 @@ def inferred_schemas(lines: DataFrame) -> DataFrame:
 def typed_records(lines: DataFrame, columns: DataFrame) -> DataFrame:
     """Every data line under the ``columns`` that :func:`inferred_schemas` found for its file.
 
-    A line that loads has ``cells``, one for each column with the value in the field of its type. Any
-    other has the ``reason``: ``header`` if its file has none, or else ``shape``.
+    A line that loads has ``cells``, one for each column with the value in the field of its type.
+    Any other has the ``reason``: ``header`` if its file has none, or else ``shape``.
     """
     column = F.struct("column_no", "column_name", "inferred_type")
     layouts = columns.groupBy("file_name").agg(F.sort_array(F.collect_list(column)).alias("layout"))

@@ -37,7 +37,7 @@ def write_delinquency(release: Release, facts: DataFrame) -> None:
 
 
 def column_totals(release: Release) -> DataFrame:
-    """Rows, nulls and the exact sum of every column of every file. Dates count in days from 1970."""
+    """Rows, nulls and the exact sum of every column of every file. Dates count days from 1970."""
 
     def totals(rows: DataFrame) -> DataFrame:
         figures = {

@@ -14,7 +14,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def are_sound(rings: str) -> Column:
-    """Whether there are rings, and each is closed and has four or more points, all of them finite."""
+    """Whether there are rings, and each is closed and has four or more points, all finite."""
     is_finite = "coalesce(abs(point.lon) + abs(point.lat) < double('inf'), false)"
     is_closed = "get(ring, 0) = try_element_at(ring, -1)"
     is_sound = f"size(ring) >= 4 AND {is_closed} AND forall(ring, point -> {is_finite})"

@@ -50,7 +50,8 @@ def merged_moments(parts: DataFrame, flag: str, metrics: Sequence[str]) -> DataF
     """
     figures = []
     for (position, metric), side in product(enumerate(metrics), (1, 0)):
-        count, total = (F.when(F.col(flag) == side, F.col(f"{metric}_{x}")) for x in ("count", "sum"))
+        count = F.when(F.col(flag) == side, F.col(f"{metric}_count"))
+        total = F.when(F.col(flag) == side, F.col(f"{metric}_sum"))
         mean, grand_mean = ratio(total, count), ratio(F.sum(total), F.sum(count))
         within = F.try_divide(F.sum(count * F.col(f"{metric}_variance")), F.sum(count))
         between = F.try_divide(F.sum(count * mean * mean), F.sum(count)) - grand_mean * grand_mean

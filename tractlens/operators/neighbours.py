@@ -1,8 +1,8 @@
 """Exact nearest neighbours by the sum of absolute differences, within groups of any size.
 
 Space is cut into cells twice as wide as a search radius, so that all within the radius of a point
-lies in the cells around one corner. Points meet only in those cells, which also splits a large group
-over many tasks. A point that finds nothing within the radius searches again with a wider one.
+lies in the cells around one corner. Points meet only in those cells, which also splits a large
+group over many tasks. A point that finds nothing within the radius searches again with a wider one.
 """
 
 from collections.abc import Sequence
@@ -25,13 +25,17 @@ _EVERYWHERE = 2**60
 
 
 def nearest_neighbours(
-    queries: DataFrame, candidates: DataFrame, group: Sequence[str], axes: Sequence[str], extent: int
+    queries: DataFrame,
+    candidates: DataFrame,
+    group: Sequence[str],
+    axes: Sequence[str],
+    extent: int,
 ) -> DataFrame:
     """For each query point, all candidates of its group at the least ``distance``.
 
-    Both sides have distinct, non-null points with whole-number ``axes``, and should be stored tables.
-    A row has the group and axes of the query, and the candidate's other columns. ``extent`` is about
-    the width over which most points spread; it affects the time taken, never the result.
+    Both sides have distinct, non-null points with whole-number ``axes``, and should be stored
+    tables. A row has the group and axes of the query, and the candidate's other columns. ``extent``
+    is about the width over which most points spread; it affects the time taken, never the result.
     """
     payload = [name for name in candidates.columns if name not in (*group, *axes)]
     sizes = candidates.groupBy(*group).agg(F.count("*").alias("candidates"))

@@ -27,9 +27,9 @@ def dashboard_refresh(
 ) -> DataFrame:
     """Publish all eleven datasets together; return the number of rows in each.
 
-    ``counties`` are those of the monthly series. The heat map covers all. The loans are reduced three
-    times: by tract, by enterprise and cohort, and by rate. Labels are attached to those totals, so
-    no labelled copy of either large table has to be stored.
+    ``counties`` are those of the monthly series. The heat map covers all. The loans are reduced
+    three times: by tract, by enterprise and cohort, and by rate. Labels are attached to those
+    totals, so no labelled copy of either large table has to be stored.
     """
     tables = Tables(spark, data_dir)
     loans, county_list = tables["loan_records"], tables["county_list"]
@@ -38,7 +38,8 @@ def dashboard_refresh(
     cells = cohorts.cohort_cells(*rate_regression.with_regression_sums(loans))
     moments = cohorts.merged_term_moments(cells)
     years = delinquency.yearly_totals(rates)
-    series = delinquency.monthly_series(rates, delinquency.chosen_counties(stored_counties, counties))
+    chosen = delinquency.chosen_counties(stored_counties, counties)
+    series = delinquency.monthly_series(rates, chosen)
     all_counties = delinquency.chosen_counties(stored_counties)
     datasets = {
         "overview_kpis": lambda: overview.headline_figures(tracts, county_list),

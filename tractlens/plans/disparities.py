@@ -75,7 +75,7 @@ def approx_term_quantiles(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 
 
 def matched_loan_rates(spark: SparkSession, data_dir: DataDir) -> DataFrame:
-    """Set each underserved loan's rate beside that of the most similar other loans of its county."""
+    """Set each underserved loan's rate beside that of the most similar others of its county."""
     return fair_lending.matched_rates(Tables(spark, data_dir)["loan_records"])
 
 

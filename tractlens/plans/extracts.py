@@ -46,10 +46,10 @@ def extract_loans(
     with publishing(spark, output_dir) as release:
         release.withdraw(name for name in release.tables if name.startswith(_OTHER_EXTRACT))
         counts = loans.groupBy("enterprise").agg(F.count("*").alias("loans"))
-        found = [row.enterprise for row in release.write("rows_kept", counts).take(MAX_EXTRACTS + 1)]
+        found = release.write("rows_kept", counts).take(MAX_EXTRACTS + 1)
         if len(found) > MAX_EXTRACTS:
-            raise SourceError(f"The loans name over {MAX_EXTRACTS} enterprises, which cannot be right.")
-        names = {code: f"{_OTHER_EXTRACT}{code}".lower() for code in found} | LOAN_EXTRACTS
+            raise SourceError(f"The loans name over {MAX_EXTRACTS} different enterprises.")
+        names = {code: f"{_OTHER_EXTRACT}{code}".lower() for code, _ in found} | LOAN_EXTRACTS
         parts = (F.when(loans.enterprise.eqNullSafe(code), no) for no, code in enumerate(names))
         extracts = dict.fromkeys(names.values(), LOAN_EXTRACT_COLUMNS)
         release.write_split(loans, F.coalesce(*parts), extracts, "csv")
@@ -134,9 +134,9 @@ def reassemble_extracts(
 ) -> DataFrame:
     """Join the staged loan and tract extracts back into a table of ``loan_records``.
 
-    The dashboard and the study can then run where only the extracts are at hand. Every loan of every
-    enterprise's extract comes back once. A tract that was staged in several versions takes that of
-    most loans, and is listed in ``tract_conflicts``. Extracts carry no borrower codes.
+    The dashboard and the study can then run where only the extracts are at hand. Every loan of
+    every enterprise's extract comes back once. A tract that was staged in several versions takes
+    that of most loans, and is listed in ``tract_conflicts``. Extracts carry no borrower codes.
     """
     tables = Tables(spark, data_dir)
     staged = Tables(spark, tables.first_with_all(list(LOAN_EXTRACTS.values())))

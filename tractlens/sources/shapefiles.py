@@ -42,7 +42,7 @@ def read_polygons(spark: SparkSession, folder: str, range_bytes: int = RANGE_BYT
     """Every record under the folder: ``layer``, ``record_no``, ``attributes`` and ``rings``.
 
     Attributes are text by upper-case field name, and rings are in the file's own coordinates.
-    Extensions may be in any case. A layer that lacks one of its files, or is damaged, fails by name.
+    Extensions may be in any case. A layer that lacks a file, or is damaged, fails by name.
     """
     layers = _layers(Folder(spark, folder))
     range_schema = to_arrow_schema(StructType.fromDDL(_RANGE_COLUMNS))

@@ -99,8 +99,8 @@ def _numbered(root: str, splits: DataFrame) -> DataFrame:
 
     def number_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for split in (split for batch in batches for split in batch.to_pylist()):
-            firsts = itertools.count(split["first_no"], _LINES_PER_BATCH)
-            for no, texts in zip(firsts, itertools.batched(_lines_of(root, split), _LINES_PER_BATCH)):
+            chunks = itertools.batched(_lines_of(root, split), _LINES_PER_BATCH)
+            for no, texts in zip(itertools.count(split["first_no"], _LINES_PER_BATCH), chunks):
                 columns = [[split["file_name"]] * len(texts), range(no, no + len(texts)), texts]
                 yield pa.record_batch([pa.array(column) for column in columns], arrow_schema)
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tractlens.errors import ConflictError, PublishError
@@ -41,8 +41,8 @@ def publish_batches(
     for more at that interval until it is stopped. Its progress is saved in the location under its
     name. Each release records its batch, so one that Spark delivers again after a stop is skipped.
 
-    Other jobs may publish to the location meanwhile: each batch builds on the newest release, and is
-    written again if it is overtaken. If nothing has landed yet, the tables are published empty.
+    Other jobs may publish to the location meanwhile: each batch builds on the newest release, and
+    is written again if it is overtaken. If nothing has landed yet, the tables are published empty.
     """
     spark = stream.sparkSession
     latest = current_release(spark, location or new_folder(spark, "output"))

@@ -25,12 +25,11 @@ def fact_loader(resolver: IdResolver) -> BatchWriter:
 
     def highest_id(release: Release) -> int:
         """Folders never change, so each is looked at once."""
-        nonlocal highest_ids
-        paths = release.paths("fact_loans") if "fact_loans" in release.tables else []
-        highest_ids = {
-            path: highest_ids.get(path) or highest_key(release.read("fact_loans", [path]), "loan_id")
-            for path in paths
-        }
+        paths = set(release.paths("fact_loans") if "fact_loans" in release.tables else [])
+        for path in highest_ids.keys() - paths:
+            del highest_ids[path]
+        for path in paths - highest_ids.keys():
+            highest_ids[path] = highest_key(release.read("fact_loans", [path]), "loan_id")
         return max(highest_ids.values(), default=0)
 
     def load(loans: DataFrame, release: Release) -> None:

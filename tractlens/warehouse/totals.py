@@ -53,7 +53,7 @@ def state_totals(release: Release) -> DataFrame:
 
 
 def metro_totals(release: Release) -> DataFrame:
-    """What the warehouse holds for each metro area. A county counts in every area that it lends in."""
+    """What the warehouse holds for each metro area. A county may count in several."""
     facts = release.read("fact_loans")
     months = release.read("fact_delinquency").groupBy("county_id").agg(F.count("*").alias("months"))
     places = (
