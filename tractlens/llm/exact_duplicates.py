@@ -29,8 +29,10 @@ _LEDGER_COLUMNS = (
     f"first_locator {_LOCATOR_TYPE}, colliding_text string"
 )
 
-# All state stores of an executor share this much memory, and a commit uploads only what changed.
+# The state stores of an executor share a fixed amount of memory and reserve no disk in advance, and
+# a commit uploads only what has changed.
 _STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
     "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "256",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
