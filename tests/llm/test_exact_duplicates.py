@@ -65,6 +65,15 @@ def test_colliding_digests_do_not_merge_different_texts(spark, landing):
     assert keepers == {1: 6, 2: 5, 3: 6, 4: 8, 5: 5, 6: 6, 7: 7, 8: 8}
 
 
+def test_a_copy_is_not_confirmed_without_its_original(spark, landing, output_dir):
+    land(landing, "a", [(1, "one"), (2, "two")])
+    track_duplicates(spark, str(landing), output_dir)
+    land(landing, "a", [(1, "one")])
+    land(landing, "b", [(3, "two")])
+    with pytest.raises(Exception, match="1 documents are no longer where they landed"):
+        track_duplicates(spark, str(landing), output_dir)
+
+
 def test_odd_rows_and_a_hot_text(spark, settings):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     long = text(1, 200_000)

@@ -1,8 +1,8 @@
 """Exact deduplication of documents as they land, by a stateful stream of built-in operators only.
 
-For every digest ever seen, the stream's state in RocksDB keeps the id and the locator (file and row)
-of the first document that had it. There is no watermark, so nothing expires. The state holds no
-text: on a hit both texts are fetched by their locators and compared in full, so a collision of
+For every digest ever seen, the stream's state in RocksDB keeps the id and the locator (file and
+row) of the first document that had it. There is no watermark, so nothing expires. The state holds
+no text: on a hit both texts are fetched by their locators and compared in full, so a collision of
 digests never merges different texts. Landed files must therefore stay where they are.
 """
 
@@ -11,6 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tractlens.errors import SourceError
 from tractlens.llm.runtime import store
 from tractlens.llm.texts import sha256_of, whole_text
 from tractlens.operators.joins import lookup
@@ -43,7 +44,7 @@ def track_duplicates(
     spark: SparkSession,
     landing: str,
     location: str | None = None,
-    files_per_batch: int | None = 1000,
+    files_per_batch: int | None = None,
     follow_seconds: int | None = None,
     digest: Callable[[Column], Column] = sha256_of,
 ) -> DataFrame:
@@ -55,15 +56,19 @@ def track_duplicates(
     texts that arrive in one batch, the one with the largest id counts as the first.
 
     State and ledger are kept in ``location``. A later call with the same location takes up only the
-    files that have landed since. Null text equals the empty text; an empty folder gives no rows.
+    files that have landed since. A batch reads all earlier files that hold an original of one of
+    its copies, so a backlog is best taken as one batch.
+
+    Null text equals the empty text. An empty folder gives no rows.
     """
     landed = spark.read.schema(_LANDED_COLUMNS)
     reader = spark.readStream.schema(_LANDED_COLUMNS)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    folder, _, name = landing.rpartition("/")
+    place = Folder(spark, landing)
+    folder, _, name = place.qualified().rpartition("/")
     # Spark streams a single file only if it is named by a pattern.
-    source = f"{folder}/{{{name}}}" if Folder(spark, landing).is_file() else landing
+    source = f"{folder}/{{{name}}}" if place.is_file() else landing
 
     # In a stream the current timestamp is the batch's, and is the same if the batch runs again.
     arrivals = reader.parquet(source).select(
@@ -81,6 +86,7 @@ def track_duplicates(
 
     def record(batch: DataFrame, release: Release) -> None:
         release.append(LEDGER, _verified(store(batch), landed.parquet(landing)))
+        release.compact(LEDGER)
 
     with default_settings(spark, _STATE_SETTINGS):
         release = publish_batches(LEDGER, changes, record, location, follow_seconds)
@@ -147,8 +153,9 @@ def _verified(changes: DataFrame, landed: DataFrame) -> DataFrame:
     # One name per file, as in the listing that Spark itself holds. Other files are not opened.
     files = [row.file for row in wanted.select("locator.file").distinct().collect()]
     texts = landed.where(F.col("_metadata.file_path").isin(files)).select(_locator(), whole_text())
-    lost = F.raise_error(F.concat(F.lit("A landed file is gone: "), F.col("locator.file")))
-    fetched = store(wanted.join(texts, "locator", "left").withColumn("text", F.nvl("text", lost)))
+    fetched = store(texts.join(wanted, "locator"))
+    if lost := wanted.count() - fetched.count():
+        raise SourceError(f"{lost} documents are no longer where they landed.")
 
     first_texts = fetched.where(is_first).select("digest", F.col("text").alias("first_text"))
     compared = lookup(fetched.where(~is_first), first_texts, ["digest"]).select(
