@@ -3,7 +3,7 @@
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -24,21 +24,32 @@ def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     return trim_headers(spark.read.csv(path, **CSV_OPTIONS, enforceSchema=False, mode="FAILFAST"))
 
 
+def write_own_csv(rows: DataFrame, path: str, partition_by: str | None = None) -> bool:
+    """Write null as no text and empty text as ``""``. Returns whether a text has a line break."""
+    texts, watch = _text_columns(rows.schema), Observation()
+    if texts:
+        joined = F.concat_ws("", *map(quoted, texts))
+        rows = rows.observe(watch, F.count_if(joined.rlike(r"[\r\n]")).alias("breaks"))
+    rows.write.options(**CSV_OPTIONS).save(path, "csv", partitionBy=partition_by)
+    return bool(texts) and any(watch.get.values())
+
+
 def read_own_csv(
     spark: SparkSession, paths: Sequence[str], schema: StructType, may_break_lines: bool
 ) -> DataFrame:
-    """Read files that were written with ``CSV_OPTIONS``: null is no text, and empty text is ``""``.
-
-    Files that may have a line break within a text cannot be read in splits.
-    """
+    """Read what :func:`write_own_csv` wrote: in splits, unless a text may have a line break."""
     # The reader would take empty text for null, so it hands over a marker that no file holds.
     marker = uuid.uuid4().hex
-    texts = [column.name for column in schema if column.dataType == StringType()]
-    options = {"emptyValue": marker, "multiLine": may_break_lines and bool(texts)}
+    options = {"emptyValue": marker, "multiLine": may_break_lines}
     rows = spark.read.csv(list(paths), schema, **CSV_OPTIONS, **options)
-    return rows.withColumns({name: F.replace(rows[quoted(name)], F.lit(marker)) for name in texts})
+    texts = {name: F.replace(quoted(name), F.lit(marker)) for name in _text_columns(schema)}
+    return rows.withColumns(texts)
 
 
 def trim_headers(rows: DataFrame) -> DataFrame:
     """Remove the white space around every column name."""
     return rows.toDF(*(name.strip() for name in rows.columns))
+
+
+def _text_columns(schema: StructType) -> list[str]:
+    return [column.name for column in schema if isinstance(column.dataType, StringType)]

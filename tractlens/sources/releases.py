@@ -20,14 +20,13 @@ from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StructType
 
 from tractlens.concurrency import run_together
 from tractlens.errors import ConflictError, PublishError, SourceError
-from tractlens.functions.csv_text import quoted
-from tractlens.sources.csv_files import CSV_OPTIONS, read_own_csv
+from tractlens.sources.csv_files import read_own_csv, write_own_csv
 from tractlens.sources.filesystem import Folder
 from tractlens.sources.workspace import new_folder
 
@@ -94,16 +93,7 @@ class Release:
         partition_by: str | None = None,
     ) -> DataFrame:
         """Write or replace a table, and return it as read back."""
-        # A CSV file can be read in splits only if it is known that no value holds a line break.
-        texts = [quoted(column.name) for column in rows.schema if column.dataType == StringType()]
-        watch = Observation() if file_format == "csv" and texts else None
-        if watch:
-            breaks = rf"count_if(concat_ws('', {', '.join(texts)}) RLIKE r'[\r\n]') AS breaks"
-            rows = rows.observe(watch, F.expr(breaks))
-        path = self._save(name, rows, file_format, partition_by)
-        self._register(name, [path], file_format, rows.schema)
-        if watch:
-            self.tables[name] = replace(self.tables[name], may_break_lines=any(watch.get.values()))
+        self.tables[name] = self._save(name, rows, file_format, partition_by)
         return self.read(name)
 
     def write_all(self, tables: Mapping[str, DataFrame], file_format: str = "parquet") -> None:
@@ -130,14 +120,16 @@ class Release:
             where_needed = f"if(part IN ({', '.join(parts)}), {name}, NULL) AS {name}"
             columns.append(name if len(parts) == len(tables) else where_needed)
         parted = rows.withColumn("part", part).selectExpr(*columns, "part")
-        root = self._save(f"{next(iter(tables))}-split", parted, file_format, "part")
+        saved = self._save(f"{next(iter(tables))}-split", parted, file_format, "part")
 
-        written = Folder(self.spark, f"{self.location}/{root}")
-        for no, (table, names) in enumerate(tables.items()):
-            no_rows = rows.select(*names).where("false")
-            has_rows = written.has(f"part={no}")
-            path = f"{root}/part={no}" if has_rows else self._save(table, no_rows, file_format)
-            self._register(table, [path], file_format, no_rows.schema, append)
+        written = Folder(self.spark, self.location)
+        for no, (name, names) in enumerate(tables.items()):
+            no_rows, path = rows.select(*names).where("false"), f"{saved.paths[0]}/part={no}"
+            if written.has(path):
+                table = replace(saved, paths=[path], schema=_stored_schema(no_rows))
+            else:
+                table = self._save(name, no_rows, file_format)
+            self.tables[name] = self._extended(name, table) if append else table
 
     def write_screened(
         self,
@@ -157,8 +149,7 @@ class Release:
 
         Either side may have further columns, which are null in the rows of the other.
         """
-        path = self._save(name, rows, "parquet")
-        self._register(name, [path], "parquet", rows.schema, append=True)
+        self.tables[name] = self._extended(name, self._save(name, rows, "parquet"))
 
     def compact(self, name: str) -> None:
         """Merge the newest folders of an appended table, like the carry of a counter.
@@ -173,7 +164,7 @@ class Release:
             if len(newest) < FOLDERS_PER_MERGE or len(generations) > 1:
                 return
             rows = self.read(name, self.paths(name)[-FOLDERS_PER_MERGE:])
-            merged = self._save(f"{name}-merge-{max(generations)}", rows, "parquet")
+            (merged,) = self._save(f"{name}-merge-{max(generations)}", rows, "parquet").paths
             kept = {path: no for path, no in table.generations.items() if path in older}
             kept[merged] = max(generations)
             self.tables[name] = replace(table, paths=[*older, merged], generations=kept)
@@ -191,10 +182,10 @@ class Release:
         paths = [path.removeprefix(f"{self.location}/") for no, path in kept if no not in replaced]
         # Unless they are gathered first, every task would write a small file into every part.
         gathered = rows.withColumn("part", part).hint("rebalance", "part")
-        root = self._save(name, gathered, "parquet", "part")
+        (root,) = self._save(name, gathered, "parquet", "part").paths
         written = Folder(self.spark, f"{self.location}/{root}").names()
         paths += [f"{root}/{entry}" for entry in written if entry.startswith("part=")]
-        self._register(name, paths, "parquet", rows.schema)
+        self.tables[name] = StoredTable(paths, "parquet", _stored_schema(rows))
 
     def withdraw(self, names: Iterable[str]) -> None:
         """Leave tables of earlier runs out of this release. Their files are not touched."""
@@ -225,23 +216,22 @@ class Release:
 
     def _save(
         self, name: str, rows: DataFrame, file_format: str, partition_by: str | None = None
-    ) -> str:
+    ) -> StoredTable:
         path = f"{self.number:08d}-{self.run_id}/{name}.{file_format}"
-        writer = rows.write.options(**(CSV_OPTIONS if file_format == "csv" else {}))
-        writer.save(f"{self.location}/{path}", file_format, partitionBy=partition_by)
-        return path
-
-    def _register(
-        self, name: str, paths: list[str], file_format: str, schema: StructType, append=False
-    ) -> None:
-        table = StoredTable(paths, file_format, schema.toNullable().jsonValue())
-        if append and name in self.tables:
-            stored = self.tables[name]
-            fewer, more = sorted((table.schema, stored.schema), key=lambda s: len(s["fields"]))
-            if any(column not in more["fields"] for column in fewer["fields"]):
-                raise PublishError(f"{name} in {self.location} already has other columns.")
-            table = replace(stored, paths=stored.paths + paths, schema=more)
-        self.tables[name] = table
+        table = StoredTable([path], file_format, _stored_schema(rows))
+        if file_format == "csv":
+            has_breaks = write_own_csv(rows, f"{self.location}/{path}", partition_by)
+            return replace(table, may_break_lines=has_breaks)
+        rows.write.save(f"{self.location}/{path}", file_format, partitionBy=partition_by)
+        return table
+
+    def _extended(self, name: str, added: StoredTable) -> StoredTable:
+        if (stored := self.tables.get(name)) is None:
+            return added
+        fewer, more = sorted((added.schema, stored.schema), key=lambda each: len(each["fields"]))
+        if any(column not in more["fields"] for column in fewer["fields"]):
+            raise PublishError(f"{name} in {self.location} already has other columns.")
+        return replace(stored, paths=stored.paths + added.paths, schema=more)
 
 
 def current_release(spark: SparkSession, location: str) -> Release:
@@ -283,3 +273,7 @@ def _committed(spark: SparkSession, location: str, number: int) -> Release:
     manifest = json.loads(Folder(spark, f"{location}/{_COMMITS}").read_text(f"{number:08d}.json"))
     tables = {name: StoredTable(**table) for name, table in manifest["tables"].items()}
     return Release(spark, location, number, tables, manifest["last_batches"])
+
+
+def _stored_schema(rows: DataFrame) -> dict:
+    return rows.schema.toNullable().jsonValue()
