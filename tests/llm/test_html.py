@@ -91,6 +91,12 @@ def test_copies_of_an_article_are_not_taken_for_the_template(spark):
     assert main_texts(on_host(spark, sources)) == [f"Title {text(1, 50)}"] * 8
 
 
+def test_a_much_copied_article_with_markup_of_its_own_keeps_its_text(spark):
+    bodies = [text(no, 50) for no in range(9)] + [f"<blockquote>{text(99, 50)}</blockquote>"] * 6
+    sources = [f"<div>{body}<p>Thanks for reading</div>" for body in bodies]
+    assert main_texts(on_host(spark, sources)) == [*bodies[:9], *[text(99, 50)] * 6]
+
+
 def test_odd_rows(spark):
     long = [text(no, 5) for no in range(20_000)]
     rows = [

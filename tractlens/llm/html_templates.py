@@ -262,18 +262,34 @@ def _slot_values(row: dict, members: dict, prose: dict) -> list[tuple[int | None
     slots, _ = _nest(tokens, members)
     main = _main_element(row, prose)
     first, last = _headline_before(row, main, members), main + row["sizes"][main]
-    sums = prose.get(tokens[main])
-    is_copied = sums is not None and sums["varying"] < _MIN_VARYING_SHARE * sums["fixed"]
     # Blocks of links belong to an article, but are menus where the whole page has to stand for one.
     main_roles = (Role.PROSE, Role.LINKS) if main else (Role.PROSE,)
+    in_article = {at for at in range(first, last) if roles[at] in main_roles}
+    copied = _copied_classes(row, main, in_article, members, prose)
     values = []
     for at, text in enumerate(row["texts"]):
-        is_main = first <= at < last and roles[at] in main_roles
-        if text and (tokens[at] not in members or is_main and is_copied):
-            values.append((slots[at], text, is_main))
+        member = members.get(tokens[at])
+        if text and (member is None or at in in_article and member.class_id in copied):
+            values.append((slots[at], text, at in in_article))
     return values
 
 
+def _copied_classes(row: dict, main: int, in_article: set, members: dict, prose: dict) -> set:
+    """The classes whose text recurs because pages are copies of one article, not by template.
+
+    For the class of the main element itself the whole host decides. Any other class stands on only
+    some of those pages, and is an article if it outweighs the text that varies.
+    """
+    sizes = Counter()
+    for at in in_article:
+        member = members.get(row["tokens"][at])
+        sizes[member and member.class_id] += row["sizes"][at]
+    sums, frame = prose.get(row["tokens"][main]), members.get(row["tokens"][main])
+    if sums and sums["varying"] < _MIN_VARYING_SHARE * sums["fixed"]:
+        return set(sizes)
+    return {no for no, size in sizes.items() if size > sizes[None]} - {frame and frame.class_id}
+
+
 def _main_element(row: dict, prose: dict) -> int:
     """The place of the element that holds the article, or 0 for the whole page."""
     tokens, roles, sizes = row["tokens"], row["roles"], row["sizes"]
