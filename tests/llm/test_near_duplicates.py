@@ -105,6 +105,25 @@ def test_no_link_is_lost_in_a_crowd_around_the_threshold(spark, settings, monkey
     assert dict(rows_of(found, "doc_id", "class_id")) == expected
 
 
+def test_a_large_class_behind_a_dissimilar_leader_is_verified_in_linear_work(spark, monkeypatch):
+    tile_rows, map_groups = [], near_duplicates.map_groups
+
+    def counting(tiles, *arguments):
+        tile_rows.append(tiles.count())
+        return map_groups(tiles, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "map_groups", counting)
+    monkeypatch.setattr(near_duplicates, "_CELL_SHINGLES", 2000)
+    # The opening is so widespread that it leads the buckets which it shares with the near copies.
+    original = prose(0, 200)
+    opening = " ".join(original[:160])
+    texts = [opening, *(f"{' '.join(original)} {no}" for no in range(600))]
+    texts += [f"{opening} {text(no, 100)}" for no in range(1, 1200)]
+    found = near_duplicate_classes(documents(spark, enumerate(texts)))
+    assert rows_of(found.where("class_size > 1").groupBy("class_id").count()) == [(1, 600)]
+    assert sum(tile_rows) < 6 * 600
+
+
 def test_odd_rows(spark):
     long = prose(1, 60_000)
     rows = [

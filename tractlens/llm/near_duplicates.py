@@ -2,12 +2,12 @@
 
 1. Exact copies collapse, and each distinct text gets its weighted shingles. A text whose shared
    shingles weigh less than the threshold cannot be that similar to any other, and is done.
-2. Consistent weighted samples are banded. In each band's bucket the text with the least weight of
-   its own leads, and the others join its neighbourhood.
+2. Consistent weighted samples are banded. In each band's bucket the text with the commonest
+   shingles leads, and the others join its neighbourhood.
 3. Leaders are verified against their neighbours by weighted Jaccard similarity, which links most of
    a group of near copies in linear time.
-4. Whoever is then not in the leader's class is verified against the whole neighbourhood, so no link
-   between candidates is lost.
+4. Whoever is then outside a neighbourhood's largest class is verified against all of the
+   neighbourhood, so no link between candidates is lost.
 
 Verification runs on tiles of bounded size, and a tile returns only links that join two classes.
 """
@@ -17,7 +17,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tractlens.llm.ragged import offsets_of, owners_of
@@ -80,11 +80,11 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 
 def _neighbourhoods(profiles: DataFrame, bands: int, band_samples: int) -> DataFrame:
     """Each text that shares a band, once for every ``leader`` of such a band."""
-    columns = "band bigint, text_key binary, size bigint, own_share double"
+    columns = "band bigint, text_key binary, size bigint, rarity double"
     banded = store(map_batches(profiles, partial(_band, bands, band_samples), columns))
     leaders = (
         banded.groupBy("band")
-        .agg(F.min(F.struct("own_share", "text_key")).alias("best"), F.count("*").alias("texts"))
+        .agg(F.min(F.struct("rarity", "text_key")).alias("best"), F.count("*").alias("texts"))
         .where("texts > 1")
         .selectExpr("band", "best.text_key AS leader")
     )
@@ -102,8 +102,16 @@ def _verified_roots(neighbours: DataFrame, profiles: DataFrame, threshold: float
     hoods = _with_roots(neighbours, "leader", roots).selectExpr("root AS hood", "text_key", "size")
     # A text has at most one row per band here, so this join has no hot keys.
     classed = hoods.distinct().join(roots.withColumnRenamed("node", "text_key"), "text_key", "left")
-    classed = classed.withColumn("root", F.coalesce("root", "text_key"))
-    the_rest = store(classed.withColumn("is_probe", F.col("root") != F.col("hood")))
+    classed = store(classed.withColumn("root", F.coalesce("root", "text_key")))
+    mixed = (
+        classed.groupBy("hood", "root")
+        .count()
+        .groupBy("hood")
+        .agg(F.max(F.struct("count", "root"))["root"].alias("largest"), F.count("*").alias("n"))
+        .where("n > 1")
+    )
+    the_rest = lookup(classed, mixed, ["hood"], "inner")
+    the_rest = store(the_rest.selectExpr(*classed.columns, "root <> largest AS is_probe"))
     return connected_components(roots.union(_verified_links(the_rest, profiles, threshold)))
 
 
@@ -119,7 +127,7 @@ def _verified_links(members: DataFrame, profiles: DataFrame, threshold: float) -
     tile for every two cells of which one holds probes.
     """
 
-    def cells_for(chosen: str):
+    def cells_for(chosen: str) -> Column:
         return F.ceil(F.sum(F.expr(f"if({chosen}, size, 0)")) / _CELL_SHINGLES)
 
     layouts = members.groupBy("hood").agg(
@@ -157,11 +165,12 @@ def _band(bands: int, band_samples: int, batches: Iterator[pa.RecordBatch]) -> I
             can_collide = (winners < shared).reshape(bands, -1).all(axis=1)
             keys.append(band_keys(elements[winners], levels, bands)[can_collide])
         rows = owners_of(np.array([len(each) for each in keys]))
+        lengths = batch["shingles"].value_lengths().to_numpy()
         yield {
             "band": np.concatenate(keys),
             "text_key": batch["text_key"].take(rows),
-            "size": batch["shingles"].value_lengths().to_numpy()[rows] + _SHINGLES_PER_TEXT,
-            "own_share": (own / batch["total_weight"].to_numpy())[rows],
+            "size": lengths[rows] + _SHINGLES_PER_TEXT,
+            "rarity": (batch["total_weight"].to_numpy() / lengths)[rows],
         }
 
 
