@@ -4,6 +4,7 @@ Every function raises ``FitError`` if the features are linearly dependent or the
 """
 
 from collections.abc import Sequence
+from math import comb
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -59,8 +60,9 @@ def with_regression_sums(loans: DataFrame) -> tuple[DataFrame, Column]:
 
 def fit_from_sums(groups: DataFrame) -> LinearFit:
     """:func:`fit_rate_model` from the groups' sums of :func:`with_regression_sums`."""
-    totals = groups.select(F.posexplode("sums")).groupBy("pos").agg(F.sum("col")).collect()
-    moments = least_squares.Moments.from_sums([*FEATURES, TARGET], [s for _, s in sorted(totals)])
+    variables = [*FEATURES, TARGET]
+    sums = groups.agg(*(F.sum(F.col("sums")[no]) for no in range(comb(len(variables) + 2, 2))))
+    moments = least_squares.Moments.from_sums(variables, sums.first())
     return moments.fit(FEATURES, TARGET, _min_degrees(FEATURES))
 
 

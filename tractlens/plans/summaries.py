@@ -191,7 +191,8 @@ def stored_rows_per_year(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 def delinquency_grid(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Mean serious delinquency with one row per named county and one column per year."""
     tables = Tables(spark, data_dir)
-    cells = delinquency.yearly_cells(tables["wh_delinquency"], tables["wh_counties"])
+    years = delinquency.yearly_totals(tables["wh_delinquency"])
+    cells = delinquency.yearly_cells(years, delinquency.chosen_counties(tables["wh_counties"]))
     return delinquency.yearly_grid(cells)
 
 
