@@ -70,7 +70,7 @@ def test_a_copy_is_not_confirmed_without_its_original(spark, landing, output_dir
     track_duplicates(spark, str(landing), output_dir)
     land(landing, "a", [(1, "one")])
     land(landing, "b", [(3, "two")])
-    with pytest.raises(Exception, match="1 documents are no longer where they landed"):
+    with pytest.raises(Exception, match="no longer in .*a.parquet"):
         track_duplicates(spark, str(landing), output_dir)
 
 

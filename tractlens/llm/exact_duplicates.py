@@ -11,7 +11,6 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tractlens.errors import SourceError
 from tractlens.llm.runtime import store
 from tractlens.llm.texts import sha256_of, whole_text
 from tractlens.operators.joins import lookup
@@ -153,9 +152,8 @@ def _verified(changes: DataFrame, landed: DataFrame) -> DataFrame:
     # One name per file, as in the listing that Spark itself holds. Other files are not opened.
     files = [row.file for row in wanted.select("locator.file").distinct().collect()]
     texts = landed.where(F.col("_metadata.file_path").isin(files)).select(_locator(), whole_text())
-    fetched = store(texts.join(wanted, "locator"))
-    if lost := wanted.count() - fetched.count():
-        raise SourceError(f"{lost} documents are no longer where they landed.")
+    lost = F.raise_error(F.concat(F.lit("A document is no longer in "), F.col("locator.file")))
+    fetched = store(wanted.join(texts, "locator", "left").withColumn("text", F.nvl("text", lost)))
 
     first_texts = fetched.where(is_first).select("digest", F.col("text").alias("first_text"))
     compared = lookup(fetched.where(~is_first), first_texts, ["digest"]).select(
