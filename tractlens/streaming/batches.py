@@ -80,7 +80,7 @@ def publish_batches(
     finally:
         query.stop()
     if name not in latest.refreshed().last_batches:
-        publish(spark.createDataFrame([], stream.schema), _NO_BATCH)
+        publish(spark.range(0).select().to(stream.schema.toNullable()), _NO_BATCH)
     return latest.refreshed()
 
 

@@ -65,11 +65,10 @@ def register_views(release: Release, database: str | None = None) -> None:
     for name in TABLES.keys() & release.tables.keys():
         rows = release.read(name)
         if database:
-            (path,) = (Folder(spark, path).qualified() for path in release.paths(name))
-            spark.sql(
-                f"CREATE OR REPLACE VIEW {quoted(database)}.{name} "
-                f"AS SELECT {', '.join(rows.columns)} FROM parquet.{quoted(path)}"
-            )
+            folders = (quoted(Folder(spark, path).qualified()) for path in release.paths(name))
+            reads = (f"SELECT {', '.join(rows.columns)} FROM parquet.{each}" for each in folders)
+            view = f"{quoted(database)}.{name}"
+            spark.sql(f"CREATE OR REPLACE VIEW {view} AS {' UNION ALL '.join(reads)}")
         else:
             rows.createOrReplaceTempView(name)
 
