@@ -140,15 +140,18 @@ def _verified_links(members: DataFrame, profiles: DataFrame, threshold: float) -
         "   probe_cells + pmod(xxhash64(text_key), other_cells)) AS cell",
         "if(is_probe, probe_cells + other_cells, probe_cells) AS partner_cells",
     )
+    # With the light side in a hash table, the long profiles stream past without being sorted.
     tiles = (
-        celled.join(profiles, "text_key")
+        celled.hint("shuffle_hash")
+        .join(profiles, "text_key")
         .selectExpr("*", "explode(array_remove(sequence(0L, partner_cells - 1), cell)) AS partner")
         .selectExpr(
             "concat_ws(' ', hex(hood), least(cell, partner), greatest(cell, partner)) AS tile",
             *("root", "is_probe", "shingles", "weights", "total_weight"),
         )
     )
-    return map_groups(tiles, "tile", partial(_link_tile, threshold), "node binary, root binary")
+    link = partial(_link_tile, threshold)
+    return store(map_groups(tiles, "tile", link, "node binary, root binary"))
 
 
 def _band(bands: int, band_samples: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
