@@ -76,6 +76,14 @@ def test_the_template_alone_finds_the_article_in_meaningless_markup(spark, setti
     assert main_texts(on_host(spark, sources)) == expected
 
 
+@pytest.mark.parametrize(
+    ("digit", "ending", "character"), [("9", "", "\ufffd"), ("0", "", "\ufffd"), ("0", "65", "A")]
+)
+def test_a_reference_may_have_thousands_of_digits(digit, ending, character):
+    page = read_page(f"<p>a &#{digit * 5000}{ending}; b")
+    assert list(filter(None, page.texts)) == [f"a {character} b"]
+
+
 def test_valid_classes_nest_and_unordered_ones_are_left_out(spark):
     swapped = ["<h2>x</h2><h3>y</h3>", "<h3>z</h3><h2>w</h2>", "", ""]
     sources = [f"<ul>{'<li>' * (no + 1)}</ul>{tail}" for no, tail in enumerate(swapped)]

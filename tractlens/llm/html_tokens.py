@@ -92,6 +92,9 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S++))?""")
 
+# Python refuses to read a number of thousands of digits. Eight already lie beyond all characters.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*+")
+
 
 def read_page(html: str) -> Page:
     """The tokens of a page. Comments, scripts, styles and the title are skipped."""
@@ -150,7 +153,8 @@ class _Reader:
         self._in_link = False
 
     def add_text(self, text: str) -> None:
-        text = unescape(text)
+        if "&" in text:
+            text = unescape(_LONG_REFERENCE.sub(r"&#\1", text))
         self._run.append(text)
         if self._in_link:
             self._link_chars += len(text.strip())
