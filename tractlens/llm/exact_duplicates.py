@@ -11,6 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tractlens.llm.bloom import possibly_wanted
 from tractlens.llm.runtime import store
 from tractlens.llm.texts import sha256_of, whole_text
 from tractlens.operators.joins import lookup
@@ -51,7 +52,8 @@ def track_duplicates(
 
     State and ledger are kept in ``location``. A later call with the same location takes up only the
     files that have landed since. A batch reads all earlier files that hold an original of one of
-    its copies, so a backlog is best taken as one batch.
+    its copies, so a backlog is best taken as one batch. A Bloom filter keeps the other texts of
+    those files from being shuffled.
 
     Null text equals the empty text. An empty folder gives no rows.
     """
@@ -145,6 +147,7 @@ def _verified(changes: DataFrame, landed: DataFrame) -> DataFrame:
     # One name per file, as in the listing that Spark itself holds. Other files are not opened.
     files = [row.file for row in wanted.select("locator.file").distinct().collect()]
     texts = landed.where(F.col("_metadata.file_path").isin(files)).select(_locator(), whole_text())
+    texts = possibly_wanted(texts, wanted, "locator")
     lost = F.raise_error(F.concat(F.lit("A document is no longer in "), F.col("locator.file")))
     fetched = store(wanted.join(texts, "locator", "left").withColumn("text", F.nvl("text", lost)))
 
