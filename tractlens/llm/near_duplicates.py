@@ -9,7 +9,8 @@
 4. Whoever is then outside a neighbourhood's largest class is verified against all of the
    neighbourhood, so no link between candidates is lost.
 
-Verification runs on tiles of bounded size, and a tile returns only links that join two classes.
+Verification runs on the bounded tiles of :mod:`tractlens.llm.tiles`, and a tile returns only links
+that join two classes.
 """
 
 from collections.abc import Iterator
@@ -17,13 +18,14 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tractlens.llm.ragged import offsets_of, owners_of
 from tractlens.llm.runtime import Columns, map_batches, map_groups, store
 from tractlens.llm.shingle_weights import weighted_profiles
 from tractlens.llm.texts import text_key
+from tractlens.llm.tiles import deal_into_cells, grades_of, tile_names
 from tractlens.llm.weighted_minhash import band_keys, draw_samples
 from tractlens.operators.components import connected_components
 from tractlens.operators.joins import lookup
@@ -35,6 +37,8 @@ _SHINGLES_PER_TEXT = 100
 # Sums of weights are rounded, which must not decide a similarity that equals the threshold.
 _ROUNDING = 1e-9
 
+_MEMBER = ("text_key", "size", "grade")
+
 
 def near_duplicate_classes(
     docs: DataFrame,
@@ -54,7 +58,7 @@ def near_duplicate_classes(
     the same verdict.
     """
     profiles = store(weighted_profiles(docs, shingle_words, threshold - _ROUNDING))
-    neighbours = _neighbourhoods(profiles, bands, band_samples)
+    neighbours = _neighbourhoods(profiles, bands, band_samples, threshold - _ROUNDING)
     roots = _verified_roots(neighbours, profiles, threshold - _ROUNDING)
 
     members = store(_with_roots(store(docs.select("doc_id", text_key())), "text_key", roots))
@@ -78,10 +82,12 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     return rows.join(kept, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
 
 
-def _neighbourhoods(profiles: DataFrame, bands: int, band_samples: int) -> DataFrame:
+def _neighbourhoods(
+    profiles: DataFrame, bands: int, band_samples: int, threshold: float
+) -> DataFrame:
     """Each text that shares a band, once for every ``leader`` of such a band."""
-    columns = "band bigint, text_key binary, size bigint, rarity double"
-    banded = store(map_batches(profiles, partial(_band, bands, band_samples), columns))
+    columns = "band bigint, text_key binary, size bigint, grade int, rarity double"
+    banded = store(map_batches(profiles, partial(_band, bands, band_samples, threshold), columns))
     leaders = (
         banded.groupBy("band")
         .agg(F.min(F.struct("rarity", "text_key")).alias("best"), F.count("*").alias("texts"))
@@ -89,17 +95,17 @@ def _neighbourhoods(profiles: DataFrame, bands: int, band_samples: int) -> DataF
         .selectExpr("band", "best.text_key AS leader")
     )
     led = lookup(banded, leaders, ["band"], "inner")
-    return store(led.select("leader", "text_key", "size").distinct())
+    return store(led.select("leader", *_MEMBER).distinct())
 
 
 def _verified_roots(neighbours: DataFrame, profiles: DataFrame, threshold: float) -> DataFrame:
     """The components of the verified links."""
     leaders_first = neighbours.selectExpr(
-        "leader AS hood", "text_key", "size", "text_key AS root", "text_key = leader AS is_probe"
+        "leader AS hood", *_MEMBER, "text_key AS root", "text_key = leader AS is_probe"
     )
     roots = connected_components(_verified_links(leaders_first, profiles, threshold))
 
-    hoods = _with_roots(neighbours, "leader", roots).selectExpr("root AS hood", "text_key", "size")
+    hoods = _with_roots(neighbours, "leader", roots).selectExpr("root AS hood", *_MEMBER)
     # A text has at most one row per band here, so this join has no hot keys.
     classed = hoods.distinct().join(roots.withColumnRenamed("node", "text_key"), "text_key", "left")
     classed = store(classed.withColumn("root", F.coalesce("root", "text_key")))
@@ -121,42 +127,23 @@ def _with_roots(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
 
 
 def _verified_links(members: DataFrame, profiles: DataFrame, threshold: float) -> DataFrame:
-    """Links between the ``root`` of each probe and those of the similar texts in its ``hood``.
-
-    A neighbourhood's probes fill its first cells and the other texts the later ones. There is a
-    tile for every two cells of which one holds probes.
-    """
-
-    def cells_for(chosen: str) -> Column:
-        return F.ceil(F.sum(F.expr(f"if({chosen}, size, 0)")) / _CELL_SHINGLES)
-
-    layouts = members.groupBy("hood").agg(
-        cells_for("is_probe").alias("probe_cells"),
-        F.greatest(cells_for("NOT is_probe"), F.lit(1)).alias("other_cells"),
-    )
-    celled = lookup(members, layouts.where("probe_cells > 0"), ["hood"], "inner").selectExpr(
-        *members.columns,
-        "if(is_probe, pmod(xxhash64(text_key), probe_cells),"
-        "   probe_cells + pmod(xxhash64(text_key), other_cells)) AS cell",
-        "if(is_probe, probe_cells + other_cells, probe_cells) AS partner_cells",
-    )
+    """Links between the ``root`` of each probe and those of the similar texts in its ``hood``."""
     # With the light side in a hash table, the long profiles stream past without being sorted.
     tiles = (
-        celled.hint("shuffle_hash")
+        deal_into_cells(members, _CELL_SHINGLES)
+        .hint("shuffle_hash")
         .join(profiles, "text_key")
-        .selectExpr("*", "explode(array_remove(sequence(0L, partner_cells - 1), cell)) AS partner")
-        .selectExpr(
-            "concat_ws(' ', hex(hood), least(cell, partner), greatest(cell, partner)) AS tile",
-            *("root", "is_probe", "shingles", "weights", "total_weight"),
-        )
+        .select(tile_names(), "root", "is_probe", "shingles", "weights", "total_weight")
     )
     link = partial(_link_tile, threshold)
     return store(map_groups(tiles, "tile", link, "node binary, root binary"))
 
 
-def _band(bands: int, band_samples: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _band(
+    bands: int, band_samples: int, threshold: float, batches: Iterator[pa.RecordBatch]
+) -> Iterator[Columns]:
     for batch in batches:
-        keys, own = [], batch["own_weight"].to_numpy()
+        keys, own, total = [], batch["own_weight"].to_numpy(), batch["total_weight"].to_numpy()
         for row, key in enumerate(batch["text_key"].to_pylist()):
             elements = batch["shingles"][row].values.to_numpy().view(np.uint64)
             weights, shared = batch["weights"][row].values.to_numpy(), len(elements)
@@ -173,7 +160,8 @@ def _band(bands: int, band_samples: int, batches: Iterator[pa.RecordBatch]) -> I
             "band": np.concatenate(keys),
             "text_key": batch["text_key"].take(rows),
             "size": lengths[rows] + _SHINGLES_PER_TEXT,
-            "rarity": (batch["total_weight"].to_numpy() / lengths)[rows],
+            "grade": grades_of(own, total, threshold)[rows],
+            "rarity": (total / lengths)[rows],
         }
 
 
