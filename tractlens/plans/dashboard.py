@@ -1,6 +1,6 @@
 """The tables behind the five dashboard tabs, singly and as one refresh."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +16,7 @@ from tractlens.operators.reshape import stack
 from tractlens.schemas import COUNTY_KEY
 from tractlens.sources.releases import publishing
 from tractlens.sources.tables import DataDir, Tables
-from tractlens.sources.workspace import cached, literal_table
+from tractlens.sources.workspace import literal_table, materialize
 
 
 def dashboard_refresh(
@@ -34,33 +34,55 @@ def dashboard_refresh(
     tables = Tables(spark, data_dir)
     loans, county_list = tables["loan_records"], tables["county_list"]
     rates, stored_counties = tables["wh_delinquency"], tables["wh_counties"]
-    tracts = overview.place_counts(loans)
-    cells = cohorts.cohort_cells(*rate_regression.with_regression_sums(loans))
-    moments = cohorts.merged_term_moments(cells)
-    years = delinquency.yearly_totals(rates)
-    chosen = delinquency.chosen_counties(stored_counties, counties)
-    series = delinquency.monthly_series(rates, chosen)
-    all_counties = delinquency.chosen_counties(stored_counties)
-    datasets = {
-        "overview_kpis": lambda: overview.headline_figures(tracts, county_list),
-        "loan_volume_by_county": lambda: overview.county_volumes(tracts, county_list),
-        "underserved_share": lambda: cohorts.cohort_shares(cells),
-        "cohort_means": lambda: cohorts.term_means(moments),
-        "rate_distribution": lambda: cohorts.term_histogram(loans, "rate_orig"),
-        "ttest_report": lambda: cohorts.term_test_report(moments),
-        "county_options": lambda: delinquency.picker_options(years, stored_counties),
-        "delinquency_series": lambda: delinquency.in_time_order(series),
-        "delinquency_heatmap": lambda: delinquency.yearly_cells(years, all_counties),
-        "regression_report": lambda: rate_regression.report(spark, fit_from_sums(cells)),
-        "enterprise_comparison": lambda: cohorts.enterprise_means(cells),
-    }
-    with cached(tracts, cells, moments, years, series), publishing(spark, output_dir) as release:
-
-        def refresh(name: str) -> DataFrame:
-            return release.write(name, datasets[name]())
-
-        written = run_together(spark, *(partial(refresh, name) for name in datasets))
-    return row_counts(dict(zip(datasets, written)), "dataset")
+
+    def places() -> dict[str, DataFrame]:
+        tracts = materialize(overview.place_counts(loans))
+        return {
+            "overview_kpis": overview.headline_figures(tracts, county_list),
+            "loan_volume_by_county": overview.county_volumes(tracts, county_list),
+        }
+
+    def terms() -> dict[str, DataFrame]:
+        cells = materialize(cohorts.cohort_cells(*rate_regression.with_regression_sums(loans)))
+        moments, fit = run_together(
+            spark,
+            lambda: materialize(cohorts.merged_term_moments(cells)),
+            lambda: fit_from_sums(cells),
+        )
+        return {
+            "underserved_share": cohorts.cohort_shares(cells),
+            "cohort_means": cohorts.term_means(moments),
+            "ttest_report": cohorts.term_test_report(moments),
+            "regression_report": rate_regression.report(spark, fit),
+            "enterprise_comparison": cohorts.enterprise_means(cells),
+        }
+
+    def distribution() -> dict[str, DataFrame]:
+        return {"rate_distribution": cohorts.term_histogram(loans, "rate_orig")}
+
+    def yearly_rates() -> dict[str, DataFrame]:
+        years = materialize(delinquency.yearly_totals(rates))
+        all_counties = delinquency.chosen_counties(stored_counties)
+        return {
+            "county_options": delinquency.picker_options(years, stored_counties),
+            "delinquency_heatmap": delinquency.yearly_cells(years, all_counties),
+        }
+
+    def monthly_rates() -> dict[str, DataFrame]:
+        chosen = delinquency.chosen_counties(stored_counties, counties)
+        series = materialize(delinquency.monthly_series(rates, chosen))
+        return {"delinquency_series": delinquency.in_time_order(series)}
+
+    with publishing(spark, output_dir) as release:
+
+        def refresh(prepare: Callable[[], dict[str, DataFrame]]) -> list[str]:
+            datasets = prepare()
+            release.write_all(datasets)
+            return list(datasets)
+
+        parts = (places, terms, distribution, yearly_rates, monthly_rates)
+        written = run_together(spark, *(partial(refresh, part) for part in parts))
+    return row_counts({name: release.read(name) for names in written for name in names}, "dataset")
 
 
 def overview_kpis(spark: SparkSession, data_dir: DataDir) -> DataFrame:
