@@ -27,6 +27,7 @@ from tractlens.plans import (
 )
 from tractlens.schemas import TRACT_KEY
 from tractlens.sources.tables import Tables
+from tractlens.sources.workspace import cached
 from tractlens.streaming.loans import with_version_counts
 
 # No broadcasts, and thresholds small enough for a test table to count as skewed.
@@ -222,3 +223,11 @@ def test_large_tables_are_read_only_so_often(spark, awkward_dir, monkeypatch, jo
     monkeypatch.setattr(Tables, "as_stored", counting)
     job(spark, awkward_dir).collect()
     assert reads.value == scans
+
+
+def test_a_small_cached_aggregate_has_few_partitions(spark, settings):
+    settings({"spark.sql.shuffle.partitions": "200"})
+    totals = spark.range(1000).selectExpr("id % 500 AS key").groupBy("key").count()
+    with cached(totals):
+        assert totals.count() == 500
+        assert totals.selectExpr("spark_partition_id()").distinct().count() == 1

@@ -11,9 +11,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tractlens.errors import TractlensError
+from tractlens.session import default_settings
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Otherwise a small cached aggregate keeps every shuffle partition, and each use runs as many tasks.
+_CACHE_SETTINGS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors reach. Only a local session falls back on a temporary one."""
@@ -46,7 +50,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 def cached(*frames: DataFrame) -> Iterator[None]:
     """Keep the frames cached for the block. Lost partitions are recomputed from lineage."""
     for frame in frames:
-        frame.persist()
+        with default_settings(frame.sparkSession, _CACHE_SETTINGS):
+            frame.persist()
     try:
         yield
     finally:
