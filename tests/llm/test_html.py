@@ -58,9 +58,7 @@ def test_the_sample_gives_its_articles(spark, sample_dir):
     assert rows_of(jobs.page_texts(spark, sample_dir)) == sorted(expected)
 
 
-@pytest.mark.parametrize("reply_words", [15, 100])
-def test_the_template_alone_finds_the_article_in_meaningless_markup(spark, settings, reply_words):
-    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+def stories_in_meaningless_markup(reply_words: int) -> tuple[list[str], list[str]]:
     sources, expected = [], []
     for no in range(12):
         # On the first page the readers have written far more than the author.
@@ -73,6 +71,37 @@ def test_the_template_alone_finds_the_article_in_meaningless_markup(spark, setti
             f"<div class=t>{''.join(f'<div class=u>{reply}</div>' for reply in replies)}</div>"
         )
         expected.append(" ".join([f"Story {no}", *body]))
+    return sources, expected
+
+
+@pytest.mark.parametrize("reply_words", [15, 100])
+def test_the_template_alone_finds_the_article_in_meaningless_markup(spark, settings, reply_words):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    sources, expected = stories_in_meaningless_markup(reply_words)
+    assert main_texts(on_host(spark, sources)) == expected
+
+
+@pytest.mark.parametrize("distinct_others", [1, 500])
+def test_a_minority_layout_on_a_hot_host_has_its_template(spark, distinct_others):
+    sources, expected = stories_in_meaningless_markup(15)
+    others = [text(20_000 + no % distinct_others, 30) for no in range(500)]
+    sources += [f"<section><p>{other}</section>" for other in others]
+    wrapped = [f"<div class=page>{source}</div>" for source in sources]
+    assert main_texts(on_host(spark, wrapped)) == expected + others
+
+
+def test_a_template_holds_only_the_classes_of_its_own_pages(spark):
+    sources = [f"<div class={text(no, 1)}><p></div>" for no in range(60)]
+    templates = deduce_templates(store(tokenize_pages(on_host(spark, sources * 2)))).collect()
+    held = [sorted(t.token for each in row.template for t in each.tokens) for row in templates]
+    assert sorted(held) == sorted(sorted(read_page(source).tokens) for source in sources)
+
+
+def test_a_few_copies_on_a_hot_host_keep_their_headline(spark):
+    stories = [(no, "p") for no in range(200)] + [(999, "blockquote")] * 6
+    source = "<h1>Story {0}</h1><div><{1}>{2}</{1}><h4>Thanks for reading</h4></div>"
+    sources = [source.format(no, tag, text(no, 50)) for no, tag in stories]
+    expected = [f"Story {no} {text(no, 50)}" for no, _ in stories]
     assert main_texts(on_host(spark, sources)) == expected
 
 
@@ -87,10 +116,12 @@ def test_a_reference_may_have_thousands_of_digits(digit, ending, character):
 def test_valid_classes_nest_and_unordered_ones_are_left_out(spark):
     swapped = ["<h2>x</h2><h3>y</h3>", "<h3>z</h3><h2>w</h2>", "", ""]
     sources = [f"<ul>{'<li>' * (no + 1)}</ul>{tail}" for no, tail in enumerate(swapped)]
-    (row,) = deduce_templates(store(tokenize_pages(on_host(spark, sources))), 0.05).collect()
+    layouts = deduce_templates(store(tokenize_pages(on_host(spark, sources)))).collect()
     root, ul, li, li_end, ul_end, root_end = read_page("<ul><li></ul>").tokens
-    nesting = {tuple(t.token for t in each.tokens): each.parent_slot for each in row.template}
-    assert nesting == {(root, ul, ul_end, root_end): None, (li, li_end): ul}
+    assert len(layouts) == 2
+    for row in layouts:
+        nesting = {tuple(t.token for t in each.tokens): each.parent_slot for each in row.template}
+        assert nesting == {(root, ul, ul_end, root_end): None, (li, li_end): ul}
 
 
 def test_copies_of_an_article_are_not_taken_for_the_template(spark):

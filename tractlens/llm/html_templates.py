@@ -9,6 +9,10 @@ The method is that of Arasu and Garcia-Molina, "Extracting structured data from
    Valid classes nest into the template: each lies in a slot between two tokens of another.
 3. A page's text is either part of the template or the value of a slot. The main text is the values
    within the template's innermost element that holds most of the prose that varies across the host.
+
+A host may have any number of classes, so they never meet in one row. Every class holds a tag, and
+stands on exactly the pages that have this tag. A page's layout, the set of its tags, therefore
+tells its classes, and these have no more tokens than the page itself.
 """
 
 from collections import Counter, defaultdict
@@ -17,7 +21,7 @@ from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tractlens.llm.html_tokens import CONTAINER_ROLES, TEXT_ROLES, Page, Role, read_page
@@ -25,6 +29,7 @@ from tractlens.llm.ragged import to_python
 from tractlens.llm.runtime import Columns, map_batches, slices_by_size, store
 from tractlens.llm.texts import whole_text
 from tractlens.operators.joins import lookup
+from tractlens.sources.workspace import new_folder
 
 _PAGE_COLUMNS = (
     "page_id bigint, url string, host string, tokens array<bigint>, roles array<tinyint>, "
@@ -38,6 +43,7 @@ _SLOT_COLUMNS = (
     "page_id bigint, url string, slots array<struct<slot: bigint, text: string, is_main: boolean>>"
 )
 _PROSE_SUMS = ("varying", "fixed", "page_varying", "page_fixed")
+_LAYOUT_KEY = ("host", "layout")
 
 _HOST = r"^(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#]+)"
 _SLICE_BYTES = 4 * 1024**2
@@ -51,7 +57,7 @@ _MIN_PAGES_FOR_TEXT = 5
 _MIN_VARYING_SHARE = 0.1
 
 
-def extract_main_text(pages: DataFrame, min_page_share: float = 0.05) -> DataFrame:
+def extract_main_text(pages: DataFrame) -> DataFrame:
     """Each row's ``page_id`` and ``url`` with the main ``text`` of its ``html``, and its ``slots``.
 
     Blocks are joined by one space, with references decoded and white space collapsed. Slot values
@@ -62,25 +68,28 @@ def extract_main_text(pages: DataFrame, min_page_share: float = 0.05) -> DataFra
     whether its id is null or repeated.
     """
     tokenized = store(tokenize_pages(pages))
-    filled = fill_slots(tokenized, deduce_templates(tokenized, min_page_share))
+    filled = fill_slots(tokenized, deduce_templates(tokenized))
     main_values = F.filter("slots", lambda value: value["is_main"])["text"]
     return filled.select("page_id", "url", F.array_join(main_values, " ").alias("text"), "slots")
 
 
 def tokenize_pages(pages: DataFrame) -> DataFrame:
-    """The pages as tokens. ``counts`` has at a token's first place how often the page has it."""
+    """The pages as tokens. ``counts`` has at a token's first place how often the page has it.
+
+    ``layout`` is a digest of the set of the page's tags.
+    """
     url = F.col("url").cast("string")
     host = F.nullif(F.regexp_extract(F.lower(url), _HOST, 1), F.lit("")).alias("host")
     rows = pages.select(F.col("page_id").cast("bigint"), url, host, whole_text("html"))
-    return map_batches(rows, _tokenize, _PAGE_COLUMNS).withColumn(
-        "page_no", F.monotonically_increasing_id()
+    return map_batches(rows, _tokenize, _PAGE_COLUMNS).withColumns(
+        {"page_no": F.monotonically_increasing_id(), "layout": F.xxhash64(_tags())}
     )
 
 
-def equivalence_classes(tokenized: DataFrame, min_page_share: float) -> DataFrame:
-    """Each host's classes that hold a tag and stand on ``min_page_share`` of its pages.
+def equivalence_classes(tokenized: DataFrame) -> DataFrame:
+    """Each host's classes that hold a tag and recur, on however small a share of its pages.
 
-    That share bounds a host's classes to so many times the tokens of its average page.
+    A class's id is the smallest of its tags.
     """
     entries = F.arrays_zip("tokens", "counts", "roles")
     hosted = tokenized.where("host IS NOT NULL")
@@ -91,32 +100,31 @@ def equivalence_classes(tokenized: DataFrame, min_page_share: float) -> DataFram
         .agg(
             F.count("*").alias("support"),
             F.bit_xor(F.xxhash64("page_no", "counts")).alias("vector"),
-            F.bool_or(F.col("roles").isin([int(role) for role in TEXT_ROLES])).alias("is_text"),
+            F.bool_or(_is_text(F.col("roles"))).alias("is_text"),
         )
         .where(f"support >= if(is_text, {_MIN_PAGES_FOR_TEXT}, {_MIN_PAGES_FOR_TAGS})")
     )
-    sized = lookup(store(vectors), store(hosted.groupBy("host").count()), ["host"], "inner")
+    tag = F.when(~F.col("is_text"), F.col("token"))
     return (
-        sized.where(F.col("support") >= min_page_share * F.col("count"))
-        .groupBy("host", "support", "vector")
-        .agg(F.collect_list("token").alias("members"), F.bool_and("is_text").alias("only_text"))
-        .where("NOT only_text")
-        .select("host", F.array_min("members").alias("class_id"), "support", "members")
+        vectors.groupBy("host", "support", "vector")
+        .agg(F.min(tag).alias("class_id"), F.collect_list("token").alias("members"))
+        .where("class_id IS NOT NULL")
+        .select("host", "class_id", "support", "members")
     )
 
 
-def deduce_templates(tokenized: DataFrame, min_page_share: float) -> DataFrame:
-    """Each ``host`` with its ``template``: the valid classes, and the slot in which each is nested.
+def deduce_templates(tokenized: DataFrame) -> DataFrame:
+    """Each ``host`` and ``layout`` with its ``template``: its valid classes, each in its slot.
 
     A slot is named by the token before it. A class lists its ``tokens`` in order, a start tag with
     the varying and fixed prose within its element and on its pages.
     """
-    classes = equivalence_classes(tokenized, min_page_share)
-    candidate = F.struct("class_id", "support", "members")
-    candidates = store(classes.groupBy("host").agg(F.collect_list(candidate).alias("template")))
-    outlines = tokenized.select("host", "tokens", "roles", "sizes")
+    layouts = tokenized.where("host IS NOT NULL").select(*_LAYOUT_KEY, _tags().alias("tags"))
+    layout_tags = store(layouts.distinct().select(*_LAYOUT_KEY, F.explode("tags").alias("tag")))
+    candidates = _by_layout(equivalence_classes(tokenized), layout_tags)
+    outlines = tokenized.select(*_LAYOUT_KEY, "tokens", "roles", "sizes")
     sightings = map_batches(
-        lookup(outlines, candidates, ["host"], "inner"), _sight_classes, _SIGHTING_COLUMNS
+        lookup(outlines, candidates, _LAYOUT_KEY, "inner"), _sight_classes, _SIGHTING_COLUMNS
     )
     tokens = sightings.groupBy("host", "class_id", "token").agg(
         F.min("place").alias("place"),
@@ -133,16 +141,38 @@ def deduce_templates(tokenized: DataFrame, min_page_share: float) -> DataFrame:
         )
         .where("is_valid")
     )
-    nested = F.struct("class_id", "parent_slot", "tokens")
-    return store(valid.groupBy("host").agg(F.collect_list(nested).alias("template")))
+    return _by_layout(valid.drop("is_valid"), layout_tags)
 
 
 def fill_slots(tokenized: DataFrame, templates: DataFrame) -> DataFrame:
     """Each page's texts that are not template, in order, with their slots and whether main."""
-    pages = lookup(tokenized.drop("counts", "page_no"), templates, ["host"])
+    pages = lookup(tokenized.drop("counts", "page_no"), templates, _LAYOUT_KEY)
     return map_batches(pages, _fill, _SLOT_COLUMNS)
 
 
+def _is_text(role: Column) -> Column:
+    return role.isin([int(each) for each in TEXT_ROLES])
+
+
+def _tags() -> Column:
+    """The distinct tags of a page, sorted."""
+    tags = F.filter("tokens", lambda _, at: ~_is_text(F.get("roles", at)))
+    return F.sort_array(F.array_distinct(tags))
+
+
+def _by_layout(classes: DataFrame, layout_tags: DataFrame) -> DataFrame:
+    """Each layout with the classes that stand on its pages, as its ``template``."""
+    ids = layout_tags.withColumnRenamed("tag", "class_id")
+    held = lookup(ids, store(classes), ["host", "class_id"], "inner")
+    template = F.collect_list(F.struct(*classes.drop("host").columns)).alias("template")
+    templates, spark = held.groupBy(*_LAYOUT_KEY).agg(template), classes.sparkSession
+    # Layouts share most of their classes. Compressed, a table far too large to broadcast would
+    # pass for a small one.
+    path = new_folder(spark, "templates")
+    templates.write.option("parquet.enable.dictionary", False).parquet(path, compression="none")
+    return spark.read.schema(templates.schema).parquet(path)
+
+
 class _Member(NamedTuple):
     """A token's class, its place among the class's tokens, and how many those are."""
 
@@ -162,16 +192,16 @@ def _tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
 
 
 def _with_templates(batch: pa.RecordBatch, prepare) -> Iterator[tuple[dict, object]]:
-    """The batch's rows, each with its host's template, which is unpacked once per host."""
+    """The batch's rows, each with its template, which is unpacked once per host and layout."""
     prepared = {}
     for first in range(0, len(batch), _PAGES_PER_SLICE):
         part = batch[first : first + _PAGES_PER_SLICE]
         names = [name for name in part.column_names if name != "template"]
         for no, values in enumerate(zip(*(to_python(part[name]) for name in names))):
             row = dict(zip(names, values))
-            if row["host"] not in prepared:
-                prepared[row["host"]] = prepare(part["template"][no].as_py() or [])
-            yield row, prepared[row["host"]]
+            if (key := (row["host"], row["layout"])) not in prepared:
+                prepared[key] = prepare(part["template"][no].as_py() or [])
+            yield row, prepared[key]
 
 
 def _nest(tokens: list[int], members: dict[int, _Member]) -> tuple[list[int | None], set[tuple]]:
@@ -261,7 +291,7 @@ def _slot_values(row: dict, members: dict, prose: dict) -> list[tuple[int | None
     tokens, roles = row["tokens"], row["roles"]
     slots, _ = _nest(tokens, members)
     main = _main_element(row, prose)
-    first, last = _headline_before(row, main, members), main + row["sizes"][main]
+    first, last = _headline_before(row, main, members, prose), main + row["sizes"][main]
     # Blocks of links belong to an article, but are menus where the whole page has to stand for one.
     main_roles = (Role.PROSE, Role.LINKS) if main else (Role.PROSE,)
     in_article = {at for at in range(first, last) if roles[at] in main_roles}
@@ -311,9 +341,18 @@ def _main_element(row: dict, prose: dict) -> int:
     return max((at for at in around if roles[at] == Role.ARTICLE), default=innermost)
 
 
-def _headline_before(row: dict, main: int, members: dict) -> int:
-    """Where the article starts: at its headline, if that varies and stands ahead of the element."""
-    for at in reversed(range(main + row["sizes"][main])):
+def _headline_before(row: dict, main: int, members: dict, prose: dict) -> int:
+    """Where the article starts: at its headline, if that stands ahead of the element.
+
+    The headline must vary, or recur only together with the text of a copied article.
+    """
+    tokens, end = row["tokens"], main + row["sizes"][main]
+    for at in reversed(range(end)):
         if row["roles"][at : at + 2] == [Role.HEADLINE, Role.PROSE]:
-            return min(at, main) if row["tokens"][at + 1] not in members else main
+            if at >= main or (headline := members.get(tokens[at + 1])) is None:
+                return min(at, main)
+            body = {place for place in range(main, end) if row["roles"][place] == Role.PROSE}
+            frame = members.get(tokens[main])
+            copied = _copied_classes(row, main, body, members, prose) - {frame and frame.class_id}
+            return at if headline.class_id in copied else main
     return main
