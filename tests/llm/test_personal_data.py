@@ -93,6 +93,18 @@ def test_patterns_find_unseen_identifiers_in_two_generations(spark, settings):
     assert learned == {line: ("learned_phone", line.split()[-1]) for line in lines[40:66]}
 
 
+def test_identifiers_are_found_however_many_patterns_lie_between_them_and_the_seeds(spark):
+    groups = [[f"user{no}@example.org" for no in range(1024)]]
+    for size in (512, 256, 128, 64, 32, 16, 1):
+        groups.append([f"handle_{size}_{no}" for no in range(size)])
+    # Each word stands before two neighbouring groups, so each generation reaches one more.
+    texts = [f"{text(no, 1)} {name}" for no in range(7) for name in groups[no] + groups[no + 1]]
+    found = spans_by_id(find_personal_data(documents(spark, enumerate(texts))))
+    for no, line in enumerate(texts):
+        kind = "email" if "@" in line else "learned_email"
+        assert found[no] == [(kind, line.index(" ") + 1, len(line))]
+
+
 def test_a_pattern_of_mixed_kinds_is_not_trusted(spark):
     seeds = [(f"{kind}{no}", kind) for kind in "ab" for no in range(9)]
     edges = [("mixed", instance) for instance, _ in seeds] + [("mixed", "x")]
@@ -102,7 +114,6 @@ def test_a_pattern_of_mixed_kinds_is_not_trusted(spark):
         literal_table(spark, seeds, "instance string, kind string"),
         min_support=3,
         min_confidence=0.65,
-        generations=3,
     )
     assert rows_of(labels.where("generation > 0")) == [("y", "a", round(9 / 10.1, 9), 1)]
 

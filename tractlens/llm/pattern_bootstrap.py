@@ -4,6 +4,8 @@ Patterns are scored by their instances, good patterns label further instances, a
 patterns anew, as in Snowball (Agichtein and Gravano, 2000). Every step is a join or an aggregation.
 """
 
+from itertools import count
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,7 +35,7 @@ def score_patterns(edges: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def bootstrap(
-    edges: DataFrame, seeds: DataFrame, min_support: int, min_confidence: float, generations: int
+    edges: DataFrame, seeds: DataFrame, min_support: int, min_confidence: float
 ) -> DataFrame:
     """The seeds and all found from them: ``instance``, ``kind``, ``confidence`` and ``generation``.
 
@@ -41,9 +43,12 @@ def bootstrap(
     ``instance``. An instance inherits the confidence of its best pattern, which is below that of
     the pattern's own instances, so labels fade with their distance from the seeds instead of
     drifting.
+
+    The search ends with the first generation that finds nothing. That must come, since every other
+    labels an instance, and none is labelled twice.
     """
     labels = store(seeds.selectExpr("instance", "kind", "1D AS confidence", "0 AS generation"))
-    for generation in range(1, generations + 1):
+    for generation in count(1):
         trusted = score_patterns(edges, labels).where(
             (F.col("support") >= min_support) & (F.col("confidence") >= min_confidence)
         )

@@ -44,7 +44,6 @@ def find_personal_data(
     min_support: int = 3,
     min_confidence: float = 0.65,
     min_specificity: float = 0.1,
-    generations: int = 5,
 ) -> DataFrame:
     """Each row's ``doc_id`` with the ``spans`` of its ``text``, as ``kind``, ``start`` and ``end``.
 
@@ -65,7 +64,7 @@ def find_personal_data(
     seeds = mentions.where(F.col("kind") != _CANDIDATE)
     edges = _edges(mentions, texts, min_support, min_specificity)
     known = seeds.select("instance", "kind").distinct()
-    labels = bootstrap(edges, known, min_support, min_confidence, generations)
+    labels = bootstrap(edges, known, min_support, min_confidence)
 
     candidates = mentions.where(F.col("kind") == _CANDIDATE).drop("kind")
     kinds = labels.select("instance", F.concat(F.lit(LEARNED_PREFIX), "kind").alias("kind"))
