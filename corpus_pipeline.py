@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes ``(spark, docs, data_dir)`` and works on all that the stage before it kept. The
-four filters return the columns of their input; the last stage returns the layout of the sequences.
+four filters return the columns of their input; the last stage publishes the sequences of token ids
+and returns their layout.
 
 In every stage a null text counts as empty, further columns pass through whatever their names, and
 no documents give no rows. A null or repeated ``doc_id`` decides nothing but which copy stays.
@@ -38,9 +39,14 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: DataDir
     return decontamination.drop_contaminated(docs, Tables(spark, data_dir).as_stored("benchmark"))
 
 
-def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: DataDir) -> DataFrame:
-    """Tokenize the documents and place them in sequences of 4096 tokens."""
-    return jobs.packing_layout(docs)
+def pack_sequences(
+    spark: SparkSession, docs: DataFrame, data_dir: DataDir, output_dir: str | None = None
+) -> DataFrame:
+    """Tokenize the documents, and publish them as ``sequences`` of at most 4096 tokens.
+
+    Without an output folder the table goes to a new folder in the cluster's shared folder.
+    """
+    return jobs.publish_sequences(docs, output_dir)
 
 
 STAGES = [
@@ -52,9 +58,9 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+def run(spark: SparkSession, data_dir: DataDir, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to ``documents``, storing each result in the cluster's shared folder."""
     docs = Tables(spark, data_dir).as_stored("documents")
-    for _, stage in STAGES:
+    for _, stage in STAGES[:-1]:
         docs = store(stage(spark, docs, data_dir))
-    return docs
+    return pack_sequences(spark, docs, data_dir, output_dir)

@@ -1,11 +1,16 @@
+from collections import Counter
+
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from tests.llm.support import sample_rows
+from tests.llm.support import documents, plain_tokenizer, sample_rows, text
 from tests.support import rows_of, write_tables
+from tractlens.llm import jobs
 from tractlens.llm.runtime import store
+from tractlens.sources.releases import current_release
 
 
 @pytest.fixture(scope="module")
@@ -48,6 +53,26 @@ def test_each_stage_drops_its_own_cases(spark, planted_dir):
     }
 
 
+def test_the_last_stage_publishes_every_token_in_its_place(spark, tmp_path):
+    rows = [(1, None), (None, "a"), (2, "a b"), (2, "a b"), (2, "b a"), (3, text(1, 4000))]
+    docs = documents(spark, rows)
+    layout = corpus_pipeline.pack_sequences(spark, docs, "unused", str(tmp_path))
+    assert rows_of(layout) == rows_of(jobs.packing_layout(docs))
+
+    tokenizer, expected = plain_tokenizer("word_bpe_49k.json"), []
+    for doc_id, content in rows:
+        ids = np.array([*tokenizer.encode(content or "", add_special_tokens=False).ids, 1], "<u4")
+        expected += [(doc_id, at, ids[at : at + 4096].tobytes()) for at in range(0, len(ids), 4096)]
+    published = current_release(spark, str(tmp_path)).read("sequences").collect()
+    sequences = {row.sequence_id: bytes(row.ids) for row in published}
+    found = [
+        (row.doc_id, row.start, sequences[row.sequence_id][4 * row.offset :][: 4 * row.length])
+        for row in layout.collect()
+    ]
+    assert Counter(found) == Counter(expected)
+    assert sum(len(row.ids) for row in published) == sum(len(ids) for *_, ids in expected)
+
+
 def test_no_documents(spark, sample_dir, tmp_path):
     tables = {n: pq.read_table(f"{sample_dir}/{n}.parquet")[:0] for n in ("documents", "benchmark")}
     packed = corpus_pipeline.run(spark, write_tables(tmp_path, **tables))

@@ -22,10 +22,13 @@ from tractlens.llm import (
 )
 from tractlens.llm.phrase_index import PhraseIndex
 from tractlens.llm.tokenization import TOKEN_ID, tokenizer_file
+from tractlens.session import default_settings
+from tractlens.sources.releases import publishing
 from tractlens.sources.tables import DataDir, Tables
 from tractlens.sources.workspace import new_folder
 
 SEQUENCE_TOKENS = 4096
+SEQUENCES = "sequences"
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: DataDir) -> DataFrame:
@@ -176,6 +179,24 @@ def packing_layout(
     return packing.pack_pieces(summed, capacity)
 
 
+def publish_sequences(
+    docs: DataFrame,
+    output_dir: str | None = None,
+    capacity: int = SEQUENCE_TOKENS,
+    tokenizer_dir: str | None = None,
+    tokenizer: str = "word_bpe_49k.json",
+    end_id: int = 1,
+) -> DataFrame:
+    """Publish the packed ids as the table ``sequences``; return their :func:`packing_layout`."""
+    pieces = packing.cut_pieces(docs, tokenizer_file(tokenizer, tokenizer_dir), end_id, capacity)
+    summed = pieces.withColumn("ids_crc32", F.crc32("ids"))
+    layout, sequences = packing.pack_and_assemble(summed, capacity)
+    spark, codec = docs.sparkSession, {"spark.sql.parquet.compression.codec": "zstd"}
+    with default_settings(spark, codec), publishing(spark, output_dir) as release:
+        release.write(SEQUENCES, sequences)
+    return layout
+
+
 def _is_held_out() -> Column:
     """True for a fixed quarter of the ids, and false for a null id."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4).eqNullSafe(2)

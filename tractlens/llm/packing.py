@@ -5,7 +5,7 @@ Only the histogram of the pieces' lengths is collected. It is turned into a plan
 """
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -40,13 +40,16 @@ def cut_pieces(
     return map_batches(texts, partial(_cut, tokenizer, end_id, capacity), PIECE_COLUMNS)
 
 
-def pack_pieces(pieces: DataFrame, capacity: int, max_depth: int = 4) -> DataFrame:
+def pack_pieces(
+    pieces: DataFrame, capacity: int, max_depth: int = 4, unhashed: Sequence[str] = ()
+) -> DataFrame:
     """Give each row a ``sequence_id`` and an ``offset`` there, by its ``length``.
 
     Sequences are numbered from 0, have no gaps and hold ``capacity`` at most. Patterns of up to
     ``max_depth`` pieces are fitted; the residual pieces may share a sequence in any number. All
     columns are carried along, but an earlier placement is replaced. Equal lengths are ordered by a
-    hash of the row, so the result repeats. A length outside 1 to ``capacity`` is refused.
+    hash of the row without its ``unhashed`` columns, so the result repeats. A length outside 1 to
+    ``capacity`` is refused.
     """
     pieces = store(pieces.drop("sequence_id", "offset").selectExpr("struct(*) AS piece", "length"))
     lengths = F.when(F.col("length").between(1, capacity), F.col("length")).otherwise(0)
@@ -65,7 +68,8 @@ def pack_pieces(pieces: DataFrame, capacity: int, max_depth: int = 4) -> DataFra
             yield {"piece": batch["piece"], "sequence_id": sequence, "offset": offset}
 
     # The hash spreads the pieces of a very frequent length over many partitions.
-    ranked = row_numbers(pieces, ["length", F.xxhash64("piece")], "rank")
+    hashed = F.col("piece").dropFields(*unhashed) if unhashed else F.col("piece")
+    ranked = row_numbers(pieces, ["length", F.xxhash64(hashed)], "rank")
     schema = StructType([pieces.schema["piece"], *StructType.fromDDL(_PLACE_COLUMNS)])
     return map_batches(ranked, place, schema).select("piece.*", "sequence_id", "offset")
 
@@ -85,6 +89,18 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
     )
 
 
+def pack_and_assemble(pieces: DataFrame, capacity: int) -> tuple[DataFrame, DataFrame]:
+    """The placed pieces without their ``ids``, and the sequences assembled from those ids.
+
+    The ids are stored once and stay out of the sort by which the pieces find their places.
+    """
+    numbered = store(pieces.withColumn("_piece_no", F.monotonically_increasing_id()))
+    layout = store(pack_pieces(numbered.drop("ids"), capacity, unhashed=["_piece_no"]))
+    places = layout.select("_piece_no", "sequence_id", "offset")
+    placed = numbered.select("_piece_no", "doc_id", "length", "ids").join(places, "_piece_no")
+    return layout.drop("_piece_no"), assemble_sequences(placed)
+
+
 @dataclass(frozen=True)
 class _Slots:
     """The places of a plan in order of length, as runs of places for one length in one pack."""
