@@ -9,7 +9,8 @@ from tests.support import assert_same_rows, loan, run_sql, write_tables
 from tractlens.etl.loans import IdResolver, enrich
 from tractlens.operators import sizing
 from tractlens.operators.joins import lookup
-from tractlens.operators.sizing import broadcast_limit, sized, spread
+from tractlens.operators.keys import positions_within
+from tractlens.operators.sizing import broadcast_limit, decoded_bytes, fits_broadcast, sized, spread
 from tractlens.plans import (
     dashboard,
     disparities,
@@ -27,7 +28,7 @@ from tractlens.plans import (
 )
 from tractlens.schemas import TRACT_KEY
 from tractlens.sources.tables import Tables
-from tractlens.sources.workspace import cached
+from tractlens.sources.workspace import cached, materialize
 from tractlens.streaming.loans import with_version_counts
 
 # No broadcasts, and thresholds small enough for a test table to count as skewed.
@@ -119,6 +120,26 @@ def test_a_derived_table_is_broadcast_only_if_its_real_size_allows(spark, settin
     assert "BroadcastHashJoin" not in plan_of(facts.join(sized(source.where("id > 9")), "id"))
 
 
+@pytest.mark.parametrize(
+    "value", ["repeat('a', 9999)", "array(struct(repeat('a', 9999)))", "map(1, array_repeat(0, 2000))"]
+)
+def test_a_table_that_is_small_only_in_its_files_is_not_broadcast(spark, settings, plan_of, value):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "1MB"})
+    table = materialize(spark.range(200).selectExpr("id", f"{value} AS value"))
+    assert 2_000_000 < decoded_bytes(table) < 4_000_000
+    assert "Broadcast" not in plan_of(lookup(spark.range(10**6), table, ["id"]))
+    assert fits_broadcast(table.select("id")) and fits_broadcast(table.where("id < 9"))
+
+
+def test_a_large_group_is_numbered_by_many_tasks(spark, settings):
+    settings(LARGE_CLUSTER)
+    rows = spark.range(ROWS).selectExpr("id", "if(id % 3 = 0, NULL, id % 3000) AS key")
+    placed = positions_within(rows, ["key"], ["id"])
+    assert placed.where("position <> id div nvl2(key, 3000, 3)").isEmpty()
+    assert placed.where(f"group_size <> {ROWS} div nvl2(key, 3000, 3)").isEmpty()
+    assert largest_task_share(placed) < 0.2
+
+
 def test_only_small_inputs_are_shuffled_to_occupy_the_cores(
     spark, awkward_dir, plan_of, monkeypatch
 ):

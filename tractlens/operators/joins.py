@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tractlens.operators.sizing import fits_broadcast
+from tractlens.operators.sizing import fits_broadcast, fixed_bytes
 
 # The keys that are salted. Any other key holds less than a hundredth of the rows.
 _SALTED_KEYS = 100
@@ -14,31 +14,59 @@ _SALTED_KEYS = 100
 _PROBE_SHARE = 0.01
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join many rows to a table with one row per key. ``how`` is inner or any of the left joins.
-
-    A table under the broadcast limit is broadcast. Otherwise the most frequent keys are salted:
-    their rows stay spread as widely as they were read, and the table's row is copied to meet them.
-    Adaptive execution alone would not do. It judges partitions by their compressed size, and a
-    group of identical rows compresses to almost nothing.
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    counts: DataFrame | None = None,
+) -> DataFrame:
+    """Join many rows to a table with few rows per key. ``how`` is inner or any of the left joins.
 
-    Salting reads the keys of ``rows`` one more time, so ``rows`` should be cheap to compute.
+    A table under the broadcast limit is broadcast. Any other takes a :func:`salted_join`.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
+    return salted_join(rows, table, keys, how, counts)
+
+
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    counts: DataFrame | None = None,
+) -> DataFrame:
+    """Join by a shuffle in which the most frequent keys of ``rows`` are salted.
 
+    Their rows stay spread as widely as they were read, and the table's rows are copied to meet
+    them. Adaptive execution alone would not do. It judges partitions by their compressed size, and
+    a group of identical rows compresses to almost nothing.
+
+    ``counts`` has the keys with a ``count`` of their rows. Without it, the keys of ``rows`` are read
+    one more time, so ``rows`` should then be cheap to compute.
+    """
     key_hash = F.xxhash64(*keys)
-    counts = rows.select(key_hash.alias("key")).sample(_PROBE_SHARE, seed=0).groupBy("key").count()
-    is_hot = key_hash.isin([row.key for row in counts.orderBy(F.desc("count")).take(_SALTED_KEYS)])
+    if counts is None:
+        counts = sampled_counts(rows, keys)
+    hottest = counts.orderBy(F.desc("count")).select(key_hash).take(_SALTED_KEYS)
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.when(is_hot, partitions).otherwise(1)
+    salts = F.when(key_hash.isin([key for (key,) in hottest]), partitions).otherwise(1)
 
     # Unlike a random salt, a row's partition is the same when its task has to run again.
     salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    if not fixed_bytes(table.schema):
+        # Left to itself, Spark would broadcast texts by the size of their compressed files.
+        copies = copies.hint("merge")
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def sampled_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys with their ``count`` in a sample of the rows, which shows the hot ones."""
+    return rows.select(*keys).sample(_PROBE_SHARE, seed=0).groupBy(*keys).count()
+
+
 def join_null_safe(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:

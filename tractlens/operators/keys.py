@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tractlens.operators.joins import lookup
 from tractlens.sources.workspace import literal_table, materialize
 
 _SLOTS = 2**40
@@ -59,3 +60,20 @@ def row_numbers(rows: DataFrame, order: Sequence[str | Column], name: str) -> Da
     return ordered.join(
         literal_table(rows.sparkSession, shifts, "_partition int, _shift bigint"), "_partition"
     ).select(*rows.columns, (F.col("_position") + F.col("_shift")).alias(name))
+
+
+def positions_within(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str | Column]
+) -> DataFrame:
+    """Add each row's ``position`` in its group, from 0, the ``group_size`` and a ``group_id``.
+
+    Unlike a window, this spreads a large group over many tasks. Null is a group like any other.
+    The ids ascend with the groups' keys, nulls first. ``rows`` is read twice.
+    """
+    numbered = row_numbers(rows, [*group, *order], "_no").withColumn("_group", F.struct(*group))
+    groups = numbered.groupBy("_group").agg(
+        F.count("*").alias("group_size"), F.min("_no").alias("group_id")
+    )
+    position = (F.col("_no") - F.col("group_id")).alias("position")
+    placed = lookup(numbered, materialize(groups), ["_group"], "inner")
+    return placed.select(*rows.columns, position, "group_size", "group_id")

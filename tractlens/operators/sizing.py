@@ -1,4 +1,4 @@
-"""Choices that depend on how large a table is, judged by the measured size of its files.
+"""Choices that depend on the measured size of a table.
 
 Counties, tracts and file headers all grow with the data, so none of them is broadcast on trust.
 """
@@ -7,7 +7,9 @@ import re
 from itertools import accumulate
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from tractlens.sources.filesystem import Folder
 from tractlens.sources.workspace import materialize
@@ -15,6 +17,9 @@ from tractlens.sources.workspace import materialize
 # An input with less than this per core may lie in too few splits to occupy them all.
 _SMALL_BYTES_PER_CORE = 16 * 1024**2
 
+# What any value takes in one of Spark's rows, besides the content of a text or a collection.
+_SLOT_BYTES = 8
+
 
 def sized(table: DataFrame) -> DataFrame:
     """Prepare a derived table to be the lookup side of a join with a large one.
@@ -22,15 +27,39 @@ def sized(table: DataFrame) -> DataFrame:
     Unless it is already known to be small, it is written out. That gives it a real size, where
     Spark's estimate for a join or filter is so high that the large side would be shuffled in vain.
     """
-    return table if fits_broadcast(table) else materialize(table)
+    return table if _is_within(table, broadcast_limit(table.sparkSession)) else materialize(table)
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether all files behind the table are together within the session's broadcast limit.
+    """Whether the table is within the session's broadcast limit, in its files and once decoded.
 
-    The table must not multiply their rows, which a table with one row per key does not.
+    Small files prove nothing, since repetitive texts compress a thousandfold. They only make it
+    cheap to measure the rows. Rows of one width need no job: the files' footers count them, so the
+    table must not multiply those rows, which a table with one row per key does not.
     """
-    return _is_within(table, broadcast_limit(table.sparkSession))
+    limit = broadcast_limit(table.sparkSession)
+    if not _is_within(table, limit):
+        return False
+    files, width = table.inputFiles(), fixed_bytes(table.schema)
+    if width and all(uri.endswith(".parquet") for uri in files):
+        rows = sum(Folder(table.sparkSession, unquote(uri)).parquet_rows() for uri in files)
+        if rows * width <= limit:
+            return True
+    return decoded_bytes(table) <= limit
+
+
+def decoded_bytes(table: DataFrame) -> int:
+    """The bytes that the rows take in memory."""
+    rows = table.select(F.struct("*").alias("row"))
+    return rows.agg(F.sum(_bytes_of(F.col("row"), table.schema))).first()[0] or 0
+
+
+def fixed_bytes(kind: DataType) -> int | None:
+    """The bytes that every value of the type takes, or None if they differ."""
+    if isinstance(kind, StructType):
+        widths = [fixed_bytes(field.dataType) for field in kind]
+        return None if None in widths else _SLOT_BYTES + sum(widths)
+    return None if isinstance(kind, StringType | BinaryType | ArrayType | MapType) else _SLOT_BYTES
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -54,3 +83,19 @@ def _is_within(rows: DataFrame, most_bytes: int) -> bool:
     files = rows.inputFiles()
     sizes = (Folder(rows.sparkSession, unquote(uri)).size() for uri in files)
     return bool(files) and all(total <= most_bytes for total in accumulate(sizes))
+
+
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    if width := fixed_bytes(kind):
+        return F.lit(width)
+    if isinstance(kind, StructType):
+        content = sum(_bytes_of(value[field.name], field.dataType) for field in kind)
+    elif isinstance(kind, MapType):
+        keys = _bytes_of(F.map_keys(value), ArrayType(kind.keyType))
+        content = keys + _bytes_of(F.map_values(value), ArrayType(kind.valueType))
+    elif isinstance(kind, ArrayType):
+        sizes = F.transform(value, lambda element: _bytes_of(element, kind.elementType))
+        content = F.aggregate(sizes, F.lit(0).cast("bigint"), lambda total, size: total + size)
+    else:
+        content = F.octet_length(value)
+    return F.zeroifnull(content.cast("bigint")) + _SLOT_BYTES

@@ -64,6 +64,16 @@ class Folder:
         """The number of bytes of the plain file that the path names."""
         return self._files.getFileStatus(self._root).getLen()
 
+    def parquet_rows(self) -> int:
+        """The number of rows of the Parquet file that the path names, from its footer."""
+        inputs = getattr(self._jvm, "org.apache.parquet.hadoop.util.HadoopInputFile")
+        readers = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        reader = readers.open(inputs.fromPath(self._root, self._files.getConf()))
+        try:
+            return reader.getRecordCount()
+        finally:
+            reader.close()
+
     def file_sizes(self) -> dict[str, int]:
         """Every file at any depth, hidden ones included, by its path within the folder."""
         sizes, pending = {}, [("", self._root)]

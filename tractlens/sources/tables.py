@@ -85,6 +85,17 @@ class Tables:
             return read_csv_text(self.spark, path)
         return self.spark.read.parquet(path)
 
+    def parquet_pattern(self, name: str) -> str:
+        """A path pattern for the files of a Parquet table, be it plain or published."""
+        source = self.locate(name)
+        paths, file_format = [f"{name}{source.suffix}"], source.suffix
+        if source.is_published:
+            table = self._release_of(source.folder).tables[source.name]
+            paths, file_format = table.paths, f".{table.file_format}"
+        if file_format != ".parquet":
+            raise SourceError(f"{name} in {source.folder} is not stored as Parquet.")
+        return f"{source.folder}/" + (paths[0] if len(paths) == 1 else f"{{{','.join(paths)}}}")
+
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A Parquet table as a stream of the files that land in it, in its declared schema.
 
