@@ -54,6 +54,10 @@ _OPTIONS = {
     "tokenizer_dir": {"help": "folder of tokenizer files; by default TOKENIZER_DIR"},
     "tokenizer": {"help": "name of a tokenizer file"},
     "end_id": {"type": int, "help": "token id that ends every document"},
+    "manifest_dir": {"help": "where the Merkle manifest was published"},
+    "licence_folder": {"help": "folder of further licence texts, each named after its licence"},
+    "similarity": {"type": float, "help": "weighted Jaccard similarity of near duplicates"},
+    "min_score": {"type": float, "help": "lowest score of a document that counts as toxic"},
     "capacity": {"type": int, "help": "most tokens in one sequence"},
 }
 
