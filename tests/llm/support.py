@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tractlens.llm import runtime
 from tractlens.llm.tokenization import tokenizer_file
 from tractlens.sources.workspace import literal_table
 
 # Names that the operators use for columns of their own.
 CLASHING_NAMES = (
-    "_metadata _salt block content digest key kept locator rank rejected root row score segment "
-    "size text_key tiebreak"
+    "_metadata _salt block content digest features id key kept label leaf locator node position "
+    "rank rejected root row score segment size text_key tiebreak tokens tree"
 ).split()
 
 
@@ -51,6 +52,22 @@ def plain_tokenizer(name: str) -> Tokenizer:
     return tokenizer
 
 
+def plan_of(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def stored_plans(monkeypatch) -> list[str]:
+    """A list that gains the plan of every intermediate table as it is stored."""
+    plans, materialize = [], runtime.materialize
+
+    def recording(rows: DataFrame) -> DataFrame:
+        plans.append(plan_of(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(runtime, "materialize", recording)
+    return plans
+
+
 def runs_python(rows: DataFrame) -> bool:
-    plan = rows._jdf.queryExecution().executedPlan().toString()
+    plan = plan_of(rows)
     return any(word in plan for word in ("Python", "Pandas", "Arrow"))

@@ -21,6 +21,18 @@ def possibly_wanted(
     An exact join has to follow. However many keys are wanted, the filter does not outgrow its
     ``words``; a full one merely passes every row.
     """
+    filled, passes = _filter_of(wanted, key, words)
+    return rows.join(filled, passes, "left_semi")
+
+
+def flag_wanted(rows: DataFrame, wanted: DataFrame, key: str, flag: str) -> DataFrame:
+    """All rows, with a ``flag`` that is true on those that are :func:`possibly_wanted`."""
+    filled, passes = _filter_of(wanted, key, FILTER_WORDS)
+    return rows.join(filled, passes, "left").select(*rows.columns, F.isnotnull("_word").alias(flag))
+
+
+def _filter_of(wanted: DataFrame, key: str, words: int) -> tuple[DataFrame, Column]:
+    """The words of the filter, and the condition under which a row passes one."""
     digest = F.xxhash64(key)
     word = F.pmod(digest, F.lit(words))
     places = (F.shiftright(digest, field).bitwiseAND(63).cast("int") for field in _BIT_FIELDS)
@@ -29,4 +41,4 @@ def possibly_wanted(
 
     filled = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
     passes = (word == filled["_word"]) & (filled["_bits"].bitwiseAND(mask) == mask)
-    return rows.join(F.broadcast(filled), passes, "left_semi")
+    return F.broadcast(filled), passes

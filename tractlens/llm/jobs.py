@@ -1,8 +1,9 @@
 """The corpus operators applied to the tables of a data folder.
 
-The tables are ``documents`` (doc_id, text, lang), ``pages`` (page_id, url, html) and ``benchmark``
-(item_id, text). Each job returns a report with a row for every document, page or piece. Long values
-appear in it as digests, so that the reports of two runs are cheap to compare.
+The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, toxic),
+``pages`` (page_id, url, html), ``benchmark`` (item_id, text) and ``conversations`` (conv_id, turn,
+role, text). Each job returns a report with a row for every document, page, piece or node. Long
+values appear in it as digests, so that the reports of two runs are cheap to compare.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,17 +19,25 @@ from tractlens.llm import (
     packing,
     personal_data,
     token_records,
+    toxicity,
     warc,
 )
+from tractlens.llm.bloom import possibly_wanted
+from tractlens.llm.list_digests import sorted_id_digests
+from tractlens.llm.merkle import MerkleManifest, siblings
 from tractlens.llm.phrase_index import PhraseIndex
+from tractlens.llm.prefix_trie import PrefixTrie, build_trie
+from tractlens.llm.runtime import store
 from tractlens.llm.tokenization import TOKEN_ID, tokenizer_file
+from tractlens.operators.joins import lookup
 from tractlens.session import default_settings
 from tractlens.sources.releases import publishing
 from tractlens.sources.tables import DataDir, Tables
-from tractlens.sources.workspace import new_folder
+from tractlens.sources.workspace import literal_table, new_folder
 
 SEQUENCE_TOKENS = 4096
 SEQUENCES = "sequences"
+TOXICITY_MODEL = "toxicity_model"
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: DataDir) -> DataFrame:
@@ -119,7 +128,7 @@ def export_token_ids(
 def document_languages(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each document's predicted language. A quarter is held out, to measure accuracy on."""
     judged = with_languages(_table(spark, data_dir, "documents").select("doc_id", "text", "lang"))
-    held_out = _is_held_out().alias("held_out")
+    held_out = _is_in_fold(2, 4).alias("held_out")
     return judged.select("doc_id", held_out, "lang_pred", "score", "rejected")
 
 
@@ -146,6 +155,62 @@ def packed_sequences(
     return packing_layout(_table(spark, data_dir, "documents"), capacity, tokenizer_dir)
 
 
+def conversation_prefixes(
+    spark: SparkSession, data_dir: DataDir, output_dir: str | None = None
+) -> DataFrame:
+    """Every distinct opening of the conversations, with the text that sharing it would save.
+
+    Publishes the trie as ``prefix_nodes``, and each conversation's last node as ``prefix_ends``.
+    """
+    trie = build_trie(_table(spark, data_dir, "conversations"))
+    with publishing(spark, output_dir) as release:
+        release.write_all({"prefix_nodes": trie.nodes, "prefix_ends": trie.ends})
+    return prefix_report(PrefixTrie(release.read("prefix_nodes"), release.read("prefix_ends")))
+
+
+def publish_manifest(
+    spark: SparkSession, data_dir: DataDir, output_dir: str | None = None
+) -> DataFrame:
+    """Publish the Merkle manifest of the documents, and return each one's proof."""
+    return MerkleManifest.build(_table(spark, data_dir, "documents"), output_dir).proofs()
+
+
+def verify_documents(spark: SparkSession, data_dir: DataDir, manifest_dir: str) -> DataFrame:
+    """Hold each document against a published Merkle manifest."""
+    manifest = MerkleManifest.open(spark, manifest_dir)
+    return verification_report(manifest, _table(spark, data_dir, "documents"))
+
+
+def toxicity_scores(
+    spark: SparkSession, data_dir: DataDir, output_dir: str | None = None, min_score: float = 0.7
+) -> DataFrame:
+    """Learn toxicity from the labels, and score each document. A third is held out.
+
+    Publishes the classifier as ``toxicity_model``. An id that is labelled both ways counts as toxic.
+    """
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    is_held_out, doc_id = _is_in_fold(1, 3), F.col("doc_id").cast("bigint")
+    labels = _table(spark, data_dir, "labels").select(doc_id, F.col("toxic").cast("int"))
+    usable = labels.where(~is_held_out & F.col("toxic").isin(0, 1))
+    training = store(usable.groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
+    texts = possibly_wanted(docs.select(doc_id, "text"), training, "doc_id")
+    model = toxicity.fit_toxicity(lookup(texts, training, ["doc_id"], "inner"))
+    with publishing(spark, output_dir) as release:
+        release.write(TOXICITY_MODEL, literal_table(spark, [(model.to_json(),)], "model string"))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id", is_held_out.alias("held_out"), "score", _is_predicted(min_score)
+    )
+
+
+def screen_toxicity(
+    spark: SparkSession, data_dir: DataDir, model_dir: str, min_score: float = 0.7
+) -> DataFrame:
+    """Score each document with the classifier that ``toxicity_scores`` published."""
+    model = toxicity.ToxicityModel.from_json(_table(spark, model_dir, TOXICITY_MODEL).first().model)
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return toxicity.score_toxicity(docs, model).select("doc_id", "score", _is_predicted(min_score))
+
+
 JOBS = (
     near_duplicate_groups,
     page_texts,
@@ -157,12 +222,17 @@ JOBS = (
     document_languages,
     benchmark_overlap,
     packed_sequences,
+    conversation_prefixes,
+    publish_manifest,
+    verify_documents,
+    toxicity_scores,
+    screen_toxicity,
 )
 
 
 def with_languages(docs: DataFrame) -> DataFrame:
     """The documents with their verdicts, learned from the labels of those not held out."""
-    dictionaries = language_id.build_dictionaries(docs.where(~_is_held_out()))
+    dictionaries = language_id.build_dictionaries(docs.where(~_is_in_fold(2, 4)))
     return language_id.identify_languages(docs, dictionaries)
 
 
@@ -197,9 +267,36 @@ def publish_sequences(
     return layout
 
 
-def _is_held_out() -> Column:
-    """True for a fixed quarter of the ids, and false for a null id."""
-    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4).eqNullSafe(2)
+def prefix_report(trie: PrefixTrie) -> DataFrame:
+    """Each node under its smallest member and depth, with a digest of the ids that end there."""
+    digests = sorted_id_digests(trie.ends, "node", "conv_id")
+    return trie.nodes.join(digests.hint("merge"), "node", "left").select(
+        "conv_id",
+        "depth",
+        "parent_conv_id",
+        "n_convs",
+        "n_children",
+        "n_leaves",
+        "saved_tokens",
+        F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"),
+    )
+
+
+def verification_report(manifest: MerkleManifest, docs: DataFrame) -> DataFrame:
+    """Each document's verdict under the manifest, with a digest in place of its proof."""
+    proof_sha256 = F.sha2(F.array_join(siblings("proof"), ""), 256).alias("proof_sha256")
+    return manifest.verify(docs).select(
+        "doc_id", "leaf", "subroot", "root", proof_sha256, "folded_root", "verified"
+    )
+
+
+def _is_in_fold(fold: int, folds: int) -> Column:
+    """True for a fixed one of so many folds of the ids, and false for a null id."""
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)
+
+
+def _is_predicted(min_score: float) -> Column:
+    return (F.col("score") >= min_score).cast("int").alias("predicted")
 
 
 def _table(spark: SparkSession, data_dir: DataDir, name: str) -> DataFrame:

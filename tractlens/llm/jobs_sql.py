@@ -37,3 +37,37 @@ BENCHMARK_OVERLAP = r"""
            hits.n_hit IS NOT NULL AS contaminated
     FROM worded LEFT JOIN hits USING (doc_id)
     WHERE doc_id IS NOT NULL"""
+
+# Continues a WITH clause that has ``turns`` and, with every conversation's id, ``listed``.
+TRIE_OF_TURNS = """paths AS (
+        SELECT conv_id, 0 AS depth, '' AS path, 0 AS size FROM listed
+        UNION ALL
+        SELECT conv_id, count(*) OVER so_far,
+               string_agg(md5(md5(coalesce(role, '')) || coalesce(text, '')), '') OVER so_far,
+               length(coalesce(text, ''))
+        FROM turns
+        WINDOW so_far AS (
+            PARTITION BY conv_id ORDER BY turn NULLS FIRST, coalesce(role, ''), coalesce(text, '')
+            ROWS UNBOUNDED PRECEDING)
+    ), nodes AS (
+        SELECT path, depth, size, min(conv_id) AS first_id, count(*) AS members,
+               count(*) FILTER (depth = last) AS ending,
+               string_agg(conv_id::VARCHAR, ',' ORDER BY conv_id) FILTER (depth = last) AS ends
+        FROM (SELECT *, max(depth) OVER (PARTITION BY conv_id) AS last FROM paths)
+        GROUP BY path, depth, size
+    )
+    SELECT node.first_id AS conv_id, node.depth::BIGINT AS depth,
+           parent.first_id AS parent_conv_id, node.members AS n_convs,
+           count(*) FILTER (below.depth = node.depth + 1) AS n_children,
+           count(*) FILTER (below.ending = below.members) AS n_leaves,
+           sum((below.members - 1) * below.size)::BIGINT AS saved_tokens,
+           sha256(coalesce(node.ends, '')) AS ends_sha256
+    FROM nodes node
+    JOIN (SELECT *, left(path, 32 * above) AS top FROM nodes, unnest(range(depth + 1)) AS t(above))
+        AS below ON below.top = node.path
+    LEFT JOIN nodes parent ON parent.path = left(node.path, -32) AND parent.depth = node.depth - 1
+    GROUP BY node.first_id, node.depth, parent.first_id, node.members, node.ends"""
+
+CONVERSATION_PREFIXES = f"""
+    WITH turns AS (FROM conversations), listed AS (SELECT DISTINCT conv_id FROM conversations),
+    {TRIE_OF_TURNS}"""
