@@ -1,39 +1,23 @@
 """A folder of delivered files as a table of numbered lines, in which every file appears.
 
-Spark's text reader skips some names without a word, and cannot tell a damaged file from the others.
-Tasks therefore read the files themselves, in splits. A first pass keeps only each split's number of
-lines, from which the lines get their numbers whenever they are read again.
+Spark's text source reads the files. A first pass keeps only each split's number of lines, from
+which the lines get their numbers whenever they are read again.
 """
 
-import bz2
-import gzip
-import io
-import itertools
 import re
-import sys
-import zlib
-from collections.abc import Iterator
+from collections.abc import Sequence
 
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from tractlens.schemas import INPUT_SCHEMAS
-from tractlens.sources.filesystem import Folder, task_file_system
+from tractlens.operators.joins import lookup
+from tractlens.sources.file_probes import FILE_COLUMNS, probe_files
 from tractlens.sources.workspace import literal_table, materialize
 
-# Tasks carry the code they need, so the package does not have to be installed on executors.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+SPLIT_BYTES = 64 * 1024**2
 
-SPLIT_BYTES = 32 * 1024**2
-
-_CSV_NAME = re.compile(r".*\.csv(\.gz|\.bz2)?", re.IGNORECASE | re.DOTALL)
-_DECOMPRESSORS = {"gz": gzip.open, "bz2": bz2.open}
-_SPLIT_COLUMNS = "file_name string, start bigint, end bigint"
-_LINES_PER_BATCH = 10_000
+# The part of an increasing id that counts the rows of a partition.
+_ROW_BITS = 2**33 - 1
 
 
 def read_numbered_lines(
@@ -45,87 +29,54 @@ def read_numbered_lines(
     ``.csv.bz2``, in any case, are read. Any other file, an empty one, and one that cannot be
     unpacked to its end has a single blank line, whose ``problem`` says which it is.
     """
-    delivery = Folder(spark, folder)
-    root, splits = delivery.qualified(), []
-    for name, size in delivery.file_sizes().items():
-        step = split_bytes if name.lower().endswith(".csv") else size + 1
-        splits += [(name, start, min(start + step, size)) for start in range(0, max(size, 1), step)]
-    tasks = max(len(splits), 1)
-    census = _take_census(root, literal_table(spark, splits, _SPLIT_COLUMNS).repartition(tasks))
-
-    lines_so_far = F.sum("lines").over(Window.partitionBy("file_name").orderBy("start"))
-    placed = census.withColumn("first_no", lines_so_far - F.col("lines") + 1).where("lines > 0")
-    later_lines = _numbered(root, placed.repartition(tasks)).where("line_no > 1")
-    # As first lines come from the census, a job that wants only headers reads no file again.
-    first_lines = census.where("start = 0").selectExpr(
-        "file_name", "1L AS line_no", "first_line AS line_text", "problem"
+    files = probe_files(spark, folder)
+    lines = _read_splits(spark, [file.path for file in files if not file.problem], split_bytes)
+    counts = lines.groupBy("uri", "start").agg(
+        F.count("*").alias("count"),
+        F.expr("get(collect_list(if(start + row_no = 0, line_text, NULL)), 0) AS first_line"),
+    )
+    counts = counts.withColumn("path", F.expr("url_decode(replace(uri, '+', '%2B'))"))
+    lines_so_far = F.sum("count").over(Window.partitionBy("path").orderBy("start"))
+    splits = materialize(
+        literal_table(spark, files, FILE_COLUMNS)
+        .join(counts, "path", "left")
+        .withColumn("first_no", lines_so_far - F.col("count") + 1)
     )
-    return first_lines.unionByName(later_lines, allowMissingColumns=True)
-
-
-def _take_census(root: str, splits: DataFrame) -> DataFrame:
-    columns = f"{_SPLIT_COLUMNS}, lines bigint, first_line string, problem string"
-    arrow_schema = to_arrow_schema(StructType.fromDDL(columns))
-
-    def examine_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = [split | _examine(root, split) for split in batch.to_pylist()]
-            yield pa.RecordBatch.from_pylist(rows, arrow_schema)
-
-    return materialize(splits.mapInArrow(examine_all, columns))
-
-
-def _examine(root: str, split: dict) -> dict:
-    unread = {"lines": 0, "first_line": ""}
-    if not _CSV_NAME.fullmatch(split["file_name"]):
-        return unread | {"problem": "not named as a CSV file"}
-    try:
-        lines = _lines_of(root, split)
-        if (first_line := next(lines, None)) is None:
-            return unread | {"problem": "no content"}
-        return {"lines": 1 + sum(1 for _ in lines), "first_line": first_line}
-    except (EOFError, gzip.BadGzipFile, zlib.error) as error:
-        return unread | {"problem": f"damaged: {error}"}
-    except OSError as error:
-        # This is all that bz2 says of damage. Any other such error is the store's, not the file's.
-        if "Invalid data stream" not in str(error):
-            raise
-        return unread | {"problem": f"damaged: {error}"}
-
-
-def _numbered(root: str, splits: DataFrame) -> DataFrame:
-    schema = INPUT_SCHEMAS["loan_file_lines"]
-    arrow_schema = to_arrow_schema(schema)
-
-    def number_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for split in (split for batch in batches for split in batch.to_pylist()):
-            chunks = itertools.batched(_lines_of(root, split), _LINES_PER_BATCH)
-            for no, texts in zip(itertools.count(split["first_no"], _LINES_PER_BATCH), chunks):
-                columns = [[split["file_name"]] * len(texts), range(no, no + len(texts)), texts]
-                yield pa.record_batch([pa.array(column) for column in columns], arrow_schema)
-
-    return splits.select("file_name", "start", "end", "first_no").mapInArrow(number_all, schema)
 
+    # As first lines come from the counts, a job that wants only headers reads no file again.
+    first_lines = splits.where("coalesce(start, 0) = 0").selectExpr(
+        "file_name",
+        "1L AS line_no",
+        "coalesce(first_line, '') AS line_text",
+        "coalesce(problem, if(first_line IS NULL, 'no content', NULL)) AS problem",
+    )
+    firsts = splits.select("uri", "start", "file_name", "first_no")
+    later_lines = lookup(lines, firsts, ["uri", "start"], "inner", counts=splits).selectExpr(
+        "file_name", "first_no + row_no AS line_no", "line_text"
+    )
+    return first_lines.unionByName(later_lines.where("line_no > 1"), allowMissingColumns=True)
 
-def _lines_of(root: str, split: dict) -> Iterator[str]:
-    """The lines that begin within the split."""
-    files, path = task_file_system(root)
-    with files.open_input_file(f"{path}/{split['file_name']}") as file:
-        if unpack := _DECOMPRESSORS.get(split["file_name"].lower().rpartition(".")[2]):
-            content = unpack(file)
-        else:
-            start, end = _next_line(file, split["start"]), _next_line(file, split["end"])
-            content = file.get_stream(start, end - start)
-        encoding = "utf-8" if split["start"] else "utf-8-sig"
-        for line in io.TextIOWrapper(content, encoding, errors="replace"):
-            yield line.removesuffix("\n")
 
+def _read_splits(spark: SparkSession, paths: Sequence[str], split_bytes: int) -> DataFrame:
+    """Each line with its file's ``uri``, the ``start`` of its split and its ``row_no`` there.
 
-def _next_line(file: pa.NativeFile, offset: int) -> int:
-    """Where the first line begins that does not begin before the offset."""
-    while 0 < offset < file.size():
-        ahead = file.read_at(io.DEFAULT_BUFFER_SIZE, offset - 1)
-        if b"\n" in ahead:
-            return offset + ahead.index(b"\n")
-        offset += len(ahead)
-    return min(offset, file.size())
+    Spark usually sizes splits by the cores that it has at the moment, so two passes could cut a
+    file differently. A session of the reader's own fixes the size, and gives each split a
+    partition.
+    """
+    reading = spark.newSession()
+    defaults = reading.conf.getAll
+    fixed = {
+        "spark.sql.files.maxPartitionBytes": split_bytes,
+        "spark.sql.files.openCostInBytes": split_bytes,
+        "spark.sql.files.maxPartitionNum": 2**31 - 1,
+    }
+    for key, value in (spark.conf.getAll | fixed).items() - defaults.items():
+        reading.conf.set(key, value)
+    literal_paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in paths]
+    return reading.read.text(literal_paths).selectExpr(
+        "_metadata.file_path AS uri",
+        "_metadata.file_block_start AS start",
+        f"monotonically_increasing_id() & {_ROW_BITS} AS row_no",
+        "make_valid_utf8(value) AS line_text",
+    )
