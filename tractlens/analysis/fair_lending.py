@@ -18,7 +18,6 @@ from tractlens.sources.workspace import materialize
 # Loans are compared by income in thousands, LTV and DTI code, each in whole units of this size.
 _UNIT = Decimal("0.00001")
 _AXES = {"x": "income_annual * 100", "y": "ltv * 100000", "z": "dti_cat * 100000L"}
-_USUAL_SPREAD = int(100 / _UNIT)
 
 
 def matched_rates(loans: DataFrame) -> DataFrame:
@@ -37,7 +36,7 @@ def matched_rates(loans: DataFrame) -> DataFrame:
     )
     underserved, others = points.where(is_underserved()), points.where(~is_underserved())
     matches = (
-        nearest_neighbours(underserved, others, group, list(_AXES), _USUAL_SPREAD)
+        nearest_neighbours(underserved, others, group, list(_AXES))
         .groupBy(*point, "distance")
         .agg(F.sum("rate_orig_count").alias("n"), merged_mean("rate_orig").alias("matched_rate"))
     )

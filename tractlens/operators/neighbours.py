@@ -1,27 +1,23 @@
 """Exact nearest neighbours by the sum of absolute differences, within groups of any size.
 
-Space is cut into cells twice as wide as a search radius, so that all within the radius of a point
-lies in the cells around one corner. Points meet only in those cells, which also splits a large
-group over many tasks. A point that finds nothing within the radius searches again with a wider one.
+A group's candidates are sorted along a space-filling curve and packed into cells, those into larger
+cells, and so on. Every cell has a bounded number of parts and knows their bounding boxes. A query
+descends from the top, a join per level, and enters only the boxes that could hold a point as near
+as one that it has already seen. An outlier therefore costs no more than any other query.
 """
 
 from collections.abc import Sequence
-from itertools import count, product
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tractlens.operators.joins import lookup
-from tractlens.operators.reshape import stack
+from tractlens.operators.keys import positions_within
 from tractlens.sources.workspace import materialize
 
-_WIDENING = 4
+CELL_PARTS = 32
 
-# With so few points on one side, comparing them with all of the other takes linear time.
-_FEW_POINTS = 64
-
-# A radius that takes in all coordinates, which must lie within a hundredth of it.
-_EVERYWHERE = 2**60
+_CELL = ["group_id", "position"]
 
 
 def nearest_neighbours(
@@ -29,44 +25,74 @@ def nearest_neighbours(
     candidates: DataFrame,
     group: Sequence[str],
     axes: Sequence[str],
-    extent: int,
+    cell_parts: int = CELL_PARTS,
 ) -> DataFrame:
     """For each query point, all candidates of its group at the least ``distance``.
 
-    Both sides have distinct, non-null points with whole-number ``axes``, and should be stored
-    tables. A row has the group and axes of the query, and the candidate's other columns. ``extent``
-    is about the width over which most points spread; it affects the time taken, never the result.
+    Both sides have distinct, non-null points with up to five whole-number ``axes``, and should be
+    stored tables. A row has the group and axes of the query, and the candidate's other columns.
     """
     payload = [name for name in candidates.columns if name not in (*group, *axes)]
-    sizes = candidates.groupBy(*group).agg(F.count("*").alias("candidates"))
-    point, pending, found = [*group, *axes], queries.select(*group, *axes), []
-    for attempt in count():
-        spacing = f"{extent * _WIDENING**attempt}D / pow(candidates, 1 / {len(axes)})"
-        is_few = f"least(candidates, count) <= {_FEW_POINTS}"
-        radius = f"ceil(least(if({is_few}, NULL, {spacing}), {_EVERYWHERE}D)) AS radius"
-        counted = pending.groupBy(*group).count().join(sizes, list(group))
-        radii = materialize(counted.selectExpr(*group, radius))
-
-        searching = lookup(pending, radii, group, "inner")
-        pairs = _within_radius(searching, lookup(candidates, radii, group, "inner"), group, axes)
-        rank = F.rank().over(Window.partitionBy(point).orderBy("distance"))
-        nearest = pairs.withColumn("rank", rank).where("rank = 1")
-        found.append(materialize(nearest.select(*point, "distance", *payload)))
-        if radii.where(F.col("radius") < _EVERYWHERE).isEmpty():
-            return stack(found)
-        pending = materialize(searching.drop("radius").join(found[-1], point, "left_anti"))
-
-
-def _within_radius(
-    queries: DataFrame, candidates: DataFrame, group: Sequence[str], axes: Sequence[str]
-) -> DataFrame:
-    def cell(*coordinates: str) -> str:
-        return f"array({', '.join(f'({at}) - pmod({at}, 2 * radius)' for at in coordinates)})"
-
-    corners = product(*((f"{axis} - radius", f"{axis} + radius") for axis in axes))
-    cells = f"explode(array({', '.join(cell(*corner) for corner in corners)})) AS cell"
-    placed = candidates.selectExpr("* EXCEPT (radius)", f"{cell(*axes)} AS cell")
-    others = placed.withColumnsRenamed({axis: f"other_{axis}" for axis in axes})
-    distance = F.expr(" + ".join(f"abs({axis} - other_{axis})" for axis in axes))
-    pairs = queries.selectExpr("*", cells).join(others, [*group, "cell"])
-    return pairs.withColumn("distance", distance).where("distance <= radius")
+    placed = materialize(positions_within(candidates, group, _z_order(axes)))
+    tops = placed.where("position = 0").select(*group, *_CELL, "group_size")
+    starts = materialize(lookup(queries.select(*group, *axes), tops, group, "inner"))
+
+    point, reached = [*group, *axes], starts.where("false")
+    for level, cells in reversed([*enumerate(_pack(placed, axes, cell_parts))]):
+        fewest = cell_parts**level + 1 if level else 1
+        entering = starts.where(F.col("group_size").between(fewest, cell_parts ** (level + 1)))
+        searching = reached.select(*point, *_CELL).union(entering.select(*point, *_CELL))
+        reached = materialize(_enter(lookup(searching, cells, _CELL, "inner"), point, axes))
+    found = lookup(reached, placed.select(*_CELL, *payload), _CELL, "inner")
+    return found.select(*point, "distance", *payload)
+
+
+def _z_order(axes: Sequence[str]) -> list[Column]:
+    """The interleaved bits of the coordinates, as several numbers with the highest bits first.
+
+    Reading a number's binary digits in a higher base moves them apart.
+    """
+    bits = 63 // len(axes)
+
+    def spaced(no: int, shift: int) -> str:
+        digits = f"bin(shiftright({axes[no]} + {2**62}L, {shift}) & {2**bits - 1}L)"
+        return f"shiftleft(bigint(conv({digits}, {2 ** len(axes)}, 10)), {no})"
+
+    shifts = reversed(range(0, 63, bits))
+    return [F.expr(" | ".join(spaced(no, shift) for no in range(len(axes)))) for shift in shifts]
+
+
+def _pack(placed: DataFrame, axes: Sequence[str], cell_parts: int) -> list[DataFrame]:
+    """The cells of each level from the bottom, with a box and a point for each of the ``parts``."""
+    sides = {f"{side}_{axis}": axis for axis in axes for side in ("low", "high", "some")}
+    parts = placed.select(*_CELL, "group_size", *(F.col(a).alias(n) for n, a in sides.items()))
+    # With distinct distances from the middle, all coordinates come from the same point.
+    off_middle = F.abs(F.col("position") % cell_parts * 4 - (2 * cell_parts - 1))
+    merges = {"low": F.min, "high": F.max, "some": lambda name: F.min_by(name, off_middle)}
+    box = [merges[name.partition("_")[0]](name).alias(name) for name in sides]
+
+    largest, levels = placed.agg(F.max("group_size")).first()[0] or 0, []
+    while not levels or cell_parts ** len(levels) < largest:
+        cells = materialize(
+            parts.groupBy("group_id", "group_size", F.expr(f"position div {cell_parts} AS cell"))
+            .agg(F.collect_list(F.struct("position", *sides)).alias("parts"), *box)
+            .withColumnRenamed("cell", "position")
+        )
+        levels.append(cells.select(*_CELL, "parts"))
+        parts = cells.where(F.col("group_size") > cell_parts ** len(levels))
+    return levels
+
+
+def _enter(visits: DataFrame, point: Sequence[str], axes: Sequence[str]) -> DataFrame:
+    """Each query with the parts that may hold its nearest, and the ``distance`` to their box."""
+    to_box = " + ".join(f"greatest(part.low_{a} - {a}, {a} - part.high_{a}, 0)" for a in axes)
+    to_point = " + ".join(f"abs(part.some_{axis} - {axis})" for axis in axes)
+    measured = f"transform(parts, part -> struct(part.position AS position, {to_box} AS distance))"
+    near = visits.withColumn("bound", F.expr(f"array_min(transform(parts, part -> {to_point}))"))
+    return (
+        near.selectExpr(
+            *point, "group_id", "bound", f"inline(filter({measured}, it -> it.distance <= bound))"
+        )
+        .withColumn("bound", F.min("bound").over(Window.partitionBy(*point)))
+        .where("distance <= bound")
+    )
