@@ -135,18 +135,12 @@ def test_an_older_correction_in_a_later_feed_changes_nothing(spark, tmp_path, ou
     assert found == [(2, 5, 2), (3, 9, 6), (4, 6, None), (4, 6, None)]
 
 
-def test_a_small_feed_rewrites_one_part_and_equals_a_full_merge(
-    spark, tmp_path, output_dir, monkeypatch
-):
-    monkeypatch.setattr("tractlens.etl.loan_store.RECORDS_PER_PART", 100)
+def test_feeds_merged_in_turn_equal_a_full_merge(spark, tmp_path, output_dir):
     loans, feed = (awkward.tables()[name] for name in ("loan_records", "loan_corrections"))
     late = [correction(5000, day=50, record_num_sf_ctf=250, rate_orig=1)]
-    paths = []
     for corrections in (feed, late):
         folder = write_tables(tmp_path, loan_records=loans, loan_corrections=corrections)
         merged = merges.loan_corrections_merge(spark, folder, output_dir)
-        paths.append(set(current_release(spark, output_dir).paths("loan_records")))
-    assert len(paths[1]) > 8 and len(paths[1] - paths[0]) == 1
 
     write_tables(tmp_path, loan_corrections=feed + late)
     assert_same_rows(merged, run_sql(merges_sql.LOAN_CORRECTIONS_MERGE, folder))

@@ -121,7 +121,8 @@ def test_a_derived_table_is_broadcast_only_if_its_real_size_allows(spark, settin
 
 
 @pytest.mark.parametrize(
-    "value", ["repeat('a', 9999)", "array(struct(repeat('a', 9999)))", "map(1, array_repeat(0, 2000))"]
+    "value",
+    ["repeat('a', 9999)", "array(struct(repeat('a', 9999)))", "map(1, array_repeat(0, 2000))"],
 )
 def test_a_table_that_is_small_only_in_its_files_is_not_broadcast(spark, settings, plan_of, value):
     settings({"spark.sql.autoBroadcastJoinThreshold": "1MB"})

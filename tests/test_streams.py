@@ -3,6 +3,7 @@
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -21,39 +22,69 @@ from tests.support import (
 )
 from tractlens.errors import PublishError, SourceError
 from tractlens.plans import streams, streams_sql, warehouse
-from tractlens.sources import releases
 from tractlens.sources.releases import Release, current_release, publishing
-from tractlens.streaming import corrections
+from tractlens.sources.tables import Tables
 from tractlens.warehouse.integrity import violations
 from tractlens.warehouse.model import TABLES
 
 DIMENSIONS = ("wh_borrowers", "wh_tracts", "wh_counties", "wh_metros")
 
-every_stream = pytest.mark.parametrize(
-    ("job", "source"),
-    [
-        (streams.stream_fact_loans, "loan_records"),
-        (streams.stream_cohort_means, "loan_records"),
-        (streams.stream_tract_versions, "loan_records"),
-        (streams.stream_latest_corrections, "loan_corrections"),
-        (streams.stream_daily_corrections, "loan_corrections"),
-    ],
-)
+APPENDING = [
+    (streams.stream_fact_loans, "loan_records"),
+    (streams.stream_tract_versions, "loan_records"),
+]
+PUBLISHING = [
+    (streams.stream_cohort_means, "loan_records"),
+    (streams.stream_latest_corrections, "loan_corrections"),
+    (streams.stream_daily_corrections, "loan_corrections"),
+]
+every_stream = pytest.mark.parametrize(("job", "source"), APPENDING + PUBLISHING)
 
 
-@every_stream
-def test_stops_before_and_after_a_commit_lose_and_double_nothing(
-    spark, tmp_path, output_dir, monkeypatch, settings, job, source
-):
-    settings({"spark.sql.shuffle.partitions": "2"})
-    monkeypatch.setattr(corrections, "MAX_LAYERS", 2)
-    monkeypatch.setattr(releases, "FOLDERS_PER_MERGE", 2)
+def land_three_quarters(tmp_path, source: str) -> tuple[str, list[dict]]:
+    """A data folder with three landed files, and the rows that are still to come."""
     tables = awkward.tables()
     folder = write_tables(tmp_path, **{name: tables[name] for name in DIMENSIONS})
     rows = random.Random(1).sample(tables[source], len(tables[source]))
     for part in range(3):
         land(tmp_path, source, rows[part::4])
+    return folder, rows[3::4]
+
 
+@pytest.mark.parametrize(("job", "source"), APPENDING)
+def test_stops_before_and_after_an_append_lose_and_double_nothing(
+    spark, tmp_path, output_dir, settings, job, source
+):
+    settings({"spark.sql.shuffle.partitions": "2", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    folder, rest = land_three_quarters(tmp_path, source)
+
+    def forget_batch(number: int, *logs: str) -> None:
+        """Leaves the output as a stop before these logs were written would."""
+        entries = [entry for log in logs for entry in Path(output_dir).glob(f"{log}/*{number}*")]
+        assert len(entries) >= len(logs)
+        for entry in entries:
+            entry.unlink()
+
+    job(spark, folder, output_dir, files_per_batch=1)
+    forget_batch(2, "_progress/*/commits", "*/_spark_metadata")
+    land(tmp_path, source, rest)
+    expected = run_sql(getattr(streams_sql, job.__name__.upper()), folder)
+    assert_same_rows(job(spark, folder, output_dir, files_per_batch=1), expected)
+    forget_batch(3, "_progress/*/commits")
+    for _ in range(2):
+        assert_same_rows(job(spark, folder, output_dir, files_per_batch=1), expected)
+
+    Path(output_dir, "_progress").rename(Path(output_dir, "_mislaid"))
+    with pytest.raises(PublishError, match="would load everything again"):
+        job(spark, folder, output_dir)
+
+
+@pytest.mark.parametrize(("job", "source"), PUBLISHING)
+def test_stops_before_and_after_a_commit_lose_and_double_nothing(
+    spark, tmp_path, output_dir, monkeypatch, settings, job, source
+):
+    settings({"spark.sql.shuffle.partitions": "2"})
+    folder, rest = land_three_quarters(tmp_path, source)
     commit, stops = Release.commit, [(2, "before"), (3, "after")]
 
     def commit_or_stop(release: Release) -> None:
@@ -68,13 +99,13 @@ def test_stops_before_and_after_a_commit_lose_and_double_nothing(
         with pytest.raises(StreamingQueryException, match=f"stopped {moment}"):
             job(spark, folder, output_dir, files_per_batch=1)
 
-    land(tmp_path, source, rows[3::4])
+    land(tmp_path, source, rest)
     expected = run_sql(getattr(streams_sql, job.__name__.upper()), folder)
     for _ in range(2):
         assert_same_rows(job(spark, folder, output_dir, files_per_batch=1), expected)
         release = current_release(spark, output_dir)
         assert release.number == 4
-        assert all(len(release.paths(name)) <= 2 for name in release.tables)
+        assert all(len(release.paths(name)) == 1 for name in release.tables)
 
 
 @every_stream
@@ -88,15 +119,15 @@ def test_an_empty_landing_folder_gives_an_empty_table(
     assert_same_rows(job(spark, [tmp_path, awkward_dir], output_dir), expected)
 
 
-def test_streamed_loans_extend_a_built_warehouse(spark, awkward_dir, tmp_path, output_dir):
+def test_streamed_loans_take_the_ids_of_a_built_warehouse(spark, awkward_dir, tmp_path, output_dir):
     warehouse.metro_warehouse_build(spark, awkward_dir, output_dir)
-    built = current_release(spark, output_dir).read("fact_loans").count()
     for _ in range(2):
         land(tmp_path, "loan_records", [loan()] * 3)
     facts = streams.stream_fact_loans(spark, [tmp_path, output_dir], output_dir, files_per_batch=1)
-    assert facts.count() == built + 6
-    release = current_release(spark, output_dir)
-    assert violations({name: release.read(name) for name in TABLES}) == {}
+    assert facts.count() == 6
+    tables = {name: current_release(spark, output_dir).read(name) for name in TABLES}
+    tables["fact_loans"] = facts.selectExpr("monotonically_increasing_id() AS loan_id", "*")
+    assert violations(tables) == {}
 
 
 def test_an_overtaken_batch_is_written_again(spark, tmp_path, output_dir, monkeypatch):
@@ -110,7 +141,7 @@ def test_an_overtaken_batch_is_written_again(spark, tmp_path, output_dir, monkey
 
     land(tmp_path, "loan_records", [loan(), loan()])
     monkeypatch.setattr(Release, "commit", commit_after_a_rival)
-    assert streams.stream_tract_versions(spark, tmp_path, output_dir).count() == 1
+    assert streams.stream_cohort_means(spark, tmp_path, output_dir).count() == 1
     assert "other" in current_release(spark, output_dir).tables
 
 
@@ -125,10 +156,11 @@ def test_unresolved_loans_are_quarantined_with_the_ids_they_lack(spark, tmp_path
     land(tmp_path, "loan_records", [loan(record_num_sf_ctf=2, enterprise=3, tract_2020=None)])
     land(tmp_path, "loan_records", [loan(), loan(record_num_sf_ctf=3, fthb=None)])
     assert streams.stream_fact_loans(spark, folder, output_dir, files_per_batch=1).count() == 1
-    quarantine = current_release(spark, output_dir).read("fact_loans_quarantine")
-    assert rows_of(quarantine, "record_num_sf_ctf", "missing_ids") == [
-        (2, "tract_id,enterprise_id"),
-        (3, "borrower_id"),
+    stored = Tables(spark, output_dir).as_stored("streamed_loans")
+    quarantine = stored.where("outcome = 'quarantined'")
+    assert rows_of(quarantine, "record_num_sf_ctf", "enterprise", "missing_ids") == [
+        (2, 3, "tract_id,enterprise_id"),
+        (3, 1, "borrower_id"),
     ]
 
 

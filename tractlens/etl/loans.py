@@ -80,9 +80,12 @@ class IdResolver:
         self._metro_ids = sized(id_directory(metros, ["cbsa_metro_code"], "cbsa_id"))
         self._borrowers = borrowers
 
-    def resolve(self, loans: DataFrame) -> DataFrame:
-        """Add the four ids, null where there is no match. No loan is lost or multiplied."""
-        return self._with_other_ids(lookup(loans, self._tract_ids, TRACT_KEY))
+    def resolve(self, loans: DataFrame, tract_counts: DataFrame | None = None) -> DataFrame:
+        """Add the four ids, null where there is no match. No loan is lost or multiplied.
+
+        ``tract_counts`` shows the crowded tracts by their ``count``, which saves a pass.
+        """
+        return self._with_other_ids(lookup(loans, self._tract_ids, TRACT_KEY, counts=tract_counts))
 
     def unresolved_by_enterprise(self, loans: DataFrame) -> DataFrame:
         """:func:`unresolved_counts` per enterprise, counting the loans before the tract lookup."""

@@ -15,12 +15,14 @@ from tractlens.schemas import (
     LOAN_KEY,
     TRACT_ATTRIBUTES,
 )
+from tractlens.sources.releases import Release
 from tractlens.sources.workspace import materialize
 
 # The kinds of correction: a loan's whole new record, and its withdrawal.
 UPSERT, DELETE = "upsert", "delete"
 
 # Of two corrections to a loan, the one that is greater in these columns counts.
+_QUARANTINE = "correction_quarantine"
 _PRECEDENCE = ("issued_at", "correction_id")
 
 
@@ -106,6 +108,21 @@ def latest_corrections(corrections: DataFrame) -> DataFrame:
     return winners.select(*LOAN_KEY, "winner.*").select(*corrections.columns)
 
 
+def record_corrections(release: Release, feed: DataFrame, table: str) -> DataFrame:
+    """Upsert a feed into a release's table of winning corrections, and return that table.
+
+    Withdrawals stay in it, so that an older resubmission that arrives later does not bring a loan
+    back. Corrections of unknown kind go to ``correction_quarantine``, each once.
+    """
+
+    def with_stored(name: str, rows: DataFrame) -> DataFrame:
+        return stack([rows, release.read(name)]) if name in release.tables else rows
+
+    unknown = with_stored(_QUARANTINE, feed.where(~is_applicable())).distinct()
+    release.write_all({table: latest_corrections(with_stored(table, feed)), _QUARANTINE: unknown})
+    return release.read(table)
+
+
 def apply_corrections(loans: DataFrame, winners: DataFrame) -> DataFrame:
     """The loans that have no winner, and the winning upserts with their ``correction_id``."""
     untouched = lookup(loans, winners.select(*LOAN_KEY), LOAN_KEY, "left_anti")

@@ -43,8 +43,8 @@ def salted_join(
     them. Adaptive execution alone would not do. It judges partitions by their compressed size, and
     a group of identical rows compresses to almost nothing.
 
-    ``counts`` has the keys with a ``count`` of their rows. Without it, the keys of ``rows`` are read
-    one more time, so ``rows`` should then be cheap to compute.
+    ``counts`` has the keys with a ``count`` of their rows. Without it, the keys of ``rows`` are
+    read one more time, so ``rows`` should then be cheap to compute.
     """
     key_hash = F.xxhash64(*keys)
     if counts is None:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tractlens.concurrency import run_together
-from tractlens.etl import dimensions, loan_store, merges
+from tractlens.etl import dimensions, merges
 from tractlens.etl.delinquency import delinquency_facts
 from tractlens.operators.filters import all_present
 from tractlens.operators.keys import fill_keys, highest_key
@@ -92,20 +92,12 @@ def loan_corrections_merge(
 
     The winners are kept in ``applied_corrections`` and compete with later feeds, so a late, older
     correction changes nothing. Corrections of unknown kind go to ``correction_quarantine``.
-
-    Loans and winners are stored in parts by enterprise and range of record numbers. A feed reads
-    and rewrites only the parts that hold its loans.
     """
-    tables, location = Tables(spark, data_dir), output_dir or new_folder(spark, "output")
-    current = current_release(spark, location)
-    is_published = "loan_records" in current.tables
-    if not is_published or current.parts("loan_records") is None:
-        loans = current.read("loan_records") if is_published else tables["loan_records"]
-        with publishing(spark, location) as first:
-            loan_store.adopt_loans(first, loans)
-    with publishing(spark, location) as release:
-        loan_store.apply_feed(release, tables["loan_corrections"])
-    return release.read("loan_records")
+    tables = Tables(spark, data_dir)
+    feed = tables["loan_corrections"]
+    with _merging(tables, "loan_records", output_dir) as (release, stored):
+        winners = merges.record_corrections(release, feed, "applied_corrections")
+        return release.write("loan_records", merges.apply_corrections(stored, winners))
 
 
 @contextmanager

@@ -8,10 +8,11 @@ Each works through the files not yet seen and returns its table. Run again with
 from pyspark.sql import DataFrame, SparkSession
 
 from tractlens.etl.loans import FACT_ROW_COLUMNS, IdResolver
-from tractlens.schemas import LOAN_KEY
+from tractlens.operators.joins import sampled_counts
+from tractlens.schemas import LOAN_KEY, TRACT_KEY
 from tractlens.sources.tables import DataDir, Tables
 from tractlens.streaming import corrections, loans
-from tractlens.streaming.batches import publish_batches
+from tractlens.streaming.batches import append_batches, publish_batches
 
 
 def stream_fact_loans(
@@ -21,12 +22,16 @@ def stream_fact_loans(
     files_per_batch: int | None = None,
     follow_seconds: int | None = None,
 ) -> DataFrame:
-    """Append arriving loans to the fact table, setting aside those whose ids cannot be resolved."""
+    """Append arriving loans to the fact table, setting aside those whose ids cannot be resolved.
+
+    Both are partitions of ``streamed_loans``, by ``outcome``, so a batch adds to both or neither.
+    """
     tables = Tables(spark, data_dir)
     arriving = tables.stream("loan_records", files_per_batch)
-    load = loans.fact_loader(IdResolver(*tables.loan_dimensions()))
-    release = publish_batches("fact_loans", arriving, load, output_dir, follow_seconds)
-    return release.read("fact_loans").select(*FACT_ROW_COLUMNS)
+    tract_counts = sampled_counts(tables.landed("loan_records"), TRACT_KEY)
+    resolved = loans.resolved_loans(arriving, IdResolver(*tables.loan_dimensions()), tract_counts)
+    stored = append_batches("streamed_loans", resolved, output_dir, follow_seconds, ["outcome"])
+    return stored.where("outcome = 'loaded'").select(*FACT_ROW_COLUMNS)
 
 
 def stream_cohort_means(
@@ -55,10 +60,8 @@ def stream_tract_versions(
     """Record every version of a tract's attributes once; ``versions`` above 1 marks a conflict."""
     arriving = Tables(spark, data_dir).stream("loan_records", files_per_batch)
     versions = loans.new_tract_versions(arriving)
-    release = publish_batches(
-        "tract_versions", versions, loans.append_tract_versions, output_dir, follow_seconds
-    )
-    return loans.with_version_counts(release.read("tract_versions"))
+    stored = append_batches("tract_versions", versions, output_dir, follow_seconds)
+    return loans.with_version_counts(stored)
 
 
 def stream_latest_corrections(
@@ -73,7 +76,7 @@ def stream_latest_corrections(
     release = publish_batches(
         "latest_corrections", feed, corrections.upsert_corrections, output_dir, follow_seconds
     )
-    return corrections.current_winners(release).select(
+    return release.read(corrections.WINNERS).select(
         *LOAN_KEY, "correction_id", "change_kind", "rate_orig", "ltv", "income_annual"
     )
 

@@ -15,7 +15,7 @@ import json
 import logging
 import re
 import uuid
-from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
@@ -32,26 +32,18 @@ from tractlens.sources.workspace import new_folder
 
 log = logging.getLogger(__name__)
 
-# So many appended folders of one generation are merged into one of the next.
-FOLDERS_PER_MERGE = 8
-
 _COMMITS = "_commits"
 _MANIFEST_NAME = re.compile(r"(\d+)\.json")
 _FOLDER_NAME = re.compile(r"(\d{8,})-[0-9a-f]{8}")
-_PART_NAME = re.compile(r".*(?<!-split)\.parquet/part=(\d+)")
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """Where a table's files are, relative to the location, and how to read them.
-
-    ``generations`` says of the merged paths how often their rows have been merged.
-    """
+    """Where a table's files are, relative to the location, and how to read them."""
 
     paths: list[str]
     file_format: str
     schema: dict
-    generations: dict[str, int] = field(default_factory=dict)
     may_break_lines: bool = True
 
 
@@ -145,48 +137,9 @@ class Release:
         self.write_split(rows, F.isnotnull(fault).cast("int"), tables, append=append)
 
     def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows to a table, or start it, without reading or copying what it holds.
-
-        Either side may have further columns, which are null in the rows of the other.
-        """
+        """Add rows of the same columns to a table, or start it, without reading what it holds."""
         self.tables[name] = self._extended(name, self._save(name, rows, "parquet"))
 
-    def compact(self, name: str) -> None:
-        """Merge the newest folders of an appended table, like the carry of a counter.
-
-        Called after every append, it keeps both the number of folders and the times that a row is
-        rewritten to the logarithm of the number of appends.
-        """
-        while True:
-            table = self.tables[name]
-            older, newest = table.paths[:-FOLDERS_PER_MERGE], table.paths[-FOLDERS_PER_MERGE:]
-            generations = {table.generations.get(path, 0) + 1 for path in newest}
-            if len(newest) < FOLDERS_PER_MERGE or len(generations) > 1:
-                return
-            rows = self.read(name, self.paths(name)[-FOLDERS_PER_MERGE:])
-            (merged,) = self._save(f"{name}-merge-{max(generations)}", rows, "parquet").paths
-            kept = {path: no for path, no in table.generations.items() if path in older}
-            kept[merged] = max(generations)
-            self.tables[name] = replace(table, paths=[*older, merged], generations=kept)
-
-    def parts(self, name: str) -> dict[int, str] | None:
-        """The folder of each part of a table; None unless :meth:`write_parts` wrote all of it."""
-        found = [_PART_NAME.fullmatch(path) for path in self.paths(name)]
-        return {int(match[1]): match[0] for match in found} if all(found) else None
-
-    def write_parts(
-        self, name: str, rows: DataFrame, part: Column, replaced: Collection[int] | None = None
-    ) -> None:
-        """Write a table in numbered parts: all of it, or just the ``replaced`` parts anew."""
-        kept = [] if replaced is None else self.parts(name).items()
-        paths = [path.removeprefix(f"{self.location}/") for no, path in kept if no not in replaced]
-        # Unless they are gathered first, every task would write a small file into every part.
-        gathered = rows.withColumn("part", part).hint("rebalance", "part")
-        (root,) = self._save(name, gathered, "parquet", "part").paths
-        written = Folder(self.spark, f"{self.location}/{root}").names()
-        paths += [f"{root}/{entry}" for entry in written if entry.startswith("part=")]
-        self.tables[name] = StoredTable(paths, "parquet", _stored_schema(rows))
-
     def withdraw(self, names: Iterable[str]) -> None:
         """Leave tables of earlier runs out of this release. Their files are not touched."""
         for name in list(names):
@@ -228,10 +181,9 @@ class Release:
     def _extended(self, name: str, added: StoredTable) -> StoredTable:
         if (stored := self.tables.get(name)) is None:
             return added
-        fewer, more = sorted((added.schema, stored.schema), key=lambda each: len(each["fields"]))
-        if any(column not in more["fields"] for column in fewer["fields"]):
+        if {*StructType.fromJson(added.schema)} != {*StructType.fromJson(stored.schema)}:
             raise PublishError(f"{name} in {self.location} already has other columns.")
-        return replace(stored, paths=stored.paths + added.paths, schema=more)
+        return replace(stored, paths=stored.paths + added.paths)
 
 
 def current_release(spark: SparkSession, location: str) -> Release:

@@ -13,6 +13,7 @@ from functools import cache, partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tractlens.concurrency import run_together
 from tractlens.domain import DELINQUENCY_TYPES
 from tractlens.errors import SourceError
 from tractlens.operators.coercion import conform
@@ -71,6 +72,12 @@ class Tables:
             self._opened[name] = self.read(name, INPUT_SCHEMAS[name])
         return self._opened[name]
 
+    def open_all(self, names: Sequence[str]) -> list[DataFrame]:
+        """Several tables, whose schemas are read side by side."""
+        for name in names:
+            self.locate(name)
+        return run_together(self.spark, *(partial(self.__getitem__, name) for name in names))
+
     def read(self, name: str, schema: StructType) -> DataFrame:
         """A table's columns of ``schema``, found by name and brought into its types."""
         return conform(self.as_stored(name), schema, source=name)
@@ -114,6 +121,10 @@ class Tables:
         # Spark streams a single file only if it is named by a pattern.
         return reader.parquet(f"{source.folder}/{{{name}.parquet}}" if landing.is_file() else path)
 
+    def landed(self, name: str) -> DataFrame:
+        """The rows of a :meth:`stream` that have landed so far, if any."""
+        return self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(self.parquet_pattern(name))
+
     def delivered_lines(self, csv_folder: str | None = None) -> DataFrame:
         """The lines of the files in ``csv_folder`` or, without one, ``loan_file_lines``.
 

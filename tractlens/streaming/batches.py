@@ -1,9 +1,15 @@
-"""Running a stream so that each batch changes its output tables exactly once."""
+"""Running a stream so that each batch changes its output tables exactly once.
 
-from collections.abc import Callable, Sequence
+A table that only grows is written by Spark's file sink. One whose rows change is published anew by
+each batch.
+"""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Iterator, Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from tractlens.errors import ConflictError, PublishError
 from tractlens.session import default_settings
@@ -28,6 +34,28 @@ _STATE_ON_DISK = {
 }
 
 
+def append_batches(
+    name: str,
+    stream: DataFrame,
+    location: str | None,
+    follow_seconds: int | None = None,
+    partition_by: Sequence[str] = (),
+) -> DataFrame:
+    """Append the rows to the table ``<name>.parquet`` in the location, and return that table.
+
+    The stream ends or goes on as in :func:`publish_batches`. Spark's readers see the files of whole
+    batches only, provided that they are given the table's folder and not one of its partitions.
+    """
+    spark = stream.sparkSession
+    location = str(location or new_folder(spark, "output")).rstrip("/")
+    table = f"{location}/{name}.parquet"
+    if Folder(spark, table).names():
+        _require_progress(spark, location, name)
+    writer = stream.writeStream.format("parquet").option("path", table).partitionBy(*partition_by)
+    _run(spark, writer, f"{location}/{_PROGRESS}/{name}", follow_seconds)
+    return spark.read.schema(stream.schema).parquet(table)
+
+
 def publish_batches(
     name: str,
     stream: DataFrame,
@@ -46,9 +74,8 @@ def publish_batches(
     """
     spark = stream.sparkSession
     latest = current_release(spark, location or new_folder(spark, "output"))
-    progress = f"{latest.location}/{_PROGRESS}"
-    if name in latest.last_batches and not Folder(spark, progress).has(name):
-        raise PublishError(f"{progress}/{name} is gone, so the stream would load everything again.")
+    if name in latest.last_batches:
+        _require_progress(spark, latest.location, name)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         nonlocal latest
@@ -69,16 +96,7 @@ def publish_batches(
                     raise
 
     writer = stream.writeStream.outputMode("update").foreachBatch(publish)
-    if follow_seconds is None:
-        writer = writer.trigger(availableNow=True)
-    else:
-        writer = writer.trigger(processingTime=f"{follow_seconds} seconds")
-    with default_settings(spark, _STATE_ON_DISK):
-        query = writer.start(checkpointLocation=f"{progress}/{name}")
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    _run(spark, writer, f"{latest.location}/{_PROGRESS}/{name}", follow_seconds)
     if name not in latest.refreshed().last_batches:
         publish(spark.range(0).select().to(stream.schema.toNullable()), _NO_BATCH)
     return latest.refreshed()
@@ -94,3 +112,38 @@ def first_sightings(stream: DataFrame, columns: Sequence[str]) -> DataFrame:
     stamped = stream.withColumn("batch_time", F.current_timestamp())
     seen = stamped.groupBy(*columns).agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
     return seen.where("is_new").drop("is_new")
+
+
+def distinct_rows(stream: DataFrame) -> DataFrame:
+    """The same for all columns and for the file sink, which takes no aggregation.
+
+    Spark's deduplication has no partial step, so Arrow collapses the repeats ahead of its shuffle.
+    """
+
+    def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            alike = pa.table(batch).group_by(batch.column_names, use_threads=False)
+            yield from alike.aggregate([]).to_batches()
+
+    return stream.mapInArrow(collapse, stream.schema).dropDuplicates()
+
+
+def _require_progress(spark: SparkSession, location: str, name: str) -> None:
+    progress = f"{location}/{_PROGRESS}"
+    if not Folder(spark, progress).has(name):
+        raise PublishError(f"{progress}/{name} is gone, so the stream would load everything again.")
+
+
+def _run(
+    spark: SparkSession, writer: DataStreamWriter, progress: str, follow_seconds: int | None
+) -> None:
+    if follow_seconds is None:
+        writer = writer.trigger(availableNow=True)
+    else:
+        writer = writer.trigger(processingTime=f"{follow_seconds} seconds")
+    with default_settings(spark, _STATE_ON_DISK):
+        query = writer.start(checkpointLocation=progress)
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()

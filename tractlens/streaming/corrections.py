@@ -5,41 +5,25 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tractlens.etl.merges import DELETE, is_applicable, latest_corrections
+from tractlens.etl.merges import DELETE, record_corrections
 from tractlens.functions.dates import utc_date
 from tractlens.sources.releases import Release
 from tractlens.streaming.batches import first_sightings
 
 LATE_AFTER = timedelta(hours=24)
 
-# The table of winners is rewritten as one layer once it has this many.
-MAX_LAYERS = 8
+WINNERS = "winning_corrections"
 
-_WINNERS = "winning_corrections"
 _DAILY_KEY = ("issue_date", "enterprise")
 _DAILY_COUNTS = ("corrections", "deletes", "late_corrections")
 
 
 def upsert_corrections(corrections: DataFrame, release: Release) -> None:
-    """Upsert each loan's winning correction, and quarantine corrections of unknown kind.
+    """Upsert a batch into the table of winners, and quarantine corrections of unknown kind.
 
-    A batch touches loans all over the table, and rewriting it each time would cost as much as all
-    earlier batches together. The batch's winners are added as a layer instead, which
-    :func:`current_winners` merges on reading. Withdrawals stay in the table, so that an older
-    resubmission that arrives later does not bring a loan back.
+    The table is rewritten, so a backlog is best taken in few batches.
     """
-    release.append("correction_quarantine", corrections.where(~is_applicable()))
-    release.compact("correction_quarantine")
-    if _WINNERS in release.tables and len(release.paths(_WINNERS)) >= MAX_LAYERS:
-        release.write(_WINNERS, latest_corrections(corrections.unionByName(release.read(_WINNERS))))
-    else:
-        release.append(_WINNERS, latest_corrections(corrections))
-
-
-def current_winners(release: Release) -> DataFrame:
-    """The winning correction of every corrected loan."""
-    layers = release.read(_WINNERS)
-    return layers if len(release.paths(_WINNERS)) == 1 else latest_corrections(layers)
+    record_corrections(release, corrections, WINNERS)
 
 
 def first_deliveries(corrections: DataFrame) -> DataFrame:

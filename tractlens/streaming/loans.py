@@ -7,46 +7,26 @@ from tractlens.etl.loans import FACT_ROW_COLUMNS, IdResolver, has_cohort, label_
 from tractlens.functions.exact import mean, sample_variance
 from tractlens.operators.filters import all_present
 from tractlens.operators.joins import join_null_safe
-from tractlens.operators.keys import highest_key
 from tractlens.schemas import LOAN_COLUMNS, TRACT_ATTRIBUTES, TRACT_KEY
 from tractlens.sources.releases import Release
-from tractlens.streaming.batches import BatchWriter, first_sightings
+from tractlens.streaming.batches import distinct_rows
 
 _COHORT_KEY = ("cbsa_metro_code", "underserved")
 
 
-def fact_loader(resolver: IdResolver) -> BatchWriter:
-    """Appends loans to ``fact_loans`` or, with their ``missing_ids``, to its quarantine.
+def resolved_loans(loans: DataFrame, resolver: IdResolver, tract_counts: DataFrame) -> DataFrame:
+    """Each loan with its ids and the ``outcome``: ``loaded``, or ``quarantined`` if it lacks any.
 
-    The table may be that of a built warehouse. A loan's id is its place in the batch above the
-    highest id stored, so a batch that runs again gives the same ids.
+    Only a quarantined loan keeps the codes that the ids stand for, beside its ``missing_ids``.
     """
-    highest_ids: dict[str, int] = {}
-
-    def highest_id(release: Release) -> int:
-        """Folders never change, so each is looked at once."""
-        paths = set(release.paths("fact_loans") if "fact_loans" in release.tables else [])
-        for path in highest_ids.keys() - paths:
-            del highest_ids[path]
-        for path in paths - highest_ids.keys():
-            highest_ids[path] = highest_key(release.read("fact_loans", [path]), "loan_id")
-        return max(highest_ids.values(), default=0)
-
-    def load(loans: DataFrame, release: Release) -> None:
-        loan_id = F.monotonically_increasing_id() + highest_id(release) + 1
-        resolved = resolver.resolve(loans.withColumn("loan_id", loan_id))
-        release.write_screened(
-            "fact_loans",
-            resolved.withColumn("missing_ids", missing_ids()),
-            fault="missing_ids",
-            accepted_columns=["loan_id", *FACT_ROW_COLUMNS],
-            quarantined_columns=[*LOAN_COLUMNS, "missing_ids"],
-            append=True,
-        )
-        release.compact("fact_loans")
-        release.compact("fact_loans_quarantine")
-
-    return load
+    resolved = resolver.resolve(loans, tract_counts).withColumn("missing_ids", missing_ids())
+    codes = (name for name in LOAN_COLUMNS if name not in FACT_ROW_COLUMNS)
+    return resolved.selectExpr(
+        *FACT_ROW_COLUMNS,
+        *(f"nvl2(missing_ids, {name}, NULL) AS {name}" for name in codes),
+        "missing_ids",
+        "nvl2(missing_ids, 'quarantined', 'loaded') AS outcome",
+    )
 
 
 def running_cohort_means(loans: DataFrame) -> DataFrame:
@@ -77,13 +57,7 @@ def update_cohort_means(changed: DataFrame, release: Release) -> None:
 
 def new_tract_versions(loans: DataFrame) -> DataFrame:
     """Each set of attributes of each tract, the first time that a loan shows it."""
-    return first_sightings(loans.where(all_present(*TRACT_KEY)), [*TRACT_KEY, *TRACT_ATTRIBUTES])
-
-
-def append_tract_versions(versions: DataFrame, release: Release) -> None:
-    """Add new versions to the table ``tract_versions``."""
-    release.append("tract_versions", versions)
-    release.compact("tract_versions")
+    return distinct_rows(loans.where(all_present(*TRACT_KEY)).select(*TRACT_KEY, *TRACT_ATTRIBUTES))
 
 
 def with_version_counts(versions: DataFrame) -> DataFrame:
