@@ -3,6 +3,7 @@
 All file contents here, downloads and malformed ones included, are made up for the tests.
 """
 
+import bz2
 import gzip
 from decimal import Decimal
 from types import SimpleNamespace
@@ -19,7 +20,7 @@ from tractlens.schemas import schema_of
 from tractlens.sources.releases import current_release, publishing, superseded_folders
 from tractlens.sources.tables import Tables
 from tractlens.sources.text_lines import read_numbered_lines
-from tractlens.sources.workspace import literal_table, materialize, shared_folder
+from tractlens.sources.workspace import literal_table, materialize, settle, shared_folder
 
 
 def publish_range(spark, location: str, size: int) -> None:
@@ -104,15 +105,20 @@ def test_any_published_table_can_be_exported(spark, awkward_dir, output_dir):
     assert_same_rows(extracts.export_csv(spark, output_dir, table="loan_load"), facts)
 
 
-def test_appended_folders_stay_few_and_lose_no_row(spark, output_dir):
-    most_folders = 0
-    for no in range(66):
+def test_appended_rows_add_up_and_need_exactly_the_tables_columns(spark, output_dir):
+    for no in range(3):
         with publishing(spark, output_dir) as release:
             release.append("numbers", spark.range(no, no + 1, numPartitions=1))
-            release.compact("numbers")
-        most_folders = max(most_folders, len(release.paths("numbers")))
-    assert (most_folders, len(release.paths("numbers"))) == (14, 3)
-    assert rows_of(release.read("numbers")) == [(no,) for no in range(66)]
+    assert rows_of(release.read("numbers")) == [(0,), (1,), (2,)]
+    with pytest.raises(PublishError, match="other columns"), publishing(spark, output_dir) as wider:
+        wider.append("numbers", spark.range(1).selectExpr("id", "0 AS more"))
+
+
+@pytest.mark.parametrize("size", [0, 5, 6])
+def test_settled_rows_are_whole_and_only_few_stay_out_of_files(spark, size):
+    settled = settle(spark.range(size), most_rows=5)
+    assert rows_of(settled) == [(no,) for no in range(size)]
+    assert bool(settled.inputFiles()) == (size > 5)
 
 
 def test_scratch_tables_go_to_the_sessions_shared_folder(spark):
@@ -238,3 +244,23 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     (tmp_path / "long.csv").write_text("\r\n".join(files["long.csv"]))
     lines = read_numbered_lines(spark, str(tmp_path), split_bytes=1500)
     assert rows_of(lines.drop("problem")) == sorted(file_lines(files))
+
+
+def test_spark_reads_the_lines_in_splits_that_later_settings_do_not_move(
+    spark, tmp_path, settings, capsys
+):
+    texts = [f"line {no**7}" for no in range(20_000)]
+    (tmp_path / "_late").mkdir()
+    (tmp_path / "_late" / "[é]{a,b}*.csv").write_text("\n".join(texts))
+    (tmp_path / "packed.csv.bz2").write_bytes(bz2.compress("\n".join(texts).encode(), 1))
+    lines = read_numbered_lines(spark, str(tmp_path), split_bytes=50_000)
+    settings({"spark.sql.files.maxPartitionBytes": "7777"})
+    files = dict.fromkeys(["_late/[é]{a,b}*.csv", "packed.csv.bz2"], texts)
+    assert rows_of(lines.drop("problem")) == file_lines(files)
+    lines.explain()
+    plan = capsys.readouterr().out
+    assert "FileScan text" in plan and "Arrow" not in plan and "Python" not in plan
+
+
+def test_an_empty_delivery_has_no_lines(spark, tmp_path):
+    assert read_numbered_lines(spark, str(tmp_path)).isEmpty()

@@ -1,22 +1,20 @@
 """The tables behind the five dashboard tabs, singly and as one refresh."""
 
-from collections.abc import Callable, Sequence
-from functools import partial
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tractlens.analysis import cohorts, delinquency, overview
+from tractlens.analysis.dashboard import write_datasets
 from tractlens.analysis.delinquency import Counties
-from tractlens.concurrency import run_together
 from tractlens.domain import DEFAULT_COUNTIES
 from tractlens.models import rate_regression
-from tractlens.models.rate_regression import fit_from_sums
 from tractlens.operators.profiling import row_counts
 from tractlens.operators.reshape import stack
 from tractlens.schemas import COUNTY_KEY
 from tractlens.sources.releases import publishing
 from tractlens.sources.tables import DataDir, Tables
-from tractlens.sources.workspace import literal_table, materialize
+from tractlens.sources.workspace import literal_table
 
 
 def dashboard_refresh(
@@ -27,62 +25,13 @@ def dashboard_refresh(
 ) -> DataFrame:
     """Publish all eleven datasets together; return the number of rows in each.
 
-    ``counties`` are those of the monthly series. The heat map covers all. The loans are reduced
-    three times: by tract, by enterprise and cohort, and by rate. Labels are attached to those
-    totals, so no labelled copy of either large table has to be stored.
+    ``counties`` are those of the monthly series. The heat map covers all.
     """
     tables = Tables(spark, data_dir)
-    loans, county_list = tables["loan_records"], tables["county_list"]
-    rates, stored_counties = tables["wh_delinquency"], tables["wh_counties"]
-
-    def places() -> dict[str, DataFrame]:
-        tracts = materialize(overview.place_counts(loans))
-        return {
-            "overview_kpis": overview.headline_figures(tracts, county_list),
-            "loan_volume_by_county": overview.county_volumes(tracts, county_list),
-        }
-
-    def terms() -> dict[str, DataFrame]:
-        cells = materialize(cohorts.cohort_cells(*rate_regression.with_regression_sums(loans)))
-        moments, fit = run_together(
-            spark,
-            lambda: materialize(cohorts.merged_term_moments(cells)),
-            lambda: fit_from_sums(cells),
-        )
-        return {
-            "underserved_share": cohorts.cohort_shares(cells),
-            "cohort_means": cohorts.term_means(moments),
-            "ttest_report": cohorts.term_test_report(moments),
-            "regression_report": rate_regression.report(spark, fit),
-            "enterprise_comparison": cohorts.enterprise_means(cells),
-        }
-
-    def distribution() -> dict[str, DataFrame]:
-        return {"rate_distribution": cohorts.term_histogram(loans, "rate_orig")}
-
-    def yearly_rates() -> dict[str, DataFrame]:
-        years = materialize(delinquency.yearly_totals(rates))
-        all_counties = delinquency.chosen_counties(stored_counties)
-        return {
-            "county_options": delinquency.picker_options(years, stored_counties),
-            "delinquency_heatmap": delinquency.yearly_cells(years, all_counties),
-        }
-
-    def monthly_rates() -> dict[str, DataFrame]:
-        chosen = delinquency.chosen_counties(stored_counties, counties)
-        series = materialize(delinquency.monthly_series(rates, chosen))
-        return {"delinquency_series": delinquency.in_time_order(series)}
-
+    names = ("loan_records", "county_list", "wh_delinquency", "wh_counties")
     with publishing(spark, output_dir) as release:
-
-        def refresh(prepare: Callable[[], dict[str, DataFrame]]) -> list[str]:
-            datasets = prepare()
-            release.write_all(datasets)
-            return list(datasets)
-
-        parts = (places, terms, distribution, yearly_rates, monthly_rates)
-        written = run_together(spark, *(partial(refresh, part) for part in parts))
-    return row_counts({name: release.read(name) for names in written for name in names}, "dataset")
+        written = write_datasets(release, *tables.open_all(names), counties)
+    return row_counts({name: release.read(name) for name in written}, "dataset")
 
 
 def overview_kpis(spark: SparkSession, data_dir: DataDir) -> DataFrame:

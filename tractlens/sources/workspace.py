@@ -46,6 +46,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def settle(rows: DataFrame, most_rows: int = 2000) -> DataFrame:
+    """Narrow rows as a literal table if they are few, as expected. More are computed into files."""
+    few = rows.limit(most_rows + 1).toArrow()
+    if len(few) > most_rows:
+        return materialize(rows)
+    return rows.sparkSession.createDataFrame(few, rows.schema).coalesce(1)
+
+
 @contextmanager
 def cached(*frames: DataFrame) -> Iterator[None]:
     """Keep the frames cached for the block. Lost partitions are recomputed from lineage."""
