@@ -45,14 +45,16 @@ def write_layer(stem: Path, records: list[tuple], suffix: str = "", deleted=())
     stem.with_suffix(".dbf").write_bytes(table)
 
 
-def test_holes_go_to_the_outline_directly_around_them(spark, tmp_path):
+def test_holes_go_to_the_outline_directly_around_them(spark, tmp_path, output_dir):
     land, lake, island, pond = square(0, 9), square(1, 8), square(2, 7), square(3, 4)
     far = square(20, 21)
     write_layer(tmp_path / "layer", [(17, 31, 100, [pond[::-1], land, far, lake[::-1], island])])
     record = read_polygons(spark, str(tmp_path)).first()
     assert record.attributes == {"STATEFP": "17", "COUNTYFP": "031", "TRACTCE": "000100"}
-    tract = tract_lending_map(spark, write_tables(tmp_path, loan_records=[]), str(tmp_path)).first()
-    assert [tract.west, tract.south, tract.east, tract.north] == [0, 0, 21, 21]
+    tract_lending_map(spark, write_tables(tmp_path, loan_records=[]), str(tmp_path), output_dir)
+    tract = current_release(spark, output_dir).read("tract_layer").first()
+    assert [tract.min_lon, tract.min_lat, tract.max_lon, tract.max_lat] == [0, 0, 21, 21]
+    assert (tract.parts, tract.holes, tract.area) == (3, 2, 81 - 49 + 25 - 1 + 1)
     polygons = json.loads(tract.geometry)["coordinates"]
     assert sorted(polygons) == [[land[::-1], lake], [island[::-1], pond], [far[::-1]]]
 
@@ -66,14 +68,17 @@ def test_the_map_keeps_tracts_without_loans_or_without_a_boundary(spark, tmp_pat
     folder = write_tables(tmp_path, loan_records=loans)
     layer = tract_lending_map(spark, folder, str(shapes), output_dir)
 
-    found = {(r.county_fips, r.tract_2020): (r.loans, r.avg_rate, r.east) for r in layer.collect()}
+    found = {row[1:3]: (row.loans, row.avg_rate, row.max_lon) for row in layer.collect()}
     assert found == {
         (31, 100): (2, 7.0, 1.0),
         (31, 200): (1, 6.5, None),
         (43, 100): (0, None, 3.0),
     }
     release = current_release(spark, output_dir)
-    assert rows_of(release.read("unusable_boundaries"), "tract_2020") == [(300,)]
+    rejected = rows_of(release.read("rejected_boundaries"), "layer", "tract_2020", "reason")
+    assert rejected == [("a", 100, "superseded"), ("a", 300, "unusable")]
+    assert rows_of(release.read("unmapped_tracts")) == [(17, 31, 200, 1)]
+    assert rows_of(release.read("unplaced_loans"), "county_fips", "tract_2020") == [(31, None)]
     lines = release.read("tract_features").collect()
     features = [json.loads(line.value) for line in lines]
     features.sort(key=lambda feature: feature["properties"]["loans"])
@@ -113,8 +118,9 @@ def test_a_large_layer_is_decoded_by_several_tasks(spark, tmp_path):
     assert sorted(numbers) == [(no, no, no) for no in range(1, 200)]
 
 
-def test_the_map_of_the_sample_counts_every_placed_loan_once(spark, sample_dir):
-    layer = tract_lending_map(spark, sample_dir).toPandas()
+def test_the_map_of_the_sample_counts_every_placed_loan_once(spark, sample_dir, output_dir):
+    tract_lending_map(spark, sample_dir, output_dir=output_dir)
+    layer = current_release(spark, output_dir).read("tract_layer").toPandas()
     placed = run_sql(
         "SELECT count(state_fips + county_fips + tract_2020) FROM loan_records", sample_dir
     )

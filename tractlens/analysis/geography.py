@@ -8,7 +8,8 @@ from tractlens.functions import polygons
 from tractlens.functions.codes import decode
 from tractlens.functions.exact import mean, merged_mean, partial_means
 from tractlens.operators.filters import all_present
-from tractlens.operators.joins import join_null_safe
+from tractlens.operators.joins import join_null_safe, lookup
+from tractlens.operators.keys import row_numbers
 from tractlens.operators.reshape import stack
 from tractlens.schemas import COUNTY_KEY, TRACT_KEY
 from tractlens.sources.workspace import materialize
@@ -18,7 +19,6 @@ GEO_LEVELS = {0: "all", 1: "state", 2: "county", 3: "tract"}
 
 # The fields that identify a tract in the Census Bureau's boundary files.
 _BOUNDARY_FIELDS = {"state_fips": "STATEFP", "county_fips": "COUNTYFP", "tract_2020": "TRACTCE"}
-_BOX_SIDES = ("west", "south", "east", "north")
 
 
 def tract_activity(loans: DataFrame) -> DataFrame:
@@ -110,7 +110,8 @@ def boundary_records(shapes: DataFrame) -> DataFrame:
         f"try_cast(coalesce(attributes['{field}'], attributes['{field}20']) AS bigint) AS {column}"
         for column, field in _BOUNDARY_FIELDS.items()
     )
-    return shapes.selectExpr("struct(layer, record_no) AS shape_id", *codes, "rings")
+    records = materialize(shapes.selectExpr("layer", "record_no", *codes, "rings"))
+    return row_numbers(records, ["layer", "record_no"], "shape_id")
 
 
 def is_usable_boundary() -> Column:
@@ -119,9 +120,17 @@ def is_usable_boundary() -> Column:
 
 
 def tract_outlines(records: DataFrame) -> DataFrame:
-    """Each tract's ``rings``: those of its newest usable boundary record."""
+    """Each tract's ``shape_id`` and ``rings``: those of its newest usable boundary record."""
     usable = records.where(is_usable_boundary())
-    return usable.groupBy(*TRACT_KEY).agg(F.max_by("rings", "shape_id").alias("rings"))
+    newest = (F.max("shape_id").alias("shape_id"), F.max_by("rings", "shape_id").alias("rings"))
+    return usable.groupBy(*TRACT_KEY).agg(*newest)
+
+
+def rejected_boundaries(records: DataFrame, outlines: DataFrame) -> DataFrame:
+    """The records that are no tract's outline, as ``uncoded``, ``unusable`` or ``superseded``."""
+    reason = F.when(~all_present(*TRACT_KEY), "uncoded").when(~is_usable_boundary(), "unusable")
+    rejected = lookup(records, outlines.select("shape_id").dropna(), ["shape_id"], "left_anti")
+    return rejected.withColumn("reason", reason.otherwise("superseded"))
 
 
 def map_layer(loans: DataFrame, outlines: DataFrame) -> DataFrame:
@@ -134,14 +143,14 @@ def map_layer(loans: DataFrame, outlines: DataFrame) -> DataFrame:
         tract_activity(loans.where(all_present(*TRACT_KEY)))
         .join(outlines, list(TRACT_KEY), "full")
         .fillna(0, ["loans", "underserved_loans"])
-        .withColumns(polygons.bounding_box("rings") | {"geometry": polygons.to_geojson("rings")})
+        .withColumns(polygons.measures("rings") | {"geometry": polygons.to_geojson("rings")})
         .drop("rings")
     )
 
 
 def geojson_features(layer: DataFrame) -> DataFrame:
-    """A :func:`map_layer` as one GeoJSON feature per line, the form that tile builders read."""
-    figures = [name for name in layer.columns if name not in ("geometry", *_BOX_SIDES)]
+    """A layer with a ``geometry`` as one GeoJSON feature per line, as tile builders read it."""
+    figures = [name for name in layer.columns if name not in ("geometry", *polygons.BOX_SIDES)]
     properties = F.to_json(F.struct(*figures), {"ignoreNullFields": "false"})
     feature = '{"type":"Feature","properties":%s,"geometry":%s}'
     return layer.select(F.format_string(feature, properties, "geometry").alias("value"))

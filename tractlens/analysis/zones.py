@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tractlens.domain import POVERTY_FLAG
 from tractlens.etl.loans import is_underserved
+from tractlens.functions import polygons
 from tractlens.functions.exact import merged_mean, partial_means
 from tractlens.operators.components import connected_components
 from tractlens.operators.filters import all_present
@@ -36,13 +37,11 @@ def zone_tracts(loans: DataFrame, outlines: DataFrame) -> DataFrame:
         .withColumn("tract", tract)
         .drop(*TRACT_KEY)
     )
-    # Adding zero turns -0.0 into the 0.0 that it equals.
-    points = F.expr("transform(flatten(rings), p -> struct(p.lon + 0 AS x, p.lat + 0 AS y))")
-    corners = materialize(outlines.select(tract, F.inline(F.array_distinct(points))))
+    corners = materialize(outlines.select(tract, F.inline(polygons.distinct_points("rings"))))
     inner = corners.join(lending.where("is_member"), "tract", "left_semi")
-    lowest = materialize(inner.groupBy("x", "y").agg(F.min("tract").alias("node")))
+    lowest = materialize(inner.groupBy("lon", "lat").agg(F.min("tract").alias("node")))
 
-    touching = lookup(corners, lowest, ["x", "y"], "inner").select("tract", "node").distinct()
+    touching = lookup(corners, lowest, ["lon", "lat"], "inner").select("tract", "node").distinct()
     touching = materialize(touching.join(lending, "tract", "left").fillna(False, "is_member"))
     roots = connected_components(touching.where("is_member").select("tract", "node"))
     zoned = lookup(touching, roots, ["node"]).withColumn("zone", F.coalesce("root", "node"))

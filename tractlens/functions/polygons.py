@@ -2,16 +2,24 @@
 
 import json
 import sys
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 # Tasks carry the code they need, so the package does not have to be installed on executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+BOX_SIDES = ("min_lon", "min_lat", "max_lon", "max_lat")
+
+_Point = tuple[float, float]
+
 
 def are_sound(rings: str) -> Column:
     """Whether there are rings, and each is closed and has four or more points, all finite."""
@@ -21,11 +29,49 @@ def are_sound(rings: str) -> Column:
     return F.expr(f"(size({rings}) > 0 AND forall({rings}, ring -> {is_sound})) IS TRUE")
 
 
-def bounding_box(rings: str) -> dict[str, Column]:
-    """The ``west``, ``south``, ``east`` and ``north`` edges."""
-    lon, lat = (F.flatten(rings)[axis] for axis in ("lon", "lat"))
-    edges = (F.array_min(lon), F.array_min(lat), F.array_max(lon), F.array_max(lat))
-    return dict(zip(("west", "south", "east", "north"), edges))
+def measures(rings: str) -> dict[str, Column]:
+    """The numbers of ``parts`` and ``holes``, the ``area``, and the sides of the bounding box."""
+    x, y = (f"(ring[no{{}}].{axis} - ring[0].{axis})".format for axis in ("lon", "lat"))
+    clockwise = f"total + ({x('')} * {y(' - 1')} - {x(' - 1')} * {y('')}) / 2"
+    area = f"aggregate(sequence(1, size(ring) - 1), 0D, (total, no) -> {clockwise})"
+    areas, points = F.expr(f"transform({rings}, ring -> {area})"), F.flatten(rings)
+    sides = (end(points[axis]) for end in (F.array_min, F.array_max) for axis in ("lon", "lat"))
+    return {
+        "parts": F.array_size(F.filter(areas, lambda each: each > 0)),
+        "holes": F.array_size(F.filter(areas, lambda each: each < 0)),
+        "area": F.aggregate(areas, F.lit(0.0), lambda total, each: total + each),
+        **dict(zip(BOX_SIDES, sides)),
+    }
+
+
+def distinct_points(rings: str) -> Column:
+    """The points of all the rings, each once."""
+    return F.expr(f"array_distinct(transform(flatten({rings}), it -> {_point('it')}))")
+
+
+def edges(rings: str) -> Column:
+    """The steps from each point of a ring, the ``tail``, to a different next one, the ``head``."""
+    step = f"struct({_point('ring[no - 1]')} AS tail, {_point('ring[no]')} AS head)"
+    steps = f"transform({rings}, ring -> transform(sequence(1, size(ring) - 1), no -> {step}))"
+    return F.expr(f"filter(flatten({steps}), it -> it.tail <> it.head)")
+
+
+def join_edges(edges: str) -> Column:
+    """Edges that leave each point as often as they reach it, as ``rings`` that repeat no point.
+
+    ``pieces`` counts the sets of rings that are linked by common points.
+    """
+    kind = StructType.fromDDL("rings array<array<struct<lon: double, lat: double>>>, pieces bigint")
+    arrow_type = to_arrow_type(kind)
+
+    def convert(shapes: pa.Array) -> pa.Array:
+        def points(ends: pa.StructArray) -> Iterator[_Point]:
+            return zip(*(axis.to_numpy().tolist() for axis in ends.flatten()))
+
+        outlines = (_closed_rings(zip(*map(points, each.values.flatten()))) for each in shapes)
+        return pa.array([(rings, _count_pieces(rings)) for rings in outlines], arrow_type)
+
+    return F.arrow_udf(convert, kind)(edges)
 
 
 def to_geojson(rings: str) -> Column:
@@ -41,6 +87,45 @@ def to_geojson(rings: str) -> Column:
     return F.arrow_udf(convert, "string")(rings)
 
 
+def _point(point: str) -> str:
+    """Adding zero turns -0.0 into the 0.0 that it equals."""
+    return f"struct({point}.lon + 0 AS lon, {point}.lat + 0 AS lat)"
+
+
+def _closed_rings(steps: Iterable[tuple[_Point, _Point]]) -> list[list[_Point]]:
+    """Follow the edges, and cut off a ring whenever the path comes back to one of its points."""
+    onward, rings = defaultdict(list), []
+    for tail, head in steps:
+        onward[tail].append(head)
+    for start in list(onward):
+        path, on_path = [start], {start}
+        while onward[path[-1]]:
+            point = onward[path[-1]].pop()
+            if point in on_path:
+                first = path.index(point)
+                rings.append([*path[first:], point])
+                on_path.difference_update(path[first:])
+                del path[first:]
+            path.append(point)
+            on_path.add(point)
+    return rings
+
+
+def _count_pieces(rings: list[list[_Point]]) -> int:
+    rings_at, unseen, pieces = defaultdict(list), set(range(len(rings))), 0
+    for no, ring in enumerate(rings):
+        for point in ring:
+            rings_at[point].append(no)
+    while unseen:
+        pending, pieces = [unseen.pop()], pieces + 1
+        while pending:
+            ring = rings[pending.pop()]
+            linked = unseen & {no for point in ring for no in rings_at.pop(point, ())}
+            unseen -= linked
+            pending += linked
+    return pieces
+
+
 def _multipolygon(rings: list[np.ndarray]) -> str:
     """Rings come in any order. GeoJSON reverses the direction of both outlines and holes."""
     outlines = sorted((ring for ring in rings if _area(ring) < 0), key=_area, reverse=True)

@@ -6,10 +6,15 @@ Boundaries come from the shapefiles under ``shapes_folder`` or, without one, fro
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tractlens.analysis import geography, overview, zones
+from tractlens.analysis import geography, hot_spots, overview, zones
+from tractlens.analysis.outlines import county_outlines, serious_rates
+from tractlens.functions import polygons
+from tractlens.operators.filters import all_present
+from tractlens.schemas import COUNTY_KEY, TRACT_KEY
 from tractlens.sources.releases import publishing
 from tractlens.sources.shapefiles import read_polygons
 from tractlens.sources.tables import DataDir, Tables
+from tractlens.sources.workspace import materialize
 
 
 def lending_activity_rollup(spark: SparkSession, data_dir: DataDir) -> DataFrame:
@@ -38,18 +43,56 @@ def tract_lending_map(
 ) -> DataFrame:
     """Attach lending to the tract boundaries, as a layer for heat maps.
 
-    Publishes the layer as the table ``tract_layer`` and as GeoJSON lines in ``tract_features``, and
-    the records that were left out as ``unusable_boundaries``.
+    Publishes the layer, with its outlines, as the table ``tract_layer`` and as GeoJSON lines in
+    ``tract_features``. What the map cannot show is in ``rejected_boundaries``, ``unmapped_tracts``
+    and, for loans that name no tract, ``unplaced_loans``.
     """
     tables = Tables(spark, data_dir)
-    records = _boundary_records(tables, shapes_folder)
-    layer = geography.map_layer(tables["loan_records"], geography.tract_outlines(records))
-    unusable = records.where(~geography.is_usable_boundary())
+    loans, records = tables["loan_records"], _boundary_records(tables, shapes_folder)
     with publishing(spark, output_dir) as release:
-        release.write_all({"tract_layer": layer, "unusable_boundaries": unusable})
-        layer = release.read("tract_layer")
+        layer = geography.map_layer(loans, geography.tract_outlines(records))
+        layer = release.write("tract_layer", layer)
         release.write("tract_features", geography.geojson_features(layer), "text")
-    return layer
+        release.write_all(
+            {
+                "rejected_boundaries": geography.rejected_boundaries(records, layer),
+                "unmapped_tracts": layer.where("shape_id IS NULL").select(*TRACT_KEY, "loans"),
+                "unplaced_loans": loans.where(~all_present(*TRACT_KEY)),
+            }
+        )
+    return layer.drop("geometry")
+
+
+def county_delinquency_map(
+    spark: SparkSession,
+    data_dir: DataDir,
+    shapes_folder: str | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Merge tract boundaries into county outlines, and attach serious delinquency for a heat map.
+
+    Publishes the layer, with its outlines, as the table ``county_layer`` and as GeoJSON lines in
+    ``county_features``, and the counties that have rates but no outline as ``unmapped_counties``.
+    """
+    tables, key = Tables(spark, data_dir), list(COUNTY_KEY)
+    tracts = materialize(geography.tract_outlines(_boundary_records(tables, shapes_folder)))
+    rates = materialize(serious_rates(tables["wh_counties"], tables["wh_delinquency"]))
+    layer = county_outlines(tracts).join(rates, key, "left")
+    with publishing(spark, output_dir) as release:
+        layer = layer.withColumn("geometry", polygons.to_geojson("rings")).drop("rings")
+        layer = release.write("county_layer", layer)
+        release.write("county_features", geography.geojson_features(layer), "text")
+        release.write("unmapped_counties", rates.join(layer, key, "left_anti"))
+    return layer.drop("geometry")
+
+
+def rate_hot_spots(
+    spark: SparkSession, data_dir: DataDir, shapes_folder: str | None = None
+) -> DataFrame:
+    """Find the neighbourhoods of adjoining tracts in which high or low interest rates cluster."""
+    tables = Tables(spark, data_dir)
+    outlines = geography.tract_outlines(_boundary_records(tables, shapes_folder))
+    return hot_spots.rate_hot_spots(tables["loan_records"], outlines)
 
 
 def underserved_zones(

@@ -34,14 +34,64 @@ SELECT {TRACT_KEY}, coalesce(n_before, 0) AS loans_before, coalesce(n_now, 0) AS
 FROM present FULL JOIN earlier USING ({TRACT_KEY})
 """
 
-UNDERSERVED_ZONES = f"""
-WITH RECURSIVE outlines AS (
-    SELECT [{TRACT_KEY}] AS tract, rings FROM tract_boundaries
+_BOUNDARIES = f"""(
+    SELECT * FROM tract_boundaries
     WHERE {HAS_TRACT} AND list_bool_and([
         coalesce(len(ring) >= 4 AND ring[1] = ring[-1]
                  AND len([p FOR p IN ring IF isfinite(p.lon + p.lat)]) = len(ring), false)
         FOR ring IN rings])
     QUALIFY shape_id = max(shape_id) OVER (PARTITION BY {TRACT_KEY})
+)"""
+
+# By the trapezoid rule, under which a clockwise ring is positive.
+_RING_AREAS = """[
+    list_sum([(ring[i + 1].lon - ring[i].lon)
+              * (ring[i + 1].lat - ring[1].lat + (ring[i].lat - ring[1].lat)) / 2
+              FOR i IN range(1, len(ring))])
+    FOR ring IN rings]"""
+
+TRACT_LENDING_MAP = f"""
+WITH lending AS (
+    SELECT {TRACT_KEY}, {_ACTIVITY}, avg(rate_orig) AS avg_rate
+    FROM loan_records WHERE {HAS_TRACT} GROUP BY ALL
+), shapes AS (
+    SELECT *, {_RING_AREAS} AS areas, [p.lon FOR p IN flatten(rings)] AS lons,
+           [p.lat FOR p IN flatten(rings)] AS lats
+    FROM {_BOUNDARIES}
+)
+SELECT {TRACT_KEY}, coalesce(loans, 0) AS loans,
+       coalesce(underserved_loans, 0) AS underserved_loans, upb_total, avg_rate, shape_id,
+       len([a FOR a IN areas IF a > 0])::INT AS parts,
+       len([a FOR a IN areas IF a < 0])::INT AS holes,
+       list_sum(areas) AS area, list_min(lons) AS min_lon, list_min(lats) AS min_lat,
+       list_max(lons) AS max_lon, list_max(lats) AS max_lat
+FROM lending FULL JOIN shapes USING ({TRACT_KEY})
+"""
+
+RATE_HOT_SPOTS = f"""
+WITH tracts AS MATERIALIZED (
+    SELECT *, count(*) OVER () AS n, avg(avg_rate) OVER () AS m, stddev_pop(avg_rate) OVER () AS s
+    FROM (SELECT {TRACT_KEY}, avg(rate_orig) AS avg_rate
+          FROM loan_records WHERE rate_orig IS NOT NULL GROUP BY ALL)
+    JOIN {_BOUNDARIES} USING ({TRACT_KEY})
+), corners AS (
+    SELECT shape_id, avg_rate, unnest(flatten(rings), recursive := true) FROM tracts
+), around AS (
+    SELECT shape_id, count(*) AS local_tracts, avg(rate) AS local_rate
+    FROM (SELECT DISTINCT a.shape_id, b.shape_id AS other, b.avg_rate AS rate
+          FROM corners a JOIN corners b USING (lon, lat))
+    GROUP BY shape_id
+)
+SELECT {TRACT_KEY}, avg_rate, local_tracts, local_rate,
+       (local_rate - m) / nullif(s, 0) * sqrt(local_tracts * (n - 1) / nullif(n - local_tracts, 0))
+           AS z_score,
+       CASE WHEN z_score > 1.96 THEN 'hot' WHEN z_score < -1.96 THEN 'cold' ELSE 'none' END AS spot
+FROM tracts JOIN around USING (shape_id)
+"""
+
+UNDERSERVED_ZONES = f"""
+WITH RECURSIVE outlines AS (
+    SELECT [{TRACT_KEY}] AS tract, rings FROM {_BOUNDARIES}
 ), placed AS (
     SELECT [{TRACT_KEY}] AS tract, * FROM loan_records WHERE {HAS_TRACT}
 ), underserved AS (
