@@ -5,10 +5,10 @@ from decimal import Decimal
 
 import pytest
 
-from tests.support import loan, rows_of, square, write_tables
+from tests.support import assert_same_rows, loan, rows_of, run_sql, square, write_tables
 from tractlens.operators import neighbours
 from tractlens.operators.components import connected_components
-from tractlens.plans import disparities, geography
+from tractlens.plans import disparities, disparities_sql, geography
 from tractlens.sources.releases import current_release
 from tractlens.sources.workspace import literal_table, materialize
 
@@ -63,15 +63,14 @@ def test_all_matches_at_the_least_distance_count(spark, tmp_path):
     ]
 
 
-def test_the_widening_search_equals_brute_force(spark, monkeypatch):
-    monkeypatch.setattr(neighbours, "_FEW_POINTS", 2)
+def test_the_search_through_several_levels_equals_brute_force(spark):
     draw = random.Random(0)
 
     def scatter() -> set[tuple]:
         reaches = draw.choices([6, 6, 6, 400], k=300)
         return {(draw.randint(0, 1), draw.randint(-r, r), draw.randint(-r, r)) for r in reaches}
 
-    queries, candidates, expected = scatter(), list(scatter()), []
+    queries, candidates, expected = {*scatter(), (3, 0, 0)}, [*scatter(), (3, 9, 9)], []
     for group, x, y in queries:
         same = [(no, c) for no, c in enumerate(candidates) if c[0] == group]
         distances = {no: abs(c[1] - x) + abs(c[2] - y) for no, c in same}
@@ -84,11 +83,52 @@ def test_the_widening_search_equals_brute_force(spark, monkeypatch):
         materialize(literal_table(spark, numbered, f"{columns}, no int")),
         ["g"],
         ["x", "y"],
-        extent=10,
+        cell_parts=4,
     )
     assert rows_of(found) == sorted(expected)
 
 
+def test_far_outliers_visit_few_cells_however_large_their_county(spark, tmp_path, monkeypatch):
+    visits, enter = {}, neighbours._enter
+
+    def counting(visited, *arguments):
+        visits[size] = visits.get(size, 0) + visited.count()
+        return enter(visited, *arguments)
+
+    def drawn(no: int) -> dict:
+        terms = {"ltv": draw.randrange(3000, 9700) / 100, "dti_cat": draw.randrange(10, 50)}
+        if no % 100:
+            return loan(income_annual=draw.randrange(20_000, 300_000), **terms)
+        return underserved(income_annual=9_999_999, **terms)
+
+    monkeypatch.setattr(neighbours, "_enter", counting)
+    draw = random.Random(0)
+    for size in (10_000, 20_000):
+        folder = write_tables(tmp_path / str(size), loan_records=map(drawn, range(size)))
+        expected = run_sql(disparities_sql.MATCHED_LOAN_RATES, folder)
+        assert_same_rows(disparities.matched_loan_rates(spark, folder), expected)
+        assert visits[size] < 20 * (size // 100)
+
+
+def test_a_gap_is_split_by_the_prices_of_the_base_group(spark, tmp_path):
+    draw = random.Random(0)
+    terms = [[draw.randrange(1, 50) for _ in range(4)] for _ in range(12)]
+
+    def priced(income: int, ltv: int, dti: int, enterprise: int, premium=0.0, **codes) -> dict:
+        rate = round(5 - income / 100 + ltv / 50 + premium, 3)
+        finances = {"income_annual": income * 1000, "ltv": ltv, "dti_cat": dti}
+        return loan(rate_orig=rate, enterprise=enterprise, **finances, **codes)
+
+    loans = [priced(*each, race1_borr=3, fthb=no) for no, each in enumerate(terms)]
+    loans += [priced(a - 10, b + 5, c, d, 0.25, fthb=None) for a, b, c, d in terms]
+    found = disparities.rate_gap_decomposition(spark, write_tables(tmp_path, loan_records=loans))
+    assert rows_of(found.where("trait = 'race1_borr'").drop("trait")) == [
+        (3, 3, 12, 0, 0, 0, 0, 0, 0),
+        pytest.approx((5, 3, 12, 0.45, 0.1, 0.1, 0, 0, 0.25)),
+    ]
+    assert rows_of(found.where("trait = 'fthb'"), "base_code", "unexplained") == [(0, None)] * 12
+
+
 def test_lifetime_interest(spark, tmp_path):
     # At 10% a month, two payments of 121 repay 210. At 5%, two of 112.939 do.
     terms = {"term_orig": 2, "upb_orig": 210}

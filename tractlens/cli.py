@@ -44,6 +44,7 @@ _OPTIONS = {
     "seed": {"type": int, "help": "seed of the random draws"},
     "resamples": {"type": int, "help": "number of bootstrap resamples"},
     "false_discovery_rate": {"type": float, "help": "accepted share of chance findings"},
+    "max_lag": {"type": int, "help": "longest lag, in months"},
     "bins": {"type": int, "help": "number of histogram bins"},
     "length": {"type": int, "help": "number of rows in a preview"},
     "top": {"type": int, "help": "length of the ranking"},

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tractlens.analysis import cohorts, counties, distributions, fair_lending, study
+from tractlens.analysis import cohorts, counties, distributions, fair_lending, lead_lag, study
 from tractlens.domain import DEFAULT_METRO, DEFAULT_SEED, DEFAULT_STATE
 from tractlens.etl.loans import in_metro
+from tractlens.models.gap_decomposition import decompose_rate_gaps
 from tractlens.operators.hypothesis_tests import discoveries
 from tractlens.schemas import COUNTY_KEY
 from tractlens.sources.releases import publishing
@@ -89,6 +90,19 @@ def borrower_segregation(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return fair_lending.segregation_indices(Tables(spark, data_dir)["loan_records"])
 
 
+def rate_gap_decomposition(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Split each borrower group's rate gap into what its finances account for, and the rest."""
+    return decompose_rate_gaps(Tables(spark, data_dir)["loan_records"])
+
+
+def delinquency_lead_lag(
+    spark: SparkSession, data_dir: DataDir, max_lag: int = lead_lag.MAX_LAG_MONTHS
+) -> DataFrame:
+    """Find, per county, by how many months early delinquency runs ahead of serious delinquency."""
+    rates = lead_lag.monthly_rates(Tables(spark, data_dir).wide_delinquency())
+    return lead_lag.lagged_correlations(rates, max_lag)
+
+
 def county_profile(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Profile each county by underserved lending, loan terms and serious delinquency."""
     return counties.profiles(counties.county_figures(*_county_inputs(spark, data_dir)))

@@ -5,6 +5,7 @@ from tractlens.plans.shared_sql import (
     CASES,
     FEATURES,
     IN_AREA,
+    RELEASE_CELLS,
     county_figures,
     county_profiles,
     least_squares,
@@ -195,3 +196,52 @@ SELECT cbsa_metro_code, race AS race1_borr, loans, other_loans, count(*) AS trac
        sum(g / loans * g / (g + o)) AS isolation
 FROM cells GROUP BY ALL
 """
+
+_FINANCES = ("income_annual", "ltv", "dti_cat", "enterprise")
+_BASE_CASES = "(FROM cases SEMI JOIN bases USING (trait, code))"
+
+RATE_GAP_DECOMPOSITION = f"""
+WITH cases AS MATERIALIZED (
+    FROM loan_records UNPIVOT (code FOR trait IN ({BORROWER_CODES}, area_concentrated_poverty))
+    WHERE rate_orig + {" + ".join(_FINANCES)} IS NOT NULL
+), means AS (
+    SELECT trait, code, count(*) AS n, avg(rate_orig) AS rate, avg(income_annual) AS income,
+           avg(ltv) AS ltv, avg(dti_cat) AS dti, avg(enterprise) AS enterprise
+    FROM cases GROUP BY trait, code
+), bases AS (
+    FROM means QUALIFY row_number() OVER (PARTITION BY trait ORDER BY n DESC, code) = 1
+), fits AS (
+    SELECT grp AS trait, list(coefficient ORDER BY i) AS slopes
+    FROM {least_squares(_BASE_CASES, _FINANCES, "rate_orig", "trait")}
+    WHERE i > 0 AND n >= 10 GROUP BY grp
+)
+SELECT trait, own.code, base.code AS base_code, own.n AS n_cases, own.rate - base.rate AS rate_gap,
+       slopes[1] * (own.income - base.income) AS by_income,
+       slopes[2] * (own.ltv - base.ltv) AS by_ltv, slopes[3] * (own.dti - base.dti) AS by_dti,
+       slopes[4] * (own.enterprise - base.enterprise) AS by_enterprise,
+       rate_gap - by_income - by_ltv - by_dti - by_enterprise AS unexplained
+FROM means own JOIN bases base USING (trait) LEFT JOIN fits USING (trait)
+"""
+
+DELINQUENCY_LEAD_LAG = f"""
+WITH months AS MATERIALIZED (
+    SELECT state_fips, county_fips, delinquency_type, year_month, max(cell) AS rate
+    FROM {RELEASE_CELLS} WHERE isfinite(cell) AND state_fips IS NOT NULL GROUP BY ALL
+), lags AS (
+    SELECT state_fips, county_fips, unnest(range(25))::INT AS lag_months
+    FROM months GROUP BY state_fips, county_fips HAVING count(DISTINCT delinquency_type) = 2
+), pairs AS (
+    SELECT state_fips, county_fips, early.rate AS x, late.rate AS y,
+           date_diff('month', early.year_month, late.year_month)::INT AS lag_months
+    FROM months early JOIN months late USING (state_fips, county_fips)
+    WHERE early.delinquency_type = '30_89' AND late.delinquency_type = '90_plus'
+)
+SELECT *, r IS NOT NULL AND row_number() OVER (
+           PARTITION BY state_fips, county_fips
+           ORDER BY r DESC NULLS LAST, lag_months) = 1 AS is_best
+FROM (SELECT state_fips, county_fips, lag_months, count(x) AS n_pairs,
+             if(n_pairs >= 3 AND count(DISTINCT x) > 1 AND count(DISTINCT y) > 1,
+                round(corr(x, y), 12), NULL) AS r
+      FROM lags LEFT JOIN pairs USING (state_fips, county_fips, lag_months)
+      GROUP BY state_fips, county_fips, lag_months)
+"""
