@@ -17,6 +17,7 @@ WITHOUT_SQL = {
     "approx_term_quantiles",
     "bootstrap_rate_gap",
     "clustered_rate_inference",
+    "county_delinquency_map",
     "feature_importance",
     "high_rate_scores",
     "loaded_file",
@@ -27,7 +28,6 @@ WITHOUT_SQL = {
     "reconcile_loan_extracts",
     "reload_loan_extracts",
     "robust_rate_regression",
-    "tract_lending_map",
     "train_test_split",
 }
 
@@ -48,6 +48,7 @@ NEED_CASES = {
     "dashboard_refresh",
     "disparity_study",
     "geographic_variance_explained",
+    "metro_end_to_end",
     "ols_coefficients",
     "ols_fit_stats",
     "ols_inference",

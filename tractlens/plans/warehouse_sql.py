@@ -3,11 +3,14 @@
 from tractlens.plans.intake_sql import COPIED_FILES, LOAN_FILES_INGEST
 from tractlens.plans.shared_sql import (
     BORROWER_CODES,
+    FEATURES,
     HAS_TRACT,
     IN_AREA,
     RELEASE_CELLS,
     RESOLVED_LOANS,
+    TRACT_ATTRIBUTES,
     TRACT_KEY,
+    least_squares,
 )
 
 METRO_WAREHOUSE_BUILD = f"""
@@ -24,6 +27,31 @@ UNION ALL SELECT 'fact_delinquency', count(*), NULL
           FROM {RELEASE_CELLS} SEMI JOIN loaded USING (state_fips, county_fips)
 """
 
+METRO_END_TO_END = f"""
+WITH loaded AS (
+    FROM loan_records WHERE {IN_AREA} AND {HAS_TRACT} AND enterprise IN (1, 2)
+), tracts AS (
+    FROM (SELECT {TRACT_KEY}, {TRACT_ATTRIBUTES}, count(*) AS n FROM loaded GROUP BY ALL)
+    QUALIFY row_number() OVER (PARTITION BY {TRACT_KEY} ORDER BY n DESC, {TRACT_ATTRIBUTES}) = 1
+), flat AS MATERIALIZED (
+    SELECT *, rate_orig + {" + ".join(FEATURES)} IS NOT NULL AS is_case,
+           [1, {", ".join(f"coalesce({name}, 0)::DOUBLE" for name in FEATURES)}] AS terms
+    FROM (SELECT * EXCLUDE ({TRACT_ATTRIBUTES}) FROM loaded) JOIN tracts USING ({TRACT_KEY})
+), fit AS (
+    SELECT list(coefficient ORDER BY i) AS coefficients
+    FROM {least_squares("(FROM flat WHERE is_case)", FEATURES, "rate_orig")}
+), late AS (
+    SELECT state_fips, county_fips, avg(delinquency_rate) AS late_rate
+    FROM {RELEASE_CELLS} WHERE delinquency_type = '90_plus' GROUP BY ALL
+)
+SELECT county_fips, count(*) AS loans, count(DISTINCT tract_2020) AS tracts,
+       avg(area_concentrated_poverty) FILTER (area_concentrated_poverty IN (0, 1))
+           AS pct_underserved,
+       avg(rate_orig) AS avg_rate, max(late_rate) AS avg_90_delinq,
+       avg(list_dot_product(terms, coefficients)) FILTER (is_case) AS expected_rate
+FROM flat LEFT JOIN late USING (state_fips, county_fips), fit GROUP BY county_fips
+"""
+
 NATIONAL_WAREHOUSE_BUILD = f"""
 WITH loaded AS (
     FROM loan_records
