@@ -4,8 +4,9 @@ Each stage takes ``(spark, docs, data_dir)`` and works on all that the stage bef
 four filters return the columns of their input; the last stage publishes the sequences of token ids
 and returns their layout.
 
-In every stage a null text counts as empty, further columns pass through whatever their names, and
-no documents give no rows. A null or repeated ``doc_id`` decides nothing but which copy stays.
+In every stage a null text counts as empty, a text of any length is processed whole, further columns
+pass through whatever their names, and no documents give no rows. A null or repeated ``doc_id``
+decides nothing but which copy stays.
 """
 
 from pyspark.sql import DataFrame, SparkSession
