@@ -1,3 +1,4 @@
+import re
 import zlib
 from collections import Counter, defaultdict
 
@@ -6,11 +7,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.support import documents, plain_tokenizer, sample_rows, table, text
+from tests.llm.support import documents, plain_tokenizer, plan_of, sample_rows, table, text
 from tests.support import rows_of
 from tractlens.llm import jobs
 from tractlens.llm.pack_plans import enumerate_patterns, fit_repeats, pack_best_fit, plan_packs
-from tractlens.llm.packing import assemble_sequences, cut_pieces, pack_pieces
+from tractlens.llm.packing import assemble_sequences, cut_pieces, pack_and_assemble, pack_pieces
 from tractlens.llm.tokenization import tokenizer_file
 
 TOKENIZER = "word_bpe_49k.json"
@@ -106,6 +107,26 @@ def test_odd_rows_assemble_into_their_ids(spark):
         assert sequences[row.sequence_id][4 * row.offset :][: 4 * row.length] == row.ids
 
 
+@pytest.mark.parametrize(("end_id", "id_bytes"), [(1, 2), (70_000, 4)])
+def test_ids_cross_one_shuffle_in_as_few_bytes_as_they_fit(spark, settings, end_id, id_bytes):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.files.maxRecordsPerFile": 600})
+    docs = documents(spark, [(no, text(no, 1 + no % 40)) for no in range(900)])
+    path = tokenizer_file(TOKENIZER)
+    wide, narrow = cut_pieces(docs, path, end_id, 32), cut_pieces(docs, path, end_id, 32, True)
+    assert narrow.where(f"length(ids) <> {id_bytes} * length").isEmpty()
+
+    layout, sequences = pack_and_assemble(narrow, 32)
+    steps = re.findall(r"Exchange \w+\([a-z_]+|MapInArrow|Join", plan_of(sequences))
+    exchanges = [f"Exchange hashpartitioning({key}" for key in ("sequence_id", "file")]
+    assert steps == ["MapInArrow", exchanges[0], "MapInArrow", exchanges[1]]
+    ids = {row.sequence_id: row.ids for row in sequences.collect()}
+    found = {
+        (row.doc_id, row.piece): ids[row.sequence_id][4 * row.offset :][: 4 * row.length]
+        for row in layout.collect()
+    }
+    assert found == {(row.doc_id, row.piece): row.ids for row in wide.collect()}
+
+
 def test_a_hot_length_and_columns_with_clashing_names(spark):
     pieces = table(spark, [(1, -1)] * 5000 + [(7, -1)] * 300, "length bigint, offset bigint")
     placed = pack_pieces(pieces, 10)

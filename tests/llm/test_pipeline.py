@@ -1,3 +1,4 @@
+import random
 from collections import Counter
 
 import numpy as np
@@ -27,6 +28,7 @@ def planted_dir(sample_dir, tmp_path_factory):
         *[(5003, one), (5004, one), (5004, one)],
         *[(5005, two), (5006, f"{two} the end")],
         *[(5007, f"{three} {items['text'][0]}"), (None, four)],
+        (5008, " ".join(random.Random(0).choices(sum(english, []), k=300_000))),
     ]
     rows = [{"doc_id": doc_id, "text": text} for doc_id, text in planted]
     docs = pa.concat_tables([docs, pa.Table.from_pylist(rows, docs.schema)])
@@ -45,11 +47,11 @@ def test_each_stage_drops_its_own_cases(spark, planted_dir):
         planted = planted.where("piece = 0") if name == "packing" else planted
         left[name] = [doc_id for (doc_id,) in rows_of(planted, "doc_id")]
     assert left == {
-        "language_id": [5003, 5004, 5004, 5005, 5006, 5007, None],
-        "exact_dedup": [5004, 5005, 5006, 5007, None],
-        "near_dedup": [5004, 5005, 5007, None],
-        "decontamination": [5004, 5005, None],
-        "packing": [5004, 5005, None],
+        "language_id": [5003, 5004, 5004, 5005, 5006, 5007, 5008, None],
+        "exact_dedup": [5004, 5005, 5006, 5007, 5008, None],
+        "near_dedup": [5004, 5005, 5007, 5008, None],
+        "decontamination": [5004, 5005, 5008, None],
+        "packing": [5004, 5005, 5008, None],
     }
 
 

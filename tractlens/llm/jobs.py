@@ -27,7 +27,7 @@ from tractlens.llm.list_digests import sorted_id_digests
 from tractlens.llm.merkle import MerkleManifest, siblings
 from tractlens.llm.phrase_index import PhraseIndex
 from tractlens.llm.prefix_trie import PrefixTrie, build_trie
-from tractlens.llm.runtime import store
+from tractlens.llm.runtime import WRITE_SETTINGS, store
 from tractlens.llm.tokenization import TOKEN_ID, tokenizer_file
 from tractlens.operators.joins import lookup
 from tractlens.session import default_settings
@@ -245,8 +245,7 @@ def packing_layout(
 ) -> DataFrame:
     """The pieces of the documents with their places, and a checksum in place of their ids."""
     pieces = packing.cut_pieces(docs, tokenizer_file(tokenizer, tokenizer_dir), end_id, capacity)
-    summed = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return packing.pack_pieces(summed, capacity)
+    return packing.pack_pieces(pieces.drop("ids"), capacity)
 
 
 def publish_sequences(
@@ -258,11 +257,10 @@ def publish_sequences(
     end_id: int = 1,
 ) -> DataFrame:
     """Publish the packed ids as the table ``sequences``; return their :func:`packing_layout`."""
-    pieces = packing.cut_pieces(docs, tokenizer_file(tokenizer, tokenizer_dir), end_id, capacity)
-    summed = pieces.withColumn("ids_crc32", F.crc32("ids"))
-    layout, sequences = packing.pack_and_assemble(summed, capacity)
-    spark, codec = docs.sparkSession, {"spark.sql.parquet.compression.codec": "zstd"}
-    with default_settings(spark, codec), publishing(spark, output_dir) as release:
+    spark, path = docs.sparkSession, tokenizer_file(tokenizer, tokenizer_dir)
+    pieces = packing.cut_pieces(docs, path, end_id, capacity, narrow=True)
+    layout, sequences = packing.pack_and_assemble(pieces, capacity)
+    with default_settings(spark, WRITE_SETTINGS), publishing(spark, output_dir) as release:
         release.write(SEQUENCES, sequences)
     return layout
 

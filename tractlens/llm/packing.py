@@ -5,39 +5,61 @@ Only the histogram of the pieces' lengths is collected. It is turned into a plan
 """
 
 import os
+import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tractlens.llm.pack_plans import Pack, plan_packs
-from tractlens.llm.ragged import expand_ranges, offsets_of, owners_of, to_binary
+from tractlens.llm.ragged import expand_ranges, from_binary, offsets_of, owners_of, to_binary
 from tractlens.llm.runtime import Columns, map_batches, slices_by_size, store
 from tractlens.llm.texts import whole_text
-from tractlens.llm.tokenization import SLICE_BYTES, encoder_for, share_tokenizer
+from tractlens.llm.tokenization import SLICE_BYTES, TOKEN_ID, encoder_for, share_tokenizer
 from tractlens.operators.keys import row_numbers
+from tractlens.session import default_settings
+from tractlens.sources.filesystem import task_file_system
 
-PIECE_COLUMNS = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
+PIECE_COLUMNS = (
+    "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, ids binary"
+)
+SEQUENCE_COLUMNS = "sequence_id bigint, doc_ids array<bigint>, lengths array<bigint>, ids binary"
 _PLACE_COLUMNS = "sequence_id bigint, offset bigint"
 
+_NARROW_ID = np.dtype("<u2")
+
+# The places of one file of stored pieces travel as one row, which this bounds.
+_FILE_SETTINGS = {"spark.sql.files.maxRecordsPerFile": "200000"}
+_PIECES_PER_BATCH = 512
+
 
 def cut_pieces(
-    docs: DataFrame, tokenizer_path: str | os.PathLike, end_id: int, capacity: int
+    docs: DataFrame,
+    tokenizer_path: str | os.PathLike,
+    end_id: int,
+    capacity: int,
+    narrow: bool = False,
 ) -> DataFrame:
     """Encode each ``text``, append ``end_id``, and cut only what exceeds the capacity.
 
-    ``ids`` holds a piece's ids as little-endian 32-bit integers. A null or empty text is one piece
-    with the end id alone. Every row is encoded, whether its ``doc_id`` is null or repeated.
+    ``ids`` holds a piece's ids as little-endian 32-bit integers, and ``ids_crc32`` their checksum.
+    With ``narrow``, ``ids`` has 16-bit integers if the vocabulary allows.
+
+    A null or empty text is one piece with the end id alone. Every row is encoded, whether its
+    ``doc_id`` is null or repeated, and no rows give no pieces. Other columns are ignored.
     """
     tokenizer = share_tokenizer(docs.sparkSession, tokenizer_path)
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text())
-    return map_batches(texts, partial(_cut, tokenizer, end_id, capacity), PIECE_COLUMNS)
+    return map_batches(texts, partial(_cut, tokenizer, end_id, capacity, narrow), PIECE_COLUMNS)
 
 
 def pack_pieces(
@@ -75,30 +97,39 @@ def pack_pieces(
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """One row per sequence: its ``ids`` and, for attention masks, the ``lengths`` of its pieces."""
+    """One row per sequence: its ``ids`` and, for attention masks, the ``lengths`` of its pieces.
+
+    The ids are little-endian 32-bit integers, also where those of all pieces are narrow.
+    """
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
-    return (
-        placed.groupBy("sequence_id")
-        .agg(in_order.alias("pieces"))
-        .select(
-            "sequence_id",
-            F.col("pieces.doc_id").alias("doc_ids"),
-            F.col("pieces.length").alias("lengths"),
-            F.unhex(F.array_join(F.transform("pieces.ids", F.hex), "")).alias("ids"),
-        )
+    # A task seldom holds two pieces of one sequence, so grouping ahead of the shuffle gains
+    # nothing.
+    gathered = placed.repartition("sequence_id").groupBy("sequence_id").agg(in_order.alias("all"))
+    listed = gathered.selectExpr(
+        "sequence_id", "all.doc_id AS doc_ids", "all.length AS lengths", "all.ids"
     )
+    return map_batches(listed, _concatenate, SEQUENCE_COLUMNS)
 
 
 def pack_and_assemble(pieces: DataFrame, capacity: int) -> tuple[DataFrame, DataFrame]:
     """The placed pieces without their ``ids``, and the sequences assembled from those ids.
 
-    The ids are stored once and stay out of the sort by which the pieces find their places.
+    The ids are stored once and stay out of the sort by which the pieces find their places. The
+    places then travel to them, file by file, so the ids cross a single shuffle, to their sequence.
     """
-    numbered = store(pieces.withColumn("_piece_no", F.monotonically_increasing_id()))
-    layout = store(pack_pieces(numbered.drop("ids"), capacity, unhashed=["_piece_no"]))
-    places = layout.select("_piece_no", "sequence_id", "offset")
-    placed = numbered.select("_piece_no", "doc_id", "length", "ids").join(places, "_piece_no")
-    return layout.drop("_piece_no"), assemble_sequences(placed)
+    with default_settings(pieces.sparkSession, _FILE_SETTINGS):
+        stored = store(pieces)
+    origin = F.struct(*map(stored.metadataColumn("_metadata").getField, ("file_path", "row_index")))
+    light = stored.withColumn("_origin", origin.cast("struct<file: string, row: bigint>"))
+    layout = store(pack_pieces(light.drop("ids"), capacity, unhashed=["_origin"]))
+    by_file = (
+        layout.select("_origin.*", "sequence_id", "offset")
+        .repartition(len(stored.inputFiles()), "file")
+        .groupBy("file")
+        .agg(F.sort_array(F.collect_list(F.struct("row", "sequence_id", "offset"))).alias("places"))
+    )
+    columns = f"doc_id bigint, length bigint, ids binary, {_PLACE_COLUMNS}"
+    return layout.drop("_origin"), assemble_sequences(map_batches(by_file, _fetch, columns))
 
 
 @dataclass(frozen=True)
@@ -131,18 +162,51 @@ class _Slots:
 
 
 def _cut(
-    tokenizer: Broadcast, end_id: int, capacity: int, batches: Iterator[pa.RecordBatch]
+    tokenizer: Broadcast,
+    end_id: int,
+    capacity: int,
+    narrow: bool,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[Columns]:
     for part in slices_by_size(batches, "text", SLICE_BYTES):
-        ids, offsets = encoder_for(tokenizer.value).encode(part["text"], end_id)
+        encoder = encoder_for(tokenizer.value)
+        ids, offsets = encoder.encode(part["text"], end_id)
+        is_narrow = narrow and max(encoder.highest_id, end_id) <= np.iinfo(_NARROW_ID).max
         tokens = np.diff(offsets)
         counts = (tokens + capacity - 1) // capacity
         doc, piece = owners_of(counts), expand_ranges(np.zeros_like(counts), counts)
         lengths = np.minimum(tokens[doc] - piece * capacity, capacity)
+        bounds = offsets_of(lengths)
         yield {
             "doc_id": part["doc_id"].take(doc),
             "piece": piece,
             "start": piece * capacity,
             "length": lengths,
-            "ids": to_binary(ids, offsets_of(lengths)),
+            "ids_crc32": [zlib.crc32(ids[start:end]) for start, end in pairwise(bounds.tolist())],
+            "ids": to_binary(ids.astype(_NARROW_ID) if is_narrow else ids, bounds),
         }
+
+
+def _fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """Read each file of stored pieces, and put its list of places beside its rows."""
+    for batch in batches:
+        for uri, places in zip(batch["file"].to_pylist(), batch["places"]):
+            (files, path), unused = task_file_system(unquote(uri)), places.values
+            with files.open_input_file(path) as file:
+                stored = pq.ParquetFile(file, buffer_size=SLICE_BYTES)
+                columns = ["doc_id", "length", "ids"]
+                for part in stored.iter_batches(_PIECES_PER_BATCH, columns=columns):
+                    used, unused = unused[: len(part)], unused[len(part) :]
+                    place = {name: used.field(name) for name in ("sequence_id", "offset")}
+                    yield {name: part[name] for name in columns} | place
+
+
+def _concatenate(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for batch in batches:
+        data, _ = from_binary(batch["ids"].flatten())
+        bounds = offsets_of(batch["lengths"].flatten().to_numpy())
+        is_narrow = len(data) < bounds[-1] * TOKEN_ID.itemsize
+        ids = data.view(_NARROW_ID if is_narrow else TOKEN_ID).astype(TOKEN_ID)
+        first_pieces = offsets_of(batch["lengths"].value_lengths().to_numpy())
+        carried = {name: batch[name] for name in ("sequence_id", "doc_ids", "lengths")}
+        yield carried | {"ids": to_binary(ids, bounds[first_pieces])}

@@ -23,7 +23,7 @@ from tractlens.sources.workspace import materialize, new_folder
 # What a task function returns: arrays or lists of one length, by column name.
 Columns = Mapping[str, object]
 
-_STORE_SETTINGS = {
+WRITE_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     "spark.sql.parquet.compression.codec": "zstd",
@@ -34,7 +34,7 @@ _supplied_contexts = weakref.WeakSet()
 
 def store(rows: DataFrame) -> DataFrame:
     """Compute the rows into a table in the shared folder, and free the shuffles that made them."""
-    with default_settings(rows.sparkSession, _STORE_SETTINGS):
+    with default_settings(rows.sparkSession, WRITE_SETTINGS):
         return materialize(rows)
 
 
