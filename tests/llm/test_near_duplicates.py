@@ -5,14 +5,19 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
+import xxhash
+from hypothesis import given
+from hypothesis import strategies as st
 
 from tests.llm.support import documents, prose, sample_rows, text
-from tests.support import rows_of
+from tests.support import rows_of, write_tables
 from tractlens.llm import jobs, near_duplicates
 from tractlens.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from tractlens.llm.shingle_weights import weighted_profiles
 from tractlens.llm.weighted_minhash import draw_samples, mix
+from tractlens.llm.words import hash_words
 
 
 def smallest_connected(nodes, links) -> dict:
@@ -24,7 +29,7 @@ def smallest_connected(nodes, links) -> dict:
     return {node: min(group) for node, group in groups.items()}
 
 
-def brute_force_classes(texts: dict[int, str]) -> dict[int, int]:
+def brute_force_classes(texts: dict[int, str], threshold: float = 0.8) -> dict[int, int]:
     """Weighted Jaccard similarity of every two texts that have a shingle in common."""
     counts = {}
     for each in set(texts.values()):
@@ -46,7 +51,8 @@ def brute_force_classes(texts: dict[int, str]) -> dict[int, int]:
     links = [
         (one, other)
         for one, other in pairs
-        if texts[one] == texts[other] or similarity(counts[texts[one]], counts[texts[other]]) >= 0.8
+        if texts[one] == texts[other]
+        or similarity(counts[texts[one]], counts[texts[other]]) >= threshold
     ]
     return smallest_connected(texts, links)
 
@@ -105,15 +111,21 @@ def test_no_link_is_lost_in_a_crowd_around_the_threshold(spark, settings, monkey
     assert dict(rows_of(found, "doc_id", "class_id")) == expected
 
 
-def test_a_large_class_behind_a_dissimilar_leader_is_verified_in_linear_work(spark, monkeypatch):
-    tile_rows, map_groups = [], near_duplicates.map_groups
+@pytest.fixture
+def tile_rows(monkeypatch) -> list[int]:
+    """The rows of the tiles of each verification, under cells of a few texts."""
+    counts, map_groups = [], near_duplicates.map_groups
 
     def counting(tiles, *arguments):
-        tile_rows.append(tiles.count())
+        counts.append(tiles.count())
         return map_groups(tiles, *arguments)
 
     monkeypatch.setattr(near_duplicates, "map_groups", counting)
     monkeypatch.setattr(near_duplicates, "_CELL_SHINGLES", 2000)
+    return counts
+
+
+def test_a_large_class_behind_a_dissimilar_leader_is_verified_in_linear_work(spark, tile_rows):
     # The opening is so widespread that it leads the buckets which it shares with the near copies.
     original = prose(0, 200)
     opening = " ".join(original[:160])
@@ -124,6 +136,40 @@ def test_a_large_class_behind_a_dissimilar_leader_is_verified_in_linear_work(spa
     assert sum(tile_rows) < 6 * 600
 
 
+def test_large_classes_with_a_long_common_passage_take_linear_work(spark, tile_rows):
+    originals = [prose(0, 410) + prose(no, 90) for no in (1, 2, 3)]
+    for size in (300, 600):
+        texts = [edited(originals[no % 3], 10 + no, 1) for no in range(3 * size)]
+        found = near_duplicate_classes(documents(spark, enumerate(texts)))
+        assert rows_of(found.groupBy("class_id").count()) == [(no, size) for no in range(3)]
+    assert sum(tile_rows[2:]) < 2.2 * sum(tile_rows[:2])
+    assert tile_rows[1] == tile_rows[3] == 0
+
+
+@given(st.lists(st.lists(st.sampled_from(["a", "b", "é", "x" * 7, "y" * 30, " "])).map("".join)))
+def test_words_have_the_same_hash_only_if_they_are_the_same(texts):
+    hashes, offsets = hash_words([each.encode() for each in texts])
+    words = [word for each in texts for word in each.split()]
+    assert np.diff(offsets).tolist() == [len(each.split()) for each in texts]
+    assert len(set(words)) == len(set(hashes)) == len(set(zip(words, hashes)))
+
+
+def test_words_whose_short_hashes_collide_stay_apart_at_any_threshold(spark, tmp_path):
+    by_hash = defaultdict(set)
+    for word in prose(0, 400_000):
+        by_hash[xxhash.xxh32_intdigest(word)].add(word)
+    texts = dict(enumerate(word for words in by_hash.values() if len(words) > 1 for word in words))
+    assert texts
+    texts |= {1000 + no: edited(prose(no // 2, 200), 99 + no, no // 6) for no in range(60)}
+    expected = brute_force_classes(texts, 0.5)
+    assert expected != brute_force_classes(texts)
+
+    docs = pa.table({"doc_id": [*texts], "text": [*texts.values()]})
+    folder = write_tables(tmp_path, documents=docs)
+    found = jobs.near_duplicate_groups(spark, folder, similarity=0.5)
+    assert dict(rows_of(found, "doc_id", "class_id")) == expected
+
+
 def test_odd_rows(spark):
     long = prose(1, 60_000)
     rows = [

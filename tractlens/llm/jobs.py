@@ -40,10 +40,12 @@ SEQUENCES = "sequences"
 TOXICITY_MODEL = "toxicity_model"
 
 
-def near_duplicate_groups(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+def near_duplicate_groups(
+    spark: SparkSession, data_dir: DataDir, similarity: float = 0.8
+) -> DataFrame:
     """Each document's class of near duplicates, and whether it is the one that stays."""
-    classes = near_duplicates.near_duplicate_classes(_table(spark, data_dir, "documents"))
-    return classes.drop("text_key")
+    docs = _table(spark, data_dir, "documents")
+    return near_duplicates.near_duplicate_classes(docs, similarity).drop("text_key")
 
 
 def page_texts(spark: SparkSession, data_dir: DataDir) -> DataFrame:

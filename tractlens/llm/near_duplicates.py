@@ -7,12 +7,14 @@
 3. Leaders are verified against their neighbours by weighted Jaccard similarity, which links most of
    a group of near copies in linear time.
 4. Whoever is then outside a neighbourhood's largest class is verified against all of the
-   neighbourhood, so no link between candidates is lost.
+   neighbourhood, so no link between candidates is lost. Where those are many,
+   :mod:`tractlens.llm.prefix_filter` first takes apart what cannot be similar.
 
 Verification runs on the bounded tiles of :mod:`tractlens.llm.tiles`, and a tile returns only links
 that join two classes.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -21,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tractlens.llm.prefix_filter import rival_hoods
 from tractlens.llm.ragged import offsets_of, owners_of
 from tractlens.llm.runtime import Columns, map_batches, map_groups, store
 from tractlens.llm.shingle_weights import weighted_profiles
@@ -37,6 +40,9 @@ _SHINGLES_PER_TEXT = 100
 # Sums of weights are rounded, which must not decide a similarity that equals the threshold.
 _ROUNDING = 1e-9
 
+# The chance that two texts just at the threshold share no band.
+_MISS_CHANCE = 5e-5
+
 _MEMBER = ("text_key", "size", "grade")
 
 
@@ -44,19 +50,24 @@ def near_duplicate_classes(
     docs: DataFrame,
     threshold: float = 0.8,
     shingle_words: int = 5,
-    bands: int = 25,
+    bands: int | None = None,
     band_samples: int = 5,
 ) -> DataFrame:
     """Each row's ``doc_id`` and ``text_key`` with its ``class_id``, ``class_size`` and ``kept``.
 
     A class holds the documents that are connected by similarities of ``threshold`` or more. It is
-    named after its smallest id, and that document is kept. With the default bands, a pair at the
-    threshold becomes a candidate with a probability of 0.99995.
+    named after its smallest id, and that document is kept. By default there are as many bands, 25
+    for 0.8, as make a pair at the threshold a candidate with a probability of 0.99995.
 
     Equal texts always share a class, null counting as empty; texts without words have no other
     partners. A null id is kept only where a class has no other. Repeated rows all count, and get
-    the same verdict.
+    the same verdict. Texts of any length are compared whole. No rows give none, and other columns
+    are ignored, whatever their names.
     """
+    if not 0 < threshold <= 1:
+        raise ValueError("The threshold must lie above 0, and at 1 at most.")
+    band_chance = (threshold - _ROUNDING) ** band_samples
+    bands = bands or math.ceil(math.log(_MISS_CHANCE) / math.log1p(-band_chance))
     profiles = store(weighted_profiles(docs, shingle_words, threshold - _ROUNDING))
     neighbours = _neighbourhoods(profiles, bands, band_samples, threshold - _ROUNDING)
     roots = _verified_roots(neighbours, profiles, threshold - _ROUNDING)
@@ -94,7 +105,7 @@ def _neighbourhoods(
         .where("texts > 1")
         .selectExpr("band", "best.text_key AS leader")
     )
-    led = lookup(banded, leaders, ["band"], "inner")
+    led = lookup(banded, store(leaders), ["band"], "inner")
     return store(led.select("leader", *_MEMBER).distinct())
 
 
@@ -108,17 +119,33 @@ def _verified_roots(neighbours: DataFrame, profiles: DataFrame, threshold: float
     hoods = _with_roots(neighbours, "leader", roots).selectExpr("root AS hood", *_MEMBER)
     # A text has at most one row per band here, so this join has no hot keys.
     classed = hoods.distinct().join(roots.withColumnRenamed("node", "text_key"), "text_key", "left")
-    classed = store(classed.withColumn("root", F.coalesce("root", "text_key")))
+    the_rest = _with_probes(classed.withColumn("root", F.coalesce("root", "text_key")))
+    crowds = the_rest.where("is_crowd")
+    if not crowds.isEmpty():
+        rivals = _with_probes(rival_hoods(crowds, profiles, threshold))
+        the_rest = the_rest.where("NOT is_crowd").unionByName(rivals)
+    return connected_components(roots.union(_verified_links(the_rest, profiles, threshold)))
+
+
+def _with_probes(members: DataFrame) -> DataFrame:
+    """The members of the hoods with several classes. All outside the largest class are probes.
+
+    A hood ``is_crowd`` if its probes do not fit into one cell.
+    """
+    members = store(members)
     mixed = (
-        classed.groupBy("hood", "root")
-        .count()
+        members.groupBy("hood", "root")
+        .agg(F.sum("size").alias("size"))
         .groupBy("hood")
-        .agg(F.max(F.struct("count", "root"))["root"].alias("largest"), F.count("*").alias("n"))
-        .where("n > 1")
+        .agg(
+            F.max(F.struct("size", "root"))["root"].alias("largest"),
+            (F.sum("size") - F.max("size")).alias("others"),
+        )
+        .where("others > 0")
     )
-    the_rest = lookup(classed, mixed, ["hood"], "inner")
-    the_rest = store(the_rest.selectExpr(*classed.columns, "root <> largest AS is_probe"))
-    return connected_components(roots.union(_verified_links(the_rest, profiles, threshold)))
+    flags = ("root <> largest AS is_probe", f"others > {_CELL_SHINGLES} AS is_crowd")
+    in_mixed = lookup(members, store(mixed), ["hood"], "inner")
+    return store(in_mixed.selectExpr(*members.columns, *flags))
 
 
 def _with_roots(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +22,7 @@ from tractlens.llm.ragged import expand_ranges, from_binary, offsets_of, owners_
 from tractlens.llm.runtime import Columns, map_batches, map_group_pairs, map_groups, slices_by_size
 from tractlens.llm.texts import text_key, whole_text
 from tractlens.llm.weighted_minhash import mix
-from tractlens.llm.words import split_words
+from tractlens.llm.words import blank_separators, hash_words
 
 PROFILE_COLUMNS = (
     "text_key binary, shingles array<bigint>, weights array<double>, "
@@ -43,7 +43,8 @@ def weighted_profiles(docs: DataFrame, shingle_words: int, min_shared: float) ->
 
     A shingle weighs ``tf * (1 + ln((1 + N) / (1 + df)))``. ``N`` and ``df`` count distinct texts,
     so the weights are the same with exact copies as without. ``shingles`` lists those that another
-    text has too. The others can match nothing, and only their sum, ``own_weight``, is kept.
+    text has too, in one order for all texts with the rarest first. The others can match nothing,
+    and only their sum, ``own_weight``, is kept.
 
     Words are compared in lower case and without ASCII punctuation. A text with fewer words than a
     shingle is a single shingle, and a text without words has no profile.
@@ -55,7 +56,7 @@ def weighted_profiles(docs: DataFrame, shingle_words: int, min_shared: float) ->
     parts = max(math.ceil((size or 0) / _BLOCK_BYTES), cores)
 
     blocks = (
-        map_batches(texts, _hash_words, "text_key binary, words binary")
+        map_batches(texts, _pack_words, "text_key binary, words binary")
         .withColumn("block", F.pmod(F.xxhash64("text_key"), F.lit(parts)).cast("int"))
         .repartition(parts, "block")
         .dropDuplicates(["block", "text_key"])
@@ -87,7 +88,8 @@ class _Shingled(NamedTuple):
 
     @classmethod
     def of(cls, block: pa.Table, shingle_words: int) -> "_Shingled":
-        words, offsets = from_binary(block["words"], np.uint32)
+        unpack = zstandard.ZstdDecompressor().decompress
+        words, offsets = hash_words([*map(unpack, block["words"].to_pylist())])
         lengths = np.diff(offsets)
         counts = np.maximum(lengths - shingle_words + 1, np.minimum(lengths, 1))
         # Zeros after each text fill up the single shingle of a short one.
@@ -101,18 +103,16 @@ class _Shingled(NamedTuple):
         return cls(hashes, pairs >> 32, pairs & 0xFFFFFFFF, tf)
 
 
-def _hash_words(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """Each text as 32-bit hashes of its words. Copies within a task are not passed on."""
-    seen = set()
+def _pack_words(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """Each text's words, which take less room compressed than hashed, without the task's copies."""
+    seen, pack = set(), zstandard.ZstdCompressor(level=1).compress
     for part in slices_by_size(batches, "text", _BLOCK_BYTES):
         keys = part["text_key"].to_pylist()
         rows = {key: row for row, key in enumerate(keys) if key not in seen}
         seen = set(keys) if len(seen) > _REMEMBERED_TEXTS else seen.union(keys)
         fresh = part.take(np.fromiter(rows.values(), np.int64))
-        terms, codes, offsets = split_words(pc.utf8_lower(fresh["text"]))
-        spelled = terms.cast(pa.binary()).to_numpy(zero_copy_only=False)
-        hashes = np.fromiter(map(xxhash.xxh32_intdigest, spelled), np.uint32)
-        yield {"text_key": fresh["text_key"], "words": to_binary(hashes[codes], offsets)}
+        texts = pc.utf8_lower(fresh["text"]).cast(pa.binary()).to_pylist()
+        yield {"text_key": fresh["text_key"], "words": [*map(pack, map(blank_separators, texts))]}
 
 
 def _count_block(shingle_words: int, buckets: int, block: pa.Table) -> Columns:
@@ -146,12 +146,13 @@ def _weigh_block(
     total = np.bincount(text, weights, len(block))
     own = np.bincount(text, weights * (df == 1), len(block))
     is_chosen = (total > 0) & (total - own >= min_shared * total)
-    is_listed = is_chosen[text] & (df > 1)
-    offsets = offsets_of(np.bincount(text[is_listed], minlength=len(block))[is_chosen])
+    listed = np.flatnonzero(is_chosen[text] & (df > 1))
+    listed = listed[np.lexsort((df[listed], text[listed]))]
+    offsets = offsets_of(np.bincount(text[listed], minlength=len(block))[is_chosen])
     return {
         "text_key": block["text_key"].filter(is_chosen),
-        "shingles": pa.ListArray.from_arrays(offsets, hashes[shingle[is_listed]].view(np.int64)),
-        "weights": pa.ListArray.from_arrays(offsets, weights[is_listed]),
+        "shingles": pa.ListArray.from_arrays(offsets, hashes[shingle[listed]].view(np.int64)),
+        "weights": pa.ListArray.from_arrays(offsets, weights[listed]),
         "own_weight": own[is_chosen],
         "total_weight": total[is_chosen],
     }

@@ -11,6 +11,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tractlens.llm.runtime import store
 from tractlens.operators.joins import lookup
 
 # Two texts can be similar only if their grades add up to less than this.
@@ -21,10 +22,12 @@ GRADES = 16
 _STRATA = 2 * (GRADES + 1)
 
 
-def grades_of(own: np.ndarray, total: np.ndarray, threshold: float) -> np.ndarray:
+def grades_of(
+    own: np.ndarray, total: np.ndarray, threshold: float, grades: int = GRADES
+) -> np.ndarray:
     """The grades of texts with so much weight of their own, and in total."""
     share_of_room = own / (total - own) * threshold / (1 - threshold)
-    return np.clip(share_of_room * GRADES, 0, GRADES).astype(np.int32)
+    return np.clip(share_of_room * grades, 0, grades).astype(np.int32)
 
 
 def deal_into_cells(members: DataFrame, cell_size: int) -> DataFrame:
@@ -51,7 +54,7 @@ def deal_into_cells(members: DataFrame, cell_size: int) -> DataFrame:
         return (is_probe | other["is_probe"]) & (grade + other["grade"] < GRADES)
 
     cells = F.filter("strata", lambda other: other["first"] == stratum)[0]["cells"]
-    dealt = lookup(members, layouts, ["hood"], "inner").select(
+    dealt = lookup(members, store(layouts), ["hood"], "inner").select(
         *members.columns,
         (stratum + _STRATA * F.pmod(F.xxhash64("text_key"), cells)).alias("cell"),
         F.filter("strata", can_link).alias("partners"),

@@ -5,8 +5,10 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from xxhash import xxh3_64_intdigest
 
 from tractlens.llm.ragged import from_binary, offsets_of, to_binary
+from tractlens.llm.weighted_minhash import mix
 
 # A word of a text in which A-Z have been lower-cased.
 WORD_PATTERN = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -16,6 +18,10 @@ _WORD_BYTES = bytes(
     byte if byte >= 0x80 or chr(byte).isalnum() else ord(" ") for byte in range(256)
 ).lower()
 
+# Words up to so many bytes are hashed all at once, eight bytes at a time under one of these masks.
+_SHORT_WORD_BYTES = 64
+_FIRST_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
+
 
 class Words(NamedTuple):
     """The words of some texts: text ``i`` has ``terms[codes[offsets[i] : offsets[i + 1]]]``."""
@@ -34,3 +40,25 @@ def split_words(texts: pa.Array) -> Words:
     encoded = split.values.filter(is_word).dictionary_encode()
     word_offsets = offsets_of(is_word)[split.offsets.to_numpy()]
     return Words(encoded.dictionary, encoded.indices.to_numpy(), word_offsets)
+
+
+def blank_separators(text: bytes) -> bytes:
+    """A UTF-8 text with the words of :func:`split_words`, and blanks for all between them."""
+    return text.translate(_WORD_BYTES)
+
+
+def hash_words(blanked: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The flat 64-bit hashes of the words of blanked texts, and the offsets of each text's."""
+    data = np.frombuffer(b" " + b" ".join(blanked) + b" " * 8, np.uint8)
+    starts, ends = np.flatnonzero(np.diff(data == ord(" "))).reshape(-1, 2).T + 1
+    eights = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+    lengths = ends - starts
+    hashes = mix(eights[starts] & _FIRST_BYTES.take(lengths, mode="clip"))
+    longer = np.flatnonzero(lengths > 8)
+    for done in range(8, _SHORT_WORD_BYTES, 8):
+        rest = lengths[longer] - done
+        part = eights[starts[longer] + done] & _FIRST_BYTES.take(rest, mode="clip")
+        hashes[longer] = mix(hashes[longer] + part)
+        longer = longer[rest > 8]
+    hashes[longer] = [xxh3_64_intdigest(data[starts[no] : ends[no]]) for no in longer]
+    return hashes, np.searchsorted(starts, offsets_of([len(text) + 1 for text in blanked]))
