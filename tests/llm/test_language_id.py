@@ -1,12 +1,14 @@
 import random
 import zlib
 
+import pyarrow as pa
 import pytest
+import zstandard
 
 from tests.llm.support import documents, prose, sample_rows, table
-from tests.support import rows_of
+from tests.support import rows_of, write_tables
 from tractlens.errors import FitError
-from tractlens.llm import jobs, language_id
+from tractlens.llm import jobs
 from tractlens.llm.language_id import build_dictionaries, identify_languages
 
 # Three made-up languages, two of them with the same letters.
@@ -49,6 +51,26 @@ def test_held_out_labels_are_not_learned(spark):
     assert rows_of(judged.select("lang_pred").distinct()) == [("aa",)]
 
 
+def test_the_choice_is_that_of_plainly_compressing_with_each_dictionary(spark, dictionaries):
+    def size(content: str, language: str) -> int:
+        raw = zstandard.ZstdCompressionDict(dictionaries[language], zstandard.DICT_TYPE_RAWCONTENT)
+        return len(zstandard.ZstdCompressor(19, raw).compress(content.encode()))
+
+    pairs = [(one, other) for one in VOCABULARIES for other in VOCABULARIES] * 5
+    texts = [f"{written_in(a, no, 80)} {written_in(b, no, 15)}" for no, (a, b) in enumerate(pairs)]
+    expected = [min((size(each, lang), lang) for lang in dictionaries)[1] for each in texts]
+    assert [row[0] for row in verdicts(spark, texts, dictionaries)] == expected
+
+
+def test_null_and_repeated_ids_are_all_reported(spark, tmp_path):
+    langs = ["aa", "bb", "bb", "cc"]
+    docs = {"doc_id": [None, 1, 1, 1], "lang": langs, "text": [written_in(x, 0) for x in langs]}
+    found = jobs.document_languages(spark, write_tables(tmp_path, documents=pa.table(docs)))
+    assert rows_of(found, "doc_id", "held_out", "lang_pred") == [
+        (1, False, "bb"), (1, False, "bb"), (1, False, "cc"), (None, False, "aa")
+    ]
+
+
 def test_the_whole_text_decides(spark, dictionaries):
     assert list(dictionaries) == list(VOCABULARIES)
     long = f"{written_in('aa', 0, 5000)} {written_in('bb', 0, 60_000)}"
@@ -72,11 +94,10 @@ def test_one_language_or_none(spark, dictionaries):
     assert verdicts(spark, [], dictionaries) == []
 
 
-def test_dictionaries_are_bounded_and_ignore_copies(spark, monkeypatch):
+def test_dictionaries_are_bounded_and_ignore_copies(spark):
     rows = [("aa", "often rare"), ("aa", "often"), *[("aa", "copied")] * 50, ("bb", "b" * 99)]
     built = build_dictionaries(labelled(spark, rows), dictionary_bytes=6)
     assert built == {"aa": b"often ", "bb": b"bbbbb "}
     assert build_dictionaries(labelled(spark, [("aa", "Tiny")])) == {"aa": b"tiny "}
-    monkeypatch.setattr(language_id, "MAX_LANGUAGES", 1)
     with pytest.raises(FitError):
-        build_dictionaries(labelled(spark, rows))
+        build_dictionaries(labelled(spark, rows), max_languages=1)

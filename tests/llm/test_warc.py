@@ -4,10 +4,11 @@ import hashlib
 import zlib
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
 from tests.llm.support import pages, sample_rows, text
-from tests.support import rows_of
+from tests.support import rows_of, write_tables
 from tractlens.errors import PublishError, SourceError
 from tractlens.llm import jobs, shard_files
 from tractlens.llm.warc import read_archives, resolve_revisits, write_archives
@@ -39,6 +40,18 @@ def test_the_sample_reads_back(spark, sample_dir):
     ]
 
 
+def test_repeated_payloads_refer_to_the_page_that_brute_force_finds(spark, tmp_path):
+    rows = [*ROWS, (300, None, None), (301, "", "")]
+    rows += [(no, *ROWS[0][1:]) for no in range(302, 400)]
+    folder = write_tables(tmp_path, pages=pa.table([*zip(*rows)], ["page_id", "url", "html"]))
+    payloads, expected = {page_id: (html or "").encode() for page_id, _, html in rows}, []
+    for page_id, payload in payloads.items():
+        last = max(other for other in payloads if payloads[other] == payload)
+        kind = ("response", None) if last == page_id else ("revisit", last)
+        expected.append((page_id, len(payload), digest_of(payload), *kind))
+    assert rows_of(jobs.archive_pages(spark, folder).drop("file")) == expected
+
+
 def test_files_are_sorted_rolled_and_well_formed(spark, output_dir):
     manifest = sorted(write_archives(pages(spark, ROWS), output_dir, **SMALL_FILES).collect())
     assert len(manifest) > len({entry.file[:11] for entry in manifest}) > 3

@@ -22,9 +22,6 @@ from tractlens.llm.texts import whole_text
 
 UNDETERMINED = "und"
 
-# Bounds what is collected and broadcast to this many dictionaries.
-MAX_LANGUAGES = 1000
-
 _VERDICT_COLUMNS = "lang_pred string, score double, rejected boolean"
 _SLICE_BYTES = 4 * 1024**2
 
@@ -42,20 +39,25 @@ _WORD_BYTES = bytes(byte if byte >= 0x80 or chr(byte).isalpha() else 0x20 for by
 
 
 def build_dictionaries(
-    labelled: DataFrame, dictionary_bytes: int = 64_000, sample_docs: int = 2000
+    labelled: DataFrame,
+    dictionary_bytes: int = 64_000,
+    sample_docs: int = 2000,
+    max_languages: int = 1000,
 ) -> dict[str, bytes]:
     """A dictionary for each non-null ``lang``, from the ``text`` of its documents.
 
     A language is learned from at most ``sample_docs`` distinct texts, chosen by their hash. Its
     words are ranked by the texts that use them, and the most used stand last, where they are
     cheapest to refer to. Texts without a letter are ignored; no texts give no dictionaries.
+
+    The dictionaries are collected and broadcast, so more than ``max_languages`` labels are refused.
     """
     usable = labelled.select(F.col("lang").cast("string"), whole_text())
     usable = usable.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     usable = usable.withColumn("draw", F.xxhash64("text") / 2.0**64 + 0.5)
-    sizes = usable.groupBy("lang").agg(F.approx_count_distinct("draw")).take(MAX_LANGUAGES + 1)
-    if len(sizes) > MAX_LANGUAGES:
-        raise FitError(f"There are over {MAX_LANGUAGES} different language labels.")
+    sizes = usable.groupBy("lang").agg(F.approx_count_distinct("draw")).take(max_languages + 1)
+    if len(sizes) > max_languages:
+        raise FitError(f"There are over {max_languages} different language labels.")
     if not sizes:
         return {}
 
