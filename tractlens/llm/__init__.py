@@ -4,5 +4,5 @@ Each operator takes and returns DataFrames and has a module of its own; :mod:`tr
 applies them to the tables of a data folder. Nothing else in the library depends on this package.
 
 All operators read only the columns that they name, so further columns never clash with theirs, and
-all treat a null text as an empty one.
+all process a text of any length whole. A null text counts as an empty one, except in a manifest.
 """

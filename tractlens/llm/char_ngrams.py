@@ -62,4 +62,5 @@ def _distinct(parts: list[np.ndarray], kind: str | None = None) -> np.ndarray:
 @cache
 def _word_characters() -> np.ndarray:
     """Which code points are letters, marks or digits. The last entry stands for all higher ones."""
-    return np.array([unicodedata.category(chr(point))[0] in "LMN" for point in range(2**16)] + [True])
+    categories = (unicodedata.category(chr(point)) for point in range(2**16))
+    return np.array([*(category[0] in "LMN" for category in categories), True])

@@ -1,10 +1,11 @@
 """A Merkle manifest of a corpus, from which any document can be proved to belong to it.
 
-The documents of each source form a tree, and the roots of these trees, the subroots, form the crown,
-whose root stands for the corpus. Only every few levels are stored, as checkpoints. Between two
-checkpoints a tree falls into aligned subtrees of bounded size. To extract proofs, a task regenerates
-the interior of such a subtree from its stored descendants, emits the siblings along the wanted paths
-and discards the rest. The path above a subtree is worked out once for all that lies in it.
+The documents of each source form a tree, and the roots of these trees, the subroots, form the
+crown, whose root stands for the corpus. Only every few levels are stored, as checkpoints. Between
+two checkpoints a tree falls into aligned subtrees of bounded size. To extract proofs, a task
+regenerates the interior of such a subtree from its stored descendants, emits the siblings along the
+wanted paths and discards the rest. The path above a subtree is worked out once for all that lies in
+it.
 
 All digests are SHA-256 as lower-case hex, and a node is the digest of its children's, concatenated.
 """
@@ -35,11 +36,12 @@ _SUBROOTS, _HEAD = "merkle_subroots", "merkle_head"
 _HEAD_COLUMNS = (
     "root string, arity int, stride int, fields array<string>, source_height int, crown_height int"
 )
+_PATH_COLUMNS = f"tree bigint, proof {PROOF_TYPE}"
 _NODE = ("tree", "height", "position", "digest")
 
 
 def leaf_digest(fields: Sequence[str] = LEAF_FIELDS) -> Column:
-    """The digest of a row: each field as its UTF-8 length, a colon and its text, or ``-`` if null."""
+    """A row's digest: of each field as its UTF-8 length, a colon and its text, or ``-`` if null."""
     texts = (F.col(name).cast("string") for name in fields)
     framed = (F.concat(F.octet_length(text).cast("string"), F.lit(":"), text) for text in texts)
     return F.sha2(F.concat(*(F.coalesce(field, F.lit("-")) for field in framed)), 256)
@@ -146,11 +148,11 @@ class MerkleManifest:
         return cls(release, root, Shape(arity, stride), tuple(fields), *heights)
 
     def subroots(self) -> DataFrame:
-        """Each ``source`` with its ``subroot``, which shows the sources that two corpora differ in."""
+        """Each ``source`` with its ``subroot``. Those show where two corpora differ."""
         return self.release.read(_SUBROOTS).selectExpr("source", "digest AS subroot")
 
     def proofs(self, wanted: DataFrame | None = None) -> DataFrame:
-        """``doc_id``, ``leaf``, ``subroot``, ``root`` and ``proof`` of all leaves, or the wanted ids.
+        """``doc_id``, ``leaf``, ``subroot``, ``root`` and ``proof`` of all, or the wanted, ids.
 
         Only the subtrees on the paths of those leaves are regenerated.
         """
@@ -187,9 +189,10 @@ class MerkleManifest:
     def _prove(self, requests: DataFrame) -> DataFrame:
         """Add the proofs to rows that name a leaf by ``tree`` and ``position``."""
         subroots = self.release.read(_SUBROOTS)
-        sources = subroots.join(requests.selectExpr("tree AS source_tree").distinct(), "source_tree")
+        trees = requests.selectExpr("tree AS source_tree").distinct()
+        sources = subroots.join(trees, "source_tree")
         sources = store(sources.selectExpr("tree", "position", "source_tree", "digest AS subroot"))
-        no_path = literal_table(self.release.spark, [(_CROWN, [])], f"tree long, proof {PROOF_TYPE}")
+        no_path = literal_table(trees.sparkSession, [(_CROWN, [])], _PATH_COLUMNS)
         crowned = self._descend(subroots, self.crown_height, sources, no_path)
         above = store(crowned.selectExpr("source_tree AS tree", "subroot", "proof"))
         proved = self._descend(self.release.read(_LEAVES), self.source_height, requests, above)
@@ -198,7 +201,7 @@ class MerkleManifest:
     def _descend(
         self, leaves: DataFrame, height: int, requests: DataFrame, above: DataFrame
     ) -> DataFrame:
-        """Extend each tree's ``proof`` in ``above`` down to the requests, checkpoint by checkpoint."""
+        """Extend each tree's ``proof`` in ``above`` through the checkpoints to the requests."""
         shape, paths = self.shape, None
         for level in reversed(shape.stored_levels(height)):
             if level:
@@ -253,7 +256,7 @@ def _regenerated(nodes: DataFrame, level: int, shape: Shape) -> DataFrame:
     def parents(children: str) -> Column:
         firsts = F.sequence(F.lit(1), F.size(children), F.lit(shape.arity))
         return F.transform(
-            firsts, lambda first: F.sha2(F.array_join(F.slice(children, first, shape.arity), ""), 256)
+            firsts, lambda at: F.sha2(F.array_join(F.slice(children, at, shape.arity), ""), 256)
         )
 
     in_order = F.sort_array(F.collect_list(F.struct("position", "digest")))
@@ -270,7 +273,7 @@ def _regenerated(nodes: DataFrame, level: int, shape: Shape) -> DataFrame:
 
 
 def _steps(foot: Column, shape: Shape) -> Column:
-    """The steps of a proof through a regenerated subtree, from the node at this place of its foot."""
+    """The steps of a proof through a regenerated subtree, from this place of its foot."""
 
     def step(no: int) -> Column:
         nodes, place = F.col("levels")[no], F.floor(foot / shape.arity**no).cast("int")

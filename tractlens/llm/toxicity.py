@@ -172,7 +172,7 @@ def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
 def _known_features(
     model: ToxicityModel, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """Slices of rows, with the pairs of a row and the place in the model of a feature that it has."""
+    """Slices of rows, with each pair of a row and the place in the model of a feature of it."""
     features, is_known = np.array(model.features, np.int64), np.zeros(FEATURES, bool)
     is_known[features] = True
     for part in slices_by_size(batches, "text", _SLICE_BYTES):
