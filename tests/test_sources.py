@@ -6,6 +6,7 @@ All file contents here, downloads and malformed ones included, are made up for t
 import bz2
 import gzip
 from decimal import Decimal
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -20,7 +21,7 @@ from tractlens.schemas import schema_of
 from tractlens.sources.releases import current_release, publishing, superseded_folders
 from tractlens.sources.tables import Tables
 from tractlens.sources.text_lines import read_numbered_lines
-from tractlens.sources.workspace import literal_table, materialize, settle, shared_folder
+from tractlens.sources.workspace import distil, literal_table, materialize, settle, shared_folder
 
 
 def publish_range(spark, location: str, size: int) -> None:
@@ -126,6 +127,16 @@ def test_scratch_tables_go_to_the_sessions_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in path
 
 
+def test_distilling_removes_only_the_tables_made_on_the_way(spark):
+    def tables() -> set[Path]:
+        return set(Path(spark.conf.get("spark.checkpoint.dir")).rglob("_SUCCESS"))
+
+    earlier, before = materialize(spark.range(3)), tables()
+    result = distil(spark, lambda: materialize(earlier.where("id > 0")).where("id < 2"))
+    assert rows_of(result) == [(1,)] and earlier.count() == 3
+    assert before < tables() and len(tables() - before) == 1
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(TractlensError, match="spark.checkpoint.dir"):

@@ -109,5 +109,9 @@ class Folder:
             stream.close()
         return not self.has(name) and self._files.rename(draft, self._path(name))
 
+    def remove(self) -> None:
+        """Remove the folder with all that is in it. It must be one that this run has made."""
+        self._files.delete(self._root, True)
+
     def _path(self, name: str):
         return self._path_class(self._root, name)

@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -12,12 +13,16 @@ from pyspark.sql.types import StructType
 
 from tractlens.errors import TractlensError
 from tractlens.session import default_settings
+from tractlens.sources.filesystem import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # Otherwise a small cached aggregate keeps every shuffle partition, and each use runs as many tasks.
 _CACHE_SETTINGS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
+# While a result is being distilled, the folder that takes the tables made on the way to it.
+_passing_folder: ContextVar[str | None] = ContextVar("passing_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors reach. Only a local session falls back on a temporary one."""
@@ -36,16 +41,35 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
+def new_table_folder(spark: SparkSession, label: str) -> str:
+    """An unused path for an intermediate table, which :func:`distil` may remove again."""
+    passing = _passing_folder.get()
+    return f"{passing}/{label}-{uuid.uuid4().hex}" if passing else new_folder(spark, label)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, into a table in the shared folder.
 
     The result has no lineage, outlives any executor, and has a real size to plan joins with.
     """
-    path = new_folder(rows.sparkSession, "scratch")
+    path = new_table_folder(rows.sparkSession, "scratch")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def distil(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize a result, and remove the intermediate tables that were made to compute it."""
+    passing = new_folder(spark, "passing")
+    token = _passing_folder.set(passing)
+    try:
+        rows = compute()
+    finally:
+        _passing_folder.reset(token)
+    result = materialize(rows)
+    Folder(spark, passing).remove()
+    return result
+
+
 def settle(rows: DataFrame, most_rows: int = 2000) -> DataFrame:
     """Narrow rows as a literal table if they are few, as expected. More are computed into files."""
     few = rows.limit(most_rows + 1).toArrow()
