@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from tests.llm.support import documents, prose, table, text
+from tests.llm.support import documents, plan_of, prose, stored_plans, table, text
 from tests.support import assert_same_rows, rows_of, run_sql
 from tractlens.llm import jobs, jobs_sql, phrase_index
 from tractlens.llm.decontamination import drop_contaminated, find_contamination
@@ -39,8 +39,9 @@ def test_the_sample_agrees_with_sql(spark, sample_dir):
 
 
 @pytest.mark.parametrize("slop", [0, 1, 3])
-def test_matches_equal_brute_force_across_segments_and_blocks(spark, monkeypatch, slop):
-    monkeypatch.setattr(phrase_index, "_PHRASE_BLOCK_BYTES", 300)
+def test_matches_equal_brute_force_across_segments_and_bundles(spark, settings, monkeypatch, slop):
+    monkeypatch.setattr(phrase_index, "_BUNDLE_PHRASES", 3)
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "5"})
     draw = random.Random(slop)
     docs = [draw.choices("aaabbcdef", k=draw.randint(0, 30)) for _ in range(150)]
     items = {no: draw.choices("aabcdefg", k=draw.randint(3, 7)) for no in range(5, 17)}
@@ -60,6 +61,18 @@ def test_a_stored_index_answers_phrases_with_positions(spark, output_dir):
     assert near == [("x", 2, 4), ("y", 5, 8)]
 
 
+def test_a_large_benchmark_takes_one_scan_of_the_index(spark, settings, monkeypatch):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.maxMetadataStringLength": 999})
+    items = benchmark(spark, [(no, text(no, 40)) for no in range(8000)])
+    rows = [(1, None), (2, f"{text(7, 25)} {text(7999, 10)}"), (3, text(8, 9))]
+    index, plans = PhraseIndex.build(documents(spark, rows)), stored_plans(monkeypatch)
+    found = find_contamination(index, items)
+    assert sorted(found.collect()) == [(1, 0, 0, []), (2, 35, 35, ["7", "7999"]), (3, 9, 0, [])]
+
+    scans = [line for line in "\n".join([*plans, plan_of(found)]).split("\n") if "Scan" in line]
+    assert sum("/index-" in line and "gaps#" in line for line in scans) == 1
+
+
 def test_odd_rows(spark):
     item = prose(1, 14)
     leak, almost = " ".join(item[2:12]).upper(), " ".join(item[:9])

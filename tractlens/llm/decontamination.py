@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tractlens.llm.phrase_index import PhraseIndex
-from tractlens.llm.runtime import store
+from tractlens.llm.runtime import store_alone
 from tractlens.llm.texts import text_key, whole_text
 from tractlens.llm.words import WORD_PATTERN
 from tractlens.operators.joins import lookup
@@ -35,7 +35,7 @@ def find_contamination(
     have so many foreign words in it, which then count as hit.
 
     Items that share an id count as one. An item with a null id hits words but is not listed. An
-    empty benchmark hits nothing.
+    empty benchmark hits nothing, and an empty index gives no rows. A null text has no words.
     """
     document = ["segment", "doc_no"]
     matches = index.search(benchmark_windows(benchmark, window_words), slop)
@@ -64,8 +64,12 @@ def find_contamination(
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = 10) -> DataFrame:
     """The rows whose text holds no benchmark window, with all their columns."""
-    index = PhraseIndex.build(docs.select(text_key(), "text"), key="text_key")
-    verdicts = find_contamination(index, benchmark, window_words)
-    contaminated = store(verdicts.where("n_hit > 0").selectExpr("key AS text_key").distinct())
+
+    def find_keys() -> DataFrame:
+        index = PhraseIndex.build(docs.select(text_key(), "text"), key="text_key")
+        verdicts = find_contamination(index, benchmark, window_words)
+        return verdicts.where("n_hit > 0").selectExpr("key AS text_key").distinct()
+
+    contaminated = store_alone(docs.sparkSession, find_keys)
     rows = docs.select(text_key(), F.struct("*").alias("row"))
     return lookup(rows, contaminated, ["text_key"], "left_anti").select("row.*")

@@ -2,31 +2,37 @@
 
 The index is partitioned by document: a few megabytes of text form a segment, with a posting list
 for each of its terms. However frequent a term is, no list outgrows its segment, and building takes
-no shuffle. A search brings together only the lists of the terms that its phrases use.
+no shuffle. A search scans the index once, for the lists of the terms that its phrases use. Each
+phrase is joined to the segments that have its rarest term, and there its lists are intersected.
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast, TaskContext
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tractlens.llm.bloom import possibly_wanted
 from tractlens.llm.ragged import expand_ranges, from_binary, offsets_of, slabs, to_binary
-from tractlens.llm.runtime import Columns, map_batches, map_groups, slices_by_size
+from tractlens.llm.runtime import Columns, map_batches, slices_by_size, store
 from tractlens.llm.texts import whole_text
 from tractlens.llm.words import split_words
-from tractlens.sources.workspace import new_folder
+from tractlens.operators.joins import lookup
+from tractlens.sources.workspace import literal_table, new_table_folder
 
 MATCH_COLUMNS = "segment bigint, doc_no int, item_id string, start bigint, end bigint"
 
-# Phrases are sent to the executors in blocks of about so many bytes, each against all segments.
-_PHRASE_BLOCK_BYTES = 32 * 1024**2
+# Phrases with the same rarest term travel together, up to so many in one row.
+_BUNDLE_PHRASES = 4096
+
+# No word is empty, so this name can stand for the row that lists a segment's documents.
+_DOCUMENTS = ""
 
 # A task follows so many occurrences of rarest terms at a time.
 _CANDIDATES_PER_PASS = 500_000
@@ -54,7 +60,8 @@ class PhraseIndex:
         """Index every word of every ``text``, by default into the cluster's shared folder.
 
         Each row is a document of its own, whether its key is null or repeated. A null text has no
-        words. A text longer than ``segment_bytes`` is a segment by itself.
+        words. A text longer than ``segment_bytes`` is a segment by itself. No rows give an empty
+        index, and other columns are ignored, whatever their names.
         """
         spark, key_type = docs.sparkSession, docs.schema[key].dataType.simpleString()
         columns = (
@@ -62,7 +69,7 @@ class PhraseIndex:
             f"doc_keys array<{key_type}>, doc_offsets array<bigint>"
         )
         texts = docs.select(F.col(key).alias("key"), whole_text())
-        location = location or new_folder(spark, "index")
+        location = location or new_table_folder(spark, "index")
         segments = map_batches(texts, partial(_invert, segment_bytes), columns)
         segments.write.parquet(location, compression="zstd")
         return cls(spark.read.schema(columns).parquet(location))
@@ -83,23 +90,34 @@ class PhraseIndex:
         overlapping matches of one item may come merged.
         """
         phrases = phrases.select(F.col("item_id").cast("string"), "words").where("size(words) > 0")
-        size = F.octet_length(F.concat_ws(" ", "item_id", "words")) + 4 * F.size("words")
-        blocks = math.ceil((phrases.agg(F.sum(size)).first()[0] or 1) / _PHRASE_BLOCK_BYTES)
-        block_no = F.pmod(F.xxhash64("item_id", "words"), F.lit(blocks))
-        found = (
-            self._search_block(phrases.where(block_no == no).distinct().toArrow(), slop)
-            for no in range(blocks)
-        )
-        return reduce(DataFrame.union, found)
-
-    def _search_block(self, block: pa.Table, slop: int) -> DataFrame:
-        spark, phrases = self.rows.sparkSession, _Phrases.of(block)
-        # No word is empty, so that name can stand for the row that lists the documents.
-        wanted = pa.table({"wanted": pa.concat_arrays([phrases.terms, pa.array([""])])})
-        is_wanted = F.coalesce("term", F.lit("")) == F.col("wanted")
-        lists = self.rows.join(F.broadcast(spark.createDataFrame(wanted)), is_wanted, "left_semi")
-        search = partial(_search_segment, spark.sparkContext.broadcast(phrases), slop)
-        return map_groups(lists.drop("doc_keys"), "segment", search, MATCH_COLUMNS)
+        phrases = store(phrases.withColumn("phrase_no", F.monotonically_increasing_id()))
+        terms = phrases.select("phrase_no", F.explode(F.array_distinct("words")).alias("term"))
+        listing = literal_table(self.rows.sparkSession, [(_DOCUMENTS,)], "term string")
+        named = self.rows.drop("doc_keys").fillna(_DOCUMENTS, "term")
+        wanted = possibly_wanted(named, terms.select("term").union(listing), "term")
+        lists = store(wanted.withColumn("size", F.length("gaps")))
+
+        held = lists.where("size > 0").select("segment", "term", "size")
+        routed = lookup(held, store(_bundles(phrases, terms, held)), ["term"], "inner")
+        # A task holds the lists of one segment, and any number of phrases streams past them.
+        both = lists.unionByName(routed.select("segment", "phrases"), allowMissingColumns=True)
+        in_order = both.repartition("segment").sortWithinPartitions("segment", F.isnull("term"))
+        return map_batches(in_order, partial(_search, slop), MATCH_COLUMNS)
+
+
+def _bundles(phrases: DataFrame, terms: DataFrame, held: DataFrame) -> DataFrame:
+    """The ``phrases`` by their rarest ``term``, without those that have a word of no document."""
+    sizes = store(held.groupBy("term").agg(F.sum("size").alias("size")))
+    rarest = F.min(F.struct(F.zeroifnull("size").alias("size"), "term")).alias("rarest")
+    anchors = lookup(terms, sizes, ["term"]).groupBy("phrase_no").agg(rarest)
+    phrase = F.struct("item_id", F.array_join("words", " ").alias("words"))
+    return (
+        phrases.hint("merge")
+        .join(anchors.where("rarest.size > 0"), "phrase_no")
+        .groupBy(F.col("rarest.term").alias("term"), F.expr(f"phrase_no div {_BUNDLE_PHRASES}"))
+        .agg(F.collect_set(phrase).alias("phrases"))
+        .select("term", "phrases")
+    )
 
 
 def _invert(segment_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -126,46 +144,26 @@ def _invert(segment_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[C
         }
 
 
-@dataclass(frozen=True)
-class _Phrases:
-    """A block of phrases, with terms and items numbered.
-
-    ``by_length`` holds for each length the items of such phrases and a matrix of their terms.
-    """
-
-    terms: pa.Array
-    items: pa.Array
-    by_length: list[tuple[np.ndarray, np.ndarray]]
-
-    @classmethod
-    def of(cls, block: pa.Table) -> "_Phrases":
-        words = block["words"].combine_chunks()
-        terms = words.flatten().cast(pa.string()).dictionary_encode()
-        items = block["item_id"].combine_chunks().dictionary_encode("encode")
-        lengths = words.value_lengths().to_numpy()
-        starts, by_length = offsets_of(lengths)[:-1], []
-        for length in np.unique(lengths):
-            chosen = lengths == length
-            matrix = terms.indices.to_numpy()[starts[chosen, None] + np.arange(length)]
-            by_length.append((items.indices.to_numpy()[chosen], matrix))
-        return cls(terms.dictionary, items.dictionary, by_length)
-
-
 class _Postings:
     """The posting lists of one segment, as one sorted array of term and position."""
 
     # Positions of different terms lie so far apart that none passes for a near one of another.
     _SPACING = 2**34
 
-    def __init__(self, lists: pa.Table, terms: pa.Array):
-        numbers = pc.index_in(lists["term"], terms).to_numpy().astype(np.int64)
-        gaps, offsets = from_binary(lists["gaps"].take(np.argsort(numbers)), "<u4")
-        numbers, counts, running = np.sort(numbers), np.diff(offsets), offsets_of(gaps)
+    def __init__(self, rows: pa.Table):
+        lists = rows.filter(rows["gaps"].is_valid())
+        self.doc_offsets = pc.list_flatten(rows["doc_offsets"]).to_numpy()
+        self._terms = lists["term"].combine_chunks()
+        gaps, offsets = from_binary(lists["gaps"], "<u4")
+        numbers, counts, running = np.arange(len(lists)), np.diff(offsets), offsets_of(gaps)
         keys = running[1:] + np.repeat(numbers * self._SPACING - running[offsets[:-1]], counts)
-        self._keys = np.concatenate([[-self._SPACING], keys, [len(terms) * self._SPACING]])
-        self.counts = np.zeros(len(terms), np.int64)
-        self.counts[numbers] = counts
-        self._firsts = offsets_of(self.counts) + 1
+        self._keys = np.concatenate([[-self._SPACING], keys, [len(lists) * self._SPACING]])
+        self.counts = np.append(counts, 0)
+        self._firsts = offsets + 1
+
+    def numbers(self, words: pa.Array) -> np.ndarray:
+        """The words as numbered terms. All that the segment lacks are one without positions."""
+        return pc.index_in(words, self._terms).fill_null(len(self._terms)).to_numpy()
 
     def positions(self, terms: np.ndarray) -> np.ndarray:
         """The whole lists of the terms, one after the other."""
@@ -184,16 +182,37 @@ class _Postings:
         return np.maximum(found, -self._SPACING // 2)
 
 
-def _search_segment(shared: Broadcast, slop: int, rows: pa.Table) -> Columns:
-    phrases: _Phrases = shared.value
-    postings = _Postings(rows.filter(rows["term"].is_valid()), phrases.terms)
-    doc_offsets = pc.list_flatten(rows["doc_offsets"]).to_numpy()
+def _search(slop: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for segment, runs in groupby(_runs(batches), lambda run: run["segment"][0].as_py()):
+        lists, postings = [], None
+        for run in runs:
+            if run["term"][0].is_valid:
+                lists.append(run)
+            else:
+                postings = postings or _Postings(pa.Table.from_batches(lists))
+                yield _find(segment, postings, run["phrases"].flatten(), slop)
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches cut so that each has either lists or phrases, of one segment."""
+    for batch in batches:
+        is_list = batch["term"].is_valid().to_numpy(zero_copy_only=False)
+        cuts = np.flatnonzero(np.diff(batch["segment"].to_numpy()) | np.diff(is_list)) + 1
+        yield from (batch[start:end] for start, end in pairwise([0, *cuts, len(batch)]))
+
+
+def _find(segment: int, postings: _Postings, phrases: pa.StructArray, slop: int) -> Columns:
+    words, doc_offsets = pc.split_pattern(phrases.field("words"), " "), postings.doc_offsets
+    terms, lengths = postings.numbers(words.flatten()), words.value_lengths().to_numpy()
+    item_ids = phrases.field("item_id").dictionary_encode("encode")
 
     def doc_of(positions: np.ndarray) -> np.ndarray:
         return np.searchsorted(doc_offsets, positions, "right") - 1
 
     found = [np.zeros((3, 0), np.int64)]
-    for items, matrix in phrases.by_length:
+    for length in np.unique(lengths):
+        items = item_ids.indices.to_numpy()[lengths == length]
+        matrix = terms[offsets_of(lengths)[:-1][lengths == length, None] + np.arange(length)]
         fewest = postings.counts[matrix].min(axis=1)
         possible = np.flatnonzero(fewest)
         for part in slabs(fewest[possible], _CANDIDATES_PER_PASS):
@@ -204,9 +223,9 @@ def _search_segment(shared: Broadcast, slop: int, rows: pa.Table) -> Columns:
     item, first, last = _merge(*np.concatenate(found, axis=1))
     doc_no = doc_of(first)
     return {
-        "segment": pa.repeat(rows["segment"][0], len(item)),
+        "segment": np.full(len(item), segment),
         "doc_no": doc_no,
-        "item_id": phrases.items.take(item),
+        "item_id": item_ids.dictionary.take(item),
         "start": first - doc_offsets[doc_no],
         "end": last + 1 - doc_offsets[doc_no],
     }

@@ -18,7 +18,7 @@ import tractlens
 from tractlens.llm.ragged import slabs
 from tractlens.session import default_settings
 from tractlens.sources.filesystem import Folder
-from tractlens.sources.workspace import materialize, new_folder
+from tractlens.sources.workspace import distil, materialize, new_folder
 
 # What a task function returns: arrays or lists of one length, by column name.
 Columns = Mapping[str, object]
@@ -38,6 +38,12 @@ def store(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def store_alone(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Like :func:`store`, but also free the tables that ``compute`` stored on its way."""
+    with default_settings(spark, WRITE_SETTINGS):
+        return distil(spark, compute)
+
+
 def map_batches(
     rows: DataFrame,
     function: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]],
