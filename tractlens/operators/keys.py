@@ -1,12 +1,13 @@
 """Ids and positions for tables too large to number in one task."""
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tractlens.operators.joins import lookup
-from tractlens.sources.workspace import literal_table, materialize
+from tractlens.sources.workspace import materialize
 
 _SLOTS = 2**40
 
@@ -56,10 +57,9 @@ def row_numbers(rows: DataFrame, order: Sequence[str | Column], name: str) -> Da
     shifts, last_number = [], 0
     for partition, size, last_position in sorted(partitions):
         last_number += size
-        shifts.append((partition, last_number - last_position))
-    return ordered.join(
-        literal_table(rows.sparkSession, shifts, "_partition int, _shift bigint"), "_partition"
-    ).select(*rows.columns, (F.col("_position") + F.col("_shift")).alias(name))
+        shifts += [0] * (partition - len(shifts)) + [last_number - last_position]
+    shift = F.from_json(F.lit(json.dumps(shifts)), "array<bigint>")[F.col("_partition")]
+    return ordered.select(*rows.columns, (F.col("_position") + shift).alias(name))
 
 
 def positions_within(
