@@ -6,8 +6,8 @@ prefixes at once, and ``grouping_id`` tells their depth. A later block is keyed
 the block before it ended. A node's id is the exclusive or of its turns' ids, so that key is known
 beforehand, and all blocks go through the same aggregation, however long a conversation is.
 
-Sums over subtrees take a second rollup. Each node is credited to its smallest member. A subtree then
-holds just what its members are credited with from its depth on.
+Sums over subtrees take a second rollup. Each node is credited to its smallest member. A subtree
+then holds just what its members are credited with from its depth on.
 """
 
 from collections.abc import Callable, Sequence
@@ -36,11 +36,11 @@ _BLOCK_KEY = ["conv_id", "block"]
 class PrefixTrie:
     """A trie's ``nodes``, and in ``ends`` each ``conv_id`` with the ``node`` at which it ends.
 
-    A ``node`` is a distinct sequence of ``depth`` first turns, and the conversations that start with
-    it are its members. It has its ``parent`` and these figures:
+    A ``node`` is a distinct sequence of ``depth`` first turns, and the conversations that start
+    with it are its members. It has its ``parent`` and these figures:
 
     - ``conv_id`` and ``parent_conv_id``: the smallest member, and that of the parent;
-    - ``n_convs``, ``n_ends`` and ``n_children``: the members, those that end here, and the children;
+    - ``n_convs``, ``n_ends`` and ``n_children``: its members, those that end here, its children;
     - ``tokens``: the size of its last turn;
     - ``n_leaves``: the childless nodes of its subtree, which includes itself;
     - ``saved_tokens``: what storing every node of the subtree once saves against once per member.
@@ -51,9 +51,9 @@ class PrefixTrie:
 
 
 def number_turns(conversations: DataFrame) -> DataFrame:
-    """Each ``conv_id``, ``role`` and ``text`` with its ``position``, as :func:`build_trie` has it."""
+    """Each ``conv_id``, ``role`` and ``text`` with its ``position``, as in :func:`build_trie`."""
     numbered = positions_within(_turns(conversations), ["conv_id"], ["turn", "role", "text"])
-    return numbered.select("conv_id", "position", "role", "text")
+    return store(numbered.select("conv_id", "position", "role", "text"))
 
 
 def build_trie(
@@ -91,7 +91,7 @@ def build_trie(
         "saved_tokens",
     )
     last_node = _node_after(F.lit(block_turns), block_turns).alias("node")
-    return PrefixTrie(linked, blocks.where("is_last").select("conv_id", last_node))
+    return PrefixTrie(store(linked), blocks.where("is_last").select("conv_id", last_node))
 
 
 def _turns(conversations: DataFrame) -> DataFrame:
@@ -103,7 +103,8 @@ def _turns(conversations: DataFrame) -> DataFrame:
 def _identified_turns(turns: DataFrame, tokens: Column) -> DataFrame:
     """Each turn's ``position``, ``id`` and ``tokens``. Only texts that break a tie are shuffled."""
     slotted = turns.withColumn("slot", F.struct("conv_id", "turn"))
-    flagged = flag_wanted(slotted, slotted.groupBy("slot").count().where("count > 1"), "slot", "tie")
+    tied = slotted.groupBy("slot").count().where("count > 1")
+    flagged = flag_wanted(slotted, tied, "slot", "tie")
     light = flagged.withColumn("said", F.concat_ws(":", F.length("role"), "role", "text")).select(
         "conv_id",
         "turn",
@@ -205,7 +206,8 @@ def _roll_up(blocks: DataFrame, width: int, *measures: str) -> DataFrame:
         GROUP BY block, anchor, ROLLUP({turns})""",
         blocks=blocks,
     )
-    # A block's empty prefix is the last node of the block before, and a null turn lies past the end.
+    # A block's empty prefix is the last node of the block before, and a null turn lies past the
+    # end.
     is_node = f"if(steps = 0, block = 0, get(array({turns}), steps - 1) IS NOT NULL)"
     return prefixes.where(is_node).withColumn("node", _node_after(F.col("steps"), width))
 
