@@ -2,6 +2,7 @@
 
 import html
 import re
+from collections import Counter, defaultdict
 
 import pytest
 from hypothesis import given
@@ -10,7 +11,13 @@ from hypothesis import strategies as st
 from tests.llm.support import pages, sample_rows, text
 from tests.support import rows_of
 from tractlens.llm import jobs
-from tractlens.llm.html_templates import deduce_templates, extract_main_text, tokenize_pages
+from tractlens.llm.html_article import article_blocks
+from tractlens.llm.html_templates import (
+    deduce_templates,
+    equivalence_classes,
+    extract_main_text,
+    tokenize_pages,
+)
 from tractlens.llm.html_tokens import Role, read_page
 from tractlens.llm.runtime import store
 
@@ -39,7 +46,7 @@ def main_texts(rows) -> list[str]:
 )
 def test_blocks_of_prose(source, blocks):
     page = read_page(source)
-    assert [block for block, role in zip(page.texts, page.roles) if role == Role.PROSE] == blocks
+    assert [page.texts[at] for at in sorted(article_blocks(page, (), {}))] == blocks
 
 
 @given(st.lists(st.sampled_from("<p> </p> <div> </div> <li> <nav> </b> <a <!-- ='x > t".split())))
@@ -70,7 +77,7 @@ def stories_in_meaningless_markup(reply_words: int) -> tuple[list[str], list[str
             f"<div class=s>{text(9000 + no, 10)}</div>"
             f"<div class=t>{''.join(f'<div class=u>{reply}</div>' for reply in replies)}</div>"
         )
-        expected.append(" ".join([f"Story {no}", *body]))
+        expected.append(" ".join([f"Story {no}", *body, "Thanks for reading"]))
     return sources, expected
 
 
@@ -101,7 +108,7 @@ def test_a_few_copies_on_a_hot_host_keep_their_headline(spark):
     stories = [(no, "p") for no in range(200)] + [(999, "blockquote")] * 6
     source = "<h1>Story {0}</h1><div><{1}>{2}</{1}><h4>Thanks for reading</h4></div>"
     sources = [source.format(no, tag, text(no, 50)) for no, tag in stories]
-    expected = [f"Story {no} {text(no, 50)}" for no, _ in stories]
+    expected = [f"Story {no} {text(no, 50)} Thanks for reading" for no, _ in stories]
     assert main_texts(on_host(spark, sources)) == expected
 
 
@@ -133,7 +140,100 @@ def test_copies_of_an_article_are_not_taken_for_the_template(spark):
 def test_a_much_copied_article_with_markup_of_its_own_keeps_its_text(spark):
     bodies = [text(no, 50) for no in range(9)] + [f"<blockquote>{text(99, 50)}</blockquote>"] * 6
     sources = [f"<div>{body}<p>Thanks for reading</div>" for body in bodies]
-    assert main_texts(on_host(spark, sources)) == [*bodies[:9], *[text(99, 50)] * 6]
+    expected = [f"{story} Thanks for reading" for story in [*bodies[:9], *[text(99, 50)] * 6]]
+    assert main_texts(on_host(spark, sources)) == expected
+
+
+# Layouts in which the article stands in square brackets. A number in braces gives so many words
+# that vary from page to page, or after an equals sign that do not. REPLIES are one to four short
+# texts.
+LAYOUTS = {
+    "named like furniture": '<article class="post category-social-media">'
+    "<h2>[{2}]</h2><p>[{80}]</article>",
+    "revisions": "<article><h1>[{=2}]</h1><p>[{=80}]<p>[{=80}]<p>[{30}]</article>",
+    "retitled revisions": "<div class=a><h1>[{2}]</h1><p>[{=80}]<p>[{=80}]<p>[{30}]</div>",
+    "revised part": "<main><h1>[{=2}]</h1><div class=a><p>[{=20}]</div><p>[{=80}]<p>[{30}]</main>",
+    "topical sections": "<article><h1>[{2}]</h1><p>[{40}]"
+    "<section id=related-work><p>[{40}]</section><section id=social-impact><p>[{40}]</section>"
+    "<section id=cookies><h2>[{=1}]</h2><p>[{9}]</article>",
+    "split story": "<main><h1>[{2}]</h1><div class=a><p>[{100}]</div><div class=ad>{20}</div>"
+    "<div class=b><p>[{60}]</div></main>",
+    "split by a notice": "<main><h1>[{2}]</h1><div class=a><p>[{100}]</div><div class=x>{=9}</div>"
+    "<div class=b><p>[{6}]</div><div class=y><a href=/>{2}</a></div></main>",
+    "split in plain markup": "<div class=w><h1>[{2}]</h1><div class=a><p>[{50}]<p>[{50}]</div>"
+    "<div class=x>{=40}</div><div class=b><p>[{60}]</div><div class=s><p>{10}</div></div>",
+    "recipes": "<article><h1>[{2}]</h1><h2>[Ingredients]</h2><ul><li>[salt]<li>[{3}]</ul>"
+    "<h2>[Method]</h2><div class=step>[{9}]</div><div class=step>[{9}]</div></article>",
+    "recipes in plain markup": "<div class=q>{=90}</div><div class=r><h1>[{2}]</h1>"
+    "<h2>[Ingredients]</h2><p>[{20}]<h2>[Method]</h2><p>[{40}]</div><div class=s>{8}</div>",
+    "replies": "<article><h1>[{2}]</h1><p>[{40}]</p>REPLIES</article>",
+    "replies under a heading": "<main><h1>[{2}]</h1><div class=a><p>[{40}]</div>"
+    "<section><h3>{2}</h3>REPLIES<p>{=3}</section></main>",
+    "replies as articles": "<article><h1>[{2}]</h1><p>[{40}]"
+    "<article><h4>{2}</h4>{90}</article></article>",
+    "wrapped paragraphs": "<article><h1>[{2}]</h1><p>[{20}]</p><div class=p>[{90}]</div>"
+    "<div class=p>[{9}]</div><div class=p>[{40}]</div>REPLIES</article>",
+    "chapters": "<div class=a><h1>[{2}]</h1><p>[{60}]"
+    "<section><h2>[{2}]</h2><div>[{20}]</div></section>"
+    "<section><h2>[{2}]</h2><div>[{20}]</div></section></div>",
+    "furniture within": "<article><h1>[{2}]</h1><div class=share-bar>{4}</div>"
+    "<p>[{50}]<aside>{30}</aside>"
+    "<div class=sponsored-teaser>{9}</div><p>[{50}]<div id=comments><p>{200}</div></article>",
+    "a name overruled": "<div class=sidebar><h2>[{2}]</h2><p>[{60}]<p>[{60}]</div>"
+    "<div class=z>{=9}</div>",
+    "no names at all": "<div>{=30}</div><div><h1>[{2}]</h1><p>[{50}]</div><div>{=12}</div>",
+    "no containers": "<p>{=30}<h1>[{2}]</h1><p>[{50}]<h2>[Method]</h2><p>[{50}]<p>{=12}",
+    "headline in a header": "<header><h1>[{3}]</h1><p>{=5}</header><div class=a><p>[{50}]</div>",
+    "tie": "<div class=w><div class=a><p>[{40}]</div><div class=b><p>[{40}]</div></div>",
+}
+
+
+def filled(layout: str, page_no: int) -> tuple[str, str]:
+    """A page of a layout, and its article."""
+
+    def words(match: re.Match) -> str:
+        return text(match.start() + (0 if match[1] else 1000 * (page_no + 1)), int(match[2]))
+
+    layout = layout.replace("REPLIES", "<div class=u>{15}</div>" * (1 + page_no % 4))
+    source = re.sub(r"\{(=?)(\d+)}", words, f"<nav>{{4}}</nav>{layout}<footer>{{6}}</footer>")
+    return re.sub(r"[][]", "", source), " ".join(re.findall(r"\[(.*?)]", source))
+
+
+@pytest.fixture(scope="module")
+def texts_by_url(spark):
+    rows = [
+        (no, f"//{name} {size}/{no}", filled(layout, no)[0])
+        for name, layout in LAYOUTS.items()
+        for size in (2, 4, 8, 50)
+        for no in range(size)
+    ]
+    return dict(rows_of(extract_main_text(pages(spark, rows)), "url", "text"))
+
+
+@pytest.mark.parametrize("name", LAYOUTS)
+def test_the_article_is_whole_and_alone_on_hosts_of_any_size(texts_by_url, name):
+    for size in (2, 4, 8, 50):
+        found = [texts_by_url[f"//{name} {size}/{no}"] for no in range(size)]
+        assert found == [filled(LAYOUTS[name], no)[1] for no in range(size)]
+
+
+def test_containers_that_tie_exactly_both_belong_to_the_article():
+    page = read_page("<div class=w><div class=a>one</div><div class=b>two</div></div>")
+    assert [page.texts[at] for at in sorted(article_blocks(page, (), {}))] == ["one", "two"]
+
+
+def test_classes_equal_those_of_brute_force_occurrence_vectors(spark):
+    sources = [filled(layout, no)[0] for layout in LAYOUTS.values() for no in range(5)]
+    read = [read_page(source) for source in sources]
+    counts, alike = [Counter(page.tokens) for page in read], defaultdict(list)
+    for token in sorted(set().union(*counts)):
+        alike[tuple(count[token] for count in counts)].append(token)
+    tags = {token for page in read for token, said in zip(page.tokens, page.texts) if not said}
+    supported = [(sum(map(bool, vector)), tokens) for vector, tokens in alike.items()]
+    expected = [(n, tokens) for n, tokens in supported if n > 1 and tags.intersection(tokens)]
+
+    classes = equivalence_classes(store(tokenize_pages(on_host(spark, sources)))).collect()
+    assert sorted((row.support, sorted(row.members)) for row in classes) == sorted(expected)
 
 
 def test_odd_rows(spark):

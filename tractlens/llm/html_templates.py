@@ -7,8 +7,9 @@ The method is that of Arasu and Garcia-Molina, "Extracting structured data from
    pages of a host never have to meet.
 2. A class is valid if its tokens always come in one order and it never overlaps a stronger class.
    Valid classes nest into the template: each lies in a slot between two tokens of another.
-3. A page's text is either part of the template or the value of a slot. The main text is the values
-   within the template's innermost element that holds most of the prose that varies across the host.
+3. A page's text is either part of the template or the value of a slot. The template records for
+   each of its containers how it repeats and how much prose of either kind it holds across the host,
+   and :mod:`tractlens.llm.html_article` tells from this which slots the article fills.
 
 A host may have any number of classes, so they never meet in one row. Every class holds a tag, and
 stands on exactly the pages that have this tag. A page's layout, the set of its tags, therefore
@@ -17,55 +18,48 @@ tells its classes, and these have no more tokens than the page itself.
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tractlens.llm.html_tokens import CONTAINER_ROLES, TEXT_ROLES, Page, Role, read_page
+from tractlens.llm.html_article import article_blocks
+from tractlens.llm.html_outline import Sums, container_sums, outline
+from tractlens.llm.html_tokens import Page, Role, read_page
 from tractlens.llm.ragged import to_python
 from tractlens.llm.runtime import Columns, map_batches, slices_by_size, store
 from tractlens.llm.texts import whole_text
 from tractlens.operators.joins import lookup
-from tractlens.sources.workspace import new_folder
 
 _PAGE_COLUMNS = (
     "page_id bigint, url string, host string, tokens array<bigint>, roles array<tinyint>, "
-    "sizes array<int>, texts array<string>, counts array<int>"
+    "marks array<tinyint>, sizes array<int>, texts array<string>, counts array<int>"
 )
 _SIGHTING_COLUMNS = (
     "host string, token bigint, class_id bigint, place int, parent_slot bigint, is_sound boolean, "
-    "varying bigint, fixed bigint, page_varying bigint, page_fixed bigint"
+    + ", ".join(f"{name} bigint" for name in Sums._fields)
 )
 _SLOT_COLUMNS = (
     "page_id bigint, url string, slots array<struct<slot: bigint, text: string, is_main: boolean>>"
 )
-_PROSE_SUMS = ("varying", "fixed", "page_varying", "page_fixed")
 _LAYOUT_KEY = ("host", "layout")
 
 _HOST = r"^(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#]+)"
 _SLICE_BYTES = 4 * 1024**2
 _PAGES_PER_SLICE = 500
 
-# Two pages show that tags recur. That text recurs could be chance on fewer than so many.
-_MIN_PAGES_FOR_TAGS = 2
-_MIN_PAGES_FOR_TEXT = 5
-
-# Where less than this share of the prose varies, the pages are copies of one article.
-_MIN_VARYING_SHARE = 0.1
-
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """Each row's ``page_id`` and ``url`` with the main ``text`` of its ``html``, and its ``slots``.
 
-    Blocks are joined by one space, with references decoded and white space collapsed. Slot values
-    that the markup declares to be menus, adverts, comments or the like are never main text.
+    Blocks are joined by one space, with references decoded and white space collapsed. Menus,
+    notices, adverts and reader comments are left out. Text that recurs within the article stays.
 
-    Null html, or a page without main text, gives the empty text. A page whose host has no template,
-    because it is alone there or has no URL, is judged by its own markup. Every row is answered,
-    whether its id is null or repeated.
+    Null html, or a page without main text, gives the empty text. A page of any length is read
+    whole. A page whose host has no template, because it is alone there or has no URL, is judged by
+    its own markup. If two containers tie, the element around both holds the article. Every row is
+    answered, whether its id is null or repeated, and no rows give none. Other columns are ignored.
     """
     tokenized = store(tokenize_pages(pages))
     filled = fill_slots(tokenized, deduce_templates(tokenized))
@@ -102,7 +96,7 @@ def equivalence_classes(tokenized: DataFrame) -> DataFrame:
             F.bit_xor(F.xxhash64("page_no", "counts")).alias("vector"),
             F.bool_or(_is_text(F.col("roles"))).alias("is_text"),
         )
-        .where(f"support >= if(is_text, {_MIN_PAGES_FOR_TEXT}, {_MIN_PAGES_FOR_TAGS})")
+        .where("support > 1")
     )
     tag = F.when(~F.col("is_text"), F.col("token"))
     return (
@@ -116,13 +110,13 @@ def equivalence_classes(tokenized: DataFrame) -> DataFrame:
 def deduce_templates(tokenized: DataFrame) -> DataFrame:
     """Each ``host`` and ``layout`` with its ``template``: its valid classes, each in its slot.
 
-    A slot is named by the token before it. A class lists its ``tokens`` in order, a start tag with
-    the varying and fixed prose within its element and on its pages.
+    A slot is named by the token before it. A class lists its ``tokens`` in order, the start of a
+    container with its :class:`~tractlens.llm.html_outline.Sums` over the host.
     """
     layouts = tokenized.where("host IS NOT NULL").select(*_LAYOUT_KEY, _tags().alias("tags"))
     layout_tags = store(layouts.distinct().select(*_LAYOUT_KEY, F.explode("tags").alias("tag")))
     candidates = _by_layout(equivalence_classes(tokenized), layout_tags)
-    outlines = tokenized.select(*_LAYOUT_KEY, "tokens", "roles", "sizes")
+    outlines = tokenized.select(*_LAYOUT_KEY, "tokens", "roles", "marks", "sizes")
     sightings = map_batches(
         lookup(outlines, candidates, _LAYOUT_KEY, "inner"), _sight_classes, _SIGHTING_COLUMNS
     )
@@ -130,14 +124,14 @@ def deduce_templates(tokenized: DataFrame) -> DataFrame:
         F.min("place").alias("place"),
         (F.bool_and("is_sound") & (F.min("place") == F.max("place"))).alias("is_valid"),
         F.mode("parent_slot", deterministic=True).alias("parent_slot"),
-        *(F.sum(name).alias(name) for name in _PROSE_SUMS),
+        *(F.sum(name).alias(name) for name in Sums._fields),
     )
     valid = (
         tokens.groupBy("host", "class_id")
         .agg(
             F.bool_and("is_valid").alias("is_valid"),
             F.min_by("parent_slot", "place").alias("parent_slot"),
-            F.sort_array(F.collect_list(F.struct("place", "token", *_PROSE_SUMS))).alias("tokens"),
+            F.sort_array(F.collect_list(F.struct("place", "token", *Sums._fields))).alias("tokens"),
         )
         .where("is_valid")
     )
@@ -145,13 +139,13 @@ def deduce_templates(tokenized: DataFrame) -> DataFrame:
 
 
 def fill_slots(tokenized: DataFrame, templates: DataFrame) -> DataFrame:
-    """Each page's texts that are not template, in order, with their slots and whether main."""
+    """Each page's article and other varying texts, in order, with their slots and whether main."""
     pages = lookup(tokenized.drop("counts", "page_no"), templates, _LAYOUT_KEY)
     return map_batches(pages, _fill, _SLOT_COLUMNS)
 
 
 def _is_text(role: Column) -> Column:
-    return role.isin([int(each) for each in TEXT_ROLES])
+    return role < int(Role.END)
 
 
 def _tags() -> Column:
@@ -165,12 +159,7 @@ def _by_layout(classes: DataFrame, layout_tags: DataFrame) -> DataFrame:
     ids = layout_tags.withColumnRenamed("tag", "class_id")
     held = lookup(ids, store(classes), ["host", "class_id"], "inner")
     template = F.collect_list(F.struct(*classes.drop("host").columns)).alias("template")
-    templates, spark = held.groupBy(*_LAYOUT_KEY).agg(template), classes.sparkSession
-    # Layouts share most of their classes. Compressed, a table far too large to broadcast would
-    # pass for a small one.
-    path = new_folder(spark, "templates")
-    templates.write.option("parquet.enable.dictionary", False).parquet(path, compression="none")
-    return spark.read.schema(templates.schema).parquet(path)
+    return store(held.groupBy(*_LAYOUT_KEY).agg(template))
 
 
 class _Member(NamedTuple):
@@ -220,14 +209,8 @@ def _nest(tokens: list[int], members: dict[int, _Member]) -> tuple[list[int | No
     return slots, overlaps
 
 
-def _running_prose(row: dict, template_tokens) -> tuple[list[int], list[int]]:
-    """The varying and the fixed characters of prose before each token of a page."""
-    varying, fixed = [0] * len(row["tokens"]), [0] * len(row["tokens"])
-    for at, role in enumerate(row["roles"]):
-        if role == Role.PROSE:
-            chars = fixed if row["tokens"][at] in template_tokens else varying
-            chars[at] = row["sizes"][at]
-    return [0, *accumulate(varying)], [0, *accumulate(fixed)]
+def _page(row: dict) -> Page:
+    return Page(*map(row.get, Page._fields))
 
 
 def _sight_classes(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -239,12 +222,12 @@ def _sight_classes(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
 
     names = [column.split()[0] for column in _SIGHTING_COLUMNS.split(",")]
     for batch in batches:
-        sums = defaultdict(lambda: [0] * len(_PROSE_SUMS))
+        sums = defaultdict(lambda: [0] * len(Sums._fields))
         for row, (class_of, strength) in _with_templates(batch, prepare):
-            for key, prose in _sightings(row, class_of, strength):
+            for key, figures in _sightings(row, class_of, strength):
                 total = sums[row["host"], *key]
-                for no, chars in enumerate(prose):
-                    total[no] += chars
+                for no, figure in enumerate(figures):
+                    total[no] += figure
         yield dict(zip(names, zip(*(key + tuple(total) for key, total in sums.items()))))
 
 
@@ -261,16 +244,12 @@ def _sightings(row: dict, class_of: dict, strength: dict) -> Iterator[tuple[tupl
     slots, overlaps = _nest(tokens, members)
     weaker = {min(pair, key=lambda class_id: (strength[class_id], class_id)) for pair in overlaps}
 
-    varying, fixed = _running_prose(row, class_of)
+    sums = container_sums(outline(_page(row), class_of))
     last_places = {token: at for at, token in enumerate(tokens) if token in class_of}
     for token, at in last_places.items():
-        member, class_id, prose = members.get(token), class_of[token], ()
-        if member and len(by_class[class_id]) == member.class_size:
-            if at == 0 or row["roles"][at] in CONTAINER_ROLES:
-                end = at + row["sizes"][at]
-                prose = (varying[end] - varying[at], fixed[end] - fixed[at], varying[-1], fixed[-1])
+        member, class_id = members.get(token), class_of[token]
         is_sound = member is not None and class_id not in weaker
-        yield (token, class_id, member and member.place, slots[at], is_sound), prose
+        yield (token, class_id, member and member.place, slots[at], is_sound), sums.get(token, ())
 
 
 def _fill(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -280,79 +259,19 @@ def _fill(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             for each in classes
             for entry in each["tokens"]
         }
-        return members, {entry["token"]: entry for each in classes for entry in each["tokens"]}
+        containers = (entry for each in classes for entry in each["tokens"] if entry["pages"])
+        return members, {each["token"]: Sums(*map(each.get, Sums._fields)) for each in containers}
 
     for batch in batches:
         values = [_slot_values(row, *template) for row, template in _with_templates(batch, prepare)]
         yield {"page_id": batch["page_id"], "url": batch["url"], "slots": values}
 
 
-def _slot_values(row: dict, members: dict, prose: dict) -> list[tuple[int | None, str, bool]]:
-    tokens, roles = row["tokens"], row["roles"]
-    slots, _ = _nest(tokens, members)
-    main = _main_element(row, prose)
-    first, last = _headline_before(row, main, members, prose), main + row["sizes"][main]
-    # Blocks of links belong to an article, but are menus where the whole page has to stand for one.
-    main_roles = (Role.PROSE, Role.LINKS) if main else (Role.PROSE,)
-    in_article = {at for at in range(first, last) if roles[at] in main_roles}
-    copied = _copied_classes(row, main, in_article, members, prose)
-    values = []
-    for at, text in enumerate(row["texts"]):
-        member = members.get(tokens[at])
-        if text and (member is None or at in in_article and member.class_id in copied):
-            values.append((slots[at], text, at in in_article))
-    return values
-
-
-def _copied_classes(row: dict, main: int, in_article: set, members: dict, prose: dict) -> set:
-    """The classes whose text recurs because pages are copies of one article, not by template.
-
-    For the class of the main element itself the whole host decides. Any other class stands on only
-    some of those pages, and is an article if it outweighs the text that varies.
-    """
-    sizes = Counter()
-    for at in in_article:
-        member = members.get(row["tokens"][at])
-        sizes[member and member.class_id] += row["sizes"][at]
-    sums, frame = prose.get(row["tokens"][main]), members.get(row["tokens"][main])
-    if sums and sums["varying"] < _MIN_VARYING_SHARE * sums["fixed"]:
-        return set(sizes)
-    return {no for no, size in sizes.items() if size > sizes[None]} - {frame and frame.class_id}
-
-
-def _main_element(row: dict, prose: dict) -> int:
-    """The place of the element that holds the article, or 0 for the whole page."""
-    tokens, roles, sizes = row["tokens"], row["roles"], row["sizes"]
-    containers = [at for at, role in enumerate(roles) if role in CONTAINER_ROLES]
-    counts = Counter(tokens[at] for at in containers)
-
-    def holds_most(sums: dict) -> bool:
-        is_enough = sums["varying"] >= _MIN_VARYING_SHARE * sums["page_fixed"]
-        return is_enough and 2 * sums["varying"] > sums["page_varying"]
-
-    single = [at for at in containers if counts[tokens[at]] == 1]
-    chosen = [at for at in single if tokens[at] in prose and holds_most(prose[tokens[at]])]
-    if not chosen:
-        chars, _ = _running_prose(row, ())
-        marked = [at for at in containers if roles[at] != Role.CONTAINER]
-        chosen = [at for at in marked if 2 * (chars[at + sizes[at]] - chars[at]) > chars[-1]]
-    innermost = max(chosen, default=0)
-    around = [at for at in containers if at <= innermost < at + sizes[at]]
-    return max((at for at in around if roles[at] == Role.ARTICLE), default=innermost)
-
-
-def _headline_before(row: dict, main: int, members: dict, prose: dict) -> int:
-    """Where the article starts: at its headline, if that stands ahead of the element.
-
-    The headline must vary, or recur only together with the text of a copied article.
-    """
-    tokens, end = row["tokens"], main + row["sizes"][main]
-    for at in reversed(range(end)):
-        if row["roles"][at : at + 2] == [Role.HEADLINE, Role.PROSE]:
-            if at >= main or (headline := members.get(tokens[at + 1])) is None:
-                return min(at, main)
-            body = {place for place in range(main, end) if row["roles"][place] == Role.PROSE}
-            frame = members.get(tokens[main])
-            copied = _copied_classes(row, main, body, members, prose) - {frame and frame.class_id}
-            return at if headline.class_id in copied else main
-    return main
+def _slot_values(row: dict, members: dict, sums: dict) -> list[tuple[int | None, str, bool]]:
+    slots, _ = _nest(row["tokens"], members)
+    article = article_blocks(_page(row), members, sums)
+    return [
+        (slots[at], text, at in article)
+        for at, text in enumerate(row["texts"])
+        if text and (at in article or row["tokens"][at] not in members)
+    ]

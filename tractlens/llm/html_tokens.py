@@ -16,32 +16,46 @@ from xxhash import xxh3_64_intdigest
 
 
 class Role(IntEnum):
-    """What a token is."""
+    """What a token is: a text, an end tag, or the start of an element."""
 
     PROSE = 0
     LINKS = 1
-    FURNITURE = 2
-    END = 3
-    BLOCK = 4
-    HEADLINE = 5
-    CONTAINER = 6
-    MAIN = 7
-    ARTICLE = 8
+    END = 2
+    BLOCK = 3
+    HEADLINE = 4
+    HEADING = 5
+    EXHIBIT = 6
+    CELL = 7
+    BOX = 8
+    MAIN = 9
+    ARTICLE = 10
 
 
-TEXT_ROLES = frozenset({Role.PROSE, Role.LINKS, Role.FURNITURE})
-CONTAINER_ROLES = frozenset({Role.CONTAINER, Role.MAIN, Role.ARTICLE})
+class Mark(IntEnum):
+    """What its markup says of an element, up to declaring that it is no part of the article."""
+
+    NONE = 0
+    STORY = 1
+    HINTED = 2
+    HEADER = 3
+    NAMED = 4
+    DECLARED = 5
+
+
+HEADING_ROLES = frozenset({Role.HEADLINE, Role.HEADING})
+CONTAINER_ROLES = frozenset({Role.CELL, Role.BOX, Role.MAIN, Role.ARTICLE})
 
 
 class Page(NamedTuple):
     """A page's tokens in order. The first and the last enclose all others.
 
-    ``sizes`` has for a text its weight as prose, which is its characters outside links, and for a
-    start tag the number of tokens up to its end tag. ``texts`` is null for tags.
+    ``sizes`` has for a text its characters outside links, and for a start tag the number of tokens
+    up to its end tag. ``texts`` is null for tags.
     """
 
     tokens: list[int]
     roles: list[int]
+    marks: list[int]
     sizes: list[int]
     texts: list[str | None]
 
@@ -52,9 +66,15 @@ _INLINE = frozenset(
     "rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_START_ROLES = {"h1": Role.HEADLINE, "main": Role.MAIN, "article": Role.ARTICLE} | dict.fromkeys(
-    ["center", "div", "section", "td"], Role.CONTAINER
-)
+_START_ROLES = {
+    "h1": Role.HEADLINE,
+    **dict.fromkeys(["h2", "h3", "h4", "h5", "h6"], Role.HEADING),
+    **dict.fromkeys(["figure", "pre", "table"], Role.EXHIBIT),
+    "td": Role.CELL,
+    **dict.fromkeys(["center", "div", "section"], Role.BOX),
+    "main": Role.MAIN,
+    "article": Role.ARTICLE,
+}
 
 # The open elements that a start tag ends, besides a paragraph.
 _ENDED_BY = {
@@ -68,20 +88,28 @@ _ENDED_BY = {
     "tr": {"td", "th", "tr"},
 }
 
-# Tags, and words in a class, id or role, by which a page marks what is not its article.
+# Tags by which a page declares what is not its article.
 _FURNITURE_TAGS = frozenset(
     "aside audio button canvas dialog footer form head iframe menu nav noscript object select svg "
     "template video".split()
 )
+
+# Words in a class, id or role: those that name furniture, those that can also be a story's topic,
+# those that only say where or what kind of box it is, and those that name a part of a story.
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies dialog footer masthead menu modal nav navbar "
-    "navigation newsletter notice pagination popup promo related replies share sharing sidebar "
-    "social sponsor sponsored subscribe widget".split()
+    "ad ads advert advertisement adverts breadcrumb breadcrumbs comment comments complementary "
+    "contentinfo footer masthead nav navbar pagination popup promo replies sidebar".split()
 )
-
-# Prose in containers that repeat, as those of replies and teasers do, weighs so many times less.
-_RECORD_DISCOUNT = 4
+_TOPICAL_WORDS = frozenset(
+    "banner consent cookie cookies dialog menu modal navigation newsletter notice related share "
+    "sharing social sponsor sponsored subscribe widget".split()
+)
+_LAYOUT_WORDS = frozenset(
+    "area article articles bar block bottom box buttons container form icons inline item left "
+    "links list main page post posts reader right section signup site slot stories top unit user "
+    "wrapper".split()
+)
+_STORY_WORDS = frozenset("block chapter para paragraph stanza step verse".split())
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
@@ -114,8 +142,7 @@ class _Tag(NamedTuple):
     name: str
     label: str = ""
     role: Role = Role.BLOCK
-    is_furniture: bool = False
-    is_header: bool = False
+    mark: Mark = Mark.NONE
     is_empty: bool = False
 
 
@@ -126,28 +153,48 @@ def _describe(name: str, attributes: str) -> _Tag:
     if name in ("html", "body"):
         values = {}
     names = f"{values.get('class', '')} {values.get('id', '')} {values.get('role', '')}"
-    words = re.findall("[a-z]+", names)
-    is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
     # Later class names, and digits, tend to differ from page to page.
     first_name = re.sub("[0-9]+", "", "".join(names.split()[:1]))
     return _Tag(
         name,
         f"<{name} {first_name}",
         Role.MAIN if values.get("role") == "main" else _START_ROLES.get(name, Role.BLOCK),
-        is_hidden or name in _FURNITURE_TAGS or not _FURNITURE_WORDS.isdisjoint(words),
-        name == "header" or "header" in words,
+        _mark_of(name, values),
         name in _VOID or attributes == "/" or attributes.endswith((" /", '"/', "'/")),
     )
 
 
+def _mark_of(tag: str, values: dict[str, str]) -> Mark:
+    is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
+    if is_hidden or tag in _FURNITURE_TAGS:
+        return Mark.DECLARED
+    marks = [Mark.HEADER if tag == "header" else Mark.NONE]
+    is_titled = tag == "section" or _START_ROLES.get(tag) in HEADING_ROLES
+    for attribute in ("class", "id", "role"):
+        # The id of a section or heading is usually made from its title.
+        is_title = attribute == "id" and is_titled
+        for name in values.get(attribute, "").split():
+            words = re.findall("[a-z]+", name)
+            naming = _FURNITURE_WORDS if is_title else _FURNITURE_WORDS | _TOPICAL_WORDS
+            is_whole = not naming.isdisjoint(words) and set(words) <= naming | _LAYOUT_WORDS
+            if is_whole or attribute == "class" and not _FURNITURE_WORDS.isdisjoint(words[:1]):
+                marks.append(Mark.NAMED)
+            elif "header" in words and not is_title:
+                marks.append(Mark.HEADER)
+            elif not (_FURNITURE_WORDS | _TOPICAL_WORDS).isdisjoint(words):
+                marks.append(Mark.HINTED)
+            elif not _STORY_WORDS.isdisjoint(words):
+                marks.append(Mark.STORY)
+    return max(marks)
+
+
 class _Reader:
     """Builds a page from tags and texts, supplying the end tags that are missing."""
 
     def __init__(self):
-        self._page = Page([0], [Role.BLOCK], [0], [None])
+        self._page = Page([0], [Role.BLOCK], [Mark.NONE], [0], [None])
         self._open: list[tuple[_Tag, int]] = [(_Tag(""), 0)]
         self._depths = Counter()
-        self._furniture: list[int] = []
         self._run: list[str] = []
         self._link_chars = 0
         self._in_link = False
@@ -160,14 +207,15 @@ class _Reader:
             self._link_chars += len(text.strip())
 
     def start(self, tag: _Tag) -> None:
+        is_furniture = tag.mark >= Mark.NAMED
         if tag.name == "br":
             self._run.append(" ")
-        elif tag.name in _INLINE and (tag.is_empty or not tag.is_furniture or self._depths["pre"]):
+        elif tag.name in _INLINE and (tag.is_empty or not is_furniture or self._depths["pre"]):
             self._in_link |= tag.name == "a"
         else:
             self._end_block()
             ended = _ENDED_BY.get(tag.name, ())
-            while (name := self._open[-1][0].name) in ended or name == "p" and not tag.is_furniture:
+            while (name := self._open[-1][0].name) in ended or name == "p" and not is_furniture:
                 self._pop()
             if not tag.is_empty:
                 self._push(tag)
@@ -184,15 +232,14 @@ class _Reader:
         self._end_block()
         while self._open:
             self._pop()
-        self._mark_furniture()
-        self._discount_records()
+        self._unmark_wrappers()
         return self._page
 
     def _push(self, tag: _Tag) -> None:
         in_article = self._depths["article"] or self._depths["main"]
         place = self._add(tag.label, self._open[-1][1], tag.role)
-        if tag.is_furniture or tag.is_header and not in_article:
-            self._furniture.append(place)
+        if not (tag.mark == Mark.HEADER and in_article):
+            self._page.marks[place] = tag.mark
         self._open.append((tag, place))
         self._depths[tag.name] += 1
 
@@ -211,37 +258,25 @@ class _Reader:
         self._run, self._link_chars = [], 0
 
     def _add(self, label: str, parent: int, role: Role, size: int = 0, text: str | None = None):
-        tokens, roles, sizes, texts = self._page
+        tokens, roles, marks, sizes, texts = self._page
         tokens.append(xxh3_64_intdigest(label.encode(), tokens[parent]) >> 1)
         roles.append(role)
+        marks.append(Mark.NONE)
         sizes.append(size)
         texts.append(text)
         return len(tokens) - 1
 
-    def _mark_furniture(self) -> None:
-        """Mark the texts of marked elements, except of wrappers that hold the article itself."""
-        _, roles, sizes, texts = self._page
+    def _unmark_wrappers(self) -> None:
+        """Take the marks off the elements that hold the article itself, as a page's form may."""
+        _, roles, marks, sizes, texts = self._page
         chars = [0, *accumulate(len(text or "") for text in texts)]
-        headlines = [0, *accumulate(role is Role.HEADLINE for role in roles)]
-        articles = [0, *accumulate(role >= Role.MAIN for role in roles)]
-        marked_to = 0
-        for first in self._furniture:
+        headlines, mains, articles = (
+            [0, *accumulate(role is wanted for role in roles)]
+            for wanted in (Role.HEADLINE, Role.MAIN, Role.ARTICLE)
+        )
+        for first in (at for at, mark in enumerate(marks) if mark):
             last = first + sizes[first]
             holds_most = 2 * (chars[last] - chars[first]) > chars[-1]
-            holds_article = holds_most or articles[last] > articles[first]
-            if first >= marked_to and not (holds_article and headlines[last] > headlines[first]):
-                marked_to = last
-                for place in range(first, last):
-                    if texts[place]:
-                        roles[place] = Role.FURNITURE
-
-    def _discount_records(self) -> None:
-        tokens, roles, sizes, texts = self._page
-        containers = [at for at, role in enumerate(roles) if role in CONTAINER_ROLES]
-        counts, done_to = Counter(tokens[at] for at in containers), 0
-        for first in containers:
-            if first >= done_to and counts[tokens[first]] > 1:
-                done_to = first + sizes[first]
-                for place in range(first, done_to):
-                    if texts[place]:
-                        sizes[place] //= _RECORD_DISCOUNT
+            holds_story = holds_most or articles[last] > articles[first]
+            if mains[last] > mains[first] or holds_story and headlines[last] > headlines[first]:
+                marks[first] = Mark.NONE
