@@ -1,9 +1,13 @@
+import hashlib
+import random
+from collections import defaultdict
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.support import documents, text
+from tests.llm.support import documents, stored_plans, text
 from tests.support import assert_same_rows, rows_of, run_sql
 from tractlens.llm import jobs, jobs_sql
 from tractlens.llm.exact_duplicates import (
@@ -12,7 +16,7 @@ from tractlens.llm.exact_duplicates import (
     drop_exact_duplicates,
     track_duplicates,
 )
-from tractlens.sources.releases import Release
+from tractlens.sources.releases import Release, publishing
 
 VERDICT = ("doc_id", "keep_id", "group_size", "kept")
 
@@ -34,6 +38,38 @@ def test_the_sample_agrees_with_sql(spark, sample_dir):
     assert_same_rows(jobs.exact_duplicate_groups(spark, sample_dir), expected)
 
 
+def test_a_published_table_with_null_texts_has_the_groups_of_brute_force(spark, output_dir):
+    draw, groups = random.Random(0), defaultdict(list)
+    rows = [(no, draw.choice([None, "", " ", "é", text(no % 150, 3)])) for no in range(400)]
+    with publishing(spark, output_dir) as release:
+        release.write("documents", documents(spark, rows[:300]))
+    with publishing(spark, output_dir) as release:
+        release.append("documents", documents(spark, rows[300:]))
+    for doc_id, content in rows:
+        groups[hashlib.sha256((content or "").encode()).hexdigest()].append(doc_id)
+    assert rows_of(jobs.exact_duplicate_groups(spark, output_dir)) == sorted(
+        (no, ids[-1], len(ids), no == ids[-1], key) for key, ids in groups.items() for no in ids
+    )
+
+
+def test_texts_that_compress_to_nothing_are_not_broadcast(spark, landing, monkeypatch):
+    plans = stored_plans(monkeypatch)
+    land(landing, "a", [(no, f"{no // 2} {'la ' * 50_000}") for no in range(200)])
+    assert copy_groups(track_duplicates(spark, str(landing))).where("kept").count() == 100
+    (fetch,) = (plan for plan in plans if "no longer in" in plan)
+    assert "SortMergeJoin [locator" in fetch and fetch.count("BroadcastExchange") == 1
+
+
+def test_files_without_an_original_are_not_opened_again(spark, landing, output_dir):
+    land(landing, "a", [(1, "one")])
+    land(landing, "b", [(2, "two")])
+    track_duplicates(spark, str(landing), output_dir)
+    (landing / "b.parquet").write_text("damaged on purpose")
+    land(landing, "c", [(3, "one")])
+    ledger = track_duplicates(spark, str(landing), output_dir)
+    assert rows_of(ledger, "doc_id", "first_id") == [(1, 1), (2, 2), (3, 1)]
+
+
 def test_state_outlives_the_stream_and_a_failed_batch(spark, landing, output_dir, monkeypatch):
     land(landing, "a", [(1, "one"), (5, "one"), (2, "two")])
     assert track_duplicates(spark, str(landing), output_dir).count() == 3

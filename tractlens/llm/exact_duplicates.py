@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tractlens.llm.bloom import possibly_wanted
 from tractlens.llm.runtime import store
 from tractlens.llm.texts import sha256_of, whole_text
-from tractlens.operators.joins import lookup
+from tractlens.operators.joins import lookup, salted_join
 from tractlens.session import default_settings
 from tractlens.sources.filesystem import Folder
 from tractlens.sources.releases import Release
@@ -25,6 +25,9 @@ LEDGER = "duplicate_ledger"
 
 _LANDED_COLUMNS = "doc_id bigint, text string"
 
+# The size of Spark's bitmaps.
+_BITMAP_BITS = 32_768
+
 # The state stores of an executor share a fixed amount of memory and reserve no disk in advance, and
 # a commit uploads only what has changed.
 _STATE_SETTINGS = {
@@ -55,7 +58,8 @@ def track_duplicates(
     its copies, so a backlog is best taken as one batch. A Bloom filter keeps the other texts of
     those files from being shuffled.
 
-    Null text equals the empty text. An empty folder gives no rows.
+    Null text equals the empty text, and texts of any length are compared whole. An empty folder
+    gives no rows. Other columns of the files are not read.
     """
     landed = spark.read.schema(_LANDED_COLUMNS)
     reader = spark.readStream.schema(_LANDED_COLUMNS)
@@ -82,7 +86,6 @@ def track_duplicates(
 
     def record(batch: DataFrame, release: Release) -> None:
         release.append(LEDGER, _verified(store(batch), landed.parquet(landing)))
-        release.compact(LEDGER)
 
     with default_settings(spark, _STATE_SETTINGS):
         release = publish_batches(LEDGER, changes, record, location, follow_seconds)
@@ -132,6 +135,21 @@ def _locator() -> Column:
     return F.struct(file.alias("file"), row.alias("row")).alias("locator")
 
 
+def _may_hold(wanted: DataFrame) -> Column:
+    """A filter by which Spark skips, unopened, the files that no wanted ``locator`` names.
+
+    It is a bitmap of 4 kB over the hashes of the names, so a few other files may pass.
+    """
+
+    def bit_of(file: str) -> Column:
+        return F.pmod(F.xxhash64(file), F.lit(_BITMAP_BITS))
+
+    (bitmap,) = wanted.agg(F.bitmap_construct_agg(bit_of("locator.file"))).first()
+    bit = bit_of("_metadata.file_path").cast("int")
+    byte = F.conv(F.hex(F.substring(F.lit(bitmap), F.shiftright(bit, 3) + 1, 1)), 16, 10)
+    return F.getbit(byte.cast("int"), bit % 8) == 1
+
+
 def _verified(changes: DataFrame, landed: DataFrame) -> DataFrame:
     """The ledger rows of one batch, given as its arrivals and the state's rows that they hit."""
     arrivals = changes.where("locator IS NOT NULL").select("doc_id", "digest", "locator")
@@ -144,15 +162,14 @@ def _verified(changes: DataFrame, landed: DataFrame) -> DataFrame:
 
     originals = hits.withColumn("locator", F.col("first_locator"))
     wanted = store(matched.where(~is_first).unionByName(originals, allowMissingColumns=True))
-    # One name per file, as in the listing that Spark itself holds. Other files are not opened.
-    files = [row.file for row in wanted.select("locator.file").distinct().collect()]
-    texts = landed.where(F.col("_metadata.file_path").isin(files)).select(_locator(), whole_text())
-    texts = possibly_wanted(texts, wanted, "locator")
+    texts = landed.where(_may_hold(wanted)).select(_locator(), whole_text())
+    # Texts are never broadcast, however well their files are compressed.
+    texts = possibly_wanted(texts, wanted, "locator").hint("merge")
     lost = F.raise_error(F.concat(F.lit("A document is no longer in "), F.col("locator.file")))
     fetched = store(wanted.join(texts, "locator", "left").withColumn("text", F.nvl("text", lost)))
 
     first_texts = fetched.where(is_first).select("digest", F.col("text").alias("first_text"))
-    compared = lookup(fetched.where(~is_first), first_texts, ["digest"]).select(
+    compared = salted_join(fetched.where(~is_first), first_texts, ["digest"]).select(
         *firsts.columns, F.nullif("text", "first_text").alias("colliding_text")
     )
     return firsts.unionByName(compared, allowMissingColumns=True)

@@ -80,7 +80,7 @@ def exact_duplicate_groups(
 
     With an output folder, a later run takes up only the files that have landed since.
     """
-    landing = f"{Tables(spark, data_dir).locate('documents').folder}/documents.parquet"
+    landing = Tables(spark, data_dir).parquet_pattern("documents")
     ledger = exact_duplicates.track_duplicates(spark, landing, output_dir)
     return exact_duplicates.copy_groups(ledger).select(
         "doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256")
