@@ -3,8 +3,9 @@
 import hashlib
 import random
 import re
+from collections import defaultdict
 
-from tests.llm.support import documents, runs_python, sample_rows, text
+from tests.llm.support import documents, runs_python, sample_rows, stored_plans, text
 from tests.support import rows_of
 from tractlens.llm import jobs
 from tractlens.llm.pattern_bootstrap import bootstrap
@@ -115,7 +116,52 @@ def test_a_pattern_of_mixed_kinds_is_not_trusted(spark):
         min_support=3,
         min_confidence=0.65,
     )
-    assert rows_of(labels.where("generation > 0")) == [("y", "a", round(9 / 10.1, 9), 1)]
+    assert rows_of(labels.where("generation > 0")) == [("y", "a", round(9 / 10.1, 9), 1, "pure")]
+
+
+def plain_bootstrap(edges: set[tuple], seeds: dict) -> list[tuple]:
+    instances, labels = defaultdict(set), {name: (kind, 1.0, 0) for name, kind in seeds.items()}
+    for pattern, instance in edges:
+        instances[pattern].add(instance)
+    for generation in range(1, len(edges)):
+        offers = defaultdict(list)
+        for matched in instances.values():
+            known, new = [labels[name] for name in matched & labels.keys()], matched - labels.keys()
+            for kind in {label[0] for label in known}:
+                votes = [label[1] for label in known if label[0] == kind]
+                confidence = round(sum(votes) / (len(known) + len(new) / 10 + 1), 9)
+                for name in new if len(votes) >= 3 and confidence >= 0.5 else ():
+                    offers[name].append((confidence, kind))
+        labels |= {name: (*max(offered)[::-1], generation) for name, offered in offers.items()}
+    return sorted((name, *label) for name, label in labels.items())
+
+
+def test_the_bootstrap_equals_a_plain_one_on_a_random_graph(spark):
+    draw = random.Random(3)
+    edges = {(no, 3 * no + draw.randrange(25)) for no in range(60) for _ in range(18)}
+    seeds = dict.fromkeys(range(30), "a") | dict.fromkeys(range(120, 150), "b")
+    labels = bootstrap(
+        literal_table(spark, edges, "pattern int, instance int"),
+        literal_table(spark, seeds.items(), "instance int, kind string"),
+        min_support=3,
+        min_confidence=0.5,
+    )
+    expected = plain_bootstrap(edges, seeds)
+    assert max(row[3] for row in expected) > 1
+    assert rows_of(labels.drop("pattern")) == expected
+
+
+def test_short_identifiers_and_distant_context_count(spark, settings, monkeypatch):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    lines = ["ring me 911", "try 911", f"ring me {'.' * 500} 555-0100", "ring me 7"]
+    lines += [f"ring me +1 202 555 01{no:02d}" for no in range(40)]
+    lines += [f"{text(no, 2)} 7" for no in range(30)]
+    plans = stored_plans(monkeypatch)
+    found = spans_by_id(find_personal_data(documents(spark, enumerate(lines))))
+    learned = [no for no, spans in found.items() for kind, *_ in spans if kind == "learned_phone"]
+    assert sorted(learned) == [0, 1, 2, 3]
+    (counting,) = (plan for plan in plans if "posexplode(words" in plan)
+    assert counting.count("LeftSemi, BuildRight") == 2
 
 
 def test_odd_rows(spark):

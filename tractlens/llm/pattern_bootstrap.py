@@ -24,7 +24,7 @@ def score_patterns(edges: DataFrame, labels: DataFrame) -> DataFrame:
     more.
     """
     votes = (
-        lookup(edges, labels, ["instance"])
+        lookup(edges, labels.drop("pattern"), ["instance"])
         .groupBy("pattern", "kind")
         .agg(F.count("*").alias("support"), F.sum("confidence").alias("in_favour"))
     )
@@ -40,14 +40,15 @@ def bootstrap(
     """The seeds and all found from them: ``instance``, ``kind``, ``confidence`` and ``generation``.
 
     ``edges`` has distinct rows of ``pattern`` and ``instance``, and ``seeds`` one ``kind`` for each
-    ``instance``. An instance inherits the confidence of its best pattern, which is below that of
-    the pattern's own instances, so labels fade with their distance from the seeds instead of
-    drifting.
+    ``instance``. An instance comes with its best ``pattern``, null for a seed, and inherits its
+    confidence. That is below the confidence of the pattern's own instances, so labels fade with
+    their distance from the seeds instead of drifting.
 
     The search ends with the first generation that finds nothing. That must come, since every other
     labels an instance, and none is labelled twice.
     """
-    labels = store(seeds.selectExpr("instance", "kind", "1D AS confidence", "0 AS generation"))
+    labels = seeds.selectExpr("instance", "kind", "1D AS confidence", "0 AS generation")
+    labels = store(labels.withColumn("pattern", F.lit(None).cast(edges.schema["pattern"].dataType)))
     for generation in count(1):
         trusted = score_patterns(edges, labels).where(
             (F.col("support") >= min_support) & (F.col("confidence") >= min_confidence)
@@ -55,7 +56,7 @@ def bootstrap(
         found = store(
             lookup(edges, store(trusted), ["pattern"], "inner")
             .groupBy("instance")
-            .agg(F.max(F.struct("confidence", "kind")).alias("best"))
+            .agg(F.max(F.struct("confidence", "kind", "pattern")).alias("best"))
             .join(labels, "instance", "left_anti")
             .select("instance", "best.*", F.lit(generation).alias("generation"))
         )

@@ -9,11 +9,11 @@ patterns then find identifiers in forms that no rule describes, such as a local
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tractlens.llm.bloom import possibly_wanted
 from tractlens.llm.pattern_bootstrap import bootstrap
 from tractlens.llm.runtime import store
 from tractlens.llm.texts import text_key, whole_text
 from tractlens.operators.joins import lookup
-from tractlens.operators.sizing import fits_broadcast
 
 # The possessive repeats and the look-behinds change no match. They keep the time linear, and the
 # stack flat, on very long runs of digits or letters.
@@ -33,10 +33,9 @@ _CANDIDATE_PATTERN = (
     r"(?<![\p{L}\w@.%+/-])(?:[+(]{0,2}[0-9](?:(?:\) ?| ?\(|[ ./-])?[0-9])++(?![.%+/-]?[\p{L}_@])"
     r"|(?=[\p{L}.%+/-]*+[0-9@_])[\p{L}\w@]++(?:[.%+/-]++[\p{L}\w@]++)*+)"
 )
-_CANDIDATE_MIN_CHARS = 6
 
-# A word counts as context if it lies within so many characters of the mention.
-_CONTEXT_CHARS = 80
+# A text up to the end of its second word.
+_TWO_WORDS = r"\A(?:\P{L}*+\p{L}++){1,2}"
 
 
 def find_personal_data(
@@ -54,10 +53,12 @@ def find_personal_data(
     A pattern is the one or two words before or after an identifier, and whether that is a number.
     It is trusted with ``min_support`` distinct instances and ``min_confidence``, provided that at
     least ``min_specificity`` of all uses of its words in the corpus stand beside such an
-    identifier. An identifier that is known, as a seed or by a pattern, is marked wherever else it
-    stands.
+    identifier. A seed is marked wherever else it stands. So is a learned identifier, if
+    ``min_specificity`` of its uses have the pattern that found it; a number that is everywhere is
+    marked only within that pattern.
 
-    A null or empty text has no spans. Every row is answered, whether its id is null or repeated.
+    A null or empty text has no spans, and a text of any length is searched whole. Every row is
+    answered, whether its id is null or repeated, and no rows give none. Other columns are ignored.
     """
     texts = docs.select(text_key(), whole_text())
     mentions = store(_mentions(texts))
@@ -66,9 +67,7 @@ def find_personal_data(
     known = seeds.select("instance", "kind").distinct()
     labels = bootstrap(edges, known, min_support, min_confidence)
 
-    candidates = mentions.where(F.col("kind") == _CANDIDATE).drop("kind")
-    kinds = labels.select("instance", F.concat(F.lit(LEARNED_PREFIX), "kind").alias("kind"))
-    found = seeds.unionByName(lookup(candidates, kinds, ["instance"], "inner"))
+    found = seeds.unionByName(_learned(mentions, labels, min_specificity))
     rank = F.array_position(F.lit(list(SEED_PATTERNS)), F.col("kind"))
     span = F.struct("kind", "start", "end").alias("span")
     in_order = F.sort_array(F.collect_list(F.struct("start", rank, span)))
@@ -77,6 +76,21 @@ def find_personal_data(
     return answered.select("doc_id", F.coalesce("spans", F.array()).alias("spans"))
 
 
+def _learned(mentions: DataFrame, labels: DataFrame, min_specificity: float) -> DataFrame:
+    """The mentions of candidates that have a label, under its kind."""
+    candidates = mentions.where(F.col("kind") == _CANDIDATE).drop("kind")
+    is_explained = F.isnull("pattern") | F.array_contains(_patterns(), F.col("pattern"))
+    labelled = store(
+        lookup(candidates, labels, ["instance"], "inner").withColumns(
+            {"kind": F.concat(F.lit(LEARNED_PREFIX), "kind"), "is_explained": is_explained}
+        )
+    )
+    share = F.expr("sum(if(is_explained, copies, 0)) / sum(copies) AS share")
+    shared = lookup(labelled, store(labelled.groupBy("instance").agg(share)), ["instance"])
+    is_marked = F.col("is_explained") | (F.col("share") >= min_specificity)
+    return shared.where(is_marked).select(mentions.columns)
+
+
 def _mentions(texts: DataFrame) -> DataFrame:
     """The valid seeds and the candidates beside them, once per distinct text, in context."""
     patterns = SEED_PATTERNS | {_CANDIDATE: _CANDIDATE_PATTERN}
@@ -93,8 +107,8 @@ def _mentions(texts: DataFrame) -> DataFrame:
             no.alias("no"),
             instance.alias("instance"),
             F.length(before).alias("skipped"),
-            _words(F.right(before, F.lit(_CONTEXT_CHARS))).alias("before"),
-            _words(F.left(after, F.lit(_CONTEXT_CHARS))).alias("after"),
+            _words(F.reverse(F.regexp_extract(F.reverse(before), _TWO_WORDS, 0))).alias("before"),
+            _words(F.regexp_extract(after, _TWO_WORDS, 0)).alias("after"),
         )
 
     in_turn = Window.partitionBy("text_key", "kind").orderBy("no")
@@ -133,7 +147,7 @@ def _is_valid() -> Column:
         "ip": F.forall(F.split("instance", r"\."), lambda part: part.cast("double") <= 255),
         "card": F.when(F.length(digits).between(12, 19), luhn_sum % 10 == 0).otherwise(False),
         "phone": F.length(digits).between(9, 15),
-        _CANDIDATE: F.length("instance") >= _CANDIDATE_MIN_CHARS,
+        _CANDIDATE: F.lit(True),
     }
     return F.coalesce(*(F.when(F.col("kind") == kind, test) for kind, test in tests.items()))
 
@@ -142,10 +156,8 @@ def _words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}+"), 0)
 
 
-def _edges(
-    mentions: DataFrame, texts: DataFrame, min_support: int, min_specificity: float
-) -> DataFrame:
-    """The instances of the patterns that are frequent and specific enough to be scored."""
+def _patterns() -> Column:
+    """The four patterns of a mention. One for which it has too few words has a null phrase."""
     is_number = (~F.col("instance").rlike(r"[\p{L}@_]")).alias("is_number")
     places = [("before", [-1]), ("before", [-2, -1]), ("after", [1]), ("after", [1, 2])]
     patterns = []
@@ -153,8 +165,15 @@ def _edges(
         words = F.array(*(F.try_element_at(side, F.lit(number)) for number in numbers))
         phrase = F.when(F.size(side) >= len(numbers), F.array_join(words, " "))
         patterns.append(F.struct(F.lit(side).alias("side"), phrase.alias("phrase"), is_number))
+    return F.array(*patterns)
+
+
+def _edges(
+    mentions: DataFrame, texts: DataFrame, min_support: int, min_specificity: float
+) -> DataFrame:
+    """The instances of the patterns that are frequent and specific enough to be scored."""
     edges = store(
-        mentions.select(F.explode(F.array(*patterns)).alias("pattern"), "instance", "copies")
+        mentions.select(F.explode(_patterns()).alias("pattern"), "instance", "copies")
         .where("pattern.phrase IS NOT NULL")
         .groupBy("pattern", "instance")
         .agg(F.sum("copies").alias("uses"))
@@ -173,10 +192,15 @@ def _edges(
 
 
 def _phrase_counts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """How often at least the wanted words and pairs of words occur in the whole corpus."""
+    """How often the wanted words and pairs of words, and a few others, occur in the whole corpus.
+
+    Two filters of bounded size keep the rest out of the count. A pair is not even formed unless its
+    first word begins a wanted phrase.
+    """
     worded = texts.select(_words(F.col("text")).alias("words"))
     words = worded.selectExpr("words", "posexplode(words) AS (no, word)")
-    phrases = words.selectExpr("explode(array(word, word || ' ' || get(words, no + 1))) AS phrase")
-    if fits_broadcast(wanted):
-        phrases = phrases.join(F.broadcast(wanted), "phrase", "left_semi")
-    return phrases.groupBy("phrase").count()
+    first_words = wanted.selectExpr("substring_index(phrase, ' ', 1) AS word")
+    phrases = possibly_wanted(words, first_words, "word").selectExpr(
+        "explode(array(word, word || ' ' || get(words, no + 1))) AS phrase"
+    )
+    return possibly_wanted(phrases, wanted, "phrase").groupBy("phrase").count()
