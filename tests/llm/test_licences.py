@@ -1,8 +1,12 @@
+import hashlib
+import random
 import textwrap
 from importlib import resources
 
+import pyarrow as pa
+
 from tests.llm.support import documents, sample_rows, text
-from tests.support import rows_of
+from tests.support import rows_of, write_tables
 from tractlens.llm import jobs, licences
 from tractlens.llm.licence_catalogue import (
     ALL_RIGHTS_RESERVED,
@@ -36,6 +40,56 @@ def test_presentation_does_not_matter_but_wording_does(spark):
     assert [licence for licence, _ in scan(spark, texts)] == list(texts.values())
 
 
+def test_every_bundled_text_is_named_however_it_is_wrapped(spark):
+    texts = {}
+    for file in KNOWN.iterdir():
+        licence, whole = file.name.removesuffix(".txt").split("_")[0], file.read_text()
+        for width in (31, 47, 60, 72, 100, 10**6):
+            paragraphs = (textwrap.fill(" ".join(p.split()), width) for p in whole.split("\n\n"))
+            texts[textwrap.indent("\n\n".join(paragraphs), "# ")] = (licence, width)
+            texts[textwrap.fill(" ".join(whole.split()), width)] = (licence, width)
+    found = [licence for licence, _ in scan(spark, texts)]
+    assert {case for case, named in zip(texts.values(), found) if named != case[0]} == set()
+    assert {"Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "MPL-2.0", "CC0-1.0"} < set(found)
+
+
+def test_an_appendix_may_be_filled_in_or_left_out(spark):
+    apache, gpl = ((KNOWN / f"{name}.txt").read_text() for name in ("Apache-2.0", "GPL-2.0"))
+    # The holder and the address are made up for the test.
+    texts = {
+        apache.replace("[yyyy] [name of copyright owner]", "2031 Some One"): "Apache-2.0",
+        apache.partition("APPENDIX")[0]: "Apache-2.0",
+        gpl.replace("51 Franklin Street", "1 Other Road", 1): "GPL-2.0",
+        gpl.replace("Version 2,", "Version 4,"): None,
+    }
+    assert [licence for licence, _ in scan(spark, texts)] == list(texts.values())
+
+
+def test_digests_equal_those_of_a_plain_normaliser(spark):
+    def plain_digest(content: str) -> bytes:
+        lines = [line for line in content.lower().splitlines() if "2031" not in line]
+        words = [w for line in lines for w in line.split() if w not in ("1.", "(a)", "iv)")]
+        spelled = [{"&": "and", "licence": "license", "whilst": "while"}.get(w, w) for w in words]
+        return hashlib.sha256("".join(filter(str.isalnum, "".join(spelled))).encode()).digest()
+
+    parts = "Licence LICENSE & and whilst “quoted” É-mail 2.0 1. (a) iv) * // recent re; __".split()
+    parts += ["\n", "\r\n", "\n\n", "\n# Copyright (c) 2031 Some One\n", "\n© 2031 Nobody\n"]
+    draw = random.Random(0)
+    texts = [" ; ".join(draw.choices(parts, k=draw.randrange(30))) for _ in range(500)]
+    found = rows_of(scan_licences(documents(spark, enumerate(texts))), "doc_id", "digest")
+    assert found == list(enumerate(map(plain_digest, texts)))
+
+
+def test_the_job_takes_a_folder_and_knows_the_scopes_of_identifiers(spark, tmp_path):
+    (tmp_path / "own").mkdir()
+    (tmp_path / "own" / "Own-1.0").write_text("Do as you like.")
+    names = ["GPL-2.0-only", "GPL-3.0-or-later", "LGPL-2.1"]
+    texts = [*(f"// SPDX-License-Identifier: {name}" for name in names), "do as you like"]
+    folder = write_tables(tmp_path, documents=pa.table({"doc_id": range(4), "text": texts}))
+    found = jobs.document_licences(spark, folder, str(tmp_path / "own"))
+    assert rows_of(found, "doc_id", "licence") == list(enumerate([*names, "Own-1.0"]))
+
+
 def test_notices_are_entire_lines_or_paragraphs(spark):
     texts = [
         f"{text(1, 30)}\n# SPDX-License-Identifier: MPL-2.0\n(c) 2020 Nobody. All rights reserved.",

@@ -23,6 +23,7 @@ from tractlens.llm import (
     warc,
 )
 from tractlens.llm.bloom import possibly_wanted
+from tractlens.llm.licence_catalogue import bundled_licences, read_licence_folder
 from tractlens.llm.list_digests import sorted_id_digests
 from tractlens.llm.merkle import MerkleManifest, siblings
 from tractlens.llm.phrase_index import PhraseIndex
@@ -99,9 +100,17 @@ def archive_pages(
     )
 
 
-def document_licences(spark: SparkSession, data_dir: DataDir) -> DataFrame:
-    """The licence that each document is the text of, and those that its notices name."""
-    return licences.scan_licences(_table(spark, data_dir, "documents")).select(
+def document_licences(
+    spark: SparkSession, data_dir: DataDir, licence_folder: str | None = None
+) -> DataFrame:
+    """The licence that each document is the text of, and those that its notices name.
+
+    The texts in ``licence_folder`` are looked for besides the bundled ones.
+    """
+    catalogue = bundled_licences(spark)
+    if licence_folder:
+        catalogue = catalogue.union(read_licence_folder(spark, licence_folder))
+    return licences.scan_licences(_table(spark, data_dir, "documents"), catalogue).select(
         "doc_id",
         "licence",
         F.array_join("notices", ",").alias("notices"),
@@ -188,7 +197,8 @@ def toxicity_scores(
 ) -> DataFrame:
     """Learn toxicity from the labels, and score each document. A third is held out.
 
-    Publishes the classifier as ``toxicity_model``. An id that is labelled both ways counts as toxic.
+    Publishes the classifier as ``toxicity_model``. An id that is labelled both ways counts as
+    toxic.
     """
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     is_held_out, doc_id = _is_in_fold(1, 3), F.col("doc_id").cast("bigint")

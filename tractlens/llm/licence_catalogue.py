@@ -24,9 +24,10 @@ _FAMILIES = {
     "Unlicense": (["Unlicense"], []),
     "Apache": (["Apache", "Apache License"], [2.0]),
     "MPL": (["MPL", "Mozilla Public License"], [1.1, 2.0]),
-    "GPL": (["GPL", "GNU GPL", "GNU General Public License"], [2.0, 3.0]),
-    "LGPL": (["LGPL", "GNU LGPL", "GNU Lesser General Public License"], [2.1, 3.0]),
+    "GPL": (["GPL", "GNU GPL", "GNU General Public License"], [1.0, 2.0, 3.0]),
+    "LGPL": (["LGPL", "GNU LGPL", "GNU Lesser General Public License"], [2.0, 2.1, 3.0]),
     "AGPL": (["AGPL", "GNU AGPL", "GNU Affero General Public License"], [3.0]),
+    "GFDL": (["GFDL", "GNU FDL", "GNU Free Documentation License"], [1.2, 1.3]),
     "CC0": (["CC0", "Creative Commons Zero"], [1.0]),
     "CC-BY": (["CC BY", "Creative Commons Attribution"], [3.0, 4.0]),
     "CC-BY-SA": (["CC BY-SA", "Creative Commons Attribution-ShareAlike"], [3.0, 4.0]),
@@ -37,9 +38,15 @@ _FAMILIES = {
 }
 _OPENINGS = ["Licensed", "Released", "Distributed", "This work is licensed"]
 
+# The identifiers of these families also say whether later versions may be chosen.
+_GNU_FAMILIES = ("GPL", "LGPL", "AGPL", "GFDL")
+
+# Copies of a licence often stop here, without the appendix on how to apply it.
+_END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+
 
 def bundled_licences(spark: SparkSession) -> DataFrame:
-    """The short permissive licences in full, with and without a title, and common notices."""
+    """The common licences in full, with and without a title or an appendix, and their notices."""
     wordings = [(ALL_RIGHTS_RESERVED, "All rights reserved."), *_notices(), *_full_texts()]
     return literal_table(spark, wordings, "licence string, text string")
 
@@ -47,10 +54,10 @@ def bundled_licences(spark: SparkSession) -> DataFrame:
 def read_licence_folder(spark: SparkSession, folder: str) -> DataFrame:
     """A wording for each file ``<licence>.txt`` or ``<licence>_<variant>.txt``.
 
-    The text folder of the SPDX licence list has this form.
+    The suffix may be missing. The text folder of the SPDX licence list has this form.
     """
-    files = spark.read.text(folder, wholetext=True, pathGlobFilter="*.txt")
-    licence = F.regexp_replace("_metadata.file_name", r"(_.*)?\.txt$", "")
+    files = spark.read.text(folder, wholetext=True)
+    licence = F.regexp_replace("_metadata.file_name", r"_.*|\.txt$", "")
     return files.select(licence.alias("licence"), F.col("value").alias("text"))
 
 
@@ -65,7 +72,8 @@ def _names() -> Iterator[tuple[str, str]]:
 
 def _notices() -> Iterator[tuple[str, str]]:
     for licence in dict(_names()):
-        yield licence, f"SPDX-License-Identifier: {licence}"
+        for scope in ("", "-only", "-or-later") if licence.startswith(_GNU_FAMILIES) else ("",):
+            yield licence + scope, f"SPDX-License-Identifier: {licence}{scope}"
     for (licence, name), opening in product(_names(), _OPENINGS):
         yield licence, f"{opening} under {name}."
         yield licence, f"{opening} under the {name}."
@@ -76,5 +84,7 @@ def _notices() -> Iterator[tuple[str, str]]:
 def _full_texts() -> Iterator[tuple[str, str]]:
     for file in (resources.files(__package__) / "known_licences").iterdir():
         licence, text = file.name.removesuffix(".txt").split("_")[0], file.read_text("utf-8")
-        for title in ("", f"{licence} License", f"The {licence} License ({licence})"):
-            yield licence, f"{title}\n{text}"
+        titles = ("", f"{licence} License", f"The {licence} License ({licence})")
+        bodies = dict.fromkeys([text, "".join(text.partition(_END_OF_TERMS)[:2])])
+        for title, body in product(titles, bodies):
+            yield licence, f"{title}\n{body}"

@@ -13,7 +13,7 @@ from tractlens.llm.runtime import store
 from tractlens.llm.texts import sha256_of, text_key, whole_text
 from tractlens.operators.joins import lookup
 
-# Spellings that count as the same, as they look in lower case with all spacing removed.
+# Spellings that count as the same, as parts of words in lower case.
 EQUIVALENT_SPELLINGS = {
     "acknowledgment": "acknowledgement",
     "analyse": "analyze",
@@ -35,13 +35,31 @@ EQUIVALENT_SPELLINGS = {
     "wilful": "willful",
 }
 
-# A line that claims a copyright has the sign, a year or a placeholder after the word. A line that
-# merely begins with "copyright notice" belongs to the licence.
+# The claims of copyright that are part of a licence's own text, however their lines are broken:
+# that of its publisher, whose address has changed over the years, and the blank ones of its
+# appendix.
+_STOCK_CLAIM = (
+    r"copyright[^\w(©<\[{]++(?:\(c\)|©)?(?:"
+    r"[\W0-9]++free\W++software\W++foundation(?s:.{0,200}?)(?=everyone\W++is\W++permitted)|"
+    r"(?:\W*+(?:year|yyyy|19xx|19yy|your\W++name|name\W++of\W++(?:author|copyright\W++owner)|_++)"
+    r"\b)++)"
+)
+
+# Any other claim has the sign, a year or a placeholder after the word, unlike a "copyright notice".
+# It runs to the end of its line, or to where a licence is known to begin.
 _COPYRIGHT_LINE = (
     r"(?m)^[^\p{L}\p{N}(©\n]*+(?:copyright[ \t:]*+(?:\(c\)|©|[0-9]{4}|[<\[{])|©|\(c\) *+[0-9]{4})"
-    r".*?(?=all rights reserved|$)"
+    r".*?(?=all\W++rights\W++reserved|permission\W++(?:is|to)\b|redistribution\W++and\W++use"
+    r"|licensed\W++under|this\W++(?:program|library)\W++is|$)"
+)
+
+# The number or letter of a list item. Rewrapping moves it within its line, so it is left out
+# wherever it stands, unless it follows a name as the number of a version does.
+_LIST_MARKER = (
+    r"(?<![\p{L}\p{N}.])(?:[a-z]|[ivx]{2,4}|(?=[0-9])"
+    r"(?<!(?:version|gpl|mpl|apache|licen[cs]e|cc0|zero|by|sa|nc|nd|attribution|alike|commercial"
+    r"|derivatives)[^\p{L}\p{N}.:;]{1,200})[0-9]{1,2})[.)](?![\p{L}\p{N}])"
 )
-_LIST_MARKER = r"(?m)^[^\p{L}\p{N}\n]*+(?:[0-9]{1,2}|[a-z]|[ivx]{2,4})[.)](?=[ \t])"
 
 # A catalogue of up to so many wordings takes some 20 MB as a hash table, and is broadcast.
 _BROADCAST_WORDINGS = 200_000
@@ -53,12 +71,11 @@ def canonical_lines(text: Column) -> Column:
     Claims of copyright and the numbers or letters of list items are left out.
     """
     lines = F.regexp_replace(F.lower(text), r"\r\n?", "\n")
-    lines = F.regexp_replace(lines, f"{_COPYRIGHT_LINE}|{_LIST_MARKER}", "")
-    lines = F.replace(F.replace(lines, F.lit("&"), F.lit("and")), F.lit(" "))
-    lines = F.regexp_replace(lines, r"[^\p{L}\p{N}\n]+", "")
-    for variant, usual in EQUIVALENT_SPELLINGS.items():
+    for left_out in (_STOCK_CLAIM, _COPYRIGHT_LINE, _LIST_MARKER):
+        lines = F.regexp_replace(lines, left_out, "")
+    for variant, usual in ({"&": "and"} | EQUIVALENT_SPELLINGS).items():
         lines = F.replace(lines, F.lit(variant), F.lit(usual))
-    return lines
+    return F.regexp_replace(F.replace(lines, F.lit(" ")), r"[^\p{L}\p{N}\n]+", "")
 
 
 def scan_licences(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:
@@ -69,7 +86,8 @@ def scan_licences(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
     catalogue has the columns ``licence`` and ``text``, and is the bundled one by default.
 
     A text that is null, empty or only a claim of copyright matches nothing. Of licences with the
-    same wording, ``licence`` names the first. Every row is answered, whatever its id.
+    same wording, ``licence`` names the first. A text of any length is digested whole. Every row
+    is answered, whatever its id, and no rows give none. Other columns are ignored.
     """
     catalogue = bundled_licences(docs.sparkSession) if catalogue is None else catalogue
     wordings = catalogue.select("licence", canonical_lines(whole_text()).alias("lines"))
