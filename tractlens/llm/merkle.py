@@ -219,8 +219,9 @@ class MerkleManifest:
             hanging = hanging.withColumnRenamed("position", "subtree").hint("merge")
             subtrees = _regenerated(nodes, level, shape).join(hanging, ["tree", "subtree"])
 
-            steps = _steps(F.col("position") % shape.span, shape)
-            paths = salted_join(wanted, subtrees, ["tree", "subtree"]).select(
+            # A low tree has no part in a high level, but a request is answered even without a leaf.
+            steps, how = _steps(F.col("position") % shape.span, shape), "inner" if level else "left"
+            paths = salted_join(wanted, subtrees, ["tree", "subtree"], how).select(
                 *wanted.drop("subtree").columns,
                 *above.drop("tree", "proof").columns,
                 F.concat(steps, "proof").alias("proof"),
