@@ -104,6 +104,16 @@ def test_an_insult_counts_in_any_form_and_at_the_end_of_any_text(spark, model):
     assert found[-3:] == pytest.approx([1 / (1 + math.exp(-model.intercept))] * 3)
 
 
+def test_an_insult_is_told_from_harmless_words_that_hold_all_its_short_parts(spark):
+    insult, its_parts = "zwurxquyzzt", "zwurxquy rxquyzzt"
+    assert plain_features(insult, (3, 4, 5, 6)) <= plain_features(its_parts, (3, 4, 5, 6))
+    cases = [(f"{harmless(no)} {its_parts} {insult}", 1) for no in range(60)]
+    cases += [(f"{harmless(no)} {its_parts}", 0) for no in range(60, 400)]
+    model = fit_toxicity(labelled(spark, cases))
+    toxic, clean = scores(spark, [f"{harmless(999)} {end}" for end in (insult, its_parts)], model)
+    assert toxic > 0.7 and clean < 0.1
+
+
 def test_held_out_accuracy_on_the_sample_and_a_published_model(spark, sample_dir, output_dir):
     truth = {row["doc_id"]: row["toxic"] for row in sample_rows(sample_dir, "labels")}
     found = sorted(jobs.toxicity_scores(spark, sample_dir, output_dir).collect())

@@ -28,10 +28,12 @@ from tractlens.llm.ragged import from_binary, offsets_of, to_binary
 from tractlens.llm.runtime import Columns, map_batches, slices_by_size, store
 from tractlens.llm.texts import whole_text
 
-NGRAM_ORDERS = (3, 4, 5, 6)
+# The short n-grams survive inflection and misspelling. The long ones tell an insult's stem from
+# the harmless words that are made of the same syllables.
+NGRAM_ORDERS = (3, 4, 5, 6, 7, 8)
 
-# Chance alone gives one n-gram in a hundred a likelihood-ratio statistic above this.
-MIN_EVIDENCE = 6.63
+# Chance alone gives one n-gram in a thousand a likelihood-ratio statistic above this.
+MIN_EVIDENCE = 10.83
 
 _SLICE_BYTES = 512 * 1024
 
