@@ -84,6 +84,11 @@ def test_counts_and_ratios_equal_brute_force(spark, model):
     )
 
 
+def test_counts_of_several_bytes_survive_the_shuffle(spark):
+    copies = spark.range(70_300, numPartitions=1).selectExpr("'ab' text", "int(id < 300) toxic")
+    assert rows_of(count_ngrams(copies)) == [(f, 70_000, 300) for f in sorted(plain_features("ab"))]
+
+
 def test_scores_equal_a_newton_fit_on_the_scaled_features(spark, model):
     present = np.array([np.isin(model.features, [*plain_features(t)]) for t, _ in CASES])
     design = np.column_stack([present * model.ratios, np.ones(len(CASES))])

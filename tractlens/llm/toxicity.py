@@ -16,6 +16,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import Broadcast
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import VectorUDT
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tractlens.llm.char_ngrams import FEATURES, ngram_sets
-from tractlens.llm.ragged import from_binary, offsets_of, to_binary
+from tractlens.llm.ragged import offsets_of
 from tractlens.llm.runtime import Columns, map_batches, slices_by_size, store
 from tractlens.llm.texts import whole_text
 
@@ -37,7 +38,7 @@ MIN_EVIDENCE = 10.83
 
 _SLICE_BYTES = 512 * 1024
 
-# A task sends its counts as one packed row for each of so many ranges of features.
+# A task sends its counts as one compressed row for each of so many ranges of features.
 _FEATURE_RANGES = 1024
 
 
@@ -154,21 +155,23 @@ def _count(orders: Sequence[int], batches: Iterator[pa.RecordBatch]) -> Iterator
         text, feature = ngram_sets(part["text"], orders)
         labels = part["toxic"].to_numpy().astype(np.int64)
         np.add.at(counts, 2 * feature + labels[text], np.uint32(1))
-    seen = np.flatnonzero(counts.view(np.uint64))
-    entries = np.column_stack([seen.astype(np.uint32), counts.reshape(-1, 2)[seen]])
-    ranges, sizes = np.unique(seen * _FEATURE_RANGES // FEATURES, return_counts=True)
-    yield {"range_no": ranges, "counts": to_binary(entries.ravel(), 3 * offsets_of(sizes))}
+    ranges, pack = counts.reshape(_FEATURE_RANGES, -1), zstandard.ZstdCompressor(level=1).compress
+    used = np.flatnonzero(ranges.any(axis=1))
+    # The lowest bytes of all counts go first, which leaves the higher ones as long runs of zeros.
+    planes = (ranges[no].view(np.uint8).reshape(-1, 4).T.tobytes() for no in used)
+    yield {"range_no": used, "counts": [*map(pack, planes)]}
 
 
 def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    totals = np.zeros((2, FEATURES), np.int64)
+    totals, unpack = np.zeros((FEATURES, 2), np.int64), zstandard.ZstdDecompressor().decompress
+    ranges = totals.reshape(_FEATURE_RANGES, -1)
     for batch in batches:
-        entries, _ = from_binary(batch["counts"], np.uint32)
-        feature, *counts = entries.reshape(-1, 3).T.astype(np.int64)
-        for total, count in zip(totals, counts):
-            np.add.at(total, feature, count)
-    seen = np.flatnonzero(totals.any(axis=0))
-    yield {"feature": seen, "clean": totals[0, seen], "toxic": totals[1, seen]}
+        for no, packed in zip(batch["range_no"].to_pylist(), batch["counts"].to_pylist()):
+            planes = np.frombuffer(unpack(packed), np.uint8).reshape(4, -1)
+            ranges[no] += np.column_stack(planes).view(np.uint32).ravel()
+    clean, toxic = totals.T
+    seen = np.flatnonzero(clean | toxic)
+    yield {"feature": seen, "clean": clean[seen], "toxic": toxic[seen]}
 
 
 def _known_features(
