@@ -147,6 +147,13 @@ def test_metro_classifiers_equal_separate_fits(spark, data_dir, small_group_case
         assert figures == pytest.approx([len(rate), np.median(rate), math.exp(model[4]), loss])
 
 
+def test_metros_whose_pilot_samples_are_tiny_or_empty_reach_the_same_optimum(spark, awkward_dir):
+    cases = metro_cases(Tables(spark, awkward_dir)["loan_records"])
+    expected = [pytest.approx(row) for row in rows_of(high_rate.metro_odds(cases))]
+    for small_group_cases in (0, 4):
+        assert rows_of(high_rate.metro_odds(cases, small_group_cases)) == expected
+
+
 def test_metros_with_one_label_a_constant_flag_or_separable_cases(spark, tmp_path):
     loans = [loan(cbsa_metro_code=1)] * 3 + [
         loan(cbsa_metro_code=2, area_concentrated_poverty=1, rate_orig=rate, income_annual=income)

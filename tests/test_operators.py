@@ -189,6 +189,38 @@ def test_newton_converges_on_tiny_groups_that_an_outlier_separates():
         assert figures_at(optimum)[1] == pytest.approx([0, *-optimum[1:]], abs=1e-12)
 
 
+def test_a_pilot_fit_saves_passes_and_leaves_the_optimum_of_all_cases(spark, monkeypatch):
+    cases = spark.range(60_000).selectExpr(
+        "id / 10000 AS x", "int(rand(1) < 1 / (1 + exp(9 - 2 * x))) AS label", "1 + id % 3 AS n"
+    )
+    objective = newton.Objective(newton.log_loss, ["x"], "label", penalty=1.0, weight="n")
+    passes, aggregate = [], newton.Objective.aggregate
+
+    def counted(*arguments):
+        passes[-1] += 1
+        return aggregate(*arguments)
+
+    def optimum_from(start):
+        passes.append(0)
+        return newton.minimise(cases, objective, start)
+
+    monkeypatch.setattr(newton.Objective, "aggregate", counted)
+    pilot = newton.pilot_fit(cases, objective, 60_000, sample_rows=6000)
+    cold, warm = optimum_from(None), optimum_from(pilot)
+    assert warm == pytest.approx(cold, rel=1e-9) and pilot != pytest.approx(cold, rel=1e-4)
+    assert passes[1] <= passes[0] / 2
+
+    whole = newton.pilot_fit(cases, objective, 60_000, sample_rows=60_000)
+    assert whole == pytest.approx(cold, rel=1e-9)
+
+
+@pytest.mark.parametrize("sample_rows", [0, 20])
+def test_a_pilot_sample_that_misses_a_rare_label_starts_from_zero(spark, sample_rows):
+    cases = spark.range(10_000, numPartitions=2).selectExpr("id / 100 AS x", "int(id = 7) AS label")
+    objective = newton.Objective(newton.log_loss, ["x"], "label", penalty=1.0)
+    assert list(newton.pilot_fit(cases, objective, 10_000, sample_rows)) == [0, 0]
+
+
 def test_least_squares_of_a_constant_and_of_an_exact_line(spark):
     rows = spark.range(1000).selectExpr("id / 7 AS x", "6.1D AS flat", "0.3 * x + 6.1 AS line")
     moments = least_squares.measure(rows, rows.columns)

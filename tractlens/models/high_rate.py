@@ -4,7 +4,6 @@ It minimises the summed log loss plus half the squared coefficients. Features ar
 intercept is not penalised, so coefficients are in each feature's own units.
 """
 
-import math
 from dataclasses import astuple, dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -91,11 +90,13 @@ def train(cases: DataFrame, median: float | None, weight: str | None = None) ->
     labelled = with_label(cases, median).select(*FEATURES, LABEL, *filter(None, [weight]))
     with cached(labelled):
         times = F.col(weight) if weight else F.lit(1)
-        high, total = labelled.agg(F.sum(times * F.col(LABEL)), F.sum(times)).first()
+        counts = F.sum(times * F.col(LABEL)), F.sum(times), F.count("*")
+        high, total, n_rows = labelled.agg(*counts).first()
         if not high or high == total:
             raise OneLabelError("The classifier needs both labels: high rates, and others.")
-        base_odds = [math.log(high / (total - high))] + [0.0] * len(FEATURES)
-        optimum = newton.minimise(labelled, replace(_OBJECTIVE, weight=weight), start=base_odds)
+        objective = replace(_OBJECTIVE, weight=weight)
+        start = newton.pilot_fit(labelled, objective, n_rows)
+        optimum = newton.minimise(labelled, objective, start)
     return HighRateModel(list(FEATURES), optimum.tolist(), median)
 
 

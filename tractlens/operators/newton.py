@@ -2,7 +2,8 @@
 
 Each step is one Spark aggregation of the loss, its gradient and its Hessian. With a handful of
 features that reaches the optimum in about six passes over the cases, where a gradient method takes
-dozens, and one pass can serve many groups at once.
+dozens, and one pass can serve many groups at once. A pilot fit on a bounded sample starts the
+search so close that about three passes remain. The optimum is always that of all cases.
 
 All variables are numeric columns without nulls. Coefficients hold the intercept first.
 """
@@ -30,7 +31,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MAX_ITERATIONS = 1000
 
-# A group of at most this many cases, a few megabytes, is fitted inside one task.
+# So many cases, a few megabytes, are fitted in memory: a small group, or the sample of a pilot fit.
 SMALL_GROUP_CASES = 50_000
 
 # As shares of the objective: the gain below which a step is the last, and its rounding noise.
@@ -119,9 +120,15 @@ class Objective:
             )
         )
 
-    def evaluate(self, design: np.ndarray, target: np.ndarray, point: Sequence[float]) -> tuple:
+    def evaluate(
+        self,
+        design: np.ndarray,
+        target: np.ndarray,
+        point: Sequence[float],
+        times: np.ndarray | int = 1,
+    ) -> tuple:
         """The figures of :meth:`aggregate` for a design matrix whose first column is 1."""
-        loss, slope, curvature = self.loss(design @ point, target, np)
+        loss, slope, curvature = (times * part for part in self.loss(design @ point, target, np))
         hessian = (design.T * curvature) @ design
         return loss.sum(), slope @ design, hessian[np.triu_indices_from(hessian)]
 
@@ -159,6 +166,28 @@ class Objective:
                 return search
         raise FitError(f"The fit did not converge in {MAX_ITERATIONS} iterations.")
 
+    def solve_in_memory(self, cases: pa.Table) -> Search:
+        """The finished search for a few cases."""
+        features = (cases[name].to_numpy() for name in self.features)
+        design = np.column_stack([np.ones(cases.num_rows), *features])
+        target = cases[self.target].to_numpy()
+        times = cases[self.weight].to_numpy() if self.weight else 1
+        return self.solve(lambda point: self.evaluate(design, target, point, times))
+
+    def pilot(self, sample: pa.Table) -> Search:
+        """A search that starts at a sample's optimum, or at 0 if its target does not vary."""
+        if len(sample[self.target].unique()) < 2:
+            return Search(np.zeros(len(self.features) + 1))
+        return Search(self.solve_in_memory(sample).coefficients)
+
+
+def pilot_fit(
+    cases: DataFrame, objective: Objective, n_rows: int, sample_rows: int = SMALL_GROUP_CASES
+) -> Sequence[float]:
+    """A start for :func:`minimise`, from about ``sample_rows`` of the ``n_rows`` cases."""
+    sample = cases.sample(sample_rows / max(n_rows, sample_rows, 1), seed=0)
+    return objective.pilot(sample.toArrow()).coefficients
+
 
 def minimise(
     cases: DataFrame, objective: Objective, start: Sequence[float] | None = None
@@ -183,15 +212,19 @@ def minimise_by_group(
 
     The column ``group_size`` holds the number of cases in each case's group. Small groups, which
     can need many steps, are each fitted inside a task. Large groups stay spread over the cluster
-    and take their steps together, one pass over their cases per step. Cases are not weighted.
+    and take their steps together, one pass over their cases per step, from a pilot fit on about
+    ``small_group_cases`` of each. Cases are not weighted.
     """
     is_small = F.col(group_size) <= small_group_cases
     columns = (key, *objective.features, objective.target)
     schema = StructType([cases.schema[key], *StructType.fromDDL(_SEARCH_COLUMNS)])
+    in_pilot = (F.rand(seed=0) * F.col(group_size) < small_group_cases).alias("_in_pilot")
+    small = cases.where(is_small).select(*columns)
+    large = cases.where(~is_small).select(*columns, in_pilot)
     searches = stack(
         [
-            _search_in_tasks(cases.where(is_small).select(*columns), objective, schema),
-            *_search_in_passes(cases.where(~is_small).select(*columns), objective, schema),
+            _search_in_tasks(small, objective.solve_in_memory, schema),
+            *_search_in_passes(large, objective, schema),
         ]
     )
     squares = " + ".join(f"pow(coefficients[{i + 1}], 2)" for i in range(len(objective.features)))
@@ -199,14 +232,13 @@ def minimise_by_group(
     return searches.selectExpr(key, "coefficients", f"{loss} AS loss")
 
 
-def _search_in_tasks(cases: DataFrame, objective: Objective, schema: StructType) -> DataFrame:
+def _search_in_tasks(
+    cases: DataFrame, search_of: Callable[[pa.Table], Search], schema: StructType
+) -> DataFrame:
     key, arrow_schema = schema.names[0], to_arrow_schema(schema)
 
     def solve(group: pa.Table) -> pa.Table:
-        features = (group[name].to_numpy() for name in objective.features)
-        design = np.column_stack([np.ones(group.num_rows), *features])
-        target = group[objective.target].to_numpy()
-        search = objective.solve(lambda point: objective.evaluate(design, target, point))
+        search = search_of(group)
         return pa.Table.from_pylist([{key: group[key][0].as_py(), **asdict(search)}], arrow_schema)
 
     return cases.groupBy(key).applyInArrow(solve, schema)
@@ -232,8 +264,9 @@ def _search_in_passes(
 
     finished = []
     with cached(cases):
-        groups = cases.select(key).distinct()
-        searching = materialize(groups.withColumn("coefficients", origin).to(schema))
+        pilots = _search_in_tasks(cases.where("_in_pilot"), objective.pilot, schema)
+        groups = cases.select(key).distinct().join(pilots, key, "left")
+        searching = materialize(groups.withColumn("coefficients", F.nvl("coefficients", origin)))
         while not searching.isEmpty():
             if len(finished) == MAX_ITERATIONS:
                 raise FitError(f"Some groups did not converge in {MAX_ITERATIONS} iterations.")
