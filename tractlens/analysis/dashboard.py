@@ -20,58 +20,56 @@ def write_datasets(
     rates: DataFrame,
     stored_counties: DataFrame,
     charted: Counties,
-) -> list[str]:
-    """Write the datasets in five independent parts, and return their names.
+) -> dict[str, int]:
+    """Write each dataset as soon as its totals are there; return their rows as read back, by name.
 
     ``charted`` are the counties of the monthly series. The heat map covers all. The loans are
     reduced three times: by tract, by enterprise and cohort, and by rate. Labels are attached to
     those totals, so no labelled copy of either large table has to be stored.
     """
-    spark = release.spark
+    spark, sizes = release.spark, {}
 
-    def places() -> dict[str, DataFrame]:
+    def write(**datasets: Callable[[], DataFrame]) -> None:
+        def write_one(name: str) -> None:
+            sizes[name] = release.write(name, datasets[name]()).count()
+
+        run_together(spark, *(partial(write_one, name) for name in datasets))
+
+    def places() -> None:
         tracts = materialize(overview.place_counts(loans))
-        return {
-            "overview_kpis": overview.headline_figures(tracts, county_list),
-            "loan_volume_by_county": overview.county_volumes(tracts, county_list),
-        }
+        write(
+            overview_kpis=lambda: overview.headline_figures(tracts, county_list),
+            loan_volume_by_county=lambda: overview.county_volumes(tracts, county_list),
+        )
 
-    def terms() -> dict[str, DataFrame]:
+    def terms() -> None:
         cells = settle(cohorts.cohort_cells(*rate_regression.with_regression_sums(loans)))
-        moments, fit = run_together(
-            spark,
-            lambda: settle(cohorts.merged_term_moments(cells)),
-            lambda: rate_regression.fit_from_sums(cells),
+        moments = cohorts.merged_term_moments(cells)
+        write(
+            underserved_share=lambda: cohorts.cohort_shares(cells),
+            cohort_means=lambda: cohorts.term_means(moments),
+            ttest_report=lambda: cohorts.term_test_report(moments),
+            regression_report=lambda: rate_regression.report(
+                spark, rate_regression.fit_from_sums(cells)
+            ),
+            enterprise_comparison=lambda: cohorts.enterprise_means(cells),
         )
-        return {
-            "underserved_share": cohorts.cohort_shares(cells),
-            "cohort_means": cohorts.term_means(moments),
-            "ttest_report": cohorts.term_test_report(moments),
-            "regression_report": rate_regression.report(spark, fit),
-            "enterprise_comparison": cohorts.enterprise_means(cells),
-        }
 
-    def distribution() -> dict[str, DataFrame]:
-        return {"rate_distribution": cohorts.term_histogram(loans, "rate_orig")}
+    def distribution() -> None:
+        write(rate_distribution=lambda: cohorts.term_histogram(loans, "rate_orig"))
 
-    def yearly_rates() -> dict[str, DataFrame]:
+    def yearly_rates() -> None:
         years = materialize(delinquency.yearly_totals(rates))
         all_counties = delinquency.chosen_counties(stored_counties)
-        return {
-            "county_options": delinquency.picker_options(years, stored_counties),
-            "delinquency_heatmap": delinquency.yearly_cells(years, all_counties),
-        }
+        write(
+            county_options=lambda: delinquency.picker_options(years, stored_counties),
+            delinquency_heatmap=lambda: delinquency.yearly_cells(years, all_counties),
+        )
 
-    def monthly_rates() -> dict[str, DataFrame]:
+    def monthly_rates() -> None:
         chosen = delinquency.chosen_counties(stored_counties, charted)
         series = settle(delinquency.monthly_series(rates, chosen))
-        return {"delinquency_series": delinquency.in_time_order(series)}
-
-    def refresh(prepare: Callable[[], dict[str, DataFrame]]) -> list[str]:
-        datasets = prepare()
-        release.write_all(datasets)
-        return list(datasets)
+        write(delinquency_series=lambda: delinquency.in_time_order(series))
 
-    parts = (terms, places, distribution, yearly_rates, monthly_rates)
-    written = run_together(spark, *(partial(refresh, part) for part in parts))
-    return [name for names in written for name in names]
+    run_together(spark, terms, places, distribution, yearly_rates, monthly_rates)
+    return dict(sorted(sizes.items()))

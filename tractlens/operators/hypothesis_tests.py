@@ -48,21 +48,26 @@ def merged_moments(parts: DataFrame, flag: str, metrics: Sequence[str]) -> DataF
 
     A part has ``<metric>_count``, ``<metric>_sum`` and the population ``<metric>_variance``.
     """
+    means = {f"{m}_mean": ratio(F.col(f"{m}_sum"), F.col(f"{m}_count")) for m in metrics}
     figures = []
     for (position, metric), side in product(enumerate(metrics), (1, 0)):
-        count = F.when(F.col(flag) == side, F.col(f"{metric}_count"))
-        total = F.when(F.col(flag) == side, F.col(f"{metric}_sum"))
-        mean, grand_mean = ratio(total, count), ratio(F.sum(total), F.sum(count))
-        within = F.try_divide(F.sum(count * F.col(f"{metric}_variance")), F.sum(count))
-        between = F.try_divide(F.sum(count * mean * mean), F.sum(count)) - grand_mean * grand_mean
+        count, total, mean, variance = (
+            f"if(`{flag}` = {side}, `{metric}_{figure}`, NULL)"
+            for figure in ("count", "sum", "mean", "variance")
+        )
+        within, grand_mean, mean_square = (
+            f"try_divide(sum({count} * {value}), sum({count}))"
+            for value in (variance, mean, f"{mean} * {mean}")
+        )
         # Equal means differ by exactly nothing, where the formula would leave rounding noise.
-        between = F.when(F.min(mean) < F.max(mean), F.greatest(between, F.lit(0.0))).otherwise(0.0)
+        spread = f"greatest({mean_square} - {grand_mean} * {grand_mean}, 0D)"
+        between = f"if(min({mean}) < max({mean}), {spread}, 0D)"
         figures += [
-            F.zeroifnull(F.sum(count)).alias(f"n_{position}_{side}"),
-            F.sum(total).cast(_SUM_TYPE).alias(f"sum_{position}_{side}"),
-            (within + between).alias(f"variance_{position}_{side}"),
+            f"zeroifnull(sum({count})) AS n_{position}_{side}",
+            f"cast(sum({total}) AS {_SUM_TYPE}) AS sum_{position}_{side}",
+            f"{within} + {between} AS variance_{position}_{side}",
         ]
-    return _row_per_metric(parts.agg(*figures), metrics)
+    return _row_per_metric(parts.withColumns(means).selectExpr(*figures), metrics)
 
 
 def sample_mean(side: int, places: int | None = None) -> Column:

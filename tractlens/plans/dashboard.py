@@ -9,7 +9,6 @@ from tractlens.analysis.dashboard import write_datasets
 from tractlens.analysis.delinquency import Counties
 from tractlens.domain import DEFAULT_COUNTIES
 from tractlens.models import rate_regression
-from tractlens.operators.profiling import row_counts
 from tractlens.operators.reshape import stack
 from tractlens.schemas import COUNTY_KEY
 from tractlens.sources.releases import publishing
@@ -30,8 +29,8 @@ def dashboard_refresh(
     tables = Tables(spark, data_dir)
     names = ("loan_records", "county_list", "wh_delinquency", "wh_counties")
     with publishing(spark, output_dir) as release:
-        written = write_datasets(release, *tables.open_all(names), counties)
-    return row_counts({name: release.read(name) for name in written}, "dataset")
+        sizes = write_datasets(release, *tables.open_all(names), counties)
+    return literal_table(spark, sizes.items(), "dataset string, row_count bigint")
 
 
 def overview_kpis(spark: SparkSession, data_dir: DataDir) -> DataFrame:
