@@ -15,7 +15,7 @@ import json
 import logging
 import re
 import uuid
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
@@ -77,6 +77,11 @@ class Release:
             return read_own_csv(self.spark, paths, schema, table.may_break_lines)
         return self.spark.read.load(paths, table.file_format, schema).to(schema)
 
+    def read_all(self, names: Collection[str]) -> dict[str, DataFrame]:
+        """Several tables by name, whose files are listed side by side."""
+        tables = run_together(self.spark, *(partial(self.read, name) for name in names))
+        return dict(zip(names, tables))
+
     def write(
         self,
         name: str,

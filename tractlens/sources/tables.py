@@ -6,7 +6,7 @@ or through its current release, so the output of one job can be the input of the
 
 import os
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cache, partial
 
@@ -74,9 +74,13 @@ class Tables:
 
     def open_all(self, names: Sequence[str]) -> list[DataFrame]:
         """Several tables, whose schemas are read side by side."""
-        for name in names:
-            self.locate(name)
-        return run_together(self.spark, *(partial(self.__getitem__, name) for name in names))
+        return self.side_by_side(*(partial(self.__getitem__, name) for name in names))
+
+    def side_by_side(self, *openers: Callable[[], object]) -> list:
+        """Run functions that open tables at once, all on the same release of each folder."""
+        for folder in self.folders:
+            self._release_of(folder)
+        return run_together(self.spark, *openers)
 
     def read(self, name: str, schema: StructType) -> DataFrame:
         """A table's columns of ``schema``, found by name and brought into its types."""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tractlens.operators.joins import lookup
-from tractlens.operators.reshape import stack, stack_labelled
+from tractlens.operators.reshape import stack
 from tractlens.sources.releases import Release
 from tractlens.warehouse.model import TABLES
 
@@ -12,11 +12,12 @@ from tractlens.warehouse.model import TABLES
 def table_totals(release: Release) -> DataFrame:
     """The ``row_count`` of each of the eight tables and, for the loans, their ``upb_total``."""
 
-    def totals(rows: DataFrame) -> DataFrame:
+    def totals(name: str, rows: DataFrame) -> DataFrame:
         amount = "upb_orig" if "upb_orig" in rows.columns else "cast(NULL AS decimal(16, 2))"
-        return rows.selectExpr("count(*) AS row_count", f"sum({amount}) AS upb_total")
+        figures = ("count(*) AS row_count", f"sum({amount}) AS upb_total")
+        return rows.selectExpr(f"'{name}' AS table_name", *figures)
 
-    return stack_labelled({name: totals(release.read(name)) for name in TABLES}, "table_name")
+    return stack(totals(name, rows) for name, rows in release.read_all(TABLES).items())
 
 
 def state_totals(release: Release) -> DataFrame:
