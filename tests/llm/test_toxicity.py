@@ -10,10 +10,11 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.ml.classification import LogisticRegression
 
 from tests.llm.support import documents, prose, sample_rows, table
 from tests.support import rows_of, write_tables
-from tractlens.llm import char_ngrams, jobs
+from tractlens.llm import char_ngrams, jobs, toxicity
 from tractlens.llm.char_ngrams import ngram_sets
 from tractlens.llm.toxicity import NGRAM_ORDERS, count_ngrams, fit_toxicity, score_toxicity
 
@@ -101,6 +102,24 @@ def test_scores_equal_a_newton_fit_on_the_scaled_features(spark, model):
     assert scores(spark, [t for t, _ in CASES], model) == pytest.approx(chance, abs=0.002)
 
 
+def test_the_regression_has_more_tasks_than_cores_only_to_bound_their_size(
+    spark, model, settings, monkeypatch
+):
+    cores, tasks, fit = spark.sparkContext.defaultParallelism, [], LogisticRegression.fit
+
+    def watched(regression, vectors):
+        tasks.append(vectors.rdd.getNumPartitions())
+        return fit(regression, vectors)
+
+    monkeypatch.setattr(LogisticRegression, "fit", watched)
+    settings({"spark.sql.files.openCostInBytes": "128m"})
+    scattered = labelled(spark, CASES).repartition(2 * cores)
+    assert fit_toxicity(scattered).weights == pytest.approx(model.weights, abs=1e-3)
+    monkeypatch.setattr(toxicity, "_ENTRIES_PER_TASK", 1)
+    fit_toxicity(scattered, max_iterations=1)
+    assert tasks == [cores, 2 * cores]
+
+
 def test_an_insult_counts_in_any_form_and_at_the_end_of_any_text(spark, model):
     long = harmless(999, 300_000)
     toxic = [f"{long} {INSULTS[0]}", "«QUYZZTS»", f"{harmless(998)} Вурдыщи"]

@@ -41,6 +41,10 @@ _SLICE_BYTES = 512 * 1024
 # A task sends its counts as one compressed row for each of so many ranges of features.
 _FEATURE_RANGES = 1024
 
+# In every pass of the regression each task sends a gradient as long as the model. So there is one
+# task for each core, and more only where one would hold over so many vector entries, some 200 MB.
+_ENTRIES_PER_TASK = 2**24
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -125,10 +129,13 @@ def fit_toxicity(
     shared = cases.sparkSession.sparkContext.broadcast(model)
     schema = StructType().add("label", "double").add("features", VectorUDT())
     vectors = store(map_batches(cases, partial(_vectorize, shared), schema))
+    entries = F.size(F.unwrap_udt("features")["indices"])
+    n_cases, n_entries = vectors.agg(F.count("*"), F.sum(entries)).first()
+    cores = cases.sparkSession.sparkContext.defaultParallelism
     regression = LogisticRegression(
-        regParam=penalty / vectors.count(), standardization=False, maxIter=max_iterations
+        regParam=penalty / n_cases, standardization=False, maxIter=max_iterations
     )
-    fit = regression.fit(vectors)
+    fit = regression.fit(vectors.coalesce(max(cores, math.ceil(n_entries / _ENTRIES_PER_TASK))))
     return replace(model, weights=fit.coefficients.toArray().tolist(), intercept=fit.intercept)
 
 
