@@ -15,7 +15,7 @@ from pyspark.ml.classification import LogisticRegression
 from tests.llm.support import documents, prose, sample_rows, table
 from tests.support import rows_of, write_tables
 from tractlens.llm import char_ngrams, jobs, toxicity
-from tractlens.llm.char_ngrams import ngram_sets
+from tractlens.llm.char_ngrams import ngram_counts
 from tractlens.llm.toxicity import NGRAM_ORDERS, count_ngrams, fit_toxicity, score_toxicity
 
 INSULTS = ["zwurx", "quyzzt", "вурдыщ"]
@@ -38,10 +38,14 @@ def feature_of(ngram: str) -> int:
     return state * 0xBF58476D1CE4E5B9 % 2**64 >> 42
 
 
-def plain_features(content: str, orders=NGRAM_ORDERS) -> set[int]:
+def plain_counts(content: str, orders=NGRAM_ORDERS) -> Counter:
     words = [f" {word} " for word in re.findall(r"(?:[^\W_]|😀)+", content.lower())]
-    ngrams = {w[at : at + n] for w in words for n in orders for at in range(len(w) - n + 1)}
-    return {feature_of(ngram) for ngram in ngrams - {" "}}
+    ngrams = [w[at : at + n] for w in words for n in orders for at in range(len(w) - n + 1)]
+    return Counter(feature_of(ngram) for ngram in ngrams if ngram != " ")
+
+
+def plain_features(content: str, orders=NGRAM_ORDERS) -> set[int]:
+    return set(plain_counts(content, orders))
 
 
 def labelled(spark, rows):
@@ -63,8 +67,16 @@ def test_ngrams_equal_those_of_plain_slicing_across_passes(monkeypatch, orders):
     monkeypatch.setattr(char_ngrams, "_CHARS_PER_PASS", 7)
     draw = random.Random(0)
     texts = ["".join(draw.choices("aaBbcÉя😀9 ,«\n", k=draw.randint(0, 40))) for _ in range(200)]
-    expected = [(no, f) for no, t in enumerate(texts) for f in sorted(plain_features(t, orders))]
-    assert list(zip(*ngram_sets(pa.array(texts), orders))) == expected
+    counted = [sorted(plain_counts(content, orders).items()) for content in texts]
+    expected = [(no, *entry) for no, entries in enumerate(counted) for entry in entries]
+    assert list(zip(*ngram_counts(pa.array(texts), orders))) == expected
+
+
+def test_no_occurrence_is_lost_where_a_long_text_is_tallied_in_stages():
+    words = prose(1, 400_000)
+    _, features, counts = ngram_counts(pa.array([" ".join(words)]), NGRAM_ORDERS)
+    assert counts.sum() == sum(max(len(word) + 3 - n, 0) for word in words for n in NGRAM_ORDERS)
+    assert counts.sum() > char_ngrams.FEATURES and (np.diff(features) > 0).all()
 
 
 def test_counts_and_ratios_equal_brute_force(spark, model):
@@ -91,8 +103,9 @@ def test_counts_of_several_bytes_survive_the_shuffle(spark):
 
 
 def test_scores_equal_a_newton_fit_on_the_scaled_features(spark, model):
-    present = np.array([np.isin(model.features, [*plain_features(t)]) for t, _ in CASES])
-    design = np.column_stack([present * model.ratios, np.ones(len(CASES))])
+    counted = [plain_counts(content) for content, _ in CASES]
+    counts = np.array([[count[feature] for feature in model.features] for count in counted])
+    design = np.column_stack([4 * counts / (counts + 3) * model.ratios, np.ones(len(CASES))])
     labels, weights = np.array([label for _, label in CASES]), np.zeros(design.shape[1])
     penalty = np.diag([1.0] * len(model.features) + [0.0])
     for _ in range(40):
@@ -138,6 +151,24 @@ def test_an_insult_is_told_from_harmless_words_that_hold_all_its_short_parts(spa
     assert toxic > 0.7 and clean < 0.1
 
 
+def test_repeated_abuse_is_told_from_one_mention_of_the_word(spark):
+    abuse, mention = "zwurx zwurx zwurx zwurx", "zwurx"
+    cases = [(f"{harmless(no)} {abuse}", 1) for no in range(60)]
+    cases += [(f"{harmless(no)} {mention}", 0) for no in range(60, 120)]
+    cases += [(harmless(no), 0) for no in range(120, 400)]
+    texts = [f"{harmless(999)} {end}" for end in (abuse, mention)]
+    toxic, clean = scores(spark, texts, fit_toxicity(labelled(spark, cases)))
+    assert toxic > 0.7 and clean < 0.1
+
+    toxic, clean = scores(spark, texts, fit_toxicity(labelled(spark, cases), repeat_gain=0))
+    assert toxic == clean
+
+
+def test_a_model_saved_without_a_gain_counts_presence():
+    saved = '{"orders": [3], "features": [], "ratios": [], "weights": [], "intercept": 0}'
+    assert [*toxicity.ToxicityModel.from_json(saved).strengths(np.array([1, 9]))] == [1, 1]
+
+
 def test_held_out_accuracy_on_the_sample_and_a_published_model(spark, sample_dir, output_dir):
     truth = {row["doc_id"]: row["toxic"] for row in sample_rows(sample_dir, "labels")}
     found = sorted(jobs.toxicity_scores(spark, sample_dir, output_dir).collect())

@@ -20,17 +20,18 @@ _CHARS_PER_PASS = 2**15
 _BASE, _SCRAMBLER = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 
 
-def ngram_sets(
+def ngram_counts(
     texts: pa.Array, orders: Sequence[int], is_wanted: np.ndarray | None = None
-) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a text's number and a feature that it has, in ascending order.
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each text's number with every feature that it has and how often, in ascending order.
 
     An n-gram is n consecutive code points of a word in lower case, with a blank on either side of
     the word. ``is_wanted`` may say of each feature whether to report it.
     """
     padded = [f" {text} " for text in pc.utf8_lower(texts).to_pylist()]
     points = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32)
-    offsets, found = offsets_of(np.array([*map(len, padded)])), [np.zeros(0, np.int64)]
+    offsets = offsets_of(np.array([*map(len, padded)]))
+    tallies, unmerged = [(np.zeros(0, np.int64), np.zeros(0, np.int64))], 0
     for first in range(0, len(points), _CHARS_PER_PASS):
         part = points[first : first + _CHARS_PER_PASS + max(orders) - 1]
         owners = owners_of(np.diff(np.clip(offsets - first, 0, len(part)))) << FEATURE_BITS
@@ -45,18 +46,22 @@ def ngram_sets(
             if order in orders:
                 features = (hashes * _SCRAMBLER >> 64 - FEATURE_BITS).view(np.int64)
                 is_kept = is_ngram if is_wanted is None else is_ngram & is_wanted.take(features)
-                kept = np.flatnonzero(is_kept)
+                kept = np.flatnonzero(is_kept[:_CHARS_PER_PASS])
                 pairs.append(owners.take(kept) | features.take(kept))
-        found.append(_distinct(pairs))
-        if sum(map(len, found[1:])) > FEATURES:
-            found = [_distinct(found, "stable")]
-    pairs = _distinct(found, "stable")
-    return pairs >> FEATURE_BITS, pairs & FEATURES - 1
+        tallies.append(np.unique(np.concatenate(pairs), return_counts=True))
+        unmerged += len(tallies[-1][0])
+        if unmerged > FEATURES:
+            tallies, unmerged = [_merged(tallies)], 0
+    pairs, counts = _merged(tallies)
+    return pairs >> FEATURE_BITS, pairs & FEATURES - 1, counts
 
 
-def _distinct(parts: list[np.ndarray], kind: str | None = None) -> np.ndarray:
-    values = np.sort(np.concatenate(parts), kind=kind)
-    return values[np.diff(values, prepend=-1) > 0]
+def _merged(tallies: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values of several sorted tallies, with their summed counts."""
+    values, counts = map(np.concatenate, zip(*tallies))
+    order = np.argsort(values, kind="stable")
+    firsts = np.flatnonzero(np.diff(values[order], prepend=-1))
+    return values[order[firsts]], np.add.reduceat(counts[order], firsts)
 
 
 @cache

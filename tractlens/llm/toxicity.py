@@ -1,9 +1,12 @@
 """Toxicity scores from a linear classifier over character n-grams with naive Bayes scaling.
 
-The model is that of Wang and Manning, "Baselines and bigrams" (2012). A feature says whether a text
-holds an n-gram, and is scaled by the logarithm of how much likelier that n-gram is in toxic texts.
-A logistic regression on the scaled features trusts those ratios only as far as they help. Presence,
-unlike a frequency, is not diluted by a long text around an insult.
+The model is that of Wang and Manning, "Baselines and bigrams" (2012). A feature is an n-gram's
+strength in a text, scaled by the logarithm of how much likelier that n-gram is in toxic texts. A
+logistic regression on the scaled features trusts those ratios only as far as they help.
+
+The strength is 1 for one occurrence and rises towards a bound with more, as in BM25. That tells
+repeated abuse from a word that resembles it by chance. A long text neither dilutes an insult, as it
+would a frequency, nor piles up harmless n-grams without end, as it would a plain count.
 
 Both the counts and the regression cover all labelled texts, and run on the cluster.
 """
@@ -24,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tractlens.llm.char_ngrams import FEATURES, ngram_sets
+from tractlens.llm.char_ngrams import FEATURES, ngram_counts
 from tractlens.llm.ragged import offsets_of
 from tractlens.llm.runtime import Columns, map_batches, slices_by_size, store
 from tractlens.llm.texts import whole_text
@@ -36,6 +39,9 @@ NGRAM_ORDERS = (3, 4, 5, 6, 7, 8)
 # Chance alone gives one n-gram in a thousand a likelihood-ratio statistic above this.
 MIN_EVIDENCE = 10.83
 
+# All repeats of an n-gram in a text add up to less than so many times its first occurrence.
+REPEAT_GAIN = 3.0
+
 _SLICE_BYTES = 512 * 1024
 
 # A task sends its counts as one compressed row for each of so many ranges of features.
@@ -55,6 +61,11 @@ class ToxicityModel:
     ratios: Sequence[float]
     weights: Sequence[float]
     intercept: float
+    repeat_gain: float = 0.0
+
+    def strengths(self, counts: np.ndarray) -> np.ndarray:
+        """What n-grams that occur so often in a text count for."""
+        return counts * (self.repeat_gain + 1) / (counts + self.repeat_gain)
 
     def to_json(self) -> str:
         """The model as text, to be kept for later runs."""
@@ -106,22 +117,25 @@ def fit_toxicity(
     min_evidence: float = MIN_EVIDENCE,
     penalty: float = 1.0,
     max_iterations: int = 100,
+    repeat_gain: float = REPEAT_GAIN,
 ) -> ToxicityModel:
     """Learn from every row with a ``text`` and a ``toxic`` label of 0 or 1.
 
     The ratio of an n-gram with less than ``min_evidence`` is taken to be 0. The model is bounded by
     the number of hashed features. It minimises the summed log loss plus ``penalty`` times half the
-    squared weights.
+    squared weights. With a ``repeat_gain`` of 0, only the presence of an n-gram counts.
 
     A null text is empty, repeated rows all count, and other labels and columns are ignored. Where
     no n-gram tells the classes apart, as without rows or with one class, the model gives every
     text the smoothed share of toxic rows.
     """
+    if repeat_gain < 0:
+        raise ValueError("The gain of repeats cannot be negative.")
     cases = _cases(labelled)
     ratios = log_count_ratios(store(count_ngrams(cases, orders)))
     telling = ratios.where(F.col("evidence") >= min_evidence).toArrow().sort_by("feature")
-    features = telling["feature"].to_pylist()
-    model = ToxicityModel(list(orders), features, telling["ratio"].to_pylist(), [], 0.0)
+    features, scales = telling["feature"].to_pylist(), telling["ratio"].to_pylist()
+    model = ToxicityModel(list(orders), features, scales, [], 0.0, repeat_gain)
     if not features:
         toxic, clean = cases.selectExpr("count_if(toxic = 1)", "count_if(toxic = 0)").first()
         return replace(model, intercept=math.log((toxic + 1) / (clean + 1)))
@@ -159,7 +173,7 @@ def _cases(labelled: DataFrame) -> DataFrame:
 def _count(orders: Sequence[int], batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     counts = np.zeros(2 * FEATURES, np.uint32)
     for part in slices_by_size(batches, "text", _SLICE_BYTES):
-        text, feature = ngram_sets(part["text"], orders)
+        text, feature, _ = ngram_counts(part["text"], orders)
         labels = part["toxic"].to_numpy().astype(np.int64)
         np.add.at(counts, 2 * feature + labels[text], np.uint32(1))
     ranges, pack = counts.reshape(_FEATURE_RANGES, -1), zstandard.ZstdCompressor(level=1).compress
@@ -183,32 +197,32 @@ def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
 
 def _known_features(
     model: ToxicityModel, batches: Iterator[pa.RecordBatch]
-) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """Slices of rows, with each pair of a row and the place in the model of a feature of it."""
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]]:
+    """Slices of rows, with the row, the place in the model and the strength of their features."""
     features, is_known = np.array(model.features, np.int64), np.zeros(FEATURES, bool)
     is_known[features] = True
     for part in slices_by_size(batches, "text", _SLICE_BYTES):
-        text, feature = ngram_sets(part["text"].fill_null(""), model.orders, is_known)
-        yield part, text, np.searchsorted(features, feature)
+        text, feature, count = ngram_counts(part["text"].fill_null(""), model.orders, is_known)
+        yield part, text, np.searchsorted(features, feature), model.strengths(count)
 
 
 def _vectorize(model: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     ratios = np.array(model.value.ratios)
-    for part, text, place in _known_features(model.value, batches):
+    for part, text, place, strength in _known_features(model.value, batches):
         offsets = offsets_of(np.bincount(text, minlength=len(part)))
         # These are the fields of a sparse vector of Spark's.
         fields = {
             "type": np.zeros(len(part), np.int8),
             "size": np.full(len(part), len(ratios), np.int32),
             "indices": pa.ListArray.from_arrays(offsets, place.astype(np.int32)),
-            "values": pa.ListArray.from_arrays(offsets, ratios[place]),
+            "values": pa.ListArray.from_arrays(offsets, ratios[place] * strength),
         }
         yield {"label": part["toxic"], "features": pa.record_batch(fields).to_struct_array()}
 
 
 def _score(model: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     effects = np.multiply(model.value.ratios, model.value.weights)
-    for part, text, place in _known_features(model.value, batches):
-        log_odds = np.bincount(text, effects[place], len(part)) + model.value.intercept
+    for part, text, place, strength in _known_features(model.value, batches):
+        log_odds = np.bincount(text, effects[place] * strength, len(part)) + model.value.intercept
         score = np.exp(-np.logaddexp(0, -log_odds))
         yield dict(zip(part.column_names, part.columns)) | {"score": score}
