@@ -42,6 +42,12 @@ def main_texts(rows) -> list[str]:
         ("<header>a</header><article><header>b</header><footer>c</footer></article>", ["b"]),
         ("<form><h1>a</h1><p>the whole page</p><form>b</form></form>", ["a", "the whole page"]),
         ("a<script>never closed", ["a"]),
+        ("<p>a (<x-term>b</x-term>), <math><mi>c</mi><mo>=</mo><mn>2</math>.", ["a (b), c=2."]),
+        ("<x-card>a</x-card><x-card>b</x-card>", ["a", "b"]),
+        ("<p>see the <a href=/>map<svg><text>icon</text></svg></a>, too", ["see the map, too"]),
+        ("<p>a<span hidden>b</span>c <span class=ad>never closed</p><p>d", ["ac", "d"]),
+        ("<p><code>a <i class=comment># b</i></code> c <i class=comment>d</i>", ["a # b c"]),
+        ("<p>a<div class=adSlot>b</div><div ID=CommentList>c</div><p role=Alert>d", ["a"]),
     ],
 )
 def test_blocks_of_prose(source, blocks):
@@ -49,13 +55,22 @@ def test_blocks_of_prose(source, blocks):
     assert [page.texts[at] for at in sorted(article_blocks(page, (), {}))] == blocks
 
 
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <li> <nav> </b> <a <!-- ='x > t".split())))
+MARKUP = "<p> </p> <div> </div> <li> <nav> </b> <a <!-- ='x > t <svg> </svg> <x-y> </x-y>".split()
+
+
+@given(st.lists(st.sampled_from(MARKUP)))
 def test_any_markup_gives_balanced_tokens(pieces):
     page = read_page(" ".join(pieces))
     ends = [at + page.sizes[at] for at, role in enumerate(page.roles) if role > Role.END]
     assert sorted(ends) == [at for at, role in enumerate(page.roles) if role == Role.END]
 
 
+@given(st.lists(st.sampled_from([tag for tag in MARKUP if tag[1:].endswith(">")] + ["<b hidden>"])))
+def test_no_nesting_of_tags_loses_or_repeats_a_word(tags):
+    page = read_page("".join(f"{tag} {no} " for no, tag in enumerate(tags)))
+    assert sorted(map(int, " ".join(filter(None, page.texts)).split())) == [*range(len(tags))]
+
+
 def test_the_sample_gives_its_articles(spark, sample_dir):
     expected = []
     for row in sample_rows(sample_dir, "pages"):
@@ -145,8 +160,8 @@ def test_a_much_copied_article_with_markup_of_its_own_keeps_its_text(spark):
 
 
 # Layouts in which the article stands in square brackets. A number in braces gives so many words
-# that vary from page to page, or after an equals sign that do not. REPLIES are one to four short
-# texts.
+# that vary from page to page, or after an equals sign that do not. What stands between two bars
+# comes one to four times, and REPLIES are so many short texts.
 LAYOUTS = {
     "named like furniture": '<article class="post category-social-media">'
     "<h2>[{2}]</h2><p>[{80}]</article>",
@@ -185,6 +200,40 @@ LAYOUTS = {
     "no containers": "<p>{=30}<h1>[{2}]</h1><p>[{50}]<h2>[Method]</h2><p>[{50}]<p>{=12}",
     "headline in a header": "<header><h1>[{3}]</h1><p>{=5}</header><div class=a><p>[{50}]</div>",
     "tie": "<div class=w><div class=a><p>[{40}]</div><div class=b><p>[{40}]</div></div>",
+    "box of fixed links": "<article><h1>[{4}]</h1><div class=a><p>[{40}]<p>[{50}]<div class=x>"
+    "<h3>{=2}</h3><ul><li><a href=/>{=1}</a><li><a href=/>{=1}</a></ul></div></div></article>",
+    "sources": "<main><h1>[{2}]</h1><p>[{60}]<h2>[Sources]</h2>"
+    "<ul><li><a href=/>[{4}]</a><li><a href=/>[{4}]</a></ul></main>",
+    "trail in main": "<main><ol><li><a href=/>{=1}</a><li><a href=/>{1}</a></ol>"
+    "<h1>[{2}]</h1><p>[{60}]</main>",
+    "menu in plain markup": "<div class=w><h1>[{2}]</h1><p>[{60}]<p>[{30}]"
+    "<ul><li><a href=#>{=1}</a><li><a href=#>{=1}</a></ul></div>",
+    "teasers": "<main><h1>[{4}]</h1><div class=a><p>[{60}]<p>[{60}]</div><div class=k><h2>{=2}</h2>"
+    "|<div class=c><h3><a href=/>{4}</a></h3><p>{20}</div>|</div></main>",
+    "linked chapters": "<main><h1>[{2}]</h1><div class=a><p>[{60}]</div>"
+    "|<div class=c><h2><a href=/>[{2}]</a></h2><p>[{80}]</div>|</main>",
+    "anchored chapters": "<main><h1>[{2}]</h1><div class=a><p>[{120}]</div>"
+    "|<section><h2><a href=#c>[{2}]</a></h2><p>[{20}]</section>|</main>",
+    "listed replies": "<article><h1>[{2}]</h1><p>[{60}]<h3>Comments</h3>"
+    "<ol>|<li><div class=v>{2}</div><p>{15}|</ol></article>",
+    "counted replies": "<article><h1>[{2}]</h1><p>[{20}]<h3>3 Responses to “{2}”</h3>"
+    "<ul>|<li>{90}|</ul></article>",
+    "replies with headings": "<article><h1>[{2}]</h1><p>[{60}]</p>"
+    "|<div class=u><h4>{2}</h4><p>{15}</p><a href=/>Reply</a></div>|</article>",
+    "chapter on responses": "<article><h1>[{2}]</h1><p>[{60}]<h2>[5 Responses to treatment]</h2>"
+    "<div class=b><p>[{40}]</div></article>",
+    "closing list": "<article><h1>[{2}]</h1><p>[{60}]<h2>[Steps]</h2><ol>|<li>[{9}]|</article>",
+    "closing list of boxes": "<article><h1>[{2}]</h1><p>[{60}]"
+    "<ol>|<li><div>[{9}]</div>|</ol></article>",
+    "headline ahead of the article": "<h1>[{3}]</h1><div class=s><p>{20}</div>"
+    "<article><p>[{60}]</article>",
+    "site name ahead of the article": "<div><h1>{=2}</h1></div><article><p>[{60}]</article>",
+    "long small print": "<div class=c><h1>[{3}]</h1><p>[{25}]</div>"
+    "<div class=z><p>{=150}<p>{=150}</div>",
+    "wrapped small print": "<div class=w><div class=c><h1>[{3}]</h1><p>[{25}]</div>"
+    "<div class=y><p>{=130}</div><div class=z><p>{=130}</div></div>",
+    "retitled copies": "<div class=c><h1>[{3}]</h1><p>[{4}]</div>"
+    "<div class=z><p>[{=150}]<p>[{=150}]</div>",
 }
 
 
@@ -194,7 +243,8 @@ def filled(layout: str, page_no: int) -> tuple[str, str]:
     def words(match: re.Match) -> str:
         return text(match.start() + (0 if match[1] else 1000 * (page_no + 1)), int(match[2]))
 
-    layout = layout.replace("REPLIES", "<div class=u>{15}</div>" * (1 + page_no % 4))
+    layout = layout.replace("REPLIES", "|<div class=u>{15}</div>|")
+    layout = re.sub(r"\|(.*?)\|", lambda record: record[1] * (1 + page_no % 4), layout)
     source = re.sub(r"\{(=?)(\d+)}", words, f"<nav>{{4}}</nav>{layout}<footer>{{6}}</footer>")
     return re.sub(r"[][]", "", source), " ".join(re.findall(r"\[(.*?)]", source))
 
@@ -217,6 +267,14 @@ def test_the_article_is_whole_and_alone_on_hosts_of_any_size(texts_by_url, name)
         assert found == [filled(LAYOUTS[name], no)[1] for no in range(size)]
 
 
+def test_one_page_may_close_with_a_chapter_on_comments(spark):
+    source = "<article><h1>Lesson {0}</h1><p>{1}<h2>{2}</h2><ul><li>{3}<li>{3}</ul></article>"
+    topics = ["Comments", "Loops", "Names", "Types"]
+    parts = [(no, text(no, 40), topic, text(50 + no, 8)) for no, topic in enumerate(topics)]
+    expected = ["Lesson {0} {1} {2} {3} {3}".format(*each) for each in parts]
+    assert main_texts(on_host(spark, [source.format(*each) for each in parts])) == expected
+
+
 def test_containers_that_tie_exactly_both_belong_to_the_article():
     page = read_page("<div class=w><div class=a>one</div><div class=b>two</div></div>")
     assert [page.texts[at] for at in sorted(article_blocks(page, (), {}))] == ["one", "two"]

@@ -5,9 +5,11 @@
 2. The frame bounds the article. It is the ``article`` or ``main`` element around the core. Without
    one, it is the core together with its headline and the neighbours that are written like it.
 3. Within the frame, text stays however often it recurs. What goes are elements named as furniture,
-   boxes of the template that never vary, and the repeating records that follow the story.
+   menus and boxes of the template that never vary, and the repeating records that follow the story:
+   readers' replies and teasers of other pages.
 """
 
+import re
 from bisect import bisect_left
 from collections.abc import Container, Mapping
 from itertools import accumulate
@@ -18,6 +20,18 @@ from tractlens.llm.html_tokens import CONTAINER_ROLES, Mark, Page, Role
 # On average a reply has less than this share of the prose of the story that it answers.
 _REPLY_SHARE = 3 / 4
 
+# An author's name and a date take fewer characters than this, and a story more.
+_BYLINE_CHARS = 100
+
+# What a heading says above readers' replies, and a link under each. A bare "Comments" can also head
+# a chapter, so it counts only where the template has it.
+_REPLIES_HEADING = re.compile(
+    r"(\d+|one|readers?'?|user) (comments?|repl(y|ies)|responses?)( (on|to) \W.*)?:?"
+    r"|(comments|replies|responses) ?\(\d+\)|(?P<bare>comments|replies):?",
+    re.IGNORECASE,
+)
+_REPLY_LINK = re.compile(r"\breply\b", re.IGNORECASE)
+
 
 def article_blocks(page: Page, template: Container[int], host: Mapping[int, Sums]) -> set[int]:
     """The places of the texts that make up a page's article.
@@ -25,15 +39,17 @@ def article_blocks(page: Page, template: Container[int], host: Mapping[int, Sums
     ``template`` has the tokens of the page's valid classes, and ``host`` the sums of its containers
     over all pages. Where these say nothing, the page's own figures count.
     """
-    return {block.at for block in _Article(outline(page, template), host).blocks()}
+    return {block.at for block in _Article(outline(page, template), page.texts, host).blocks()}
 
 
 class _Article:
-    def __init__(self, nodes: list[Node], host: Mapping[int, Sums]):
-        self._nodes, self._root, self._host = nodes, nodes[0], host
+    def __init__(self, nodes: list[Node], wording: list[str | None], host: Mapping[int, Sums]):
+        self._nodes, self._root, self._wording, self._host = nodes, nodes[0], wording, host
         self._own = container_sums(nodes)
         self._headlines = [node for node in nodes if self._is_headline(node)]
         self._core = self._elect_core()
+        if self._may_be_small_print(self._core):
+            self._core = self._titled_story() or self._core
         around = list(self._core.lineage())
         declared = max(around, key=lambda node: node.role)
         self._frame = declared if declared.role >= Role.MAIN else self._core
@@ -44,7 +60,8 @@ class _Article:
     def blocks(self) -> list[Node]:
         """The article's blocks of text."""
         if self._frame.role >= Role.MAIN:
-            return self._story_in(self._frame)
+            story = self._story_in(self._frame)
+            return [*self._outer_headline(story), *story]
         if self._frame is self._root:
             return self._with_opening(self._trimmed(self._story_in(self._root)))
         return self._with_opening([text for part in self._parts() for text in self._story_in(part)])
@@ -81,6 +98,31 @@ class _Article:
                 core = node
         return core
 
+    def _may_be_small_print(self, core: Node) -> bool:
+        """Whether a core won by fixed text that does not stand among varying paragraphs."""
+        is_revised = core is not self._root and core.varies and core.own_weight > 0
+        return core.fixed > core.varying and not is_revised
+
+    def _titled_story(self) -> Node | None:
+        """The container in which headline and prose both vary, however long the fixed text is."""
+        for node in (headline.container for headline in self._headlines if headline.varies):
+            sums = self._host.get(node.token)
+            if node.holds(self._core) or not sums or sums.instances > sums.pages:
+                continue
+            if sums.varying > max(_BYLINE_CHARS * sums.pages, self._sums(self._root).varying / 2):
+                return node
+        return None
+
+    def _outer_headline(self, story: list[Node]) -> list[Node]:
+        """The headline ahead of the frame, for a story that no heading of its own opens."""
+        headline = self._headline
+        if not (story and headline) or self._frame.holds(headline) or story[0].in_heading:
+            return []
+        in_main = any(node.role == Role.MAIN and node.holds(headline) for node in self._around)
+        if not (headline.varies and (in_main or self._host)):
+            return []
+        return [node for node in self._nodes if node.is_text and headline.holds(node)]
+
     def _holds_most(self, node: Node) -> bool:
         if self._own[node.token].instances > 1:
             return node.role == Role.ARTICLE and 2 * node.weight > self._root.weight
@@ -122,9 +164,23 @@ class _Article:
             return self._frame is self._root or not node.is_chapter
         if node.mark == Mark.HINTED:
             return not self._reads_as_story(node)
+        if node.mark == Mark.NAMED or self._is_menu(node):
+            return True
         is_plain_box = node.role == Role.BOX and node.mark == Mark.NONE and not node.is_chapter
-        is_menu = not node.paragraphs and self._frame.role != Role.ARTICLE
-        return node.mark == Mark.NAMED or is_plain_box and (is_menu or self._is_notice(node))
+        says_nothing = not node.paragraphs and self._frame.role != Role.ARTICLE
+        return is_plain_box and (says_nothing or self._is_notice(node))
+
+    def _is_menu(self, node: Node) -> bool:
+        """Whether mere links precede the headline, or are the same beside different stories.
+
+        A list in an ``article`` is the author's, unless a box of its own sets it apart.
+        """
+        is_list = node.role == Role.LIST and self._frame.role != Role.ARTICLE
+        if node.paragraphs or node.links < 2 or not (is_list or node.role == Role.BOX):
+            return False
+        if is_list and self._headline and node.end < self._headline.at:
+            return True
+        return not node.varies and self._frame.varying > self._frame.fixed
 
     def _reads_as_story(self, node: Node) -> bool:
         """Whether an element belongs to the story although its name hints otherwise."""
@@ -149,22 +205,31 @@ class _Article:
         texts = [node for node in kept if node.is_text]
         places = [text.at for text in texts]
         prose = [0, *accumulate(text.varying + text.fixed for text in texts)]
-        boxes = (node for node in kept if node.role >= Role.BOX and node not in self._around)
+        boxes = (node for node in kept if node.role >= Role.BOX or node.role == Role.ITEM)
         end = len(texts)
-        for records in reversed(by_token(boxes).values()):
+        for records in reversed(by_token(box for box in boxes if box not in self._around).values()):
             first, last = bisect_left(places, records[0].at), bisect_left(places, records[-1].end)
+            sums = self._sums(records[0])
             follows_story = first < end and prose[first] > 0
-            if follows_story and self._are_replies(records, prose[end] - prose[last]):
+            if not follows_story or prose[end] - prose[last] >= sums.prose / sums.instances:
+                continue
+            if (
+                self._are_replies(records)
+                or self._say_they_are_replies(records, texts[first - 1], texts[first:last])
+                or self._are_teasers(records, texts[first:last])
+            ):
                 end = first
                 while texts[end - 1].in_heading:
                     end -= 1
         return texts[:end]
 
-    def _are_replies(self, records: list[Node], prose_after: int) -> bool:
+    def _are_replies(self, records: list[Node]) -> bool:
+        """Whether records have the shape of replies. A list at the end of a story has it too."""
+        item = records[0].parent
+        if records[0].role == Role.ITEM or item.role == Role.ITEM and item.paragraphs == 1:
+            return False
         sums, frame = self._sums(records[0]), self._sums(self._frame)
         record = sums.prose / sums.instances
-        if prose_after >= record:
-            return False
         if records[0].role == self._frame.role == Role.ARTICLE:
             return True
         is_one_series = sums.instances - sums.runs > 4 * (sums.runs - sums.pages)
@@ -172,6 +237,23 @@ class _Article:
         story = (frame.prose - sums.prose) / frame.pages
         return is_one_series and not is_story and record < _REPLY_SHARE * story
 
+    def _say_they_are_replies(self, records: list[Node], lead: Node, texts: list[Node]) -> bool:
+        """Whether the text that leads up to the records heads replies, or each can be answered."""
+        if lead.in_heading and (heading := _REPLIES_HEADING.fullmatch(self._wording[lead.at])):
+            heads_every_page = not lead.varies and self._frame.varying > self._frame.fixed
+            if heads_every_page or not heading["bare"]:
+                return True
+        links = (self._wording[text.at] for text in texts if text.role == Role.LINKS)
+        return sum(bool(_REPLY_LINK.search(link)) for link in links) >= len(records)
+
+    def _are_teasers(self, records: list[Node], texts: list[Node]) -> bool:
+        """Whether records beside the core, and shorter in all, are headed by links elsewhere."""
+        if self._frame.role == Role.ARTICLE or self._core.holds(records[0]):
+            return False
+        linked_headings = sum(text.in_heading and text.role == Role.LINKS for text in texts)
+        prose = sum(text.varying + text.fixed for text in texts)
+        return linked_headings >= len(records) and prose < self._core.varying + self._core.fixed
+
     def _trimmed(self, texts: list[Node]) -> list[Node]:
         """Where no element bounds the article, the template's text before and after it does."""
         texts = [text for text in texts if text.role == Role.PROSE]

@@ -20,6 +20,7 @@ class Node:
     Prose is text outside links, headings and inner elements that are named as furniture. Of its
     characters, ``bare`` stand directly in a container, and ``recorded`` in containers that repeat.
     A chapter holds a heading, table, listing or figure, which a reply or a notice does not.
+    ``paragraphs`` counts the blocks of prose, and ``links`` those that are little but links.
     """
 
     at: int
@@ -41,6 +42,7 @@ class Node:
     varying: int = 0
     fixed: int = 0
     paragraphs: int = 0
+    links: int = 0
     bare: int = 0
     recorded: int = 0
 
@@ -153,7 +155,7 @@ def _weigh_element(node: Node, counts: Counter) -> None:
 
 
 def _measure_text(node: Node, size: int, varies: bool) -> None:
-    node.varies = varies
+    node.varies, node.links = varies, int(node.role == Role.LINKS)
     if node.role == Role.PROSE:
         node.weight = size * node.factor * (1 if varies else _FIXED_WEIGHT)
         if not node.in_heading:
@@ -174,5 +176,6 @@ def _add_to_parent(node: Node) -> None:
         parent.varying += node.varying
         parent.fixed += node.fixed
         parent.paragraphs += node.paragraphs
+        parent.links += node.links
         parent.bare += node.bare
         parent.recorded += node.recorded

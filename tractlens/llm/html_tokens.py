@@ -6,6 +6,7 @@ from the root, so the same tag or text in another part of the page is another to
 
 import re
 from collections import Counter
+from dataclasses import dataclass, field
 from enum import IntEnum
 from functools import lru_cache
 from html import unescape
@@ -25,10 +26,12 @@ class Role(IntEnum):
     HEADLINE = 4
     HEADING = 5
     EXHIBIT = 6
-    CELL = 7
-    BOX = 8
-    MAIN = 9
-    ARTICLE = 10
+    LIST = 7
+    ITEM = 8
+    CELL = 9
+    BOX = 10
+    MAIN = 11
+    ARTICLE = 12
 
 
 class Mark(IntEnum):
@@ -65,11 +68,14 @@ _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr q "
     "rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split()
 )
+_FORMULA = frozenset("math mfrac mi mn mo mrow msqrt msub msubsup msup mtext".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _START_ROLES = {
     "h1": Role.HEADLINE,
     **dict.fromkeys(["h2", "h3", "h4", "h5", "h6"], Role.HEADING),
     **dict.fromkeys(["figure", "pre", "table"], Role.EXHIBIT),
+    **dict.fromkeys(["ol", "ul"], Role.LIST),
+    "li": Role.ITEM,
     "td": Role.CELL,
     **dict.fromkeys(["center", "div", "section"], Role.BOX),
     "main": Role.MAIN,
@@ -88,17 +94,18 @@ _ENDED_BY = {
     "tr": {"td", "th", "tr"},
 }
 
-# Tags by which a page declares what is not its article.
+# Tags and ARIA roles by which a page declares what is not its article.
 _FURNITURE_TAGS = frozenset(
     "aside audio button canvas dialog footer form head iframe menu nav noscript object select svg "
     "template video".split()
 )
+_FURNITURE_ROLES = frozenset("alert alertdialog menubar search tablist toolbar tooltip".split())
 
 # Words in a class, id or role: those that name furniture, those that can also be a story's topic,
 # those that only say where or what kind of box it is, and those that name a part of a story.
 _FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement adverts breadcrumb breadcrumbs comment comments complementary "
-    "contentinfo footer masthead nav navbar pagination popup promo replies sidebar".split()
+    "contentinfo disqus footer masthead nav navbar pagination popup promo replies sidebar".split()
 )
 _TOPICAL_WORDS = frozenset(
     "banner consent cookie cookies dialog menu modal navigation newsletter notice related share "
@@ -106,8 +113,8 @@ _TOPICAL_WORDS = frozenset(
 )
 _LAYOUT_WORDS = frozenset(
     "area article articles bar block bottom box buttons container form icons inline item left "
-    "links list main page post posts reader right section signup site slot stories top unit user "
-    "wrapper".split()
+    "links list main page post posts reader right section signup site slot stories thread top unit "
+    "user wrapper".split()
 )
 _STORY_WORDS = frozenset("block chapter para paragraph stanza step verse".split())
 
@@ -118,6 +125,7 @@ _MARKUP = re.compile(
     | <[!?/][^>]*+>?""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
+_CAMEL_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S++))?""")
 
 # Python refuses to read a number of thousands of digits. Eight already lie beyond all characters.
@@ -144,29 +152,42 @@ class _Tag(NamedTuple):
     role: Role = Role.BLOCK
     mark: Mark = Mark.NONE
     is_empty: bool = False
+    leaves_page: bool = False
+
+
+@dataclass(slots=True)
+class _Run:
+    """The text of the block that is being read, and the inline elements that are open in it."""
+
+    pieces: list[str] = field(default_factory=list)
+    link_chars: int = 0
+    in_link: bool = False
+    in_code: bool = False
 
 
 @lru_cache(maxsize=4096)
 def _describe(name: str, attributes: str) -> _Tag:
     name = name.lower()
-    values = {key: value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes.lower())}
+    values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
     if name in ("html", "body"):
         values = {}
-    names = f"{values.get('class', '')} {values.get('id', '')} {values.get('role', '')}"
+    values |= {key: values.get(key, "").lower() for key in ("role", "style")}
+    names = f"{values.get('class', '')} {values.get('id', '')} {values['role']}".lower()
     # Later class names, and digits, tend to differ from page to page.
     first_name = re.sub("[0-9]+", "", "".join(names.split()[:1]))
     return _Tag(
         name,
         f"<{name} {first_name}",
-        Role.MAIN if values.get("role") == "main" else _START_ROLES.get(name, Role.BLOCK),
+        Role.MAIN if values["role"] == "main" else _START_ROLES.get(name, Role.BLOCK),
         _mark_of(name, values),
         name in _VOID or attributes == "/" or attributes.endswith((" /", '"/', "'/")),
+        not values.get("href", "#").startswith("#"),
     )
 
 
 def _mark_of(tag: str, values: dict[str, str]) -> Mark:
-    is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    if is_hidden or tag in _FURNITURE_TAGS:
+    is_hidden = "hidden" in values or "display:none" in values["style"].replace(" ", "")
+    if is_hidden or tag in _FURNITURE_TAGS or values["role"] in _FURNITURE_ROLES:
         return Mark.DECLARED
     marks = [Mark.HEADER if tag == "header" else Mark.NONE]
     is_titled = tag == "section" or _START_ROLES.get(tag) in HEADING_ROLES
@@ -174,9 +195,10 @@ def _mark_of(tag: str, values: dict[str, str]) -> Mark:
         # The id of a section or heading is usually made from its title.
         is_title = attribute == "id" and is_titled
         for name in values.get(attribute, "").split():
-            words = re.findall("[a-z]+", name)
+            words = re.findall("[a-z]+", name.lower())
+            readings = (set(words), {word.lower() for word in _CAMEL_WORD.findall(name)})
             naming = _FURNITURE_WORDS if is_title else _FURNITURE_WORDS | _TOPICAL_WORDS
-            is_whole = not naming.isdisjoint(words) and set(words) <= naming | _LAYOUT_WORDS
+            is_whole = any(each & naming and each - naming <= _LAYOUT_WORDS for each in readings)
             if is_whole or attribute == "class" and not _FURNITURE_WORDS.isdisjoint(words[:1]):
                 marks.append(Mark.NAMED)
             elif "header" in words and not is_title:
@@ -195,23 +217,29 @@ class _Reader:
         self._page = Page([0], [Role.BLOCK], [Mark.NONE], [0], [None])
         self._open: list[tuple[_Tag, int]] = [(_Tag(""), 0)]
         self._depths = Counter()
-        self._run: list[str] = []
-        self._link_chars = 0
-        self._in_link = False
+        self._run = _Run()
+        self._interrupted: dict[int, _Run] = {}
 
     def add_text(self, text: str) -> None:
         if "&" in text:
             text = unescape(_LONG_REFERENCE.sub(r"&#\1", text))
-        self._run.append(text)
-        if self._in_link:
-            self._link_chars += len(text.strip())
+        self._run.pieces.append(text)
+        if self._run.in_link:
+            self._run.link_chars += len(text.strip())
 
     def start(self, tag: _Tag) -> None:
-        is_furniture = tag.mark >= Mark.NAMED
+        run, is_furniture, is_inline = self._run, tag.mark >= Mark.NAMED, self._is_inline(tag.name)
         if tag.name == "br":
-            self._run.append(" ")
-        elif tag.name in _INLINE and (tag.is_empty or not is_furniture or self._depths["pre"]):
-            self._in_link |= tag.name == "a"
+            run.pieces.append(" ")
+        elif is_inline and (tag.is_empty or not is_furniture or run.in_code or self._depths["pre"]):
+            # A heading often links to itself.
+            is_anchor = not tag.leaves_page and self._open[-1][0].role in HEADING_ROLES
+            run.in_link |= tag.name == "a" and not is_anchor
+            run.in_code |= tag.name == "code"
+        elif (is_inline or tag.name == "svg") and not tag.is_empty:
+            # The sentence goes on after an icon or a hidden word.
+            self._push(tag)
+            self._interrupted[self._open[-1][1]], self._run = run, _Run()
         else:
             self._end_block()
             ended = _ENDED_BY.get(tag.name, ())
@@ -221,20 +249,28 @@ class _Reader:
                 self._push(tag)
 
     def end(self, name: str) -> None:
-        self._in_link &= name != "a"
-        if self._depths[name] or name not in _INLINE:
-            self._end_block()
         if self._depths[name]:
             while self._pop() != name:
                 continue
+        elif self._is_inline(name):
+            self._run.in_link &= name != "a"
+            self._run.in_code &= name != "code"
+        else:
+            self._end_block()
 
     def finish(self) -> Page:
-        self._end_block()
         while self._open:
             self._pop()
         self._unmark_wrappers()
         return self._page
 
+    def _is_inline(self, name: str) -> bool:
+        """A site's own element, which has a hyphen, is inline in a paragraph or heading."""
+        if "-" not in name:
+            return name in _INLINE or name in _FORMULA
+        around = self._open[-1][0]
+        return around.name == "p" or around.role in HEADING_ROLES
+
     def _push(self, tag: _Tag) -> None:
         in_article = self._depths["article"] or self._depths["main"]
         place = self._add(tag.label, self._open[-1][1], tag.role)
@@ -244,18 +280,23 @@ class _Reader:
         self._depths[tag.name] += 1
 
     def _pop(self) -> str:
+        self._end_block()
         tag, place = self._open.pop()
         self._depths[tag.name] -= 1
         self._page.sizes[place] = self._add("</", place, Role.END) - place
-        self._in_link = False
+        self._run.in_link = self._run.in_code = False
+        self._run = self._interrupted.pop(place, self._run)
         return tag.name
 
     def _end_block(self) -> None:
-        if self._run and (text := " ".join("".join(self._run).split())):
-            size = max(len(text) - self._link_chars, 0)
+        run = self._run
+        if not run.pieces:
+            return
+        if text := " ".join("".join(run.pieces).split()):
+            size = max(len(text) - run.link_chars, 0)
             role = Role.LINKS if 4 * size < len(text) and not self._depths["h1"] else Role.PROSE
             self._add(f">{text}", self._open[-1][1], role, size, text)
-        self._run, self._link_chars = [], 0
+        run.pieces, run.link_chars = [], 0
 
     def _add(self, label: str, parent: int, role: Role, size: int = 0, text: str | None = None):
         tokens, roles, marks, sizes, texts = self._page
