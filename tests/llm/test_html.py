@@ -43,6 +43,7 @@ def main_texts(rows) -> list[str]:
         ("<form><h1>a</h1><p>the whole page</p><form>b</form></form>", ["a", "the whole page"]),
         ("a<script>never closed", ["a"]),
         ("<p>a (<x-term>b</x-term>), <math><mi>c</mi><mo>=</mo><mn>2</math>.", ["a (b), c=2."]),
+        ("<p>a <span class=share><span>b</span><span>c</span></span> d", ["a d"]),
         ("<x-card>a</x-card><x-card>b</x-card>", ["a", "b"]),
         ("<p>see the <a href=/>map<svg><text>icon</text></svg></a>, too", ["see the map, too"]),
         ("<p>a<span hidden>b</span>c <span class=ad>never closed</p><p>d", ["ac", "d"]),
@@ -220,6 +221,10 @@ LAYOUTS = {
     "<ul>|<li>{90}|</ul></article>",
     "replies with headings": "<article><h1>[{2}]</h1><p>[{60}]</p>"
     "|<div class=u><h4>{2}</h4><p>{15}</p><a href=/>Reply</a></div>|</article>",
+    "replies within the body": "<article><h1>[{2}]</h1><p>[{20}]</p><div class=a><p>[{90}]</p>"
+    "|<div class=u><h4>{2}</h4><p>{15}</p><a href=/>Reply</a></div>|</div></article>",
+    "part with a linked heading": "<main><h1>[{2}]</h1><div class=a><p>[{90}]</div>"
+    "<div class=b><h2><a href=/>[{2}]</a></h2><p>[{40}]</div></main>",
     "chapter on responses": "<article><h1>[{2}]</h1><p>[{60}]<h2>[5 Responses to treatment]</h2>"
     "<div class=b><p>[{40}]</div></article>",
     "closing list": "<article><h1>[{2}]</h1><p>[{60}]<h2>[Steps]</h2><ol>|<li>[{9}]|</article>",

@@ -30,7 +30,7 @@ _REPLIES_HEADING = re.compile(
     r"|(comments|replies|responses) ?\(\d+\)|(?P<bare>comments|replies):?",
     re.IGNORECASE,
 )
-_REPLY_LINK = re.compile(r"\breply\b", re.IGNORECASE)
+_REPLY_LINK = re.compile(r"\breply\W*$", re.IGNORECASE)
 
 
 def article_blocks(page: Page, template: Container[int], host: Mapping[int, Sums]) -> set[int]:
@@ -205,6 +205,7 @@ class _Article:
         texts = [node for node in kept if node.is_text]
         places = [text.at for text in texts]
         prose = [0, *accumulate(text.varying + text.fixed for text in texts)]
+        cues = [0, *accumulate(map(self._is_cue, texts))]
         boxes = (node for node in kept if node.role >= Role.BOX or node.role == Role.ITEM)
         end = len(texts)
         for records in reversed(by_token(box for box in boxes if box not in self._around).values()):
@@ -213,11 +214,9 @@ class _Article:
             follows_story = first < end and prose[first] > 0
             if not follows_story or prose[end] - prose[last] >= sums.prose / sums.instances:
                 continue
-            if (
-                self._are_replies(records)
-                or self._say_they_are_replies(records, texts[first - 1], texts[first:last])
-                or self._are_teasers(records, texts[first:last])
-            ):
+            is_series = sums.instances > sums.pages or records[0].role == Role.ITEM
+            all_have_cues = is_series and cues[min(last, end)] - cues[first] >= len(records)
+            if all_have_cues or self._heads_replies(texts[first - 1]) or self._are_replies(records):
                 end = first
                 while texts[end - 1].in_heading:
                     end -= 1
@@ -237,22 +236,22 @@ class _Article:
         story = (frame.prose - sums.prose) / frame.pages
         return is_one_series and not is_story and record < _REPLY_SHARE * story
 
-    def _say_they_are_replies(self, records: list[Node], lead: Node, texts: list[Node]) -> bool:
-        """Whether the text that leads up to the records heads replies, or each can be answered."""
-        if lead.in_heading and (heading := _REPLIES_HEADING.fullmatch(self._wording[lead.at])):
-            heads_every_page = not lead.varies and self._frame.varying > self._frame.fixed
-            if heads_every_page or not heading["bare"]:
-                return True
-        links = (self._wording[text.at] for text in texts if text.role == Role.LINKS)
-        return sum(bool(_REPLY_LINK.search(link)) for link in links) >= len(records)
-
-    def _are_teasers(self, records: list[Node], texts: list[Node]) -> bool:
-        """Whether records beside the core, and shorter in all, are headed by links elsewhere."""
-        if self._frame.role == Role.ARTICLE or self._core.holds(records[0]):
+    def _heads_replies(self, text: Node) -> bool:
+        heading = text.in_heading and _REPLIES_HEADING.fullmatch(self._wording[text.at])
+        is_on_every_page = not text.varies and self._frame.varying > self._frame.fixed
+        return bool(heading) and (is_on_every_page or not heading["bare"])
+
+    def _is_cue(self, text: Node) -> bool:
+        """Whether a text is the link that answers a reply, or the one that heads a teaser.
+
+        Teasers stand beside the core, and all of them together have less prose.
+        """
+        if text.role != Role.LINKS:
             return False
-        linked_headings = sum(text.in_heading and text.role == Role.LINKS for text in texts)
-        prose = sum(text.varying + text.fixed for text in texts)
-        return linked_headings >= len(records) and prose < self._core.varying + self._core.fixed
+        if not text.in_heading:
+            return bool(_REPLY_LINK.search(self._wording[text.at]))
+        is_beside = self._frame.role != Role.ARTICLE and not self._core.holds(text)
+        return is_beside and self._sums(text.container).prose < self._sums(self._core).prose
 
     def _trimmed(self, texts: list[Node]) -> list[Node]:
         """Where no element bounds the article, the template's text before and after it does."""

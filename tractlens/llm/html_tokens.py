@@ -217,6 +217,7 @@ class _Reader:
         self._page = Page([0], [Role.BLOCK], [Mark.NONE], [0], [None])
         self._open: list[tuple[_Tag, int]] = [(_Tag(""), 0)]
         self._depths = Counter()
+        self._inline_namesakes = Counter()
         self._run = _Run()
         self._interrupted: dict[int, _Run] = {}
 
@@ -236,6 +237,8 @@ class _Reader:
             is_anchor = not tag.leaves_page and self._open[-1][0].role in HEADING_ROLES
             run.in_link |= tag.name == "a" and not is_anchor
             run.in_code |= tag.name == "code"
+            if self._depths[tag.name] and not tag.is_empty:
+                self._inline_namesakes[tag.name] += 1
         elif (is_inline or tag.name == "svg") and not tag.is_empty:
             # The sentence goes on after an icon or a hidden word.
             self._push(tag)
@@ -249,7 +252,9 @@ class _Reader:
                 self._push(tag)
 
     def end(self, name: str) -> None:
-        if self._depths[name]:
+        if self._inline_namesakes[name]:
+            self._inline_namesakes[name] -= 1
+        elif self._depths[name]:
             while self._pop() != name:
                 continue
         elif self._is_inline(name):
@@ -283,6 +288,7 @@ class _Reader:
         self._end_block()
         tag, place = self._open.pop()
         self._depths[tag.name] -= 1
+        self._inline_namesakes.pop(tag.name, None)
         self._page.sizes[place] = self._add("</", place, Role.END) - place
         self._run.in_link = self._run.in_code = False
         self._run = self._interrupted.pop(place, self._run)
