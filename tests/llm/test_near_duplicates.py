@@ -30,7 +30,7 @@ def smallest_connected(nodes, links) -> dict:
 
 
 def brute_force_classes(texts: dict[int, str], threshold: float = 0.8) -> dict[int, int]:
-    """Weighted Jaccard similarity of every two texts that have a shingle in common."""
+    """Jaccard similarity, by TF-IDF and by TF, of every two texts with a shingle in common."""
     counts = {}
     for each in set(texts.values()):
         words = re.findall(r"[0-9a-z\x80-\U0010ffff]+", each.lower())
@@ -41,7 +41,7 @@ def brute_force_classes(texts: dict[int, str], threshold: float = 0.8) -> dict[i
 
     def similarity(one: Counter, other: Counter) -> float:
         low, high = ([idf[s] * n for s, n in c.items()] for c in (one & other, one | other))
-        return sum(low) / sum(high)
+        return max(sum(low) / sum(high), (one & other).total() / (one | other).total())
 
     holders = defaultdict(list)
     for doc_id, each in texts.items():
@@ -101,14 +101,31 @@ def test_the_sample_has_the_classes_of_brute_force(spark, sample_dir):
 def test_no_link_is_lost_in_a_crowd_around_the_threshold(spark, settings, monkeypatch):
     monkeypatch.setattr(near_duplicates, "_CELL_SHINGLES", 4000)
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    variants = [edited(prose(0, 200), seed, seed % 5).split() for seed in range(1, 31)]
-    texts = {no: edited(variants[no % 30], 100 + no, no % 4) for no in range(120)}
-    texts |= {no: text(no, 30) for no in range(1000, 1400)}
-    expected = brute_force_classes(texts)
-    assert 10 < len({expected[no] for no in range(120)}) < 100
+    for first, second, n_classes in [(5, 4, 4), (7, 5, 46)]:
+        variants = [edited(prose(0, 200), seed, seed % first).split() for seed in range(1, 31)]
+        texts = {no: edited(variants[no % 30], 100 + no, no % second) for no in range(120)}
+        texts |= {no: text(no, 30) for no in range(1000, 1400)}
+        expected = brute_force_classes(texts)
+        assert len({expected[no] for no in range(120)}) == n_classes
+
+        found = near_duplicate_classes(documents(spark, texts.items()))
+        assert dict(rows_of(found, "doc_id", "class_id")) == expected
+
+
+@pytest.mark.parametrize("copies", [1, 400])
+def test_near_copies_are_found_however_many_there_are(spark, copies):
+    # Three edits leave at least 181 of 196 shingles, a similarity of 0.85 to the original.
+    texts = [text(0, 200), *(edited(prose(0, 200), 1 + no, 3) for no in range(copies))]
+    texts += [text(no, 30) for no in range(1000, 1100)]
+    found = near_duplicate_classes(documents(spark, enumerate(texts)))
+    assert rows_of(found.where("class_size > 1").groupBy("class_id").count()) == [(0, copies + 1)]
 
-    found = near_duplicate_classes(documents(spark, texts.items()))
-    assert dict(rows_of(found, "doc_id", "class_id")) == expected
+
+def test_a_rare_text_is_found_behind_different_boilerplate(spark):
+    # The first two have only 96 of 126 shingles in common, but those are the rare ones.
+    texts = [f"{text(no % 2, 15)} {text(10 + max(no, 1), 100)}" for no in range(200)]
+    found = near_duplicate_classes(documents(spark, enumerate(texts)))
+    assert rows_of(found.where("class_size > 1"), "doc_id", "class_id") == [(0, 0), (1, 0)]
 
 
 @pytest.fixture
@@ -146,6 +163,20 @@ def test_large_classes_with_a_long_common_passage_take_linear_work(spark, tile_r
     assert tile_rows[1] == tile_rows[3] == 0
 
 
+def test_heavily_edited_copies_meet_only_the_short_texts_of_their_group(spark, tile_rows):
+    # With 28 new words at its end, a text is similar only to the one that ends before them.
+    original = prose(0, 200)
+    texts = [" ".join(original), " ".join(original[:172])]
+    texts += [edited(original, no, 1) for no in range(1, 301)]
+    texts += [edited(original, no, 7) for no in range(301, 501)]
+    texts += [" ".join(original[:172] + prose(no, 28)) for no in range(501, 511)]
+    found = near_duplicate_classes(documents(spark, enumerate(texts)))
+    joined = {doc_id for (doc_id,) in rows_of(found.where("class_id = 0"), "doc_id")}
+    assert joined >= {*range(302), *range(502, 512)}
+    assert len(joined) < 330
+    assert tile_rows[1] < 4 * len(texts)
+
+
 @given(st.lists(st.lists(st.sampled_from(["a", "b", "é", "x" * 7, "y" * 30, " "])).map("".join)))
 def test_words_have_the_same_hash_only_if_they_are_the_same(texts):
     hashes, offsets = hash_words([each.encode() for each in texts])

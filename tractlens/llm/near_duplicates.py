@@ -1,9 +1,13 @@
 """Near-duplicate detection by weighted MinHash over TF-IDF shingles.
 
-1. Exact copies collapse, and each distinct text gets its weighted shingles. A text whose shared
-   shingles weigh less than the threshold cannot be that similar to any other, and is done.
-2. Consistent weighted samples are banded. In each band's bucket the text with the commonest
-   shingles leads, and the others join its neighbourhood.
+Two texts are similar if they are so by TF-IDF, which sees past different boilerplate, or by TF
+alone. The second is needed because near copies raise the document frequency of just what they have
+in common: by TF-IDF, the more of them there are, the less alike they look.
+
+1. Exact copies collapse, and each distinct text gets its weighted shingles. A text that shares
+   fewer of them than the threshold cannot be that similar to any other, and is done.
+2. Consistent weighted samples are banded under both weightings. In each band's bucket the text with
+   the commonest shingles leads, and the others join its neighbourhood.
 3. Leaders are verified against their neighbours by weighted Jaccard similarity, which links most of
    a group of near copies in linear time.
 4. Whoever is then outside a neighbourhood's largest class is verified against all of the
@@ -23,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tractlens.llm.prefix_filter import rival_hoods
+from tractlens.llm.prefix_filter import rival_hoods, split_by_length
 from tractlens.llm.ragged import offsets_of, owners_of
 from tractlens.llm.runtime import Columns, map_batches, map_groups, store
 from tractlens.llm.shingle_weights import weighted_profiles
@@ -45,6 +49,9 @@ _MISS_CHANCE = 5e-5
 
 _MEMBER = ("text_key", "size", "grade")
 
+# A profile's columns for its shared shingles, its own and all of them, by TF-IDF and by TF.
+_WEIGHTINGS = (("weights", "own_weight", "total_weight"), ("counts", "own_count", "total_count"))
+
 
 def near_duplicate_classes(
     docs: DataFrame,
@@ -59,6 +66,9 @@ def near_duplicate_classes(
     named after its smallest id, and that document is kept. By default there are as many bands, 25
     for 0.8, as make a pair at the threshold a candidate with a probability of 0.99995.
 
+    A pair's similarity is the higher of those by TF-IDF and by TF. Texts that have so large a share
+    of their shingles in common are therefore linked however many more near copies there are.
+
     Equal texts always share a class, null counting as empty; texts without words have no other
     partners. A null id is kept only where a class has no other. Repeated rows all count, and get
     the same verdict. Texts of any length are compared whole. No rows give none, and other columns
@@ -122,8 +132,9 @@ def _verified_roots(neighbours: DataFrame, profiles: DataFrame, threshold: float
     the_rest = _with_probes(classed.withColumn("root", F.coalesce("root", "text_key")))
     crowds = the_rest.where("is_crowd")
     if not crowds.isEmpty():
-        rivals = _with_probes(rival_hoods(crowds, profiles, threshold))
-        the_rest = the_rest.where("NOT is_crowd").unionByName(rivals)
+        near, far = split_by_length(rival_hoods(crowds, profiles, threshold), profiles, threshold)
+        the_rest = the_rest.where("NOT is_crowd").unionByName(_with_probes(near))
+        the_rest = the_rest.drop("is_crowd").unionByName(far)
     return connected_components(roots.union(_verified_links(the_rest, profiles, threshold)))
 
 
@@ -155,12 +166,13 @@ def _with_roots(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
 
 def _verified_links(members: DataFrame, profiles: DataFrame, threshold: float) -> DataFrame:
     """Links between the ``root`` of each probe and those of the similar texts in its ``hood``."""
+    compared = ("shingles", "weights", "total_weight", "counts", "total_count")
     # With the light side in a hash table, the long profiles stream past without being sorted.
     tiles = (
         deal_into_cells(members, _CELL_SHINGLES)
         .hint("shuffle_hash")
         .join(profiles, "text_key")
-        .select(tile_names(), "root", "is_probe", "shingles", "weights", "total_weight")
+        .select(tile_names(), "root", "is_probe", *compared)
     )
     link = partial(_link_tile, threshold)
     return store(map_groups(tiles, "tile", link, "node binary, root binary"))
@@ -170,34 +182,45 @@ def _band(
     bands: int, band_samples: int, threshold: float, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[Columns]:
     for batch in batches:
-        keys, own, total = [], batch["own_weight"].to_numpy(), batch["total_weight"].to_numpy()
-        for row, key in enumerate(batch["text_key"].to_pylist()):
-            elements = batch["shingles"][row].values.to_numpy().view(np.uint64)
-            weights, shared = batch["weights"][row].values.to_numpy(), len(elements)
-            if own[row] > 0:
-                # The text's own shingles take part as one element, which leaves all odds the same.
-                elements = np.append(elements, np.frombuffer(key, np.uint64, 1))
-                weights = np.append(weights, own[row])
-            winners, levels = draw_samples(elements, weights, bands * band_samples)
-            can_collide = (winners < shared).reshape(bands, -1).all(axis=1)
-            keys.append(band_keys(elements[winners], levels, bands)[can_collide])
-        rows = owners_of(np.array([len(each) for each in keys]))
         lengths = batch["shingles"].value_lengths().to_numpy()
-        yield {
-            "band": np.concatenate(keys),
-            "text_key": batch["text_key"].take(rows),
-            "size": lengths[rows] + _SHINGLES_PER_TEXT,
-            "grade": grades_of(own, total, threshold)[rows],
-            "rarity": (total / lengths)[rows],
-        }
+        own, total = batch["own_count"].to_numpy(), batch["total_count"].to_numpy()
+        for shared_column, own_column, _ in _WEIGHTINGS:
+            keys = [*_open_bands(batch, shared_column, own_column, bands, band_samples)]
+            rows = owners_of(np.array([len(each) for each in keys]))
+            yield {
+                "band": np.concatenate(keys),
+                "text_key": batch["text_key"].take(rows),
+                "size": lengths[rows] + _SHINGLES_PER_TEXT,
+                "grade": grades_of(own, total, threshold)[rows],
+                "rarity": (batch["total_weight"].to_numpy() / lengths)[rows],
+            }
+
+
+def _open_bands(
+    batch: pa.RecordBatch, shared_column: str, own_column: str, bands: int, band_samples: int
+) -> Iterator[np.ndarray]:
+    """Each text's keys, under one weighting, of the bands that another text could have too."""
+    own = batch[own_column].to_numpy()
+    for row, key in enumerate(batch["text_key"].to_pylist()):
+        elements = batch["shingles"][row].values.to_numpy().view(np.uint64)
+        weights, shared = batch[shared_column][row].values.to_numpy(), len(elements)
+        if own[row] > 0:
+            # The text's own shingles take part as one element, which leaves all odds the same.
+            elements = np.append(elements, np.frombuffer(key, np.uint64, 1))
+            weights = np.append(weights, own[row])
+        winners, levels = draw_samples(elements, weights, bands * band_samples)
+        can_collide = (winners < shared).reshape(bands, -1).all(axis=1)
+        yield band_keys(elements[winners], levels, bands)[can_collide]
 
 
 def _link_tile(threshold: float, tile: pa.Table) -> Columns:
     shingles = tile["shingles"].combine_chunks()
     codes = shingles.flatten().dictionary_encode().indices.to_numpy().astype(np.intp)
     offsets = offsets_of(shingles.value_lengths().to_numpy())
-    weights = tile["weights"].combine_chunks().flatten().to_numpy()
-    totals = tile["total_weight"].to_numpy()
+    weightings = [
+        (tile[shared].combine_chunks().flatten().to_numpy().astype(float), tile[total].to_numpy())
+        for shared, _, total in _WEIGHTINGS
+    ]
     roots = tile["root"].combine_chunks().dictionary_encode()
     root_of, merged_into = roots.indices.to_numpy(), np.arange(len(roots.dictionary))
 
@@ -206,10 +229,12 @@ def _link_tile(threshold: float, tile: pa.Table) -> Columns:
         if (merged_into == merged_into[0]).all():
             break
         own = slice(offsets[probe], offsets[probe + 1])
-        probe_weights[codes[own]] = weights[own]
-        common = np.add.reduceat(np.minimum(probe_weights[codes], weights), offsets[:-1])
+        is_similar = np.zeros(len(tile), bool)
+        for weights, totals in weightings:
+            probe_weights[codes[own]] = weights[own]
+            common = np.add.reduceat(np.minimum(probe_weights[codes], weights), offsets[:-1])
+            is_similar |= common >= threshold * (totals + totals[probe] - common)
         probe_weights[codes[own]] = 0
-        is_similar = common >= threshold * (totals + totals[probe] - common)
         joined = np.isin(merged_into, merged_into[root_of[is_similar]])
         merged_into[joined] = merged_into[root_of[probe]]
     moved = np.flatnonzero(merged_into != np.arange(len(merged_into)))

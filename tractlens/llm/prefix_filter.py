@@ -24,6 +24,9 @@ from tractlens.operators.joins import lookup
 # Finer than those of tiles, so that classes just below the threshold stay apart too.
 _FINE_GRADES = 64 * GRADES
 
+# This share of a hood's texts count as short. The choice affects the work, never a link.
+_SHORT_SHARE = 0.01
+
 
 def rival_hoods(members: DataFrame, profiles: DataFrame, threshold: float) -> DataFrame:
     """Regroup members with a ``text_key``, ``size`` and ``root`` by whom they could link to.
@@ -63,15 +66,43 @@ def rival_hoods(members: DataFrame, profiles: DataFrame, threshold: float) -> Da
     )
 
 
+def split_by_length(
+    members: DataFrame, profiles: DataFrame, threshold: float
+) -> tuple[DataFrame, DataFrame]:
+    """The hoods without their far texts, and further hoods in which those meet the short ones.
+
+    Similar texts have ``t / (1 + t)`` of their two totals in common. A text is far if it shares too
+    little for that with any but its hood's short texts. Each of those ``is_probe`` in the further
+    hood, so the heavily edited copies of a text need not meet all its lightly edited ones.
+    """
+    kinds = ("count", "weight")
+    sums = profiles.select("text_key", *(f"{of}_{k}" for of in ("own", "total") for k in kinds))
+    measured = store(members.join(sums, "text_key"))
+    floors = measured.groupBy("hood").agg(
+        *(F.percentile_approx(f"total_{k}", _SHORT_SHARE).alias(f"floor_{k}") for k in kinds)
+    )
+    need = threshold / (1 + threshold)
+    is_far = " AND ".join(f"total_{k} - own_{k} < {need}D * (total_{k} + floor_{k})" for k in kinds)
+    is_short = " OR ".join(f"total_{k} < floor_{k}" for k in kinds)
+    flags = (f"{is_far} AS is_far", f"{is_short} AS is_probe")
+    floored = lookup(measured, store(floors), ["hood"], "inner")
+    marked = store(floored.selectExpr(*members.columns, *flags))
+
+    with_far = store(marked.where("is_far").select("hood").distinct())
+    apart = lookup(marked.where("is_far OR is_probe"), with_far, ["hood"], "left_semi")
+    further = apart.withColumn("hood", F.expr("concat(hood, X'00')")).drop("is_far")
+    return marked.where("NOT is_far").select(*members.columns), further
+
+
 def _grade(threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     """Each text's shingles, with its grade at each, as far as any partner could be met."""
     for batch in batches:
-        lengths = batch["weights"].value_lengths().to_numpy()
+        lengths = batch["counts"].value_lengths().to_numpy()
         row = owners_of(lengths)
-        running = np.concatenate([[0], np.cumsum(batch["weights"].flatten().to_numpy())])
-        shifts = batch["own_weight"].to_numpy() - running[offsets_of(lengths)[:-1]]
+        running = np.concatenate([[0], np.cumsum(batch["counts"].flatten().to_numpy())])
+        shifts = batch["own_count"].to_numpy() - running[offsets_of(lengths)[:-1]]
         before = running[:-1] + shifts[row]
-        grades = grades_of(before, batch["total_weight"].to_numpy()[row], threshold, _FINE_GRADES)
+        grades = grades_of(before, batch["total_count"].to_numpy()[row], threshold, _FINE_GRADES)
         is_open = grades < _FINE_GRADES
         shingles = batch["shingles"].flatten().filter(is_open)
         offsets = offsets_of(np.bincount(row[is_open], minlength=len(batch)))

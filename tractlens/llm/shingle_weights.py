@@ -26,7 +26,8 @@ from tractlens.llm.words import blank_separators, hash_words
 
 PROFILE_COLUMNS = (
     "text_key binary, shingles array<bigint>, weights array<double>, "
-    "own_weight double, total_weight double"
+    "own_weight double, total_weight double, "
+    "counts array<int>, own_count double, total_count double"
 )
 
 _BLOCK_BYTES = 6 * 1024**2
@@ -39,13 +40,17 @@ _PRINT_BYTES = 5
 
 
 def weighted_profiles(docs: DataFrame, shingle_words: int, min_shared: float) -> DataFrame:
-    """The weighted shingles of each distinct text that shares ``min_shared`` of its weight.
+    """The weighted shingles of each distinct text that shares ``min_shared`` of its shingles.
 
     A shingle weighs ``tf * (1 + ln((1 + N) / (1 + df)))``. ``N`` and ``df`` count distinct texts,
     so the weights are the same with exact copies as without. ``shingles`` lists those that another
     text has too, in one order for all texts with the rarest first. The others can match nothing,
     and only their sum, ``own_weight``, is kept.
 
+    ``counts``, ``own_count`` and ``total_count`` say the same by ``tf`` alone. Rarer shingles weigh
+    more, so all those before any point in the order hold no greater share of a text's count than of
+    its weight. A pair that such a share rules out by count is thus ruled out by weight too.
+
     Words are compared in lower case and without ASCII punctuation. A text with fewer words than a
     shingle is a single shingle, and a text without words has no profile.
     """
@@ -145,7 +150,9 @@ def _weigh_block(
     weights = tf * (1 + np.log((1 + n_texts) / (1 + df)))
     total = np.bincount(text, weights, len(block))
     own = np.bincount(text, weights * (df == 1), len(block))
-    is_chosen = (total > 0) & (total - own >= min_shared * total)
+    total_count = np.bincount(text, tf, len(block))
+    own_count = np.bincount(text, tf * (df == 1), len(block))
+    is_chosen = (total_count > 0) & (total_count - own_count >= min_shared * total_count)
     listed = np.flatnonzero(is_chosen[text] & (df > 1))
     listed = listed[np.lexsort((df[listed], text[listed]))]
     offsets = offsets_of(np.bincount(text[listed], minlength=len(block))[is_chosen])
@@ -155,4 +162,7 @@ def _weigh_block(
         "weights": pa.ListArray.from_arrays(offsets, weights[listed]),
         "own_weight": own[is_chosen],
         "total_weight": total[is_chosen],
+        "counts": pa.ListArray.from_arrays(offsets, tf[listed].astype(np.int32)),
+        "own_count": own_count[is_chosen],
+        "total_count": total_count[is_chosen],
     }

@@ -1,10 +1,11 @@
 """Cutting the comparisons within a neighbourhood of texts into tiles of bounded size.
 
 The texts are dealt into cells, and a tile is two cells of which one holds probes. Many probes would
-make quadratically many tiles, so those are left out that cannot hold a link. If ``r`` is the weight
+make quadratically many tiles, so those are left out that cannot hold a link. If ``r`` is the count
 of the shingles that only one text has, over that of its shared ones, then two texts have a weighted
-Jaccard similarity of at most ``1 / (1 + r1 + r2)``. Texts are graded by ``r``, and two cells meet
-only if their grades allow it. Pages that fill one form in different ways thus never meet at all.
+Jaccard similarity of at most ``1 / (1 + r1 + r2)``, by TF as by TF-IDF. Texts are graded by ``r``,
+and two cells meet only if their grades allow it. Pages that fill one form in very different ways
+thus never meet at all.
 """
 
 import numpy as np
