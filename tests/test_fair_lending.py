@@ -110,6 +110,39 @@ def test_far_outliers_visit_few_cells_however_large_their_county(spark, tmp_path
         assert visits[size] < 20 * (size // 100)
 
 
+def test_only_large_groups_are_sorted_and_by_stored_keys(spark, monkeypatch):
+    sorts, positions_within = [], neighbours.positions_within
+
+    def recording(rows, group, order):
+        sorts.append((rows.count(), set(map(str, order)) <= set(rows.columns)))
+        return positions_within(rows, group, order)
+
+    monkeypatch.setattr(neighbours, "positions_within", recording)
+    points = spark.range(3000).selectExpr("least(id div 50, 40) AS g", "10 * id AS x", "id AS no")
+    queries = points.withColumn("x", points.x + 3)
+    found = neighbours.nearest_neighbours(materialize(queries), materialize(points), ["g"], ["x"])
+    assert rows_of(found, "x", "distance", "no") == [(10 * no + 3, 3, no) for no in range(3000)]
+    assert sorts == [(1000, True)]
+
+
+def test_the_visitors_of_one_cell_are_shared_among_tasks_and_batches(spark, settings, monkeypatch):
+    monkeypatch.setattr(neighbours, "_VISITS_PER_SHARE", 10)
+    settings(
+        {
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.execution.arrow.maxRecordsPerBatch": "1",
+        }
+    )
+    columns = "g string, x bigint"
+    queries = literal_table(spark, [(None, 0), *(("a", x) for x in range(101))], columns)
+    candidates = literal_table(spark, [(None, 0), ("a", 0), ("a", 100)], columns)
+    found = neighbours.nearest_neighbours(queries, candidates, ["g"], ["x"])
+    found = found.selectExpr("*", "spark_partition_id() AS task").toArrow()
+    expected = sorted((x, min(x, 100 - x)) for x in [*range(101), 50])
+    assert rows_of(found, "x", "distance") == expected
+    assert len(found["task"].unique()) > 3
+
+
 def test_a_gap_is_split_by_the_prices_of_the_base_group(spark, tmp_path):
     draw = random.Random(0)
     terms = [[draw.randrange(1, 50) for _ in range(4)] for _ in range(12)]

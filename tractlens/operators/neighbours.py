@@ -1,23 +1,43 @@
 """Exact nearest neighbours by the sum of absolute differences, within groups of any size.
 
-A group's candidates are sorted along a space-filling curve and packed into cells, those into larger
-cells, and so on. Every cell has a bounded number of parts and knows their bounding boxes. A query
-descends from the top, a join per level, and enters only the boxes that could hold a point as near
-as one that it has already seen. An outlier therefore costs no more than any other query.
+A group with few candidates is a single cell. Those of a larger one are sorted along a space-filling
+curve and packed into cells, those into larger cells, and so on. Every cell has a bounded number of
+parts, each with its bounding box. A query descends from the top, a shuffle per level, and enters
+only the boxes that could hold a point as near as one that it has already seen. An outlier therefore
+costs no more than any other query.
+
+A cell's parts are not copied to each of its visitors. They are shuffled to the same task and sorted
+ahead of them, and the visitors stream past in batches.
 """
 
-from collections.abc import Sequence
+import sys
+from collections.abc import Iterator, Sequence
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tractlens.operators.filters import all_present
 from tractlens.operators.joins import lookup
 from tractlens.operators.keys import positions_within
 from tractlens.sources.workspace import materialize
 
-CELL_PARTS = 32
+# Tasks carry the code they need, so the package does not have to be installed on executors.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_CELL = ["group_id", "position"]
+CELL_PARTS = 512
+
+# A cell with more visitors than this is shared among several tasks.
+_VISITS_PER_SHARE = 50_000
+
+# So many distances are taken at a time, which keeps the matrices in the processor's cache.
+_PAIRS_PER_PASS = 16_000
+
+_CELL = ["group_id", "cell"]
 
 
 def nearest_neighbours(
@@ -32,19 +52,47 @@ def nearest_neighbours(
     Both sides have distinct, non-null points with up to five whole-number ``axes``, and should be
     stored tables. A row has the group and axes of the query, and the candidate's other columns.
     """
-    payload = [name for name in candidates.columns if name not in (*group, *axes)]
-    placed = materialize(positions_within(candidates, group, _z_order(axes)))
-    tops = placed.where("position = 0").select(*group, *_CELL, "group_size")
-    starts = materialize(lookup(queries.select(*group, *axes), tops, group, "inner"))
+    point = [*group, *axes]
+    payload = [name for name in candidates.columns if name not in point]
+    sides = [rows.where(all_present(*point)) for rows in (queries.select(*point), candidates)]
+    sizes = sides[1].groupBy(*group).agg(F.count("*").alias("group_size"))
+    large = materialize(sizes.where(F.col("group_size") > cell_parts).select(*group))
+    in_small, in_large = (
+        [lookup(rows, large, group, how) for rows in sides] for how in ("left_anti", "left_semi")
+    )
+    found = _enter(*in_small, group, point, axes, payload).drop("bound")
+    if large.isEmpty():
+        return found
+    return found.unionByName(_descend(*in_large, group, axes, payload, cell_parts))
+
+
+def _descend(
+    queries: DataFrame,
+    candidates: DataFrame,
+    group: Sequence[str],
+    axes: Sequence[str],
+    payload: Sequence[str],
+    cell_parts: int,
+) -> DataFrame:
+    """The nearest neighbours in groups of several cells."""
+    # A sort by expressions would work them out anew for every comparison.
+    curve = {f"_curve_{no}": bits for no, bits in enumerate(_z_order(axes))}
+    on_curve = materialize(candidates.withColumns(curve))
+    placed = materialize(positions_within(on_curve, group, list(curve)).drop(*curve))
+    tops = materialize(placed.where("position = 0").select(*group, "group_id", "group_size"))
+    starts = materialize(lookup(queries, tops, group, "inner")).selectExpr("*", "0L AS position")
 
     point, reached = [*group, *axes], starts.where("false")
-    for level, cells in reversed([*enumerate(_pack(placed, axes, cell_parts))]):
-        fewest = cell_parts**level + 1 if level else 1
-        entering = starts.where(F.col("group_size").between(fewest, cell_parts ** (level + 1)))
-        searching = reached.select(*point, *_CELL).union(entering.select(*point, *_CELL))
-        reached = materialize(_enter(lookup(searching, cells, _CELL, "inner"), point, axes))
-    found = lookup(reached, placed.select(*_CELL, *payload), _CELL, "inner")
-    return found.select(*point, "distance", *payload)
+    visit = [*point, "group_id", F.col("position").alias("cell")]
+    for level, parts in reversed([*enumerate(_pack(placed, axes, cell_parts))]):
+        fewest, most = cell_parts**level + 1, cell_parts ** (level + 1)
+        entering = starts.where(F.col("group_size").between(fewest, most))
+        visits = reached.select(*visit).union(entering.select(*visit))
+        kept, box = (["group_id", "position"], _box(axes)) if level else (payload, [])
+        near = _enter(visits, parts, _CELL, point, axes, kept, box)
+        least = F.min("bound").over(Window.partitionBy(*point))
+        reached = materialize(near.withColumn("bound", least).where("distance <= bound"))
+    return reached.select(*point, "distance", *payload)
 
 
 def _z_order(axes: Sequence[str]) -> list[Column]:
@@ -62,37 +110,114 @@ def _z_order(axes: Sequence[str]) -> list[Column]:
     return [F.expr(" | ".join(spaced(no, shift) for no in range(len(axes)))) for shift in shifts]
 
 
+def _box(axes: Sequence[str]) -> list[str]:
+    """The columns of a bounding box."""
+    return [side + axis for side in ("low_", "high_") for axis in axes]
+
+
 def _pack(placed: DataFrame, axes: Sequence[str], cell_parts: int) -> list[DataFrame]:
-    """The cells of each level from the bottom, with a box and a point for each of the ``parts``."""
-    sides = {f"{side}_{axis}": axis for axis in axes for side in ("low", "high", "some")}
-    parts = placed.select(*_CELL, "group_size", *(F.col(a).alias(n) for n, a in sides.items()))
+    """The parts of each level with their ``cell``: points, then boxes with one of their points."""
+    cell = F.expr(f"position div {cell_parts}")
     # With distinct distances from the middle, all coordinates come from the same point.
     off_middle = F.abs(F.col("position") % cell_parts * 4 - (2 * cell_parts - 1))
-    merges = {"low": F.min, "high": F.max, "some": lambda name: F.min_by(name, off_middle)}
-    box = [merges[name.partition("_")[0]](name).alias(name) for name in sides]
-
-    largest, levels = placed.agg(F.max("group_size")).first()[0] or 0, []
-    while not levels or cell_parts ** len(levels) < largest:
-        cells = materialize(
-            parts.groupBy("group_id", "group_size", F.expr(f"position div {cell_parts} AS cell"))
-            .agg(F.collect_list(F.struct("position", *sides)).alias("parts"), *box)
-            .withColumnRenamed("cell", "position")
-        )
-        levels.append(cells.select(*_CELL, "parts"))
-        parts = cells.where(F.col("group_size") > cell_parts ** len(levels))
+    some_point = [F.min_by(axis, off_middle).alias(axis) for axis in axes]
+
+    largest, levels = placed.agg(F.max("group_size")).first()[0], [placed.withColumn("cell", cell)]
+    while cell_parts ** len(levels) < largest:
+        box = [
+            end(side + axis if len(levels) > 1 else axis).alias(side + axis)
+            for side, end in (("low_", F.min), ("high_", F.max))
+            for axis in axes
+        ]
+        below = levels[-1].where(F.col("group_size") > cell_parts ** len(levels))
+        boxes = below.groupBy("group_id", "group_size", "cell").agg(*some_point, *box)
+        parts = boxes.withColumnRenamed("cell", "position").withColumn("cell", cell)
+        levels.append(materialize(parts))
     return levels
 
 
-def _enter(visits: DataFrame, point: Sequence[str], axes: Sequence[str]) -> DataFrame:
-    """Each query with the parts that may hold its nearest, and the ``distance`` to their box."""
-    to_box = " + ".join(f"greatest(part.low_{a} - {a}, {a} - part.high_{a}, 0)" for a in axes)
-    to_point = " + ".join(f"abs(part.some_{axis} - {axis})" for axis in axes)
-    measured = f"transform(parts, part -> struct(part.position AS position, {to_box} AS distance))"
-    near = visits.withColumn("bound", F.expr(f"array_min(transform(parts, part -> {to_point}))"))
-    return (
-        near.selectExpr(
-            *point, "group_id", "bound", f"inline(filter({measured}, it -> it.distance <= bound))"
-        )
-        .withColumn("bound", F.min("bound").over(Window.partitionBy(*point)))
-        .where("distance <= bound")
+def _enter(
+    visits: DataFrame,
+    parts: DataFrame,
+    cell: Sequence[str],
+    point: Sequence[str],
+    axes: Sequence[str],
+    kept: Sequence[str],
+    box: Sequence[str] = (),
+) -> DataFrame:
+    """Each query with the ``kept`` columns of those parts of its cell that may hold its nearest.
+
+    ``distance`` is that to the part's ``box``, if it has one, or else to its point. ``bound`` is
+    that to the nearest point seen in the cell.
+    """
+    counts = visits.groupBy(*cell).agg(F.ceil(F.count("*") / _VISITS_PER_SHARE).alias("_shares"))
+    crowded, shares = materialize(counts.where("_shares > 1")), F.coalesce("_shares", F.lit(1))
+    visitors = lookup(visits, crowded, cell).select(
+        *visits.columns,
+        F.pmod(F.xxhash64(*axes), shares).alias("_share"),
+        F.lit(True).alias("_is_visit"),
     )
+    visited = lookup(parts, crowded, cell).select(
+        *dict.fromkeys([*cell, *axes, *box, *kept]),
+        F.explode(F.sequence(F.lit(0), shares - 1)).alias("_share"),
+        F.lit(False).alias("_is_visit"),
+    )
+    rows, key = visitors.unionByName(visited, allowMissingColumns=True), [*cell, "_share"]
+    # With a hash in front, most comparisons of the sort need not look at the rows.
+    ordered = rows.repartition(*key).sortWithinPartitions(F.xxhash64(*key), *key, "_is_visit")
+    schema = rows.select(*point, F.expr("0L AS distance"), F.expr("0L AS bound"), *kept).schema
+    return ordered.mapInArrow(partial(_search, key, point, axes, box, kept), schema)
+
+
+def _search(
+    key: Sequence[str],
+    point: Sequence[str],
+    axes: Sequence[str],
+    box: Sequence[str],
+    kept: Sequence[str],
+    batches: Iterator[pa.RecordBatch],
+) -> Iterator[pa.RecordBatch]:
+    """Measure the visitors against the parts before them. Only the last cell's parts are held."""
+
+    def coordinates(rows: pa.Table, names: Sequence[str]) -> np.ndarray:
+        return np.array([rows[name].to_numpy() for name in names], np.int64)
+
+    held = []
+    for batch in batches:
+        rows = pa.Table.from_batches([*held, batch]).combine_chunks()
+        changes = [pc.not_equal(rows[name][1:], rows[name][:-1]).to_numpy() for name in key]
+        cell = np.concatenate([[0], np.cumsum(np.any(changes, axis=0))])
+        is_visit = rows["_is_visit"].to_numpy()
+        visits, parts = rows.filter(is_visit), rows.filter(~is_visit)
+        visit_starts, part_starts = (
+            np.searchsorted(cell[side], np.arange(cell[-1] + 2)) for side in (is_visit, ~is_visit)
+        )
+        held = parts.slice(part_starts[-2]).to_batches()
+
+        origins, targets, found = coordinates(visits, axes), coordinates(parts, [*axes, *box]), []
+        for no in np.flatnonzero(np.diff(visit_starts) * np.diff(part_starts)):
+            in_cell = targets[:, part_starts[no] : part_starts[no + 1]]
+            step, end = _PAIRS_PER_PASS // in_cell.shape[1] + 1, visit_starts[no + 1]
+            for first in range(visit_starts[no], end, step):
+                visit, part, *figures = _near(origins[:, first : min(first + step, end)], in_cell)
+                found.append((visit + first, part + part_starts[no], *figures))
+        if found:
+            visit, part, *figures = map(np.concatenate, zip(*found))
+            columns = [*visits.select(point).take(visit).columns, *map(pa.array, figures)]
+            columns += [parts[name].take(part) for name in kept]
+            yield from pa.table(columns, [*point, "distance", "bound", *kept]).to_batches()
+
+
+def _near(origins: np.ndarray, parts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The origin, part, distance and bound of each pair whose distance is within the bound.
+
+    Both have a row for each axis. Boxes go on with the rows of their low and their high sides.
+    """
+    origins = origins[:, :, None]
+    points, *box = parts.reshape(-1, len(origins), parts.shape[1])
+    distances = sum(np.abs(to - at) for at, to in zip(origins, points))
+    bounds = distances.min(axis=1)
+    if box:
+        distances = sum(np.abs(at.clip(low, high) - at) for at, low, high in zip(origins, *box))
+    origin, part = np.divmod(np.flatnonzero(distances <= bounds[:, None]), parts.shape[1])
+    return origin, part, distances[origin, part], bounds[origin]
