@@ -2,12 +2,14 @@
 
 import json
 import math
+import time
 from collections import Counter, defaultdict
 from itertools import pairwise, product
 
 import pytest
 
 from tests.support import assert_same_rows, loan, rows_of, run_sql, square, write_tables
+from tractlens.functions import polygons
 from tractlens.plans import geography, geography_sql
 from tractlens.sources.releases import current_release
 
@@ -82,3 +84,25 @@ def test_many_tracts_may_share_one_outline(spark, tmp_path, street):
     )
     expected = run_sql(geography_sql.RATE_HOT_SPOTS, folder)
     assert_same_rows(geography.rate_hot_spots(spark, folder), expected)
+
+
+def test_a_neighbour_at_both_crowded_and_quiet_points_counts_once(spark, tmp_path, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    places = [(x, y) for x, y in product(range(5), range(4)) for _ in range(1 + x * y % 6)]
+    folder = write_tables(
+        tmp_path,
+        tract_boundaries=[(no, 17, 31, no, [square(*place)]) for no, place in enumerate(places)],
+        loan_records=[loan(tract_2020=no, rate_orig=5 + no % 7) for no in range(len(places))],
+    )
+    expected = run_sql(geography_sql.RATE_HOT_SPOTS, folder)
+    assert_same_rows(geography.rate_hot_spots(spark, folder), expected)
+
+
+def test_the_points_of_a_long_outline_are_not_compared_in_pairs(spark):
+    # Every point comes twice, at latitudes 0.0 and -0.0. There are ten billion pairs to compare.
+    point = "struct(double(no % 100000) AS lon, if(no < 100000, 0D, -0D) AS lat)"
+    ring = f"transform(sequence(id, 199999), no -> {point})"
+    outline, start = spark.range(1).selectExpr(f"array({ring}) AS rings"), time.monotonic()
+    points = outline.select(polygons.distinct_points("rings").alias("points"))
+    assert rows_of(points.selectExpr("size(points)")) == [(100_000,)]
+    assert time.monotonic() - start < 30

@@ -1,9 +1,9 @@
 """Where high or low interest rates cluster on the map, by the Gi* statistic (Ord and Getis, 1995).
 
-A tract's neighbourhood is itself and all tracts that share a point with it. The tracts that meet at
-a point are a junction, and points with the same tracts count once, so a long border is one
-junction. A tract takes its largest junction as a ready total and lists only the neighbours outside
-it. Even a placeholder outline that thousands of tracts have in common therefore makes no pairs.
+A tract's neighbourhood is itself and all tracts that share a point with it. Where a few tracts meet
+at a point, they are paired. Where many do, they are a junction, and points with the same tracts
+count once. A tract takes its largest junction as a ready total and lists only the neighbours
+outside it. Even a placeholder outline that thousands of tracts have in common makes no pairs.
 """
 
 from pyspark.sql import DataFrame
@@ -19,6 +19,11 @@ from tractlens.sources.workspace import materialize
 # The two-sided 5% point of the normal distribution.
 CRITICAL_Z = 1.96
 
+# More tracts than this at one point are a junction.
+_MOST_PAIRED = 8
+
+_POINT = ["lon", "lat"]
+
 
 def rate_hot_spots(loans: DataFrame, outlines: DataFrame) -> DataFrame:
     """Each tract with a rate and an outline, with its neighbourhood's rate and ``z_score``.
@@ -27,10 +32,12 @@ def rate_hot_spots(loans: DataFrame, outlines: DataFrame) -> DataFrame:
     map or all rates are equal, and ``spot`` is ``hot``, ``cold`` or ``none``.
     """
     rated = loans.where(all_present(*TRACT_KEY, "rate_orig")).groupBy(*TRACT_KEY)
+    # Storing the tracts fixes their numbers, which then stand for the three codes in every shuffle.
+    number = F.monotonically_increasing_id().alias("tract")
     tracts = materialize(
         rated.agg(mean(loans, "rate_orig").alias("avg_rate"))
         .join(outlines, list(TRACT_KEY))
-        .select(F.struct(*TRACT_KEY).alias("tract"), "avg_rate", "rings")
+        .select(*TRACT_KEY, number, "avg_rate", polygons.distinct_points("rings").alias("points"))
     )
     n_tracts, overall, spread = tracts.selectExpr(
         "count(*)", "avg(avg_rate)", "if(min(avg_rate) < max(avg_rate), stddev_pop(avg_rate), NULL)"
@@ -40,38 +47,66 @@ def rate_hot_spots(loans: DataFrame, outlines: DataFrame) -> DataFrame:
     scale = F.sqrt(F.try_divide(size * float(n_tracts - 1), n_tracts - size))
     spot = F.when(z_score > CRITICAL_Z, "hot").when(z_score < -CRITICAL_Z, "cold").otherwise("none")
     return (
-        _neighbourhoods(_memberships(tracts))
+        _neighbourhoods(tracts)
         .withColumn("z_score", (F.col("local_rate") - overall) / spread * scale)
-        .select("tract.*", "avg_rate", "local_tracts", "local_rate", "z_score", spot.alias("spot"))
+        .select(*TRACT_KEY, "avg_rate", "local_tracts", "local_rate", "z_score", spot.alias("spot"))
     )
 
 
-def _memberships(tracts: DataFrame) -> DataFrame:
-    """Each tract once for every ``junction``, named by its size and a digest of its tracts."""
-    corners = tracts.select("tract", "avg_rate", F.inline(polygons.distinct_points("rings")))
-    digests = (F.bit_xor(F.xxhash64(F.lit(no), "tract")).alias(f"digest_{no}") for no in (1, 2))
-    junction = F.struct(F.count("*").alias("size"), *digests).alias("junction")
-    points = materialize(corners.groupBy("lon", "lat").agg(junction))
-    return materialize(lookup(corners, points, ["lon", "lat"]).drop("lon", "lat").distinct())
-
-
-def _neighbourhoods(members: DataFrame) -> DataFrame:
-    largest = members.groupBy("tract", "avg_rate").agg(F.max("junction").alias("largest"))
-    totals = members.groupBy(F.col("junction").alias("largest")).agg(F.sum("avg_rate").alias("sum"))
+def _neighbourhoods(tracts: DataFrame) -> DataFrame:
+    """Each tract with its ``local_tracts`` and their ``local_rate``."""
+    corners = tracts.select("tract", "avg_rate", F.inline("points"))
+    members, paired = _split_corners(corners)
+    totals = members.groupBy("junction").agg(F.sum("avg_rate").alias("sum"))
+    largest = materialize(
+        lookup(members, materialize(totals), ["junction"], "inner")
+        .groupBy("tract")
+        .agg(F.max("junction").alias("largest"), F.max_by("sum", "junction").alias("sum"))
+    )
     others = members.selectExpr("junction", "tract AS other", "avg_rate AS other_rate")
-    outside = (
-        members.join(largest.drop("avg_rate"), "tract")
+    pairs = (
+        members.join(largest, "tract")
         .where("junction <> largest")
         .join(others, "junction")
-        .drop("junction")
-        .distinct()
-        .join(others.selectExpr("junction AS largest", "other"), ["largest", "other"], "left_anti")
+        .select("tract", "other", "other_rate")
+        .union(_pairs(paired))
+    )
+    counted = members.selectExpr("junction AS largest", "tract AS other")
+    # Most tracts are in no junction, and have no neighbour that is counted already.
+    outside = (
+        pairs.distinct()
+        .join(largest, "tract", "left")
+        .join(counted, ["largest", "other"], "left_anti")
         .groupBy("tract")
         .agg(F.count("*").alias("more"), F.sum("other_rate").alias("more_sum"))
     )
+    total = F.expr("coalesce(sum, avg_rate) + zeroifnull(more_sum)")
     return (
-        largest.join(totals, "largest")
+        tracts.join(largest, "tract", "left")
         .join(outside, "tract", "left")
-        .withColumn("local_tracts", F.expr("largest.size + zeroifnull(more)"))
-        .withColumn("local_rate", F.expr("(sum + zeroifnull(more_sum)) / local_tracts"))
+        .withColumn("local_tracts", F.expr("coalesce(largest.size, 1) + zeroifnull(more)"))
+        .withColumn("local_rate", total / F.col("local_tracts"))
     )
+
+
+def _split_corners(corners: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each tract once for every ``junction`` that it is in, and the corners at all other points.
+
+    A junction is named by its size and a digest of its tracts.
+    """
+    sizes = corners.groupBy(*_POINT).count()
+    crowded = materialize(sizes.where(F.col("count") > _MOST_PAIRED).select(*_POINT))
+    in_crowds = materialize(lookup(corners, crowded, _POINT, "left_semi"))
+    digests = (F.bit_xor(F.xxhash64(F.lit(no), "tract")).alias(f"digest_{no}") for no in (1, 2))
+    junction = F.struct(F.count("*").alias("size"), *digests).alias("junction")
+    junctions = materialize(in_crowds.groupBy(*_POINT).agg(junction))
+    members = materialize(lookup(in_crowds, junctions, _POINT).drop(*_POINT).distinct())
+    return members, lookup(corners, crowded, _POINT, "left_anti")
+
+
+def _pairs(corners: DataFrame) -> DataFrame:
+    """Each ``tract`` with every ``other`` and its rate, once for each point that they share."""
+    others = corners.selectExpr(*_POINT, "tract AS other", "avg_rate AS other_rate")
+    # Left to itself, Spark would broadcast the corners by the size of the tracts' files.
+    meetings = corners.join(others.hint("merge"), _POINT)
+    return meetings.where("tract <> other").select("tract", "other", "other_rate")

@@ -45,8 +45,14 @@ def measures(rings: str) -> dict[str, Column]:
 
 
 def distinct_points(rings: str) -> Column:
-    """The points of all the rings, each once."""
-    return F.expr(f"array_distinct(transform(flatten({rings}), it -> {_point('it')}))")
+    """The points of all the rings, each once.
+
+    Repeats are found by sorting, since ``array_distinct`` compares every two structs.
+    """
+    ordered = f"sort_array(transform(flatten({rings}), it -> {_point('it')}))"
+    firsts = "filter(points, (it, no) -> NOT it <=> get(points, no - 1))"
+    # As the argument of a lambda, the points are sorted only once.
+    return F.expr(f"transform(array({ordered}), points -> {firsts})[0]")
 
 
 def edges(rings: str) -> Column:
